@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lapsewatch.evaluation.scores import MODEL, is_valid_score
 from lapsewatch.functions.days import month_of
 from lapsewatch.functions.numbers import or_zero
-from lapsewatch.operators.joins import join_summary, with_group_figures
+from lapsewatch.operators.joins import join_summary
 from lapsewatch.operators.ordering import scan, sliced
 from lapsewatch.sources.workspace import checkpointed
 
@@ -76,35 +76,43 @@ def monthly_drift(score_log: DataFrame) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance of each month's scores from the model's first month.
 
     A month's curve is furthest above the base curve at one of its own scores, and furthest below
-    it just before one. So the base curve is only read off at the month's scores, in one ordered
-    scan of the model, and is not copied for every month.
+    it just before one. Both base values come from a single ordered scan of the model, in which each
+    base score is counted twice: ahead of the equal scores of other months, and behind them.
     """
+    valid = score_log.where(is_valid_score()).withColumn("score_month", month_of("scored_on"))
+    bases = valid.groupBy("model_name").agg(F.min("score_month").alias("base_month"))
+    n, is_base = F.col("count"), F.col("score_month") == F.col("base_month")
+    is_echo = F.col("is_echo")
     steps = (
-        score_log.where(is_valid_score())
-        .groupBy("model_name", "score", month_of("scored_on").alias("score_month"))
-        .agg(F.count("*").alias("n"))
-    )
-    first_month = F.min("score_month").alias("base_month")
-    n, is_base = F.col("n"), F.col("score_month") == F.col("base_month")
-    base_n = F.when(is_base, n).otherwise(0)
-    steps = with_group_figures(steps, MODEL, [first_month], "score").withColumn(
-        "base_here", F.sum(base_n).over(Window.partitionBy("model_name", "score"))
+        join_summary(valid, checkpointed(bases), MODEL)
+        .groupBy("model_name", "score", "score_month", "base_month")
+        .count()
+        .withColumn("is_echo", F.explode(F.lit([False, True])))
+        .where(is_base | ~is_echo)
     )
-    steps = sliced(steps, ["model_name", "score", "score_month"])
-    steps = scan(steps, MODEL, running={"base_so_far": base_n}, totals={"base_all": base_n})
-    steps = scan(steps, ["model_name", "score_month"], running={"so_far": n}, totals={"all": n})
 
-    def lead_over_base(own: Column, base: Column) -> Column:
-        return own / F.col("all") - base / F.col("base_all")
+    def counted(condition: Column) -> Column:
+        return F.when(condition, n).otherwise(0)
 
-    own, base = F.col("so_far"), F.col("base_so_far")
-    distance = F.greatest(
-        F.abs(lead_over_base(own, base)), F.abs(lead_over_base(own - n, base - F.col("base_here")))
-    )
-    return steps.groupBy("model_name", "score_month", "base_month").agg(
-        F.sum(n).alias("n_scores"),
-        (F.sum(n * F.col("score")) / F.sum(n)).alias("mean_score"),
-        F.max(distance).alias("ks_distance"),
+    own_n, base_n = counted(~is_echo), counted(is_base & ~is_echo)
+    steps = sliced(steps, ["model_name", "score", "is_echo", "score_month"])
+    of_base = {"base_through": base_n, "base_below": counted(is_echo)}
+    steps = scan(steps, MODEL, running=of_base, totals={"base_all": base_n})
+    steps = scan(steps, [*MODEL, "score_month"], running={"through": own_n}, totals={"all": own_n})
+
+    def gap(own: Column, base: str) -> Column:
+        return F.abs(own / F.col("all") - F.col(base) / F.col("base_all"))
+
+    through = F.col("through")
+    distance = F.greatest(gap(through, "base_through"), gap(through - n, "base_below"))
+    return (
+        steps.where(~is_echo)
+        .groupBy("model_name", "score_month", "base_month")
+        .agg(
+            F.sum(n).alias("n_scores"),
+            (F.sum(n * F.col("score")) / F.sum(n)).alias("mean_score"),
+            F.max(distance).alias("ks_distance"),
+        )
     )
 
 

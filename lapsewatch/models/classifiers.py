@@ -1,8 +1,7 @@
 """The two risk models as Spark ML pipelines: a logistic regression and a random forest."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 import numpy as np
@@ -17,9 +16,9 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.numbers import is_flagged
 from lapsewatch.models.split import by_label, label_sizes
-from lapsewatch.session import cached
 from lapsewatch.sources.schemas import DOUBLE, INT, TEXT, schema
 from lapsewatch.sources.tables import small_table
+from lapsewatch.sources.workspace import checkpointed
 from lapsewatch.study import LABEL, MODEL_INPUTS, SEED
 
 LOGISTIC = "Logistic Regression"
@@ -27,33 +26,34 @@ FOREST = "Random Forest"
 
 # The regression minimises half the squared coefficients plus LOSS_WEIGHT times the log losses.
 LOSS_WEIGHT = 0.5
-LOGISTIC_SETTINGS = {"maxIter": 1000, "tol": 1e-9, "standardization": False}
+LOGISTIC_SETTINGS = {"maxIter": 1000, "tol": 1e-7, "standardization": False}
 FOREST_SETTINGS = {"numTrees": 200, "maxDepth": 6, "minInstancesPerNode": 10, "impurity": "gini"}
 
 _WEIGHT = "_weight"
 
-# Every iteration of a fit starts a task per partition, so partitions are neither tiny nor huge.
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 5_000, 1_000_000
+# Every iteration of a fit starts a task per partition, so a task should have enough rows to be
+# worth starting. A forest does far more work per row than the other fits.
+_MIN_TASK_ROWS = 25_000
+_MIN_FOREST_TASK_ROWS = 1_000
+_MAX_TASK_ROWS = 500_000
 
 
-def spread_for_fitting(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Partition and order rows by their content, so that a seeded fit repeats on any input layout."""
+def spread_for_fitting(rows: DataFrame, n_rows: int, min_rows: int = _MIN_TASK_ROWS) -> DataFrame:
+    """Checkpoint rows in an order set by their content, so that seeded fits repeat on any layout."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(n_rows / _MAX_TASK_ROWS), min(n_rows // _MIN_TASK_ROWS, cores), 2)
-    return rows.repartition(tasks, "patient_id").sortWithinPartitions(*rows.columns)
+    tasks = max(math.ceil(n_rows / _MAX_TASK_ROWS), min(n_rows // min_rows, cores), 4)
+    return checkpointed(rows.repartition(tasks, "patient_id").sortWithinPartitions(*rows.columns))
 
 
-@contextmanager
-def _training_set(rows: DataFrame, inputs: Sequence[str]) -> Iterator[tuple[DataFrame, int]]:
-    """The cached rows, weighted so that both labels count the same, and their number."""
+def _training_set(rows: DataFrame, inputs: Sequence[str], min_rows: int) -> tuple[DataFrame, int]:
+    """The rows to fit on, weighted so that both labels count the same, and their number."""
     sizes = label_sizes(rows)
     if len(sizes) < 2:
         raise ValueError(f"Training needs both labels, but the rows per label are {sizes}")
     n = sum(sizes.values())
     weight = by_label({label: n / (2 * size) for label, size in sizes.items()})
-    spread = spread_for_fitting(rows.select("patient_id", *inputs, LABEL), n)
-    with cached(spread.select(*inputs, LABEL, weight.alias(_WEIGHT))) as train:
-        yield train, n
+    spread = spread_for_fitting(rows.select("patient_id", *inputs, LABEL), n, min_rows)
+    return spread.withColumn(_WEIGHT, weight), n
 
 
 def _without_summary(model: JavaModel) -> JavaModel:
@@ -72,21 +72,21 @@ def fit_logistic(rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> Pipel
     Spark's scaler divides by the sample deviation, so it only centres here, and a second stage
     divides by the population deviation.
     """
+    train, n = _training_set(rows, inputs, _MIN_TASK_ROWS)
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="inputs")
-    with _training_set(rows, inputs) as (train, n):
-        centring = StandardScaler(
-            inputCol="inputs", outputCol="centred", withMean=True, withStd=False
-        ).fit(assembler.transform(train))
-        spreads = centring.std.toArray() * math.sqrt((n - 1) / n)
-        scaling = ElementwiseProduct(
-            inputCol="centred",
-            outputCol="features",
-            scalingVec=Vectors.dense(1 / np.where(spreads > 0, spreads, 1.0)),
-        )
-        preparation = [assembler, centring, scaling]
-        classifier = LogisticRegression(
-            labelCol=LABEL, weightCol=_WEIGHT, regParam=1 / (LOSS_WEIGHT * n), **LOGISTIC_SETTINGS
-        ).fit(PipelineModel(preparation).transform(train))
+    scaler = StandardScaler(inputCol="inputs", outputCol="centred", withMean=True, withStd=False)
+    centring = scaler.fit(assembler.transform(train))
+    spreads = centring.std.toArray() * math.sqrt((n - 1) / n)
+    scaling = ElementwiseProduct(
+        inputCol="centred",
+        outputCol="features",
+        scalingVec=Vectors.dense(1 / np.where(spreads > 0, spreads, 1.0)),
+    )
+    preparation = [assembler, centring, scaling]
+    regression = LogisticRegression(
+        labelCol=LABEL, weightCol=_WEIGHT, regParam=1 / (LOSS_WEIGHT * n), **LOGISTIC_SETTINGS
+    )
+    classifier = regression.fit(PipelineModel(preparation).transform(train))
     return PipelineModel([*preparation, _without_summary(classifier)])
 
 
@@ -98,17 +98,18 @@ def fit_forest(
     It is grown on single-precision values, so that the last bits of a mean, which depend on the
     order of summation, cannot move a split.
     """
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
     coarse = rows.withColumns({name: F.col(name).cast("float") for name in inputs})
-    with _training_set(coarse, inputs) as (train, _):
-        classifier = RandomForestClassifier(
-            labelCol=LABEL,
-            weightCol=_WEIGHT,
-            featureSubsetStrategy=str(math.isqrt(len(inputs))),
-            seed=seed,
-            **FOREST_SETTINGS,
-        ).fit(assembler.transform(train))
-    return PipelineModel([assembler, _without_summary(classifier)])
+    train, _ = _training_set(coarse, inputs, _MIN_FOREST_TASK_ROWS)
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+    forest = RandomForestClassifier(
+        labelCol=LABEL,
+        weightCol=_WEIGHT,
+        featureSubsetStrategy=str(math.isqrt(len(inputs))),
+        cacheNodeIds=True,
+        seed=seed,
+        **FOREST_SETTINGS,
+    )
+    return PipelineModel([assembler, _without_summary(forest.fit(assembler.transform(train)))])
 
 
 def fit_model(name: str, rows: DataFrame, seed: int = SEED) -> PipelineModel:

@@ -1,12 +1,18 @@
 """Selecting, checking and scaling the model inputs of a feature table."""
 
+import math
 from itertools import combinations
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.numbers import total
 from lapsewatch.functions.rows import stacked
+from lapsewatch.sources.schemas import DOUBLE, LONG, TEXT, schema
+from lapsewatch.sources.tables import small_table
+from lapsewatch.sources.workspace import checkpointed
 from lapsewatch.study import LABEL, MODEL_INPUTS
 
 
@@ -76,16 +82,19 @@ def apply_scaling(rows: DataFrame, scaling: DataFrame) -> DataFrame:
 def correlations(features: DataFrame) -> DataFrame:
     """The Pearson correlation of every two of the inputs and the label; null for a constant."""
     names = sorted([*MODEL_INPUTS, LABEL])
-    pairs = list(combinations(names, 2))
-    moments = features.agg(
-        F.count("*").alias("n_patients"),
-        *(F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias(name) for name in names),
-        *(F.covar_pop(a, b).alias(f"{a}__{b}") for a, b in pairs),
+    values = checkpointed(features.select(*names))
+    n, *varies = values.agg(F.count("*"), *(F.min(name) < F.max(name) for name in names)).first()
+    vectors = values.select(array_to_vector(F.array(*names)).alias("values"))
+    matrix = Correlation.corr(vectors, "values").first()[0] if any(varies) else None
+
+    def correlation(a: int, b: int) -> float | None:
+        if not (varies[a] and varies[b]) or math.isnan(matrix[a, b]):
+            return None
+        return max(-1.0, min(float(matrix[a, b]), 1.0))
+
+    pairs = combinations(range(len(names)), 2)
+    return small_table(
+        features.sparkSession,
+        [(names[a], names[b], correlation(a, b), n) for a, b in pairs],
+        schema(feature_a=TEXT, feature_b=TEXT, correlation=DOUBLE, n_patients=LONG),
     )
-
-    def line(a: str, b: str) -> dict:
-        correlation = F.try_divide(F.col(f"{a}__{b}"), F.col(a) * F.col(b))
-        bounded = F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
-        return {"feature_a": a, "feature_b": b, "correlation": bounded}
-
-    return moments.select(stacked(line(a, b) for a, b in pairs), "n_patients")

@@ -15,7 +15,7 @@ from lapsewatch.functions.days import day_of, month_starts
 from lapsewatch.functions.numbers import total
 from lapsewatch.models.classifiers import spread_for_fitting
 from lapsewatch.operators.population import days_by_period
-from lapsewatch.session import cached, side_by_side
+from lapsewatch.session import side_by_side
 from lapsewatch.sources.schemas import DOUBLE, INT, LONG, schema
 from lapsewatch.sources.tables import small_table
 from lapsewatch.sources.workspace import checkpointed
@@ -47,8 +47,8 @@ def _with_cluster(trajectories: DataFrame, groups: int, seed: int) -> DataFrame:
         KMeans(k=groups, seed=seed + start, initSteps=groups, maxIter=300, predictionCol="cluster")
         for start in range(_STARTS)
     ]
-    with cached(spread_for_fitting(trajectories, n).select(vector)) as points:
-        fits = side_by_side(points.sparkSession, *(partial(start.fit, points) for start in starts))
+    points = spread_for_fitting(trajectories, n).select(vector)
+    fits = side_by_side(points.sparkSession, *(partial(start.fit, points) for start in starts))
     best = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.9e}"))
     return best.transform(trajectories.select("*", vector)).drop("features")
 

@@ -9,7 +9,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import DataType
 
 from lapsewatch.functions.rows import first_failure
 from lapsewatch.sources.schemas import DATE, INT, REFILLS
@@ -18,42 +18,45 @@ ACCEPTED = "ok"
 
 _HEADER = ",".join(REFILLS.names)
 
-# One field and the comma after it, directly behind the previous match. The quantifiers are
-# possessive, so that a very long line needs neither backtracking nor stack.
-_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|),'
+# One field and the comma after it. The quantifiers are possessive, so that a very long line needs
+# neither backtracking nor stack.
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|),'
 _FORMATS = {DATE: r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", INT: r"\A[+-]?[0-9]++\z"}
 
 
-def _text(field: Column) -> Column:
-    """A field without its enclosing quotes; null if it is empty."""
+def _unquoted(field: Column) -> Column:
     inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    unquoted = F.when(field.startswith('"'), inside).otherwise(field)
-    return F.when(~field.isin("", '""'), unquoted)
+    return F.when(field.startswith('"'), inside).otherwise(field)
 
 
-def _typed(column: StructField) -> Column:
-    """The value of a text column in its declared type; null if it is not written as one."""
-    text = F.col(f"{column.name}_text")
-    if column.dataType not in _FORMATS:
-        return text
-    return F.when(text.rlike(_FORMATS[column.dataType]), text.try_cast(column.dataType))
+def _fields(line: Column) -> Column:
+    """The texts of a line's fields; null if a quote does not close at the end of its field."""
+    ended = F.concat(line, F.lit(","))
+    quoted = F.transform(F.regexp_extract_all(ended, F.lit(_FIELD)), _unquoted)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        ended.rlike(rf"\A(?:{_FIELD})++\z"), quoted
+    )
+
+
+def _typed(text: Column, kind: DataType) -> Column:
+    """The value of a field in its declared type; null if it is empty or not written as one."""
+    if kind not in _FORMATS:
+        return F.when(text != "", text)
+    return F.when(text.rlike(_FORMATS[kind]), text.try_cast(kind))
 
 
 def parse_refill_lines(lines: DataFrame) -> DataFrame:
     """The data lines, each with a `status` and, if that is 'ok', the typed refills columns."""
     line = F.col("line_text")
-    fields = F.when(
-        line.contains('"'), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
-    ).otherwise(F.split(line, ","))
-    is_whole = (F.size("fields") == len(REFILLS)) & (F.array_join("fields", ",") == line)
+    texts = {name: F.get("fields", place) for place, name in enumerate(REFILLS.names)}
     numbers = (
-        F.col(column.name).isNotNull() | F.col(f"{column.name}_text").isNull()
+        F.col(column.name).isNotNull() | (texts[column.name] == "")
         for column in REFILLS
         if column.dataType == INT
     )
     fault = first_failure(
         {
-            "bad_shape": is_whole,
+            "bad_shape": F.size("fields") == len(REFILLS),
             "missing_key": F.col("refill_id").isNotNull() & F.col("patient_id").isNotNull(),
             "bad_date": F.col("fill_date").isNotNull(),
             "bad_number": reduce(operator.and_, numbers, F.col("days_supply").isNotNull()),
@@ -62,11 +65,8 @@ def parse_refill_lines(lines: DataFrame) -> DataFrame:
     accepted = F.col("status") == ACCEPTED
     return (
         lines.where(~line.isin("", _HEADER))
-        .withColumn("fields", fields)
-        .withColumns(
-            {f"{name}_text": _text(F.get("fields", at)) for at, name in enumerate(REFILLS.names)}
-        )
-        .withColumns({column.name: _typed(column) for column in REFILLS})
+        .withColumn("fields", _fields(line))
+        .withColumns({name: _typed(text, REFILLS[name].dataType) for name, text in texts.items()})
         .withColumn("status", F.coalesce(fault, F.lit(ACCEPTED)))
         .select(
             *lines.columns,

@@ -15,7 +15,7 @@ from lapsewatch.sources.workspace import checkpointed
 
 SLICE = "_slice"
 POSITION = "_position"
-SLICE_BITS = 20
+SLICE_BITS = 16
 
 
 def sliced(

@@ -73,7 +73,7 @@ def monthly_adherence(
     """Each patient's label window at the last month ends, its change, and the lapse streak."""
     anchors = [days_before(start, 1) for start in month_starts(as_of, months)[1:]]
     periods = [(day_of(anchor) - windows.label_days, day_of(anchor)) for anchor in anchors]
-    labels = F.concat(*(label_of(F.col("days")[n], windows).cast("string") for n in range(months)))
+    labels = F.array_join(F.transform("days", lambda n: label_of(n, windows).cast("string")), "")
     month, days = F.col("month"), F.col("days_covered")
     labels_so_far = F.left("labels", month + 1)
     return (

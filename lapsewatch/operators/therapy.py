@@ -20,6 +20,7 @@ from lapsewatch.operators.coverage import (
     with_supply,
 )
 from lapsewatch.operators.joins import for_cohort, with_group_figures
+from lapsewatch.sources.workspace import checkpointed
 from lapsewatch.study import STANDARD_WINDOWS, Windows
 
 THERAPY = ("patient_id", "drug_class")
@@ -49,7 +50,7 @@ def class_pdc(fills: DataFrame, as_of: date, windows: Windows = STANDARD_WINDOWS
     def lapsed(days: Column) -> Column:
         return lapse_flag(days, windows.feature_days, windows.adherent_percent) == 1
 
-    therapies = (
+    therapies = checkpointed(
         with_supply(classed_fills(fills))
         .groupBy(*THERAPY)
         .agg(*window.of_supply())
@@ -133,7 +134,7 @@ def switches(fills: DataFrame, as_of: date, grace_days: int = 30) -> DataFrame:
     def bucket(day: Column) -> Column:
         return F.floor(day / _SWITCH_BUCKET_DAYS)
 
-    spans = _therapy_spans(fills, as_of)
+    spans = checkpointed(_therapy_spans(fills, as_of))
     earliest, latest = F.col("old.last_fill") + 1, F.col(f"old.{END}") + grace_days
     began = F.col("new.first_fill")
     stopped = (

@@ -56,14 +56,16 @@ def clean_refills(
     month = F.when(F.col("fill_date").between(first_day, last_day), month_of("fill_date"))
 
     def publish(rows: DataFrame, *names: str) -> DataFrame:
-        return replace_partitions(rows, child(folder, *names), "fill_month", months)
+        # Ranges give each task one or two months to write, however large a month is.
+        by_month = rows.repartitionByRange("fill_month", "refill_id")
+        return replace_partitions(by_month, child(folder, *names), "fill_month", months)
 
     with cached(validation.screened_fills(fills, patients, first_day, last_day)) as screened:
         dropped = screened.where(F.col("reason").isNotNull()).withColumn("fill_month", month)
         kept, _ = side_by_side(
             spark,
             partial(publish, validation.curated(screened), "clean_refills"),
-            partial(publish, dropped.hint("rebalance", "fill_month"), "quarantine", "dropped_refills"),
+            partial(publish, dropped, "quarantine", "dropped_refills"),
         )
     return kept
 

@@ -154,8 +154,8 @@ class ModelRun:
         """Fit the named models on the train rows, side by side, and save them."""
 
         def work(name: str) -> dict:
-            with cached(self.rows("train").withColumn("model_name", F.lit(name))) as rows:
-                fit_model(name, rows, seed).write().overwrite().save(self._model_path(name))
+            model = fit_model(name, self.rows("train"), seed)
+            model.write().overwrite().save(self._model_path(name))
             return {"saved_to": self._model_path(name)}
 
         def stage(name: str) -> StageResult:

@@ -19,6 +19,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Lets adaptive execution size and balance the partitions of a cached table like any other's.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -42,14 +45,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
         for name, value in earlier.items():
             if value is None:
                 spark.conf.unset(name)
-            else:
+            elif value != settings[name]:
                 spark.conf.set(name, value)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached inside the block. Lineage stays, so lost blocks are recomputed."""
-    rows.persist()
+    with session_settings(rows.sparkSession, _ADAPTIVE_CACHE):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -54,8 +54,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result so far."""
 
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run from the checkpoint on, with a batch `every` '5 minutes' or else until caught up."""
+    def start(
+        self, feed: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run from the checkpoint on, with a batch `every` '5 minutes' or else until caught up.
+
+        The first start fixes the number of state partitions, by default as for any shuffle.
+        """
         tracked = self.track(feed)
         self.prepare(self.condense(small_table(self.spark, [], tracked.schema)))
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -65,13 +70,15 @@ class StreamJob(ABC):
             .foreachBatch(self._store_batch)
             .trigger(**trigger)
         )
-        unset = {k: v for k, v in STATE_SETTINGS.items() if self.spark.conf.get(k, None) is None}
-        with session_settings(self.spark, unset):
+        settings = {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with session_settings(self.spark, settings):
             return writer.start()
 
-    def catch_up(self, feed: DataFrame) -> DataFrame:
+    def catch_up(self, feed: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Process all that the feed holds now and return the stored result."""
-        query = self.start(feed)
+        query = self.start(feed, state_partitions=state_partitions)
         try:
             query.awaitTermination()
         finally:

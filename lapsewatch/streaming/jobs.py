@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.models.scorecards import load_scorecards
-from lapsewatch.sources.files import child
-from lapsewatch.sources.tables import read_table
+from lapsewatch.sources.files import child, size_of
+from lapsewatch.sources.tables import read_table, table_path
 from lapsewatch.sources.workspace import output_folder
 from lapsewatch.streaming.base import StreamJob
 from lapsewatch.streaming.feeds import replay
@@ -19,13 +19,19 @@ from lapsewatch.streaming.patients import AdherenceLabels, LapseAlerts, RiskScor
 from lapsewatch.streaming.totals import ScoreMonitor, WeeklyFills
 from lapsewatch.study import STUDY_END, STUDY_START
 
+# Adaptive execution cannot resize state, so its partitions follow from the size of the table.
+_BYTES_PER_STATE_PARTITION = 512 << 20
+
 
 def _folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return child(output_folder(spark, output_dir, "stream"), name)
 
 
 def _catch_up(job: StreamJob, input_dir: str, table: str) -> DataFrame:
-    return job.catch_up(replay(job.spark, input_dir, table, child(job.folder, "feed")))
+    spark = job.spark
+    table_bytes = size_of(spark, table_path(spark, input_dir, table))
+    partitions = max(table_bytes // _BYTES_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism)
+    return job.catch_up(replay(spark, input_dir, table, child(job.folder, "feed")), partitions)
 
 
 def stream_claim_ingest(

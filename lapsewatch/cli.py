@@ -76,7 +76,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose result holds the chosen `job` and its arguments."""
-    parser = argparse.ArgumentParser(prog="lapsewatch", description="Medication adherence on Spark.")
+    parser = argparse.ArgumentParser("lapsewatch", description="Medication adherence on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lapsewatch.evaluation.scores import score_steps
 from lapsewatch.functions.kernels import resample_slice
 from lapsewatch.functions.numbers import or_zero
-from lapsewatch.operators.ordering import SLICE, sliced
+from lapsewatch.operators.ordering import POSITION, SLICE, sliced
 from lapsewatch.study import SEED
 
 # A task holds a matrix of resamples by the 2 ** 14 scores of a slice: 26 MB for 200 resamples.
@@ -28,6 +28,7 @@ def auc_intervals(
     """Each model's exact AUC and its 95% interval, given two or more rows of each outcome."""
     slices = (
         sliced(score_steps(scores), ["model_name", "score"], slice_bits)
+        .withColumn(SLICE, F.shiftright(POSITION, slice_bits))
         .withColumn("stream", F.xxhash64(F.lit(seed), "model_name", "score"))
         .groupBy("model_name", SLICE)
         .applyInPandas(lambda key, steps: resample_slice(key, steps, resamples), _SLICE_SUMMARY)

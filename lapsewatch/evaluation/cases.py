@@ -24,9 +24,13 @@ def pairwise_agreement(score_log: DataFrame) -> DataFrame:
     patterns = (
         score_log.where(is_valid_score() & F.col("patient_id").isNotNull())
         .groupBy("patient_id", "scored_on", "model_name")
-        .agg(F.max_by(flag, "score_id").alias("flag"), F.max_by(is_right, "score_id").alias("right"))
+        .agg(
+            F.max_by(flag, "score_id").alias("flag"),
+            F.max_by(is_right, "score_id").alias("right"),
+        )
+        .withColumn("verdict", F.struct("model_name", "flag", "right"))
         .groupBy("patient_id", "scored_on")
-        .agg(F.sort_array(F.collect_list(F.struct("model_name", "flag", "right"))).alias("verdicts"))
+        .agg(F.sort_array(F.collect_list("verdict")).alias("verdicts"))
         .where(F.size("verdicts") > 1)
         .groupBy("verdicts")
         .count()

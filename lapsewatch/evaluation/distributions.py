@@ -1,13 +1,12 @@
-"""How scores are distributed: by true class, against observed lapse rates, and over time."""
+"""How scores are distributed: by true class, against observed lapse rates, and by month."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.evaluation.scores import MODEL, is_valid_score
 from lapsewatch.functions.days import month_of
 from lapsewatch.functions.numbers import or_zero
+from lapsewatch.functions.rows import record
 from lapsewatch.operators.joins import join_summary
-from lapsewatch.operators.ordering import scan, sliced
 from lapsewatch.sources.workspace import checkpointed
 
 
@@ -66,56 +65,14 @@ def reliability(scores: DataFrame, bins: int = 10) -> DataFrame:
         .withColumns(
             {
                 "brier": model_mean(F.col("brier")),
-                "calibration_error": model_mean(F.abs(F.col("mean_score") - F.col("observed_rate"))),
+                "calibration_error": model_mean(
+                    F.abs(F.col("mean_score") - F.col("observed_rate"))
+                ),
             }
         )
     )
 
 
-def monthly_drift(score_log: DataFrame) -> DataFrame:
-    """The exact Kolmogorov-Smirnov distance of each month's scores from the model's first month.
-
-    A month's curve is furthest above the base curve at one of its own scores, and furthest below
-    it just before one. Both base values come from a single ordered scan of the model, in which each
-    base score is counted twice: ahead of the equal scores of other months, and behind them.
-    """
-    valid = score_log.where(is_valid_score()).withColumn("score_month", month_of("scored_on"))
-    bases = valid.groupBy("model_name").agg(F.min("score_month").alias("base_month"))
-    n, is_base = F.col("count"), F.col("score_month") == F.col("base_month")
-    is_echo = F.col("is_echo")
-    steps = (
-        join_summary(valid, checkpointed(bases), MODEL)
-        .groupBy("model_name", "score", "score_month", "base_month")
-        .count()
-        .withColumn("is_echo", F.explode(F.lit([False, True])))
-        .where(is_base | ~is_echo)
-    )
-
-    def counted(condition: Column) -> Column:
-        return F.when(condition, n).otherwise(0)
-
-    own_n, base_n = counted(~is_echo), counted(is_base & ~is_echo)
-    steps = sliced(steps, ["model_name", "score", "is_echo", "score_month"])
-    of_base = {"base_through": base_n, "base_below": counted(is_echo)}
-    steps = scan(steps, MODEL, running=of_base, totals={"base_all": base_n})
-    steps = scan(steps, [*MODEL, "score_month"], running={"through": own_n}, totals={"all": own_n})
-
-    def gap(own: Column, base: str) -> Column:
-        return F.abs(own / F.col("all") - F.col(base) / F.col("base_all"))
-
-    through = F.col("through")
-    distance = F.greatest(gap(through, "base_through"), gap(through - n, "base_below"))
-    return (
-        steps.where(~is_echo)
-        .groupBy("model_name", "score_month", "base_month")
-        .agg(
-            F.sum(n).alias("n_scores"),
-            (F.sum(n * F.col("score")) / F.sum(n)).alias("mean_score"),
-            F.max(distance).alias("ks_distance"),
-        )
-    )
-
-
 def monthly_auc(scores: DataFrame, points: int = 1_000) -> DataFrame:
     """An approximate ROC AUC per model and month, in one pass that shuffles only sketches.
 
@@ -128,7 +85,7 @@ def monthly_auc(scores: DataFrame, points: int = 1_000) -> DataFrame:
     def quantiles(outcome: int) -> Column:
         own = F.when(F.col("outcome") == outcome, F.col("score"))
         sketch = F.percentile_approx(own, shares, 2 * points)
-        return F.transform(sketch, lambda at: F.struct(at.alias("score"), F.lit(outcome).alias("y")))
+        return F.transform(sketch, lambda score: record({"score": score, "y": outcome}))
 
     months = scores.groupBy("model_name", month_of("scored_on").alias("score_month")).agg(
         F.count_if(F.col("outcome") == 1).alias("n_positive"),

@@ -67,7 +67,7 @@ def class_report(scores: DataFrame) -> DataFrame:
 
 
 def headline_metrics(counts: DataFrame) -> DataFrame:
-    """From `threshold_counts`, each model's `n_scores` and six metrics, rounded half up to 4 places.
+    """From `threshold_counts`, each model's `n_scores` and six metrics, half up to 4 places.
 
     The AUC counts pairs of rows, which outgrow a long at a few billion scores, so it uses decimals.
     """

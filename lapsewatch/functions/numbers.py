@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lapsewatch.study import DECISION_THRESHOLD, STANDARD_WINDOWS
+from lapsewatch.study import DECISION_THRESHOLD
 
 
 def total(terms: Iterable[Column]) -> Column:
@@ -47,12 +47,8 @@ def sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def lapse_flag(
-    days_covered: Column,
-    window_days: int = STANDARD_WINDOWS.label_days,
-    adherent_percent: int = STANDARD_WINDOWS.adherent_percent,
-) -> Column:
-    """1 if less than `adherent_percent` of the window is covered: 72 of 90 days gives 0."""
+def lapse_flag(days_covered: Column, window_days: Column | int, adherent_percent: int) -> Column:
+    """1 if less than `adherent_percent` of the window is covered; at 80%, 72 of 90 days gives 0."""
     return (days_covered * 100 < adherent_percent * window_days).cast("int")
 
 

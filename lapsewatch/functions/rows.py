@@ -1,6 +1,8 @@
-"""Expressions over whole rows: turning one into several, and naming the test it fails."""
+"""Expressions over whole rows: turning one into several, and testing its values."""
 
+import operator
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +18,11 @@ def stacked(records: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*map(record, records)))
 
 
+def all_known(*columns: str) -> Column:
+    """Whether none of the columns is null, in a form that reaches the file scan."""
+    return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
+
+
 def first_failure(tests: Mapping[str, Column]) -> Column:
     """The name of the first test that is false or null, or null if the row passes them all."""
     return F.coalesce(*(F.when(~test.eqNullSafe(True), name) for name, test in tests.items()))

@@ -13,7 +13,8 @@ from lapsewatch.functions.kernels import pool_adjacent_violators
 from lapsewatch.functions.numbers import or_zero, sigmoid
 from lapsewatch.models.classifiers import fit_logistic, with_scores
 from lapsewatch.models.split import label_sizes, stratified_folds
-from lapsewatch.operators.ordering import POSITION, SLICE_BITS, scan, sliced
+from lapsewatch.operators.joins import join_summary
+from lapsewatch.operators.ordering import POSITION, ROW_BITS, SLICE_BITS, scan, sliced
 from lapsewatch.session import cached, side_by_side
 from lapsewatch.sources.schemas import DOUBLE, LONG, TEXT, schema
 from lapsewatch.sources.tables import small_table
@@ -44,7 +45,7 @@ _STEP_TOLERANCE = 1e-10
 
 @dataclass
 class _PlattSearch:
-    """Damped Newton steps towards one model's fit, on its scores mapped to x = (s - center) * scale."""
+    """Damped Newton steps towards one model's log-odds a * x + b, x being its standard score."""
 
     model: Row
     point: np.ndarray = field(init=False)
@@ -118,7 +119,8 @@ def fit_platt(scores: DataFrame) -> DataFrame:
             F.avg("score").alias("center"),
             or_zero(F.try_divide(F.lit(1), F.stddev_pop("score"))).alias("scale"),
         )
-        searches = {row.model_name: _PlattSearch(row) for row in models.where("p > 0 AND n > 0").collect()}
+        with_both_outcomes = models.where("p > 0 AND n > 0").collect()
+        searches = {row.model_name: _PlattSearch(row) for row in with_both_outcomes}
         sums, fits = _platt_sums(), []
         for _ in range(_MAX_PASSES):
             if not searches:
@@ -148,7 +150,7 @@ def fit_isotonic(scores: DataFrame, slice_bits: int = SLICE_BITS) -> DataFrame:
 
     blocks = steps.select("model_name", F.col(POSITION).alias("first_step"), "n", "positives")
     layout = "model_name string, first_step long, n long, positives long"
-    for span_bits in (slice_bits, 43, 63):
+    for span_bits in (slice_bits, ROW_BITS + 10, 63):
         span = F.shiftright("first_step", span_bits)
         blocks = blocks.groupBy("model_name", span).applyInPandas(pool_adjacent_violators, layout)
 
@@ -173,6 +175,37 @@ def fit_isotonic(scores: DataFrame, slice_bits: int = SLICE_BITS) -> DataFrame:
     return carried.select("model_name", "step_no", "score", "n", calibrated.alias("calibrated"))
 
 
+def apply_platt(scores: DataFrame, fits: DataFrame) -> DataFrame:
+    """Add `platt_risk` from stored `fit_platt` rows; it is null for a model that has none."""
+    fitted = join_summary(scores, fits.select("model_name", "slope", "intercept"), MODEL, "left")
+    risk = platt_score(F.col("score"), F.col("slope"), F.col("intercept"))
+    return fitted.select(*scores.columns, risk.alias("platt_risk"))
+
+
+def apply_isotonic(scores: DataFrame, maps: DataFrame) -> DataFrame:
+    """Add `isotonic_risk` to scores with distinct ids, from stored `fit_isotonic` rows.
+
+    A score takes the value of the nearest fitted score that is not above it, or else of the lowest.
+    That as-of join is one ordered scan, which counts the starts of blocks that a score has passed.
+    """
+    block_no = F.row_number().over(Window.partitionBy("model_name").orderBy("score")).cast("long")
+    blocks = checkpointed(
+        maps.groupBy("model_name", F.col("calibrated").alias("isotonic_risk"))
+        .agg(F.min("score").alias("score"))
+        .withColumn("block_no", block_no)
+    )
+    mixed = scores.unionByName(blocks.select("model_name", "score"), allowMissingColumns=True)
+    is_start = F.col("score_id").isNull()
+    passed = scan(
+        sliced(mixed, ["model_name", "score", F.asc_nulls_first("score_id")]),
+        MODEL,
+        running={"block_no": is_start.cast("int")},
+    )
+    placed = passed.where(~is_start).withColumn("block_no", F.greatest("block_no", F.lit(1)))
+    valued = join_summary(placed, blocks.drop("score"), ["model_name", "block_no"], "left")
+    return valued.select(*scores.columns, "isotonic_risk")
+
+
 def out_of_fold_scores(rows: DataFrame, folds: int = 5, seed: int = SEED) -> DataFrame:
     """Each patient's `fold` and `raw_score` from a regression fitted on the other folds."""
     folded = checkpointed(stratified_folds(rows, folds, seed))

@@ -39,7 +39,7 @@ _MAX_TASK_ROWS = 500_000
 
 
 def spread_for_fitting(rows: DataFrame, n_rows: int, min_rows: int = _MIN_TASK_ROWS) -> DataFrame:
-    """Checkpoint rows in an order set by their content, so that seeded fits repeat on any layout."""
+    """Checkpoint rows in an order set by their content, so that seeded fits ignore file layout."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil(n_rows / _MAX_TASK_ROWS), min(n_rows // min_rows, cores), 4)
     return checkpointed(rows.repartition(tasks, "patient_id").sortWithinPartitions(*rows.columns))

@@ -1,6 +1,7 @@
 """Selecting, checking and scaling the model inputs of a feature table."""
 
 import math
+from functools import partial
 from itertools import combinations
 
 from pyspark.ml.functions import array_to_vector
@@ -8,8 +9,11 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.evaluation.metrics import headline_metrics
+from lapsewatch.evaluation.scores import threshold_counts
 from lapsewatch.functions.numbers import total
 from lapsewatch.functions.rows import stacked
+from lapsewatch.session import side_by_side
 from lapsewatch.sources.schemas import DOUBLE, LONG, TEXT, schema
 from lapsewatch.sources.tables import small_table
 from lapsewatch.sources.workspace import checkpointed
@@ -32,7 +36,8 @@ def missing_inputs(features: DataFrame) -> DataFrame:
     rows = F.col("rows")
 
     def line(name: str, missing: Column, cells: Column) -> dict:
-        return {"feature": name, "n_missing": missing, "missing_share": F.try_divide(missing, cells)}
+        share = F.try_divide(missing, cells)
+        return {"feature": name, "n_missing": missing, "missing_share": share}
 
     lines = [line(name, F.col(name), rows) for name in MODEL_INPUTS]
     lines.append(line("total", total(map(F.col, MODEL_INPUTS)), rows * len(MODEL_INPUTS)))
@@ -40,7 +45,7 @@ def missing_inputs(features: DataFrame) -> DataFrame:
 
 
 def label_balance(labelled: DataFrame) -> DataFrame:
-    """For each label that occurs: its patients, share and balanced weight, and the adherence rate."""
+    """For each label that occurs: its patients, share and balanced weight; the adherence rate."""
     sizes = [F.col("label_0"), F.col("label_1")]
     patients, labels = total(sizes), total((size > 0).cast("int") for size in sizes)
     lines = (
@@ -75,10 +80,32 @@ def fit_scaling(features: DataFrame) -> DataFrame:
 def apply_scaling(rows: DataFrame, scaling: DataFrame) -> DataFrame:
     """Centre and scale the inputs of any rows by the twelve lines of `fit_scaling`."""
     return rows.withColumns(
-        {line.feature: (F.col(line.feature) - line.center) / line.spread for line in scaling.collect()}
+        {name: (F.col(name) - center) / spread for name, center, spread in scaling.collect()}
     )
 
 
+def leakage(same_window: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Each input's ROC AUC by itself, in a table that sees the label window and one that does not.
+
+    `leaked_lift` is how much further from a coin toss the input looks for seeing that window.
+    """
+
+    def aucs(features: DataFrame, name: str) -> DataFrame:
+        inputs = stacked(
+            {"model_name": column, "score": F.col(column).cast("float")} for column in MODEL_INPUTS
+        )
+        counts = threshold_counts(features.select(inputs, F.col(LABEL).alias("outcome")))
+        return headline_metrics(counts).select("model_name", "roc_auc").toDF("feature", name)
+
+    seen, unseen = side_by_side(
+        forecast.sparkSession,
+        partial(aucs, same_window, "auc_same_window"),
+        partial(aucs, forecast, "auc_forecast"),
+    )
+    lift = F.abs(F.col("auc_same_window") - 0.5) - F.abs(F.col("auc_forecast") - 0.5)
+    return seen.join(unseen, "feature").withColumn("leaked_lift", F.round(lift, 4))
+
+
 def correlations(features: DataFrame) -> DataFrame:
     """The Pearson correlation of every two of the inputs and the label; null for a constant."""
     names = sorted([*MODEL_INPUTS, LABEL])

@@ -47,7 +47,8 @@ class Scorecard:
 
     def log_odds(self) -> Column:
         """The intercept plus all terms; 0 if infinite terms cancel."""
-        return F.nanvl(self.intercept + total(term.contribution() for term in self.terms), F.lit(0.0))
+        contributions = total(term.contribution() for term in self.terms)
+        return F.nanvl(self.intercept + contributions, F.lit(0.0))
 
 
 def _is_usable(term: Row | None) -> bool:
@@ -58,7 +59,10 @@ def _is_usable(term: Row | None) -> bool:
 
 
 def load_scorecards(table: DataFrame) -> list[Scorecard]:
-    """The models in a scorecards table. Incomplete terms and unknown inputs add nothing."""
+    """The models in a scorecards table. Incomplete terms and unknown inputs add nothing.
+
+    The table holds model parameters, one row per model, and does not grow with patients or fills.
+    """
     return [
         Scorecard(
             row.scorecard,
@@ -79,9 +83,8 @@ def _for_each_card(
     parts = []
     for first in range(0, len(cards), _CARDS_PER_PROJECTION):
         some = cards[first : first + _CARDS_PER_PROJECTION]
-        parts.append(
-            features.select("*", stacked({"scorecard": card.name, **columns(card)} for card in some))
-        )
+        lines = ({"scorecard": card.name, **columns(card)} for card in some)
+        parts.append(features.select("*", stacked(lines)))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -107,7 +110,8 @@ def strongest_terms(features: DataFrame, cards: Sequence[Scorecard], top: int =
             )
             for place, term in enumerate(card.terms)
         )
-        return {"terms": F.when(card.log_odds() > 0, F.slice(F.sort_array(F.array(*terms)), 1, top))}
+        strongest = F.slice(F.sort_array(F.array(*terms)), 1, top)
+        return {"terms": F.when(card.log_odds() > 0, strongest)}
 
     return (
         _for_each_card(features, [card for card in cards if card.terms], ranked)

@@ -29,7 +29,7 @@ def by_label(values: Mapping[int, float]) -> Column:
 
 
 def train_quotas(sizes: Mapping[int, int], test_share: Fraction = TEST_SHARE) -> dict[int, int]:
-    """Each label's train rows: the test size is rounded up, the rest shared by largest remainder."""
+    """Each label's train rows. The test size is rounded up; the rest goes by largest remainder."""
     n = sum(sizes.values())
     n_train = n - math.ceil(n * test_share)
     quotas = {label: n_train * size // n for label, size in sizes.items()}

@@ -61,7 +61,8 @@ def cluster_trajectories(
     shares = [F.col("trajectory")[month] for month in range(MONTHS)]
     means = members.groupBy("cluster").agg(F.count("*"), F.array(*map(F.avg, shares)).alias("mean"))
     ranked = sorted(means.collect(), key=lambda row: (math.fsum(row["mean"]), row["mean"]))
-    table = small_table(members.sparkSession, [(no, *row) for no, row in enumerate(ranked)], _GROUPS)
+    numbered = [(number, *row) for number, row in enumerate(ranked)]
+    table = small_table(members.sparkSession, numbered, _GROUPS)
 
     def squared_offset(month: int) -> Column:
         offset = shares[month] - F.col("mean_trajectory")[month]

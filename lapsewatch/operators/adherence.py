@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.days import END, START, day_of, days_before
 from lapsewatch.functions.numbers import at_most, lapse_flag, or_zero, rounded_ratio
+from lapsewatch.functions.rows import all_known
 from lapsewatch.operators.coverage import (
     covered_days,
     covering_fills,
@@ -104,7 +105,7 @@ def dispensed_mpr(fills: DataFrame, as_of: date, windows: Windows = STANDARD_WIN
     """The warehouse MPR, for patients with a known supply since the feature window opened."""
     recent = F.col("fill_date") >= days_before(as_of, windows.feature_days)
     return (
-        fills.where(recent & F.col("patient_id").isNotNull() & F.col("days_supply").isNotNull())
+        fills.where(recent & all_known("patient_id", "days_supply"))
         .groupBy("patient_id")
         .agg(F.sum("days_supply").alias("total_days_supply"))
         .withColumn("window_days", F.lit(windows.feature_days))

@@ -2,15 +2,19 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.adherence import label_of
 from lapsewatch.operators.coverage import covered_days, fills_reaching, window_before
+from lapsewatch.operators.features import feature_table
 from lapsewatch.operators.joins import join_summary
+from lapsewatch.operators.validation import distinct_fills
 from lapsewatch.sources.keyed_table import DELETED
 from lapsewatch.sources.schemas import PATIENTS, REFILLS
+from lapsewatch.sources.workspace import checkpointed
 from lapsewatch.study import STANDARD_WINDOWS, Windows
 
 
@@ -34,7 +38,7 @@ class ChangeLog:
     def winners(self, changes: DataFrame) -> DataFrame:
         """Per key, the latest change and then the one with the greatest id, marked if `DELETED`.
 
-        It is an aggregate, not a window, so it combines before the shuffle and also runs on streams.
+        Being an aggregate and not a window, it combines before the shuffle and runs on streams.
         """
         deleted = (F.col("change_type") == "delete").alias(DELETED)
         ranked = F.struct("changed_at", self.id_column, deleted, *self.columns[1:])
@@ -67,18 +71,43 @@ REFILL_CHANGES = ChangeLog("change_id", tuple(REFILLS.names))
 PATIENT_UPDATES = ChangeLog("update_id", tuple(PATIENTS.names))
 
 
-def affected_patients(
-    fills: DataFrame, fill_winners: DataFrame, patient_winners: DataFrame
+def changed_features(
+    patients: DataFrame,
+    fills: DataFrame,
+    changes: DataFrame,
+    updates: DataFrame,
+    as_of: date,
+    refreshed_before: DataFrame | None = None,
 ) -> DataFrame:
-    """Patients who are updated, who own a stored fill that changes, or who gain a fill."""
+    """The upserts and deletes that take a feature table past the refill changes and cohort updates.
+
+    A patient is `refreshed` if they are updated, own a stored fill that changes, or gain a fill.
+    Only their fills are aggregated, and those of the patients `refreshed_before`, from whom a newer
+    change may have taken a fill away again.
+    """
+    fill_winners = checkpointed(REFILL_CHANGES.winners(changes))
+    patient_winners = checkpointed(PATIENT_UPDATES.winners(updates))
     owners = join_summary(fills, fill_winners.select("refill_id"), ["refill_id"], "left_semi")
-    return (
-        patient_winners.select("patient_id")
-        .union(owners.select("patient_id"))
-        .union(fill_winners.where(~F.col(DELETED)).select("patient_id"))
-        .where(F.col("patient_id").isNotNull())
-        .distinct()
+    touched = [(patient_winners, True), (owners, True), (fill_winners.where(~F.col(DELETED)), True)]
+    if refreshed_before is not None:
+        touched.append((refreshed_before, False))
+    named = (rows.select("patient_id", F.lit(flag).alias("refreshed")) for rows, flag in touched)
+    affected = checkpointed(
+        reduce(DataFrame.union, named)
+        .groupBy("patient_id")
+        .agg(F.max("refreshed").alias("refreshed"))
+    )
+
+    their_fills = distinct_fills(join_summary(fills, affected, ["patient_id"], "left_semi"))
+    cohort = PATIENT_UPDATES.applied(patients, patient_winners)
+    recomputed = feature_table(
+        cohort.join(affected, "patient_id", "left_semi"),
+        checkpointed(REFILL_CHANGES.applied(their_fills, fill_winners)),
+        as_of,
     )
+    staying = recomputed.join(affected, "patient_id").withColumn(DELETED, F.lit(False))
+    departed = patient_winners.where(DELETED).select("patient_id", DELETED)
+    return staying.unionByName(departed, allowMissingColumns=True)
 
 
 def flipped_labels(

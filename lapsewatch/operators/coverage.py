@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.days import END, EPOCH, START, as_date, day_number, day_of
 from lapsewatch.functions.masks import DayMask
-from lapsewatch.functions.rows import stacked
+from lapsewatch.functions.rows import all_known, stacked
 
 PATIENT = ("patient_id",)
 
@@ -36,7 +36,7 @@ def with_supply(fills: DataFrame, origin: Column | None = None) -> DataFrame:
 
 def covering_fills(fills: DataFrame) -> DataFrame:
     """The fills that give a named patient at least one day, with their supply intervals."""
-    dated = F.col("patient_id").isNotNull() & F.col("fill_date").isNotNull()
+    dated = all_known("patient_id", "fill_date")
     return with_supply(fills.where(dated & (F.col("days_supply") > 0)))
 
 
@@ -95,7 +95,8 @@ def distinct_days(supply: DataFrame, spans: Mapping[str, tuple[Column, Column]])
     A span is a (start, end) pair computed from `START` and `END` that keeps their order, such as
     the interval cut to a window. A null end leaves the fill out.
     """
-    added = daily_supply(supply).withColumns({name: new_days(*span) for name, span in spans.items()})
+    additions = {name: new_days(*span) for name, span in spans.items()}
+    added = daily_supply(supply).withColumns(additions)
     return added.groupBy("patient_id").agg(*(F.sum(name).alias(name) for name in spans))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from lapsewatch.functions.rows import first_failure
+from lapsewatch.functions.rows import all_known, first_failure
 from lapsewatch.sources.schemas import DATE, INT, REFILLS
 
 ACCEPTED = "ok"
@@ -57,7 +57,7 @@ def parse_refill_lines(lines: DataFrame) -> DataFrame:
     fault = first_failure(
         {
             "bad_shape": F.size("fields") == len(REFILLS),
-            "missing_key": F.col("refill_id").isNotNull() & F.col("patient_id").isNotNull(),
+            "missing_key": all_known("refill_id", "patient_id"),
             "bad_date": F.col("fill_date").isNotNull(),
             "bad_number": reduce(operator.and_, numbers, F.col("days_supply").isNotNull()),
         }

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.days import END, START, days_before
 from lapsewatch.functions.masks import DayMask
 from lapsewatch.functions.numbers import or_zero, rounded_ratio
+from lapsewatch.functions.rows import all_known
 from lapsewatch.operators.adherence import (
     dispensed_days,
     dispensed_ratio,
@@ -32,8 +33,7 @@ DEFAULT_SUPPLY_DAYS = 30.0
 
 def is_usable() -> Column:
     """Whether a fill has the patient, date and supply that the features need."""
-    patient, day, supply = F.col("patient_id"), F.col("fill_date"), F.col("days_supply")
-    return patient.isNotNull() & day.isNotNull() & supply.isNotNull()
+    return all_known("patient_id", "fill_date", "days_supply")
 
 
 def anchored_fills(fills: DataFrame, anchor: Column) -> DataFrame:

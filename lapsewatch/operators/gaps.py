@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.days import day_number, days_before
 from lapsewatch.functions.numbers import or_zero
-from lapsewatch.functions.rows import stacked
+from lapsewatch.functions.rows import all_known, stacked
 from lapsewatch.functions.text import class_or_unknown
 
 TREND_DAYS = 90
@@ -34,7 +34,7 @@ def _with_trend(gaps: DataFrame) -> DataFrame:
 
 
 def gap_statistics(fills: DataFrame, as_of: date) -> DataFrame:
-    """Each patient's gap statistics, and the mean gap of the last 90 days less that of the 90 before.
+    """Each patient's gap statistics, and how the last 90 days' gaps compare with the 90 before.
 
     The recent period has no end, and the day on which the periods meet belongs to both.
     """
@@ -57,7 +57,7 @@ def rolling_gaps(fills: DataFrame) -> DataFrame:
     Fills are summed per day first, so a patient's window holds dates rather than fills.
     """
     daily = (
-        fills.where(F.col("patient_id").isNotNull() & F.col("fill_date").isNotNull())
+        fills.where(all_known("patient_id", "fill_date"))
         .groupBy("patient_id", "fill_date")
         .agg(
             F.count("*").alias("n_fills"),

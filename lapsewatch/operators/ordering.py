@@ -17,6 +17,9 @@ SLICE = "_slice"
 POSITION = "_position"
 SLICE_BITS = 16
 
+# The low bits of a position number the rows of a partition; the bits above them, the partition.
+ROW_BITS = 33
+
 
 def sliced(
     rows: DataFrame, order: Sequence[Column | str], slice_bits: int = SLICE_BITS
@@ -27,7 +30,13 @@ def sliced(
     of a sort from a sample, so the result is checkpointed: every reader sees the same slices.
     """
     ordered = rows.orderBy(*order).withColumn(POSITION, F.monotonically_increasing_id())
-    return checkpointed(ordered.withColumn(SLICE, F.shiftright(POSITION, slice_bits)))
+    # A partition's slices start small and grow to an eighth of the rows before them. Even a small
+    # partition then has many slices, and hashing spreads them evenly over the tasks.
+    rows_before = F.col(POSITION) % (1 << ROW_BITS)
+    magnitude = F.floor(F.log2(F.greatest(rows_before, F.lit(512)) + 0.5))
+    bits = F.least(magnitude - 3, F.lit(slice_bits))
+    first_position = F.col(POSITION) - rows_before % F.pow(2, bits).cast("long")
+    return checkpointed(ordered.withColumn(SLICE, first_position))
 
 
 def scan(
@@ -69,4 +78,6 @@ def scan(
         finished[name] = F.coalesce(F.lead(value).over(within), F.col(name))
 
     slices = rows.groupBy(*slice_key).agg(*(value.alias(name) for name, value in summary.items()))
-    return rows.join(slices.withColumns(carried), slice_key).withColumns(finished)
+    # The windows need the rows shuffled by slice in any case, so the join shares that shuffle.
+    carries = slices.withColumns(carried).hint("shuffle_hash")
+    return rows.join(carries, slice_key).withColumns(finished)

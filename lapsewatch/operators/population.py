@@ -13,7 +13,7 @@ from lapsewatch.functions.numbers import lapse_flag, or_zero, total
 from lapsewatch.functions.rows import stacked
 from lapsewatch.functions.text import class_or_unknown, subgroup_names
 from lapsewatch.operators.adherence import clipped_label, label_of
-from lapsewatch.operators.coverage import covered_days, window_before
+from lapsewatch.operators.coverage import covered_days
 from lapsewatch.operators.joins import for_cohort
 from lapsewatch.study import LABEL, STANDARD_WINDOWS, Windows
 

@@ -10,7 +10,8 @@ from lapsewatch.functions.rows import stacked
 def column_profile(table: DataFrame, table_name: str) -> DataFrame:
     """One row per column, from a single scan in which equal values collapse before the shuffle."""
     cells = F.array(*(F.col(name).cast("string") for name in table.columns))
-    values = table.select(F.posexplode(cells).alias("place", "value")).groupBy("place", "value").count()
+    entries = table.select(F.posexplode(cells).alias("place", "value"))
+    values = entries.groupBy("place", "value").count()
 
     counts, lines = [], []
     for place, name in enumerate(table.columns):

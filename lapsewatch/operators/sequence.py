@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.days import END, START
+from lapsewatch.functions.rows import all_known
 from lapsewatch.operators.coverage import with_supply
 from lapsewatch.operators.ordering import scan, sliced
 from lapsewatch.operators.skew import hot_key_test
@@ -35,7 +36,9 @@ def with_fill_sequence(
     )
     if is_hot is not None:
         hot = sliced(supply.where(is_hot), ["rx_id", *order])
-        hot = scan(hot, ["rx_id"], running={"place": F.lit(1)}, previous={"previous_end": F.col(END)})
+        hot = scan(
+            hot, ["rx_id"], running={"place": F.lit(1)}, previous={"previous_end": F.col(END)}
+        )
         placed = placed.unionByName(hot.select(*placed.columns))
 
     days_late = F.col(START) - F.col("previous_end")
@@ -49,9 +52,7 @@ def with_fill_sequence(
 
 def misreported_fills(fills: DataFrame) -> DataFrame:
     """The fills whose reported number, gap or overlap is missing or disagrees with the dates."""
-    placeable = fills.where(
-        F.col("rx_id").isNotNull() & F.col("fill_date").isNotNull() & F.col("days_supply").isNotNull()
-    )
+    placeable = fills.where(all_known("rx_id", "fill_date", "days_supply"))
     once = placeable.select("refill_id", "rx_id", "fill_date", "days_supply", *DERIVED_COLUMNS)
     agrees = F.array(*DERIVED_COLUMNS).eqNullSafe(F.array(*DERIVED_COLUMNS.values()))
     return (

@@ -66,6 +66,38 @@ def class_pdc(fills: DataFrame, as_of: date, windows: Windows = STANDARD_WINDOWS
     )
 
 
+def yearly_rates(
+    patients: DataFrame,
+    fills: DataFrame,
+    as_of: date,
+    min_days: int = 91,
+    windows: Windows = STANDARD_WINDOWS,
+) -> DataFrame:
+    """Per drug class, the share of adherent patients in the calendar year through `as_of`.
+
+    As in pharmacy quality measures, a therapy is measured from its first fill of the year, and only
+    if it was filled on two or more dates and that treatment period lasts at least `min_days`.
+    """
+    new_year = as_of.replace(month=1, day=1)
+    year = DayMask(day_of(new_year), day_of(as_of) + 1)
+    therapies = (
+        covering_fills(classed_fills(fills.where(F.col("fill_date").between(new_year, as_of))))
+        .groupBy(*THERAPY)
+        .agg(*year.of_supply(), F.min(START).alias("first_fill"), F.max(START).alias("last_fill"))
+        .join(patients.select("patient_id"), "patient_id")
+    )
+    period = year.stop - F.col("first_fill")
+    is_measured = (F.col("last_fill") > F.col("first_fill")) & (period >= min_days)
+    is_adherent = is_measured & (lapse_flag(year.count(), period, windows.adherent_percent) == 0)
+    return therapies.groupBy("drug_class").agg(
+        F.count("*").alias("n_patients"),
+        F.count_if(is_measured).alias("n_measured"),
+        F.count_if(is_adherent).alias("n_adherent"),
+        F.try_divide(F.count_if(is_adherent), F.count_if(is_measured)).alias("adherence_rate"),
+        F.avg(F.when(is_measured, year.count() / period)).alias("mean_pdc"),
+    )
+
+
 def _therapy_edges(fills: DataFrame, window: DayMask, key: str) -> DataFrame:
     """The days on which a therapy's coverage begins or has ended, keeping only the column `key`."""
     return window.edges(covered_days(classed_fills(fills), window, THERAPY), [key])

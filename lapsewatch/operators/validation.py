@@ -1,4 +1,4 @@
-"""Checking fills against the cohort, the prescriptions and the expected values, and curating them."""
+"""Checking fills against the cohort, the prescriptions and expected values, and curating them."""
 
 from datetime import date
 
@@ -54,7 +54,8 @@ def failing_fills(
         F.lit(True).alias("known_rx"),
     )
     once = fills.groupBy(*REFILLS.names).agg(F.count("*").alias("n_copies"))
-    linked = _with_known_patient(lookup(once, prescribed, ["rx_id"], "left", fills), patients, fills)
+    with_rx = lookup(once, prescribed, ["rx_id"], "left", skew_of=fills)
+    linked = _with_known_patient(with_rx, patients, skew_of=fills)
 
     patient, rx = F.col("patient_id"), F.col("rx_id")
     day, supply = F.col("fill_date"), F.col("days_supply")

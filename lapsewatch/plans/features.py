@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.evaluation import drift
 from lapsewatch.functions.days import days_before
 from lapsewatch.models import inputs
 from lapsewatch.operators import features
@@ -30,7 +31,7 @@ def publish_warehouse_features(
     refills: str = "refills",
     view: str = WAREHOUSE_VIEW,
 ) -> DataFrame:
-    """Expose the warehouse features of two catalog tables as a view. The run date defaults to today."""
+    """Expose the warehouse features of two catalog tables as a view, by default as of today."""
     as_of = run_date or spark.range(1).select(F.current_date()).first()[0]
     table = features.warehouse_features(spark.table(patients), spark.table(refills), as_of)
     table.createOrReplaceTempView(view)
@@ -70,8 +71,8 @@ def training_snapshots(
     folder = output_folder(spark, output_dir, "training_snapshots")
     anchors = anchors or snapshot_anchors(STUDY_END)
     patients, fills = read_tables(spark, input_dir, "patients", "refills")
-    with_history = features.forecast_features(patients, fills, anchors).where(F.col("num_fills") > 0)
-    rows = inputs.model_rows(with_history, "as_of")
+    snapshots = features.forecast_features(patients, fills, anchors)
+    rows = inputs.model_rows(snapshots.where(F.col("num_fills") > 0), "as_of")
     return replace_partitions(rows, child(folder, "training_snapshots"), "as_of", anchors)
 
 
@@ -93,9 +94,27 @@ def standardized_features(
     """Store the mean and deviation of each model input, and return the inputs scaled by them."""
     folder = output_folder(spark, output_dir, "standardized_features")
     rows = checkpointed(inputs.model_rows(cohort_features(spark, input_dir, as_of)))
-    return inputs.apply_scaling(rows, write_table(inputs.fit_scaling(rows), child(folder, "scaling")))
+    scaling = write_table(inputs.fit_scaling(rows), child(folder, "scaling"))
+    return inputs.apply_scaling(rows, scaling)
 
 
 def feature_correlations(spark: SparkSession, input_dir: str, as_of: date = STUDY_END) -> DataFrame:
     """Correlate the inputs with each other and the label, to expose collinearity and leakage."""
     return inputs.correlations(cohort_features(spark, input_dir, as_of))
+
+
+def leakage_audit(spark: SparkSession, input_dir: str, as_of: date = STUDY_END) -> DataFrame:
+    """Show how much of each input's apparent power comes from seeing the label's own window."""
+    patients, fills = read_tables(spark, input_dir, "patients", "refills")
+    return inputs.leakage(
+        features.feature_table(patients, fills, as_of),
+        features.forecast_features(patients, fills, snapshot_anchors(as_of, 1)),
+    )
+
+
+def feature_drift(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = STUDY_END
+) -> DataFrame:
+    """Measure how far each model input has moved since the first stored training snapshot."""
+    snapshots = training_snapshots(spark, input_dir, output_dir, snapshot_anchors(as_of))
+    return drift.of_inputs(snapshots)

@@ -3,7 +3,7 @@
 from itertools import combinations
 
 from lapsewatch.plans import measures_sql
-from lapsewatch.plans.shared_sql import cohort_days
+from lapsewatch.plans.shared_sql import cohort_days, distances_from_first, half_up
 from lapsewatch.sources.schemas import FEATURES
 from lapsewatch.study import LABEL, MODEL_INPUTS
 
@@ -73,7 +73,8 @@ WHERE num_fills > 0"""
     for window, label_window in _SNAPSHOTS
 )
 
-_WAREHOUSE_DEFAULTS = {
+# What the warehouse puts in place of each undefined measure.
+_DEFAULTS = {
     "num_prescriptions": 0,
     "avg_days_supply": 30,
     "num_drug_classes": 0,
@@ -87,7 +88,7 @@ _WAREHOUSE_DEFAULTS = {
 
 WAREHOUSE_FEATURES = f"""
 SELECT patient_id, age, chronic_flag,
-       {", ".join(f"coalesce({name}, {value}) AS {name}" for name, value in _WAREHOUSE_DEFAULTS.items())},
+       {", ".join(f"coalesce({name}, {value}) AS {name}" for name, value in _DEFAULTS.items())},
        coalesce(total_overlap_days, 0) AS overlap_days, non_adherent_90d
 FROM patients
 JOIN ({measures_sql.DISPENSED_LABEL}) USING (patient_id)
@@ -99,7 +100,7 @@ LEFT JOIN ({measures_sql.DISPENSED_MPR}) USING (patient_id)
 
 MISSING_INPUTS = f"""
 WITH counts AS (
-    SELECT count(*) AS n, {", ".join(f"count(*) - count({name}) AS {name}" for name in MODEL_INPUTS)}
+    SELECT count(*) AS n, {", ".join(f"n - count({name}) AS {name}" for name in MODEL_INPUTS)}
     FROM {_year_end("patients", "refills")}
 )
 SELECT coalesce(input, 'total') AS feature, sum(missing)::BIGINT AS n_missing,
@@ -132,3 +133,38 @@ FEATURE_CORRELATIONS = f"WITH features AS MATERIALIZED ({FEATURE_TABLE})\n" + "\
 FROM features"""
     for a, b in combinations(sorted([*MODEL_INPUTS, LABEL]), 2)
 )
+
+
+def _input_values(features: str) -> str:
+    """One row per feature row and model input, with the input's name and its `value`."""
+    inputs = ", ".join(f"{{feature: '{name}', value: {name}::DOUBLE}}" for name in MODEL_INPUTS)
+    return f"(SELECT *, unnest([{inputs}], recursive := true) FROM ({features}))"
+
+
+def _input_aucs(features: str) -> str:
+    return f"""(
+    SELECT feature, sum({LABEL}) AS p, count(*) - p AS n,
+           {half_up(f"sum(twice_rank * {LABEL}) - p * (p + 1)", "2 * p * n", 4)} AS auc
+    FROM (
+        SELECT *, rank() OVER rising + count(*) OVER rising AS twice_rank
+        FROM {_input_values(features)}
+        WINDOW rising AS (PARTITION BY feature ORDER BY value::FLOAT)
+    )
+    GROUP BY feature
+)"""
+
+
+LEAKAGE_AUDIT = f"""
+SELECT feature, seen.auc AS auc_same_window, unseen.auc AS auc_forecast,
+       round(abs(seen.auc - 0.5) - abs(unseen.auc - 0.5), 4) AS leaked_lift
+FROM {_input_aucs(FEATURE_TABLE)} seen JOIN {_input_aucs(LEAK_FREE_FEATURES)} unseen USING (feature)
+"""
+
+_SNAPSHOT_VALUES = f"""
+SELECT feature, as_of, round(value, 9) FROM {_input_values(TRAINING_SNAPSHOTS)}
+"""
+
+FEATURE_DRIFT = f"""
+FROM {distances_from_first(_SNAPSHOT_VALUES)}
+    AS drift(feature, as_of, base_as_of, n_patients, mean_value, ks_distance)
+"""

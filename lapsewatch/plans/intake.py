@@ -20,8 +20,10 @@ from lapsewatch.study import STUDY_END, STUDY_START
 RAW_TABLES = ("patients", "prescriptions", "refills")
 
 
-def load_raw_tables(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Exchange the raw tables as CSV folders, load them as named tables, and profile each column."""
+def load_raw_tables(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Exchange the raw tables as CSV folders, load them as named tables, and profile them."""
     folder = output_folder(spark, output_dir, "load_raw_tables")
 
     def exchange(name: str) -> DataFrame:
@@ -53,10 +55,9 @@ def ingest_refill_csv(
             partial(append_new, good, child(folder, "delivered_refills"), ["line_id"]),
             partial(append_new, bad, child(folder, "quarantine", "refill_lines"), ["line_id"]),
         )
-    return (
-        rejected.select("line_id", "file_name", F.col("reason").alias("status"))
-        .unionByName(accepted.withColumn("status", F.lit(ACCEPTED)), allowMissingColumns=True)
-    )
+    refused = rejected.select("line_id", "file_name", F.col("reason").alias("status"))
+    loaded = accepted.withColumn("status", F.lit(ACCEPTED))
+    return refused.unionByName(loaded, allowMissingColumns=True)
 
 
 def enrich_claims(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -77,7 +78,8 @@ def claims_to_refills(
     with cached(claims.screened(bare, prescriptions, first_day, last_day)) as screened:
         is_usable = F.col("reason").isNull()
         write_table(screened.where(~is_usable), child(folder, "quarantine", "claims"))
-        return write_table(claims.as_refills(screened.where(is_usable)), child(folder, "claim_refills"))
+        fills = claims.as_refills(screened.where(is_usable))
+        return write_table(fills, child(folder, "claim_refills"))
 
 
 def claim_arrival_lag(

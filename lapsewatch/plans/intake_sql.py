@@ -14,12 +14,12 @@ FROM {table}"""
 )
 
 _NINE_FIELDS = ",".join(['("(?:[^"]|"")*"|[^,"][^,]*|)'] * len(REFILLS))
+_EACH_FIELD = ", ".join(f"regexp_extract(line_text, '^{_NINE_FIELDS}$', {n})" for n in range(1, 10))
 
 PARSED_REFILL_LINES = f"""
 WITH cut AS (
     SELECT line_id, file_name, regexp_full_match(line_text, '{_NINE_FIELDS}') AS is_whole,
-           [{", ".join(f"regexp_extract(line_text, '^{_NINE_FIELDS}$', {n})" for n in range(1, 10))}]
-               AS raw
+           [{_EACH_FIELD}] AS raw
     FROM refill_lines
     WHERE line_text NOT IN ('', '{",".join(REFILLS.names)}')
 ), unquoted AS (

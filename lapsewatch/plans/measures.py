@@ -44,7 +44,8 @@ def label_dispensed(spark: SparkSession, input_dir: str, as_of: date = STUDY_END
 
 def label_disagreement(spark: SparkSession, input_dir: str, as_of: date = STUDY_END) -> DataFrame:
     """List the patients whose main and warehouse labels differ, and the days that cause it."""
-    return adherence.disagreeing_labels(*read_tables(spark, input_dir, "patients", "refills"), as_of)
+    patients, fills = read_tables(spark, input_dir, "patients", "refills")
+    return adherence.disagreeing_labels(patients, fills, as_of)
 
 
 def gap_trend(spark: SparkSession, input_dir: str, as_of: date = STUDY_END) -> DataFrame:
@@ -58,7 +59,7 @@ def rolling_gap_features(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def regimen_complexity(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give each patient's prescriptions, classes, switches, mean supply and share of early fills."""
+    """Give each patient's prescriptions, classes, switches, mean supply and early-fill share."""
     return regimen.regimen_profile(read_table(spark, input_dir, "refills"))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.evaluation import bootstrap, cases, curves, distributions, metrics
+from lapsewatch.evaluation import bootstrap, cases, curves, distributions, drift, metrics
 from lapsewatch.evaluation.scores import labelled_scores, threshold_counts
 from lapsewatch.sources.files import child, write_json
 from lapsewatch.sources.tables import read_table
@@ -18,7 +18,9 @@ def _counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return threshold_counts(_scores(spark, input_dir))
 
 
-def metrics_summary(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def metrics_summary(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Give the six headline metrics of every logged model, and write them as JSON."""
     folder = output_folder(spark, output_dir, "metrics_summary")
     summary = checkpointed(metrics.headline_metrics(_counts(spark, input_dir)).drop("n_scores"))
@@ -80,7 +82,7 @@ def calibration_table(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def score_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure how far each month's scores have moved from those of the model's first month."""
-    return distributions.monthly_drift(read_table(spark, input_dir, "score_log"))
+    return drift.of_scores(read_table(spark, input_dir, "score_log"))
 
 
 def approx_roc_auc(spark: SparkSession, input_dir: str) -> DataFrame:

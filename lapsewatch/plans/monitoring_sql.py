@@ -1,6 +1,6 @@
 """DuckDB statements of what the exact reports in `monitoring` return."""
 
-from lapsewatch.plans.shared_sql import SUBGROUPS, VALID_SCORE, half_up
+from lapsewatch.plans.shared_sql import SUBGROUPS, VALID_SCORE, distances_from_first, half_up
 
 _LABELLED = f"(FROM score_log WHERE {VALID_SCORE} AND outcome IN (0, 1))"
 
@@ -87,7 +87,9 @@ SELECT model_name, attribute, subgroup, tp + fp + fn + tn AS n, tp + fn AS n_pos
        fp / nullif(fp + tn, 0) AS false_positive_rate, recall - overall AS recall_gap
 FROM cells
 JOIN (
-    SELECT model_name, avg((score > 0.5)::INT) FILTER (outcome = 1) AS overall FROM kept GROUP BY ALL
+    SELECT model_name, avg((score > 0.5)::INT) FILTER (outcome = 1) AS overall
+    FROM kept
+    GROUP BY model_name
 ) USING (model_name)
 """
 
@@ -186,28 +188,13 @@ JOIN (
 ) USING (model_name)
 """
 
+_MONTHLY_SCORES = f"""
+SELECT model_name, date_trunc('month', scored_on)::DATE, score FROM score_log WHERE {VALID_SCORE}
+"""
+
 SCORE_DRIFT = f"""
-WITH curves AS (
-    SELECT *, cume_dist() OVER (PARTITION BY model_name, score_month ORDER BY score) AS share,
-           min(score_month) OVER (PARTITION BY model_name) AS base_month
-    FROM (SELECT model_name, date_trunc('month', scored_on)::DATE AS score_month, score + 0 AS score
-          FROM score_log WHERE {VALID_SCORE})
-), months AS (
-    SELECT model_name, score_month, base_month, count(*) AS n_scores, avg(score) AS mean_score
-    FROM curves
-    GROUP BY ALL
-), points AS (
-    SELECT DISTINCT m.*, c.score AS x
-    FROM months m
-    JOIN curves c ON c.model_name = m.model_name AND c.score_month IN (m.score_month, m.base_month)
-)
-SELECT p.* EXCLUDE (x), max(abs(coalesce(own.share, 0) - coalesce(base.share, 0))) AS ks_distance
-FROM points p
-ASOF LEFT JOIN curves own
-    ON own.model_name = p.model_name AND own.score_month = p.score_month AND p.x >= own.score
-ASOF LEFT JOIN curves base
-    ON base.model_name = p.model_name AND base.score_month = p.base_month AND p.x >= base.score
-GROUP BY ALL
+FROM {distances_from_first(_MONTHLY_SCORES)}
+    AS drift(model_name, score_month, base_month, n_scores, mean_score, ks_distance)
 """
 
 MODEL_AGREEMENT = f"""

@@ -16,7 +16,9 @@ def _cohort_and_fills(spark: SparkSession, input_dir: str) -> list[DataFrame]:
     return read_tables(spark, input_dir, "patients", "refills")
 
 
-def adherence_by_subgroup(spark: SparkSession, input_dir: str, as_of: date = STUDY_END) -> DataFrame:
+def adherence_by_subgroup(
+    spark: SparkSession, input_dir: str, as_of: date = STUDY_END
+) -> DataFrame:
     """Report adherence by age band, chronic status and gender proxy, with every subtotal."""
     return population.subgroup_adherence(*_cohort_and_fills(spark, input_dir), as_of)
 

@@ -44,7 +44,8 @@ FROM (
     SELECT *, 100 * days < threshold_pct * length AS flagged,
            bool_or(length = 90 AND days < 72) OVER (PARTITION BY patient_id) AS standard
     FROM (
-        SELECT *, unnest([50, 60, 70, 80, 90, 100]) AS threshold_pct FROM {_days_in(_WINDOW_LENGTHS)}
+        SELECT *, unnest([50, 60, 70, 80, 90, 100]) AS threshold_pct
+        FROM {_days_in(_WINDOW_LENGTHS)}
     )
 )
 GROUP BY ALL

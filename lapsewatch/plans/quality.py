@@ -1,7 +1,7 @@
 """Checking the fills before any measure is trusted, and publishing a curated copy."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,7 @@ def refill_validation_report(
     first_day: date = STUDY_START,
     last_day: date = STUDY_END,
 ) -> DataFrame:
-    """Count the rows that fail each of twelve checks, and quarantine them with the checks' names."""
+    """Count the rows that fail each of twelve checks, and quarantine them with what they fail."""
     folder = output_folder(spark, output_dir, "refill_validation_report")
     fills, patients, prescriptions = read_tables(
         spark, input_dir, "refills", "patients", "prescriptions"
@@ -52,7 +52,9 @@ def clean_refills(
     fills, patients = read_tables(spark, input_dir, "refills", "patients")
     if months is not None:
         months = [month.replace(day=1) for month in months]
-        fills = fills.where((F.col("fill_date") >= min(months)) & month_of("fill_date").isin(months))
+        # The rough range reaches the file scan, which the test of the month cannot.
+        nearby = F.col("fill_date").between(min(months), max(months) + timedelta(days=30))
+        fills = fills.where(nearby & month_of("fill_date").isin(months))
     month = F.when(F.col("fill_date").between(first_day, last_day), month_of("fill_date"))
 
     def publish(rows: DataFrame, *names: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.evaluation.cases import call_list
 from lapsewatch.evaluation.metrics import headline_metrics, metrics_document
-from lapsewatch.evaluation.scores import labelled_scores, threshold_counts
+from lapsewatch.evaluation.scores import is_valid_score, labelled_scores, threshold_counts
 from lapsewatch.models import calibration, classifiers, scorecards
 from lapsewatch.models.histories import encoded_histories
 from lapsewatch.models.inputs import model_rows
@@ -42,7 +42,9 @@ def risk_drivers(spark: SparkSession, input_dir: str, as_of: date = STUDY_END) -
     return scorecards.strongest_terms(cohort_features(spark, input_dir, as_of), cards)
 
 
-def outreach_top_patients(spark: SparkSession, input_dir: str, as_of: date = STUDY_END) -> DataFrame:
+def outreach_top_patients(
+    spark: SparkSession, input_dir: str, as_of: date = STUDY_END
+) -> DataFrame:
     """List each model's 100 patients at highest current risk, with the day their supply ends."""
     return call_list(*read_tables(spark, input_dir, "score_log", "patients", "refills"), as_of)
 
@@ -65,6 +67,21 @@ def isotonic_calibration(
     return write_table(maps, child(folder, "calibration", "isotonic"))
 
 
+def calibrated_pending_scores(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn the logged scores that still await their outcome into calibrated lapse probabilities."""
+    folder = output_folder(spark, output_dir, "calibrated_pending_scores")
+    fits, maps = side_by_side(
+        spark,
+        partial(platt_calibration, spark, input_dir, folder),
+        partial(isotonic_calibration, spark, input_dir, folder),
+    )
+    logged = read_table(spark, input_dir, "score_log")
+    pending = logged.where(is_valid_score() & F.col("outcome").isNull()).drop("outcome").distinct()
+    return calibration.apply_isotonic(calibration.apply_platt(pending, fits), maps)
+
+
 def cross_validated_calibration(
     spark: SparkSession,
     input_dir: str,
@@ -77,13 +94,13 @@ def cross_validated_calibration(
     with cached(model_rows(cohort_features(spark, input_dir, as_of))) as rows:
         scored = checkpointed(calibration.out_of_fold_scores(rows, seed=seed))
     raw = F.col("raw_score")
-    as_log = scored.select(
-        F.lit(classifiers.LOGISTIC).alias("model_name"), raw.alias("score"), F.col(LABEL).alias("outcome")
-    )
+    named = scored.select(F.lit(classifiers.LOGISTIC), raw, LABEL)
+    as_log = named.toDF("model_name", "score", "outcome")
     fits = calibration.fit_platt(as_log)
     write_table(fits, child(folder, "calibration", "cross_validated"))
     fit = fits.first()
-    return scored.withColumn("calibrated_score", calibration.platt_score(raw, fit.slope, fit.intercept))
+    calibrated = calibration.platt_score(raw, fit.slope, fit.intercept)
+    return scored.withColumn("calibrated_score", calibrated)
 
 
 def _store_forecast(scores: DataFrame, folder: str, name: str) -> DataFrame:
@@ -109,8 +126,8 @@ def forecast_backtest(
     snapshots = training_snapshots(spark, input_dir, folder, anchors)
     train = snapshots.where(F.col("as_of").isin(earlier))
     names = (classifiers.LOGISTIC, classifiers.FOREST)
-    fits = side_by_side(spark, *(partial(classifiers.fit_model, name, train, seed) for name in names))
-    models = dict(zip(names, fits, strict=True))
+    fits = (partial(classifiers.fit_model, name, train, seed) for name in names)
+    models = dict(zip(names, side_by_side(spark, *fits), strict=True))
     scores = classifiers.stacked_scores(snapshots.where(F.col("as_of") == latest), models)
     return _store_forecast(scores, folder, "backtest")
 

@@ -30,8 +30,9 @@ SUPPLIED_DAYS = """(
 def days_within(first: str, last: str, fills: str = "refills") -> str:
     """Every fill once for each `day` from `first` through `last` that it covers."""
     return f"""(
-    SELECT *, fill_date + unnest(range(greatest(DATE '{first}' - fill_date, 0),
-                                       least(DATE '{last}' - fill_date + 1, days_supply)))::INT AS day
+    SELECT *, fill_date + unnest(range(
+        greatest(DATE '{first}' - fill_date, 0), least(DATE '{last}' - fill_date + 1, days_supply)
+    ))::INT AS day
     FROM {fills}
     WHERE patient_id IS NOT NULL AND fill_date IS NOT NULL AND days_supply > 0
 )"""
@@ -49,5 +50,35 @@ def cohort_days(first: str, last: str, fills: str = "refills", cohort: str = "pa
 def half_up(numerator: str, denominator: str, places: int) -> str:
     """A ratio of whole numbers rounded exactly, with halves going away from zero."""
     scale = 10**places
-    units = f"(abs({numerator})::HUGEINT * {2 * scale} + ({denominator})) // nullif(2 * ({denominator}), 0)"
+    doubled = f"abs({numerator})::HUGEINT * {2 * scale}"
+    units = f"({doubled} + ({denominator})) // nullif(2 * ({denominator}), 0)"
     return f"((sign({numerator}) * ({units}))::DOUBLE / {scale})"
+
+
+def distances_from_first(values: str) -> str:
+    """From rows of series, period and value, each period's distance from the series' first.
+
+    Both cumulative curves are read off at every value that either period has.
+    """
+    return f"""(
+    WITH curves AS (
+        SELECT *, cume_dist() OVER (PARTITION BY series, period ORDER BY value) AS share,
+               min(period) OVER (PARTITION BY series) AS base_period
+        FROM ({values}) AS given(series, period, value)
+    ), periods AS (
+        SELECT series, period, base_period, count(*) AS n, avg(value) AS mean
+        FROM curves
+        GROUP BY ALL
+    ), points AS (
+        SELECT DISTINCT p.*, c.value AS x
+        FROM periods p
+        JOIN curves c ON c.series = p.series AND c.period IN (p.period, p.base_period)
+    )
+    SELECT p.* EXCLUDE (x), max(abs(coalesce(own.share, 0) - coalesce(base.share, 0)))
+    FROM points p
+    ASOF LEFT JOIN curves own
+        ON own.series = p.series AND own.period = p.period AND p.x >= own.value
+    ASOF LEFT JOIN curves base
+        ON base.series = p.series AND base.period = p.base_period AND p.x >= base.value
+    GROUP BY ALL
+)"""

@@ -36,7 +36,7 @@ from lapsewatch.models.classifiers import (
     stacked_scores,
 )
 from lapsewatch.models.inputs import missing_counts, model_rows
-from lapsewatch.models.split import label_sizes, stratified_split, train_quotas
+from lapsewatch.models.split import label_sizes, stratified_split
 from lapsewatch.operators.features import feature_table, is_usable
 from lapsewatch.session import cached, side_by_side
 from lapsewatch.sources.csv_folders import read_csv, write_csv
@@ -102,6 +102,11 @@ class ModelRun:
         """The saved model `LOGISTIC` or `FOREST`."""
         return PipelineModel.load(self._model_path(name))
 
+    def models(self) -> dict[str, PipelineModel]:
+        """Both saved models, by name."""
+        loads = (partial(self.model, name) for name in MODEL_FOLDERS)
+        return dict(zip(MODEL_FOLDERS, side_by_side(self.spark, *loads), strict=True))
+
     def report(self, table: str) -> DataFrame:
         """One of the stored `REPORT_TABLES`."""
         return self.spark.read.parquet(self._path("reports", table))
@@ -126,25 +131,26 @@ class ModelRun:
             return {"n_rows": n_rows, "n_columns": len(FEATURES), "adherence_rate": adherence_rate}
 
         reads = [path for name in sources for path in table_locations(input_dir, name)]
-        return self._stage("features", {"as_of": str(as_of)}, reads, [table, quarantine], work, reuse)
+        writes = [table, quarantine]
+        return self._stage("features", {"as_of": str(as_of)}, reads, writes, work, reuse)
 
     def split(self, seed: int, reuse: bool = False) -> StageResult:
         """Store an exact stratified split of the features' model inputs."""
 
+        def store(rows: DataFrame, name: str) -> None:
+            write_csv(rows.where(F.col("split") == name).drop("split"), self._path(name))
+
         def work() -> dict:
             with cached(self.features()) as table:
                 missing = table.agg(*missing_counts()).first().asDict()
                 sizes = label_sizes(table)
                 with cached(stratified_split(model_rows(table), seed, sizes=sizes)) as rows:
-                    parts = {name: rows.where(F.col("split") == name).drop("split") for name in SPLITS}
-                    writes = (partial(write_csv, parts[name], self._path(name)) for name in SPLITS)
-                    side_by_side(self.spark, *writes)
-            n_train = sum(train_quotas(sizes).values())
+                    side_by_side(self.spark, *(partial(store, rows, name) for name in SPLITS))
+            counts = (F.count_if(F.col("split") == name).alias(f"n_{name}") for name in SPLITS)
             return {
                 "missing_inputs": missing,
                 "label_sizes": {str(label): size for label, size in sizes.items()},
-                "n_train": n_train,
-                "n_test": sum(sizes.values()) - n_train,
+                **self.cohort().agg(*counts).first().asDict(),
             }
 
         reads, writes = [self._path("features")], [self._path(name) for name in SPLITS]
@@ -173,8 +179,7 @@ class ModelRun:
         paths = {table: self._path("reports", table) for table in REPORT_TABLES}
 
         def work() -> dict:
-            loaded = side_by_side(self.spark, *(partial(self.model, name) for name in MODEL_FOLDERS))
-            models = dict(zip(MODEL_FOLDERS, loaded, strict=True))
+            models = self.models()
             stored = write_table(stacked_scores(self.rows("test"), models), self._path("scores"))
             scores = stored.withColumnRenamed(LABEL, "outcome")
             counts = threshold_counts(scores)
@@ -226,5 +231,6 @@ class ModelRun:
         except Exception as error:
             raise StageFailed(name, error) from error
         log.info("Stage %s finished: %s", name, report)
-        write_json(self.spark, path, {"given": given, "written": fingerprints(writes), "report": report})
+        receipt = {"given": given, "written": fingerprints(writes), "report": report}
+        write_json(self.spark, path, receipt)
         return StageResult(report, reused=False)

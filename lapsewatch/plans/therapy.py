@@ -14,6 +14,13 @@ def pdc_by_drug_class(spark: SparkSession, input_dir: str, as_of: date = STUDY_E
     return therapy.class_pdc(read_table(spark, input_dir, "refills"), as_of)
 
 
+def yearly_adherence_rates(
+    spark: SparkSession, input_dir: str, as_of: date = STUDY_END
+) -> DataFrame:
+    """Give each class's share of patients covered on 80% of days since the year's first fill."""
+    return therapy.yearly_rates(*read_tables(spark, input_dir, "patients", "refills"), as_of)
+
+
 def pdc_with_carryover(spark: SparkSession, input_dir: str, as_of: date = STUDY_END) -> DataFrame:
     """Give days covered when early refills are stockpiled, beside the plain measure."""
     return therapy.carryover_pdc(read_table(spark, input_dir, "refills"), as_of)
@@ -52,7 +59,8 @@ def first_fill_delay(
     spark: SparkSession, input_dir: str, first_day: date = STUDY_START, last_day: date = STUDY_END
 ) -> DataFrame:
     """Count prescriptions that no network ever filled, and the delay to the first fill."""
-    prescriptions, fills, claims = read_tables(spark, input_dir, "prescriptions", "refills", "claims")
+    prescriptions = read_table(spark, input_dir, "prescriptions")
+    fills, claims = read_tables(spark, input_dir, "refills", "claims")
     pickups = fills.select("rx_id", "fill_date").union(claims.select("rx_id", "fill_date"))
     return therapy.first_fills(prescriptions, pickups, first_day, last_day)
 

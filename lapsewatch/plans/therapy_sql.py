@@ -23,6 +23,23 @@ LEFT JOIN days USING (patient_id, drug_class)
 GROUP BY patient_id, drug_class
 """
 
+YEARLY_ADHERENCE_RATES = f"""
+WITH therapies AS (
+    SELECT drug_class, count(DISTINCT day) AS days, DATE '2024-01-01' - min(fill_date) AS period,
+           count(DISTINCT fill_date) >= 2 AND period >= 91 AS is_measured
+    FROM {days_within("2023-01-01", "2023-12-31", CLASSED_FILLS)}
+    SEMI JOIN patients USING (patient_id)
+    WHERE year(fill_date) = 2023
+    GROUP BY patient_id, drug_class
+)
+SELECT drug_class, count(*) AS n_patients, count(*) FILTER (is_measured) AS n_measured,
+       count(*) FILTER (is_measured AND 5 * days >= 4 * period) AS n_adherent,
+       n_adherent / nullif(n_measured, 0) AS adherence_rate,
+       avg(days / period) FILTER (is_measured) AS mean_pdc
+FROM therapies
+GROUP BY drug_class
+"""
+
 CARRYOVER_PDC = f"""
 WITH RECURSIVE fills AS MATERIALIZED (
     SELECT *, fill_date - DATE '2023-12-31' AS day,
@@ -129,7 +146,8 @@ FIRST_FILL_DELAY = f"""
 WITH pickups AS (
     SELECT rx_id, fill_date FROM refills UNION ALL SELECT rx_id, fill_date FROM claims
 ), delays AS (
-    SELECT {CLASS_OR_UNKNOWN} AS drug_class, date_trunc('month', rx_start_date)::DATE AS start_month,
+    SELECT {CLASS_OR_UNKNOWN} AS drug_class,
+           date_trunc('month', rx_start_date)::DATE AS start_month,
            (SELECT min(fill_date) FROM pickups
             WHERE rx_id = p.rx_id AND fill_date BETWEEN p.rx_start_date AND DATE '2023-12-31')
            - rx_start_date AS delay

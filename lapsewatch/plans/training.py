@@ -1,7 +1,7 @@
 """Entry points of the modelling workflow: each stage by itself, and all of them in one run.
 
-A stage's entry point always redoes that stage. Given `input_dir`, it first brings the earlier stages
-up to date, reusing those that are; with `input_dir=None` it takes what `output_dir` holds.
+A stage's entry point always redoes that stage. Given `input_dir`, it first brings the earlier
+stages up to date, reusing those that are; without it, it takes what `output_dir` holds.
 """
 
 from collections.abc import Sequence
@@ -15,12 +15,14 @@ from lapsewatch.models.classifiers import (
     LOGISTIC,
     ranked_coefficients,
     ranked_importances,
+    stacked_scores,
     with_scores,
 )
+from lapsewatch.plans.features import cohort_features
 from lapsewatch.plans.stages import STAGES, ModelRun, StageResult
 from lapsewatch.sources.schemas import DOUBLE, INT, LONG, TEXT, schema
 from lapsewatch.sources.tables import small_table
-from lapsewatch.sources.workspace import output_folder
+from lapsewatch.sources.workspace import checkpointed, output_folder
 from lapsewatch.study import LABEL, SEED, STUDY_END
 
 _RUN_SUMMARY = schema(
@@ -158,6 +160,14 @@ def importance_ranking(
     return ranked_importances(spark, run.model(FOREST))
 
 
+def score_new_cohort(
+    spark: SparkSession, input_dir: str, output_dir: str, as_of: date = STUDY_END
+) -> DataFrame:
+    """Score the patients of any input folder and date with the output folder's saved models."""
+    models = ModelRun(spark, str(output_dir)).models()
+    return stacked_scores(checkpointed(cohort_features(spark, input_dir, as_of)), models)
+
+
 def run_all_stages(
     spark: SparkSession,
     input_dir: str,

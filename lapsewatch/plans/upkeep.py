@@ -16,18 +16,17 @@ from lapsewatch.operators.changes import (
     PATIENT_UPDATES,
     REFILL_CHANGES,
     ChangeLog,
-    affected_patients,
+    changed_features,
     flipped_labels,
     is_applicable,
 )
 from lapsewatch.operators.features import feature_table
-from lapsewatch.operators.joins import join_summary
 from lapsewatch.operators.validation import distinct_fills
 from lapsewatch.session import cached, side_by_side
 from lapsewatch.sources.files import child, write_json
-from lapsewatch.sources.keyed_table import DELETED, KeyedTable
+from lapsewatch.sources.keyed_table import KeyedTable
 from lapsewatch.sources.tables import read_tables, write_table
-from lapsewatch.sources.workspace import checkpointed, output_folder
+from lapsewatch.sources.workspace import output_folder
 from lapsewatch.study import STUDY_END
 
 log = logging.getLogger(__name__)
@@ -62,7 +61,9 @@ def merge_refill_changes(
     return merged.drop("change_id")
 
 
-def upsert_patients(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_patients(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Apply enrolments, edits and departures to the stored cohort."""
     folder = output_folder(spark, output_dir, "upsert_patients")
     patients, updates = read_tables(spark, input_dir, "patients", "patient_updates")
@@ -79,28 +80,17 @@ def refresh_feature_table(
         spark, input_dir, "patients", "refills", "refill_changes", "patient_updates"
     )
     table = KeyedTable(spark, child(folder, "current_features", str(as_of)), "patient_id")
-
-    def features(cohort: DataFrame, fills: DataFrame, refreshed: bool) -> DataFrame:
-        return feature_table(cohort, fills, as_of).withColumn("refreshed", F.lit(refreshed))
+    is_new = not table.exists()
 
     def seed_table() -> None:
-        if not table.exists():
+        if is_new:
             with cached(distinct_fills(delivered).drop("refill_id", "fill_number")) as fills:
-                table.create(features(patients, fills, refreshed=False))
+                first = feature_table(patients, fills, as_of)
+                table.create(first.withColumn("refreshed", F.lit(False)))
 
     def changed_rows() -> DataFrame:
-        fill_winners = checkpointed(REFILL_CHANGES.winners(changes))
-        patient_winners = checkpointed(PATIENT_UPDATES.winners(updates))
-        affected = checkpointed(affected_patients(delivered, fill_winners, patient_winners))
-        their_fills = distinct_fills(join_summary(delivered, affected, ["patient_id"], "left_semi"))
-        cohort = PATIENT_UPDATES.applied(patients, patient_winners)
-        recomputed = features(
-            cohort.join(affected, "patient_id", "left_semi"),
-            checkpointed(REFILL_CHANGES.applied(their_fills, fill_winners)),
-            refreshed=True,
-        )
-        departed = patient_winners.where(DELETED).select("patient_id", DELETED)
-        return recomputed.withColumn(DELETED, F.lit(False)).unionByName(departed, True)
+        earlier = None if is_new else table.read().where("refreshed")
+        return changed_features(patients, delivered, changes, updates, as_of, earlier)
 
     _, rows = side_by_side(spark, seed_table, changed_rows)
     table.upsert(rows)

@@ -11,6 +11,7 @@ _DIALECT = {
     "dateFormat": "yyyy-MM-dd",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

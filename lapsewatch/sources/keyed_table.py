@@ -54,7 +54,7 @@ class KeyedTable:
         self._commit(rows, self._next_version() if version is None else version, is_snapshot=True)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Replace the stored rows of each key in `rows` by those of its rows not marked `DELETED`."""
+        """Replace the stored rows of each key in `rows` by its rows that are not `DELETED`."""
         version = self._next_version() if version is None else version
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
@@ -66,22 +66,29 @@ class KeyedTable:
         else:
             self._commit(rows, version, is_snapshot=False)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those the table held just before the version `before`."""
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those the table held just before the version `before`.
+
+        With `keys`, only their rows are returned, and the others drop out before any merging.
+        """
         commits = self._commits(before)
         if not commits:
             raise FileNotFoundError(f"No table has been committed at {self.path}")
-        snapshot, *later = commits
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if keys is None:
+                return rows
+            return rows.join(keys.select(self.key), self.key, "left_semi").select(*rows.columns)
+
+        snapshot, later = wanted(self._rows(commits[0])), commits[1:]
         if not later:
-            return self._rows(snapshot)
-        changes = reduce(
-            DataFrame.unionByName,
-            (self._rows(commit).withColumn(_VERSION, F.lit(commit.version)) for commit in later),
-        )
+            return snapshot
+        parts = (self._rows(commit).withColumn(_VERSION, F.lit(commit.version)) for commit in later)
+        changes = wanted(reduce(DataFrame.unionByName, parts))
         if len(later) > 1:
             newest = F.col(_VERSION) == F.max(_VERSION).over(Window.partitionBy(self.key))
             changes = changes.withColumn("_newest", newest).where("_newest")
-        return self._apply(self._rows(snapshot), changes)
+        return self._apply(snapshot, changes)
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither a read nor a replayed batch needs, for a retention job to expire."""

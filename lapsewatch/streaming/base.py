@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapsewatch.session import session_settings
-from lapsewatch.sources.files import child
+from lapsewatch.sources.files import child, read_json, write_json
 from lapsewatch.sources.keyed_table import KeyedTable
 from lapsewatch.sources.tables import read_stored, small_table, write_table
 from lapsewatch.streaming.feeds import first_arrivals
@@ -28,11 +28,16 @@ STATE_SETTINGS = {
 
 
 class StreamJob(ABC):
-    """A streaming job with its checkpoint and its tables in one folder."""
+    """A streaming job with its checkpoint and its tables in one folder.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    `terms` are the parameters that give the stored state its meaning, such as the anchor date. A
+    job refuses to resume under different ones.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, **terms: object) -> None:
         self.spark = spark
         self.folder = folder
+        self.terms = {name: str(value) for name, value in terms.items()}
 
     @abstractmethod
     def track(self, feed: DataFrame) -> DataFrame:
@@ -61,6 +66,7 @@ class StreamJob(ABC):
 
         The first start fixes the number of state partitions, by default as for any shuffle.
         """
+        self._check_terms()
         tracked = self.track(feed)
         self.prepare(self.condense(small_table(self.spark, [], tracked.schema)))
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -70,7 +76,7 @@ class StreamJob(ABC):
             .foreachBatch(self._store_batch)
             .trigger(**trigger)
         )
-        settings = {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        settings = {key: self.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         with session_settings(self.spark, settings):
@@ -89,6 +95,14 @@ class StreamJob(ABC):
         """One of the job's stored tables."""
         return KeyedTable(self.spark, child(self.folder, name), key)
 
+    def _check_terms(self) -> None:
+        path = child(self.folder, "terms.json")
+        earlier = read_json(self.spark, path)
+        if earlier is None:
+            write_json(self.spark, path, self.terms)
+        elif earlier != self.terms:
+            raise ValueError(f"{self.folder} was built with {earlier}; use a new folder")
+
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Writing the batch out runs the stateful step once and in full, whatever `store` goes on
         # to read. It also gives the joins that follow a true size, and adaptive execution.
@@ -102,8 +116,8 @@ class RunningTotals(StreamJob):
 
     keys: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, **terms: object) -> None:
+        super().__init__(spark, folder, **terms)
         self.totals = self.table("totals", self.keys[0])
 
     @abstractmethod

@@ -24,7 +24,7 @@ def open_feed(spark: SparkSession, path: str, table: str, files_per_batch: int)
 def replay(
     spark: SparkSession, input_dir: str, table: str, folder: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """A stored input table as a feed of about `batches` batches.
+    """A stored input table as a feed of at least `batches` batches, rows permitting.
 
     A Parquet folder with enough files is read where it lies, and files added to it later are picked
     up too. Any other table is first cut into files below `folder`, once and in its own row order.
@@ -39,7 +39,7 @@ def replay(
             writer.parquet(path, mode="overwrite")
             write_json(spark, marker, {"n_rows": n_rows})
         files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-    return open_feed(spark, path, table, max(math.ceil(files / batches), 1))
+    return open_feed(spark, path, table, max(files // batches, 1))
 
 
 def tracked_groups(feed: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

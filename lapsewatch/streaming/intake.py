@@ -39,7 +39,8 @@ class ClaimIngest(StreamJob):
 
     def track(self, feed: DataFrame) -> DataFrame:
         date_is_good = (F.col("fill_date") <= F.to_date("received_at")).alias("date_is_good")
-        return first_arrivals(feed.select("claim_no", "rx_id", "fill_date", "days_supply", date_is_good))
+        claims = feed.select("claim_no", "rx_id", "fill_date", "days_supply", date_is_good)
+        return first_arrivals(claims)
 
     def prepare(self, nothing: DataFrame) -> None:
         """Both tables are plain Parquet with a folder per batch, and need no first version."""
@@ -76,7 +77,7 @@ class RefillChanges(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, fills: DataFrame, as_of: date) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, as_of=as_of)
         self.first_fills = fills
         self.as_of = as_of
         self.fills = self.table("refills", "refill_id")
@@ -100,11 +101,11 @@ class RefillChanges(StreamJob):
         return self.possession.read()
 
     def _adjust_possession(self, changed: DataFrame, version: int) -> None:
-        replaced = self.fills.read(before=version).join(changed, "refill_id", "left_semi")
+        replaced = self.fills.read(before=version, keys=changed)
         current = changed.where(~F.col(DELETED))
         with cached(self._shares(replaced, -1).union(self._shares(current, 1))) as differences:
             touched = differences.select("patient_id").distinct()
-            earlier = self.possession.read(before=version).join(touched, "patient_id", "left_semi")
+            earlier = self.possession.read(before=version, keys=touched)
             totals = self._summed(earlier.drop("prior_mpr").union(differences))
             self.possession.upsert(totals.withColumn(DELETED, F.col("n_fills") == 0), version)
 

@@ -30,7 +30,8 @@ def _folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
 def _catch_up(job: StreamJob, input_dir: str, table: str) -> DataFrame:
     spark = job.spark
     table_bytes = size_of(spark, table_path(spark, input_dir, table))
-    partitions = max(table_bytes // _BYTES_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    partitions = max(table_bytes // _BYTES_PER_STATE_PARTITION, cores)
     return job.catch_up(replay(spark, input_dir, table, child(job.folder, "feed")), partitions)
 
 

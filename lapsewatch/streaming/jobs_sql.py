@@ -31,7 +31,8 @@ GROUP BY patient_id
 WEEKLY_FILLS = f"""
 SELECT date_trunc('week', fill_date)::DATE AS week_start, {CLASS_OR_UNKNOWN} AS drug_class,
        count(*) AS n_fills, coalesce(sum(days_supply), 0)::BIGINT AS total_days_supply,
-       count(*) FILTER (refill_gap_days > 0) AS n_late, count(*) FILTER (overlap_days > 0) AS n_early
+       count(*) FILTER (refill_gap_days > 0) AS n_late,
+       count(*) FILTER (overlap_days > 0) AS n_early
 FROM (SELECT DISTINCT * FROM refills)
 WHERE fill_date {IN_PERIOD}
 GROUP BY 1, 2

@@ -37,7 +37,7 @@ class AdherenceLabels(StreamJob):
         as_of: date,
         windows: Windows = STANDARD_WINDOWS,
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, as_of=as_of, windows=windows)
         self.cohort = patients.select("patient_id")
         self.windows = windows
         self.mask = window_before(as_of, max(windows.feature_days, windows.label_days))
@@ -71,7 +71,7 @@ class AdherenceLabels(StreamJob):
 class LapseAlerts(StreamJob):
     """An alert for each long break in a patient's supply, corrected when late fills arrive.
 
-    A batch replaces all alerts of the patients it touches, which shortens, splits or withdraws them.
+    A batch replaces all alerts of the patients it touches, and so shortens, splits or ends them.
     """
 
     def __init__(
@@ -82,7 +82,7 @@ class LapseAlerts(StreamJob):
         as_of: date,
         min_days: int = STANDARD_WINDOWS.lapse_days,
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, first_day=first_day, as_of=as_of, min_days=min_days)
         self.first_day = first_day
         self.min_days = min_days
         self.mask = DayMask(day_of(first_day), day_of(as_of))
@@ -122,7 +122,7 @@ class RiskScores(StreamJob):
         cards: Sequence[Scorecard],
         as_of: date,
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, as_of=as_of, cards=sorted(map(repr, cards)))
         self.patients = patients
         self.cards = cards
         self.as_of = as_of
@@ -149,10 +149,11 @@ class RiskScores(StreamJob):
 
     def store(self, changed: DataFrame, version: int) -> None:
         new = self._new_values(changed)
-        earlier = self.counts.read(before=version).join(new, "patient_id", "left_semi")
+        earlier = self.counts.read(before=version, keys=new)
         sums = (F.sum(name).alias(name) for name in self.COUNTS)
         with cached(earlier.union(new).groupBy("patient_id").agg(*sums)) as counts:
-            rescored = self._scored(self.patients.join(self._histories(changed, counts), "patient_id"))
+            histories = self._histories(changed, counts)
+            rescored = self._scored(self.patients.join(histories, "patient_id"))
             side_by_side(
                 self.spark,
                 partial(self.counts.upsert, counts, version),

@@ -18,7 +18,7 @@ class WeeklyFills(RunningTotals):
     keys = ("week_start", "drug_class")
 
     def __init__(self, spark: SparkSession, folder: str, first_day: date, last_day: date) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, first_day=first_day, last_day=last_day)
         self.first_day = first_day
         self.last_day = last_day
 

@@ -29,6 +29,11 @@ def write_inputs(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def files_below(folder: Path) -> dict[Path, int]:
+    """Every file below a folder, with the time at which it was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def run_sql(input_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of an input folder."""
     with duckdb.connect() as connection:

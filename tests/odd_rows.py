@@ -19,6 +19,11 @@ _CLASSES = [
 _SUPPLIES = [*[30, 60, 90] * 4, 1, 18, 19, 63, 71, 72, 0, -30, 365, 999, None]
 _CHANGE_TYPES = [*["upsert"] * 5, "delete", "delete", "UPSERT", "pending", "", None]
 
+_ODD_DATES = [
+    *("2023-02-29", "2023-1-1", " 2023-10-01", "2023-10-01T00"),
+    *("0000-01-01", "0001-01-01", "1582-10-10", "9999-12-31"),
+]
+_ODD_NUMBERS = ["", " 30", "30.0", "2147483648", "٣٠", "+", "1e1"]
 _GOOD_LINE = "RF1,RX1,P1,statin,2023-10-01,30,0,0,0"
 _LINES = [
     None,
@@ -42,9 +47,8 @@ _LINES = [
     'RF1,RX1, P1 ,"two\nlines",2023-10-01,2147483647,-2147483648,0,0',
     'RF1,RX1,P1,"' + '"",' * 50_000 + '",2023-10-01,30,0,0,0',
     *(_GOOD_LINE.replace("2023-10-01", day) for day in ("2023-02-29", "2023-1-1", " 2023-10-01")),
-    *(_GOOD_LINE.replace("2023-10-01", day) for day in ("0000-01-01", "2023-10-01T00", "9999-12-31")),
-    *(_GOOD_LINE.replace("2023-10-01", day) for day in ("0001-01-01", "1582-10-10")),
-    *(_GOOD_LINE.replace(",30,", f",{n},") for n in ("", " 30", "30.0", "2147483648", "٣٠", "+", "1e1")),
+    *(_GOOD_LINE.replace("2023-10-01", day) for day in _ODD_DATES),
+    *(_GOOD_LINE.replace(",30,", f",{number},") for number in _ODD_NUMBERS),
     _GOOD_LINE.replace(",30,", "," + "0" * 30 + "30,"),
 ]
 
@@ -89,7 +93,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
 
     def claim(number: int) -> tuple:
         filled = day()
-        received = datetime.combine(min(max(filled or _ANCHOR, _EDGES[-1]), _ANCHOR), instant().time())
+        in_period = min(max(filled or _ANCHOR, _EDGES[-1]), _ANCHOR)
+        received = datetime.combine(in_period, instant().time())
         supply = pick([None, None, pick(_SUPPLIES)])
         return number, rx(), filled, supply, received + timedelta(days=pick([-1, 0, 7, 8, 30, 91]))
 
@@ -113,7 +118,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         + [(rx_id, patient(), pick(_CLASSES), day(), pick(_SUPPLIES)) for rx_id in rx_ids[1:]],
         "refills": with_copies([often_resent, *(fill(f"RF{n}") for n in range(700))], 300),
         "claims": with_copies([claim(number) for number in (*range(-2, 300), 10**12)], 100),
-        "refill_lines": [(number, f"file{number % 2}.csv", line) for number, line in enumerate(_LINES)],
+        "refill_lines": [(n, f"file{n % 2}.csv", line) for n, line in enumerate(_LINES)],
         "refill_changes": with_copies(
             [
                 (number, instant(), pick(_CHANGE_TYPES), *fill(f"RF{rng.randint(560, 740)}"))

@@ -60,6 +60,8 @@ STATEMENTS = {
     features.class_balance: features_sql.CLASS_BALANCE,
     features.standardized_features: features_sql.STANDARDIZED_FEATURES,
     features.feature_correlations: features_sql.FEATURE_CORRELATIONS,
+    features.leakage_audit: features_sql.LEAKAGE_AUDIT,
+    features.feature_drift: features_sql.FEATURE_DRIFT,
     training.build_feature_table: features_sql.FEATURE_TABLE,
     risk.scorecard_scores: risk_sql.SCORECARD_SCORES,
     risk.risk_drivers: risk_sql.RISK_DRIVERS,
@@ -78,6 +80,7 @@ STATEMENTS = {
     monitoring.score_drift: monitoring_sql.SCORE_DRIFT,
     monitoring.model_agreement: monitoring_sql.MODEL_AGREEMENT,
     therapy.pdc_by_drug_class: therapy_sql.PDC_BY_CLASS,
+    therapy.yearly_adherence_rates: therapy_sql.YEARLY_ADHERENCE_RATES,
     therapy.pdc_with_carryover: therapy_sql.CARRYOVER_PDC,
     therapy.concurrent_therapy: therapy_sql.CONCURRENT_THERAPY,
     therapy.class_switches: therapy_sql.CLASS_SWITCHES,

@@ -1,17 +1,18 @@
 """Calibrating risk scores, so that they can be read as probabilities."""
 
 import math
-from dataclasses import dataclass, field
+from collections.abc import Iterable
 from functools import partial, reduce
+from itertools import groupby
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.evaluation.scores import MODEL, score_steps
 from lapsewatch.functions.kernels import pool_adjacent_violators
 from lapsewatch.functions.numbers import or_zero, sigmoid
 from lapsewatch.models.classifiers import fit_logistic, with_scores
+from lapsewatch.models.newton import NewtonSearch, log_loss_sums
 from lapsewatch.models.split import label_sizes, stratified_folds
 from lapsewatch.operators.joins import join_summary
 from lapsewatch.operators.ordering import POSITION, ROW_BITS, SLICE_BITS, scan, sliced
@@ -21,116 +22,61 @@ from lapsewatch.sources.tables import small_table
 from lapsewatch.sources.workspace import checkpointed
 from lapsewatch.study import LABEL, SEED
 
-PLATT_FITS = schema(
-    model_name=TEXT,
-    n_scores=LONG,
-    slope=DOUBLE,
-    intercept=DOUBLE,
-    brier_before=DOUBLE,
-    brier_after=DOUBLE,
-)
-
-_TRIALS = schema(
-    model_name=TEXT,
-    center=DOUBLE,
-    scale=DOUBLE,
-    high_target=DOUBLE,
-    low_target=DOUBLE,
-    a=DOUBLE,
-    b=DOUBLE,
-)
-_MAX_PASSES = 200
-_STEP_TOLERANCE = 1e-10
-
-
-@dataclass
-class _PlattSearch:
-    """Damped Newton steps towards one model's log-odds a * x + b, x being its standard score."""
-
-    model: Row
-    point: np.ndarray = field(init=False)
-    accepted: np.ndarray = field(init=False)
-    accepted_loss: float = math.inf
-
-    def __post_init__(self) -> None:
-        self.point = np.array([0.0, math.log((self.model.p + 1) / (self.model.n + 1))])
-
-    def trial(self) -> tuple:
-        """The row of `_TRIALS` that asks for the loss and its derivatives at the current point."""
-        name, p, n, center, scale = self.model
-        return name, center, scale, (p + 1) / (p + 2), 1 / (n + 2), *self.point.tolist()
-
-    def advance(self, sums: Row) -> tuple | None:
-        """Move on from the sums of a pass; once converged, return the row of `PLATT_FITS`."""
-        if sums.loss > self.accepted_loss * (1 + 1e-9):
-            self.point = (self.point + self.accepted) / 2
-            return None
-        self.accepted, self.accepted_loss = self.point, sums.loss
-        curvature = np.array([[sums.hxx, sums.hx], [sums.hx, sums.h]])
-        step = np.linalg.lstsq(curvature, np.array([sums.gx, sums.g]), rcond=None)[0]
-        if np.abs(step).max() > _STEP_TOLERANCE * max(1.0, np.abs(self.point).max()):
-            self.point = self.point - step
-            return None
-        name, p, n, center, scale = self.model
-        a, b = self.point.tolist()
-        slope = a * scale if scale else 0.0
-        return name, p + n, slope, b - slope * center, sums.before / (p + n), sums.after / (p + n)
-
-
-def _platt_sums() -> list[Column]:
-    """Aggregates over score steps joined to a trial: the loss, its derivatives, squared errors."""
-    positives, negatives = F.col("positives"), F.col("negatives")
-    rows = positives + negatives
-    targets = positives * F.col("high_target") + negatives * F.col("low_target")
-    x = (F.col("score") - F.col("center")) * F.col("scale")
-    z = F.col("a") * x + F.col("b")
-    fitted = sigmoid(z)
-    softplus = F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
-    residual, curvature = rows * fitted - targets, rows * fitted * (1 - fitted)
-
-    def squared_error(risk: Column) -> Column:
-        return positives * (1 - risk) * (1 - risk) + negatives * risk * risk
-
-    terms = {
-        "loss": rows * softplus - targets * z,
-        "g": residual,
-        "gx": residual * x,
-        "h": curvature,
-        "hx": curvature * x,
-        "hxx": curvature * x * x,
-        "before": squared_error(F.col("score")),
-        "after": squared_error(fitted),
-    }
-    return [F.sum(term).alias(name) for name, term in terms.items()]
+# A model's numbers of positives and negatives, the centre and scale that standardise its scores to
+# x, and the log-odds a * x + b that are being tried for it.
+_TRIALS = schema(model_name=TEXT, p=LONG, n=LONG, center=DOUBLE, scale=DOUBLE, a=DOUBLE, b=DOUBLE)
 
 
 def fit_platt(scores: DataFrame) -> DataFrame:
     """Platt scaling of every model that has both outcomes, with its Brier score before and after.
 
-    All models are fitted together. Each Newton step is one pass over the distinct scores that
-    returns eight sums per model, and about six passes are needed. The trial parameters are a table
-    of known size, which Spark broadcasts only if it is under the session's threshold.
+    All models take their Newton steps in the same passes over the distinct scores. The trials are
+    a table of known size, which Spark broadcasts only if it is under the session's threshold.
     """
-    spark = scores.sparkSession
+    positives, negatives, score = F.col("positives"), F.col("negatives"), F.col("score")
+    p, n, center, scale, a, b = map(F.col, _TRIALS.names[1:])
+    rows = positives + negatives
+    problem = {
+        "x": (score - center) * scale,
+        "weight": rows,
+        "target": (positives * ((p + 1) / (p + 2)) + negatives / (n + 2)) / rows,
+        "point": F.array(a, b),
+    }
+
+    def brier(risk: Column) -> Column:
+        return F.sum(positives * (1 - risk) * (1 - risk) + negatives * risk * risk) / F.sum(rows)
+
     with cached(score_steps(scores)) as steps:
-        models = steps.groupBy("model_name").agg(
-            F.sum("positives").alias("p"),
-            F.sum("negatives").alias("n"),
-            F.avg("score").alias("center"),
-            or_zero(F.try_divide(F.lit(1), F.stddev_pop("score"))).alias("scale"),
+        summary = steps.groupBy("model_name").agg(
+            F.sum(positives).alias("p"),
+            F.sum(negatives).alias("n"),
+            F.avg(score).alias("center"),
+            or_zero(F.try_divide(F.lit(1), F.stddev_pop(score))).alias("scale"),
+        )
+        models = {model.model_name: model for model in summary.where((p > 0) & (n > 0)).collect()}
+        searches = {
+            name: NewtonSearch(1, intercept=math.log((model.p + 1) / (model.n + 1)))
+            for name, model in models.items()
+        }
+
+        def at_trials(names: Iterable[str]) -> DataFrame:
+            trials = [(*models[name], *searches[name].point.tolist()) for name in names]
+            tried = steps.join(small_table(scores.sparkSession, trials, _TRIALS), "model_name")
+            return tried.withColumns(problem)
+
+        while unsettled := [name for name, search in searches.items() if not search.done]:
+            sums = sorted(log_loss_sums(at_trials(unsettled), ["x"], by=MODEL).collect())
+            for name, lines in groupby(sums, key=lambda line: line.model_name):
+                searches[name].advance(list(lines))
+
+        fits = at_trials(searches).groupBy("model_name").agg(
+            F.sum(rows).alias("n_scores"),
+            F.max(a * scale).alias("slope"),
+            F.max(b - a * scale * center).alias("intercept"),
+            brier(score).alias("brier_before"),
+            brier(sigmoid(a * F.col("x") + b)).alias("brier_after"),
         )
-        with_both_outcomes = models.where("p > 0 AND n > 0").collect()
-        searches = {row.model_name: _PlattSearch(row) for row in with_both_outcomes}
-        sums, fits = _platt_sums(), []
-        for _ in range(_MAX_PASSES):
-            if not searches:
-                return small_table(spark, fits, PLATT_FITS)
-            trials = small_table(spark, [search.trial() for search in searches.values()], _TRIALS)
-            for row in steps.join(trials, "model_name").groupBy("model_name").agg(*sums).collect():
-                if fit := searches[row.model_name].advance(row):
-                    fits.append(fit)
-                    del searches[row.model_name]
-    raise RuntimeError(f"Platt scaling did not converge for {sorted(searches)}")
+        return checkpointed(fits)
 
 
 def platt_score(score: Column, slope: Column | float, intercept: Column | float) -> Column:

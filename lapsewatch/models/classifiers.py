@@ -1,24 +1,26 @@
 """The two risk models as Spark ML pipelines: a logistic regression and a random forest."""
 
 import math
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.feature import ElementwiseProduct, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.ml.wrapper import JavaModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.wrapper import JavaWrapper
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.numbers import is_flagged
-from lapsewatch.models.split import by_label, label_sizes
+from lapsewatch.models.newton import NewtonSearch, log_loss_sums
+from lapsewatch.models.split import by_label, label_sizes, spread_for_fitting
+from lapsewatch.session import cached
 from lapsewatch.sources.schemas import DOUBLE, INT, TEXT, schema
 from lapsewatch.sources.tables import small_table
-from lapsewatch.sources.workspace import checkpointed
 from lapsewatch.study import LABEL, MODEL_INPUTS, SEED
 
 LOGISTIC = "Logistic Regression"
@@ -26,44 +28,30 @@ FOREST = "Random Forest"
 
 # The regression minimises half the squared coefficients plus LOSS_WEIGHT times the log losses.
 LOSS_WEIGHT = 0.5
-LOGISTIC_SETTINGS = {"maxIter": 1000, "tol": 1e-7, "standardization": False}
 FOREST_SETTINGS = {"numTrees": 200, "maxDepth": 6, "minInstancesPerNode": 10, "impurity": "gini"}
 
-_WEIGHT = "_weight"
-
-# Every iteration of a fit starts a task per partition, so a task should have enough rows to be
-# worth starting. A forest does far more work per row than the other fits.
-_MIN_TASK_ROWS = 25_000
+# A forest does so much work per row that even this few are worth a task.
 _MIN_FOREST_TASK_ROWS = 1_000
-_MAX_TASK_ROWS = 500_000
-
-
-def spread_for_fitting(rows: DataFrame, n_rows: int, min_rows: int = _MIN_TASK_ROWS) -> DataFrame:
-    """Checkpoint rows in an order set by their content, so that seeded fits ignore file layout."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(n_rows / _MAX_TASK_ROWS), min(n_rows // min_rows, cores), 4)
-    return checkpointed(rows.repartition(tasks, "patient_id").sortWithinPartitions(*rows.columns))
 
 
-def _training_set(rows: DataFrame, inputs: Sequence[str], min_rows: int) -> tuple[DataFrame, int]:
-    """The rows to fit on, weighted so that both labels count the same, and their number."""
+def balanced_weight(rows: DataFrame) -> tuple[Column, int]:
+    """The row weight under which both labels count the same, and the number of rows."""
     sizes = label_sizes(rows)
     if len(sizes) < 2:
         raise ValueError(f"Training needs both labels, but the rows per label are {sizes}")
     n = sum(sizes.values())
-    weight = by_label({label: n / (2 * size) for label, size in sizes.items()})
-    spread = spread_for_fitting(rows.select("patient_id", *inputs, LABEL), n, min_rows)
-    return spread.withColumn(_WEIGHT, weight), n
+    return by_label({label: n / (2 * size) for label, size in sizes.items()}), n
 
 
-def _without_summary(model: JavaModel) -> JavaModel:
-    """Drop a fitted model's training summary, as saving and loading it would.
-
-    The summary holds the session, and Spark 4.1 cannot send a session to executors once anything
-    has used an `Observation` on it, so that scoring with the model would fail.
-    """
-    model._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
-    return model
+def _regression_model(coefficients: np.ndarray, intercept: float) -> LogisticRegressionModel:
+    """A Spark ML model with the given coefficients, for which PySpark has no constructor."""
+    java_model = JavaWrapper._new_java_obj(
+        "org.apache.spark.ml.classification.LogisticRegressionModel",
+        f"logreg_{uuid.uuid4().hex[:12]}",
+        Vectors.dense(coefficients),
+        intercept,
+    )
+    return LogisticRegressionModel(java_model)
 
 
 def fit_logistic(rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> PipelineModel:
@@ -72,22 +60,28 @@ def fit_logistic(rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> Pipel
     Spark's scaler divides by the sample deviation, so it only centres here, and a second stage
     divides by the population deviation.
     """
-    train, n = _training_set(rows, inputs, _MIN_TASK_ROWS)
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="inputs")
     scaler = StandardScaler(inputCol="inputs", outputCol="centred", withMean=True, withStd=False)
-    centring = scaler.fit(assembler.transform(train))
-    spreads = centring.std.toArray() * math.sqrt((n - 1) / n)
+    with cached(rows.select(*inputs, LABEL)) as train:
+        weight, n = balanced_weight(train)
+        centring = scaler.fit(assembler.transform(train))
+        spreads = centring.std.toArray() * math.sqrt((n - 1) / n)
+        factors = 1 / np.where(spreads > 0, spreads, 1.0)
+        scalings = zip(inputs, centring.mean.tolist(), factors.tolist(), strict=True)
+        standardised = train.withColumns({"weight": weight, "target": F.col(LABEL)}).withColumns(
+            {name: (F.col(name) - center) * factor for name, center, factor in scalings}
+        )
+        search = NewtonSearch(len(inputs), ridge=1 / LOSS_WEIGHT)
+        while not search.done:
+            # Exploded, the point is data and not code, so every pass reuses the compiled stage.
+            trial = standardised.withColumn("point", F.explode(F.lit([search.point.tolist()])))
+            search.advance(log_loss_sums(trial, inputs).collect())
+
     scaling = ElementwiseProduct(
-        inputCol="centred",
-        outputCol="features",
-        scalingVec=Vectors.dense(1 / np.where(spreads > 0, spreads, 1.0)),
+        inputCol="centred", outputCol="features", scalingVec=Vectors.dense(factors)
     )
-    preparation = [assembler, centring, scaling]
-    regression = LogisticRegression(
-        labelCol=LABEL, weightCol=_WEIGHT, regParam=1 / (LOSS_WEIGHT * n), **LOGISTIC_SETTINGS
-    )
-    classifier = regression.fit(PipelineModel(preparation).transform(train))
-    return PipelineModel([*preparation, _without_summary(classifier)])
+    classifier = _regression_model(search.point[:-1], float(search.point[-1]))
+    return PipelineModel([assembler, centring, scaling, classifier])
 
 
 def fit_forest(
@@ -98,18 +92,22 @@ def fit_forest(
     It is grown on single-precision values, so that the last bits of a mean, which depend on the
     order of summation, cannot move a split.
     """
-    coarse = rows.withColumns({name: F.col(name).cast("float") for name in inputs})
-    train, _ = _training_set(coarse, inputs, _MIN_FOREST_TASK_ROWS)
+    weight, n = balanced_weight(rows)
+    coarse = rows.select("patient_id", *(F.col(name).cast("float") for name in inputs), LABEL)
+    train = spread_for_fitting(coarse, n, _MIN_FOREST_TASK_ROWS).withColumn("weight", weight)
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    forest = RandomForestClassifier(
+    classifier = RandomForestClassifier(
         labelCol=LABEL,
-        weightCol=_WEIGHT,
+        weightCol="weight",
         featureSubsetStrategy=str(math.isqrt(len(inputs))),
         cacheNodeIds=True,
         seed=seed,
         **FOREST_SETTINGS,
-    )
-    return PipelineModel([assembler, _without_summary(forest.fit(assembler.transform(train)))])
+    ).fit(assembler.transform(train))
+    # The training summary holds the session, which Spark 4.1 cannot send to executors along with
+    # the model once anything has used an Observation on it. Saving and loading would drop it too.
+    classifier._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    return PipelineModel([assembler, classifier])
 
 
 def fit_model(name: str, rows: DataFrame, seed: int = SEED) -> PipelineModel:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from lapsewatch.evaluation.metrics import headline_metrics
 from lapsewatch.evaluation.scores import threshold_counts
-from lapsewatch.functions.numbers import total
-from lapsewatch.functions.rows import stacked
+from lapsewatch.functions.numbers import or_zero, total
+from lapsewatch.functions.rows import record, stacked
 from lapsewatch.session import side_by_side
 from lapsewatch.sources.schemas import DOUBLE, LONG, TEXT, schema
 from lapsewatch.sources.tables import small_table
@@ -64,17 +64,14 @@ def label_balance(labelled: DataFrame) -> DataFrame:
 
 def fit_scaling(features: DataFrame) -> DataFrame:
     """Each input's `center` and `spread`: its mean and population deviation, or 1 if constant."""
-    lowest, value = F.min("value"), F.col("value")
-    is_constant = lowest == F.max(value)
-    inputs = features.select(*(F.col(name).cast("double") for name in MODEL_INPUTS))
-    return (
-        inputs.unpivot([], None, "feature", "value")
-        .groupBy("feature")
-        .agg(
-            F.when(is_constant, lowest).otherwise(F.avg(value)).alias("center"),
-            F.when(is_constant, 1.0).otherwise(F.stddev_pop(value)).alias("spread"),
-        )
-    )
+
+    def line(name: str) -> Column:
+        varies = F.min(name) < F.max(name)
+        center = F.when(varies, F.avg(name)).otherwise(or_zero(F.min(name)))
+        spread = F.when(varies, F.stddev_pop(name)).otherwise(1.0)
+        return record({"feature": name, "center": center, "spread": spread})
+
+    return features.agg(F.array(*map(line, MODEL_INPUTS)).alias("lines")).select(F.inline("lines"))
 
 
 def apply_scaling(rows: DataFrame, scaling: DataFrame) -> DataFrame:

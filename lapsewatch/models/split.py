@@ -1,4 +1,4 @@
-"""Exact stratified splits that depend only on the seed and the patients' ids."""
+"""Dividing patients among splits, folds and tasks by nothing but a seed and their ids."""
 
 import math
 from collections.abc import Mapping
@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from lapsewatch.operators.ordering import POSITION, SLICE, scan
 from lapsewatch.operators.skew import shuffle_partitions
+from lapsewatch.sources.workspace import checkpointed
 from lapsewatch.study import LABEL, SEED
 
 TEST_SHARE = Fraction(1, 5)
 
+_MAX_TASK_ROWS = 500_000
+
 
 def label_sizes(rows: DataFrame) -> dict[int, int]:
     """The number of rows with each label that occurs. Labels other than 0 and 1 are refused."""
@@ -68,3 +71,13 @@ def stratified_folds(rows: DataFrame, folds: int, seed: int = SEED) -> DataFrame
     """Add `fold`, counted from 0. Within a label, the folds differ in size by at most one row."""
     fold = (F.col("draw") % folds).cast("int")
     return _with_draw(rows, seed).select(*rows.columns, fold.alias("fold"))
+
+
+def spread_for_fitting(rows: DataFrame, n_rows: int, min_task_rows: int) -> DataFrame:
+    """Checkpoint rows in an order set by their content, so that seeded fits ignore file layout.
+
+    Every iteration of a fit starts a task per partition, so partitions are neither tiny nor huge.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(n_rows / _MAX_TASK_ROWS), min(n_rows // min_task_rows, cores), 4)
+    return checkpointed(rows.repartition(tasks, "patient_id").sortWithinPartitions(*rows.columns))

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType
 
 from lapsewatch.functions.days import day_of, month_starts
 from lapsewatch.functions.numbers import total
-from lapsewatch.models.classifiers import spread_for_fitting
+from lapsewatch.models.split import spread_for_fitting
 from lapsewatch.operators.population import days_by_period
 from lapsewatch.session import side_by_side
 from lapsewatch.sources.schemas import DOUBLE, INT, LONG, schema
@@ -27,6 +27,7 @@ _GROUPS = schema(group_no=INT, cluster=INT, n_patients=LONG, mean_trajectory=Arr
 
 # K-means can settle in a poor local optimum, so the cheapest of several seeded starts is kept.
 _STARTS = 4
+_MIN_TASK_ROWS = 25_000
 
 
 def monthly_coverage(patients: DataFrame, fills: DataFrame, as_of: date) -> DataFrame:
@@ -47,7 +48,7 @@ def _with_cluster(trajectories: DataFrame, groups: int, seed: int) -> DataFrame:
         KMeans(k=groups, seed=seed + start, initSteps=groups, maxIter=300, predictionCol="cluster")
         for start in range(_STARTS)
     ]
-    points = spread_for_fitting(trajectories, n).select(vector)
+    points = spread_for_fitting(trajectories, n, _MIN_TASK_ROWS).select(vector)
     fits = side_by_side(points.sparkSession, *(partial(start.fit, points) for start in starts))
     best = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.9e}"))
     return best.transform(trajectories.select("*", vector)).drop("features")

@@ -7,6 +7,7 @@ from datetime import date
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from lapsewatch.models.classifiers import (
     with_scores,
 )
 from lapsewatch.models.inputs import model_rows
+from lapsewatch.models.newton import NewtonSearch, log_loss_sums
 from lapsewatch.models.split import stratified_split, train_quotas
 from lapsewatch.plans import features, features_sql, training
 from lapsewatch.plans.stages import ModelRun, StageFailed
@@ -101,6 +103,26 @@ def test_the_saved_regression_is_the_exact_minimiser(run, exact):
     assert (scored.prediction == (scored.score > 0.5)).all()
 
 
+@pytest.mark.parametrize("house_label", [0.0, 1.0])
+def test_the_fit_is_exact_when_one_account_sets_an_input_s_deviation(spark, house_label):
+    # Each ordinary row stands for ten million patients; the last is a single house account.
+    rng = np.random.default_rng(5)
+    counts = np.append(rng.poisson(3, 1_000), 1e10)
+    labels = np.append(rng.random(1_000) < sigmoid(3 - counts[:-1]), house_label)
+    weights = np.append(np.full(1_000, 1e7), 1.0)
+    centred = counts - np.average(counts, weights=weights)
+    x = centred / np.average(centred**2, weights=weights) ** 0.5
+    rows = spark.createDataFrame(pa.table({"x": x, "target": labels, "weight": weights}))
+
+    search = NewtonSearch(1, ridge=2.0)
+    while not search.done:
+        trial = rows.withColumn("point", F.lit(search.point.tolist()))
+        search.advance(log_loss_sums(trial, ["x"]).collect())
+    design = np.column_stack([x, np.ones(len(x))])
+    gradient = design.T @ (weights * (sigmoid(design @ search.point) - labels))
+    assert gradient + [2 * search.point[0], 0] == pytest.approx([0, 0], abs=0.05)
+
+
 def test_saved_models_score_another_cohort(spark, tiny_dir, run, exact):
     scores = training.score_new_cohort(spark, tiny_dir, run.folder).toPandas()
     rows = features.cohort_features(spark, tiny_dir).toPandas()

@@ -102,7 +102,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("lapsewatch").setLevel(logging.INFO)
     try:
         result = job(get_session(master), **arguments)
-    except (StageFailed, FileNotFoundError, ValueError) as error:
+    except (StageFailed, OSError, ValueError) as error:
         log.error("%s", error)
         return 1
     if save:

@@ -75,7 +75,7 @@ def call_list(
         .withColumn("priority", F.row_number().over(by_risk))
         .where(F.col("priority") <= size)
     )
-    picked_up = covering_fills(fills.where(F.col("fill_date") <= as_of))
+    picked_up = covering_fills(fills.where(F.col("fill_date") <= as_of)).select("patient_id", END)
     supply_ends = (
         join_summary(picked_up, listed.select("patient_id").distinct(), ["patient_id"])
         .groupBy("patient_id")

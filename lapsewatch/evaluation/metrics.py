@@ -111,12 +111,14 @@ def league_table(metrics: DataFrame) -> DataFrame:
 
     The ranking runs over the distinct 4-place AUCs, of which there are at most 10,001.
     """
-    higher = Window.orderBy(F.desc("roc_auc")).rowsBetween(Window.unboundedPreceding, -1)
+    higher = F.filter("ladder", lambda rung: rung["roc_auc"] > F.col("roc_auc"))
+    rank = F.aggregate(higher["count"], F.lit(1).cast("long"), lambda above, n: above + n)
     ranks = (
-        metrics.where(F.col("roc_auc").isNotNull())
-        .groupBy("roc_auc")
+        metrics.groupBy("roc_auc")
         .count()
-        .select("roc_auc", (or_zero(F.sum("count").over(higher)) + 1).cast("int").alias("auc_rank"))
+        .agg(F.collect_list(F.struct("roc_auc", "count")).alias("ladder"))
+        .withColumn("roc_auc", F.explode("ladder.roc_auc"))
+        .select("roc_auc", rank.cast("int").alias("auc_rank"))
     )
     shown = ("roc_auc", "f1_1", "recall_1", "precision_1")
     return metrics.join(ranks, "roc_auc", "left").select(

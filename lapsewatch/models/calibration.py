@@ -14,8 +14,8 @@ from lapsewatch.functions.numbers import or_zero, sigmoid
 from lapsewatch.models.classifiers import fit_logistic, with_scores
 from lapsewatch.models.newton import NewtonSearch, log_loss_sums
 from lapsewatch.models.split import label_sizes, stratified_folds
-from lapsewatch.operators.joins import join_summary
-from lapsewatch.operators.ordering import POSITION, ROW_BITS, SLICE_BITS, scan, sliced
+from lapsewatch.operators.joins import fits_broadcast, join_summary
+from lapsewatch.operators.ordering import POSITION, ROW_BITS, SLICE, SLICE_BITS, scan, sliced
 from lapsewatch.session import cached, side_by_side
 from lapsewatch.sources.schemas import DOUBLE, LONG, TEXT, schema
 from lapsewatch.sources.tables import small_table
@@ -30,8 +30,7 @@ _TRIALS = schema(model_name=TEXT, p=LONG, n=LONG, center=DOUBLE, scale=DOUBLE, a
 def fit_platt(scores: DataFrame) -> DataFrame:
     """Platt scaling of every model that has both outcomes, with its Brier score before and after.
 
-    All models take their Newton steps in the same passes over the distinct scores. The trials are
-    a table of known size, which Spark broadcasts only if it is under the session's threshold.
+    All models take their Newton steps in the same passes over the distinct scores.
     """
     positives, negatives, score = F.col("positives"), F.col("negatives"), F.col("score")
     p, n, center, scale, a, b = map(F.col, _TRIALS.names[1:])
@@ -59,10 +58,14 @@ def fit_platt(scores: DataFrame) -> DataFrame:
             for name, model in models.items()
         }
 
+        def trials(names: Iterable[str]) -> DataFrame:
+            points = [(*models[name], *searches[name].point.tolist()) for name in names]
+            return small_table(scores.sparkSession, points, _TRIALS)
+
+        is_small = fits_broadcast(trials(searches))
+
         def at_trials(names: Iterable[str]) -> DataFrame:
-            trials = [(*models[name], *searches[name].point.tolist()) for name in names]
-            tried = steps.join(small_table(scores.sparkSession, trials, _TRIALS), "model_name")
-            return tried.withColumns(problem)
+            return join_summary(steps, trials(names), MODEL, fits=is_small).withColumns(problem)
 
         while unsettled := [name for name, search in searches.items() if not search.done]:
             sums = sorted(log_loss_sums(at_trials(unsettled), ["x"], by=MODEL).collect())
@@ -94,11 +97,10 @@ def fit_isotonic(scores: DataFrame, slice_bits: int = SLICE_BITS) -> DataFrame:
     steps = sliced(score_steps(scores), ["model_name", "score"], slice_bits)
     steps = steps.withColumn("n", F.col("positives") + F.col("negatives"))
 
-    blocks = steps.select("model_name", F.col(POSITION).alias("first_step"), "n", "positives")
+    blocks = steps.withColumnRenamed(POSITION, "first_step").drop("score", "negatives")
     layout = "model_name string, first_step long, n long, positives long"
-    for span_bits in (slice_bits, ROW_BITS + 10, 63):
-        span = F.shiftright("first_step", span_bits)
-        blocks = blocks.groupBy("model_name", span).applyInPandas(pool_adjacent_violators, layout)
+    for span in ([SLICE], [F.shiftright("first_step", ROW_BITS + 10)], []):
+        blocks = blocks.groupBy("model_name", *span).applyInPandas(pool_adjacent_violators, layout)
 
     in_order = Window.partitionBy("model_name").orderBy("first_step")
     differences = blocks.select(

@@ -19,6 +19,7 @@ from lapsewatch.functions.numbers import is_flagged
 from lapsewatch.models.newton import NewtonSearch, log_loss_sums
 from lapsewatch.models.split import by_label, label_sizes, spread_for_fitting
 from lapsewatch.session import cached
+from lapsewatch.sources.files import replaceable
 from lapsewatch.sources.schemas import DOUBLE, INT, TEXT, schema
 from lapsewatch.sources.tables import small_table
 from lapsewatch.study import LABEL, MODEL_INPUTS, SEED
@@ -117,6 +118,11 @@ def fit_model(name: str, rows: DataFrame, seed: int = SEED) -> PipelineModel:
     return fit_logistic(rows) if name == LOGISTIC else fit_forest(rows, seed=seed)
 
 
+def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Save a model, replacing an earlier one. `PipelineModel.load` reads it back."""
+    model.write().overwrite().save(replaceable(spark, path))
+
+
 def with_scores(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Add `score`, the probability of a lapse, and `prediction`."""
     score = vector_to_array(F.col("probability"))[1]

@@ -87,7 +87,8 @@ def changed_features(
     """
     fill_winners = checkpointed(REFILL_CHANGES.winners(changes))
     patient_winners = checkpointed(PATIENT_UPDATES.winners(updates))
-    owners = join_summary(fills, fill_winners.select("refill_id"), ["refill_id"], "left_semi")
+    ownership = fills.select("refill_id", "patient_id")
+    owners = join_summary(ownership, fill_winners.select("refill_id"), ["refill_id"], "left_semi")
     touched = [(patient_winners, True), (owners, True), (fill_winners.where(~F.col(DELETED)), True)]
     if refreshed_before is not None:
         touched.append((refreshed_before, False))

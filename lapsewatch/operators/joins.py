@@ -24,9 +24,9 @@ def lookup(
 ) -> DataFrame:
     """Join rows to a table of any size that has one row per key, salting the hot keys.
 
-    The rows of a hot key are spread over all tasks by a hash of their content, which a retried
-    task repeats exactly, and only that key's row of `table` is copied to meet them. `how` is
-    inner, left, left_semi or left_anti.
+    The rows of a hot key are spread over all tasks, and only that key's row of `table` is copied
+    to meet them. The salt hashes a row's content and its partition, so it also parts exact copies,
+    and a retried task repeats it in any row order. `how` is inner, left, left_semi or left_anti.
 
     Finding hot keys takes one scan of the key columns. If `rows` is costly to compute, pass the
     stored table it comes from as `skew_of`.
@@ -35,7 +35,8 @@ def lookup(
     if is_hot is None:
         return rows.join(table, list(keys), how)
     salts = 4 * shuffle_partitions(rows)
-    salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
+    row_hash = F.hash(F.spark_partition_id(), *rows.columns)
+    salt = F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         rows.withColumn(_SALT, salt)
@@ -53,14 +54,19 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    fits: bool | None = None,
 ) -> DataFrame:
     """Join rows to a table with one row per key that is usually, but not surely, small.
 
-    The summary is measured first, so it should be stored, cached or checkpointed. If it fits it is
-    broadcast, and `rows` are not shuffled at all; otherwise this is a salted `lookup`.
+    If the summary fits it is broadcast, and `rows` are not shuffled at all; otherwise this is a
+    salted `lookup`. Unless `fits` is the known result of `fits_broadcast`, the summary is measured
+    first, so it should be stored, cached or checkpointed.
     """
-    if fits_broadcast(summary):
+    if fits_broadcast(summary) if fits is None else fits:
         return rows.join(F.broadcast(summary), list(keys), how)
     return lookup(rows, summary, keys, how)
 

@@ -154,6 +154,6 @@ def sequence_risk_model(
     rows = checkpointed(with_next_label(histories, fills, anchors))
     is_latest = F.col("as_of") == anchors[-1]
     model = classifiers.fit_forest(rows.where(~is_latest), inputs, seed)
-    model.write().overwrite().save(child(folder, "models", "fill_sequence_forest"))
+    classifiers.save_model(spark, model, child(folder, "models", "fill_sequence_forest"))
     scores = classifiers.stacked_scores(rows.where(is_latest), {SEQUENCE_MODEL: model})
     return _store_forecast(scores, folder, "sequence_model")

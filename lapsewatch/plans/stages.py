@@ -33,6 +33,7 @@ from lapsewatch.models.classifiers import (
     fit_model,
     ranked_coefficients,
     ranked_importances,
+    save_model,
     stacked_scores,
 )
 from lapsewatch.models.inputs import missing_counts, model_rows
@@ -161,7 +162,7 @@ class ModelRun:
 
         def work(name: str) -> dict:
             model = fit_model(name, self.rows("train"), seed)
-            model.write().overwrite().save(self._model_path(name))
+            save_model(self.spark, model, self._model_path(name))
             return {"saved_to": self._model_path(name)}
 
         def stage(name: str) -> StageResult:

@@ -5,6 +5,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lapsewatch.sources.files import replaceable
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -19,7 +21,8 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the CSV folder at `path`. Null is written as nothing and empty text as two quotes."""
-    rows.write.options(**_DIALECT).csv(path, mode="overwrite", lineSep="\n")
+    target = replaceable(rows.sparkSession, path)
+    rows.write.options(**_DIALECT).csv(target, mode="overwrite", lineSep="\n")
 
 
 def read_csv(

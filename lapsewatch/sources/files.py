@@ -1,10 +1,15 @@
 """Small control files and folder listings, through the session's Hadoop file systems."""
 
 import json
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# The entries of a table's or model's folder, and how many of a large folder's are looked at.
+_WRITTEN_BY_SPARK = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*|metadata|stages")
+_ENTRIES_CHECKED = 1_000
+
 
 def child(folder: str, *names: str) -> str:
     """A path below `folder`, which may be a URI."""
@@ -30,6 +35,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def replaceable(spark: SparkSession, path: str) -> str:
+    """`path`, having checked that it is new or holds a Spark table or model and nothing else.
+
+    A mistaken output folder then cannot cost anyone a folder of their own named `test` or `scores`.
+    """
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        listing = file_system.listStatusIterator(location)
+        for _ in range(_ENTRIES_CHECKED):
+            if not listing.hasNext():
+                break
+            name = listing.next().getPath().getName()
+            if not _WRITTEN_BY_SPARK.fullmatch(name):
+                raise FileExistsError(f"Not replacing {path}: no job wrote its entry {name!r}")
+    return path
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes of a file, or of all files below a folder."""
     file_system, location = _resolve(spark, path)

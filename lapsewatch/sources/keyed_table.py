@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapsewatch.sources.files import child, list_names, read_json, write_json
+from lapsewatch.sources.tables import write_table
 
 # An optional boolean column of an upsert. A row with true clears its key and is not itself stored.
 DELETED = "_deleted"
@@ -86,8 +87,8 @@ class KeyedTable:
         parts = (self._rows(commit).withColumn(_VERSION, F.lit(commit.version)) for commit in later)
         changes = wanted(reduce(DataFrame.unionByName, parts))
         if len(later) > 1:
-            newest = F.col(_VERSION) == F.max(_VERSION).over(Window.partitionBy(self.key))
-            changes = changes.withColumn("_newest", newest).where("_newest")
+            is_outdated = F.col(_VERSION) < F.max(_VERSION).over(Window.partitionBy(self.key))
+            changes = changes.withColumn(DELETED, F.col(DELETED) | is_outdated)
         return self._apply(snapshot, changes)
 
     def superseded_folders(self) -> list[str]:
@@ -135,6 +136,6 @@ class KeyedTable:
         if self._committed(version):
             return
         folder = self._folder(version)
-        rows.write.parquet(folder, mode="overwrite")
+        write_table(rows, folder)
         marker = {"is_snapshot": is_snapshot, "schema": rows.schema.jsonValue()}
         write_json(self.spark, child(folder, _MARKER), marker)

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lapsewatch.sources.csv_folders import read_csv
-from lapsewatch.sources.files import child, exists, list_names
+from lapsewatch.sources.files import child, exists, list_names, replaceable
 from lapsewatch.sources.schemas import INPUT_TABLES
 
 
@@ -55,7 +55,7 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` and return it as stored."""
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.parquet(replaceable(rows.sparkSession, path), mode="overwrite")
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
@@ -79,13 +79,13 @@ def replace_partitions(
     spark = rows.sparkSession
     if only is None:
         writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(path, mode="overwrite", partitionBy=column)
+        writer.parquet(replaceable(spark, path), mode="overwrite", partitionBy=column)
         return read_stored(spark, path, rows.schema)
 
     folders = [child(path, f"{column}={day}") for day in only]
     earlier_files = {folder: list_names(spark, folder) for folder in folders}
     writer = rows.where(F.col(column).isin(*only)).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=column)
+    writer.parquet(replaceable(spark, path), mode="overwrite", partitionBy=column)
     for folder, files in earlier_files.items():
         # A dynamic overwrite passes over the dates that have no rows.
         if files and files == list_names(spark, folder):

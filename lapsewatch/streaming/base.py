@@ -18,12 +18,13 @@ from lapsewatch.sources.tables import read_stored, small_table, write_table
 from lapsewatch.streaming.feeds import first_arrivals
 
 # Without a watermark the state grows with the data, so it is kept on disk and only its changes are
-# checkpointed. A session's own choice of either setting is respected.
+# checkpointed. A session's own choices are respected.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

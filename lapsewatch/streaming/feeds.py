@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.sources.files import child, read_json, write_json
+from lapsewatch.sources.files import child, read_json, replaceable, write_json
 from lapsewatch.sources.schemas import INPUT_TABLES
 from lapsewatch.sources.tables import read_table, table_path
 
@@ -36,7 +36,7 @@ def replay(
         if read_json(spark, marker) is None:
             n_rows = rows.count()
             writer = rows.write.option("maxRecordsPerFile", math.ceil(n_rows / batches))
-            writer.parquet(path, mode="overwrite")
+            writer.parquet(replaceable(spark, path), mode="overwrite")
             write_json(spark, marker, {"n_rows": n_rows})
         files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
     return open_feed(spark, path, table, max(files // batches, 1))

@@ -56,6 +56,11 @@ def test_a_salted_lookup_spreads_hot_and_null_keys(as_if_large, skewed, dimensio
     assert largest_task_share(lookup(skewed, dimension, ["key"], "left")) < 1 / 4
 
 
+def test_a_salted_lookup_spreads_exact_copies(spark, as_if_large, dimension):
+    copies = spark.range(0, ROWS, 1, 60).select((F.col("id") * 0).alias("key"))
+    assert largest_task_share(lookup(copies, dimension, ["key"])) < 1 / 2
+
+
 def test_a_summary_is_broadcast_only_if_it_fits(request, skewed, dimension, capsys):
     join_summary(skewed, dimension, ["key"]).explain()
     assert "BroadcastHashJoin" in capsys.readouterr().out

@@ -12,7 +12,7 @@ from lapsewatch.session import session_settings
 from lapsewatch.sources.csv_folders import read_csv, write_csv
 from lapsewatch.sources.keyed_table import DELETED, KeyedTable
 from lapsewatch.sources.schemas import DATE, DOUBLE, INT, PATIENTS, TEXT, schema
-from lapsewatch.sources.tables import read_table, replace_partitions, small_table
+from lapsewatch.sources.tables import read_table, replace_partitions, small_table, write_table
 from lapsewatch.sources.workspace import CHECKPOINT_SETTING, output_folder, shared_folder
 from tests.helpers import assert_rows, files_below, tuples
 
@@ -60,6 +60,14 @@ def test_input_tables_may_be_csv_files_with_windows_line_ends(spark, tmp_path):
         read_table(spark, str(tmp_path), "refills")
 
 
+@pytest.mark.parametrize("write", [write_csv, write_table])
+def test_a_folder_that_no_job_wrote_is_not_replaced(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
 def test_replacing_partitions_empties_or_spares_the_right_ones(spark, tmp_path):
     one, two, three = (date(2023, month, 1) for month in (1, 2, 3))
     layout, path = schema(month=DATE, n=INT), str(tmp_path)

@@ -9,18 +9,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.evaluation.scores import score_steps
-from lapsewatch.functions.kernels import resample_slice
-from lapsewatch.functions.numbers import or_zero
+from lapsewatch.functions.kernels import RESAMPLED_SLICES, resample_slice
+from lapsewatch.functions.numbers import at_most, or_zero
 from lapsewatch.operators.ordering import SLICE, sliced
 from lapsewatch.study import SEED
 
 # A task holds a matrix of resamples by the 2 ** 14 scores of a slice: 26 MB for 200 resamples.
 _SLICE_BITS = 14
 
-_SLICE_SUMMARY = (
-    f"model_name string, {SLICE} long, resample int, positives double, negatives double, won double"
-)
-
 
 def auc_intervals(
     scores: DataFrame, resamples: int = 200, seed: int = SEED, slice_bits: int = _SLICE_BITS
@@ -30,11 +26,11 @@ def auc_intervals(
         sliced(score_steps(scores), ["model_name", "score"], slice_bits)
         .withColumn("stream", F.xxhash64(F.lit(seed), "model_name", "score"))
         .groupBy("model_name", SLICE)
-        .applyInPandas(lambda key, steps: resample_slice(key, steps, resamples), _SLICE_SUMMARY)
+        .applyInArrow(lambda steps: resample_slice(steps, resamples), RESAMPLED_SLICES)
     )
     lower = (
         Window.partitionBy("model_name", "resample")
-        .orderBy(SLICE)
+        .orderBy("lowest_score")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     won = F.col("won") + F.col("positives") * or_zero(F.sum("negatives").over(lower))
@@ -45,9 +41,7 @@ def auc_intervals(
         .agg(
             (positives + negatives).cast("long").alias("n"),
             F.least(positives, negatives).alias("rarer"),
-            F.try_divide(F.least(F.sum("won"), positives * negatives), positives * negatives).alias(
-                "auc"
-            ),
+            at_most(F.try_divide(F.sum("won"), positives * negatives), 1.0).alias("auc"),
         )
     )
     resampled_auc = F.when(F.col("resample") > 0, F.col("auc"))

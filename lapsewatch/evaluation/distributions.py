@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.days import month_of
 from lapsewatch.functions.numbers import or_zero
-from lapsewatch.functions.rows import record
 from lapsewatch.operators.joins import join_summary
 from lapsewatch.sources.workspace import checkpointed
 
@@ -84,21 +83,23 @@ def monthly_auc(scores: DataFrame, points: int = 1_000) -> DataFrame:
 
     def quantiles(outcome: int) -> Column:
         own = F.when(F.col("outcome") == outcome, F.col("score"))
-        sketch = F.percentile_approx(own, shares, 2 * points)
-        return F.transform(sketch, lambda score: record({"score": score, "y": outcome}))
+        return F.percentile_approx(own, shares, 2 * points)
 
     months = scores.groupBy("model_name", month_of("scored_on").alias("score_month")).agg(
         F.count_if(F.col("outcome") == 1).alias("n_positive"),
         F.count_if(F.col("outcome") == 0).alias("n_negative"),
         F.concat(quantiles(1), quantiles(0)).alias("points"),
     )
-    is_negative = 1 - F.col("y")
-    by_score = Window.partitionBy(*group).orderBy("score")
-    tied = F.sum(is_negative).over(Window.partitionBy(*group, "score"))
-    beaten = F.sum(is_negative).over(by_score) - tied / 2
+    negatives = F.col("negatives")
+    beaten = F.sum(negatives).over(Window.partitionBy(*group).orderBy("score")) - negatives / 2
     return (
-        months.select(*group, F.inline_outer("points"))
-        .withColumn("wins", F.col("y") * beaten)
+        months.select(*group, F.posexplode_outer("points").alias("place", "score"))
+        .groupBy(*group, "score")
+        .agg(
+            F.count_if(F.col("place") < points).alias("positives"),
+            F.count_if(F.col("place") >= points).alias("negatives"),
+        )
+        .withColumn("wins", F.col("positives") * beaten)
         .groupBy(*group)
-        .agg((F.sum("wins") / points**2).alias("approx_auc"))
+        .agg(F.try_divide(F.sum("wins"), F.sum("positives") * F.sum(negatives)).alias("approx_auc"))
     )

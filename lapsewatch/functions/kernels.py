@@ -1,13 +1,12 @@
 """The two NumPy routines that run inside tasks, each on a slice of bounded size.
 
-The module is sent to executors by value, so they need NumPy and pandas but not this package.
-Results have numbered columns, which Spark matches to the output schema by position.
+The module is sent to executors by value, so they need NumPy and PyArrow but not this package.
 """
 
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -15,9 +14,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The increment and the two multipliers of the SplitMix64 generator.
 _GAMMA, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
-
-def _frame(*columns: object) -> pd.DataFrame:
-    return pd.DataFrame(dict(enumerate(columns)))
+# The schemas that `resample_slice` and `pool_adjacent_violators` return.
+RESAMPLED_SLICES = """
+    model_name string, lowest_score double, resample long,
+    positives double, negatives double, won double
+"""
+POOLED_BLOCKS = "model_name string, first_step long, n long, positives long"
 
 
 def _uniforms(streams: np.ndarray, draws: range) -> np.ndarray:
@@ -43,12 +45,12 @@ def poisson_draws(means: np.ndarray, streams: np.ndarray, draws: range) -> np.nd
     return counts
 
 
-def resample_slice(key: tuple, steps: pd.DataFrame, resamples: int) -> pd.DataFrame:
-    """Per resample of a slice of score steps: its positives, negatives and pairs won within it.
+def resample_slice(steps: pa.Table, resamples: int) -> pa.Table:
+    """Per resample of one model's slice of score steps: its class sizes and the pairs won in it.
 
-    Resample 0 is the original. Rows start with the slice's `key` and the resample's number.
+    Resample 0 is the original. The slice is named by its `lowest_score`.
     """
-    steps = steps.sort_values("score")
+    steps = steps.sort_by("score")
     streams = steps["stream"].to_numpy()
 
     def counts(column: str, first_draw: int) -> np.ndarray:
@@ -57,20 +59,27 @@ def resample_slice(key: tuple, steps: pd.DataFrame, resamples: int) -> pd.DataFr
         return np.column_stack([original, drawn])
 
     positives, negatives = counts("positives", 1), counts("negatives", 1 + resamples)
-    won = (positives * (negatives.cumsum(axis=0) - negatives / 2)).sum(axis=0)
-    return _frame(*key, np.arange(resamples + 1), positives.sum(axis=0), negatives.sum(axis=0), won)
-
-
-def pool_adjacent_violators(key: tuple, blocks: pd.DataFrame) -> pd.DataFrame:
-    """Pool neighbouring blocks until their rates of positives rise with their `first_step`.
-
-    Rows are the model's name from `key`, then a block's `first_step`, `n` and `positives`.
-    """
-    ordered = blocks.sort_values("first_step")[["first_step", "n", "positives"]]
+    return pa.table(
+        {
+            "model_name": pa.repeat(steps["model_name"][0], resamples + 1),
+            "lowest_score": pa.repeat(steps["score"][0], resamples + 1),
+            "resample": np.arange(resamples + 1),
+            "positives": positives.sum(axis=0),
+            "negatives": negatives.sum(axis=0),
+            "won": (positives * (negatives.cumsum(axis=0) - negatives / 2)).sum(axis=0),
+        }
+    )
+
+
+def pool_adjacent_violators(blocks: pa.Table) -> pa.Table:
+    """Pool one model's neighbouring blocks until their rates of positives rise step by step."""
+    blocks = blocks.sort_by("first_step")
+    names = ("first_step", "n", "positives")
     pooled: list[tuple[int, int, int]] = []
-    for first, n, positives in ordered.to_numpy().tolist():
+    for first, n, positives in zip(*(blocks[name].to_numpy().tolist() for name in names)):
         while pooled and pooled[-1][2] * n >= positives * pooled[-1][1]:
             first, earlier_n, earlier_positives = pooled.pop()
             n, positives = n + earlier_n, positives + earlier_positives
         pooled.append((first, n, positives))
-    return _frame(key[0], *np.array(pooled, np.int64).T)
+    model = pa.repeat(blocks["model_name"][0], len(pooled))
+    return pa.table([model, *map(pa.array, zip(*pooled))], names=["model_name", *names])

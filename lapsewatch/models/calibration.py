@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.evaluation.scores import MODEL, score_steps
-from lapsewatch.functions.kernels import pool_adjacent_violators
+from lapsewatch.functions.kernels import POOLED_BLOCKS, pool_adjacent_violators
 from lapsewatch.functions.numbers import or_zero, sigmoid
 from lapsewatch.models.classifiers import fit_logistic, with_scores
 from lapsewatch.models.newton import NewtonSearch, log_loss_sums
@@ -98,9 +98,8 @@ def fit_isotonic(scores: DataFrame, slice_bits: int = SLICE_BITS) -> DataFrame:
     steps = steps.withColumn("n", F.col("positives") + F.col("negatives"))
 
     blocks = steps.withColumnRenamed(POSITION, "first_step").drop("score", "negatives")
-    layout = "model_name string, first_step long, n long, positives long"
     for span in ([SLICE], [F.shiftright("first_step", ROW_BITS + 10)], []):
-        blocks = blocks.groupBy("model_name", *span).applyInPandas(pool_adjacent_violators, layout)
+        blocks = blocks.groupBy(*MODEL, *span).applyInArrow(pool_adjacent_violators, POOLED_BLOCKS)
 
     in_order = Window.partitionBy("model_name").orderBy("first_step")
     differences = blocks.select(

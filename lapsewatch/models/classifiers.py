@@ -55,7 +55,9 @@ def _regression_model(coefficients: np.ndarray, intercept: float) -> LogisticReg
     return LogisticRegressionModel(java_model)
 
 
-def fit_logistic(rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> PipelineModel:
+def fit_logistic(
+    rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, loss_weight: float = LOSS_WEIGHT
+) -> PipelineModel:
     """A class-balanced, L2-penalised regression, saved and applied together with its scaling.
 
     Spark's scaler divides by the sample deviation, so it only centres here, and a second stage
@@ -72,7 +74,7 @@ def fit_logistic(rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> Pipel
         standardised = train.withColumns({"weight": weight, "target": F.col(LABEL)}).withColumns(
             {name: (F.col(name) - center) * factor for name, center, factor in scalings}
         )
-        search = NewtonSearch(len(inputs), ridge=1 / LOSS_WEIGHT)
+        search = NewtonSearch(len(inputs), ridge=1 / loss_weight)
         while not search.done:
             # Exploded, the point is data and not code, so every pass reuses the compiled stage.
             trial = standardised.withColumn("point", F.explode(F.lit([search.point.tolist()])))
@@ -86,25 +88,26 @@ def fit_logistic(rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> Pipel
 
 
 def fit_forest(
-    rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, seed: int = SEED
+    rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, seed: int = SEED, **settings: object
 ) -> PipelineModel:
     """A class-balanced random forest. Each split picks from the rounded-down root of the inputs.
 
     It is grown on single-precision values, so that the last bits of a mean, which depend on the
-    order of summation, cannot move a split.
+    order of summation, cannot move a split. `settings` override those of Spark's classifier.
     """
     weight, n = balanced_weight(rows)
     coarse = rows.select("patient_id", *(F.col(name).cast("float") for name in inputs), LABEL)
     train = spread_for_fitting(coarse, n, _MIN_FOREST_TASK_ROWS).withColumn("weight", weight)
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    classifier = RandomForestClassifier(
+    forest = RandomForestClassifier(
         labelCol=LABEL,
         weightCol="weight",
         featureSubsetStrategy=str(math.isqrt(len(inputs))),
         cacheNodeIds=True,
         seed=seed,
         **FOREST_SETTINGS,
-    ).fit(assembler.transform(train))
+    )
+    classifier = forest.setParams(**settings).fit(assembler.transform(train))
     # The training summary holds the session, which Spark 4.1 cannot send to executors along with
     # the model once anything has used an Observation on it. Saving and loading would drop it too.
     classifier._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())

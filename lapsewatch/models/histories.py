@@ -12,9 +12,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.days import END, START
+from lapsewatch.functions.days import END, START, day_number
 from lapsewatch.functions.numbers import or_zero
-from lapsewatch.operators.coverage import covering_fills, daily_supply, earlier_reach, with_supply
+from lapsewatch.operators.coverage import covering_fills, daily_supply, earlier_reach
 from lapsewatch.operators.features import at_each
 from lapsewatch.study import STANDARD_WINDOWS
 
@@ -56,13 +56,16 @@ def encoded_histories(fills: DataFrame, anchors: Sequence[date]) -> DataFrame:
     A visit's gap is the time since all earlier supply ran out, negative if some was left. Nothing
     dated on or after an anchor reaches its row.
     """
-    keys = ["as_of", "patient_id"]
-    past = at_each(covering_fills(fills.where(F.col("fill_date") < max(anchors))), anchors)
-    visits = daily_supply(with_supply(past, F.col("as_of")).where(F.col(START) < 0), keys)
-    patient = Window.partitionBy(*keys)
-    back = F.count("*").over(patient) - F.row_number().over(patient.orderBy(START))
+    keys = ["patient_id", "as_of"]
+    visits = daily_supply(covering_fills(fills.where(F.col("fill_date") < max(anchors))))
+    visits = visits.withColumn("gap", or_zero(F.col(START) - earlier_reach()))
+    # The visits now lie by patient, so repeating them for each anchor needs no further shuffle.
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc(START))
     return (
-        visits.withColumns({"gap": or_zero(F.col(START) - earlier_reach(keys)), "back": back})
+        at_each(visits, anchors)
+        .withColumns({bound: F.col(bound) - day_number("as_of") for bound in (START, END)})
+        .where(F.col(START) < 0)
+        .withColumn("back", F.row_number().over(newest_first) - 1)
         .groupBy(*keys)
         .agg(*(value.cast("double").alias(name) for name, value in _encoding().items()))
     )

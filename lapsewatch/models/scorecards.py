@@ -1,4 +1,4 @@
-"""Hand-set linear risk models, read from a table and turned into column expressions.
+"""Hand-set linear risk models, read from a table and turned into SQL expressions.
 
 Scoring is then plain arithmetic on each feature row: no join and no shuffle.
 """
@@ -11,30 +11,38 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.numbers import is_flagged, sigmoid, total
-from lapsewatch.functions.rows import record, stacked
+from lapsewatch.functions.numbers import is_flagged, or_zero, sigmoid
+from lapsewatch.functions.rows import stacked
 from lapsewatch.study import MODEL_INPUTS
 
 # More scorecards than this are applied in several projections, which keeps generated code small.
 _CARDS_PER_PROJECTION = 32
+_MAX_PARAMETERS = 100_000
+
+
+def _double(number: float) -> str:
+    """A SQL literal with exactly the number's value, infinities included."""
+    return f"DOUBLE('{float(number)!r}')"
 
 
 @dataclass(frozen=True)
 class Term:
-    """One standardised input and its weight in the log-odds."""
+    """One standardised model input and its weight in the log-odds."""
 
     feature: str
     center: float
     spread: float
     weight: float
 
-    def value(self) -> Column:
-        """The patient's value of the input."""
-        return F.col(self.feature).cast("double")
+    def __post_init__(self) -> None:
+        if self.feature not in MODEL_INPUTS:
+            raise ValueError(f"{self.feature!r} is not a model input")
 
-    def contribution(self) -> Column:
-        """What the term adds to the patient's log-odds. A spread of 0 counts as 1."""
-        return self.weight * (self.value() - self.center) / (self.spread or 1.0)
+    @property
+    def contribution(self) -> str:
+        """SQL for what the term adds to a patient's log-odds. A spread of 0 counts as 1."""
+        center, spread, weight = map(_double, (self.center, self.spread or 1.0, self.weight))
+        return f"({weight} * ({self.feature} - {center}) / {spread})"
 
 
 @dataclass(frozen=True)
@@ -47,8 +55,8 @@ class Scorecard:
 
     def log_odds(self) -> Column:
         """The intercept plus all terms; 0 if infinite terms cancel."""
-        contributions = total(term.contribution() for term in self.terms)
-        return F.nanvl(self.intercept + contributions, F.lit(0.0))
+        contributions = " + ".join(["0", *(term.contribution for term in self.terms)])
+        return F.expr(f"nanvl({_double(self.intercept)} + ({contributions}), 0)")
 
 
 def _is_usable(term: Row | None) -> bool:
@@ -61,8 +69,12 @@ def _is_usable(term: Row | None) -> bool:
 def load_scorecards(table: DataFrame) -> list[Scorecard]:
     """The models in a scorecards table. Incomplete terms and unknown inputs add nothing.
 
-    The table holds model parameters, one row per model, and does not grow with patients or fills.
+    The table holds model parameters and does not grow with patients or fills. Since they travel to
+    every task, their number is checked all the same.
     """
+    parameters = table.agg(or_zero(F.sum(F.size("terms") + 1))).first()[0]
+    if parameters > _MAX_PARAMETERS:
+        raise ValueError(f"{parameters} scorecard terms are too many to apply at once")
     return [
         Scorecard(
             row.scorecard,
@@ -74,55 +86,51 @@ def load_scorecards(table: DataFrame) -> list[Scorecard]:
 
 
 def _for_each_card(
-    features: DataFrame, cards: Sequence[Scorecard], columns: Callable[[Scorecard], dict]
+    features: DataFrame, cards: Sequence[Scorecard], value: Callable[[Scorecard], Column]
 ) -> DataFrame:
-    """Every feature row once per scorecard, with its name and its `columns`."""
+    """Every feature row once per scorecard, with the card's name and its `card_value`."""
     if not cards:
         blank = Scorecard("", 0.0, (Term(MODEL_INPUTS[0], 0.0, 1.0, 0.0),))
-        return _for_each_card(features, [blank], columns).limit(0)
+        return _for_each_card(features.where(F.lit(False)), [blank], value)
     parts = []
     for first in range(0, len(cards), _CARDS_PER_PROJECTION):
         some = cards[first : first + _CARDS_PER_PROJECTION]
-        lines = ({"scorecard": card.name, **columns(card)} for card in some)
+        lines = ({"scorecard": card.name, "card_value": value(card)} for card in some)
         parts.append(features.select("*", stacked(lines)))
     return reduce(DataFrame.unionByName, parts)
 
 
 def apply_scorecards(features: DataFrame, cards: Sequence[Scorecard], *keep: str) -> DataFrame:
     """One score and prediction per scorecard and patient, after the feature columns `keep`."""
-    scored = _for_each_card(features, cards, lambda card: {"score": sigmoid(card.log_odds())})
-    prediction = is_flagged().cast("int").alias("prediction")
-    return scored.select("scorecard", "patient_id", *keep, "score", prediction)
+    return (
+        _for_each_card(features, cards, Scorecard.log_odds)
+        .select("scorecard", "patient_id", *keep, sigmoid(F.col("card_value")).alias("score"))
+        .withColumn("prediction", is_flagged().cast("int"))
+    )
 
 
 def strongest_terms(features: DataFrame, cards: Sequence[Scorecard], top: int = 3) -> DataFrame:
     """For each patient that a scorecard flags, the `top` terms that raise the risk most."""
 
-    def ranked(card: Scorecard) -> dict:
+    def ranked(card: Scorecard) -> Column:
         terms = (
-            record(
-                {
-                    "relief": -term.contribution(),
-                    "place": place,
-                    "feature": term.feature,
-                    "value": term.value(),
-                }
-            )
+            f"struct(-{term.contribution} AS relief, {place} AS place,"
+            f" '{term.feature}' AS feature, DOUBLE({term.feature}) AS feature_value)"
             for place, term in enumerate(card.terms)
         )
-        strongest = F.slice(F.sort_array(F.array(*terms)), 1, top)
-        return {"terms": F.when(card.log_odds() > 0, strongest)}
+        strongest_first = F.expr(f"sort_array(array({', '.join(terms)}))")
+        return F.when(card.log_odds() > 0, F.slice(strongest_first, 1, top))
 
     return (
         _for_each_card(features, [card for card in cards if card.terms], ranked)
-        .select("scorecard", "patient_id", F.posexplode("terms").alias("place", "term"))
+        .select("scorecard", "patient_id", F.posexplode("card_value").alias("place", "term"))
         .where(F.col("term.relief") < 0)
         .select(
             "scorecard",
             "patient_id",
             (F.col("place") + 1).alias("driver_no"),
             "term.feature",
-            F.col("term.value").alias("feature_value"),
+            "term.feature_value",
             (-F.col("term.relief")).alias("contribution"),
         )
     )

@@ -20,10 +20,15 @@ from lapsewatch.operators.adherence import (
     label_of,
     possession_ratio,
 )
-from lapsewatch.operators.coverage import PATIENT, with_supply
+from lapsewatch.operators.coverage import with_supply
 from lapsewatch.operators.gaps import gap_aggregates
 from lapsewatch.operators.joins import for_cohort
-from lapsewatch.operators.regimen import extra_classes, regimen_counts, rounded_mean_supply
+from lapsewatch.operators.regimen import (
+    extra_classes,
+    regimen_counts,
+    regimen_entries,
+    rounded_mean_supply,
+)
 from lapsewatch.sources.schemas import FEATURES
 from lapsewatch.study import LABEL, STANDARD_WINDOWS, Windows
 
@@ -76,16 +81,13 @@ def with_measures(history: DataFrame, windows: Windows = STANDARD_WINDOWS) -> Da
     )
 
 
-def _history(fills: DataFrame, keys: Sequence[str], windows: Windows) -> DataFrame:
-    totals = fills.groupBy(*keys).agg(*history_aggregates(windows))
-    return totals.join(regimen_counts(fills, keys), list(keys))
-
-
 def unfilled_features(
     patients: DataFrame, fills: DataFrame, as_of: date, windows: Windows = STANDARD_WINDOWS
 ) -> DataFrame:
     """The feature table with its nulls still in place."""
-    history = _history(anchored_fills(fills, F.lit(as_of)), PATIENT, windows)
+    usable = anchored_fills(fills, F.lit(as_of))
+    totals = usable.groupBy("patient_id").agg(*history_aggregates(windows))
+    history = totals.join(regimen_counts(regimen_entries(usable)), "patient_id")
     return with_measures(for_cohort(patients, history), windows).select(*FEATURES.names)
 
 
@@ -112,9 +114,11 @@ def forecast_features(
     label window that starts on the anchor.
     """
     keys = ["as_of", "patient_id"]
-    past = fills.where(F.col("fill_date") < max(anchors))
-    past = anchored_fills(at_each(past, anchors), F.col("as_of")).where(F.col(START) < 0)
-    history = at_each(patients, anchors).join(_history(past, keys, windows), keys, "left")
+    usable = fills.where(is_usable() & (F.col("fill_date") < max(anchors)))
+    past = anchored_fills(known_at_each(usable, anchors), F.col("as_of"))
+    totals = past.groupBy(*keys).agg(*history_aggregates(windows))
+    counts = regimen_counts(known_at_each(regimen_entries(usable), anchors), keys)
+    history = at_each(patients, anchors).join(totals.join(counts, keys), keys, "left")
     labelled = with_next_label(with_measures(history, windows), fills, anchors, windows)
     return labelled.select("as_of", *FEATURES.names).fillna(0)
 
@@ -124,6 +128,11 @@ def at_each(rows: DataFrame, anchors: Sequence[date]) -> DataFrame:
     return rows.withColumn("as_of", F.explode(F.lit(sorted(set(anchors)))))
 
 
+def known_at_each(rows: DataFrame, anchors: Sequence[date]) -> DataFrame:
+    """Each row once for every anchor date `as_of` that comes after its `fill_date`."""
+    return at_each(rows, anchors).where(F.col("fill_date") < F.col("as_of"))
+
+
 def with_next_label(
     rows: DataFrame, fills: DataFrame, anchors: Sequence[date], windows: Windows = STANDARD_WINDOWS
 ) -> DataFrame:
@@ -155,7 +164,8 @@ def warehouse_features(
     days = dispensed_days(
         fills, as_of, feature_days=windows.feature_days, label_days=windows.label_days
     )
-    history = totals.join(regimen_counts(named), "patient_id").join(days, "patient_id", "left")
+    counts = regimen_counts(regimen_entries(named))
+    history = totals.join(counts, "patient_id").join(days, "patient_id", "left")
     measures = {
         "num_prescriptions": F.col("num_prescriptions"),
         "avg_days_supply": F.coalesce("avg_days_supply", F.lit(DEFAULT_SUPPLY_DAYS)),

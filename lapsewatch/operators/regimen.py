@@ -9,20 +9,21 @@ from lapsewatch.functions.numbers import rounded_ratio
 from lapsewatch.operators.coverage import PATIENT
 
 
-def regimen_counts(fills: DataFrame, keys: Sequence[str] = PATIENT) -> DataFrame:
-    """Exact numbers of distinct prescriptions and drug classes per key.
+def regimen_entries(fills: DataFrame) -> DataFrame:
+    """Each patient's distinct pairs of prescription and class, with their first `fill_date`."""
+    pairs = fills.groupBy("patient_id", "rx_id", "drug_class")
+    return pairs.agg(F.min("fill_date").alias("fill_date"))
+
+
+def regimen_counts(entries: DataFrame, keys: Sequence[str] = PATIENT) -> DataFrame:
+    """From `regimen_entries`, the exact numbers of distinct prescriptions and classes per key.
 
     They are kept apart from a patient's other aggregates, whose wide buffers Spark would otherwise
     carry along with every distinct value. No set of values is ever gathered in one task.
     """
-    return (
-        fills.select(*keys, "rx_id", "drug_class")
-        .distinct()
-        .groupBy(*keys)
-        .agg(
-            F.count_distinct("rx_id").alias("num_prescriptions"),
-            F.count_distinct("drug_class").alias("num_drug_classes"),
-        )
+    return entries.groupBy(*keys).agg(
+        F.count_distinct("rx_id").alias("num_prescriptions"),
+        F.count_distinct("drug_class").alias("num_drug_classes"),
     )
 
 
@@ -44,5 +45,5 @@ def regimen_profile(fills: DataFrame) -> DataFrame:
         rounded_mean_supply().alias("avg_days_supply"),
         early_share.alias("pct_fills_with_overlap"),
     )
-    counts = regimen_counts(named).withColumn("switch_count", extra_classes())
+    counts = regimen_counts(regimen_entries(named)).withColumn("switch_count", extra_classes())
     return counts.join(supply, "patient_id")

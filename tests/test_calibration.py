@@ -89,9 +89,11 @@ def test_pending_scores_get_both_calibrations(spark, odd_dir, as_if_large):
     assert_rows(risk.calibrated_pending_scores(spark, odd_dir), expected, tolerance=1e-8)
 
 
-def test_cross_validated_scores_come_from_the_other_folds(spark, tiny_dir, tmp_path):
-    result = risk.cross_validated_calibration(spark, tiny_dir, str(tmp_path)).toPandas()
-    features = run_sql(tiny_dir, features_sql.FEATURE_TABLE).to_pandas()
+@pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
+def test_cross_validated_scores_come_from_the_other_folds(spark, request, folder, tmp_path):
+    inputs = request.getfixturevalue(folder)
+    result = risk.cross_validated_calibration(spark, inputs, str(tmp_path)).toPandas()
+    features = run_sql(inputs, features_sql.FEATURE_TABLE).to_pandas()
     rows = result.merge(features, on=["patient_id", LABEL], validate="1:1")
     assert len(rows) == len(features)
 

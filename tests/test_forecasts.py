@@ -15,7 +15,8 @@ from lapsewatch.plans.shared_sql import days_within
 from lapsewatch.sources.schemas import DOUBLE, TEXT, schema
 from lapsewatch.sources.tables import small_table
 from lapsewatch.study import LABEL, MODEL_INPUTS
-from tests.helpers import ExactRegression, auc, run_sql, tuples
+from tests.helpers import ExactRegression, assert_rows, auc, run_sql, tuples, write_inputs
+from tests.odd_rows import odd_tables
 
 INPUTS = list(MODEL_INPUTS)
 LAST_ANCHOR = date(2023, 10, 2)
@@ -51,6 +52,15 @@ def test_the_sequence_model_beats_the_snapshot_regression(spark, small_dir, snap
     assert auc(latest[LABEL], scores.score) > auc(latest[LABEL], snapshot_scores) + 0.02
 
 
+@pytest.mark.parametrize("job", [risk.forecast_backtest, risk.sequence_risk_model])
+def test_fills_from_the_last_anchor_on_move_labels_but_no_score(spark, odd_dir, tmp_path, job):
+    tables = odd_tables()
+    tables["refills"] = [fill for fill in tables["refills"] if (fill[4] or date.min) < LAST_ANCHOR]
+    seeing, blind = job(spark, odd_dir), job(spark, write_inputs(tmp_path, **tables))
+    assert_rows(seeing.drop(LABEL), tuples(blind.drop(LABEL)))
+    assert 0 < seeing.where(f"{LABEL} = 1").count() < blind.where(f"{LABEL} = 1").count()
+
+
 def test_the_history_encoding_sees_order_and_nothing_from_the_anchor_on(table):
     days_ago = {
         "recovered": [180, 60, 30],

@@ -3,7 +3,9 @@
 import json
 import math
 import shutil
+from collections import Counter
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -40,15 +42,22 @@ from tests.helpers import (
 
 INPUTS = list(MODEL_INPUTS)
 
+needs_thousands_of_patients = pytest.mark.parametrize("inputs", ["small_dir"], indirect=True)
+
+
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir"])
+def inputs(request):
+    return request.getfixturevalue(request.param)
+
 
 @pytest.fixture(scope="module")
-def run(spark, tmp_path_factory):
+def run(spark, inputs, tmp_path_factory):
     return ModelRun(spark, str(tmp_path_factory.mktemp("run")))
 
 
 @pytest.fixture(scope="module")
-def summary(spark, small_dir, run):
-    return training.end_to_end_run(spark, small_dir, run.folder).toPandas().set_index("model_name")
+def summary(spark, inputs, run):
+    return training.end_to_end_run(spark, inputs, run.folder).toPandas().set_index("model_name")
 
 
 @pytest.fixture(scope="module")
@@ -76,12 +85,17 @@ def test_train_rows_are_shared_by_largest_remainder(sizes, expected):
     assert train_quotas(sizes) == expected
 
 
-def test_the_split_is_exact_and_unrelated_to_ids(cohort):
+def test_the_split_has_exact_sizes(cohort):
     is_test = cohort.split == "test"
     assert is_test.sum() == math.ceil(len(cohort) / 5)
     sizes = cohort[LABEL].value_counts().to_dict()
     assert cohort[~is_test][LABEL].value_counts().to_dict() == train_quotas(sizes)
-    assert abs(np.corrcoef(cohort.patient_id.rank(), is_test)[0, 1]) < 0.06
+
+
+@needs_thousands_of_patients
+def test_the_split_follows_neither_ids_nor_inputs(cohort):
+    ranks = cohort[["patient_id", *INPUTS]].rank()
+    assert ranks.corrwith(cohort.split == "test").abs().max() < 0.06
 
 
 def test_the_split_depends_on_the_seed_but_not_on_the_layout(run, cohort, as_if_large):
@@ -144,11 +158,18 @@ def test_ranked_coefficients_reproduce_the_model(spark, run, cohort, exact):
     assert np.abs(sigmoid(z) - exact.scores(cohort[INPUTS])).max() < 1e-3
 
 
-def test_importances_add_up_and_favour_coverage(spark, run, summary):
+def test_importances_add_up_and_are_ranked(spark, run, summary):
     ranking = training.importance_ranking(spark, output_dir=run.folder).toPandas()
     assert ranking.importance.sum() == pytest.approx(1)
     assert ranking.sort_values("rank_no").importance.is_monotonic_increasing
-    assert ranking.set_index("feature").rank_no["prior_pdc"] >= 10
+    assert sorted(ranking.feature) == sorted(INPUTS)
+
+
+@needs_thousands_of_patients
+def test_both_models_lean_on_coverage_and_do_as_well_as_it(run, summary, cohort):
+    assert run.report("importances").where("feature = 'prior_pdc'").first().rank_no >= 10
+    test = cohort[cohort.split == "test"]
+    assert summary.roc_auc.min() >= auc(test[LABEL], 1 - test.prior_pdc) - 0.02
 
 
 @pytest.mark.parametrize("name", [LOGISTIC, FOREST])
@@ -161,28 +182,28 @@ def test_stored_metrics_agree_with_the_stored_scores(spark, run, summary, cohort
     metrics = json.loads(Path(run.folder, "reports", "metrics.json").read_text())[name]
     assert summary.loc[name, list(metrics)].to_dict() == metrics
     assert metrics["roc_auc"] == pytest.approx(auc(scores[LABEL], scores.score), abs=5e-5)
-    assert metrics["roc_auc"] >= auc(test[LABEL], 1 - test.prior_pdc) - 0.02
     cells = run.report("confusion_matrices").where(is_model).drop("model_name")
-    assert_rows(cells, [(*key, n) for key, n in scores.value_counts([LABEL, "prediction"]).items()])
+    counted = Counter(zip(scores[LABEL], scores.prediction))
+    assert_rows(cells, [(*cell, counted[cell]) for cell in product((0, 1), repeat=2)])
     assert run.report("score_histograms").where(is_model).count() == 60
 
 
-def test_resuming_reuses_two_stages_and_a_rerun_all_four(spark, small_dir, run, summary, cohort):
+def test_resuming_reuses_two_stages_and_a_rerun_all_four(spark, inputs, run, summary, cohort):
     n_test = math.ceil(len(cohort) / 5)
     expected = [len(cohort), len(cohort) - n_test, n_test, 1 - cohort[LABEL].mean(), 2]
     assert np.allclose(summary.iloc[:, :5], [expected, expected])
 
     before = files_below(Path(run.folder))
-    assert training.run_all_stages(spark, small_dir, run.folder).first().stages_reused == 4
+    assert training.run_all_stages(spark, inputs, run.folder).first().stages_reused == 4
     assert files_below(Path(run.folder)) == before
 
 
 def test_a_stage_is_redone_if_its_files_or_settings_change(spark, tiny_dir, odd_dir, tmp_path):
-    inputs = Path(shutil.copytree(odd_dir, tmp_path / "in"))
+    raw = Path(shutil.copytree(odd_dir, tmp_path / "in"))
     run = ModelRun(spark, str(tmp_path / "out"))
 
     def reused(**settings) -> list[bool]:
-        results = training.run_stages(run, str(inputs), last="split", **settings)
+        results = training.run_stages(run, str(raw), last="split", **settings)
         return [result.reused for result in results.values()]
 
     assert reused() == [False, False]
@@ -190,7 +211,7 @@ def test_a_stage_is_redone_if_its_files_or_settings_change(spark, tiny_dir, odd_
     assert reused() == [True, False]
     assert reused(seed=1) == [True, False]
     assert reused(seed=1, as_of=date(2023, 6, 30)) == [False, False]
-    shutil.copyfile(Path(tiny_dir, "patients.parquet"), inputs / "patients.parquet")
+    shutil.copyfile(Path(tiny_dir, "patients.parquet"), raw / "patients.parquet")
     assert reused(seed=1, as_of=date(2023, 6, 30)) == [False, False]
 
 
@@ -201,11 +222,20 @@ def test_a_cohort_with_one_label_stops_the_run_at_training(spark, empty_dir, tmp
     assert not (tmp_path / "scores").exists()
 
 
-@pytest.mark.parametrize("job", [training.train_logistic_model, training.train_forest_model])
-def test_a_training_job_scores_every_odd_patient(spark, odd_dir, job):
-    scored = job(spark, odd_dir).toPandas()
-    assert len(scored) == scored.patient_id.nunique() == 66
-    assert scored.score.between(0, 1).all()
+def test_the_stages_run_alone_on_what_is_stored(spark, odd_dir, tmp_path):
+    folder = str(tmp_path)
+    split = set(tuples(training.prepare_train_test(spark, odd_dir, folder)["patient_id", "split"]))
+    expected = []
+    trainers = {LOGISTIC: training.train_logistic_model, FOREST: training.train_forest_model}
+    for name, train in trainers.items():
+        scored = train(spark, output_dir=folder).toPandas()
+        assert sorted(zip(scored.patient_id, scored.split)) == sorted(split)
+        assert scored.score.between(0, 1).all()
+        test = scored[scored.split == "test"]
+        accuracy = (test.prediction == test[LABEL]).mean()
+        expected.append((name, len(test), auc(test[LABEL], test.score), accuracy))
+    metrics = training.evaluate_saved_models(spark, output_dir=folder)
+    assert_rows(metrics["model_name", "n_test", "roc_auc", "accuracy"], expected, tolerance=5e-5)
 
 
 def test_a_constant_input_plays_no_part_and_the_layout_does_not_matter(spark, tiny_dir):

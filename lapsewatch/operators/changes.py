@@ -103,7 +103,7 @@ def changed_features(
     cohort = PATIENT_UPDATES.applied(patients, patient_winners)
     recomputed = feature_table(
         cohort.join(affected, "patient_id", "left_semi"),
-        checkpointed(REFILL_CHANGES.applied(their_fills, fill_winners)),
+        REFILL_CHANGES.applied(their_fills, fill_winners),
         as_of,
     )
     staying = recomputed.join(affected, "patient_id").withColumn(DELETED, F.lit(False))

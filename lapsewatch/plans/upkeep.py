@@ -83,10 +83,8 @@ def refresh_feature_table(
     is_new = not table.exists()
 
     def seed_table() -> None:
-        if is_new:
-            with cached(distinct_fills(delivered).drop("refill_id", "fill_number")) as fills:
-                first = feature_table(patients, fills, as_of)
-                table.create(first.withColumn("refreshed", F.lit(False)))
+        first = feature_table(patients, distinct_fills(delivered), as_of)
+        table.create(first.withColumn("refreshed", F.lit(False)))
 
     def changed_rows() -> DataFrame:
         earlier = None if is_new else table.read().where("refreshed")

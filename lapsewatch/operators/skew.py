@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # The session setting for the number of rows below which a key never counts as hot.
 MIN_HOT_ROWS_SETTING = "spark.lapsewatch.minHotKeyRows"
-MIN_HOT_ROWS = 10_000
+MIN_HOT_ROWS = 1_000
 
 # A frequent-items sketch that tracks k keys overcounts by at most 3 / k of all rows.
 _SKETCH_ERROR = 3

@@ -1,26 +1,31 @@
 """Upserts on plain Parquet, for jobs that change a few keys of a large stored table."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from lapsewatch.sources.files import child, list_names, read_json, write_json
+from lapsewatch.sources.files import child, list_names, read_json, size_of, write_json
 from lapsewatch.sources.tables import write_table
 
 # An optional boolean column of an upsert. A row with true clears its key and is not itself stored.
 DELETED = "_deleted"
 
 _MARKER = "_COMMITTED"
-_VERSION = "_version"
+_OUTDATED = "_outdated"
+
+# The snapshot is rewritten only once the changes have grown to this share of its bytes.
+_REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
-class _Commit:
-    version: int
-    is_snapshot: bool
+class _Version:
+    """The folders that make up a version, oldest first: a snapshot, then layers of changes."""
+
+    layers: list[int]
     schema: StructType
 
 
@@ -29,113 +34,118 @@ class KeyedTable:
 
     A folder counts only once its marker is written, and a committed folder is never changed. A job
     that stops half way therefore leaves the earlier table whole, and writing a version a second
-    time, as a replayed stream batch does, has no effect. An upsert writes the changed keys alone;
-    after `max_changes` of them the next one writes a new snapshot, which bounds the cost of a read.
+    time, as a replayed stream batch does, has no effect. An upsert writes the changed keys alone.
+    Beyond `max_layers` of them it folds them into one, or into a new snapshot if they have become
+    large, which bounds the cost of a read.
 
     Keys must not be null and may have several rows. A table has one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, max_changes: int = 16) -> None:
+    def __init__(self, spark: SparkSession, path: str, key: str, max_layers: int = 16) -> None:
         self.spark = spark
         self.path = path
         self.key = key
-        self.max_changes = max_changes
+        self.max_layers = max_layers
 
     def exists(self) -> bool:
         """Whether any version has been committed."""
-        return bool(self._commits())
+        return self._latest() is not None
 
     def create(self, rows: DataFrame) -> None:
         """Store the first version, unless the table already exists."""
         if not self.exists():
-            self._commit(rows, 0, is_snapshot=True)
+            self.replace(rows, 0)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+    def replace(self, rows: DataFrame, version: int) -> None:
         """Make `rows` the whole table."""
-        self._commit(rows, self._next_version() if version is None else version, is_snapshot=True)
+        self._commit(rows, _Version([version], rows.schema))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace the stored rows of each key in `rows` by its rows that are not `DELETED`."""
-        version = self._next_version() if version is None else version
+        earlier = self._require(before=version)
+        version = earlier.layers[-1] + 1 if version is None else version
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        earlier = self._commits(before=version)
-        if not earlier:
-            self.replace(rows.where(~F.col(DELETED)).drop(DELETED), version)
-        elif len(earlier) > self.max_changes:
-            self.replace(self._apply(self.read(before=version), rows), version)
+        rows = rows.select(*earlier.schema.names, DELETED)
+
+        snapshot, *layers = earlier.layers
+        if len(layers) < self.max_layers:
+            self._commit(rows, _Version([snapshot, *layers, version], earlier.schema))
+        elif self._bytes(layers) < _REWRITE_SHARE * self._bytes([snapshot]):
+            folded = self._stacked([*self._changes(earlier), rows]).where(~F.col(_OUTDATED))
+            self._commit(folded.drop(_OUTDATED), _Version([snapshot, version], earlier.schema))
         else:
-            self._commit(rows, version, is_snapshot=False)
+            self.replace(self._merged(self.read(before=version), [rows]), version)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those the table held just before the version `before`.
 
         With `keys`, only their rows are returned, and the others drop out before any merging.
         """
-        commits = self._commits(before)
-        if not commits:
-            raise FileNotFoundError(f"No table has been committed at {self.path}")
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            if keys is None:
-                return rows
-            return rows.join(keys.select(self.key), self.key, "left_semi").select(*rows.columns)
-
-        snapshot, later = wanted(self._rows(commits[0])), commits[1:]
-        if not later:
-            return snapshot
-        parts = (self._rows(commit).withColumn(_VERSION, F.lit(commit.version)) for commit in later)
-        changes = wanted(reduce(DataFrame.unionByName, parts))
-        if len(later) > 1:
-            is_outdated = F.col(_VERSION) < F.max(_VERSION).over(Window.partitionBy(self.key))
-            changes = changes.withColumn(DELETED, F.col(DELETED) | is_outdated)
-        return self._apply(snapshot, changes)
+        current = self._require(before)
+        parts = [self._rows(current.layers[0], current.schema), *self._changes(current)]
+        if keys is not None:
+            wanted = keys.select(self.key)
+            parts = [part.join(wanted, self.key, "left_semi")[part.columns] for part in parts]
+        return self._merged(parts[0], parts[1:])
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither a read nor a replayed batch needs, for a retention job to expire."""
-        current = self._commits()
-        needed = self._commits(before=current[-1].version) if current else []
-        oldest = needed[0].version if needed else 0
-        return [self._folder(version) for version in self._versions() if version < oldest]
-
-    def _apply(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = stored.join(changes, self.key, "left_anti").select(*stored.columns)
-        return untouched.unionByName(changes.where(~F.col(DELETED)).select(*stored.columns))
+        current = self._require()
+        newest = current.layers[-1]
+        needed = {*current.layers, *(self._latest(before=newest) or current).layers}
+        return [self._folder(old) for old in self._numbers() if old < newest and old not in needed]
+
+    def _stacked(self, changes: Sequence[DataFrame]) -> DataFrame:
+        """The rows of all layers, marked as outdated where a later layer has their key."""
+        if len(changes) == 1:
+            return changes[0].withColumn(_OUTDATED, F.lit(False))
+        layers = (rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(changes))
+        is_outdated = F.col("_layer") < F.max("_layer").over(Window.partitionBy(self.key))
+        return reduce(DataFrame.union, layers).withColumn(_OUTDATED, is_outdated).drop("_layer")
+
+    def _merged(self, snapshot: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
+        if not changes:
+            return snapshot
+        changed = self._stacked(changes)
+        untouched = snapshot.join(changed, self.key, "left_anti")
+        standing = changed.where(~F.col(_OUTDATED) & ~F.col(DELETED))
+        return untouched[snapshot.columns].union(standing[snapshot.columns])
 
-    def _folder(self, version: int) -> str:
-        return child(self.path, f"v{version:010d}")
+    def _folder(self, number: int) -> str:
+        return child(self.path, f"v{number:010d}")
 
-    def _versions(self) -> list[int]:
+    def _numbers(self) -> list[int]:
         names = list_names(self.spark, self.path)
         return [int(name[1:]) for name in names if name[0] == "v" and name[1:].isdigit()]
 
-    def _next_version(self) -> int:
-        commits = self._commits()
-        return commits[-1].version + 1 if commits else 0
-
-    def _committed(self, version: int) -> _Commit | None:
-        marker = read_json(self.spark, child(self._folder(version), _MARKER))
-        if marker is None:
-            return None
-        return _Commit(version, marker["is_snapshot"], StructType.fromJson(marker["schema"]))
-
-    def _commits(self, before: int | None = None) -> list[_Commit]:
-        """The latest snapshot and the commits after it, oldest first."""
-        commits: list[_Commit] = []
-        for version in reversed(self._versions()):
-            if (before is None or version < before) and (commit := self._committed(version)):
-                commits.insert(0, commit)
-                if commit.is_snapshot:
-                    break
-        return commits
-
-    def _rows(self, commit: _Commit) -> DataFrame:
-        return self.spark.read.schema(commit.schema).parquet(self._folder(commit.version))
-
-    def _commit(self, rows: DataFrame, version: int, is_snapshot: bool) -> None:
-        if self._committed(version):
-            return
-        folder = self._folder(version)
-        write_table(rows, folder)
-        marker = {"is_snapshot": is_snapshot, "schema": rows.schema.jsonValue()}
-        write_json(self.spark, child(folder, _MARKER), marker)
+    def _bytes(self, numbers: Sequence[int]) -> int:
+        return sum(size_of(self.spark, self._folder(number)) for number in numbers)
+
+    def _rows(self, number: int, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self._folder(number))
+
+    def _changes(self, version: _Version) -> list[DataFrame]:
+        schema = StructType([*version.schema, StructField(DELETED, BooleanType())])
+        return [self._rows(number, schema) for number in version.layers[1:]]
+
+    def _committed(self, number: int) -> _Version | None:
+        marker = read_json(self.spark, child(self._folder(number), _MARKER))
+        return _Version(marker["layers"], StructType.fromJson(marker["schema"])) if marker else None
+
+    def _latest(self, before: int | None = None) -> _Version | None:
+        numbers = [number for number in self._numbers() if before is None or number < before]
+        return next(filter(None, map(self._committed, reversed(numbers))), None)
+
+    def _require(self, before: int | None = None) -> _Version:
+        version = self._latest(before)
+        if version is None:
+            raise FileNotFoundError(f"No table has been committed at {self.path}")
+        return version
+
+    def _commit(self, rows: DataFrame, version: _Version) -> None:
+        number = version.layers[-1]
+        if not self._committed(number):
+            write_table(rows, self._folder(number))
+            marker = {"layers": version.layers, "schema": version.schema.jsonValue()}
+            write_json(self.spark, child(self._folder(number), _MARKER), marker)

@@ -11,6 +11,7 @@ from lapsewatch.sources.schemas import INPUT_TABLES
 from lapsewatch.sources.tables import read_table, table_path
 
 REPLAY_BATCHES = 3
+_MAX_FILES_PER_BATCH = 10_000
 
 FIRST_ARRIVAL = "_first_arrival"
 
@@ -39,7 +40,7 @@ def replay(
             writer.parquet(replaceable(spark, path), mode="overwrite")
             write_json(spark, marker, {"n_rows": n_rows})
         files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-    return open_feed(spark, path, table, max(files // batches, 1))
+    return open_feed(spark, path, table, min(max(files // batches, 1), _MAX_FILES_PER_BATCH))
 
 
 def tracked_groups(feed: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.models.scorecards import load_scorecards
+from lapsewatch.operators.skew import shuffle_partitions
 from lapsewatch.sources.files import child, size_of
 from lapsewatch.sources.tables import read_table, table_path
 from lapsewatch.sources.workspace import output_folder
@@ -19,8 +20,8 @@ from lapsewatch.streaming.patients import AdherenceLabels, LapseAlerts, RiskScor
 from lapsewatch.streaming.totals import ScoreMonitor, WeeklyFills
 from lapsewatch.study import STUDY_END, STUDY_START
 
-# Adaptive execution cannot resize state, so its partitions follow from the size of the table.
-_BYTES_PER_STATE_PARTITION = 512 << 20
+# Adaptive execution cannot resize state, so a small table is given fewer partitions here.
+_BYTES_PER_STATE_PARTITION = 64 << 20
 
 
 def _folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -30,9 +31,9 @@ def _folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
 def _catch_up(job: StreamJob, input_dir: str, table: str) -> DataFrame:
     spark = job.spark
     table_bytes = size_of(spark, table_path(spark, input_dir, table))
-    cores = spark.sparkContext.defaultParallelism
-    partitions = max(table_bytes // _BYTES_PER_STATE_PARTITION, cores)
-    return job.catch_up(replay(spark, input_dir, table, child(job.folder, "feed")), partitions)
+    feed = replay(spark, input_dir, table, child(job.folder, "feed"))
+    partitions = min(table_bytes // _BYTES_PER_STATE_PARTITION, shuffle_partitions(feed))
+    return job.catch_up(feed, max(partitions, spark.sparkContext.defaultParallelism))
 
 
 def stream_claim_ingest(

@@ -41,8 +41,9 @@ def test_a_frequent_key_is_found_among_far_more_keys_than_the_sketch_tracks(spar
     assert 10_000 <= found.approx_rows <= 10_000 + 190_000 * 0.05 / 4
 
 
-def test_small_and_empty_tables_have_no_hot_keys(skewed):
-    assert hot_key_test(skewed, "key") is None
+def test_a_key_needs_both_a_large_share_and_many_rows_to_be_hot(skewed):
+    assert set(tuples(skewed.where(hot_key_test(skewed, "key")).select("key"))) == {(0,), (None,)}
+    assert hot_key_test(skewed.where("id < 900"), "key") is None
     assert hot_key_test(skewed.where("id < 0"), "key") is None
 
 

@@ -92,7 +92,7 @@ class TestKeyedTable:
 
     @pytest.fixture
     def stored(self, spark, tmp_path, rows):
-        table = KeyedTable(spark, str(tmp_path), "key", max_changes=2)
+        table = KeyedTable(spark, str(tmp_path), "key", max_layers=2)
         table.create(rows(("a", 1), ("a", 2), ("b", 3)).drop(DELETED))
         return table
 
@@ -111,6 +111,17 @@ class TestKeyedTable:
             assert_rows(stored.read(), [pair for pair in expected.items() if pair[1] is not None])
         assert [int(folder[-1]) for folder in stored.superseded_folders()] == [0, 1, 2, 3, 4, 5]
 
+    def test_small_changes_are_folded_without_rewriting_a_large_table(self, spark, rows, tmp_path):
+        large = spark.range(20_000).selectExpr("string(id) AS key", "hash(id) AS value")
+        table = KeyedTable(spark, str(tmp_path), "key", max_layers=2)
+        table.create(large)
+        for change in [("1", None), ("2", 20), ("2", 21), ("3", 30), ("new", 0)]:
+            table.upsert(rows(change))
+        assert [int(folder[-1]) for folder in table.superseded_folders()] == [1, 2]
+        assert_rows(table.read().exceptAll(large), [("2", 21), ("3", 30), ("new", 0)])
+        assert_rows(table.read(keys=rows(("1", 0), ("2", 0))), [("2", 21)])
+        assert table.read().count() == 20_000
+
     def test_a_version_is_written_only_once(self, stored, rows):
         stored.upsert(rows(("b", 7)), version=1)
         stored.upsert(rows(("b", 8)), version=1)
@@ -127,7 +138,7 @@ class TestKeyedTable:
     def test_a_version_with_half_a_marker_does_not_count(self, stored, rows, tmp_path):
         folder = tmp_path / "v0000000001"
         rows(("a", None)).write.parquet(str(folder))
-        (folder / "_COMMITTED").write_text('{"is_snap')
+        (folder / "_COMMITTED").write_text('{"laye')
         assert stored.read().count() == 3
 
 

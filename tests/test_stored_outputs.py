@@ -103,7 +103,7 @@ def test_a_stopped_merge_leaves_the_table_whole_and_a_rerun_finishes(
     write_marker = keyed_table.write_json
 
     def stop_before_the_second_commit(session, path, marker):
-        if not marker["is_snapshot"]:
+        if len(marker["layers"]) > 1:
             raise KeyboardInterrupt
         write_marker(session, path, marker)
 

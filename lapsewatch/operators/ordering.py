@@ -54,7 +54,7 @@ def scan(
     up to and including the row, `totals` sums it over the group, and `previous` and `following`
     take it from the adjacent row. Neither the values nor the group columns may be null.
     """
-    slice_key = [*group, SLICE]
+    slice_key = [SLICE, *group]
     across = Window.partitionBy(*group).orderBy(SLICE)
     earlier_slices = across.rowsBetween(Window.unboundedPreceding, -1)
     within = Window.partitionBy(*slice_key).orderBy(POSITION)

@@ -103,7 +103,7 @@ def cross_validated_calibration(
     return scored.withColumn("calibrated_score", calibrated)
 
 
-def _store_forecast(scores: DataFrame, folder: str, name: str) -> DataFrame:
+def _store_held_out(scores: DataFrame, folder: str, name: str) -> DataFrame:
     """Store scores of a held-out snapshot, and report their six metrics."""
     stored = write_table(scores, child(folder, f"{name}_scores"))
     counts = threshold_counts(stored.withColumnRenamed(LABEL, "outcome"))
@@ -129,7 +129,7 @@ def forecast_backtest(
     fits = (partial(classifiers.fit_model, name, train, seed) for name in names)
     models = dict(zip(names, side_by_side(spark, *fits), strict=True))
     scores = classifiers.stacked_scores(snapshots.where(F.col("as_of") == latest), models)
-    return _store_forecast(scores, folder, "backtest")
+    return _store_held_out(scores, folder, "backtest")
 
 
 def sequence_risk_model(
@@ -141,19 +141,28 @@ def sequence_risk_model(
 ) -> DataFrame:
     """Predict the next 90 days from each patient's ordered fill history, tested out of time.
 
-    The model learns from the histories at three earlier anchors, is saved, and scores the cohort's
-    histories as they stood 90 days before `as_of`.
+    The model learns from the histories at three earlier anchors. The result is its test: scores of
+    the histories 90 days before `as_of`, beside what then happened. Its scores for the 90 days from
+    `as_of` on are stored as `sequence_forecast`.
     """
     folder = output_folder(spark, output_dir, "sequence_risk_model")
     patients, fills = read_tables(spark, input_dir, "patients", "refills")
     anchors = snapshot_anchors(as_of)
-    histories = encoded_histories(fills, anchors).join(
+    histories = encoded_histories(fills, [*anchors, as_of]).join(
         patients.select("patient_id", "age", "chronic_flag").fillna(0), "patient_id"
     )
     inputs = histories.drop("patient_id", "as_of").columns
     rows = checkpointed(with_next_label(histories, fills, anchors))
-    is_latest = F.col("as_of") == anchors[-1]
-    model = classifiers.fit_forest(rows.where(~is_latest), inputs, seed)
+    model = classifiers.fit_forest(rows.where(F.col("as_of") < anchors[-1]), inputs, seed)
     classifiers.save_model(spark, model, child(folder, "models", "fill_sequence_forest"))
-    scores = classifiers.stacked_scores(rows.where(is_latest), {SEQUENCE_MODEL: model})
-    return _store_forecast(scores, folder, "sequence_model")
+
+    def scores(anchor: date) -> DataFrame:
+        at_anchor = rows.where(F.col("as_of") == anchor)
+        return classifiers.stacked_scores(at_anchor, {SEQUENCE_MODEL: model})
+
+    tested, _ = side_by_side(
+        spark,
+        partial(_store_held_out, scores(anchors[-1]), folder, "sequence_model"),
+        partial(write_table, scores(as_of).drop(LABEL), child(folder, "sequence_forecast")),
+    )
+    return tested

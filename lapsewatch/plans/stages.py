@@ -41,7 +41,7 @@ from lapsewatch.models.split import label_sizes, stratified_split
 from lapsewatch.operators.features import feature_table, is_usable
 from lapsewatch.session import cached, side_by_side
 from lapsewatch.sources.csv_folders import read_csv, write_csv
-from lapsewatch.sources.files import child, fingerprint, read_json, write_json
+from lapsewatch.sources.files import child, exists, fingerprint, read_json, write_json
 from lapsewatch.sources.schemas import FEATURES, MODEL_ROWS
 from lapsewatch.sources.tables import read_tables, table_locations, write_table
 from lapsewatch.study import LABEL
@@ -63,6 +63,10 @@ REPORT_TABLES = (
 )
 
 
+def _training_stage(model_name: str) -> str:
+    return f"train_{MODEL_FOLDERS[model_name]}"
+
+
 class StageFailed(RuntimeError):
     """A stage raised an error; no later stage was started."""
 
@@ -88,10 +92,12 @@ class ModelRun:
 
     def features(self) -> DataFrame:
         """The stored feature table."""
+        self._refuse_unfinished("features")
         return read_csv(self.spark, self._path("features"), FEATURES)
 
     def rows(self, split: str) -> DataFrame:
         """The stored 'train' or 'test' rows."""
+        self._refuse_unfinished("split")
         return read_csv(self.spark, self._path(split), MODEL_ROWS)
 
     def cohort(self) -> DataFrame:
@@ -101,6 +107,7 @@ class ModelRun:
 
     def model(self, name: str) -> PipelineModel:
         """The saved model `LOGISTIC` or `FOREST`."""
+        self._refuse_unfinished(_training_stage(name))
         return PipelineModel.load(self._model_path(name))
 
     def models(self) -> dict[str, PipelineModel]:
@@ -128,7 +135,8 @@ class ModelRun:
                 partial(write_csv, feature_table(patients, fills, as_of), table),
                 partial(write_table, fills.where(~is_usable()), quarantine),
             )
-            n_rows, adherence_rate = self.features().agg(F.count("*"), 1 - F.avg(LABEL)).first()
+            stored = read_csv(self.spark, table, FEATURES)
+            n_rows, adherence_rate = stored.agg(F.count("*"), 1 - F.avg(LABEL)).first()
             return {"n_rows": n_rows, "n_columns": len(FEATURES), "adherence_rate": adherence_rate}
 
         reads = [path for name in sources for path in table_locations(input_dir, name)]
@@ -138,20 +146,24 @@ class ModelRun:
     def split(self, seed: int, reuse: bool = False) -> StageResult:
         """Store an exact stratified split of the features' model inputs."""
 
-        def store(rows: DataFrame, name: str) -> None:
+        def store(rows: DataFrame, name: str) -> int:
             write_csv(rows.where(F.col("split") == name).drop("split"), self._path(name))
+            return read_csv(self.spark, self._path(name), MODEL_ROWS).count()
 
         def work() -> dict:
             with cached(self.features()) as table:
                 missing = table.agg(*missing_counts()).first().asDict()
+                if any(missing.values()):
+                    log.warning("Filling missing inputs with 0: %s", missing)
                 sizes = label_sizes(table)
                 with cached(stratified_split(model_rows(table), seed, sizes=sizes)) as rows:
-                    side_by_side(self.spark, *(partial(store, rows, name) for name in SPLITS))
-            counts = (F.count_if(F.col("split") == name).alias(f"n_{name}") for name in SPLITS)
+                    stores = (partial(store, rows, name) for name in SPLITS)
+                    n_train, n_test = side_by_side(self.spark, *stores)
             return {
                 "missing_inputs": missing,
                 "label_sizes": {str(label): size for label, size in sizes.items()},
-                **self.cohort().agg(*counts).first().asDict(),
+                "n_train": n_train,
+                "n_test": n_test,
             }
 
         reads, writes = [self._path("features")], [self._path(name) for name in SPLITS]
@@ -167,7 +179,7 @@ class ModelRun:
 
         def stage(name: str) -> StageResult:
             reads, writes = [self._path("train")], [self._model_path(name)]
-            title = f"train_{MODEL_FOLDERS[name]}"
+            title = _training_stage(name)
             return self._stage(title, {"seed": seed}, reads, writes, partial(work, name), reuse)
 
         results = side_by_side(self.spark, *(partial(stage, name) for name in names))
@@ -209,6 +221,15 @@ class ModelRun:
     def _model_path(self, name: str) -> str:
         return self._path("models", MODEL_FOLDERS[name])
 
+    def _receipt_path(self, stage: str) -> str:
+        return self._path("receipts", f"{stage}.json")
+
+    def _refuse_unfinished(self, stage: str) -> None:
+        """A stage empties its receipt when it starts, and fills it in when it has finished."""
+        path = self._receipt_path(stage)
+        if exists(self.spark, path) and not read_json(self.spark, path):
+            raise ValueError(f"Stage '{stage}' did not finish in {self.folder}; run it again")
+
     def _stage(
         self,
         name: str,
@@ -221,12 +242,13 @@ class ModelRun:
         def fingerprints(paths: Sequence[str]) -> dict:
             return {path: fingerprint(self.spark, path) for path in paths}
 
-        path = self._path("receipts", f"{name}.json")
+        path = self._receipt_path(name)
         given = {"settings": settings, "read": fingerprints(reads)}
         receipt = read_json(self.spark, path) if reuse else None
         if receipt and receipt["given"] == given and receipt["written"] == fingerprints(writes):
             log.info("Stage %s is up to date", name)
             return StageResult(receipt["report"], reused=True)
+        write_json(self.spark, path, {})
         try:
             report = work()
         except Exception as error:

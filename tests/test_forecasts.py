@@ -42,15 +42,19 @@ def test_the_backtest_learns_from_earlier_snapshots_only(spark, small_dir, snaps
         assert report[name]["roc_auc"] >= auc(latest[LABEL], 1 - latest.prior_pdc) - 0.02
 
 
-def test_the_sequence_model_beats_the_snapshot_regression(spark, small_dir, snapshots):
+def test_the_sequence_model_beats_the_snapshot_regression(spark, small_dir, snapshots, tmp_path):
     earlier, latest = snapshots
-    scores = risk.sequence_risk_model(spark, small_dir).toPandas().set_index("patient_id")
+    tested = risk.sequence_risk_model(spark, small_dir, str(tmp_path))
+    scores = tested.toPandas().set_index("patient_id")
     assert sorted(scores.index) == sorted(latest.index)
     scores = scores.loc[latest.index]
     assert (scores[LABEL] == latest[LABEL]).all()
     snapshot_scores = ExactRegression(earlier[INPUTS], earlier[LABEL]).scores(latest[INPUTS])
     assert auc(latest[LABEL], scores.score) > auc(latest[LABEL], snapshot_scores) + 0.02
 
+    forecast = spark.read.parquet(str(tmp_path / "sequence_forecast")).toPandas()
+    assert forecast.patient_id.is_unique and set(forecast.patient_id) >= set(latest.index)
+
 
 @pytest.mark.parametrize("job", [risk.forecast_backtest, risk.sequence_risk_model])
 def test_fills_from_the_last_anchor_on_move_labels_but_no_score(spark, odd_dir, tmp_path, job):

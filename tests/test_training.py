@@ -28,6 +28,7 @@ from lapsewatch.models.newton import NewtonSearch, log_loss_sums
 from lapsewatch.models.split import stratified_split, train_quotas
 from lapsewatch.plans import features, features_sql, training
 from lapsewatch.plans.stages import ModelRun, StageFailed
+from lapsewatch.sources.csv_folders import write_csv
 from lapsewatch.sources.schemas import MODEL_ROWS
 from lapsewatch.study import LABEL, MODEL_INPUTS
 from tests.helpers import (
@@ -218,10 +219,24 @@ def test_a_stage_is_redone_if_its_files_or_settings_change(spark, tiny_dir, odd_
 def test_a_cohort_with_one_label_stops_the_run_at_training(spark, empty_dir, tmp_path):
     with pytest.raises(StageFailed, match="train.*needs both labels"):
         training.run_all_stages(spark, empty_dir, str(tmp_path))
-    assert sorted(path.stem for path in tmp_path.glob("receipts/*.json")) == ["features", "split"]
+    finished = [path for path in tmp_path.glob("receipts/*.json") if json.loads(path.read_text())]
+    assert sorted(path.stem for path in finished) == ["features", "split"]
     assert not (tmp_path / "scores").exists()
 
 
+def test_a_stage_run_alone_refuses_unfinished_input(spark, odd_dir, tmp_path, monkeypatch):
+    def write_half(rows, path):
+        write_csv(rows.limit(30), path)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr("lapsewatch.plans.stages.write_csv", write_half)
+        training.build_feature_table(spark, odd_dir, str(tmp_path))
+    with pytest.raises(StageFailed, match="'features' did not finish"):
+        training.prepare_train_test(spark, output_dir=str(tmp_path))
+    assert training.prepare_train_test(spark, odd_dir, str(tmp_path)).count() == 66
+
+
 def test_the_stages_run_alone_on_what_is_stored(spark, odd_dir, tmp_path):
     folder = str(tmp_path)
     split = set(tuples(training.prepare_train_test(spark, odd_dir, folder)["patient_id", "split"]))

@@ -32,16 +32,9 @@ def roc_points(counts: DataFrame) -> DataFrame:
 
     An inner point is left out when the steps into it and out of it are the same.
     """
-    positives, negatives = F.col("positives"), F.col("negatives")
-    steps = scan(
-        counts.where((F.col("all_positives") > 0) & (F.col("all_negatives") > 0)),
-        MODEL,
-        following={"next_positives": positives, "next_negatives": negatives},
-    )
+    steps = counts.where((F.col("all_positives") > 0) & (F.col("all_negatives") > 0))
     is_first = F.col("step_no") == 1
-    goes_straight = positives.eqNullSafe(F.col("next_positives")) & negatives.eqNullSafe(
-        F.col("next_negatives")
-    )
+    goes_straight = F.expr("positives <=> next_positives AND negatives <=> next_negatives")
     corners = scan(steps.where(is_first | ~goes_straight), MODEL, running={"corner_no": F.lit(1)})
     point = record(
         {

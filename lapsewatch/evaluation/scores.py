@@ -29,8 +29,9 @@ def score_steps(scores: DataFrame) -> DataFrame:
 def threshold_counts(scores: DataFrame) -> DataFrame:
     """The score steps from the highest down, numbered by `step_no`.
 
-    `tp` and `fp` count the positives and negatives that score at least the step's score, and
-    `all_positives` and `all_negatives` those of the whole model.
+    `tp` and `fp` count the positives and negatives that score at least the step's score,
+    `all_positives` and `all_negatives` those of the whole model, and `next_positives` and
+    `next_negatives` those of the next step down.
     """
     positives, negatives = F.col("positives"), F.col("negatives")
     return scan(
@@ -38,4 +39,5 @@ def threshold_counts(scores: DataFrame) -> DataFrame:
         MODEL,
         running={"step_no": F.lit(1), "tp": positives, "fp": negatives},
         totals={"all_positives": positives, "all_negatives": negatives},
+        following={"next_positives": positives, "next_negatives": negatives},
     )

@@ -47,12 +47,14 @@ def scan(
     totals: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
     following: Mapping[str, Column] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add window columns over each `group` of sliced rows, in the order of `POSITION`.
 
     Each mapping goes from a new column's name to the value it is made of: `running` sums the value
     up to and including the row, `totals` sums it over the group, and `previous` and `following`
-    take it from the adjacent row. Neither the values nor the group columns may be null.
+    take it from the adjacent row. Neither the values nor the group columns may be null. The number
+    of `tasks` is left to adaptive execution unless it is given.
     """
     slice_key = [SLICE, *group]
     across = Window.partitionBy(*group).orderBy(SLICE)
@@ -79,5 +81,7 @@ def scan(
 
     slices = rows.groupBy(*slice_key).agg(*(value.alias(name) for name, value in summary.items()))
     # The windows need the rows shuffled by slice in any case, so the join shares that shuffle.
+    # As an outer join it drops out of any plan that uses none of the new columns.
     carries = slices.withColumns(carried).hint("shuffle_hash")
-    return rows.join(carries, slice_key).withColumns(finished)
+    spread = rows.repartition(tasks, *slice_key) if tasks else rows
+    return spread.join(carries, slice_key, "left").withColumns(finished)

@@ -7,7 +7,7 @@ from lapsewatch.functions.days import END, START
 from lapsewatch.functions.rows import all_known
 from lapsewatch.operators.coverage import with_supply
 from lapsewatch.operators.ordering import scan, sliced
-from lapsewatch.operators.skew import hot_key_test
+from lapsewatch.operators.skew import hot_key_test, shuffle_partitions
 
 # Each column that pharmacies report, and its counterpart as derived from the dates.
 DERIVED_COLUMNS = {
@@ -35,9 +35,13 @@ def with_fill_sequence(
         {"place": F.row_number().over(in_order), "previous_end": F.lag(END).over(in_order)}
     )
     if is_hot is not None:
-        hot = sliced(supply.where(is_hot), ["rx_id", *order])
+        # Sorted rows of one key compress so well that sizing by bytes would give too few tasks.
         hot = scan(
-            hot, ["rx_id"], running={"place": F.lit(1)}, previous={"previous_end": F.col(END)}
+            sliced(supply.where(is_hot), ["rx_id", *order]),
+            ["rx_id"],
+            running={"place": F.lit(1)},
+            previous={"previous_end": F.col(END)},
+            tasks=shuffle_partitions(fills),
         )
         placed = placed.unionByName(hot.select(*placed.columns))
 

@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.evaluation import bootstrap, cases, curves, distributions, drift, metrics
+from lapsewatch.evaluation import (
+    bootstrap,
+    cases,
+    challengers,
+    curves,
+    distributions,
+    drift,
+    metrics,
+)
 from lapsewatch.evaluation.scores import labelled_scores, threshold_counts
 from lapsewatch.sources.files import child, write_json
 from lapsewatch.sources.tables import read_table
@@ -95,6 +103,11 @@ def auc_confidence_interval(spark: SparkSession, input_dir: str, seed: int = SEE
     return bootstrap.auc_intervals(_scores(spark, input_dir), seed=seed)
 
 
+def auc_difference_test(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Test each model's lead in ROC AUC over the most used one, on the cases that both scored."""
+    return challengers.against_champion(_scores(spark, input_dir))
+
+
 def model_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare models in pairs on the same patients: whom each flags, and which is right."""
     return cases.pairwise_agreement(read_table(spark, input_dir, "score_log"))

@@ -197,6 +197,51 @@ FROM {distances_from_first(_MONTHLY_SCORES)}
     AS drift(model_name, score_month, base_month, n_scores, mean_score, ks_distance)
 """
 
+
+def _beaten_share(score: str) -> str:
+    """The share of the other outcome's rows that a row beats, from two mean ranks."""
+
+    def mean_rank(group: str) -> str:
+        rising = f"(PARTITION BY {group} ORDER BY {score})"
+        return f"(rank() OVER {rising} + count(*) OVER {rising}) / 2"
+
+    others = """nullif(
+        count(*) OVER (PARTITION BY model_name) - count(*) OVER (PARTITION BY model_name, outcome),
+        0
+    )"""
+    lower = f"({mean_rank('model_name')} - {mean_rank('model_name, outcome')}) / {others}"
+    return f"CASE WHEN outcome = 1 THEN {lower} ELSE 1 - {lower} END"
+
+
+AUC_DIFFERENCES = f"""
+WITH cases AS (
+    FROM {_LABELLED}
+    WHERE patient_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY model_name, patient_id, scored_on ORDER BY score_id DESC
+    ) = 1
+), pairs AS (
+    SELECT a.model_name, b.model_name AS champion, outcome, a.score, b.score AS champion_score
+    FROM cases a JOIN cases b USING (patient_id, scored_on, outcome)
+    WHERE a.model_name <> b.model_name AND b.model_name = (
+        SELECT model_name FROM cases GROUP BY model_name ORDER BY count(*) DESC, model_name LIMIT 1
+    )
+), models AS (
+    SELECT model_name, champion, count(*) AS n_cases, avg(own) FILTER (outcome = 1) AS roc_auc,
+           avg(other) FILTER (outcome = 1) AS champion_auc, roc_auc - champion_auc AS difference,
+           sqrt(var_samp(own - other) FILTER (outcome = 1) / sum(outcome)
+                + var_samp(own - other) FILTER (outcome = 0) / sum(1 - outcome)) AS error
+    FROM (
+        SELECT *, {_beaten_share("score")} AS own, {_beaten_share("champion_score")} AS other
+        FROM pairs
+    )
+    GROUP BY model_name, champion
+)
+SELECT * EXCLUDE (error), difference - 1.959964 * error AS ci_low,
+       difference + 1.959964 * error AS ci_high
+FROM models
+"""
+
 MODEL_AGREEMENT = f"""
 WITH verdicts AS (
     SELECT *, (score > 0.5)::INT AS flag

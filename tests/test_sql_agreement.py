@@ -78,6 +78,7 @@ STATEMENTS = {
     monitoring.score_histogram: monitoring_sql.SCORE_HISTOGRAM,
     monitoring.calibration_table: monitoring_sql.CALIBRATION_TABLE,
     monitoring.score_drift: monitoring_sql.SCORE_DRIFT,
+    monitoring.auc_difference_test: monitoring_sql.AUC_DIFFERENCES,
     monitoring.model_agreement: monitoring_sql.MODEL_AGREEMENT,
     therapy.pdc_by_drug_class: therapy_sql.PDC_BY_CLASS,
     therapy.yearly_adherence_rates: therapy_sql.YEARLY_ADHERENCE_RATES,

@@ -1,11 +1,11 @@
 """Calibrating risk scores, so that they can be read as probabilities."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import partial, reduce
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.evaluation.scores import MODEL, score_steps
@@ -27,11 +27,31 @@ from lapsewatch.study import LABEL, SEED
 _TRIALS = schema(model_name=TEXT, p=LONG, n=LONG, center=DOUBLE, scale=DOUBLE, a=DOUBLE, b=DOUBLE)
 
 
-def fit_platt(scores: DataFrame) -> DataFrame:
+def fit_platt(scores: DataFrame, models_at_once: int = 10_000) -> DataFrame:
     """Platt scaling of every model that has both outcomes, with its Brier score before and after.
 
-    All models take their Newton steps in the same passes over the distinct scores.
+    Up to `models_at_once` models take their Newton steps in the same passes over the distinct
+    scores, which bounds what a pass collects; any further models follow in later groups.
     """
+    with cached(score_steps(scores)) as steps:
+        summary = steps.groupBy("model_name").agg(
+            F.sum("positives").alias("p"),
+            F.sum("negatives").alias("n"),
+            F.avg("score").alias("center"),
+            or_zero(F.try_divide(F.lit(1), F.stddev_pop("score"))).alias("scale"),
+        )
+        waiting = summary.where("p > 0 AND n > 0").orderBy("model_name")
+        fits = []
+        while True:
+            models = waiting.take(models_at_once)
+            fits.append(_fit_together(steps, models))
+            if len(models) < models_at_once:
+                return reduce(DataFrame.union, fits)
+            waiting = waiting.where(F.col("model_name") > models[-1].model_name)
+
+
+def _fit_together(steps: DataFrame, models: Sequence[Row]) -> DataFrame:
+    """The Platt fits of models that are given by the first five columns of `_TRIALS`."""
     positives, negatives, score = F.col("positives"), F.col("negatives"), F.col("score")
     p, n, center, scale, a, b = map(F.col, _TRIALS.names[1:])
     rows = positives + negatives
@@ -41,45 +61,38 @@ def fit_platt(scores: DataFrame) -> DataFrame:
         "target": (positives * ((p + 1) / (p + 2)) + negatives / (n + 2)) / rows,
         "point": F.array(a, b),
     }
+    searches = {
+        model.model_name: NewtonSearch(1, intercept=math.log((model.p + 1) / (model.n + 1)))
+        for model in models
+    }
 
-    def brier(risk: Column) -> Column:
-        return F.sum(positives * (1 - risk) * (1 - risk) + negatives * risk * risk) / F.sum(rows)
+    def trials(some: Sequence[Row]) -> DataFrame:
+        points = [(*model, *searches[model.model_name].point.tolist()) for model in some]
+        return small_table(steps.sparkSession, points, _TRIALS)
 
-    with cached(score_steps(scores)) as steps:
-        summary = steps.groupBy("model_name").agg(
-            F.sum(positives).alias("p"),
-            F.sum(negatives).alias("n"),
-            F.avg(score).alias("center"),
-            or_zero(F.try_divide(F.lit(1), F.stddev_pop(score))).alias("scale"),
-        )
-        models = {model.model_name: model for model in summary.where((p > 0) & (n > 0)).collect()}
-        searches = {
-            name: NewtonSearch(1, intercept=math.log((model.p + 1) / (model.n + 1)))
-            for name, model in models.items()
-        }
-
-        def trials(names: Iterable[str]) -> DataFrame:
-            points = [(*models[name], *searches[name].point.tolist()) for name in names]
-            return small_table(scores.sparkSession, points, _TRIALS)
+    is_small = fits_broadcast(trials(models))
 
-        is_small = fits_broadcast(trials(searches))
+    def at_trials(some: Sequence[Row]) -> DataFrame:
+        return join_summary(steps, trials(some), MODEL, fits=is_small).withColumns(problem)
 
-        def at_trials(names: Iterable[str]) -> DataFrame:
-            return join_summary(steps, trials(names), MODEL, fits=is_small).withColumns(problem)
+    while unsettled := [model for model in models if not searches[model.model_name].done]:
+        sums = sorted(log_loss_sums(at_trials(unsettled), ["x"], by=MODEL).collect())
+        for name, lines in groupby(sums, key=lambda line: line.model_name):
+            searches[name].advance(list(lines))
 
-        while unsettled := [name for name, search in searches.items() if not search.done]:
-            sums = sorted(log_loss_sums(at_trials(unsettled), ["x"], by=MODEL).collect())
-            for name, lines in groupby(sums, key=lambda line: line.model_name):
-                searches[name].advance(list(lines))
+    def brier(risk: Column) -> Column:
+        return F.sum(positives * (1 - risk) * (1 - risk) + negatives * risk * risk) / F.sum(rows)
 
-        fits = at_trials(searches).groupBy("model_name").agg(
+    by_model = at_trials(models).groupBy("model_name")
+    return checkpointed(
+        by_model.agg(
             F.sum(rows).alias("n_scores"),
             F.max(a * scale).alias("slope"),
             F.max(b - a * scale * center).alias("intercept"),
             brier(score).alias("brier_before"),
             brier(sigmoid(a * F.col("x") + b)).alias("brier_after"),
         )
-        return checkpointed(fits)
+    )
 
 
 def platt_score(score: Column, slope: Column | float, intercept: Column | float) -> Column:

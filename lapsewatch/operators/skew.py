@@ -31,6 +31,7 @@ def frequent_keys(rows: DataFrame, key: Column, share: float) -> DataFrame:
         )
     )
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {math.ceil(2 / share)})"
+    # Grouping by a constant leaves no row, and so no sketch to estimate from, for an empty table.
     return (
         sketches.groupBy(F.lit(True).alias("any_rows"))
         .agg(F.expr(top).alias("top"), F.sum("n").alias("total_rows"))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.sources.files import child, read_json, replaceable, write_json
+from lapsewatch.sources.files import child, fingerprint, read_json, replaceable, write_json
 from lapsewatch.sources.schemas import INPUT_TABLES
 from lapsewatch.sources.tables import read_table, table_path
 
@@ -32,13 +32,17 @@ def replay(
     """
     path, rows = table_path(spark, input_dir, table), read_table(spark, input_dir, table)
     files = len(rows.inputFiles())
-    if files < max(batches, 2) or not path.endswith(".parquet"):
-        path, marker = child(folder, table), child(folder, f"{table}.json")
-        if read_json(spark, marker) is None:
-            n_rows = rows.count()
-            writer = rows.write.option("maxRecordsPerFile", math.ceil(n_rows / batches))
+    marker = child(folder, f"{table}.json")
+    cut_from = read_json(spark, marker)
+    if cut_from or files < max(batches, 2) or not path.endswith(".parquet"):
+        source = {"fingerprint": fingerprint(spark, path)}
+        if cut_from and cut_from != source:
+            raise ValueError(f"{path} has changed since it was cut into {folder}; use a new folder")
+        path = child(folder, table)
+        if not cut_from:
+            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
             writer.parquet(replaceable(spark, path), mode="overwrite")
-            write_json(spark, marker, {"n_rows": n_rows})
+            write_json(spark, marker, source)
         files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
     return open_feed(spark, path, table, min(max(files // batches, 1), _MAX_FILES_PER_BATCH))
 

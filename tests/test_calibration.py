@@ -55,7 +55,7 @@ def test_platt_scaling_copes_with_separated_rare_and_crowded_outcomes(table):
         "score_log",
         [(0, name, "P", STUDY_END, *case) for name, cases in models.items() for case in cases],
     )
-    assert_rows(fit_platt(log), platt_rows(log.toPandas()), tolerance=1e-7)
+    assert_rows(fit_platt(log, models_at_once=3), platt_rows(log.toPandas()), tolerance=1e-7)
 
 
 @pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir", "empty_dir"])

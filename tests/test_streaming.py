@@ -120,10 +120,12 @@ def test_an_older_change_that_comes_late_undoes_nothing(spark, tmp_path, table):
     assert tuples(job.fills.read()) == [fill("B", day, 60, "P2")]
 
 
-def test_a_job_refuses_to_resume_with_another_anchor(spark, empty_dir, tmp_path):
+def test_a_job_refuses_to_resume_with_another_anchor_or_table(spark, empty_dir, odd_dir, tmp_path):
     jobs.stream_adherence_label(spark, empty_dir, str(tmp_path))
     with pytest.raises(ValueError, match="2023-12-31"):
         jobs.stream_adherence_label(spark, empty_dir, str(tmp_path), date(2024, 1, 31))
+    with pytest.raises(ValueError, match="has changed"):
+        jobs.stream_adherence_label(spark, odd_dir, str(tmp_path))
 
 
 def test_a_running_job_takes_new_files_and_ignores_copies(spark, tmp_path):

@@ -55,10 +55,11 @@ def _fit_together(steps: DataFrame, models: Sequence[Row]) -> DataFrame:
     positives, negatives, score = F.col("positives"), F.col("negatives"), F.col("score")
     p, n, center, scale, a, b = map(F.col, _TRIALS.names[1:])
     rows = positives + negatives
+    # Platt's targets: a row counts a little for the other outcome, less so in a larger class.
     problem = {
         "x": (score - center) * scale,
-        "weight": rows,
-        "target": (positives * ((p + 1) / (p + 2)) + negatives / (n + 2)) / rows,
+        "as_1": positives * ((p + 1) / (p + 2)) + negatives / (n + 2),
+        "as_0": negatives * ((n + 1) / (n + 2)) + positives / (p + 2),
         "point": F.array(a, b),
     }
     searches = {

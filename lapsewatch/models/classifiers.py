@@ -71,7 +71,8 @@ def fit_logistic(
         spreads = centring.std.toArray() * math.sqrt((n - 1) / n)
         factors = 1 / np.where(spreads > 0, spreads, 1.0)
         scalings = zip(inputs, centring.mean.tolist(), factors.tolist(), strict=True)
-        standardised = train.withColumns({"weight": weight, "target": F.col(LABEL)}).withColumns(
+        weights = {"as_1": weight * F.col(LABEL), "as_0": weight * (1 - F.col(LABEL))}
+        standardised = train.withColumns(weights).withColumns(
             {name: (F.col(name) - center) * factor for name, center, factor in scalings}
         )
         search = NewtonSearch(len(inputs), ridge=1 / loss_weight)

@@ -15,30 +15,37 @@ from pyspark.sql import functions as F
 
 MAX_PASSES = 1_000
 
-# The search ends with the step that promises to lower the loss by less than this share.
-_TOLERANCE = 1e-12
+# The search ends with the step that promises to lower the loss by less than the first share, or
+# that promised less than the second and was lost in the rounding of the sums.
+_TOLERANCE, _NOISE = 1e-14, 1e-9
 
 
 def log_loss_sums(rows: DataFrame, terms: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The weighted log loss of each group and its derivatives, as one row per coefficient.
 
-    Rows have the columns `terms`, a `weight`, a `target` probability and the array `point`: the
-    coefficients of the terms, then an intercept. Summing the Hessian line by line keeps the
-    aggregate narrow enough for whole-stage code generation.
+    Rows have the columns `terms`, the weights `as_1` and `as_0` with which they count for either
+    class, and the array `point`: the coefficients of the terms, then an intercept. The two classes
+    are kept apart, so that chances close to 1 lose no precision. Summing the Hessian line by line
+    keeps the aggregate narrow enough for whole-stage code generation.
     """
     factors = [*(f"`{name}`" for name in terms), "1D"]
     log_odds = " + ".join(f"point[{place}] * {x}" for place, x in enumerate(factors))
+    hessian_line = ", ".join(f"sum(curvature * factor * {x})" for x in factors)
     return (
         rows.selectExpr("*", f"{log_odds} AS z")
-        .selectExpr("*", "1 / (1 + exp(-z)) AS fitted")
-        .selectExpr("*", "greatest(z, 0) + log1p(exp(-abs(z))) - target * z AS loss")
+        .selectExpr("*", "1 / (1 + exp(-z)) AS chance_1", "1 / (1 + exp(z)) AS chance_0")
+        .selectExpr(
+            "*",
+            "(as_1 + as_0) * log1p(exp(-abs(z))) + greatest(as_0 * z, -as_1 * z) AS loss",
+            "as_0 * chance_1 - as_1 * chance_0 AS slope",
+            "(as_1 + as_0) * chance_1 * chance_0 AS curvature",
+        )
         .selectExpr("*", f"posexplode(array({', '.join(factors)})) AS (place, factor)")
-        .selectExpr("*", "weight * fitted * (1 - fitted) * factor AS curvature")
         .groupBy(*by, "place")
         .agg(
-            F.expr("sum(weight * loss) AS loss"),
-            F.expr("sum(weight * (fitted - target) * factor) AS gradient"),
-            F.expr(f"array({', '.join(f'sum(curvature * {x})' for x in factors)}) AS hessian"),
+            F.expr("sum(loss) AS loss"),
+            F.expr("sum(slope * factor) AS gradient"),
+            F.expr(f"array({hessian_line}) AS hessian"),
         )
     )
 
@@ -55,25 +62,34 @@ class NewtonSearch:
         self.done = False
         self._penalties = np.append(np.full(n_terms, ridge), 0.0)
         self._best_point, self._best_loss = self.point, math.inf
+        self._step, self._promised = np.zeros_like(self.point), math.inf
+        self._stride = 1.0
         self._passes = 0
 
     def advance(self, sums: Sequence[Row]) -> None:
-        """Take a Newton step, or go half way back if the last one raised the loss."""
+        """Take a Newton step, or half of the last one if that did not lower the loss.
+
+        Once shortened, steps regain their full length gradually.
+        """
         self._passes += 1
         lines = sorted(sums, key=lambda line: line.place)
         loss = lines[0].loss + self._penalties @ self.point**2 / 2
         if self._passes > MAX_PASSES or not math.isfinite(loss):
             raise ValueError(f"The fit does not converge: loss {loss} in pass {self._passes}")
-        if loss > self._best_loss * (1 + 1e-9):
-            self.point = (self.point + self._best_point) / 2
-            return
-        self._best_point, self._best_loss = self.point, loss
-
-        gradient = np.array([line.gradient for line in lines]) + self._penalties * self.point
-        hessian = np.array([line.hessian for line in lines]) + np.diag(self._penalties)
-        step = _solve(hessian, gradient)
-        self.point = self.point - step
-        self.done = gradient @ step <= _TOLERANCE * loss
+
+        if loss < self._best_loss:
+            gradient = np.array([line.gradient for line in lines]) + self._penalties * self.point
+            hessian = np.array([line.hessian for line in lines]) + np.diag(self._penalties)
+            self._best_point, self._best_loss = self.point, loss
+            self._step = _solve(hessian, gradient)
+            self._promised = abs(gradient @ self._step)
+            self._stride = min(4 * self._stride, 1.0)
+            self.done = self._promised <= _TOLERANCE * loss
+        elif max(self._stride * self._promised, loss - self._best_loss) <= _NOISE * loss:
+            self.done = True
+        else:
+            self._stride /= 2
+        self.point = self._best_point - self._stride * self._step
 
 
 def _solve(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:

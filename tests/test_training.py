@@ -127,7 +127,8 @@ def test_the_fit_is_exact_when_one_account_sets_an_input_s_deviation(spark, hous
     weights = np.append(np.full(1_000, 1e7), 1.0)
     centred = counts - np.average(counts, weights=weights)
     x = centred / np.average(centred**2, weights=weights) ** 0.5
-    rows = spark.createDataFrame(pa.table({"x": x, "target": labels, "weight": weights}))
+    columns = {"x": x, "as_1": weights * labels, "as_0": weights * (1 - labels)}
+    rows = spark.createDataFrame(pa.table(columns))
 
     search = NewtonSearch(1, ridge=2.0)
     while not search.done:
@@ -138,6 +139,15 @@ def test_the_fit_is_exact_when_one_account_sets_an_input_s_deviation(spark, hous
     assert gradient + [2 * search.point[0], 0] == pytest.approx([0, 0], abs=0.05)
 
 
+def test_the_fit_converges_on_billions_of_perfectly_separated_rows(spark):
+    rows = spark.createDataFrame(pa.table({"x": [-1, 1], "as_1": [1, 1e12], "as_0": [1e12, 1]}))
+    search = NewtonSearch(1)
+    while not search.done:
+        trial = rows.withColumn("point", F.lit(search.point.tolist()))
+        search.advance(log_loss_sums(trial, ["x"]).collect())
+    assert search.point == pytest.approx([math.log(1e12), 0], abs=1e-9)
+
+
 def test_saved_models_score_another_cohort(spark, tiny_dir, run, exact):
     scores = training.score_new_cohort(spark, tiny_dir, run.folder).toPandas()
     rows = features.cohort_features(spark, tiny_dir).toPandas()

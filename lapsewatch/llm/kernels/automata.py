@@ -66,8 +66,8 @@ class _Positions:
             test = _compiler.compile(_parser.SubPattern(state, [(kind, value)]), flags)
             position = 1 << len(self.followers)
             self.followers.append(0)
-            for (byte,) in test.findall(bytes(range(SEPARATOR))):
-                self.reading[byte] |= position
+            for match in test.finditer(bytes(range(SEPARATOR))):
+                self.reading[match.start()] |= position
             return _Fragment(position, position, False)
         if kind is _parser.SUBPATTERN:
             _, added, removed, nodes = value

@@ -10,9 +10,11 @@ import numpy as np
 
 _LOOSE = -1
 
-# A crossover injects up to this many bins, and a mutation empties up to this many.
-_INJECTED_BINS = 16
-_EMPTIED_BINS = 24
+# The most bins that a crossover injects and a mutation empties, and the longest chain of
+# replacements that one displaced item sets off.
+_INJECTED_BINS = 8
+_EMPTIED_BINS = 8
+_REPLACEMENTS = 32
 
 
 @dataclass(frozen=True)
@@ -72,6 +74,25 @@ class BinPacking:
         blurred = self.lengths[loose] * (1 + noise * random.standard_normal(len(loose)))
         return self.best_fit(packing, loose[np.argsort(-blurred, kind="stable")])
 
+    def _tightened(self, packing: np.ndarray) -> np.ndarray:
+        """Let each loose item replace a shorter one where its bin has the room to spare.
+
+        Bins get fuller and the loose items shorter, so they are easier to place.
+        """
+        packing, room = packing.copy(), np.append(self.capacity - self.fills(packing), 0)
+        movable = np.flatnonzero(room[packing] > 0)
+        bins, lengths = packing[movable], self.lengths[movable]
+        for item in np.flatnonzero(packing == _LOOSE)[::-1] if len(movable) else ():
+            for _ in range(_REPLACEMENTS):
+                growth = self.lengths[item] - lengths
+                place = np.argmax(growth * (growth <= room[bins]))
+                if not 0 < growth[place] <= room[bins[place]]:
+                    break
+                room[bins[place]] -= growth[place]
+                packing[item], packing[movable[place]] = bins[place], _LOOSE
+                lengths[place], movable[place], item = self.lengths[item], item, movable[place]
+        return packing
+
     def founder(self, noise: float, random: np.random.Generator) -> np.ndarray:
         """A packing from scratch. Without noise it is best-fit decreasing."""
         return self._repaired(np.full(len(self.lengths), _LOOSE), noise, random)
@@ -92,7 +113,7 @@ class BinPacking:
         dissolved[base[injected]] = True
         packing = np.where(dissolved[base], _LOOSE, base)
         packing[injected] = len(base_fills) + donor[injected]
-        return self._repaired(packing, 0.2 * random.random(), random)
+        return self._repaired(self._tightened(packing), 0.2 * random.random(), random)
 
     @staticmethod
     def _drawn(weights: np.ndarray, most: int, random: np.random.Generator) -> np.ndarray:

@@ -87,7 +87,9 @@ def _pruned(
         marked = target[_covered(conditions[:length], statistics, rows)]
         return 2 * int(marked.sum()) - len(marked)
 
-    return conditions[: max(range(1, len(conditions) + 1), key=worth, default=0)]
+    kept = conditions[: max(range(1, len(conditions) + 1), key=worth, default=0)]
+    # A later bound on the same side of a statistic is the tighter one.
+    return list({(condition.statistic, condition.above): condition for condition in kept}.values())
 
 
 def learn_rules(

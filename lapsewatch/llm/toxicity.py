@@ -42,7 +42,7 @@ class ChainSettings:
     """A chain is fitted on at most `max_rows` labelled rows and `max_terms` terms."""
 
     max_rows: int = 60_000
-    max_terms: int = 2_000
+    max_terms: int = 5_000
     folds: int = 5
     penalty: float = 0.05
 
@@ -142,18 +142,26 @@ def fit_chain(
     """Fit one model for each 0/1 column of `labels` in `categories`, in that order.
 
     Spark counts the terms of the sampled texts and reduces each text to its few telling ones. Only
-    those lists are collected. A null label leaves its row out of that category's fit, and labels
-    without a document are ignored. A category without examples never passes a probability of 0.5.
+    those lists are collected. Copies of a text count once, or all of its words would seem telling.
+    A null label leaves its row out of that category's fit, and labels without a document are
+    ignored. A category without examples never passes a probability of 0.5.
     """
     values = F.array(*(F.col(name).cast("double") for name in categories)).alias("labels")
     known = labels.dropna(how="all", subset=list(categories)).select("doc_id", values)
-    sample = stored(labelled_sample(known, settings.max_rows), "labelled-sample")
-    examples = id_and_text(docs).join(F.broadcast(sample), "doc_id")
+    texts = id_and_text(docs)
+    sample = stored(
+        texts.join(F.broadcast(labelled_sample(known, settings.max_rows)), "doc_id")
+        .groupBy(F.xxhash64("text"), "labels")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .select("doc_id", "labels"),
+        "labelled-sample",
+    )
+    examples = texts.join(F.broadcast(sample), "doc_id")
     sizes = (
         F.struct(*(F.count_if(F.col("labels")[number] == label) for label in (1, 0)))
         for number in range(len(categories))
     )
-    terms = _telling_terms(examples, list(map(tuple, examples.agg(*sizes).first())), settings.max_terms)
+    terms = _telling_terms(examples, sample.agg(*sizes).first(), settings.max_terms)
 
     def reduce_to_terms(batch: pa.RecordBatch) -> Columns:
         design = _design(batch["text"], terms)

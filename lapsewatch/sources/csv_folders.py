@@ -2,11 +2,16 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from lapsewatch.sources.files import replaceable
 
+# The session setting by which a user vouches that no value of an input table holds a line break.
+SINGLE_LINES_SETTING = "spark.lapsewatch.csvSingleLineRecords"
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -25,24 +30,43 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT).csv(target, mode="overwrite", lineSep="\n")
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, line_breaks: bool = True
+def _strictly(
+    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType, line_breaks: bool
 ) -> DataFrame:
-    """Read a CSV file or folder, failing on a header or a value that breaks `schema`.
-
-    Values may hold line breaks, which makes each file the work of one task. That suits the many
-    files of `write_csv`. Pass `line_breaks=False` for large deliveries with one record to a line:
-    they are then split among tasks, and lines may end in either convention.
-    """
     # Spark turns both an empty field and any text equal to nullValue into null. Naming a text
     # that no file holds keeps quoted empty text apart from null.
     absent = uuid.uuid4().hex
-    return spark.read.options(**_DIALECT).csv(
+    rows = reader.options(**_DIALECT, columnPruning=False).csv(
         path,
         schema=schema,
         mode="FAILFAST",
         enforceSchema=False,
         nullValue=absent,
         multiLine=line_breaks,
-        lineSep="\n" if line_breaks else None,
     )
+    # The parser checks only the columns that a query needs, in the rows that its filters keep.
+    # Neither is pushed through a generator, so every query has every whole line checked.
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, line_breaks: bool = True
+) -> DataFrame:
+    """Read a CSV file or folder, failing on any header, field count or value that breaks `schema`.
+
+    Values may hold line breaks, which makes each file the work of one task. That suits the many
+    files of `write_csv`. Pass `line_breaks=False` for large deliveries with one record to a line:
+    they are then split among tasks. Lines may end in either convention.
+    """
+    return _strictly(spark.read, path, schema, line_breaks)
+
+
+def stream_csv(spark: SparkSession, path: str, schema: StructType, files_per_batch: int) -> DataFrame:
+    """The CSV files that arrive in an input table's folder, as strictly as by `read_csv`."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return _strictly(reader, path, schema, inputs_may_break_lines(spark))
+
+
+def inputs_may_break_lines(spark: SparkSession) -> bool:
+    """True unless the session promises one record to a line."""
+    return spark.conf.get(SINGLE_LINES_SETTING, "false").lower() != "true"

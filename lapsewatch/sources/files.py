@@ -1,14 +1,14 @@
 """Small control files and folder listings, through the session's Hadoop file systems."""
 
+import hashlib
 import json
 import re
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-# The entries of a table's or model's folder, and how many of a large folder's are looked at.
+# The entries of a table's or model's folder.
 _WRITTEN_BY_SPARK = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*|metadata|stages")
-_ENTRIES_CHECKED = 1_000
 
 
 def child(folder: str, *names: str) -> str:
@@ -33,12 +33,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at `path`."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isDirectory(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if it does not exist."""
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    # The listing crosses to Python as one string, since a call per entry is slow in a large folder.
+    jvm = spark._jvm
+    paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    entries = listing.split(f",{child(file_system.makeQualified(location).toString(), '')}")
+    return sorted(entry.rpartition("/")[2] for entry in entries if entry)
 
 
 def replaceable(spark: SparkSession, path: str) -> str:
@@ -46,15 +57,9 @@ def replaceable(spark: SparkSession, path: str) -> str:
 
     A mistaken output folder then cannot cost anyone a folder of their own named `test` or `scores`.
     """
-    file_system, location = _resolve(spark, path)
-    if file_system.exists(location):
-        listing = file_system.listStatusIterator(location)
-        for _ in range(_ENTRIES_CHECKED):
-            if not listing.hasNext():
-                break
-            name = listing.next().getPath().getName()
-            if not _WRITTEN_BY_SPARK.fullmatch(name):
-                raise FileExistsError(f"Not replacing {path}: no job wrote its entry {name!r}")
+    for name in list_names(spark, path):
+        if not _WRITTEN_BY_SPARK.fullmatch(name):
+            raise FileExistsError(f"Not replacing {path}: no job wrote its entry {name!r}")
     return path
 
 
@@ -64,19 +69,24 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def fingerprint(spark: SparkSession, path: str) -> list[int] | None:
-    """Figures that change when files below `path` are added, cut short or written anew.
+def fingerprint(spark: SparkSession, path: str) -> str | None:
+    """A digest of the name, size and time of writing of every file at or below `path`.
 
-    They are the number of files, their bytes and the time at which the first was written, so no
-    data is read. A missing path has no fingerprint.
+    No data is read. A missing path has no fingerprint.
     """
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return None
-    content = file_system.getContentSummary(location)
-    listing = file_system.listFiles(location, True)
-    written_at = listing.next().getModificationTime() if listing.hasNext() else 0
-    return [content.getFileCount(), content.getLength(), written_at]
+    # A sum of the files' digests does not depend on the order of the listing.
+    combined, folders = 0, [location]
+    while folders:
+        for entry in file_system.listStatus(folders.pop()):
+            if entry.isDirectory():
+                folders.append(entry.getPath())
+            else:
+                facts = f"{entry.getPath().getName()} {entry.getLen()} {entry.getModificationTime()}"
+                combined += int.from_bytes(hashlib.sha256(facts.encode()).digest()[:16])
+    return f"{combined:x}"
 
 
 def write_json(spark: SparkSession, path: str, document: dict) -> None:

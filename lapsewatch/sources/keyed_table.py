@@ -1,10 +1,11 @@
 """Upserts on plain Parquet, for jobs that change a few keys of a large stored table."""
 
+import operator
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, field
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -20,6 +21,9 @@ _OUTDATED = "_outdated"
 # The snapshot is rewritten only once the changes have grown to this share of its bytes.
 _REWRITE_SHARE = 0.25
 
+# The keys asked of an ordered table reach its file scans as at most this many ranges.
+_KEY_RANGES = 16
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -27,6 +31,7 @@ class _Version:
 
     layers: list[int]
     schema: StructType
+    origin: dict = field(default_factory=dict)
 
 
 class KeyedTable:
@@ -38,29 +43,45 @@ class KeyedTable:
     Beyond `max_layers` of them it folds them into one, or into a new snapshot if they have become
     large, which bounds the cost of a read.
 
+    An `ordered` table keeps its snapshots sorted by key, so that reading a few keys skips the rest.
     Keys must not be null and may have several rows. A table has one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, max_layers: int = 16) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, key: str, max_layers: int = 16, ordered: bool = False
+    ) -> None:
         self.spark = spark
         self.path = path
         self.key = key
         self.max_layers = max_layers
+        self.ordered = ordered
 
     def exists(self) -> bool:
         """Whether any version has been committed."""
         return self._latest() is not None
 
+    def version(self) -> int:
+        """The number of the current version."""
+        return self._require().layers[-1]
+
+    def origin(self) -> dict:
+        """What the writer of the current version said it was made from; empty without one."""
+        current = self._latest()
+        return current.origin if current else {}
+
     def create(self, rows: DataFrame) -> None:
         """Store the first version, unless the table already exists."""
         if not self.exists():
             self.replace(rows, 0)
 
-    def replace(self, rows: DataFrame, version: int) -> None:
-        """Make `rows` the whole table."""
-        self._commit(rows, _Version([version], rows.schema))
+    def replace(self, rows: DataFrame, version: int | None = None, origin: dict | None = None) -> None:
+        """Make `rows` the whole table, by default as its next version."""
+        if version is None:
+            version = self.version() + 1 if self.exists() else 0
+        laid_out = rows.orderBy(self.key) if self.ordered else rows
+        self._commit(laid_out, _Version([version], rows.schema, origin or {}))
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, version: int | None = None, origin: dict | None = None) -> None:
         """Replace the stored rows of each key in `rows` by its rows that are not `DELETED`."""
         earlier = self._require(before=version)
         version = earlier.layers[-1] + 1 if version is None else version
@@ -69,13 +90,14 @@ class KeyedTable:
         rows = rows.select(*earlier.schema.names, DELETED)
 
         snapshot, *layers = earlier.layers
+        made_of = partial(_Version, schema=earlier.schema, origin=origin or {})
         if len(layers) < self.max_layers:
-            self._commit(rows, _Version([snapshot, *layers, version], earlier.schema))
+            self._commit(rows, made_of([snapshot, *layers, version]))
         elif self._bytes(layers) < _REWRITE_SHARE * self._bytes([snapshot]):
             folded = self._stacked([*self._changes(earlier), rows]).where(~F.col(_OUTDATED))
-            self._commit(folded.drop(_OUTDATED), _Version([snapshot, version], earlier.schema))
+            self._commit(folded.drop(_OUTDATED), made_of([snapshot, version]))
         else:
-            self.replace(self._merged(self.read(before=version), [rows]), version)
+            self.replace(self._merged(self.read(before=version), [rows]), version, origin)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those the table held just before the version `before`.
@@ -86,6 +108,8 @@ class KeyedTable:
         parts = [self._rows(current.layers[0], current.schema), *self._changes(current)]
         if keys is not None:
             wanted = keys.select(self.key)
+            if self.ordered:
+                parts[0] = parts[0].where(self._within_ranges(wanted))
             parts = [part.join(wanted, self.key, "left_semi")[part.columns] for part in parts]
         return self._merged(parts[0], parts[1:])
 
@@ -96,6 +120,12 @@ class KeyedTable:
         needed = {*current.layers, *(self._latest(before=newest) or current).layers}
         return [self._folder(old) for old in self._numbers() if old < newest and old not in needed]
 
+    def _within_ranges(self, keys: DataFrame) -> Column:
+        ranged = keys.repartitionByRange(_KEY_RANGES, self.key).groupBy(F.spark_partition_id())
+        ends = ranged.agg(F.min(self.key).alias("low"), F.max(self.key).alias("high")).collect()
+        tests = (F.col(self.key).between(row.low, row.high) for row in ends)
+        return reduce(operator.or_, tests, F.lit(False))
+
     def _stacked(self, changes: Sequence[DataFrame]) -> DataFrame:
         """The rows of all layers, marked as outdated where a later layer has their key."""
         if len(changes) == 1:
@@ -131,7 +161,7 @@ class KeyedTable:
 
     def _committed(self, number: int) -> _Version | None:
         marker = read_json(self.spark, child(self._folder(number), _MARKER))
-        return _Version(marker["layers"], StructType.fromJson(marker["schema"])) if marker else None
+        return _Version(**marker | {"schema": StructType.fromJson(marker["schema"])}) if marker else None
 
     def _latest(self, before: int | None = None) -> _Version | None:
         numbers = [number for number in self._numbers() if before is None or number < before]
@@ -147,5 +177,5 @@ class KeyedTable:
         number = version.layers[-1]
         if not self._committed(number):
             write_table(rows, self._folder(number))
-            marker = {"layers": version.layers, "schema": version.schema.jsonValue()}
+            marker = vars(version) | {"schema": version.schema.jsonValue()}
             write_json(self.spark, child(self._folder(number), _MARKER), marker)

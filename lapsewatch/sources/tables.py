@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lapsewatch.sources.csv_folders import read_csv
+from lapsewatch.sources.csv_folders import inputs_may_break_lines, read_csv
 from lapsewatch.sources.files import child, exists, list_names, replaceable
 from lapsewatch.sources.schemas import INPUT_TABLES
 
@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
     path = table_path(spark, input_dir, name)
     if path.endswith(".csv"):
-        return read_csv(spark, path, INPUT_TABLES[name], line_breaks=False)
+        return read_csv(spark, path, INPUT_TABLES[name], inputs_may_break_lines(spark))
     return spark.read.schema(INPUT_TABLES[name]).parquet(path)
 
 
@@ -46,6 +46,11 @@ def register_tables(spark: SparkSession, input_dir: str, *names: str) -> None:
         read_table(spark, input_dir, name).createOrReplaceTempView(name)
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a job has finished writing a table at `path`."""
+    return exists(spark, child(path, "_SUCCESS"))
+
+
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet table that a job wrote; empty if it has not been written yet."""
     if not exists(spark, path):

@@ -1,5 +1,6 @@
 """CSV folders, partitioned and keyed tables, and the shared folder."""
 
+import os
 import random
 from datetime import date
 from pathlib import Path
@@ -8,13 +9,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from lapsewatch.plans import measures, measures_sql
 from lapsewatch.session import session_settings
-from lapsewatch.sources.csv_folders import read_csv, write_csv
+from lapsewatch.sources.csv_folders import SINGLE_LINES_SETTING, read_csv, write_csv
+from lapsewatch.sources.files import fingerprint
 from lapsewatch.sources.keyed_table import DELETED, KeyedTable
-from lapsewatch.sources.schemas import DATE, DOUBLE, INT, PATIENTS, TEXT, schema
+from lapsewatch.sources.schemas import DATE, DOUBLE, INT, PATIENTS, REFILLS, TEXT, schema
 from lapsewatch.sources.tables import read_table, replace_partitions, small_table, write_table
 from lapsewatch.sources.workspace import CHECKPOINT_SETTING, output_folder, shared_folder
-from tests.helpers import assert_rows, files_below, tuples
+from tests.helpers import assert_matches_sql, assert_rows, files_below, tuples
 
 HEADER = ",".join(PATIENTS.names)
 
@@ -53,6 +56,40 @@ def test_a_csv_that_breaks_its_schema_is_refused(spark, tmp_path, content, compl
         read_csv(spark, str(tmp_path), PATIENTS, line_breaks).collect()
 
 
+# These lines are deliberately broken, in a column or on a date that the report does not need.
+@pytest.mark.parametrize("single_lines", ["false", "true"])
+@pytest.mark.parametrize(
+    "ending", ["2023-12-01,3", "2023-12-01,30,0,0,0,0", "2020-01-01,3", "2023-12-01,30,0,x,0"]
+)
+def test_a_report_that_reads_few_columns_refuses_a_broken_line(spark, tmp_path, ending, single_lines):
+    (tmp_path / "refills.csv").write_text(f"{','.join(REFILLS.names)}\nRF2,RX2,P2,statin,{ending}\n")
+    with session_settings(spark, {SINGLE_LINES_SETTING: single_lines}):
+        with pytest.raises(Exception, match="MALFORMED_RECORD"):
+            measures.mpr_clipped(spark, str(tmp_path)).collect()
+
+
+def test_csv_input_with_line_breaks_gives_what_parquet_does(spark, odd_dir, tmp_path):
+    write_csv(read_table(spark, odd_dir, "refills"), str(tmp_path / "refills.csv"))
+    for job, sql in [
+        (measures.regimen_complexity, measures_sql.REGIMEN_COMPLEXITY),
+        (measures.pdc_dispensed, measures_sql.DISPENSED_PDC),
+        (measures.pdc_clipped, measures_sql.CLIPPED_PDC),
+    ]:
+        assert_matches_sql(job(spark, str(tmp_path)), odd_dir, sql)
+
+
+def test_a_fingerprint_notices_any_file_that_is_written_anew(spark, tmp_path):
+    files = [tmp_path / "a", tmp_path / "b", tmp_path / "inner" / "c"]
+    files[-1].parent.mkdir()
+    for file in files:
+        file.write_text("same size")
+    seen = {fingerprint(spark, str(tmp_path)) for _ in range(2)}
+    for file in files:
+        os.utime(file, (1, 1))
+        seen.add(fingerprint(spark, str(tmp_path)))
+    assert len(seen) == 4
+
+
 def test_input_tables_may_be_csv_files_with_windows_line_ends(spark, tmp_path):
     (tmp_path / "patients.csv").write_bytes(f"{HEADER}\r\nP1,40,,1\r\n".encode())
     assert tuples(read_table(spark, str(tmp_path), "patients")) == [("P1", 40, None, 1)]
@@ -62,6 +99,8 @@ def test_input_tables_may_be_csv_files_with_windows_line_ends(spark, tmp_path):
 
 @pytest.mark.parametrize("write", [write_csv, write_table])
 def test_a_folder_that_no_job_wrote_is_not_replaced(spark, tmp_path, write):
+    for number in range(5_000):
+        (tmp_path / f"_{number}").touch()
     (tmp_path / "notes.txt").write_text("mine")
     with pytest.raises(FileExistsError, match="notes.txt"):
         write(spark.range(1), str(tmp_path))
@@ -122,6 +161,15 @@ class TestKeyedTable:
         assert_rows(table.read(keys=rows(("1", 0), ("2", 0))), [("2", 21)])
         assert table.read().count() == 20_000
 
+    def test_a_few_keys_of_an_ordered_table_are_read_without_the_rest(self, spark, rows, tmp_path):
+        table = KeyedTable(spark, str(tmp_path), "key", ordered=True)
+        table.create(spark.range(1_000_000).selectExpr("string(id) AS key", "int(id) AS value"))
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            found = table.read(keys=rows(("17", 0), ("900000", 0)))
+            assert sorted(found.collect()) == [("17", 17), ("900000", 900_000)]
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert 2 <= scan.metrics().apply("numOutputRows").value() <= 40_000
+
     def test_a_version_is_written_only_once(self, stored, rows):
         stored.upsert(rows(("b", 7)), version=1)
         stored.upsert(rows(("b", 8)), version=1)

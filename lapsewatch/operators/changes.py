@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +24,9 @@ def is_applicable() -> Column:
 
 @dataclass(frozen=True)
 class ChangeLog:
-    """The layout of a log of whole-row changes: its id column, and the table's, key first."""
+    """The layout of a log of whole-row changes: its name, its id column, and the rows', key first."""
 
+    table: str
     id_column: str
     columns: tuple[str, ...]
 
@@ -47,9 +47,15 @@ class ChangeLog:
             .groupBy(self.key)
             .agg(F.max(ranked).alias("winner"))
             .select(self.key, "winner.*")
-            .select(*self.columns, self.id_column, DELETED)
+            .select(*self.columns, "changed_at", self.id_column, DELETED)
         )
 
+    def newer(self, winners: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The `winners` that also beat the `earlier` winner for their key, or have none to beat."""
+        rank = F.struct("changed_at", self.id_column)
+        compared = winners.join(earlier.select(self.key, rank.alias("to_beat")), self.key, "left")
+        return compared.where(F.coalesce(rank > F.col("to_beat"), F.lit(True))).drop("to_beat")
+
     def applied(self, rows: DataFrame, winners: DataFrame) -> DataFrame:
         """Rows with distinct keys after the winning changes, in the same columns."""
         untouched = rows.join(winners, self.key, "left_anti")
@@ -67,37 +73,39 @@ class ChangeLog:
         return counts.first().asDict()
 
 
-REFILL_CHANGES = ChangeLog("change_id", tuple(REFILLS.names))
-PATIENT_UPDATES = ChangeLog("update_id", tuple(PATIENTS.names))
+REFILL_CHANGES = ChangeLog("refill_changes", "change_id", tuple(REFILLS.names))
+PATIENT_UPDATES = ChangeLog("patient_updates", "update_id", tuple(PATIENTS.names))
+
+
+def touched_patients(
+    fills: DataFrame, fill_winners: DataFrame, patient_winners: DataFrame
+) -> DataFrame:
+    """The patients who are updated, own one of `fills` that changes, or gain a fill."""
+    ownership = fills.select("refill_id", "patient_id")
+    owners = join_summary(ownership, fill_winners.select("refill_id"), ["refill_id"], "left_semi")
+    gainers = fill_winners.where(~F.col(DELETED))
+    updated, owners, gainers = (rows.select("patient_id") for rows in (patient_winners, owners, gainers))
+    return updated.union(owners).union(gainers).distinct()
 
 
 def changed_features(
     patients: DataFrame,
     fills: DataFrame,
-    changes: DataFrame,
-    updates: DataFrame,
+    fill_winners: DataFrame,
+    patient_winners: DataFrame,
     as_of: date,
-    refreshed_before: DataFrame | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """The upserts and deletes that take a feature table past the refill changes and cohort updates.
+    """The upserts and deletes that take a feature table past stored winning changes and updates.
 
-    A patient is `refreshed` if they are updated, own a stored fill that changes, or gain a fill.
-    Only their fills are aggregated, and those of the patients `refreshed_before`, from whom a newer
-    change may have taken a fill away again.
+    The `touched_patients` are `refreshed`, and only their fills are aggregated. If the table has
+    seen some of the changes already, `only` names the distinct patients to recompute instead.
     """
-    fill_winners = checkpointed(REFILL_CHANGES.winners(changes))
-    patient_winners = checkpointed(PATIENT_UPDATES.winners(updates))
-    ownership = fills.select("refill_id", "patient_id")
-    owners = join_summary(ownership, fill_winners.select("refill_id"), ["refill_id"], "left_semi")
-    touched = [(patient_winners, True), (owners, True), (fill_winners.where(~F.col(DELETED)), True)]
-    if refreshed_before is not None:
-        touched.append((refreshed_before, False))
-    named = (rows.select("patient_id", F.lit(flag).alias("refreshed")) for rows, flag in touched)
-    affected = checkpointed(
-        reduce(DataFrame.union, named)
-        .groupBy("patient_id")
-        .agg(F.max("refreshed").alias("refreshed"))
-    )
+    affected = touched_patients(fills, fill_winners, patient_winners)
+    affected = affected.withColumn("refreshed", F.lit(True))
+    if only is not None:
+        affected = only.join(affected, "patient_id", "left").fillna(False)
+    affected = checkpointed(affected)
 
     their_fills = distinct_fills(join_summary(fills, affected, ["patient_id"], "left_semi"))
     cohort = PATIENT_UPDATES.applied(patients, patient_winners)
@@ -107,8 +115,8 @@ def changed_features(
         as_of,
     )
     staying = recomputed.join(affected, "patient_id").withColumn(DELETED, F.lit(False))
-    departed = patient_winners.where(DELETED).select("patient_id", DELETED)
-    return staying.unionByName(departed, allowMissingColumns=True)
+    departed = patient_winners.where(DELETED).join(affected, "patient_id", "left_semi")
+    return staying.unionByName(departed["patient_id", DELETED], allowMissingColumns=True)
 
 
 def flipped_labels(

@@ -1,8 +1,9 @@
 """Keeping the stored fills, cohort and features current as changes come in.
 
-Each job seeds its table from the input on its first run and afterwards writes only the changed
-keys. A stop leaves the earlier version whole, and a rerun finishes the work. The change tables are
-taken to hold every change since the input tables were cut.
+A change table may hold the whole log or only a new delivery, in any order. Its winners first go into
+a ledger, which keeps the newest change to every key, deletes too. Each stored table then catches up
+with the ledger by writing only the keys that changed, and is seeded anew if its input table has. A
+stop leaves the earlier version whole, a rerun finishes the work, and a needless one adds no version.
 """
 
 import logging
@@ -19,35 +20,73 @@ from lapsewatch.operators.changes import (
     changed_features,
     flipped_labels,
     is_applicable,
+    touched_patients,
 )
 from lapsewatch.operators.features import feature_table
 from lapsewatch.operators.validation import distinct_fills
 from lapsewatch.session import cached, side_by_side
-from lapsewatch.sources.files import child, write_json
-from lapsewatch.sources.keyed_table import KeyedTable
-from lapsewatch.sources.tables import read_tables, write_table
+from lapsewatch.sources.files import child, fingerprint, write_json
+from lapsewatch.sources.keyed_table import DELETED, KeyedTable
+from lapsewatch.sources.tables import append_new, read_table, read_tables, table_path
 from lapsewatch.sources.workspace import output_folder
 from lapsewatch.study import STUDY_END
 
 log = logging.getLogger(__name__)
 
+_NO_DELIVERY = -1
+
+
+class _Ledger:
+    """The winning change to each key over all deliveries so far, and the delivery that brought it."""
+
+    def __init__(self, spark: SparkSession, input_dir: str, folder: str, layout: ChangeLog) -> None:
+        """Record the input folder's changes that are newer than the ledger's own."""
+        self._table = table = KeyedTable(spark, child(folder, "ledgers", layout.table), layout.key)
+        winners = layout.winners(read_table(spark, input_dir, layout.table))
+        winners = winners.withColumnRenamed(DELETED, "is_delete")
+        if not table.exists():
+            table.create(winners.withColumn("delivery", F.lit(0)))
+        else:
+            with cached(layout.newer(winners, table.read())) as newer:
+                if newer.count():
+                    table.upsert(newer.withColumn("delivery", F.lit(table.version() + 1)))
+        self.delivery = table.version()
+
+    def winners(self, after: int = _NO_DELIVERY, until: int | None = None) -> DataFrame:
+        """The changes that were winning at the delivery `until` and came later than `after`."""
+        rows = self._table.read(before=(self.delivery if until is None else until) + 1)
+        return rows.where(F.col("delivery") > after).withColumnRenamed("is_delete", DELETED)
+
+
+def _fingerprints(spark: SparkSession, input_dir: str, *names: str) -> list:
+    return [fingerprint(spark, table_path(spark, input_dir, name)) for name in names]
+
 
 def _merge(
-    folder: str, name: str, seed_rows: DataFrame, changes: DataFrame, layout: ChangeLog
+    spark: SparkSession, input_dir: str, folder: str, base: str, rows: DataFrame, layout: ChangeLog
 ) -> DataFrame:
-    """Apply a change log to the stored table `name`, which keeps each row's winning change id."""
-    spark = changes.sparkSession
+    """Bring the stored copy of the input table `base` up to date. It keeps each row's change id."""
+    name, inputs = f"current_{base}", _fingerprints(spark, input_dir, base)
     table = KeyedTable(spark, child(folder, name), layout.key)
-    side_by_side(
+
+    def seed() -> None:
+        if table.origin().get("inputs") != inputs:
+            untouched = rows.withColumn(layout.id_column, F.lit(None).cast("long"))
+            table.replace(untouched, origin={"inputs": inputs, "delivery": _NO_DELIVERY})
+
+    unusable = read_table(spark, input_dir, layout.table).where(~is_applicable())
+    ledger, *_ = side_by_side(
         spark,
-        partial(table.create, seed_rows.withColumn(layout.id_column, F.lit(None).cast("long"))),
-        partial(write_table, changes.where(~is_applicable()), child(folder, "quarantine", name)),
+        partial(_Ledger, spark, input_dir, folder, layout),
+        seed,
+        partial(append_new, unusable, child(folder, "quarantine", name), [layout.id_column]),
     )
-    with cached(layout.winners(changes)) as winners:
+    if (applied := table.origin()["delivery"]) < ledger.delivery:
+        winners = ledger.winners(after=applied)
         effects = layout.effects(table.read(), winners)
-        table.upsert(winners)
-    log.info("Merged changes into %s: %s", name, effects)
-    write_json(spark, child(folder, "reports", f"{name}_merge.json"), effects)
+        write_json(spark, child(folder, "reports", f"{name}_merge.json"), effects)
+        table.upsert(winners, origin={"inputs": inputs, "delivery": ledger.delivery})
+        log.info("Merged changes into %s: %s", name, effects)
     return table.read()
 
 
@@ -56,9 +95,8 @@ def merge_refill_changes(
 ) -> DataFrame:
     """Merge late fills, corrections and reversals into the stored refills table."""
     folder = output_folder(spark, output_dir, "merge_refill_changes")
-    fills, changes = read_tables(spark, input_dir, "refills", "refill_changes")
-    merged = _merge(folder, "current_refills", distinct_fills(fills), changes, REFILL_CHANGES)
-    return merged.drop("change_id")
+    fills = distinct_fills(read_table(spark, input_dir, "refills"))
+    return _merge(spark, input_dir, folder, "refills", fills, REFILL_CHANGES).drop("change_id")
 
 
 def upsert_patients(
@@ -66,8 +104,8 @@ def upsert_patients(
 ) -> DataFrame:
     """Apply enrolments, edits and departures to the stored cohort."""
     folder = output_folder(spark, output_dir, "upsert_patients")
-    patients, updates = read_tables(spark, input_dir, "patients", "patient_updates")
-    merged = _merge(folder, "current_patients", patients, updates, PATIENT_UPDATES)
+    patients = read_table(spark, input_dir, "patients")
+    merged = _merge(spark, input_dir, folder, "patients", patients, PATIENT_UPDATES)
     return merged.withColumnRenamed("update_id", "last_update_id")
 
 
@@ -76,22 +114,32 @@ def refresh_feature_table(
 ) -> DataFrame:
     """Bring the stored features up to date, recomputing only the patients that changes touch."""
     folder = output_folder(spark, output_dir, "refresh_feature_table")
-    patients, delivered, changes, updates = read_tables(
-        spark, input_dir, "patients", "refills", "refill_changes", "patient_updates"
-    )
+    patients, delivered = read_tables(spark, input_dir, "patients", "refills")
+    inputs = _fingerprints(spark, input_dir, "patients", "refills")
     table = KeyedTable(spark, child(folder, "current_features", str(as_of)), "patient_id")
-    is_new = not table.exists()
+    none_yet = [_NO_DELIVERY] * 2
 
-    def seed_table() -> None:
-        first = feature_table(patients, distinct_fills(delivered), as_of)
-        table.create(first.withColumn("refreshed", F.lit(False)))
+    def seed() -> None:
+        if table.origin().get("inputs") != inputs:
+            first = feature_table(patients, distinct_fills(delivered), as_of)
+            origin = {"inputs": inputs, "deliveries": none_yet}
+            table.replace(first.withColumn("refreshed", F.lit(False)), origin=origin)
 
-    def changed_rows() -> DataFrame:
-        earlier = None if is_new else table.read().where("refreshed")
-        return changed_features(patients, delivered, changes, updates, as_of, earlier)
-
-    _, rows = side_by_side(spark, seed_table, changed_rows)
-    table.upsert(rows)
+    changes, updates, _ = side_by_side(
+        spark,
+        partial(_Ledger, spark, input_dir, folder, REFILL_CHANGES),
+        partial(_Ledger, spark, input_dir, folder, PATIENT_UPDATES),
+        seed,
+    )
+    applied, latest = table.origin()["deliveries"], [changes.delivery, updates.delivery]
+    if applied != latest:
+        only = None
+        if applied != none_yet:
+            # A new change may also take a fill from the patient to whom an earlier one gave it.
+            earlier = delivered.unionByName(changes.winners(until=applied[0])[delivered.columns])
+            only = touched_patients(earlier, changes.winners(applied[0]), updates.winners(applied[1]))
+        rows = changed_features(patients, delivered, changes.winners(), updates.winners(), as_of, only)
+        table.upsert(rows, origin={"inputs": inputs, "deliveries": latest})
     return table.read()
 
 

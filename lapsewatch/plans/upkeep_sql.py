@@ -3,7 +3,7 @@
 from lapsewatch.plans.features_sql import features_of
 from lapsewatch.plans.shared_sql import cohort_days
 
-_WINNING_CHANGES = """(
+WINNING_CHANGES = """(
     FROM refill_changes
     WHERE change_type IN ('upsert', 'delete')
     QUALIFY row_number() OVER (PARTITION BY refill_id ORDER BY changed_at DESC, change_id DESC) = 1
@@ -16,10 +16,10 @@ _WINNING_UPDATES = """(
 )"""
 
 MERGED_REFILLS = f"""
-SELECT DISTINCT * FROM refills ANTI JOIN {_WINNING_CHANGES} USING (refill_id)
+SELECT DISTINCT * FROM refills ANTI JOIN {WINNING_CHANGES} USING (refill_id)
 UNION ALL
 SELECT * EXCLUDE (change_id, changed_at, change_type)
-FROM {_WINNING_CHANGES}
+FROM {WINNING_CHANGES}
 WHERE change_type = 'upsert'
 """
 
@@ -35,8 +35,8 @@ WHERE change_type = 'upsert'
 REFRESHED_FEATURES = f"""
 WITH new_fills AS ({MERGED_REFILLS}), new_cohort AS ({UPDATED_PATIENTS}), touched AS (
     SELECT patient_id FROM {_WINNING_UPDATES}
-    UNION SELECT patient_id FROM refills SEMI JOIN {_WINNING_CHANGES} USING (refill_id)
-    UNION SELECT patient_id FROM {_WINNING_CHANGES} WHERE change_type = 'upsert'
+    UNION SELECT patient_id FROM refills SEMI JOIN {WINNING_CHANGES} USING (refill_id)
+    UNION SELECT patient_id FROM {WINNING_CHANGES} WHERE change_type = 'upsert'
 )
 SELECT *, coalesce(patient_id IN (FROM touched), false) AS refreshed
 FROM ({features_of("new_cohort", "new_fills")})

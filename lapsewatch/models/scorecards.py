@@ -1,136 +1,101 @@
-"""Hand-set linear risk models, read from a table and turned into SQL expressions.
+"""Hand-set linear risk models, applied as data: one join, however many cards and terms there are."""
 
-Scoring is then plain arithmetic on each feature row: no join and no shuffle.
-"""
-
-import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.numbers import is_flagged, or_zero, sigmoid
-from lapsewatch.functions.rows import stacked
+from lapsewatch.functions.numbers import is_flagged, sigmoid
+from lapsewatch.operators.joins import broadcast_limit
+from lapsewatch.operators.skew import shuffle_partitions
 from lapsewatch.study import MODEL_INPUTS
 
-# More scorecards than this are applied in several projections, which keeps generated code small.
-_CARDS_PER_PROJECTION = 32
-_MAX_PARAMETERS = 100_000
-
-
-def _double(number: float) -> str:
-    """A SQL literal with exactly the number's value, infinities included."""
-    return f"DOUBLE('{float(number)!r}')"
+# What a card's row takes in memory besides its name, and what each usable term adds at most.
+_CARD_BYTES, _TERM_BYTES = 64, 56
 
 
-@dataclass(frozen=True)
-class Term:
-    """One standardised model input and its weight in the log-odds."""
+def _usable_terms() -> Column:
+    """A card's complete terms of known inputs, which they name by place. A spread of 0 becomes 1."""
+    inputs = F.lit(list(MODEL_INPUTS))
 
-    feature: str
-    center: float
-    spread: float
-    weight: float
+    def is_usable(term: Column) -> Column:
+        numbers = F.array(term["center"], term["spread"], term["weight"])
+        known = F.forall(numbers, lambda number: number.isNotNull() & ~F.isnan(number))
+        return term["feature"].isin(*MODEL_INPUTS) & known
 
-    def __post_init__(self) -> None:
-        if self.feature not in MODEL_INPUTS:
-            raise ValueError(f"{self.feature!r} is not a model input")
-
-    @property
-    def contribution(self) -> str:
-        """SQL for what the term adds to a patient's log-odds. A spread of 0 counts as 1."""
-        center, spread, weight = map(_double, (self.center, self.spread or 1.0, self.weight))
-        return f"({weight} * ({self.feature} - {center}) / {spread})"
-
-
-@dataclass(frozen=True)
-class Scorecard:
-    """A named linear model over the model inputs."""
+    def prepared(term: Column) -> Column:
+        return F.struct(
+            (F.array_position(inputs, term["feature"]) - 1).cast("int").alias("input_no"),
+            term["center"].alias("center"),
+            F.when(term["spread"] == 0, 1.0).otherwise(term["spread"]).alias("spread"),
+            term["weight"].alias("weight"),
+        )
 
-    name: str
-    intercept: float
-    terms: tuple[Term, ...]
+    return F.transform(F.filter("terms", is_usable), prepared)
 
-    def log_odds(self) -> Column:
-        """The intercept plus all terms; 0 if infinite terms cancel."""
-        contributions = " + ".join(["0", *(term.contribution for term in self.terms)])
-        return F.expr(f"nanvl({_double(self.intercept)} + ({contributions}), 0)")
 
+class Scorecards:
+    """The models of a scorecards table. Incomplete terms and unknown inputs add nothing.
 
-def _is_usable(term: Row | None) -> bool:
-    if term is None or term.feature not in MODEL_INPUTS:
-        return False
-    numbers = (term.center, term.spread, term.weight)
-    return all(number is not None and not math.isnan(number) for number in numbers)
+    The table is measured once. It is broadcast if it fits, and otherwise copied to each of the
+    groups into which the patients are dealt. `version` changes whenever any card does.
+    """
 
+    def __init__(self, table: DataFrame) -> None:
+        self._cards = table.select("scorecard", "intercept", _usable_terms().alias("terms"))
+        size = F.octet_length("scorecard") + _CARD_BYTES + _TERM_BYTES * F.size("terms").cast("long")
+        n_bytes, self.version = self._cards.agg(F.sum(size), F.bit_xor(F.xxhash64("*"))).first()
+        self._fits = (n_bytes or 0) <= broadcast_limit(table.sparkSession)
+
+    def _contributions(self, features: DataFrame, *keep: str) -> DataFrame:
+        """A row per patient and card, with what each term `adds` and the resulting `log_odds`."""
+        groups = 1 if self._fits else 4 * shuffle_partitions(features)
+        cards = self._cards.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+        patients = features.select(
+            "patient_id",
+            *keep,
+            F.array(*(F.col(name).cast("double") for name in MODEL_INPUTS)).alias("inputs"),
+            F.pmod(F.xxhash64("patient_id"), F.lit(groups)).cast("int").alias("group"),
+        )
 
-def load_scorecards(table: DataFrame) -> list[Scorecard]:
-    """The models in a scorecards table. Incomplete terms and unknown inputs add nothing.
+        def adds(term: Column) -> Column:
+            value = F.get("inputs", term["input_no"])
+            return term["weight"] * (value - term["center"]) / term["spread"]
 
-    The table holds model parameters and does not grow with patients or fills. Since they travel to
-    every task, their number is checked all the same.
-    """
-    parameters = table.agg(or_zero(F.sum(F.size("terms") + 1))).first()[0]
-    if parameters > _MAX_PARAMETERS:
-        raise ValueError(f"{parameters} scorecard terms are too many to apply at once")
-    return [
-        Scorecard(
-            row.scorecard,
-            row.intercept,
-            tuple(Term(**term.asDict()) for term in row.terms if _is_usable(term)),
+        summed = F.col("intercept") + F.aggregate("adds", F.lit(0.0), lambda a, b: a + b)
+        return (
+            patients.join(F.broadcast(cards) if self._fits else cards, "group")
+            .withColumn("adds", F.transform("terms", adds))
+            # Infinite terms that cancel leave even odds.
+            .withColumn("log_odds", F.nanvl(summed, F.lit(0.0)))
         )
-        for row in table.collect()
-    ]
-
-
-def _for_each_card(
-    features: DataFrame, cards: Sequence[Scorecard], value: Callable[[Scorecard], Column]
-) -> DataFrame:
-    """Every feature row once per scorecard, with the card's name and its `card_value`."""
-    if not cards:
-        blank = Scorecard("", 0.0, (Term(MODEL_INPUTS[0], 0.0, 1.0, 0.0),))
-        return _for_each_card(features.where(F.lit(False)), [blank], value)
-    parts = []
-    for first in range(0, len(cards), _CARDS_PER_PROJECTION):
-        some = cards[first : first + _CARDS_PER_PROJECTION]
-        lines = ({"scorecard": card.name, "card_value": value(card)} for card in some)
-        parts.append(features.select("*", stacked(lines)))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def apply_scorecards(features: DataFrame, cards: Sequence[Scorecard], *keep: str) -> DataFrame:
-    """One score and prediction per scorecard and patient, after the feature columns `keep`."""
-    return (
-        _for_each_card(features, cards, Scorecard.log_odds)
-        .select("scorecard", "patient_id", *keep, sigmoid(F.col("card_value")).alias("score"))
-        .withColumn("prediction", is_flagged().cast("int"))
-    )
-
-
-def strongest_terms(features: DataFrame, cards: Sequence[Scorecard], top: int = 3) -> DataFrame:
-    """For each patient that a scorecard flags, the `top` terms that raise the risk most."""
-
-    def ranked(card: Scorecard) -> Column:
-        terms = (
-            f"struct(-{term.contribution} AS relief, {place} AS place,"
-            f" '{term.feature}' AS feature, DOUBLE({term.feature}) AS feature_value)"
-            for place, term in enumerate(card.terms)
+
+    def scores(self, features: DataFrame, *keep: str) -> DataFrame:
+        """One score and prediction per scorecard and patient, after the feature columns `keep`."""
+        return (
+            self._contributions(features, *keep)
+            .select("scorecard", "patient_id", *keep, sigmoid(F.col("log_odds")).alias("score"))
+            .withColumn("prediction", is_flagged().cast("int"))
         )
-        strongest_first = F.expr(f"sort_array(array({', '.join(terms)}))")
-        return F.when(card.log_odds() > 0, F.slice(strongest_first, 1, top))
-
-    return (
-        _for_each_card(features, [card for card in cards if card.terms], ranked)
-        .select("scorecard", "patient_id", F.posexplode("card_value").alias("place", "term"))
-        .where(F.col("term.relief") < 0)
-        .select(
-            "scorecard",
-            "patient_id",
-            (F.col("place") + 1).alias("driver_no"),
-            "term.feature",
-            "term.feature_value",
-            (-F.col("term.relief")).alias("contribution"),
+
+    def strongest_terms(self, features: DataFrame, top: int = 3) -> DataFrame:
+        """For each patient that a scorecard flags, the `top` terms that raise the risk most."""
+
+        def entry(added: Column, place: Column) -> Column:
+            input_no = F.get("terms", place)["input_no"]
+            return F.struct((-added).alias("relief"), place.alias("place"), input_no.alias("input_no"))
+
+        strongest = F.slice(F.sort_array(F.transform("adds", entry)), 1, top)
+        flagged = F.when(F.col("log_odds") > 0, strongest)
+        input_no = F.col("term.input_no")
+        return (
+            self._contributions(features)
+            .select("scorecard", "patient_id", "inputs", F.posexplode(flagged).alias("nth", "term"))
+            .where(F.col("term.relief") < 0)
+            .select(
+                "scorecard",
+                "patient_id",
+                (F.col("nth") + 1).alias("driver_no"),
+                F.get(F.lit(list(MODEL_INPUTS)), input_no).alias("feature"),
+                F.get("inputs", input_no).alias("feature_value"),
+                (-F.col("term.relief")).alias("contribution"),
+            )
         )
-    )

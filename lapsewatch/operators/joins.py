@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.numbers import or_zero, total
@@ -45,12 +45,16 @@ def lookup(
     )
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The measured bytes up to which the session lets a table be sent to every executor."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES_SETTING, str(MAX_BROADCAST_BYTES)))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table of flat columns is small enough to send to every executor."""
-    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(MAX_BROADCAST_BYTES)))
     text = (or_zero(F.octet_length(name)) for name, kind in table.dtypes if kind == "string")
     row_bytes = total(text) + 8 * (len(table.columns) + 1)
-    return table.agg(or_zero(F.sum(row_bytes))).first()[0] <= limit
+    return table.agg(or_zero(F.sum(row_bytes))).first()[0] <= broadcast_limit(table.sparkSession)
 
 
 def join_summary(

@@ -5,10 +5,12 @@ import re
 import pytest
 
 from lapsewatch.operators.features import forecast_features
+from lapsewatch.operators.joins import MAX_BROADCAST_BYTES_SETTING
 from lapsewatch.plans import features, intake, measures, monitoring, population, risk, therapy
 from lapsewatch.session import session_settings
 from lapsewatch.sources.tables import read_tables
-from lapsewatch.study import STUDY_END
+from lapsewatch.study import MODEL_INPUTS, STUDY_END
+from tests.helpers import write_inputs
 
 FORBIDDEN = ("CartesianProduct", "NestedLoop", "Broadcast", "EvalPython", "SinglePartition")
 
@@ -28,7 +30,7 @@ SHUFFLE_BUDGETS = {
     measures.coverage_episodes: 3,
     monitoring.threshold_sweep: 4,
     population.rolling_pdc: 2,
-    risk.risk_drivers: 5,
+    risk.risk_drivers: 7,
     therapy.pdc_with_carryover: 3,
     therapy.concurrent_therapy: 4,
     therapy.class_switches: 2,
@@ -70,3 +72,25 @@ def test_the_label_reads_three_columns_and_pushes_its_filters_down(spark, tiny_d
 def test_the_calendar_is_expanded_after_its_last_shuffle(spark, tiny_dir, plan):
     text = plan(measures.coverage_days(spark, tiny_dir))
     assert text.index("explode(sequence") < text.index("Exchange")
+
+
+def scans_of_refills(text: str) -> int:
+    return sum("FileScan" in line and "refills.parquet" in line for line in text.splitlines())
+
+
+@pytest.mark.parametrize("n_cards", [1, 100])
+def test_more_scorecards_need_no_more_scans(spark, tmp_path, plan, n_cards):
+    cards = [(str(number), 0.0, [(name, 0.0, 1.0, 1.0) for name in MODEL_INPUTS]) for number in range(n_cards)]
+    inputs = write_inputs(tmp_path, scorecards=cards)
+    assert scans_of_refills(plan(risk.risk_drivers(spark, inputs))) == 2
+
+
+def test_scorecards_that_fit_a_broadcast_add_no_shuffle(spark, tiny_dir, plan):
+    with session_settings(spark, {MAX_BROADCAST_BYTES_SETTING: "100000"}):
+        assert plan(risk.risk_drivers(spark, tiny_dir)).count(" Exchange ") <= 5
+
+
+def test_the_audit_of_missing_values_scans_the_fills_once(spark, tiny_dir, plan):
+    text = plan(features.missing_value_audit(spark, tiny_dir))
+    assert scans_of_refills(text) == 1
+    assert "drug_class:string" not in text

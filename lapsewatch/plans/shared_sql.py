@@ -82,3 +82,17 @@ def distances_from_first(values: str) -> str:
         ON base.series = p.series AND base.period = p.base_period AND p.x >= base.value
     GROUP BY ALL
 )"""
+
+
+# Every run of 19 or more uncovered days after a covered one, in the observation period.
+LAPSES = f"""
+SELECT patient_id, day + 1 AS lapse_start,
+       lead(day, 1, DATE '2023-12-31') OVER (PARTITION BY patient_id ORDER BY day) - 1 AS lapse_end,
+       (lapse_end - day)::INT AS lapse_days, lapse_end = DATE '2023-12-30' AS ongoing
+FROM (
+    SELECT DISTINCT patient_id, day
+    FROM {days_within("2022-01-01", "2023-12-30")}
+    WHERE fill_date >= DATE '2022-01-01'
+)
+QUALIFY lapse_days >= 19
+"""

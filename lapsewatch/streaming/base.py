@@ -92,9 +92,9 @@ class StreamJob(ABC):
             query.stop()
         return self.result()
 
-    def table(self, name: str, key: str) -> KeyedTable:
+    def table(self, name: str, key: str, ordered: bool = False) -> KeyedTable:
         """One of the job's stored tables."""
-        return KeyedTable(self.spark, child(self.folder, name), key)
+        return KeyedTable(self.spark, child(self.folder, name), key, ordered=ordered)
 
     def _check_terms(self) -> None:
         path = child(self.folder, "terms.json")

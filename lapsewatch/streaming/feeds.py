@@ -6,45 +6,62 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.sources.files import child, fingerprint, read_json, replaceable, write_json
+from lapsewatch.sources.csv_folders import stream_csv
+from lapsewatch.sources.files import (
+    child,
+    fingerprint,
+    is_folder,
+    qualified,
+    read_json,
+    replaceable,
+    write_json,
+)
 from lapsewatch.sources.schemas import INPUT_TABLES
 from lapsewatch.sources.tables import read_table, table_path
 
-REPLAY_BATCHES = 3
+BATCHES = 3
 _MAX_FILES_PER_BATCH = 10_000
 
 FIRST_ARRIVAL = "_first_arrival"
 
 
 def open_feed(spark: SparkSession, path: str, table: str, files_per_batch: int) -> DataFrame:
-    """The Parquet files that arrive in the folder `path`, under the schema of the input `table`."""
+    """The files that arrive in the folder `path`, under the schema of the input `table`.
+
+    They are CSV if the folder's name ends in `.csv`, and otherwise Parquet.
+    """
+    if path.endswith(".csv"):
+        return stream_csv(spark, path, INPUT_TABLES[table], files_per_batch)
     reader = spark.readStream.schema(INPUT_TABLES[table])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def replay(
-    spark: SparkSession, input_dir: str, table: str, folder: str, batches: int = REPLAY_BATCHES
+def table_feed(
+    spark: SparkSession, input_dir: str, table: str, folder: str, batches: int = BATCHES
 ) -> DataFrame:
-    """A stored input table as a feed of at least `batches` batches, rows permitting.
+    """An input table as a feed that takes about `batches` batches for what it holds now.
 
-    A Parquet folder with enough files is read where it lies, and files added to it later are picked
-    up too. Any other table is first cut into files below `folder`, once and in its own row order.
+    A table that is a folder is live. It is read where it lies, however few files it starts with,
+    and files added later are picked up. A table that is one file is a recording. It is replayed
+    from parts cut into `folder`, once and in its own row order, and must not change afterwards.
     """
     path, rows = table_path(spark, input_dir, table), read_table(spark, input_dir, table)
-    files = len(rows.inputFiles())
-    marker = child(folder, f"{table}.json")
-    cut_from = read_json(spark, marker)
-    if cut_from or files < max(batches, 2) or not path.endswith(".parquet"):
-        source = {"fingerprint": fingerprint(spark, path)}
-        if cut_from and cut_from != source:
-            raise ValueError(f"{path} has changed since it was cut into {folder}; use a new folder")
-        path = child(folder, table)
-        if not cut_from:
+    is_live = is_folder(spark, path)
+    source = {"folder": qualified(spark, path)} if is_live else {"file": fingerprint(spark, path)}
+    marker, parts = child(folder, f"{table}.json"), child(folder, table)
+    earlier = read_json(spark, marker)
+    if earlier is None:
+        if not is_live:
             writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
-            writer.parquet(replaceable(spark, path), mode="overwrite")
-            write_json(spark, marker, source)
-        files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-    return open_feed(spark, path, table, min(max(files // batches, 1), _MAX_FILES_PER_BATCH))
+            writer.parquet(replaceable(spark, parts), mode="overwrite")
+        write_json(spark, marker, source)
+    elif earlier != source:
+        raise ValueError(f"The {table} table has changed since {folder} began; use a new folder")
+
+    if not is_live:
+        path, rows = parts, spark.read.schema(rows.schema).parquet(parts)
+    files_per_batch = min(max(len(rows.inputFiles()) // batches, 1), _MAX_FILES_PER_BATCH)
+    return open_feed(spark, path, table, files_per_batch)
 
 
 def tracked_groups(feed: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -59,9 +76,11 @@ def tracked_groups(feed: DataFrame, keys: Sequence[str], *aggregates: Column) ->
 
 
 def first_arrivals(feed: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, however late its copies come.
+    """Each row of a stream once, however late its copies come. Its first column is its id.
 
     Unlike `dropDuplicates`, an aggregate collapses copies before the shuffle, so a row that is
     resent millions of times does not swamp the task that holds its state.
     """
-    return tracked_groups(feed, feed.columns).where(FIRST_ARRIVAL).drop(FIRST_ARRIVAL)
+    row_id, *others = feed.columns
+    once = tracked_groups(feed, [row_id], *(F.first(name).alias(name) for name in others))
+    return once.where(FIRST_ARRIVAL).drop(FIRST_ARRIVAL)

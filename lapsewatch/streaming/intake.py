@@ -29,6 +29,8 @@ _INGESTED_CLAIMS = schema(
     status=TEXT,
 )
 
+_COUNTED = ["refill_id", "patient_id", "days_supply"]
+
 
 class ClaimIngest(StreamJob):
     """Append each claim once, with its prescription, to the accepted claims or to a quarantine."""
@@ -73,7 +75,8 @@ class RefillChanges(StreamJob):
 
     The state holds each fill's winning change, deletes too, so an older change that comes late
     undoes nothing. A patient's totals are never recomputed: what a changed fill had added is taken
-    back, and what it adds now is put in.
+    back, and what it adds now is put in. For that, the fills inside the window are also kept in a
+    narrow table sorted by id, of which a batch reads only the ranges that it changes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fills: DataFrame, as_of: date) -> None:
@@ -81,27 +84,32 @@ class RefillChanges(StreamJob):
         self.first_fills = fills
         self.as_of = as_of
         self.fills = self.table("refills", "refill_id")
+        self.counted = self.table("counted_fills", "refill_id", ordered=True)
         self.possession = self.table("possession", "patient_id")
 
     def track(self, feed: DataFrame) -> DataFrame:
-        return REFILL_CHANGES.winners(feed).drop("change_id")
+        return REFILL_CHANGES.winners(feed).drop("changed_at", "change_id")
 
     def prepare(self, nothing: DataFrame) -> None:
         self.fills.create(distinct_fills(self.first_fills))
-        self.possession.create(self._summed(self._shares(self.fills.read(), 1)))
+        self.counted.create(self.fills.read().where(in_possession_window(self.as_of))[_COUNTED])
+        self.possession.create(self._summed(self._shares(self.counted.read(), 1)))
 
     def store(self, changed: DataFrame, version: int) -> None:
+        counts = in_possession_window(self.as_of).eqNullSafe(True) & ~F.col(DELETED)
+        counted = changed.select(*_COUNTED, (~counts).alias(DELETED))
         side_by_side(
             self.spark,
             partial(self.fills.upsert, changed, version),
-            partial(self._adjust_possession, changed, version),
+            partial(self.counted.upsert, counted, version),
+            partial(self._adjust_possession, counted, version),
         )
 
     def result(self) -> DataFrame:
         return self.possession.read()
 
     def _adjust_possession(self, changed: DataFrame, version: int) -> None:
-        replaced = self.fills.read(before=version, keys=changed)
+        replaced = self.counted.read(before=version, keys=changed)
         current = changed.where(~F.col(DELETED))
         with cached(self._shares(replaced, -1).union(self._shares(current, 1))) as differences:
             touched = differences.select("patient_id").distinct()
@@ -109,8 +117,9 @@ class RefillChanges(StreamJob):
             totals = self._summed(earlier.drop("prior_mpr").union(differences))
             self.possession.upsert(totals.withColumn(DELETED, F.col("n_fills") == 0), version)
 
-    def _shares(self, fills: DataFrame, sign: int) -> DataFrame:
-        return fills.where(in_possession_window(self.as_of)).select(
+    @staticmethod
+    def _shares(fills: DataFrame, sign: int) -> DataFrame:
+        return fills.select(
             "patient_id",
             F.lit(sign).alias("n_fills"),
             (or_zero("days_supply").cast("long") * sign).alias("total_days_supply"),

@@ -2,56 +2,63 @@
 
 Run again with the same `output_dir`, a job resumes from its checkpoint. To keep one running on a
 live folder, pass `open_feed(...)` to the `start` method of its class instead.
+
+`batches` is as in `table_feed`. The first run fixes the number of `state_partitions` for good, so
+choose it for the size that the feed will reach. By default it is the session's shuffle partitions.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.models.scorecards import load_scorecards
-from lapsewatch.operators.skew import shuffle_partitions
-from lapsewatch.sources.files import child, size_of
-from lapsewatch.sources.tables import read_table, table_path
+from lapsewatch.models.scorecards import Scorecards
+from lapsewatch.sources.files import child
+from lapsewatch.sources.tables import read_table
 from lapsewatch.sources.workspace import output_folder
 from lapsewatch.streaming.base import StreamJob
-from lapsewatch.streaming.feeds import replay
+from lapsewatch.streaming.feeds import BATCHES, table_feed
 from lapsewatch.streaming.intake import ClaimIngest, RefillChanges
 from lapsewatch.streaming.patients import AdherenceLabels, LapseAlerts, RiskScores
 from lapsewatch.streaming.totals import ScoreMonitor, WeeklyFills
 from lapsewatch.study import STUDY_END, STUDY_START
 
-# Adaptive execution cannot resize state, so a small table is given fewer partitions here.
-_BYTES_PER_STATE_PARTITION = 64 << 20
-
 
 def _folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return child(output_folder(spark, output_dir, "stream"), name)
 
 
-def _catch_up(job: StreamJob, input_dir: str, table: str) -> DataFrame:
-    spark = job.spark
-    table_bytes = size_of(spark, table_path(spark, input_dir, table))
-    feed = replay(spark, input_dir, table, child(job.folder, "feed"))
-    partitions = min(table_bytes // _BYTES_PER_STATE_PARTITION, shuffle_partitions(feed))
-    return job.catch_up(feed, max(partitions, spark.sparkContext.defaultParallelism))
+def _catch_up(
+    job: StreamJob, input_dir: str, table: str, batches: int, state_partitions: int | None
+) -> DataFrame:
+    feed = table_feed(job.spark, input_dir, table, child(job.folder, "feed"), batches)
+    return job.catch_up(feed, state_partitions)
 
 
 def stream_claim_ingest(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Ingest the claim feed exactly once, attaching prescriptions and setting bad claims aside."""
     prescriptions = read_table(spark, input_dir, "prescriptions")
     job = ClaimIngest(spark, _folder(spark, output_dir, "claim_ingest"), prescriptions)
-    return _catch_up(job, input_dir, "claims")
+    return _catch_up(job, input_dir, "claims", batches, state_partitions)
 
 
 def stream_refill_changes(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = STUDY_END
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date = STUDY_END,
+    batches: int = BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Apply the feed of corrections to the stored fills and keep possession ratios right."""
     fills = read_table(spark, input_dir, "refills")
     job = RefillChanges(spark, _folder(spark, output_dir, "refill_changes"), fills, as_of)
-    return _catch_up(job, input_dir, "refill_changes")
+    return _catch_up(job, input_dir, "refill_changes", batches, state_partitions)
 
 
 def stream_weekly_fills(
@@ -60,19 +67,26 @@ def stream_weekly_fills(
     output_dir: str | None = None,
     first_day: date = STUDY_START,
     last_day: date = STUDY_END,
+    batches: int = BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep weekly dispensing volume and late and early refills per class current."""
     job = WeeklyFills(spark, _folder(spark, output_dir, "weekly_fills"), first_day, last_day)
-    return _catch_up(job, input_dir, "refills")
+    return _catch_up(job, input_dir, "refills", batches, state_partitions)
 
 
 def stream_adherence_label(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = STUDY_END
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date = STUDY_END,
+    batches: int = BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep every patient's days covered and label current as fills arrive, in any order."""
     patients = read_table(spark, input_dir, "patients")
     job = AdherenceLabels(spark, _folder(spark, output_dir, "adherence_labels"), patients, as_of)
-    return _catch_up(job, input_dir, "refills")
+    return _catch_up(job, input_dir, "refills", batches, state_partitions)
 
 
 def stream_lapse_alerts(
@@ -81,25 +95,36 @@ def stream_lapse_alerts(
     output_dir: str | None = None,
     first_day: date = STUDY_START,
     as_of: date = STUDY_END,
+    batches: int = BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Raise an alert for each long break in supply, and correct it when a late fill arrives."""
     job = LapseAlerts(spark, _folder(spark, output_dir, "lapse_alerts"), first_day, as_of)
-    return _catch_up(job, input_dir, "refills")
+    return _catch_up(job, input_dir, "refills", batches, state_partitions)
 
 
 def stream_risk_scores(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = STUDY_END
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date = STUDY_END,
+    batches: int = BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Rescore patients with the stored scorecards whenever their fills arrive."""
     patients = read_table(spark, input_dir, "patients")
-    cards = load_scorecards(read_table(spark, input_dir, "scorecards"))
+    cards = Scorecards(read_table(spark, input_dir, "scorecards"))
     job = RiskScores(spark, _folder(spark, output_dir, "risk_scores"), patients, cards, as_of)
-    return _catch_up(job, input_dir, "refills")
+    return _catch_up(job, input_dir, "refills", batches, state_partitions)
 
 
 def stream_score_monitor(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Watch deployed models live: volume, broken scores, flags and recall per month."""
     job = ScoreMonitor(spark, _folder(spark, output_dir, "score_monitor"))
-    return _catch_up(job, input_dir, "score_log")
+    return _catch_up(job, input_dir, "score_log", batches, state_partitions)

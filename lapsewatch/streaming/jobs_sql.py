@@ -4,9 +4,9 @@ from lapsewatch.plans.risk_sql import SCORES_WITH_FILL_COUNTS
 from lapsewatch.plans.shared_sql import (
     CLASS_OR_UNKNOWN,
     IN_PERIOD,
+    LAPSES,
     VALID_SCORE,
     cohort_days,
-    days_within,
 )
 from lapsewatch.plans.upkeep_sql import MERGED_REFILLS
 
@@ -45,17 +45,7 @@ FROM {cohort_days("2023-07-04", "2023-12-30")} half_year
 JOIN {cohort_days("2023-10-02", "2023-12-30")} last_quarter USING (patient_id)
 """
 
-LAPSE_ALERTS = f"""
-SELECT patient_id, day + 1 AS lapse_start,
-       lead(day, 1, DATE '2023-12-31') OVER (PARTITION BY patient_id ORDER BY day) - 1 AS lapse_end,
-       (lapse_end - day)::INT AS lapse_days, lapse_end = DATE '2023-12-30' AS ongoing
-FROM (
-    SELECT DISTINCT patient_id, day
-    FROM {days_within("2022-01-01", "2023-12-30")}
-    WHERE fill_date >= DATE '2022-01-01'
-)
-QUALIFY lapse_days >= 19
-"""
+LAPSE_ALERTS = LAPSES
 
 LIVE_RISK_SCORES = SCORES_WITH_FILL_COUNTS
 

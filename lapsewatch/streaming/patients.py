@@ -4,7 +4,6 @@ Every state row has a fixed size. Covered days are bit masks, so fills may come
 number of times, and a late fill simply closes a hole.
 """
 
-from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.days import day_of
 from lapsewatch.functions.masks import DayMask
 from lapsewatch.functions.rows import stacked
-from lapsewatch.models.scorecards import Scorecard, apply_scorecards
+from lapsewatch.models.scorecards import Scorecards
 from lapsewatch.operators.adherence import label_of
 from lapsewatch.operators.coverage import covered_days, lapses, window_before
 from lapsewatch.operators.features import anchored_fills, history_aggregates, with_measures
@@ -119,10 +118,10 @@ class RiskScores(StreamJob):
         spark: SparkSession,
         folder: str,
         patients: DataFrame,
-        cards: Sequence[Scorecard],
+        cards: Scorecards,
         as_of: date,
     ) -> None:
-        super().__init__(spark, folder, as_of=as_of, cards=sorted(map(repr, cards)))
+        super().__init__(spark, folder, as_of=as_of, cards=cards.version)
         self.patients = patients
         self.cards = cards
         self.as_of = as_of
@@ -174,4 +173,4 @@ class RiskScores(StreamJob):
         return changed.where(F.col("part") == "history").join(counts, "patient_id")
 
     def _scored(self, histories: DataFrame) -> DataFrame:
-        return apply_scorecards(with_measures(histories).fillna(0), self.cards, "num_fills")
+        return self.cards.scores(with_measures(histories).fillna(0), "num_fills")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lapsewatch.sources import keyed_table
+from lapsewatch.sources.schemas import REFILLS
 from lapsewatch.streaming import jobs, jobs_sql
 from lapsewatch.streaming.base import StreamJob
 from lapsewatch.streaming.feeds import open_feed
@@ -141,11 +142,36 @@ def test_a_running_job_takes_new_files_and_ignores_copies(spark, tmp_path):
     assert tuples(job.result()) == [(monday, "statin", 2, 60, 0, 0)]
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
+@pytest.mark.parametrize("n_files", [0, 1, 2, 3])
+def test_a_folder_is_streamed_where_it_lies_and_may_grow(spark, tmp_path, n_files):
     feed, output = Deliveries(spark, tmp_path, "refills"), tmp_path / "out"
-    for number in range(4):
+
+    def fills_counted() -> int:
+        weeks = jobs.stream_weekly_fills(spark, str(tmp_path), str(output))
+        return sum(week.n_fills for week in weeks.collect())
+
+    for number in range(n_files):
         feed.add(fill(str(number), date(2023, 5, 1)))
-    assert jobs.stream_weekly_fills(spark, str(tmp_path), str(output)).first().n_fills == 4
-    feed.add(fill("4", date(2023, 5, 1)))
-    assert jobs.stream_weekly_fills(spark, str(tmp_path), str(output)).first().n_fills == 5
+    assert fills_counted() == n_files
+    feed.add(*(fill(str(number), date(2023, 5, 1)) for number in range(n_files + 1)))
+    assert fills_counted() == n_files + 1
     assert not (output / "weekly_fills" / "feed" / "refills").exists()
+
+
+def test_a_csv_folder_is_streamed_in_place_too(spark, tmp_path):
+    (folder := tmp_path / "refills.csv").mkdir()
+    for number in (1, 2):
+        record = f'{number},RX1,P1,"two\nlines",2023-05-01,30,0,0,0'
+        (folder / f"{number}.csv").write_text(f"{','.join(REFILLS.names)}\n{record}\n")
+        weeks = jobs.stream_weekly_fills(spark, str(tmp_path), str(tmp_path / "out"))
+        assert tuples(weeks["drug_class", "n_fills"]) == [("two\nlines", number)]
+
+
+@pytest.mark.parametrize(("asked", "expected"), [(None, 7), (2, 2)])
+def test_state_partitions_follow_the_caller_or_the_session(
+    spark, odd_dir, as_if_large, tmp_path, asked, expected
+):
+    jobs.stream_score_monitor(spark, odd_dir, str(tmp_path), batches=1, state_partitions=asked)
+    checkpoint = tmp_path / "score_monitor" / "checkpoint"
+    assert len(list(checkpoint.glob("state/0/[0-9]*"))) == expected
+    assert len(list(checkpoint.glob("commits/[0-9]*"))) == 1

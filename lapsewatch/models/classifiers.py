@@ -22,22 +22,21 @@ from lapsewatch.session import cached
 from lapsewatch.sources.files import replaceable
 from lapsewatch.sources.schemas import DOUBLE, INT, TEXT, schema
 from lapsewatch.sources.tables import small_table
-from lapsewatch.study import LABEL, MODEL_INPUTS, SEED
+from lapsewatch.study import LABEL, MODEL_INPUTS, SEED, STANDARD_SETTINGS, ModelSettings
 
 LOGISTIC = "Logistic Regression"
 FOREST = "Random Forest"
 
-# The regression minimises half the squared coefficients plus LOSS_WEIGHT times the log losses.
-LOSS_WEIGHT = 0.5
-FOREST_SETTINGS = {"numTrees": 200, "maxDepth": 6, "minInstancesPerNode": 10, "impurity": "gini"}
-
 # A forest does so much work per row that even this few are worth a task.
 _MIN_FOREST_TASK_ROWS = 1_000
 
 
-def balanced_weight(rows: DataFrame) -> tuple[Column, int]:
-    """The row weight under which both labels count the same, and the number of rows."""
-    sizes = label_sizes(rows)
+def balanced_weight(rows: DataFrame, sizes: Mapping[int, int] | None = None) -> tuple[Column, int]:
+    """The row weight under which both labels count the same, and the number of rows.
+
+    Known `label_sizes` save a pass, here and in the fits below.
+    """
+    sizes = label_sizes(rows) if sizes is None else sizes
     if len(sizes) < 2:
         raise ValueError(f"Training needs both labels, but the rows per label are {sizes}")
     n = sum(sizes.values())
@@ -56,7 +55,10 @@ def _regression_model(coefficients: np.ndarray, intercept: float) -> LogisticReg
 
 
 def fit_logistic(
-    rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, loss_weight: float = LOSS_WEIGHT
+    rows: DataFrame,
+    inputs: Sequence[str] = MODEL_INPUTS,
+    loss_weight: float = STANDARD_SETTINGS.loss_weight,
+    sizes: Mapping[int, int] | None = None,
 ) -> PipelineModel:
     """A class-balanced, L2-penalised regression, saved and applied together with its scaling.
 
@@ -66,7 +68,7 @@ def fit_logistic(
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="inputs")
     scaler = StandardScaler(inputCol="inputs", outputCol="centred", withMean=True, withStd=False)
     with cached(rows.select(*inputs, LABEL)) as train:
-        weight, n = balanced_weight(train)
+        weight, n = balanced_weight(train, sizes)
         centring = scaler.fit(assembler.transform(train))
         spreads = centring.std.toArray() * math.sqrt((n - 1) / n)
         factors = 1 / np.where(spreads > 0, spreads, 1.0)
@@ -89,14 +91,18 @@ def fit_logistic(
 
 
 def fit_forest(
-    rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, seed: int = SEED, **settings: object
+    rows: DataFrame,
+    inputs: Sequence[str] = MODEL_INPUTS,
+    seed: int = SEED,
+    settings: ModelSettings = STANDARD_SETTINGS,
+    sizes: Mapping[int, int] | None = None,
 ) -> PipelineModel:
     """A class-balanced random forest. Each split picks from the rounded-down root of the inputs.
 
     It is grown on single-precision values, so that the last bits of a mean, which depend on the
-    order of summation, cannot move a split. `settings` override those of Spark's classifier.
+    order of summation, cannot move a split.
     """
-    weight, n = balanced_weight(rows)
+    weight, n = balanced_weight(rows, sizes)
     coarse = rows.select("patient_id", *(F.col(name).cast("float") for name in inputs), LABEL)
     train = spread_for_fitting(coarse, n, _MIN_FOREST_TASK_ROWS).withColumn("weight", weight)
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
@@ -106,20 +112,32 @@ def fit_forest(
         featureSubsetStrategy=str(math.isqrt(len(inputs))),
         cacheNodeIds=True,
         seed=seed,
-        **FOREST_SETTINGS,
+        impurity="gini",
+        numTrees=settings.trees,
+        maxDepth=settings.depth,
+        minInstancesPerNode=settings.leaf_rows,
+        maxBins=settings.bins,
     )
-    classifier = forest.setParams(**settings).fit(assembler.transform(train))
+    classifier = forest.fit(assembler.transform(train))
     # The training summary holds the session, which Spark 4.1 cannot send to executors along with
     # the model once anything has used an Observation on it. Saving and loading would drop it too.
     classifier._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
     return PipelineModel([assembler, classifier])
 
 
-def fit_model(name: str, rows: DataFrame, seed: int = SEED) -> PipelineModel:
+def fit_model(
+    name: str,
+    rows: DataFrame,
+    seed: int = SEED,
+    settings: ModelSettings = STANDARD_SETTINGS,
+    sizes: Mapping[int, int] | None = None,
+) -> PipelineModel:
     """Fit `LOGISTIC` or `FOREST` on the twelve model inputs."""
-    if name not in (LOGISTIC, FOREST):
-        raise ValueError(f"Unknown model {name!r}")
-    return fit_logistic(rows) if name == LOGISTIC else fit_forest(rows, seed=seed)
+    if name == LOGISTIC:
+        return fit_logistic(rows, loss_weight=settings.loss_weight, sizes=sizes)
+    if name == FOREST:
+        return fit_forest(rows, seed=seed, settings=settings, sizes=sizes)
+    raise ValueError(f"Unknown model {name!r}")
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:

@@ -74,10 +74,10 @@ def stratified_folds(rows: DataFrame, folds: int, seed: int = SEED) -> DataFrame
 
 
 def spread_for_fitting(rows: DataFrame, n_rows: int, min_task_rows: int) -> DataFrame:
-    """Checkpoint rows in an order set by their content, so that seeded fits ignore file layout.
+    """Checkpoint rows in partitions and an order that are set by their content alone.
 
-    Every iteration of a fit starts a task per partition, so partitions are neither tiny nor huge.
+    Spark seeds its sampling per partition, so a seeded fit then ignores both the file layout and the
+    cluster. Every iteration starts a task per partition, so their number and size grow together.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(n_rows / _MAX_TASK_ROWS), min(n_rows // min_task_rows, cores), 4)
+    tasks = max(math.ceil(n_rows / _MAX_TASK_ROWS), math.isqrt(3 * n_rows // min_task_rows), 4)
     return checkpointed(rows.repartition(tasks, "patient_id").sortWithinPartitions(*rows.columns))

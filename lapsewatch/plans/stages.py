@@ -4,13 +4,14 @@
 
 A finished stage leaves a receipt with its settings, its report, and fingerprints of the files it
 read and wrote. It is reused only while all of that still matches, so output that is half written,
-made with other settings or older than its input is never taken for finished.
+damaged, made with other settings or older than its input is never taken for finished.
 """
 
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from fractions import Fraction
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -37,14 +38,14 @@ from lapsewatch.models.classifiers import (
     stacked_scores,
 )
 from lapsewatch.models.inputs import missing_counts, model_rows
-from lapsewatch.models.split import label_sizes, stratified_split
+from lapsewatch.models.split import label_sizes, stratified_split, train_quotas
 from lapsewatch.operators.features import feature_table, is_usable
 from lapsewatch.session import cached, side_by_side
 from lapsewatch.sources.csv_folders import read_csv, write_csv
 from lapsewatch.sources.files import child, exists, fingerprint, read_json, write_json
 from lapsewatch.sources.schemas import FEATURES, MODEL_ROWS
 from lapsewatch.sources.tables import read_tables, table_locations, write_table
-from lapsewatch.study import LABEL
+from lapsewatch.study import LABEL, STANDARD_SETTINGS, ModelSettings
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +63,14 @@ REPORT_TABLES = (
     "importances",
 )
 
+# The model settings that each stage depends on.
+_SETTINGS_USED = {
+    "features": ("feature_days", "label_days", "adherent_percent"),
+    "split": ("test_percent",),
+    "train_logistic_regression": ("loss_weight",),
+    "train_random_forest": ("trees", "depth", "leaf_rows", "bins"),
+}
+
 
 def _training_stage(model_name: str) -> str:
     return f"train_{MODEL_FOLDERS[model_name]}"
@@ -89,26 +98,37 @@ class ModelRun:
 
     spark: SparkSession
     folder: str
+    settings: ModelSettings = STANDARD_SETTINGS
+
+    @classmethod
+    def as_stored(cls, spark: SparkSession, folder: str) -> "ModelRun":
+        """The run with the settings of the folder's finished stages, and otherwise standard ones."""
+        run, used = cls(spark, folder), {}
+        for stage, names in _SETTINGS_USED.items():
+            given = run._receipt(stage).get("given", {}).get("settings", {})
+            used |= {name: given[name] for name in names if name in given}
+        return cls(spark, folder, ModelSettings(**used))
 
     def features(self) -> DataFrame:
         """The stored feature table."""
-        self._refuse_unfinished("features")
-        return read_csv(self.spark, self._path("features"), FEATURES)
+        return read_csv(self.spark, self._intact("features", self._path("features")), FEATURES)
 
     def rows(self, split: str) -> DataFrame:
         """The stored 'train' or 'test' rows."""
-        self._refuse_unfinished("split")
-        return read_csv(self.spark, self._path(split), MODEL_ROWS)
+        return read_csv(self.spark, self._intact("split", self._path(split)), MODEL_ROWS)
 
     def cohort(self) -> DataFrame:
         """The stored train and test rows together, told apart by `split`."""
         train, test = (self.rows(split).withColumn("split", F.lit(split)) for split in SPLITS)
         return train.unionByName(test)
 
+    def has_model(self, name: str) -> bool:
+        """Whether the model has been saved, by a stage that finished or by other means."""
+        return exists(self.spark, self._model_path(name)) and not self._stopped(_training_stage(name))
+
     def model(self, name: str) -> PipelineModel:
         """The saved model `LOGISTIC` or `FOREST`."""
-        self._refuse_unfinished(_training_stage(name))
-        return PipelineModel.load(self._model_path(name))
+        return PipelineModel.load(self._intact(_training_stage(name), self._model_path(name)))
 
     def models(self) -> dict[str, PipelineModel]:
         """Both saved models, by name."""
@@ -130,9 +150,10 @@ class ModelRun:
 
         def work() -> dict:
             patients, fills = read_tables(self.spark, input_dir, *sources)
+            rows = feature_table(patients, fills, as_of, self.settings.windows)
             side_by_side(
                 self.spark,
-                partial(write_csv, feature_table(patients, fills, as_of), table),
+                partial(write_csv, rows, table),
                 partial(write_table, fills.where(~is_usable()), quarantine),
             )
             stored = read_csv(self.spark, table, FEATURES)
@@ -145,10 +166,10 @@ class ModelRun:
 
     def split(self, seed: int, reuse: bool = False) -> StageResult:
         """Store an exact stratified split of the features' model inputs."""
+        test_share = Fraction(self.settings.test_percent, 100)
 
-        def store(rows: DataFrame, name: str) -> int:
+        def store(rows: DataFrame, name: str) -> None:
             write_csv(rows.where(F.col("split") == name).drop("split"), self._path(name))
-            return read_csv(self.spark, self._path(name), MODEL_ROWS).count()
 
         def work() -> dict:
             with cached(self.features()) as table:
@@ -156,14 +177,15 @@ class ModelRun:
                 if any(missing.values()):
                     log.warning("Filling missing inputs with 0: %s", missing)
                 sizes = label_sizes(table)
-                with cached(stratified_split(model_rows(table), seed, sizes=sizes)) as rows:
-                    stores = (partial(store, rows, name) for name in SPLITS)
-                    n_train, n_test = side_by_side(self.spark, *stores)
+                with cached(stratified_split(model_rows(table), seed, test_share, sizes)) as rows:
+                    side_by_side(self.spark, *(partial(store, rows, name) for name in SPLITS))
+            quotas = train_quotas(sizes, test_share)
             return {
                 "missing_inputs": missing,
                 "label_sizes": {str(label): size for label, size in sizes.items()},
-                "n_train": n_train,
-                "n_test": n_test,
+                "train_sizes": {str(label): size for label, size in quotas.items() if size},
+                "n_train": sum(quotas.values()),
+                "n_test": sum(sizes.values()) - sum(quotas.values()),
             }
 
         reads, writes = [self._path("features")], [self._path(name) for name in SPLITS]
@@ -173,7 +195,9 @@ class ModelRun:
         """Fit the named models on the train rows, side by side, and save them."""
 
         def work(name: str) -> dict:
-            model = fit_model(name, self.rows("train"), seed)
+            counted = self._receipt("split").get("report", {}).get("train_sizes")
+            sizes = {int(label): size for label, size in counted.items()} if counted else None
+            model = fit_model(name, self.rows("train"), seed, self.settings, sizes)
             save_model(self.spark, model, self._model_path(name))
             return {"saved_to": self._model_path(name)}
 
@@ -224,11 +248,24 @@ class ModelRun:
     def _receipt_path(self, stage: str) -> str:
         return self._path("receipts", f"{stage}.json")
 
-    def _refuse_unfinished(self, stage: str) -> None:
+    def _receipt(self, stage: str) -> dict:
+        return read_json(self.spark, self._receipt_path(stage)) or {}
+
+    def _own_name(self, path: str) -> str:
+        return path.removeprefix(self._path(""))
+
+    def _stopped(self, stage: str) -> bool:
         """A stage empties its receipt when it starts, and fills it in when it has finished."""
-        path = self._receipt_path(stage)
-        if exists(self.spark, path) and not read_json(self.spark, path):
+        return exists(self.spark, self._receipt_path(stage)) and not self._receipt(stage)
+
+    def _intact(self, stage: str, path: str) -> str:
+        """`path`, having checked that it is still what the stage wrote, if a stage wrote it."""
+        if self._stopped(stage):
             raise ValueError(f"Stage '{stage}' did not finish in {self.folder}; run it again")
+        written = self._receipt(stage).get("written", {}).get(self._own_name(path))
+        if written and written != fingerprint(self.spark, path):
+            raise ValueError(f"{path} has changed since stage '{stage}' wrote it; run that again")
+        return path
 
     def _stage(
         self,
@@ -240,10 +277,11 @@ class ModelRun:
         reuse: bool,
     ) -> StageResult:
         def fingerprints(paths: Sequence[str]) -> dict:
-            return {path: fingerprint(self.spark, path) for path in paths}
+            return {self._own_name(path): fingerprint(self.spark, path) for path in paths}
 
         path = self._receipt_path(name)
-        given = {"settings": settings, "read": fingerprints(reads)}
+        used = {key: getattr(self.settings, key) for key in _SETTINGS_USED.get(name, ())}
+        given = {"settings": settings | used, "read": fingerprints(reads)}
         receipt = read_json(self.spark, path) if reuse else None
         if receipt and receipt["given"] == given and receipt["written"] == fingerprints(writes):
             log.info("Stage %s is up to date", name)

@@ -15,15 +15,13 @@ from lapsewatch.models.classifiers import (
     LOGISTIC,
     ranked_coefficients,
     ranked_importances,
-    stacked_scores,
     with_scores,
 )
-from lapsewatch.plans.features import cohort_features
 from lapsewatch.plans.stages import STAGES, ModelRun, StageResult
 from lapsewatch.sources.schemas import DOUBLE, INT, LONG, TEXT, schema
 from lapsewatch.sources.tables import small_table
-from lapsewatch.sources.workspace import checkpointed, output_folder
-from lapsewatch.study import LABEL, SEED, STUDY_END
+from lapsewatch.sources.workspace import output_folder
+from lapsewatch.study import LABEL, SEED, STANDARD_SETTINGS, STUDY_END, ModelSettings
 
 _RUN_SUMMARY = schema(
     model_name=TEXT,
@@ -60,12 +58,13 @@ def _prepared(
     output_dir: str | None,
     as_of: date,
     seed: int,
+    settings: ModelSettings,
     last: str,
     models: Sequence[str] = (LOGISTIC, FOREST),
 ) -> ModelRun:
     if input_dir is None and output_dir is None:
         raise ValueError("Name an input folder, or an output folder that holds the earlier stages")
-    run = ModelRun(spark, output_folder(spark, output_dir, "model_run"))
+    run = ModelRun(spark, output_folder(spark, output_dir, "model_run"), settings)
     if input_dir is not None:
         run_stages(run, input_dir, as_of, seed, last, models)
     return run
@@ -78,10 +77,14 @@ def _train_and_score(run: ModelRun, name: str, seed: int) -> DataFrame:
 
 
 def build_feature_table(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = STUDY_END
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date = STUDY_END,
+    settings: ModelSettings = STANDARD_SETTINGS,
 ) -> DataFrame:
     """Store one row of adherence features and the 90-day label for every patient."""
-    run = ModelRun(spark, output_folder(spark, output_dir, "model_run"))
+    run = ModelRun(spark, output_folder(spark, output_dir, "model_run"), settings)
     run.build_features(input_dir, as_of)
     return run.features()
 
@@ -92,9 +95,10 @@ def prepare_train_test(
     output_dir: str | None = None,
     as_of: date = STUDY_END,
     seed: int = SEED,
+    settings: ModelSettings = STANDARD_SETTINGS,
 ) -> DataFrame:
     """Check the model inputs and store an exact stratified 80/20 split into train and test rows."""
-    run = _prepared(spark, input_dir, output_dir, as_of, seed, "features")
+    run = _prepared(spark, input_dir, output_dir, as_of, seed, settings, "features")
     run.split(seed)
     return run.cohort()
 
@@ -105,9 +109,10 @@ def train_logistic_model(
     output_dir: str | None = None,
     as_of: date = STUDY_END,
     seed: int = SEED,
+    settings: ModelSettings = STANDARD_SETTINGS,
 ) -> DataFrame:
     """Train and save the primary model, a logistic regression, and score the cohort with it."""
-    run = _prepared(spark, input_dir, output_dir, as_of, seed, "split")
+    run = _prepared(spark, input_dir, output_dir, as_of, seed, settings, "split")
     return _train_and_score(run, LOGISTIC, seed)
 
 
@@ -117,9 +122,10 @@ def train_forest_model(
     output_dir: str | None = None,
     as_of: date = STUDY_END,
     seed: int = SEED,
+    settings: ModelSettings = STANDARD_SETTINGS,
 ) -> DataFrame:
     """Train and save the secondary model, a random forest, and score the cohort with it."""
-    run = _prepared(spark, input_dir, output_dir, as_of, seed, "split")
+    run = _prepared(spark, input_dir, output_dir, as_of, seed, settings, "split")
     return _train_and_score(run, FOREST, seed)
 
 
@@ -129,9 +135,10 @@ def evaluate_saved_models(
     output_dir: str | None = None,
     as_of: date = STUDY_END,
     seed: int = SEED,
+    settings: ModelSettings = STANDARD_SETTINGS,
 ) -> DataFrame:
     """Score the held-out patients with both saved models, and store the metrics and reports."""
-    run = _prepared(spark, input_dir, output_dir, as_of, seed, "train")
+    run = _prepared(spark, input_dir, output_dir, as_of, seed, settings, "train")
     run.evaluate()
     return run.report("metrics").withColumnRenamed("n_scores", "n_test")
 
@@ -142,9 +149,10 @@ def coefficient_ranking(
     output_dir: str | None = None,
     as_of: date = STUDY_END,
     seed: int = SEED,
+    settings: ModelSettings = STANDARD_SETTINGS,
 ) -> DataFrame:
     """Rank the saved regression's coefficients, on the standardised scale, by their size."""
-    run = _prepared(spark, input_dir, output_dir, as_of, seed, "train", [LOGISTIC])
+    run = _prepared(spark, input_dir, output_dir, as_of, seed, settings, "train", [LOGISTIC])
     return ranked_coefficients(spark, run.model(LOGISTIC))
 
 
@@ -154,29 +162,23 @@ def importance_ranking(
     output_dir: str | None = None,
     as_of: date = STUDY_END,
     seed: int = SEED,
+    settings: ModelSettings = STANDARD_SETTINGS,
 ) -> DataFrame:
     """Rank the inputs by how much they contribute to the saved forest's splits."""
-    run = _prepared(spark, input_dir, output_dir, as_of, seed, "train", [FOREST])
+    run = _prepared(spark, input_dir, output_dir, as_of, seed, settings, "train", [FOREST])
     return ranked_importances(spark, run.model(FOREST))
 
 
-def score_new_cohort(
-    spark: SparkSession, input_dir: str, output_dir: str, as_of: date = STUDY_END
-) -> DataFrame:
-    """Score the patients of any input folder and date with the output folder's saved models."""
-    models = ModelRun(spark, str(output_dir)).models()
-    return stacked_scores(checkpointed(cohort_features(spark, input_dir, as_of)), models)
-
-
 def run_all_stages(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
     as_of: date = STUDY_END,
     seed: int = SEED,
+    settings: ModelSettings = STANDARD_SETTINGS,
 ) -> DataFrame:
     """Go from raw tables to metrics in one command, resuming where an earlier run stopped."""
-    run = ModelRun(spark, output_folder(spark, output_dir, "model_run"))
+    run = ModelRun(spark, output_folder(spark, output_dir, "model_run"), settings)
     results = run_stages(run, input_dir, as_of, seed)
     features, split = results["features"].report, results["split"].report
     shared = (
@@ -199,7 +201,8 @@ def end_to_end_run(
     output_dir: str | None = None,
     as_of: date = STUDY_END,
     seed: int = SEED,
+    settings: ModelSettings = STANDARD_SETTINGS,
 ) -> DataFrame:
     """Run the workflow in two sittings: stop once the data is split, then resume and finish."""
-    first_sitting = _prepared(spark, input_dir, output_dir, as_of, seed, "split")
-    return run_all_stages(spark, input_dir, first_sitting.folder, as_of, seed)
+    first_sitting = _prepared(spark, input_dir, output_dir, as_of, seed, settings, "split")
+    return run_all_stages(spark, input_dir, first_sitting.folder, as_of, seed, settings)

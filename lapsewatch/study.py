@@ -53,3 +53,34 @@ class Windows:
 
 
 STANDARD_WINDOWS = Windows()
+
+
+@dataclass(frozen=True)
+class ModelSettings:
+    """What a modelling run may vary: its windows, its split and its two models.
+
+    The regression minimises half the squared coefficients plus `loss_weight` times the log losses.
+    The forest considers splits between `bins` quantiles of each input.
+    """
+
+    feature_days: int = STANDARD_WINDOWS.feature_days
+    label_days: int = STANDARD_WINDOWS.label_days
+    adherent_percent: int = STANDARD_WINDOWS.adherent_percent
+    test_percent: int = 20
+    loss_weight: float = 0.5
+    trees: int = 200
+    depth: int = 6
+    leaf_rows: int = 10
+    bins: int = 256
+
+    def __post_init__(self) -> None:
+        if not 0 < self.test_percent < 100 or self.loss_weight <= 0:
+            raise ValueError(f"Both splits need rows, and the loss a positive weight: {self}")
+
+    @property
+    def windows(self) -> Windows:
+        """The windows of the features and the label."""
+        return Windows(self.feature_days, self.label_days, self.adherent_percent)
+
+
+STANDARD_SETTINGS = ModelSettings()

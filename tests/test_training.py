@@ -148,14 +148,6 @@ def test_the_fit_converges_on_billions_of_perfectly_separated_rows(spark):
     assert search.point == pytest.approx([math.log(1e12), 0], abs=1e-9)
 
 
-def test_saved_models_score_another_cohort(spark, tiny_dir, run, exact):
-    scores = training.score_new_cohort(spark, tiny_dir, run.folder).toPandas()
-    rows = features.cohort_features(spark, tiny_dir).toPandas()
-    assert scores.model_name.value_counts().to_dict() == {LOGISTIC: len(rows), FOREST: len(rows)}
-    rows = rows.merge(scores[scores.model_name == LOGISTIC], on="patient_id")
-    assert np.abs(rows.score - exact.scores(rows[INPUTS])).max() < 1e-3
-
-
 def test_ranked_coefficients_reproduce_the_model(spark, run, cohort, exact):
     ranking = training.coefficient_ranking(spark, output_dir=run.folder).toPandas()
     assert ranking.sort_values("rank_no").coefficient.abs().is_monotonic_increasing
@@ -247,6 +239,13 @@ def test_a_stage_run_alone_refuses_unfinished_input(spark, odd_dir, tmp_path, mo
     assert training.prepare_train_test(spark, odd_dir, str(tmp_path)).count() == 66
 
 
+def test_a_stage_run_alone_refuses_input_that_has_lost_a_file(spark, odd_dir, tmp_path):
+    training.prepare_train_test(spark, odd_dir, str(tmp_path))
+    next((tmp_path / "train").glob("part-*")).unlink()
+    with pytest.raises(StageFailed, match="has changed since stage 'split'"):
+        training.train_logistic_model(spark, output_dir=str(tmp_path))
+
+
 def test_the_stages_run_alone_on_what_is_stored(spark, odd_dir, tmp_path):
     folder = str(tmp_path)
     split = set(tuples(training.prepare_train_test(spark, odd_dir, folder)["patient_id", "split"]))

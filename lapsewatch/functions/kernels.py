@@ -71,12 +71,33 @@ def resample_slice(steps: pa.Table, resamples: int) -> pa.Table:
     )
 
 
+def _pool_runs(first: np.ndarray, n: np.ndarray, positives: np.ndarray) -> list[np.ndarray]:
+    """Pool all runs of blocks whose rates do not rise, for as long as that removes many blocks.
+
+    Rates are compared exactly, as products of integers, which are Python's if they could overflow.
+    """
+    if n.sum() >= 1 << 31:
+        n, positives = n.astype(object), positives.astype(object)
+    while True:
+        rises = positives[:-1] * n[1:] < positives[1:] * n[:-1]
+        starts = np.flatnonzero(np.append(True, rises))
+        if len(starts) > 0.95 * len(first):
+            return [first, n, positives]
+        first = first[starts]
+        n, positives = np.add.reduceat(n, starts), np.add.reduceat(positives, starts)
+
+
 def pool_adjacent_violators(blocks: pa.Table) -> pa.Table:
-    """Pool one model's neighbouring blocks until their rates of positives rise step by step."""
+    """Pool one model's neighbouring blocks until their rates of positives rise step by step.
+
+    Whole-array passes do nearly all of it. Only the few blocks that they leave are taken one by
+    one, since a heavy block may still have to swallow a long rising run.
+    """
     blocks = blocks.sort_by("first_step")
     names = ("first_step", "n", "positives")
+    remaining = _pool_runs(*(blocks[name].to_numpy() for name in names))
     pooled: list[tuple[int, int, int]] = []
-    for first, n, positives in zip(*(blocks[name].to_numpy().tolist() for name in names)):
+    for first, n, positives in zip(*(column.tolist() for column in remaining), strict=True):
         while pooled and pooled[-1][2] * n >= positives * pooled[-1][1]:
             first, earlier_n, earlier_positives = pooled.pop()
             n, positives = n + earlier_n, positives + earlier_positives

@@ -20,7 +20,7 @@ from lapsewatch.session import cached, side_by_side
 from lapsewatch.sources.schemas import DOUBLE, LONG, TEXT, schema
 from lapsewatch.sources.tables import small_table
 from lapsewatch.sources.workspace import checkpointed
-from lapsewatch.study import LABEL, SEED
+from lapsewatch.study import LABEL, SEED, STANDARD_SETTINGS
 
 # A model's numbers of positives and negatives, the centre and scale that standardise its scores to
 # x, and the log-odds a * x + b that are being tried for it.
@@ -106,7 +106,8 @@ def fit_isotonic(scores: DataFrame, slice_bits: int = SLICE_BITS) -> DataFrame:
 
     Pooling adjacent violators gives the same result in any order. So each slice is pooled on its
     own, then runs of 1,024 partitions, then the model; the later steps see only the few blocks that
-    survive. A running sum of the blocks' differences then carries each block to its scores.
+    survive. Their rates are distinct fractions, of which n rows allow only about n ** (2 / 3). A
+    running sum of the blocks' differences then carries each block to its scores.
     """
     steps = sliced(score_steps(scores), ["model_name", "score"], slice_bits)
     steps = steps.withColumn("n", F.col("positives") + F.col("negatives"))
@@ -167,14 +168,19 @@ def apply_isotonic(scores: DataFrame, maps: DataFrame) -> DataFrame:
     return valued.select(*scores.columns, "isotonic_risk")
 
 
-def out_of_fold_scores(rows: DataFrame, folds: int = 5, seed: int = SEED) -> DataFrame:
+def out_of_fold_scores(
+    rows: DataFrame,
+    folds: int = 5,
+    seed: int = SEED,
+    loss_weight: float = STANDARD_SETTINGS.loss_weight,
+) -> DataFrame:
     """Each patient's `fold` and `raw_score` from a regression fitted on the other folds."""
     folded = checkpointed(stratified_folds(rows, folds, seed))
     sizes = label_sizes(folded)
     if min(sizes.get(0, 0), sizes.get(1, 0)) < folds:
         raise ValueError(f"Each label needs at least {folds} patients, but they have {sizes}")
-    fold = F.col("fold")
-    fits = (partial(fit_logistic, folded.where(fold != held_out)) for held_out in range(folds))
+    fold, fit = F.col("fold"), partial(fit_logistic, loss_weight=loss_weight)
+    fits = (partial(fit, folded.where(fold != held_out)) for held_out in range(folds))
     parts = (
         with_scores(folded.where(fold == held_out), model)
         for held_out, model in enumerate(side_by_side(rows.sparkSession, *fits))

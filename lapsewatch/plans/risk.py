@@ -1,6 +1,7 @@
 """Scoring patients' risk: stored scorecards, calibrated scores and true forecasts."""
 
 import logging
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -10,16 +11,17 @@ from pyspark.sql import functions as F
 from lapsewatch.evaluation.cases import call_list
 from lapsewatch.evaluation.metrics import headline_metrics, metrics_document
 from lapsewatch.evaluation.scores import is_valid_score, labelled_scores, threshold_counts
-from lapsewatch.models import calibration, classifiers, scorecards
+from lapsewatch.models import calibration, classifiers
 from lapsewatch.models.histories import encoded_histories
 from lapsewatch.models.inputs import model_rows
-from lapsewatch.operators.features import with_next_label
+from lapsewatch.models.scorecards import Scorecards
+from lapsewatch.operators.features import at_each, feature_table, with_next_label
 from lapsewatch.plans.features import cohort_features, snapshot_anchors, training_snapshots
 from lapsewatch.session import cached, side_by_side
 from lapsewatch.sources.files import child, write_json
-from lapsewatch.sources.tables import read_table, read_tables, write_table
+from lapsewatch.sources.tables import is_stored, read_table, read_tables, write_table
 from lapsewatch.sources.workspace import checkpointed, output_folder
-from lapsewatch.study import LABEL, SEED, STUDY_END
+from lapsewatch.study import LABEL, SEED, STANDARD_SETTINGS, STUDY_END, ModelSettings
 
 log = logging.getLogger(__name__)
 
@@ -31,15 +33,15 @@ def scorecard_scores(
 ) -> DataFrame:
     """Score the whole cohort with every stored scorecard, and store the scores."""
     folder = output_folder(spark, output_dir, "scorecard_scores")
-    cards = scorecards.load_scorecards(read_table(spark, input_dir, "scorecards"))
-    scores = scorecards.apply_scorecards(cohort_features(spark, input_dir, as_of), cards)
+    cards = Scorecards(read_table(spark, input_dir, "scorecards"))
+    scores = cards.scores(cohort_features(spark, input_dir, as_of))
     return write_table(scores, child(folder, "scorecard_scores"))
 
 
 def risk_drivers(spark: SparkSession, input_dir: str, as_of: date = STUDY_END) -> DataFrame:
     """Explain each flagged patient to care staff by the three inputs that raise their risk most."""
-    cards = scorecards.load_scorecards(read_table(spark, input_dir, "scorecards"))
-    return scorecards.strongest_terms(cohort_features(spark, input_dir, as_of), cards)
+    cards = Scorecards(read_table(spark, input_dir, "scorecards"))
+    return cards.strongest_terms(cohort_features(spark, input_dir, as_of))
 
 
 def outreach_top_patients(
@@ -70,12 +72,23 @@ def isotonic_calibration(
 def calibrated_pending_scores(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn the logged scores that still await their outcome into calibrated lapse probabilities."""
+    """Turn the logged scores that still await their outcome into calibrated lapse probabilities.
+
+    The output folder's stored calibrations are applied and left as they are. Only one that is not
+    stored yet is fitted first, on the outcomes in this log.
+    """
     folder = output_folder(spark, output_dir, "calibrated_pending_scores")
+
+    def stored_or_new(name: str, fit: Callable[..., DataFrame]) -> DataFrame:
+        path = child(folder, "calibration", name)
+        if is_stored(spark, path) and not (stored := spark.read.parquet(path)).isEmpty():
+            return stored
+        return fit(spark, input_dir, folder)
+
     fits, maps = side_by_side(
         spark,
-        partial(platt_calibration, spark, input_dir, folder),
-        partial(isotonic_calibration, spark, input_dir, folder),
+        partial(stored_or_new, "platt", platt_calibration),
+        partial(stored_or_new, "isotonic", isotonic_calibration),
     )
     logged = read_table(spark, input_dir, "score_log")
     pending = logged.where(is_valid_score() & F.col("outcome").isNull()).drop("outcome").distinct()
@@ -88,11 +101,14 @@ def cross_validated_calibration(
     output_dir: str | None = None,
     as_of: date = STUDY_END,
     seed: int = SEED,
+    settings: ModelSettings = STANDARD_SETTINGS,
 ) -> DataFrame:
     """Give every patient a calibrated risk: Platt scaling of five-fold out-of-fold scores."""
     folder = output_folder(spark, output_dir, "cross_validated_calibration")
-    with cached(model_rows(cohort_features(spark, input_dir, as_of))) as rows:
-        scored = checkpointed(calibration.out_of_fold_scores(rows, seed=seed))
+    patients, fills = read_tables(spark, input_dir, "patients", "refills")
+    with cached(model_rows(feature_table(patients, fills, as_of, settings.windows))) as rows:
+        held_out = calibration.out_of_fold_scores(rows, seed=seed, loss_weight=settings.loss_weight)
+        scored = checkpointed(held_out)
     raw = F.col("raw_score")
     named = scored.select(F.lit(classifiers.LOGISTIC), raw, LABEL)
     as_log = named.toDF("model_name", "score", "outcome")
@@ -141,28 +157,28 @@ def sequence_risk_model(
 ) -> DataFrame:
     """Predict the next 90 days from each patient's ordered fill history, tested out of time.
 
-    The model learns from the histories at three earlier anchors. The result is its test: scores of
-    the histories 90 days before `as_of`, beside what then happened. Its scores for the 90 days from
-    `as_of` on are stored as `sequence_forecast`.
+    The result, also stored as `sequence_forecast`, has every patient's score for the 90 days from
+    `as_of` on. A patient without fills so far has an empty history, with `n_visits` of 0. The model
+    learns from three earlier anchors, and its test on a fourth is stored as `sequence_model_scores`.
     """
     folder = output_folder(spark, output_dir, "sequence_risk_model")
     patients, fills = read_tables(spark, input_dir, "patients", "refills")
     anchors = snapshot_anchors(as_of)
-    histories = encoded_histories(fills, [*anchors, as_of]).join(
-        patients.select("patient_id", "age", "chronic_flag").fillna(0), "patient_id"
-    )
+    cohort = at_each(patients.select("patient_id", "age", "chronic_flag"), [*anchors, as_of])
+    known = encoded_histories(fills, [*anchors, as_of])
+    histories = cohort.join(known, ["patient_id", "as_of"], "left").fillna(0)
     inputs = histories.drop("patient_id", "as_of").columns
     rows = checkpointed(with_next_label(histories, fills, anchors))
     model = classifiers.fit_forest(rows.where(F.col("as_of") < anchors[-1]), inputs, seed)
     classifiers.save_model(spark, model, child(folder, "models", "fill_sequence_forest"))
 
-    def scores(anchor: date) -> DataFrame:
-        at_anchor = rows.where(F.col("as_of") == anchor)
-        return classifiers.stacked_scores(at_anchor, {SEQUENCE_MODEL: model})
-
-    tested, _ = side_by_side(
+    tested = classifiers.stacked_scores(rows.where(F.col("as_of") == anchors[-1]), {SEQUENCE_MODEL: model})
+    forecast = classifiers.with_scores(rows.where(F.col("as_of") == as_of), model).select(
+        "patient_id", "as_of", F.col("n_visits").cast("long"), "score", "prediction"
+    )
+    _, stored = side_by_side(
         spark,
-        partial(_store_held_out, scores(anchors[-1]), folder, "sequence_model"),
-        partial(write_table, scores(as_of).drop(LABEL), child(folder, "sequence_forecast")),
+        partial(_store_held_out, tested, folder, "sequence_model"),
+        partial(write_table, forecast, child(folder, "sequence_forecast")),
     )
-    return tested
+    return stored

@@ -1,14 +1,26 @@
 """Calibrations against single-machine solutions of the same problems."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lapsewatch.evaluation.scores import labelled_scores
+from lapsewatch.functions.kernels import pool_adjacent_violators
 from lapsewatch.models.calibration import fit_isotonic, fit_platt
 from lapsewatch.plans import features_sql, risk
 from lapsewatch.sources.tables import read_table
 from lapsewatch.study import LABEL, MODEL_INPUTS, STUDY_END
-from tests.helpers import ExactRegression, assert_rows, exact_platt, run_sql, sigmoid, tuples
+from tests.helpers import (
+    ExactRegression,
+    assert_rows,
+    exact_platt,
+    files_below,
+    run_sql,
+    sigmoid,
+    tuples,
+    write_inputs,
+)
+from tests.odd_rows import odd_tables
 
 LABELLED = "FROM score_log WHERE score BETWEEN 0 AND 1 AND outcome IN (0, 1)"
 
@@ -70,6 +82,32 @@ def test_isotonic_blocks_may_span_many_slices(spark, odd_dir, as_if_large):
     assert_rows(fit_isotonic(scores, slice_bits=2), isotonic_rows(scores.toPandas()))
 
 
+@pytest.mark.parametrize(
+    ("blocks", "expected"),
+    [
+        ([(10**12, 10**12 - 1), (10**12 + 1, 10**12), (2, 2), (1, 1)], [10**12, 10**12 + 1, 3]),
+        ([*((100, positives) for positives in range(1, 100)), (10**6, 0)], [10**6 + 9_900]),
+    ],
+    ids=["rates that doubles cannot tell apart", "a heavy block after a long rise"],
+)
+def test_pooling_is_exact(blocks, expected):
+    rows = [
+        {"model_name": "m", "first_step": step, "n": n, "positives": positives}
+        for step, (n, positives) in enumerate(blocks)
+    ]
+    assert pool_adjacent_violators(pa.Table.from_pylist(rows))["n"].to_pylist() == expected
+
+
+def test_a_log_of_pending_scores_alone_uses_and_keeps_the_stored_fits(spark, odd_dir, tmp_path):
+    output = tmp_path / "out"
+    expected = tuples(risk.calibrated_pending_scores(spark, odd_dir, str(output)))
+    assert any(None not in row for row in expected)
+    before, pending = files_below(output), [row for row in odd_tables()["score_log"] if row[-1] is None]
+    later = write_inputs(tmp_path / "in", score_log=pending)
+    assert_rows(risk.calibrated_pending_scores(spark, later, str(output)), expected)
+    assert files_below(output) == before
+
+
 def test_pending_scores_get_both_calibrations(spark, odd_dir, as_if_large):
     log = run_sql(odd_dir, LABELLED).to_pandas()
     fits, steps = {row[0]: row[2:4] for row in platt_rows(log)}, isotonic_rows(log)

@@ -44,23 +44,32 @@ def test_the_backtest_learns_from_earlier_snapshots_only(spark, small_dir, snaps
 
 def test_the_sequence_model_beats_the_snapshot_regression(spark, small_dir, snapshots, tmp_path):
     earlier, latest = snapshots
-    tested = risk.sequence_risk_model(spark, small_dir, str(tmp_path))
+    forecast = risk.sequence_risk_model(spark, small_dir, str(tmp_path)).toPandas()
+    tested = spark.read.parquet(str(tmp_path / "sequence_model_scores"))
     scores = tested.toPandas().set_index("patient_id")
-    assert sorted(scores.index) == sorted(latest.index)
+    cohort = sorted(run_sql(small_dir, "FROM patients")["patient_id"].to_pylist())
+    assert sorted(scores.index) == sorted(forecast.patient_id) == cohort
     scores = scores.loc[latest.index]
     assert (scores[LABEL] == latest[LABEL]).all()
     snapshot_scores = ExactRegression(earlier[INPUTS], earlier[LABEL]).scores(latest[INPUTS])
     assert auc(latest[LABEL], scores.score) > auc(latest[LABEL], snapshot_scores) + 0.02
 
-    forecast = spark.read.parquet(str(tmp_path / "sequence_forecast")).toPandas()
-    assert forecast.patient_id.is_unique and set(forecast.patient_id) >= set(latest.index)
+    assert forecast.score.between(0, 1).all()
+    assert set(forecast[forecast.n_visits == 0].prediction) == {1}
 
 
-@pytest.mark.parametrize("job", [risk.forecast_backtest, risk.sequence_risk_model])
-def test_fills_from_the_last_anchor_on_move_labels_but_no_score(spark, odd_dir, tmp_path, job):
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [(risk.forecast_backtest, "backtest"), (risk.sequence_risk_model, "sequence_model")],
+)
+def test_fills_from_the_last_anchor_on_move_labels_but_no_score(spark, odd_dir, tmp_path, job, name):
+    def tested(inputs: str, output: str):
+        job(spark, inputs, str(tmp_path / output))
+        return spark.read.parquet(str(tmp_path / output / f"{name}_scores"))
+
     tables = odd_tables()
     tables["refills"] = [fill for fill in tables["refills"] if (fill[4] or date.min) < LAST_ANCHOR]
-    seeing, blind = job(spark, odd_dir), job(spark, write_inputs(tmp_path, **tables))
+    seeing, blind = tested(odd_dir, "seeing"), tested(write_inputs(tmp_path, **tables), "blind")
     assert_rows(seeing.drop(LABEL), tuples(blind.drop(LABEL)))
     assert 0 < seeing.where(f"{LABEL} = 1").count() < blind.where(f"{LABEL} = 1").count()
 

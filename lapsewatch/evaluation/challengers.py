@@ -8,27 +8,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.evaluation.scores import threshold_counts
+from lapsewatch.functions.numbers import normal_tail
 from lapsewatch.operators.joins import lookup
 from lapsewatch.sources.workspace import checkpointed
 
 # The normal quantile of a two-sided 95% interval.
 _Z_95 = 1.959964
 
+_RECORD = ("score", "outcome", "score_id")
+
 
 def _shared_cases(scores: DataFrame) -> DataFrame:
-    """Each other model's scores beside the champion's, for the same patient, date and outcome."""
+    """Each other model's scores beside the champion's, for the same patient and date."""
     cases = checkpointed(
         scores.where(F.col("patient_id").isNotNull())
         .groupBy("model_name", "patient_id", "scored_on")
-        .agg(*(F.max_by(name, "score_id").alias(name) for name in ("score", "outcome")))
+        .agg(*(F.max_by(name, "score_id").alias(name) for name in _RECORD))
     )
     largest = cases.groupBy("model_name").count().orderBy(F.desc("count"), "model_name").first()
     is_champion = F.col("model_name") == (largest.model_name if largest else None)
     champion = cases.where(is_champion).withColumnsRenamed(
-        {"model_name": "champion", "score": "champion_score"}
+        {"model_name": "champion"} | {name: f"champion_{name}" for name in _RECORD}
+    )
+    own, champions = F.col("outcome"), F.col("champion_outcome")
+    latest = F.when(F.col("score_id") > F.col("champion_score_id"), own).otherwise(champions)
+    paired = cases.where(~is_champion).join(champion, ["patient_id", "scored_on"])
+    compared = ["model_name", "champion", "score", "champion_score"]
+    return checkpointed(
+        paired.select(*compared, latest.alias("outcome"), (own != champions).alias("conflicts"))
     )
-    paired = cases.where(~is_champion).join(champion, ["patient_id", "scored_on", "outcome"])
-    return checkpointed(paired.drop("patient_id", "scored_on"))
 
 
 def _placements(pairs: DataFrame, score: str) -> DataFrame:
@@ -44,10 +52,12 @@ def _placements(pairs: DataFrame, score: str) -> DataFrame:
 
 
 def against_champion(scores: DataFrame) -> DataFrame:
-    """Each model's AUC less the champion's on their shared cases, with a 95% interval.
+    """Each model's AUC less the champion's on their shared cases, with a 95% interval and a test.
 
-    The champion is the model with the most cases. Of several scores for a case, the one with the
-    greatest id counts. The interval needs two shared cases of each outcome.
+    The champion is the model with the most cases. Of a model's several scores for a case, the one
+    with the greatest id counts. So does the outcome with the greater id where the two models' records
+    disagree; `n_conflicts` counts those cases. The interval needs two shared cases of each outcome,
+    and `z` and the two-sided `p_value` also a difference that varies.
     """
     pairs = placed = _shared_cases(scores)
     for score in ("score", "champion_score"):
@@ -58,12 +68,16 @@ def against_champion(scores: DataFrame) -> DataFrame:
         differences = F.when(F.col("outcome") == outcome, own - champions)
         return F.try_divide(F.var_samp(differences), F.count(differences))
 
-    difference, margin = F.avg(own) - F.avg(champions), _Z_95 * F.sqrt(variance(0) + variance(1))
+    difference, error = F.avg(own) - F.avg(champions), F.sqrt(variance(0) + variance(1))
+    margin, z = _Z_95 * error, F.when(error > 1e-12, F.try_divide(difference, error))
     return placed.groupBy("model_name", "champion").agg(
         F.count("*").alias("n_cases"),
+        F.count_if("conflicts").alias("n_conflicts"),
         F.avg(own).alias("roc_auc"),
         F.avg(champions).alias("champion_auc"),
         difference.alias("difference"),
         (difference - margin).alias("ci_low"),
         (difference + margin).alias("ci_high"),
+        z.alias("z"),
+        (2 * normal_tail(F.abs(z))).alias("p_value"),
     )

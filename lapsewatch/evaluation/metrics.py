@@ -66,21 +66,31 @@ def class_report(scores: DataFrame) -> DataFrame:
     )
 
 
-def headline_metrics(counts: DataFrame) -> DataFrame:
-    """From `threshold_counts`, each model's `n_scores` and six metrics, half up to 4 places.
+def _wide(count: Column) -> Column:
+    """The AUC counts pairs of rows, which outgrow a long at a few billion scores."""
+    return count.cast("decimal(19, 0)")
 
-    The AUC counts pairs of rows, which outgrow a long at a few billion scores, so it uses decimals.
-    """
 
-    def wide(count: Column) -> Column:
-        return count.cast("decimal(19, 0)")
+def _twice_won() -> Column:
+    """The aggregate of `threshold_counts` that gives 2 for a well-ordered pair and 1 for a tie."""
+    return F.sum(_wide(F.col("negatives")) * _wide(2 * F.col("tp") - F.col("positives")))
+
 
+def unrounded_auc(counts: DataFrame) -> DataFrame:
+    """From `threshold_counts`, each model's `roc_auc`. Equal rankings give exactly equal values."""
+    twice_pairs = 2.0 * F.sum("positives") * F.sum("negatives")
+    auc = F.try_divide(_twice_won().cast("double"), twice_pairs)
+    return counts.groupBy("model_name").agg(auc.alias("roc_auc"))
+
+
+def headline_metrics(counts: DataFrame) -> DataFrame:
+    """From `threshold_counts`, each model's `n_scores` and six metrics, half up to 4 places."""
     step_positives, step_negatives = F.col("positives"), F.col("negatives")
     tp, fp = F.col("tp"), F.col("fp")
     models = counts.groupBy("model_name").agg(
         F.sum(step_positives).alias("p"),
         F.sum(step_negatives).alias("n"),
-        F.sum(wide(step_negatives) * wide(2 * tp - step_positives)).alias("twice_won"),
+        _twice_won().alias("twice_won"),
         F.sum(step_positives * (tp / (tp + fp))).alias("precisions"),
         or_zero(F.sum(F.when(is_flagged(), step_positives))).alias("hits"),
         or_zero(F.sum(F.when(is_flagged(), step_negatives))).alias("false_alarms"),
@@ -91,7 +101,7 @@ def headline_metrics(counts: DataFrame) -> DataFrame:
     return models.select(
         "model_name",
         (p + n).alias("n_scores"),
-        rounded_ratio(F.col("twice_won"), wide(2 * p) * wide(n), 4).alias("roc_auc"),
+        rounded_ratio(F.col("twice_won"), _wide(2 * p) * _wide(n), 4).alias("roc_auc"),
         avg_precision.alias("avg_precision"),
         or_zero(rounded_ratio(hits, hits + false_alarms, 4)).alias("precision_1"),
         or_zero(rounded_ratio(hits, p, 4)).alias("recall_1"),

@@ -1,5 +1,6 @@
 """Ratios, flags and rounding that stay exact and never raise on a zero divisor."""
 
+import math
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -9,6 +10,10 @@ from pyspark.sql import functions as F
 
 from lapsewatch.study import DECISION_THRESHOLD
 
+# The scale and the coefficients of formula 26.2.17 of Abramowitz and Stegun.
+TAIL_SCALE = 0.2316419
+TAIL_COEFFICIENTS = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
+
 
 def total(terms: Iterable[Column]) -> Column:
     """The sum of columns from left to right, 0 if there are none."""
@@ -47,6 +52,13 @@ def sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
+def normal_tail(z: Column) -> Column:
+    """The chance that a standard normal value exceeds `z`, for z of 0 or more, to within 1e-7."""
+    t = 1 / (1 + TAIL_SCALE * z)
+    series = total(factor * t**power for power, factor in enumerate(TAIL_COEFFICIENTS, 1))
+    return F.exp(-z * z / 2) / math.sqrt(2 * math.pi) * series
+
+
 def lapse_flag(days_covered: Column, window_days: Column | int, adherent_percent: int) -> Column:
     """1 if less than `adherent_percent` of the window is covered; at 80%, 72 of 90 days gives 0."""
     return (days_covered * 100 < adherent_percent * window_days).cast("int")

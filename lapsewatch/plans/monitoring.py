@@ -1,6 +1,9 @@
 """Reports on the logged scores of deployed models."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch.evaluation import (
     bootstrap,
@@ -10,12 +13,16 @@ from lapsewatch.evaluation import (
     distributions,
     drift,
     metrics,
+    outcomes,
 )
 from lapsewatch.evaluation.scores import labelled_scores, threshold_counts
+from lapsewatch.functions.days import day_of
+from lapsewatch.functions.masks import DayMask
+from lapsewatch.operators.coverage import covered_days, lapses
 from lapsewatch.sources.files import child, write_json
-from lapsewatch.sources.tables import read_table
+from lapsewatch.sources.tables import read_table, read_tables, write_table
 from lapsewatch.sources.workspace import checkpointed, output_folder
-from lapsewatch.study import SEED
+from lapsewatch.study import SEED, STANDARD_WINDOWS, STUDY_END, STUDY_START
 
 
 def _scores(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -111,3 +118,33 @@ def auc_difference_test(spark: SparkSession, input_dir: str) -> DataFrame:
 def model_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare models in pairs on the same patients: whom each flags, and which is right."""
     return cases.pairwise_agreement(read_table(spark, input_dir, "score_log"))
+
+
+def label_logged_scores(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = STUDY_END
+) -> DataFrame:
+    """Give logged scores the outcome that their next 90 days show, and mark records that differ."""
+    folder = output_folder(spark, output_dir, "label_logged_scores")
+    tables = read_tables(spark, input_dir, "score_log", "patients", "refills")
+    return write_table(outcomes.observed_outcomes(*tables, as_of), child(folder, "labelled_scores"))
+
+
+def warning_lead_time(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    first_day: date = STUDY_START,
+    as_of: date = STUDY_END,
+) -> DataFrame:
+    """Show how many days before each long break in supply each model first flagged the patient.
+
+    Each model's share of warned lapses and median lead are stored as `reports/warning_leads`.
+    """
+    folder = output_folder(spark, output_dir, "warning_lead_time")
+    score_log, patients, fills = read_tables(spark, input_dir, "score_log", "patients", "refills")
+    period = DayMask(day_of(first_day), day_of(as_of))
+    masks = covered_days(fills.where(F.col("fill_date") >= first_day), period)
+    breaks = lapses(masks.join(patients, "patient_id", "left_semi"), period, STANDARD_WINDOWS.lapse_days)
+    warnings = write_table(outcomes.warnings_before(breaks, score_log), child(folder, "lapse_warnings"))
+    write_table(outcomes.warning_summary(warnings), child(folder, "reports", "warning_leads"))
+    return warnings

@@ -1,6 +1,14 @@
 """DuckDB statements of what the exact reports in `monitoring` return."""
 
-from lapsewatch.plans.shared_sql import SUBGROUPS, VALID_SCORE, distances_from_first, half_up
+from lapsewatch.functions.numbers import TAIL_COEFFICIENTS, TAIL_SCALE
+from lapsewatch.plans.shared_sql import (
+    LAPSES,
+    SUBGROUPS,
+    SUPPLIED_DAYS,
+    VALID_SCORE,
+    distances_from_first,
+    half_up,
+)
 
 _LABELLED = f"(FROM score_log WHERE {VALID_SCORE} AND outcome IN (0, 1))"
 
@@ -213,6 +221,11 @@ def _beaten_share(score: str) -> str:
     return f"CASE WHEN outcome = 1 THEN {lower} ELSE 1 - {lower} END"
 
 
+_TAIL_SERIES = " + ".join(
+    f"{factor} / (1 + {TAIL_SCALE} * abs(z)) ** {power}"
+    for power, factor in enumerate(TAIL_COEFFICIENTS, 1)
+)
+
 AUC_DIFFERENCES = f"""
 WITH cases AS (
     FROM {_LABELLED}
@@ -221,13 +234,16 @@ WITH cases AS (
         PARTITION BY model_name, patient_id, scored_on ORDER BY score_id DESC
     ) = 1
 ), pairs AS (
-    SELECT a.model_name, b.model_name AS champion, outcome, a.score, b.score AS champion_score
-    FROM cases a JOIN cases b USING (patient_id, scored_on, outcome)
+    SELECT a.model_name, b.model_name AS champion, a.score, b.score AS champion_score,
+           if(a.score_id > b.score_id, a.outcome, b.outcome) AS outcome,
+           a.outcome <> b.outcome AS conflicts
+    FROM cases a JOIN cases b USING (patient_id, scored_on)
     WHERE a.model_name <> b.model_name AND b.model_name = (
         SELECT model_name FROM cases GROUP BY model_name ORDER BY count(*) DESC, model_name LIMIT 1
     )
 ), models AS (
-    SELECT model_name, champion, count(*) AS n_cases, avg(own) FILTER (outcome = 1) AS roc_auc,
+    SELECT model_name, champion, count(*) AS n_cases, count(*) FILTER (conflicts) AS n_conflicts,
+           avg(own) FILTER (outcome = 1) AS roc_auc,
            avg(other) FILTER (outcome = 1) AS champion_auc, roc_auc - champion_auc AS difference,
            sqrt(var_samp(own - other) FILTER (outcome = 1) / sum(outcome)
                 + var_samp(own - other) FILTER (outcome = 0) / sum(1 - outcome)) AS error
@@ -238,7 +254,9 @@ WITH cases AS (
     GROUP BY model_name, champion
 )
 SELECT * EXCLUDE (error), difference - 1.959964 * error AS ci_low,
-       difference + 1.959964 * error AS ci_high
+       difference + 1.959964 * error AS ci_high,
+       if(error > 1e-12, difference / error, NULL) AS z,
+       2 * exp(-z * z / 2) / sqrt(2 * pi()) * ({_TAIL_SERIES}) AS p_value
 FROM models
 """
 
@@ -262,3 +280,33 @@ FROM verdicts a JOIN verdicts b USING (patient_id, scored_on)
 WHERE a.model_name < b.model_name
 GROUP BY ALL
 """
+
+OBSERVED_OUTCOMES = f"""
+WITH counted AS (
+    SELECT score_id, model_name, s.patient_id, scored_on, outcome,
+           least(greatest(DATE '2023-12-31' - scored_on, 0), 90)::INT AS days_observed,
+           count(DISTINCT day) AS days_covered
+    FROM (FROM score_log SEMI JOIN patients USING (patient_id)) s
+    LEFT JOIN (SELECT DISTINCT patient_id, day FROM {SUPPLIED_DAYS} WHERE day < DATE '2023-12-31') d
+        ON d.patient_id = s.patient_id AND day BETWEEN scored_on AND scored_on + 89
+    GROUP BY ALL
+)
+SELECT *, CASE WHEN days_covered >= 72 THEN 0
+               WHEN days_observed - days_covered >= 19 THEN 1 END AS observed_outcome,
+       coalesce(outcome <> observed_outcome, false) AS disagrees
+FROM counted
+"""
+
+LAPSE_WARNINGS = f"""
+SELECT *, (lapse_start - first_warning_on)::INT AS lead_days
+FROM (
+    SELECT model_name, patient_id, lapse_start, lapse_days, count(*) AS n_scores,
+           count(*) FILTER (score > 0.5) AS n_warnings,
+           min(scored_on) FILTER (score > 0.5) AS first_warning_on
+    FROM ({LAPSES})
+    JOIN patients USING (patient_id)
+    JOIN (SELECT DISTINCT * FROM score_log WHERE {VALID_SCORE}) USING (patient_id)
+    WHERE lapse_start - scored_on BETWEEN 1 AND 90
+    GROUP BY ALL
+)
+"""

@@ -35,7 +35,8 @@ def distinct_fills(fills: DataFrame) -> DataFrame:
     return fills.select(*REFILLS.names).distinct()
 
 
-def _with_known_patient(fills: DataFrame, patients: DataFrame, skew_of: DataFrame) -> DataFrame:
+def with_known_patient(fills: DataFrame, patients: DataFrame, skew_of: DataFrame) -> DataFrame:
+    """Add `known_patient`: true for a fill of the cohort, else null. `skew_of` is as in `lookup`."""
     cohort = patients.select("patient_id", F.lit(True).alias("known_patient"))
     return lookup(fills, cohort, ["patient_id"], "left", skew_of)
 
@@ -55,7 +56,7 @@ def failing_fills(
     )
     once = fills.groupBy(*REFILLS.names).agg(F.count("*").alias("n_copies"))
     with_rx = lookup(once, prescribed, ["rx_id"], "left", skew_of=fills)
-    linked = _with_known_patient(with_rx, patients, skew_of=fills)
+    linked = with_known_patient(with_rx, patients, skew_of=fills)
 
     patient, rx = F.col("patient_id"), F.col("rx_id")
     day, supply = F.col("fill_date"), F.col("days_supply")
@@ -92,19 +93,23 @@ def failure_counts(failing: DataFrame, n_rows: int) -> DataFrame:
     )
 
 
-def screened_fills(
-    fills: DataFrame, patients: DataFrame, first_day: date, last_day: date
-) -> DataFrame:
-    """Each fill once, as delivered, with the `reason`, if any, for leaving it out."""
-    reason = first_failure(
+def fill_fault(first_day: date, last_day: date) -> Column:
+    """Why a fill from `with_known_patient` is left out of a curated table; null if it is kept."""
+    return first_failure(
         {
             "unknown_patient": F.col("known_patient"),
             "bad_supply": F.col("days_supply") > 0,
             "outside_period": F.col("fill_date").between(first_day, last_day),
         }
     )
-    linked = _with_known_patient(distinct_fills(fills), patients, skew_of=fills)
-    return linked.select(*REFILLS.names, reason.alias("reason"))
+
+
+def screened_fills(
+    fills: DataFrame, patients: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
+    """Each fill once, as delivered, with the `reason`, if any, for leaving it out."""
+    linked = with_known_patient(distinct_fills(fills), patients, skew_of=fills)
+    return linked.select(*REFILLS.names, fill_fault(first_day, last_day).alias("reason"))
 
 
 def curated(screened: DataFrame) -> DataFrame:

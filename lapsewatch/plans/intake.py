@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.operators import claims
+from lapsewatch.operators import claims, history
 from lapsewatch.operators.csv_lines import ACCEPTED, parse_refill_lines
 from lapsewatch.operators.profile import column_profile
 from lapsewatch.session import cached, side_by_side
@@ -14,7 +14,7 @@ from lapsewatch.sources.csv_folders import read_csv, write_csv
 from lapsewatch.sources.files import child
 from lapsewatch.sources.schemas import INPUT_TABLES
 from lapsewatch.sources.tables import append_new, read_table, read_tables, write_table
-from lapsewatch.sources.workspace import output_folder
+from lapsewatch.sources.workspace import checkpointed, output_folder
 from lapsewatch.study import STUDY_END, STUDY_START
 
 RAW_TABLES = ("patients", "prescriptions", "refills")
@@ -82,6 +82,31 @@ def claims_to_refills(
         return write_table(fills, child(folder, "claim_refills"))
 
 
+def consolidate_fill_history(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    first_day: date = STUDY_START,
+    last_day: date = STUDY_END,
+) -> DataFrame:
+    """Publish one fill history from the corrected stored fills, delivered files and claims.
+
+    Each id is taken from the first of these that has it, and among files from the last line. A
+    reversed fill is taken from none. Gaps are worked out anew across all three. The history is the
+    table `refills` of the folder `fill_history`, and every other row is quarantined with a reason.
+    """
+    folder = output_folder(spark, output_dir, "consolidate_fill_history")
+    names = ("refills", "refill_changes", "refill_lines", "claims", "prescriptions", "patients")
+    fills, changes, lines, bare, prescriptions, patients = read_tables(spark, input_dir, *names)
+    screened = claims.screened(bare, prescriptions, first_day, last_day)
+    offered = checkpointed(history.offered_fills(fills, changes, lines, screened))
+    with cached(history.judged_fills(offered, patients, first_day, last_day)) as judged:
+        is_kept = F.col("reason").isNull()
+        write_table(judged.where(~is_kept), child(folder, "quarantine", "fill_history"))
+        kept = history.with_true_sequence(judged.where(is_kept))
+        return write_table(kept, child(folder, "fill_history", "refills.parquet"))
+
+
 def claim_arrival_lag(
     spark: SparkSession, input_dir: str, first_day: date = STUDY_START, last_day: date = STUDY_END
 ) -> DataFrame:

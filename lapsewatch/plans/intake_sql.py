@@ -1,7 +1,8 @@
 """DuckDB statements of what the jobs in `intake` return."""
 
 from lapsewatch.plans.intake import RAW_TABLES
-from lapsewatch.plans.shared_sql import IN_PERIOD
+from lapsewatch.plans.shared_sql import IN_PERIOD, TIDY_CLASS
+from lapsewatch.plans.upkeep_sql import MERGED_REFILLS, WINNING_CHANGES
 from lapsewatch.sources.schemas import INPUT_TABLES, REFILLS
 
 RAW_TABLE_PROFILE = "\nUNION ALL\n".join(
@@ -69,6 +70,32 @@ SELECT 'RF' || printf('%07d', claim_no) AS refill_id, rx_id, patient_id, drug_cl
 FROM placed
 """
 
+FILL_HISTORY = f"""
+WITH offered AS (
+    SELECT *, 'stored' AS source FROM ({MERGED_REFILLS})
+    UNION ALL BY NAME SELECT *, 'file' AS source FROM ({PARSED_REFILL_LINES}) WHERE status = 'ok'
+    UNION ALL BY NAME SELECT *, 'claim' AS source FROM ({REFILLS_FROM_CLAIMS})
+), taken AS (
+    FROM offered
+    WHERE refill_id NOT IN (SELECT refill_id FROM {WINNING_CHANGES} WHERE change_type = 'delete')
+    QUALIFY row_number() OVER (
+        PARTITION BY refill_id
+        ORDER BY list_position(['stored', 'file', 'claim'], source), line_id DESC
+    ) = 1
+), placed AS (
+    SELECT *, row_number() OVER rx - 1 AS place,
+           fill_date - lag(fill_date) OVER rx - lag(days_supply) OVER rx AS days_late
+    FROM taken SEMI JOIN patients USING (patient_id)
+    WHERE days_supply > 0 AND fill_date {IN_PERIOD}
+    WINDOW rx AS (PARTITION BY rx_id ORDER BY fill_date, days_supply, refill_id)
+)
+SELECT refill_id, rx_id, patient_id, {TIDY_CLASS} AS drug_class, fill_date, days_supply,
+       if(rx_id IS NULL, NULL, place)::INT AS fill_number,
+       if(rx_id IS NULL, NULL, greatest(days_late, 0))::INT AS refill_gap_days,
+       if(rx_id IS NULL, NULL, greatest(-days_late, 0))::INT AS overlap_days, source
+FROM placed
+"""
+
 CLAIM_ARRIVAL_LAG = f"""
 SELECT date_trunc('month', fill_date)::DATE AS fill_month, count(*) AS n_claims,
        avg((days <= 7)::INT) AS within_7d, avg((days <= 30)::INT) AS within_30d,

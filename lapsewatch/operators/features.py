@@ -91,6 +91,16 @@ def unfilled_features(
     return with_measures(for_cohort(patients, history), windows).select(*FEATURES.names)
 
 
+def measurable_features(patients: DataFrame, fills: DataFrame, as_of: date) -> DataFrame:
+    """A table that is null exactly where `unfilled_features` is, from a single aggregate.
+
+    A distinct count is missing only for want of fills, so the number of fills stands in for it.
+    """
+    totals = anchored_fills(fills, F.lit(as_of)).groupBy("patient_id").agg(*history_aggregates())
+    counts = dict.fromkeys(("num_prescriptions", "num_drug_classes"), F.col("num_fills"))
+    return with_measures(for_cohort(patients, totals.withColumns(counts))).select(*FEATURES.names)
+
+
 def feature_table(
     patients: DataFrame, fills: DataFrame, as_of: date, windows: Windows = STANDARD_WINDOWS
 ) -> DataFrame:

@@ -39,16 +39,23 @@ def publish_warehouse_features(
 
 
 def warehouse_feature_table(
-    spark: SparkSession, input_dir: str, as_of: date | None = STUDY_END
+    spark: SparkSession, input_dir: str, as_of: date | None = None
 ) -> DataFrame:
-    """Name the input tables for SQL and expose their warehouse features as `warehouse_features`."""
+    """Expose the warehouse features to SQL as `warehouse_features`, by default as of today."""
     register_tables(spark, input_dir, "patients", "refills")
     return publish_warehouse_features(spark, as_of)
 
 
-def snapshot_anchors(as_of: date, count: int = 4) -> list[date]:
+def closing_warehouse_features(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Expose the warehouse features as of the last day of the observation period."""
+    return warehouse_feature_table(spark, input_dir, STUDY_END)
+
+
+def snapshot_anchors(
+    as_of: date, count: int = 4, label_days: int = STANDARD_WINDOWS.label_days
+) -> list[date]:
     """The first days of the last `count` label windows before `as_of`, oldest first."""
-    return [days_before(as_of, back * STANDARD_WINDOWS.label_days) for back in range(count, 0, -1)]
+    return [days_before(as_of, back * label_days) for back in range(count, 0, -1)]
 
 
 def leak_free_features(
@@ -79,7 +86,7 @@ def training_snapshots(
 def missing_value_audit(spark: SparkSession, input_dir: str, as_of: date = STUDY_END) -> DataFrame:
     """Count the missing values of each model input before they are filled with zeros."""
     patients, fills = read_tables(spark, input_dir, "patients", "refills")
-    return inputs.missing_inputs(features.unfilled_features(patients, fills, as_of))
+    return inputs.missing_inputs(features.measurable_features(patients, fills, as_of))
 
 
 def class_balance(spark: SparkSession, input_dir: str, as_of: date = STUDY_END) -> DataFrame:

@@ -4,11 +4,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from lapsewatch.plans import (
+    deployment,
     features,
     intake,
     measures,
@@ -23,11 +25,13 @@ from lapsewatch.plans import (
 from lapsewatch.plans.stages import StageFailed
 from lapsewatch.session import get_session
 from lapsewatch.streaming import jobs as streams
+from lapsewatch.study import ModelSettings
 
 log = logging.getLogger(__name__)
 
 _JOB_MODULES = (
     training,
+    deployment,
     intake,
     quality,
     upkeep,
@@ -45,6 +49,14 @@ def _date(text: str) -> date:
     return date.today() if text == "today" else date.fromisoformat(text)
 
 
+def _settings(text: str) -> ModelSettings:
+    kinds = {field.name: field.type for field in fields(ModelSettings)}
+    given = dict(pair.split("=") for pair in text.split(","))
+    if unknown := given.keys() - kinds.keys():
+        raise argparse.ArgumentTypeError(f"{sorted(unknown)} are not among {list(kinds)}")
+    return ModelSettings(**{name: kinds[name](value) for name, value in given.items()})
+
+
 _DATE = {"type": _date, "metavar": "DATE"}
 
 # Each job parameter's option and how it is parsed.
@@ -58,6 +70,14 @@ _OPTIONS = {
     "months": ("--months", {**_DATE, "nargs": "+", "help": "a day of each month to rewrite"}),
     "seed": ("--seed", {"type": int, "help": "seed of splits, samples and fits"}),
     "share": ("--share", {"type": float, "help": "share of all fills from which an id is heavy"}),
+    "settings": ("--settings", {"type": _settings, "help": "such as feature_days=365,depth=4"}),
+    "window_days": ("--window-days", {"type": int, "nargs": "+", "help": "look-backs to try"}),
+    "loss_weights": ("--loss-weights", {"type": float, "nargs": "+", "help": "values of C to try"}),
+    "depths": ("--depths", {"type": int, "nargs": "+", "help": "forest depths to try"}),
+    "cost_ratio": ("--cost-ratio", {"type": float, "help": "outreaches that a missed lapse costs"}),
+    "threshold": ("--threshold", {"type": float, "help": "risk above which a patient is flagged"}),
+    "batches": ("--batches", {"type": int, "help": "batches in which to work off the backlog"}),
+    "state_partitions": ("--state-partitions", {"type": int, "help": "fixed by the first run"}),
 }
 
 

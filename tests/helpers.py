@@ -117,13 +117,13 @@ def minimise_log_loss(
 class ExactRegression:
     """The primary model's objective, solved on one machine with Newton's method."""
 
-    def __init__(self, inputs: pd.DataFrame, labels: pd.Series) -> None:
+    def __init__(self, inputs: pd.DataFrame, labels: pd.Series, loss_weight: float = 0.5) -> None:
         values, self.labels = inputs.to_numpy(float), labels.to_numpy(float)
         self.center = values.mean(axis=0)
         self.spread = np.where(np.ptp(values, axis=0) > 0, values.std(axis=0), 1.0)
         self.design = self._design(inputs)
         sizes = np.where(self.labels == 1, self.labels.sum(), (1 - self.labels).sum())
-        self.weights = 0.5 * len(labels) / (2 * sizes)
+        self.weights = loss_weight * len(labels) / (2 * sizes)
         self.penalties = np.append(np.ones(values.shape[1]), 0.0)
         self.beta = minimise_log_loss(self.design, self.labels, self.weights, self.penalties)
 

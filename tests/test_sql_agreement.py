@@ -32,6 +32,7 @@ STATEMENTS = {
     intake.ingest_refill_csv: intake_sql.PARSED_REFILL_LINES,
     intake.enrich_claims: intake_sql.ENRICHED_CLAIMS,
     intake.claims_to_refills: intake_sql.REFILLS_FROM_CLAIMS,
+    intake.consolidate_fill_history: intake_sql.FILL_HISTORY,
     intake.claim_arrival_lag: intake_sql.CLAIM_ARRIVAL_LAG,
     quality.refill_validation_report: quality_sql.VALIDATION_COUNTS,
     quality.clean_refills: quality_sql.CLEAN_REFILLS,
@@ -53,7 +54,7 @@ STATEMENTS = {
     measures.coverage_days: measures_sql.COVERAGE_CALENDAR,
     measures.coverage_episodes: measures_sql.COVERAGE_EPISODES,
     measures.clipped_intervals: measures_sql.CLIPPED_INTERVALS,
-    features.warehouse_feature_table: features_sql.WAREHOUSE_FEATURES,
+    features.closing_warehouse_features: features_sql.WAREHOUSE_FEATURES,
     features.leak_free_features: features_sql.LEAK_FREE_FEATURES,
     features.training_snapshots: features_sql.TRAINING_SNAPSHOTS,
     features.missing_value_audit: features_sql.MISSING_INPUTS,
@@ -80,6 +81,8 @@ STATEMENTS = {
     monitoring.score_drift: monitoring_sql.SCORE_DRIFT,
     monitoring.auc_difference_test: monitoring_sql.AUC_DIFFERENCES,
     monitoring.model_agreement: monitoring_sql.MODEL_AGREEMENT,
+    monitoring.label_logged_scores: monitoring_sql.OBSERVED_OUTCOMES,
+    monitoring.warning_lead_time: monitoring_sql.LAPSE_WARNINGS,
     therapy.pdc_by_drug_class: therapy_sql.PDC_BY_CLASS,
     therapy.yearly_adherence_rates: therapy_sql.YEARLY_ADHERENCE_RATES,
     therapy.pdc_with_carryover: therapy_sql.CARRYOVER_PDC,

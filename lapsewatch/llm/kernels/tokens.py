@@ -6,17 +6,23 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from lapsewatch.llm.kernels import arrays
-from lapsewatch.llm.kernels.words import NOT_SPACE
+from lapsewatch.llm.kernels.words import IS_UPPER, NOT_SPACE
 
 TOKEN_ID = np.dtype("<u4")
 
 # A worker remembers the ids of this many words of at most this many bytes, in about 150 MB.
 _REMEMBERED_WORDS = 690_000
 _REMEMBERED_BYTES = 32
-_WORDS_PER_CALL = 1_024
+
+# New words are encoded this many at a time, with a reserved character as a token between them.
+_WORDS_PER_CALL = 256
+_DIVIDER = "\uffff"
+
+_IS_ASCII_LETTER = IS_UPPER | np.roll(IS_UPPER, 32)
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?#$%&*"))
 
 # A tokenizer that encodes this text differently word by word is given whole texts instead.
 _PROBE = "It's  a probe,\n\n\tfor 12 345 wörds\u00a0 of Σ text . \r\n'Tis 中文 done!  "
@@ -28,7 +34,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut into words, each with the white space before it, and the texts' bounds."""
+    """The texts cut after each word, and before punctuation that ends one; and the texts' bounds."""
     content, bounds = arrays.unpacked(texts)
     in_word = NOT_SPACE.take(content)
     cuts = np.flatnonzero(in_word[:-1] & ~in_word[1:]) + 1
@@ -37,6 +43,8 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     last, second_last, third_last = (content.take(cuts - back, mode="clip") for back in (1, 2, 3))
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[cuts] = (last > 0x20) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
+    marks = np.flatnonzero(_IS_PUNCTUATION.take(content))
+    is_cut[marks] = _IS_ASCII_LETTER.take(content[marks - 1])
     is_cut[bounds] = True
     edges = np.flatnonzero(is_cut)
     return arrays.packed(content, edges), np.searchsorted(edges, bounds)
@@ -51,19 +59,28 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._dividing = Tokenizer.from_str(self._tokenizer.to_str())
+        self._dividing.add_special_tokens([AddedToken(_DIVIDER, normalized=False)])
         self._known: dict[bytes, bytes] = {}
         words = _chunks(pa.array([_PROBE]))[0].to_pylist()
-        self._by_words = b"".join(self._encoded(words)) == self._encoded([_PROBE.encode()])[0]
-
-    def _encoded(self, texts: list[bytes]) -> list[bytes]:
-        result = []
-        for first in range(0, len(texts), _WORDS_PER_CALL):
-            part = [text.decode() for text in texts[first : first + _WORDS_PER_CALL]]
-            encodings = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
-            as_bytes = arrays.packed(ids.values.to_numpy(), ids.offsets.to_numpy())
-            result.extend(as_bytes.to_numpy(zero_copy_only=False))
-        return result
+        self._by_words = b"".join(self._together(words)) == self._singly([_PROBE.encode()])[0]
+
+    def _singly(self, texts: list[bytes]) -> list[bytes]:
+        decoded = [text.decode() for text in texts]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
+
+    def _together(self, words: list[bytes]) -> list[bytes]:
+        """As `_singly`, without its cost per text. A tokenizer never looks across an added token."""
+        text = _DIVIDER.encode().join(words).decode()
+        if text.count(_DIVIDER) >= len(words):
+            return self._singly(words)
+        (encoding,) = self._dividing.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoding.ids, TOKEN_ID)
+        dividers = np.flatnonzero(ids == self._dividing.token_to_id(_DIVIDER)) * ids.itemsize
+        starts, ends = [0, *(dividers + ids.itemsize).tolist()], [*dividers.tolist(), None]
+        content = ids.tobytes()
+        return [content[start:end] for start, end in zip(starts, ends, strict=True)]
 
     def _remembered(self, words: list[bytes]) -> list[bytes]:
         ids = list(map(self._known.get, words))
@@ -71,10 +88,12 @@ class Encoder:
         if len(self._known) + len(new) > _REMEMBERED_WORDS:
             # Frequent words tend to have been met early, so the later entries make room.
             self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 2 // 3))
-        for number, found in zip(new, self._encoded([words[n] for n in new]), strict=True):
-            ids[number] = found
-            if len(words[number]) <= _REMEMBERED_BYTES:
-                self._known[words[number]] = found
+        for first in range(0, len(new), _WORDS_PER_CALL):
+            part = new[first : first + _WORDS_PER_CALL]
+            for number, found in zip(part, self._together([words[n] for n in part]), strict=True):
+                ids[number] = found
+                if len(words[number]) <= _REMEMBERED_BYTES:
+                    self._known[words[number]] = found
         return ids
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +105,7 @@ class Encoder:
             ids, bounds = arrays.unpacked(pa.array(distinct, pa.binary()).take(coded.indices), TOKEN_ID)
             bounds = bounds[word_bounds]
         else:
-            whole = self._encoded(texts.cast(pa.binary()).fill_null(b"").to_pylist())
+            whole = self._singly(texts.cast(pa.binary()).fill_null(b"").to_pylist())
             ids, bounds = arrays.unpacked(pa.array(whole, pa.binary()), TOKEN_ID)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 

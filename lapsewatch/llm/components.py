@@ -1,5 +1,11 @@
-"""Connected components of a table of links, by rounds of contraction."""
+"""Connected components of a table of links, by rounds of contraction.
 
+In a round, each task points every node of a bounded part of the links to a root. A node that got
+different roots in different parts links those roots for the next round. Roots are chosen in a
+scrambled order of the ids, so even a long chain of rising ids loses a share of its nodes each round.
+"""
+
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -8,15 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.corpus import share_package, stored
+from lapsewatch.llm.kernels import arrays
+from lapsewatch.operators.joins import with_group_figures
 
 LINKS_AT_ONCE = 1_000_000
 
 
-def _smallest_reachable(links: pa.Table) -> pa.RecordBatch:
-    """For each end of these links, the smallest node that it reaches over them."""
-    both = np.concatenate([links["low"].to_numpy(), links["high"].to_numpy()])
-    nodes, ends = np.unique(both, return_inverse=True)
-    root = np.arange(len(nodes))
+def _roots(links: pa.Table) -> pa.RecordBatch:
+    """For each end of these links, the node of the lowest `rank` that it reaches over them."""
+    both = np.concatenate([column.to_numpy() for column in links.columns])
+    scrambled = arrays.mixed(both.view(np.uint64)).view(np.int64)
+    ranks, examples, ends = np.unique(scrambled, return_index=True, return_inverse=True)
+    nodes, root = both[examples], np.arange(len(ranks))
     one, other = ends.reshape(2, -1)
     while len(one):
         np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
@@ -24,15 +33,14 @@ def _smallest_reachable(links: pa.Table) -> pa.RecordBatch:
             root = higher
         apart = root[one] != root[other]
         one, other = root[one[apart]], root[other[apart]]
-    return pa.record_batch({"node": nodes, "root": nodes[root]})
+    return pa.record_batch({"node": nodes, "root": nodes[root], "rank": ranks[root]})
 
 
-def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
-    """Give each `node` of the links (`low`, `high`) its `component`, the smallest node it reaches.
+def representatives(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
+    """Give each `node` of the stored links (`low`, `high`) a `root` that its whole component shares.
 
-    Tasks contract ranges of at most about `links_at_once` links, so no node's links need fit in one
-    task. A node that got different roots in different ranges links those roots in the next round.
-    Every round is stored, and nothing is collected.
+    A task holds about `links_at_once` links at a time, however many a node has. Every round is
+    stored, and nothing is collected.
     """
     share_package(links.sparkSession)
 
@@ -42,26 +50,27 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
             held.append(batch)
             n_held += len(batch)
             if n_held >= links_at_once:
-                yield _smallest_reachable(pa.Table.from_batches(held))
+                yield _roots(pa.Table.from_batches(held))
                 held, n_held = [], 0
         if n_held:
-            yield _smallest_reachable(pa.Table.from_batches(held))
+            yield _roots(pa.Table.from_batches(held))
+
+    n_parts = max(math.ceil(links.count() / links_at_once), 1)
+    parts = links.select("low", "high").coalesce(n_parts)
+    rooted = parts.mapInArrow(contract, "node long, root long, rank long")
+    if n_parts == 1:
+        return stored(rooted.drop("rank"), "roots")
 
-    in_ranges = links.select("low", "high").distinct().orderBy("low", "high")
-    roots = stored(
-        in_ranges.mapInArrow(contract, "node long, root long")
-        .groupBy("node")
-        .agg(F.min("root").alias("component"), F.collect_set("root").alias("roots")),
-        "component-roots",
-    )
-    labels = roots.select("node", "component")
-    bridges = roots.select(F.col("component").alias("low"), F.explode("roots").alias("high"))
-    bridges = bridges.where(F.col("low") != F.col("high"))
-    if bridges.isEmpty():
-        return labels
-    merged = connected_components(bridges, links_at_once).toDF("component", "merged")
-    relabelled = labels.join(merged, "component", "left")
-    return stored(
-        relabelled.select("node", F.coalesce("merged", "component").alias("component")),
-        "components",
-    )
+    choice = F.min_by("root", "rank").alias("low"), F.collect_set("root").alias("roots")
+    nodes = stored(rooted.groupBy("node").agg(*choice), "roots")
+    bridges = nodes.select("low", F.explode("roots").alias("high")).where("low != high")
+    merged = representatives(bridges, links_at_once).withColumnRenamed("node", "low")
+    root = F.coalesce("root", "low").alias("root")
+    return stored(nodes.join(merged, "low", "left").select("node", root), "roots")
+
+
+def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
+    """Give each `node` of the stored links its `component`, the smallest node that it reaches."""
+    smallest = F.min("node").alias("component")
+    labels = with_group_figures(representatives(links, links_at_once), ["root"], [smallest], "node")
+    return labels.select("node", "component")

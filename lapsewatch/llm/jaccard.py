@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.llm import blocks
-from lapsewatch.llm.components import connected_components
+from lapsewatch.llm.components import connected_components, representatives
 from lapsewatch.llm.corpus import BATCH_BYTES, BATCH_ROWS, Columns, arrow_schema, stored
 from lapsewatch.llm.kernels import arrays
 from lapsewatch.llm.kernels.words import SequenceHashes, Words
@@ -33,7 +33,7 @@ _POSTINGS = "shingle long, doc_id long, size long, position long, previous long,
 )
 
 # A longer list of sets with one prefix shingle is split among tasks.
-_POSTINGS_PER_SALT = 256
+_POSTINGS_PER_SALT = 1_024
 
 
 @dataclass(frozen=True)
@@ -161,9 +161,10 @@ class _Join:
         return everyone.select("doc_id", "n_shingles", component, "set_id")
 
     def postings(self) -> DataFrame:
-        """The prefix shingles that several sets have, as `shingle`, `n_sets`, `own` and `pivot`.
+        """The prefix shingles at which sets can first meet: `shingle`, `n_sets`, `own` and `pivots`.
 
-        The pivot of a shingle is the set that has the fewest rarer ones, the most typical of a group.
+        A shingle has up to two pivots among its sets. The first is drawn by a hash, and so is likely
+        to be in the largest group. The other has the fewest rarer shingles, as an original does.
         """
         similarity, schema = self.similarity, arrow_schema(_POSTINGS)
 
@@ -174,14 +175,30 @@ class _Join:
                     columns = _prefix_postings(batch.slice(*part), similarity)
                     yield pa.RecordBatch.from_pydict(columns, schema)
 
-        own = F.struct("position", "doc_id", "size", "previous", *_PARITIES).alias("own")
-        postings = self._sets.mapInArrow(explode, _POSTINGS).select("shingle", own)
+        facts = F.struct("position", "doc_id", "size", "previous", *_PARITIES).alias("own")
+        postings = self._sets.mapInArrow(explode, _POSTINGS).select("shingle", facts)
+        own, previous = F.col("own"), F.struct("own.previous")
+        drawn = F.min_by(own, F.struct(~self._is_early(own), F.xxhash64(own["doc_id"])))
+        all_met_earlier = F.max(own["previous"]).isNotNull() & (F.min(previous) == F.max(previous))
         lists = postings.groupBy("shingle").agg(
-            F.count("*").alias("n_sets"), F.min("own").alias("pivot")
+            F.count("*").alias("n_sets"),
+            F.min(own["size"]).alias("smallest"),
+            F.array_distinct(F.array(drawn, F.min(own))).alias("pivots"),
+            all_met_earlier.alias("redundant"),
         )
         # Stored, the lists are an ordinary side of the join, whose skewed partitions Spark splits.
-        shared = stored(lists.where(F.col("n_sets") > 1), "prefix-lists")
-        return stored(postings.join(shared, "shingle"), "prefix-postings")
+        shared = stored(lists.where("n_sets > 1 and not redundant"), "prefix-lists")
+        viable = postings.join(shared, "shingle").where(self._leaves_room(own, F.col("smallest")))
+        return stored(viable.select("shingle", "n_sets", "own", "pivots"), "prefix-postings")
+
+    def _leaves_room(self, posting: Column, other_size: Column) -> Column:
+        """Whether a set's shingles from this one on suffice for a link with a set of that size."""
+        size = posting["size"]
+        return self.similarity.reached_by(size - posting["position"], size + other_size)
+
+    def _is_early(self, posting: Column) -> Column:
+        """The smaller of two linked sets has their first common shingle in this half of its prefix."""
+        return self._leaves_room(posting, posting["size"])
 
     def may_link(self, one: Column, other: Column) -> Column:
         """Whether two sets can be linked if the shingle of these postings is the first they share."""
@@ -197,19 +214,29 @@ class _Join:
         return ~met_earlier & self.similarity.reached_by(most_overlap, sizes)
 
     def meetings(self, probes: DataFrame, postings: DataFrame, wanted: Column) -> DataFrame:
-        """The distinct pairs of a `probe` and a `posting` of one shingle that pass the filters."""
+        """The distinct pairs of a `probe` and a `posting` of one shingle that pass the filters.
+
+        Two late postings are never joined, which spares texts that merely share a long passage.
+        """
         salts = F.ceil(F.col("n_sets") / _POSTINGS_PER_SALT).cast("int")
+        is_early = self._is_early(F.col("own"))
+        probes = probes.withColumn("early", F.explode(F.array_distinct(F.array(F.lit(True), ~is_early))))
         probes = probes.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        postings = postings.withColumn("salt", F.pmod(F.hash("own.doc_id"), salts))
+        postings = postings.withColumns({"early": is_early, "salt": F.pmod(F.hash("own.doc_id"), salts)})
         one, other = F.col("probe.own"), F.col("posting.own")
-        met = probes.alias("probe").join(postings.alias("posting"), ["shingle", "salt"])
-        return _pairs(met.where(wanted & self.may_link(one, other)), one, other)
+        met = probes.alias("probe").join(postings.alias("posting"), ["shingle", "early", "salt"])
+        return _pairs(met.where(wanted & self.may_link(one, other)), other, one)
 
     def verified(self, pairs: DataFrame) -> DataFrame:
-        """Compare the sets of each pair, giving `low`, `high`, `jaccard` and `linked`."""
-        for end in ("low", "high"):
-            sets = self._sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"{end}_set"))
-            pairs = pairs.join(sets, end)
+        """Compare the sets of each pair, giving `low`, `high`, `jaccard` and `linked`.
+
+        The `hub`, which may be in very many pairs, is fetched last. The rows have their real weight
+        by then, so Spark sees which partitions to split.
+        """
+        spoke = F.when(F.col("hub") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+        pairs = pairs.withColumn("spoke", spoke)
+        for end in ("spoke", "hub"):
+            pairs = pairs.join(self._sets["doc_id", "shingles"].toDF(end, f"{end}_set"), end)
         compared = pairs.mapInArrow(_overlaps, "low long, high long, overlap long, sizes long")
         overlap, sizes = F.col("overlap"), F.col("sizes")
         jaccard = (overlap / (sizes - overlap)).alias("jaccard")
@@ -219,29 +246,30 @@ class _Join:
 
 def _overlaps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        low, low_bounds = arrays.unpacked(batch["low_set"], np.int64)
-        high, high_bounds = arrays.unpacked(batch["high_set"], np.int64)
+        hubs, hub_bounds = arrays.unpacked(batch["hub_set"], np.int64)
+        spokes, spoke_bounds = arrays.unpacked(batch["spoke_set"], np.int64)
         overlaps = np.zeros(len(batch), np.int64)
         for row in range(len(batch)):
-            one = low[low_bounds[row] : low_bounds[row + 1]]
-            both = np.sort(np.concatenate([one, high[high_bounds[row] : high_bounds[row + 1]]]))
+            hub = hubs[hub_bounds[row] : hub_bounds[row + 1]]
+            both = np.sort(np.concatenate([hub, spokes[spoke_bounds[row] : spoke_bounds[row + 1]]]))
             overlaps[row] = np.count_nonzero(both[1:] == both[:-1])
-        sizes = np.diff(low_bounds) + np.diff(high_bounds)
+        sizes = np.diff(hub_bounds) + np.diff(spoke_bounds)
         yield pa.record_batch(
             {"low": batch["low"], "high": batch["high"], "overlap": overlaps, "sizes": sizes}
         )
 
 
-def _pairs(rows: DataFrame, one: Column, other: Column) -> DataFrame:
-    ids = one["doc_id"], other["doc_id"]
-    return rows.select(F.least(*ids).alias("low"), F.greatest(*ids).alias("high")).distinct()
+def _pairs(rows: DataFrame, spoke: Column, hub: Column) -> DataFrame:
+    """Each pair of these postings' sets once, as `low` and `high`, and which of them is the `hub`."""
+    ids = spoke["doc_id"], hub["doc_id"]
+    pairs = rows.groupBy(F.least(*ids).alias("low"), F.greatest(*ids).alias("high"))
+    return pairs.agg(F.min(hub["doc_id"]).alias("hub"))
 
 
-def _labelled(postings: DataFrame, labels: DataFrame, side: str) -> DataFrame:
-    """Add `<side>_group`: the component of that side's set so far."""
-    name = f"{side}_group"
-    found = postings.withColumn("node", F.col(f"{side}.doc_id")).join(labels, "node", "left")
-    return found.withColumn(name, F.coalesce("component", "node")).drop("component", "node")
+def _with_group(postings: DataFrame, roots: DataFrame, name: str, posting: Column) -> DataFrame:
+    """Add the column `name`: the group that the set of `posting` is in so far."""
+    found = postings.withColumn("node", posting["doc_id"]).join(roots, "node", "left")
+    return found.withColumn(name, F.coalesce("root", "node")).drop("root", "node")
 
 
 def similar_pairs(
@@ -254,7 +282,7 @@ def similar_pairs(
     `similarity_groups` avoids that cost. It also says what becomes of odd rows.
     """
     join = _Join(docs, similarity)
-    postings = join.postings().drop("pivot")
+    postings = join.postings().drop("pivots")
     in_order = F.col("probe.own.doc_id") < F.col("posting.own.doc_id")
     compared = join.verified(join.meetings(postings, postings, in_order))
     return compared.where("linked").drop("linked"), join.members()
@@ -268,28 +296,27 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     text with fewer words than a shingle has one shingle. A null or blank text has none and is
     linked with nothing. Repeated rows each get their result; rows without an id are left out.
 
-    First each set is compared with the pivot of each of its prefix shingles, which unites most near
-    copies at a linear cost. Then every remaining candidate pair is compared, unless its sets are
-    already known to be in one group. No link that could change a group is skipped.
+    First each set is compared with the pivots of its prefix shingles, which unites most near copies
+    at a linear cost. Then every remaining candidate pair is compared, unless its sets are already
+    known to be in one group. No link that could change a group is skipped.
     """
     join = _Join(docs, similarity)
-    own, pivot = F.col("own"), F.col("pivot")
-    postings = join.postings().where(own["doc_id"] != pivot["doc_id"])
-    first = join.verified(_pairs(postings.where(join.may_link(own, pivot)), own, pivot))
-    labels = connected_components(first.where("linked"))
-
-    grouped = _labelled(_labelled(postings, labels, "own"), labels, "pivot")
-    outside = (F.col("own_group") != F.col("pivot_group")).alias("outside")
-    grouped = stored(grouped.select("shingle", "n_sets", "own", "own_group", outside), "postings")
-    # Two sets in the pivot's group need not meet, and two outside it meet only once.
-    probe_group, posting_group = F.col("probe.own_group"), F.col("posting.own_group")
-    wanted = ~F.col("posting.outside") | (probe_group < posting_group)
+    own, pivot, postings = F.col("own"), F.col("pivot"), join.postings()
+    with_pivots = postings.withColumn("pivot", F.explode("pivots"))
+    promising = (own["doc_id"] != pivot["doc_id"]) & join.may_link(own, pivot)
+    first = join.verified(_pairs(with_pivots.where(promising), own, pivot))
+    roots = representatives(first.where("linked"))
+
+    others = postings.where(~F.array_contains("pivots.doc_id", own["doc_id"]))
+    others = others.select("shingle", "n_sets", "own", F.col("pivots")[0].alias("pivot"))
+    grouped = _with_group(_with_group(others, roots, "group", own), roots, "pivot_group", pivot)
+    outside = (F.col("group") != F.col("pivot_group")).alias("outside")
+    grouped = stored(grouped.select("shingle", "n_sets", "own", "group", outside), "postings")
+    # Two sets in the first pivot's group need not meet, and two outside it meet only once.
+    wanted = ~F.col("posting.outside") | (F.col("probe.group") < F.col("posting.group"))
     candidates = join.meetings(grouped.where("outside"), grouped, wanted)
-    second = join.verified(candidates.join(first, ["low", "high"], "left_anti")).where("linked")
-    if not second.isEmpty():
-        known = labels.select(F.col("component").alias("low"), F.col("node").alias("high"))
-        labels = connected_components(known.union(second["low", "high"]))
-    return join.members(labels)
+    second = join.verified(candidates.join(first, ["low", "high"], "left_anti"))
+    return join.members(connected_components(first.union(second).where("linked")))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

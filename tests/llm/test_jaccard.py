@@ -5,9 +5,10 @@ from itertools import combinations
 
 import pytest
 
-from lapsewatch.llm import jaccard, queries
+from lapsewatch.llm import components, jaccard, queries
 from lapsewatch.llm.components import connected_components
 from lapsewatch.llm.jaccard import Similarity, drop_near_duplicates, similar_pairs, similarity_groups
+from lapsewatch.session import session_settings
 from tests.llm.texts import (
     ODD_TEXTS,
     ascii_lower,
@@ -90,17 +91,21 @@ def test_exactly_the_threshold_links_and_one_of_each_group_stays(spark):
     assert sorted(by_id(kept)) == [0, 2, 3, 4, 5]
 
 
-def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
+@pytest.mark.parametrize("n_excerpts", [0, 270])
+def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch, n_excerpts):
     draw, compared, verify = random.Random(2), [], jaccard._Join.verified
     original = prose(draw, 300)
     texts = [" ".join(edited(draw, original, draw.randint(1, 2))) for _ in range(1_500)]
+    # An excerpt is no near copy, but has few rarer shingles and so becomes a pivot.
+    texts += [" ".join(original[start : start + 12]) for start in range(n_excerpts)]
 
     def counting(join, pairs):
         compared.append((result := verify(join, pairs)).count())
         return result
 
     monkeypatch.setattr(jaccard._Join, "verified", counting)
-    assert {row.component_id for row in similarity_groups(documents(spark, texts)).collect()} == {0}
+    found = similarity_groups(documents(spark, texts)).collect()
+    assert sorted(row.doc_id for row in found if row.component_id == 0) == list(range(1_500))
     assert sum(compared) < 10 * len(texts)
 
 
@@ -113,6 +118,21 @@ def test_components_join_up_across_many_small_ranges(spark):
     assert dict(found.collect()) == smallest_reachable({end for pair in links for end in pair}, links)
 
 
+def test_interleaved_chains_of_rising_ids_take_few_rounds(spark, monkeypatch):
+    rounds, contract = [], components.representatives
+
+    def counting(links, links_at_once):
+        rounds.append(links_at_once)
+        return contract(links, links_at_once)
+
+    monkeypatch.setattr(components, "representatives", counting)
+    links = spark.range(4_000, numPartitions=8).selectExpr("id as low", "id + 100 as high")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        found = dict(connected_components(links, links_at_once=100).collect())
+    assert found == {node: node % 100 for node in range(4_100)}
+    assert len(rounds) <= 12
+
+
 def test_the_report_groups_the_given_documents(spark, tiny_dir):
     texts = {row["doc_id"]: row["text"] for row in given_rows(tiny_dir)}
     assert_groups(queries.jaccard_groups(spark, tiny_dir), texts, Similarity(4, 85))

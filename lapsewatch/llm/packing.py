@@ -2,7 +2,8 @@
 
 Pieces are hashed into pools of bounded size. Each pool is searched by several islands, which are
 separate groups of a Spark stage. Between two epochs, a shuffle moves every island's best packing
-to the next island of its pool. Islands see only lengths; the tokens are shuffled once, at the end.
+to the next island of its pool. Islands see only lengths. A full piece is a sequence by itself and is
+never shuffled; the tokens of the others are shuffled once, at the end.
 """
 
 import math
@@ -12,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lapsewatch.llm.corpus import (
     BATCH_BYTES,
@@ -26,6 +26,7 @@ from lapsewatch.llm.corpus import (
 from lapsewatch.llm.kernels import arrays
 from lapsewatch.llm.kernels.grouping import BinPacking
 from lapsewatch.llm.kernels.tokens import encoder
+from lapsewatch.operators.skew import shuffle_partitions
 
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 _INDIVIDUALS = "pool long, island int, lengths array<long>, packing binary"
@@ -104,49 +105,50 @@ def pack_pieces(pieces: DataFrame, capacity: int, search: Search = Search()) ->
     `pieces` has `doc_id`, `piece` and a `length` from 1 to the capacity; other lengths raise an
     error. Further columns are carried along. No pool takes more sequences than best-fit decreasing
     would. Equal lengths are taken in the order of their ids, and every random draw is seeded, so the
-    result is the same on any cluster and after any retry.
+    same pieces share a sequence on any cluster and after any retry.
     """
-    share_package(pieces.sparkSession)
-    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
+    spark = pieces.sparkSession
+    share_package(spark)
+    # Each piece starts in a sequence of its own, with an odd number. Shared ones get even numbers.
+    alone = {"sequence_id": 2 * F.monotonically_increasing_id() + 1, "offset": F.lit(0).cast("long")}
+    pieces = stored(pieces.drop(*alone).withColumns(alone), "pieces")
     length = F.col("length").cast("long")
-    n_pieces, n_fitting = pieces.agg(F.count("*"), F.count_if(length.between(1, capacity))).first()
+    counts = F.count("*"), F.count_if(length.between(1, capacity)), F.count_if(length < capacity)
+    n_pieces, n_fitting, n_short = pieces.agg(*counts).first()
     if n_fitting < n_pieces:
         raise ValueError(f"{n_pieces - n_fitting} pieces are not 1 to {capacity} tokens long")
-    n_pools = max(math.ceil(n_pieces / search.pieces_per_pool), 1)
-    pool = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_pools))
+    short = pieces.where(length < capacity)
+    n_pools = max(math.ceil(n_short / search.pieces_per_pool), 1)
+    pool = F.pmod(F.xxhash64(F.coalesce("doc_id", "sequence_id"), "piece"), F.lit(n_pools))
 
     islands = (
-        pieces.where(length < capacity)
-        .groupBy(pool.alias("pool"))
+        short.groupBy(pool.alias("pool"))
         .agg(F.sort_array(F.collect_list(length)).alias("lengths"))
         .withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(search.islands - 1))))
         .withColumn("packing", F.lit(None).cast("binary"))
     )
+    # The rows are small but slow to breed, so their number of tasks is not left to their size.
+    most_tasks = max(shuffle_partitions(pieces), 2 * spark.sparkContext.defaultParallelism)
     for epoch in range(max(search.epochs, 1)):
-        # The rows are small but slow to breed, so their number of tasks is not left to their size.
-        spread = islands.repartition(n_pools * search.islands, "pool", "island")
+        spread = islands.repartition(min(n_pools * search.islands, most_tasks), "pool", "island")
         islands = _after_epoch(spread, epoch, capacity, search)
 
     def place(key: tuple, rows: pa.Table, elites: pa.Table) -> pa.Table:
         rows = rows.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece")])
-        lengths, best = rows["length"].to_numpy(), np.empty(0, np.int64)
-        if len(elites):
-            problem, packings = _population(elites, capacity)
-            best = min(packings, key=problem.cost)
-        # The full pieces come last, and each has a sequence to itself.
-        bins = np.append(best, np.arange(len(best), len(rows)))
-        order = np.lexsort([-lengths, bins])
-        bins, before = bins[order], arrays.bounds_of(lengths[order])[:-1]
+        problem, packings = _population(elites, capacity)
+        bins = min(packings, key=problem.cost)
+        order = np.lexsort([-problem.lengths, bins])
+        bins, before = bins[order], arrays.bounds_of(problem.lengths[order])[:-1]
         return (
             rows.take(order)
-            .drop_columns("sequence_id")
-            .append_column("sequence_id", pa.array(key[0].as_py() << 32 | bins))
+            .drop_columns(["sequence_id", "offset"])
+            .append_column("sequence_id", pa.array(key[0].as_py() << 32 | 2 * bins))
             .append_column("offset", pa.array(before - before[np.searchsorted(bins, bins)]))
         )
 
-    pooled = pieces.withColumn("sequence_id", pool).groupBy("sequence_id")
-    result = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
-    return pooled.cogroup(islands.groupBy("pool")).applyInArrow(place, result)
+    pooled = short.withColumn("sequence_id", pool).groupBy("sequence_id")
+    placed = pooled.cogroup(islands.groupBy("pool")).applyInArrow(place, pieces.schema)
+    return placed.union(pieces.where(length == capacity))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

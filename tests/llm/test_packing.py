@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate, product
 
 import numpy as np
@@ -84,6 +84,13 @@ def test_sequences_from_many_pools_give_back_every_document(spark, in_small_part
     assert list(rebuilt.values()) == whole_text_ids(path, texts, 2)
 
 
+def test_repeated_pieces_and_those_without_an_id_each_get_a_place(spark):
+    rows = [(1, 0, 10), (1, 1, 4), (None, 0, 6), (None, 0, 10)] * 3
+    packed = pack_pieces(table(spark, rows, PIECES), 10).collect()
+    assert Counter(row[:3] for row in packed) == Counter(rows)
+    assert checked_sequences(packed, 10) == 9
+
+
 @pytest.mark.parametrize("length", [0, 11, None])
 def test_a_piece_that_cannot_fit_is_refused(spark, length):
     with pytest.raises(ValueError, match="1 pieces"):

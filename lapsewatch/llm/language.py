@@ -23,6 +23,7 @@ from lapsewatch.llm.corpus import (
 )
 from lapsewatch.llm.kernels import arrays
 from lapsewatch.llm.kernels.words import LETTERS
+from lapsewatch.session import session_settings
 
 UNDETERMINED = "und"
 LANGUAGE_PROFILE_SIZE = 2_000
@@ -116,7 +117,8 @@ def fit_profiles(docs: DataFrame, size: int = LANGUAGE_PROFILE_SIZE) -> Language
     Rows with a null language or without letters add nothing. Ties are ranked in byte order. Counts
     are summed in each task first, so a language that holds most rows shuffles no more than another.
     """
-    share_package(docs.sparkSession)
+    spark = docs.sparkSession
+    share_package(spark)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -129,7 +131,9 @@ def fit_profiles(docs: DataFrame, size: int = LANGUAGE_PROFILE_SIZE) -> Language
     totals = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     ranked = totals.select("gram", "lang", place.alias("place")).where(F.col("place") <= size)
-    entries = ranked.limit(MAX_LANGUAGES * size + 1).toArrow().sort_by("gram")
+    # Under this setting each task passes on only its own best n-grams of a language for ranking.
+    with session_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": str(size)}):
+        entries = ranked.limit(MAX_LANGUAGES * size + 1).toArrow().sort_by("gram")
     languages = sorted(pc.unique(entries["lang"]).to_pylist())
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The lang column has more than {MAX_LANGUAGES} values")

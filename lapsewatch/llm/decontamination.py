@@ -77,16 +77,10 @@ class _Matcher:
         )
 
     def leaks(self, texts: pa.Array) -> _Leaks:
-        """Stream the texts through the automaton.
-
-        A word that no item has sends it back to its root, so stretches between such words that are
-        shorter than any window need not be walked.
-        """
+        """Stream the texts through the automaton."""
         words = _normalised(texts)
         tokens = pc.index_in(words.strings(), value_set=self._vocabulary).fill_null(-1).to_numpy()
-        starts, ends = arrays.true_runs(tokens >= 0, words.bounds)
-        long_enough = ends - starts >= self._automaton.shortest_window
-        starts, ends = starts[long_enough], ends[long_enough]
+        starts, ends = self._automaton.stretches(tokens, words.bounds)
         rows = np.searchsorted(words.bounds, starts, "right") - 1
 
         hit, longest, windows = np.zeros(len(tokens), bool), [0] * len(texts), defaultdict(set)

@@ -3,6 +3,9 @@
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
+
+import numpy as np
 
 ROOT = 0
 
@@ -31,9 +34,15 @@ class SuffixAutomaton:
             for token, target in own.items()
         }
 
+        pairs = {first * n_tokens + second for item in items for first, second in pairwise(item)}
+        self._pairs = np.array(sorted(pairs | {n_tokens**2}))
+        self._narrowest_from = np.full(n_tokens, min_length)
+
         windows = defaultdict(lambda: defaultdict(set))
         widths = [min(min_length, math.ceil(min_coverage * len(item) - 1e-9)) for item in items]
         for number, (item, width) in enumerate(zip(items, widths, strict=True)):
+            openers = np.array(item[: len(item) - width + 1], np.int64)
+            np.minimum.at(self._narrowest_from, openers, width)
             state = ROOT
             for count, token in enumerate(item, 1):
                 state = edges[state][token]
@@ -41,7 +50,7 @@ class SuffixAutomaton:
                     state = self._link[state]
                 if count >= width:
                     windows[state][width].add(number)
-        self.shortest_window = min(filter(None, widths), default=min_length)
+        self._shortest_window = min(filter(None, widths), default=min_length)
         self._windows = {state: dict(by_width) for state, by_width in windows.items()}
 
         # For each state, the nearest one up its links that holds a window.
@@ -80,6 +89,23 @@ class SuffixAutomaton:
         self._link.append(link)
         return len(edges) - 1
 
+    def stretches(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of the only parts of some texts that need to be streamed.
+
+        No match reaches across a token that no item has, given as -1, nor across two tokens that no
+        item has in a row. Of the stretches between, few are long enough for a window.
+        """
+        at = np.flatnonzero(tokens >= 0)
+        known, opens_text = tokens[at].astype(np.int64), np.zeros(len(tokens) + 1, bool)
+        opens_text[bounds] = True
+        seconds = np.flatnonzero((np.diff(at) == 1) & ~opens_text[at[1:]]) + 1
+        pairs, is_first = known[seconds - 1] * self._n_tokens + known[seconds], np.ones(len(at), bool)
+        is_first[seconds] = self._pairs[np.searchsorted(self._pairs, pairs)] != pairs
+        firsts = np.flatnonzero(is_first)
+        ends = at[firsts] + np.diff(firsts, append=len(at))
+        has_room = np.minimum.reduceat(at + self._narrowest_from[known], firsts) <= ends
+        return at[firsts[has_room]], ends[has_room]
+
     def longest_matches(self, tokens: Sequence[int]) -> Iterator[tuple[int, int]]:
         """After each token, the state and length of the longest run of any item that ends there."""
         state = length = 0
@@ -93,7 +119,7 @@ class SuffixAutomaton:
     def windows_in(self, tokens: Sequence[int]) -> Iterator[tuple[int, int, int, int]]:
         """Each occurrence of a window, as its end, width and state, and the longest match there."""
         for end, (state, length) in enumerate(self.longest_matches(tokens), 1):
-            while state and length >= self.shortest_window:
+            while state and length >= self._shortest_window:
                 for width in self._windows.get(state, ()):
                     if width <= length:
                         yield end, width, state, length

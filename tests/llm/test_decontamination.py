@@ -6,6 +6,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -64,6 +65,19 @@ def test_the_automaton_tracks_the_longest_match(items, text):
     ]
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(TOKENS, max_size=3), st.lists(TOKENS, max_size=3), st.integers(1, 5))
+def test_streaming_only_the_stretches_misses_no_window(items, texts, width):
+    automaton = SuffixAutomaton(items, 3, width, 1.0)
+    tokens, bounds = np.array(sum(texts, []), np.int32), np.cumsum([0, *map(len, texts)])
+
+    def windows(starts, ends):
+        parts = ((start, tokens[start:end].tolist()) for start, end in zip(starts, ends))
+        return [(start + end, *rest) for start, own in parts for end, *rest in automaton.windows_in(own)]
+
+    assert windows(*automaton.stretches(tokens, bounds)) == windows(bounds, bounds[1:])
+
+
 @pytest.mark.parametrize(
     ("limits", "automaton_bytes"), [(Limits(), 1 << 20), (Limits(8, 0.5), 1 << 20), (Limits(), 500)]
 )

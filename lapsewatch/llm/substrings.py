@@ -110,7 +110,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, rounds: int = 4)
     longer anchors, which repeat less often by chance; they never change the result.
 
     A null or blank text has no words and comes back empty; one shorter than a window loses nothing.
-    Of repeated rows, one counts as the earlier. Rows without an id are left out.
+    Repeated rows are one document, and each gets its result. Rows without an id are left out.
     """
     if width < 1:
         raise ValueError("A window needs at least one word")
@@ -126,9 +126,10 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, rounds: int = 4)
         note, replies = _split_mail(mail)
         words = Words.of(rows["text"])
         windows, owner, keys = _fingerprinted(words, note, width, n_buckets)
-        first_id = keys.spread(blocks.answers(replies, np.int64))
-        first_here = keys.spread(keys.combined(windows, np.minimum))
-        repeats = windows[(first_id < rows["doc_id"].to_numpy()[owner]) | (first_here < windows)]
+        ids = rows["doc_id"].to_numpy()
+        in_earlier_text = keys.spread(blocks.answers(replies, np.int64)) < ids[owner]
+        places = np.searchsorted(ids, ids)[owner] << 32 | windows - words.bounds[owner]
+        repeats = windows[in_earlier_text | (keys.spread(keys.combined(places, np.minimum)) < places)]
 
         removed = arrays.covered(repeats, repeats + width, len(words.starts))
         starts, ends = arrays.true_runs(removed, words.bounds)

@@ -12,7 +12,16 @@ from lapsewatch.llm import queries
 from lapsewatch.llm.kernels.arrays import mixed
 from lapsewatch.llm.kernels.recompression import anchors, levels
 from lapsewatch.llm.substrings import remove_repeated_passages
-from tests.llm.texts import ODD_TEXTS, by_id, documents, given_rows, prose, windows_of, words_of
+from tests.llm.texts import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    given_rows,
+    prose,
+    table,
+    windows_of,
+    words_of,
+)
 
 
 def removed_places(texts, width):
@@ -73,6 +82,13 @@ def test_removal_equals_a_walk_over_all_windows(spark, in_small_parts, width):
         assert row.text == kept_text(texts[doc_id], removed)
 
 
+def test_a_repeated_row_is_not_a_later_copy_of_itself(spark):
+    rows = [(7, "a b c a b"), (7, "a b c a b"), (9, "b c d"), (None, "a b"), (-1, "c d")]
+    found = remove_repeated_passages(table(spark, rows, "doc_id long, text string"), width=2)
+    expected = [(-1, "c d"), (7, "a b c"), (7, "a b c"), (9, "")]
+    assert sorted(found.select("doc_id", "text").collect()) == expected
+
+
 def test_the_report_covers_the_given_documents(spark, small_dir):
     texts = {row["doc_id"]: row["text"] for row in given_rows(small_dir)}
     found = by_id(queries.repeated_passages(spark, small_dir))

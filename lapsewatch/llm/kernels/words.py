@@ -1,5 +1,6 @@
 """Finding and hashing the words of a batch of texts, on their UTF-8 bytes."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -53,14 +54,20 @@ class Words:
         edges = np.append(np.stack([self.starts, self.ends], axis=1), len(self.content))
         return arrays.packed(self.content, edges).take(np.arange(0, len(edges) - 1, 2))
 
-    def hashes(self, max_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its stem of `max_bytes`."""
-        lengths = self.ends - self.starts
-        if max_bytes is not None:
-            lengths = np.minimum(lengths, max_bytes)
+    def _eight_bytes_at(self) -> np.ndarray:
         padded = np.concatenate([self.content, np.zeros(8, np.uint8)])
-        eight_bytes_at = np.ndarray(len(self.content) + 1, "<u8", padded, strides=(1,))
-
+        return np.ndarray(len(self.content) + 1, "<u8", padded, strides=(1,))
+
+    def stems(self, sizes: Iterable[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each size up to 8, the words that have as many bytes, and those bytes as a number."""
+        heads, lengths = self._eight_bytes_at()[self.starts], self.ends - self.starts
+        for size in sizes:
+            long_enough = np.flatnonzero(lengths >= size)
+            yield long_enough, heads[long_enough] & _FIRST_BYTES[size]
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        lengths, eight_bytes_at = self.ends - self.starts, self._eight_bytes_at()
         first = eight_bytes_at[self.starts] & _FIRST_BYTES.take(lengths, mode="clip")
         hashes = arrays.mixed(first + lengths.view(np.uint64) * arrays.GAMMA)
         longer = np.flatnonzero(lengths > 8)

@@ -28,8 +28,8 @@ from lapsewatch.llm.kernels import arrays
 from lapsewatch.llm.kernels.logistic import Design, fit_logistic, sigmoid
 from lapsewatch.llm.kernels.words import LETTERS, Words
 
-# A word also counts by this many of its first bytes, which lets a rare form learn from its kin.
-_STEM_BYTES = 5
+# A word also counts by its beginnings of these sizes, which lets a rare form learn from its kin.
+_STEM_BYTES = range(4, 9)
 
 # A term is telling if its texts are in a category this many times as often as others, by odds,
 # and if the likelihood-ratio statistic for that reaches the second figure.
@@ -48,11 +48,11 @@ class ChainSettings:
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of every lower-cased word, and of the stem of every longer one."""
+    """The row and a 64-bit name of every lower-cased word, and of each of its stems."""
     words = Words.of(pc.utf8_lower(texts), LETTERS)
-    rows, has_stem = arrays.owners(words.bounds), words.ends - words.starts > _STEM_BYTES
-    hashes = np.concatenate([words.hashes(), ~words.hashes(_STEM_BYTES)[has_stem]])
-    return np.concatenate([rows, rows[has_stem]]), hashes.view(np.int64)
+    rows, stems = arrays.owners(words.bounds), list(words.stems(_STEM_BYTES))
+    names = np.concatenate([words.hashes(), *(name for _, name in stems)])
+    return np.concatenate([rows, *(rows[word] for word, _ in stems)]), names.view(np.int64)
 
 
 def _distinct_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -73,6 +73,10 @@ def test_only_the_named_categories_drop_documents_however_long(spark, chain):
     assert sorted(by_id(drop_toxic(docs, chain, ["toxic"]))) == [2, 3, 4]
 
 
+def test_an_unseen_form_of_a_rude_word_is_caught_by_its_stem(spark, chain):
+    assert sorted(by_id(drop_toxic(documents(spark, ["ta blorfishly", "ta"]), chain, ["toxic"]))) == [1]
+
+
 def test_a_bounded_fit_does_not_depend_on_the_layout(spark, examples):
     docs, labels = documents(spark, examples[0]), table(spark, examples[1], LABELS)
     one, other = (
@@ -93,7 +97,7 @@ def test_held_out_given_documents_are_flagged_precisely(spark, medium_dir):
     scores = score_toxicity(docs, queries.toxicity_chain(docs, labels.where(~held_out)))
     tested = scores.join(labels.where(held_out), "doc_id").join(docs, "doc_id").collect()
     flagged = [row.toxic for row in tested if row.probabilities["toxic"] > 0.5]
-    # Many of these documents are labelled toxic without a word to show it; the rest have insults.
     insulting = [row for row in tested if re.search(r"\b(idiot|moron|loser|stupid)\b", row.text)]
     assert np.mean(flagged) > 0.97
+    assert sum(flagged) > 0.8 * sum(row.toxic for row in tested)
     assert np.mean([row.probabilities["toxic"] > 0.5 for row in insulting]) > 0.97

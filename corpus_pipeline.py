@@ -18,9 +18,9 @@ from lapsewatch.llm.toxicity import drop_toxic
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a chain fitted on the labels finds more likely toxic than not."""
-    chain = toxicity_chain(docs, read_corpus_table(spark, sf_dir, "labels"))
-    return drop_toxic(docs, chain, ["toxic"])
+    """Drop the documents that a chain fitted on the folder's labelled ones finds likely toxic."""
+    examples, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return drop_toxic(docs, toxicity_chain(examples, labels), ["toxic"])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

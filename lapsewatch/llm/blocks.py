@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,27 +60,38 @@ class DistinctKeys:
         result[self.order] = np.repeat(values, np.diff(self.group_starts, append=len(self.order)))
         return result
 
-    def messages(self, block: int, values: np.ndarray) -> Columns:
-        """The rows that carry one value per distinct key to the buckets."""
+    def messages(self, block: int, values: np.ndarray, note: bytes = b"") -> Columns:
+        """The rows that carry one value per distinct key to the buckets.
+
+        A `note` for the block's next pass travels in a negative bucket of its own and comes back.
+        """
         starts = arrays.run_starts(self.buckets)
         bounds = np.append(starts, len(self.keys))
         return {
-            "block": np.full(len(starts), block, np.int32),
-            "bucket": self.buckets[starts].astype(np.int32),
-            "keys": arrays.packed(self.keys, bounds),
-            "values": arrays.packed(values, bounds),
+            "block": np.full(len(bounds), block, np.int32),
+            "bucket": np.append(self.buckets[starts].astype(np.int32), np.int32(-1 - block)),
+            "keys": arrays.packed(self.keys, np.append(bounds, len(self.keys))),
+            "values": pa.concat_arrays([arrays.packed(values, bounds), pa.array([note])]),
         }
 
 
-def answers(messages: pa.Table, dtype: type) -> np.ndarray:
+def answers(replies: pa.Table, dtype: type) -> np.ndarray:
     """The values that the buckets sent back to one block, one for each of its distinct keys."""
-    return arrays.unpacked(messages.sort_by("bucket")["values"], dtype)[0]
+    in_order = replies.filter(pc.greater_equal(replies["bucket"], 0)).sort_by("bucket")
+    return arrays.unpacked(in_order["values"], dtype)[0]
+
+
+def noted(replies: pa.Table, dtype: type) -> np.ndarray:
+    """The note that a block sent with its messages."""
+    return arrays.unpacked(replies.filter(pc.less(replies["bucket"], 0))["values"], dtype)[0]
 
 
 def answered(messages: DataFrame, how: np.ufunc, key_type: type, value_type: type) -> DataFrame:
     """The replies to `messages`: each value combined by `how` with all others of its key."""
 
-    def reply(bucket: pa.Table) -> pa.Table:
+    def reply(key: tuple, bucket: pa.Table) -> pa.Table:
+        if key[0].as_py() < 0:
+            return bucket
         keys, bounds = arrays.unpacked(bucket["keys"], key_type)
         values, _ = arrays.unpacked(bucket["values"], value_type)
         distinct = DistinctKeys.of(np.zeros(len(keys), np.uint8), keys)

@@ -6,18 +6,18 @@
    smallest id with each fingerprint is found across the corpus.
 3. Each block removes the windows that it does not have first.
 
+The three passes share one shuffle of the texts.
+
 A fingerprint has 64 bits and meets only the million or so in its bucket, which an independent hash
 chooses. So about one window in 10^13 is mistaken for another, whatever the size of the corpus.
 """
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lapsewatch.llm import blocks
-from lapsewatch.llm.corpus import Columns, arrow_schema, stored
+from lapsewatch.llm.corpus import Columns
 from lapsewatch.llm.kernels import arrays
 from lapsewatch.llm.kernels.recompression import anchors
 from lapsewatch.llm.kernels.words import SequenceHashes, Words
@@ -27,73 +27,41 @@ _RESULT = """
     removed array<struct<start: long, end: long>>, text string
 """
 
-# A message to this bucket is a block's note to its own next pass.
-_NOTE = -1
-
 
-def _note(block: int, keys: np.ndarray, values: np.ndarray) -> Columns:
-    return {
-        "block": [block],
-        "bucket": [_NOTE],
-        "keys": [keys.tobytes()],
-        "values": [values.tobytes()],
-    }
+def _anchor_counts(block: int, words: Words, width: int, rounds: int, n_buckets: int) -> Columns:
+    """A block's messages about its anchors, noting which anchor each stretch of windows has."""
+    windows, _ = words.window_starts(width)
+    hashes = words.hashes()
+    names = anchors(hashes, width, rounds)[windows]
+    # Neighbouring windows with one anchor count as one occurrence, unless two of them may be
+    # equal. That takes periodic text, in which a window's ends both recur soon after.
+    firsts = arrays.run_starts(names, windows - np.arange(len(windows)))
+    lengths = np.diff(firsts, append=len(windows))
+    outline = hashes[windows] * arrays.GAMMA + hashes[windows + width - 1]
+    periodic = np.zeros(len(windows), bool)
+    for period in range(1, width):
+        periodic[period:] |= outline[period:] == outline[:-period]
+    recurs = (lengths > width) | np.logical_or.reduceat(periodic, firsts)
 
+    scrambled = arrays.mixed(names[firsts])
+    keys = blocks.DistinctKeys.of(blocks.bucket_of(scrambled, n_buckets), scrambled.astype(np.uint32))
+    stretches = np.stack([keys.spread(np.arange(len(keys.keys))), lengths]).astype(np.uint32)
+    counts = keys.combined(1 + recurs.astype(np.uint32), np.add)
+    return keys.messages(block, counts, stretches.tobytes())
 
-def _split_mail(mail: pa.Table) -> tuple[pa.Table, pa.Table]:
-    """A block's own note, and the replies of the buckets."""
-    is_note = pc.equal(mail["bucket"], _NOTE)
-    return mail.filter(is_note), mail.filter(pc.invert(is_note))
 
-
-def _suspect_windows(corpus: blocks.TextBlocks, width: int, rounds: int) -> DataFrame:
-    """A note for each block with one bit per window: whether its anchor occurs a second time."""
-    n_buckets, schema = corpus.n_buckets, arrow_schema(blocks.MESSAGES)
-
-    def count_anchors(block: int, rows: pa.Table) -> Columns:
-        words = Words.of(rows["text"])
-        windows, _ = words.window_starts(width)
-        hashes = words.hashes()
-        names = anchors(hashes, width, rounds)[windows]
-        # Neighbouring windows with one anchor count as one occurrence, unless two of them may be
-        # equal. That takes periodic text, in which a window's ends both recur soon after.
-        firsts = arrays.run_starts(names, windows - np.arange(len(windows)))
-        lengths = np.diff(firsts, append=len(windows))
-        outline = hashes[windows] * arrays.GAMMA + hashes[windows + width - 1]
-        periodic = np.zeros(len(windows), bool)
-        for period in range(1, width):
-            periodic[period:] |= outline[period:] == outline[:-period]
-        recurs = (lengths > width) | np.logical_or.reduceat(periodic, firsts)
-
-        scrambled = arrays.mixed(names[firsts])
-        buckets = blocks.bucket_of(scrambled, n_buckets)
-        keys = blocks.DistinctKeys.of(buckets, scrambled.astype(np.uint32))
-        sent = keys.messages(block, keys.combined(1 + recurs.astype(np.uint32), np.add))
-        key_numbers = keys.spread(np.arange(len(keys.keys), dtype=np.uint32))
-        note = _note(block, key_numbers, lengths.astype(np.uint32))
-        both = pa.concat_tables(pa.table(dict(part), schema=schema) for part in (sent, note))
-        return dict(zip(both.column_names, both.columns, strict=True))
-
-    def mark_windows(key: tuple, mail: pa.Table) -> pa.Table:
-        note, replies = _split_mail(mail)
-        key_numbers, _ = arrays.unpacked(note["keys"], np.uint32)
-        lengths, _ = arrays.unpacked(note["values"], np.uint32)
-        suspect = np.repeat(blocks.answers(replies, np.uint32)[key_numbers] > 1, lengths)
-        return pa.table(_note(key[0].as_py(), lengths[:0], np.packbits(suspect)), schema=schema)
-
-    sent = stored(corpus.each(count_anchors, blocks.MESSAGES), "anchors")
-    is_note = F.col("bucket") == _NOTE
-    replies = blocks.answered(sent.where(~is_note), np.add, np.uint32, np.uint32)
-    mail = replies.union(sent.where(is_note))
-    return stored(mail.groupBy("block").applyInArrow(mark_windows, blocks.MESSAGES), "suspects")
+def _suspects(replies: pa.Table) -> np.ndarray:
+    """One bit for each window of a block: whether its anchor occurs a second time anywhere."""
+    key_numbers, lengths = blocks.noted(replies, np.uint32).reshape(2, -1)
+    return np.packbits(np.repeat(blocks.answers(replies, np.uint32)[key_numbers] > 1, lengths))
 
 
 def _fingerprinted(
-    words: Words, note: pa.Table, width: int, n_buckets: int
+    words: Words, suspects: np.ndarray, width: int, n_buckets: int
 ) -> tuple[np.ndarray, np.ndarray, blocks.DistinctKeys]:
     """The first word and the row of each suspect window, and their distinct fingerprints."""
     windows, bounds = words.window_starts(width)
-    suspect = np.unpackbits(arrays.unpacked(note["values"])[0], count=len(windows)).view(bool)
+    suspect = np.unpackbits(suspects, count=len(windows)).view(bool)
     windows, hashes = windows[suspect], words.hashes()
     routes, prints = (SequenceHashes(hashes, seed).of(windows, windows + width) for seed in (0, 1))
     keys = blocks.DistinctKeys.of(blocks.bucket_of(routes, n_buckets), prints)
@@ -116,16 +84,19 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, rounds: int = 4)
         raise ValueError("A window needs at least one word")
     corpus = blocks.TextBlocks(docs)
     n_buckets = corpus.n_buckets
-    suspects = _suspect_windows(corpus, width, rounds)
 
-    def claim_windows(block: int, rows: pa.Table, note: pa.Table) -> Columns:
-        _, owner, keys = _fingerprinted(Words.of(rows["text"]), note, width, n_buckets)
-        return keys.messages(block, keys.combined(rows["doc_id"].to_numpy()[owner], np.minimum))
+    def count_anchors(block: int, rows: pa.Table) -> Columns:
+        return _anchor_counts(block, Words.of(rows["text"]), width, rounds, n_buckets)
+
+    def claim_windows(block: int, rows: pa.Table, replies: pa.Table) -> Columns:
+        suspects = _suspects(replies)
+        _, owner, keys = _fingerprinted(Words.of(rows["text"]), suspects, width, n_buckets)
+        first_ids = keys.combined(rows["doc_id"].to_numpy()[owner], np.minimum)
+        return keys.messages(block, first_ids, suspects.tobytes())
 
-    def remove_repeats(_: int, rows: pa.Table, mail: pa.Table) -> Columns:
-        note, replies = _split_mail(mail)
-        words = Words.of(rows["text"])
-        windows, owner, keys = _fingerprinted(words, note, width, n_buckets)
+    def remove_repeats(_: int, rows: pa.Table, replies: pa.Table) -> Columns:
+        words, suspects = Words.of(rows["text"]), blocks.noted(replies, np.uint8)
+        windows, owner, keys = _fingerprinted(words, suspects, width, n_buckets)
         ids = rows["doc_id"].to_numpy()
         in_earlier_text = keys.spread(blocks.answers(replies, np.int64)) < ids[owner]
         places = np.searchsorted(ids, ids)[owner] << 32 | windows - words.bounds[owner]
@@ -144,6 +115,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, rounds: int = 4)
             "text": words.joined(~removed),
         }
 
-    claims = corpus.each_with(suspects, claim_windows, blocks.MESSAGES)
-    replies = blocks.answered(claims, np.minimum, np.uint64, np.int64)
-    return corpus.each_with(replies.union(suspects), remove_repeats, _RESULT)
+    anchor_counts = corpus.each(count_anchors, blocks.MESSAGES)
+    anchor_totals = blocks.answered(anchor_counts, np.add, np.uint32, np.uint32)
+    claims = corpus.each_with(anchor_totals, claim_windows, blocks.MESSAGES)
+    first_ids = blocks.answered(claims, np.minimum, np.uint64, np.int64)
+    return corpus.each_with(first_ids, remove_repeats, _RESULT)

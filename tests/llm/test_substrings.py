@@ -89,6 +89,13 @@ def test_a_repeated_row_is_not_a_later_copy_of_itself(spark):
     assert sorted(found.select("doc_id", "text").collect()) == expected
 
 
+def test_the_three_passes_share_one_scan_and_shuffle_of_the_texts(spark, tiny_dir):
+    result = queries.repeated_passages(spark, tiny_dir)
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+    assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (1, 2)
+
+
 def test_the_report_covers_the_given_documents(spark, small_dir):
     texts = {row["doc_id"]: row["text"] for row in given_rows(small_dir)}
     found = by_id(queries.repeated_passages(spark, small_dir))

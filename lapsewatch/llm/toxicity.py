@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.corpus import (
@@ -141,27 +141,24 @@ def fit_chain(
 ) -> ClassifierChain:
     """Fit one model for each 0/1 column of `labels` in `categories`, in that order.
 
-    Spark counts the terms of the sampled texts and reduces each text to its few telling ones. Only
-    those lists are collected. Copies of a text count once, or all of its words would seem telling.
-    A null label leaves its row out of that category's fit, and labels without a document are
-    ignored. A category without examples never passes a probability of 0.5.
+    One scan picks the sample out of the corpus. Spark counts its terms and reduces each text to its
+    few telling ones, and only those lists are collected.
+
+    Copies of a text count once, or all of its words would seem telling. A null label leaves its row
+    out of that category's fit, and labels without a document are ignored. A category without
+    examples never passes a probability of 0.5.
     """
     values = F.array(*(F.col(name).cast("double") for name in categories)).alias("labels")
     known = labels.dropna(how="all", subset=list(categories)).select("doc_id", values)
-    texts = id_and_text(docs)
-    sample = stored(
-        texts.join(F.broadcast(labelled_sample(known, settings.max_rows)), "doc_id")
-        .groupBy(F.xxhash64("text"), "labels")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .select("doc_id", "labels"),
-        "labelled-sample",
-    )
-    examples = texts.join(F.broadcast(sample), "doc_id")
+    sample = id_and_text(docs).join(F.broadcast(labelled_sample(known, settings.max_rows)), "doc_id")
+    copies = Window.partitionBy(F.xxhash64("text"), "labels").orderBy("doc_id")
+    once = sample.withColumn("nth", F.row_number().over(copies)).where(F.col("nth") == 1)
+    examples = stored(once.drop("nth"), "labelled-sample")
     sizes = (
         F.struct(*(F.count_if(F.col("labels")[number] == label) for label in (1, 0)))
         for number in range(len(categories))
     )
-    terms = _telling_terms(examples, sample.agg(*sizes).first(), settings.max_terms)
+    terms = _telling_terms(examples, examples.agg(*sizes).first(), settings.max_terms)
 
     def reduce_to_terms(batch: pa.RecordBatch) -> Columns:
         design = _design(batch["text"], terms)
@@ -170,7 +167,7 @@ def fit_chain(
         return {"doc_id": batch["doc_id"], "labels": batch["labels"], "flags": flags}
 
     ddl = "doc_id long, labels array<double>, flags array<int>"
-    rows = map_batches(examples, reduce_to_terms, ddl).distinct().toArrow().sort_by("doc_id")
+    rows = map_batches(examples, reduce_to_terms, ddl).toArrow().sort_by("doc_id")
     flags = arrays.contiguous(rows["flags"])
     cells = pc.list_parent_indices(flags).to_numpy(), flags.flatten().to_numpy()
     design = Design(*cells, len(terms), np.ones((len(rows), 1)))

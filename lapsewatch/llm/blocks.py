@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm.corpus import Columns, arrow_schema, id_and_text
 from lapsewatch.llm.kernels import arrays
+from lapsewatch.operators.skew import shuffle_partitions
 
 # The session setting for the bytes of text in a block. A task needs about 40 times this memory.
 BLOCK_BYTES_SETTING = "spark.lapsewatch.textBlockBytes"
@@ -122,7 +123,9 @@ class TextBlocks:
         row_bytes = F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)) + 16
         total = docs.agg(F.sum(row_bytes)).first()[0] or 0
         needed = math.ceil(total / int(spark.conf.get(BLOCK_BYTES_SETTING, str(BLOCK_BYTES))))
-        self.n_blocks = max(needed, 4 * spark.sparkContext.defaultParallelism)
+        # A small corpus gets smaller blocks, so that there are still buckets for all tasks.
+        n_tasks = max(shuffle_partitions(docs), 2 * spark.sparkContext.defaultParallelism)
+        self.n_blocks = max(needed, _BLOCKS_PER_BUCKET * n_tasks)
         self.n_buckets = math.ceil(self.n_blocks / _BLOCKS_PER_BUCKET)
 
     def _numbered(self) -> DataFrame:

@@ -1,11 +1,11 @@
 """Encoding batches of texts with the `tokenizers` library, each distinct word only once."""
 
 import os
-from functools import lru_cache
-from itertools import islice
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
 from lapsewatch.llm.kernels import arrays
@@ -13,8 +13,8 @@ from lapsewatch.llm.kernels.words import IS_UPPER, NOT_SPACE
 
 TOKEN_ID = np.dtype("<u4")
 
-# A worker remembers the ids of this many words of at most this many bytes, in about 150 MB.
-_REMEMBERED_WORDS = 690_000
+# A worker remembers the ids of this many words of at most this many bytes, in about 30 MB.
+_REMEMBERED_WORDS = 700_000
 _REMEMBERED_BYTES = 32
 
 # New words are encoded this many at a time, with a reserved character as a token between them.
@@ -50,63 +50,80 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return arrays.packed(content, edges), np.searchsorted(edges, bounds)
 
 
+def _loaded(path: str) -> Tokenizer:
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, TOKEN_ID)
+
+
 class Encoder:
     """Gives the same ids as the tokenizer does for whole texts, without added special tokens."""
 
     def __init__(self, path: str) -> None:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._dividing = Tokenizer.from_str(self._tokenizer.to_str())
+        self._path, self._dividing = path, _loaded(path)
         self._dividing.add_special_tokens([AddedToken(_DIVIDER, normalized=False)])
-        self._known: dict[bytes, bytes] = {}
-        words = _chunks(pa.array([_PROBE]))[0].to_pylist()
-        self._by_words = b"".join(self._together(words)) == self._singly([_PROBE.encode()])[0]
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
+        by_words, _ = arrays.unpacked(self._together(_chunks(pa.array([_PROBE]))[0]), TOKEN_ID)
+        self._by_words = np.array_equal(by_words, _ids(self._dividing, _PROBE))
+
+    @cached_property
+    def _plain(self) -> Tokenizer:
+        return _loaded(self._path)
 
-    def _singly(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode() for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
+    def _singly(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, as a binary column."""
+        decoded = texts.cast(pa.string()).fill_null("").to_pylist()
+        return pa.array([_ids(self._plain, text).tobytes() for text in decoded], pa.binary())
 
-    def _together(self, words: list[bytes]) -> list[bytes]:
+    def _together(self, words: pa.Array) -> pa.Array:
         """As `_singly`, without its cost per text. A tokenizer never looks across an added token."""
-        text = _DIVIDER.encode().join(words).decode()
-        if text.count(_DIVIDER) >= len(words):
+        divided, _ = arrays.unpacked(pc.binary_join_element_wise(words, b"", _DIVIDER.encode()))
+        text = divided.tobytes().decode()
+        if text.count(_DIVIDER) > len(words):
             return self._singly(words)
-        (encoding,) = self._dividing.encode_batch_fast([text], add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN_ID)
-        dividers = np.flatnonzero(ids == self._dividing.token_to_id(_DIVIDER)) * ids.itemsize
-        starts, ends = [0, *(dividers + ids.itemsize).tolist()], [*dividers.tolist(), None]
-        content = ids.tobytes()
-        return [content[start:end] for start, end in zip(starts, ends, strict=True)]
-
-    def _remembered(self, words: list[bytes]) -> list[bytes]:
-        ids = list(map(self._known.get, words))
-        new = [number for number, found in enumerate(ids) if found is None]
+        ids = _ids(self._dividing, text)
+        is_divider = ids == self._dividing.token_to_id(_DIVIDER)
+        ends = np.flatnonzero(is_divider) - np.arange(len(words))
+        return arrays.packed(ids[~is_divider], np.append(0, ends))
+
+    def _remembered(self, words: pa.Array) -> pa.Array:
+        """As `_singly` for distinct words, encoding only those that were not met before."""
+        places = pc.index_in(self._known["word"], value_set=words)
+        met, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_new[met] = False
+        new, known_ids = words.filter(is_new), self._known["ids"].filter(places.is_valid())
+        calls = range(0, len(new), _WORDS_PER_CALL)
+        parts = [self._together(new.slice(first, _WORDS_PER_CALL)) for first in calls]
+        new_ids = pa.chunked_array(parts, pa.binary()).combine_chunks()
+
         if len(self._known) + len(new) > _REMEMBERED_WORDS:
             # Frequent words tend to have been met early, so the later entries make room.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 2 // 3))
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            part = new[first : first + _WORDS_PER_CALL]
-            for number, found in zip(part, self._together([words[n] for n in part]), strict=True):
-                ids[number] = found
-                if len(words[number]) <= _REMEMBERED_BYTES:
-                    self._known[words[number]] = found
-        return ids
+            self._known = self._known.slice(0, _REMEMBERED_WORDS * 2 // 3)
+        is_short = pc.less_equal(pc.binary_length(new), _REMEMBERED_BYTES)
+        learned = pa.table({"word": new, "ids": new_ids}).filter(is_short)
+        if len(learned):
+            self._known = pa.concat_tables([self._known, learned]).combine_chunks()
+        ids = pa.concat_arrays([*known_ids.chunks, new_ids])
+        return ids.take(np.argsort(np.append(met, np.flatnonzero(is_new))))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the texts' bounds among them."""
         if self._by_words:
             words, word_bounds = _chunks(texts)
             coded = words.dictionary_encode()
-            distinct = self._remembered(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-            ids, bounds = arrays.unpacked(pa.array(distinct, pa.binary()).take(coded.indices), TOKEN_ID)
+            by_word = self._remembered(coded.dictionary).take(coded.indices)
+            ids, bounds = arrays.unpacked(by_word, TOKEN_ID)
             bounds = bounds[word_bounds]
         else:
-            whole = self._singly(texts.cast(pa.binary()).fill_null(b"").to_pylist())
-            ids, bounds = arrays.unpacked(pa.array(whole, pa.binary()), TOKEN_ID)
+            ids, bounds = arrays.unpacked(self._singly(texts), TOKEN_ID)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 

@@ -30,6 +30,7 @@ from lapsewatch.operators.skew import shuffle_partitions
 
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 _INDIVIDUALS = "pool long, island int, lengths array<long>, packing binary"
+_PLACES = "alone long, shared long, offset long"
 
 
 @dataclass(frozen=True)
@@ -139,16 +140,20 @@ def pack_pieces(pieces: DataFrame, capacity: int, search: Search = Search()) ->
         bins = min(packings, key=problem.cost)
         order = np.lexsort([-problem.lengths, bins])
         bins, before = bins[order], arrays.bounds_of(problem.lengths[order])[:-1]
-        return (
-            rows.take(order)
-            .drop_columns(["sequence_id", "offset"])
-            .append_column("sequence_id", pa.array(key[0].as_py() << 32 | 2 * bins))
-            .append_column("offset", pa.array(before - before[np.searchsorted(bins, bins)]))
+        return pa.table(
+            {
+                "alone": rows["alone"].take(order),
+                "shared": key[0].as_py() << 32 | 2 * bins,
+                "offset": before - before[np.searchsorted(bins, bins)],
+            }
         )
 
-    pooled = short.withColumn("sequence_id", pool).groupBy("sequence_id")
-    placed = pooled.cogroup(islands.groupBy("pool")).applyInArrow(place, pieces.schema)
-    return placed.union(pieces.where(length == capacity))
+    number = F.col("sequence_id").alias("alone")
+    pools = short.select(pool.alias("pool"), "length", "doc_id", "piece", number).groupBy("pool")
+    places = pools.cogroup(islands.groupBy("pool")).applyInArrow(place, _PLACES)
+    row = F.col("row").withField("sequence_id", F.col("shared")).withField("offset", F.col("offset"))
+    placed = short.select(number, F.struct("*").alias("row")).join(places, "alone")
+    return placed.select(row.alias("row")).select("row.*").union(pieces.where(length == capacity))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

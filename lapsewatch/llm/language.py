@@ -20,10 +20,11 @@ from lapsewatch.llm.corpus import (
     per_document,
     share_package,
     small_batches,
+    stored,
 )
 from lapsewatch.llm.kernels import arrays
 from lapsewatch.llm.kernels.words import LETTERS
-from lapsewatch.session import session_settings
+from lapsewatch.operators.joins import join_summary
 
 UNDETERMINED = "und"
 LANGUAGE_PROFILE_SIZE = 2_000
@@ -111,14 +112,30 @@ class LanguageProfiles:
         return farthest[:, None] - saved.reshape(len(texts), -1), farthest
 
 
+def _most_frequent(totals: DataFrame, size: int) -> DataFrame:
+    """Each language's first `size` n-grams with their `place`, without sorting all of them together.
+
+    A language's n-grams are hashed into twice `size` heats. None that is beaten by the winners of
+    `size` heats can have a place, which leaves about 1.4 times `size` to be ranked.
+    """
+    standing = F.col("standing")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(standing)).alias("place")
+    grams = totals.select("lang", F.struct(-F.col("n"), "gram").alias("standing"))
+    heats = grams.groupBy("lang", F.pmod(F.xxhash64("standing.gram"), F.lit(2 * size)))
+    winners = heats.agg(F.min(standing).alias("standing")).select("lang", standing.alias("bar"), place)
+    bars = stored(winners.where(F.col("place") == size).drop("place"), "n-gram-bars")
+    is_beaten = (standing > F.col("bar")).eqNullSafe(True)
+    contenders = join_summary(grams, bars, ["lang"], "left").where(~is_beaten)
+    return contenders.select("standing.gram", "lang", place).where(F.col("place") <= size)
+
+
 def fit_profiles(docs: DataFrame, size: int = LANGUAGE_PROFILE_SIZE) -> LanguageProfiles:
     """Rank the `size` most frequent n-grams of each `lang`, counted over all of its whole texts.
 
     Rows with a null language or without letters add nothing. Ties are ranked in byte order. Counts
     are summed in each task first, so a language that holds most rows shuffles no more than another.
     """
-    spark = docs.sparkSession
-    share_package(spark)
+    share_package(docs.sparkSession)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -128,12 +145,8 @@ def fit_profiles(docs: DataFrame, size: int = LANGUAGE_PROFILE_SIZE) -> Language
 
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), clean_text()).dropna()
     counted = labelled.mapInArrow(count, "lang string, gram long, n long")
-    totals = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    ranked = totals.select("gram", "lang", place.alias("place")).where(F.col("place") <= size)
-    # Under this setting each task passes on only its own best n-grams of a language for ranking.
-    with session_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": str(size)}):
-        entries = ranked.limit(MAX_LANGUAGES * size + 1).toArrow().sort_by("gram")
+    totals = stored(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "n-gram-counts")
+    entries = _most_frequent(totals, size).limit(MAX_LANGUAGES * size + 1).toArrow().sort_by("gram")
     languages = sorted(pc.unique(entries["lang"]).to_pylist())
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The lang column has more than {MAX_LANGUAGES} values")

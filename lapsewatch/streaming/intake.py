@@ -76,7 +76,7 @@ class RefillChanges(StreamJob):
     The state holds each fill's winning change, deletes too, so an older change that comes late
     undoes nothing. A patient's totals are never recomputed: what a changed fill had added is taken
     back, and what it adds now is put in. For that, the fills inside the window are also kept in a
-    narrow table sorted by id, of which a batch reads only the ranges that it changes.
+    narrow table. That and the totals are sorted by key, so a batch reads only the ranges it changes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fills: DataFrame, as_of: date) -> None:
@@ -85,7 +85,7 @@ class RefillChanges(StreamJob):
         self.as_of = as_of
         self.fills = self.table("refills", "refill_id")
         self.counted = self.table("counted_fills", "refill_id", ordered=True)
-        self.possession = self.table("possession", "patient_id")
+        self.possession = self.table("possession", "patient_id", ordered=True)
 
     def track(self, feed: DataFrame) -> DataFrame:
         return REFILL_CHANGES.winners(feed).drop("changed_at", "change_id")

@@ -125,7 +125,7 @@ class RiskScores(StreamJob):
         self.patients = patients
         self.cards = cards
         self.as_of = as_of
-        self.counts = self.table("regimen_counts", "patient_id")
+        self.counts = self.table("regimen_counts", "patient_id", ordered=True)
         self.scores = self.table("scores", "patient_id")
 
     def track(self, feed: DataFrame) -> DataFrame:

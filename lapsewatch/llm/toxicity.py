@@ -1,8 +1,8 @@
 """Scoring toxicity categories with a chain of linear classifiers (Read et al. 2011).
 
-Each category's model sees which telling terms a text has, and the probabilities of the categories
-before it. In training those come from models that did not see the row, so that a later model
-trusts them no more than it can on new text.
+Each category's model sees which telling terms a text has, how dense they are in it, and the
+probabilities of the categories before it. In training those come from models that did not see the
+row, so that a later model trusts them no more than it can on new text.
 """
 
 from collections.abc import Sequence
@@ -36,6 +36,9 @@ _STEM_BYTES = range(4, 9)
 _MIN_ODDS_RATIO = 10
 _MIN_EVIDENCE = 16
 
+# Densities run from 0 to 1 on a scale that is logarithmic from about one word in this many.
+_DENSITY_WORDS = 1_000
+
 
 @dataclass(frozen=True)
 class ChainSettings:
@@ -47,12 +50,15 @@ class ChainSettings:
     penalty: float = 0.05
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and a 64-bit name of every lower-cased word, and of each of its stems."""
-    words = Words.of(pc.utf8_lower(texts), LETTERS)
-    rows, stems = arrays.owners(words.bounds), list(words.stems(_STEM_BYTES))
-    names = np.concatenate([words.hashes(), *(name for _, name in stems)])
-    return np.concatenate([rows, *(rows[word] for word, _ in stems)]), names.view(np.int64)
+def _words(texts: pa.Array) -> Words:
+    return Words.of(pc.utf8_lower(texts), LETTERS)
+
+
+def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The word's number and a 64-bit name for every word, and for each of its stems."""
+    terms = [(np.arange(len(words.starts)), words.hashes()), *words.stems(_STEM_BYTES)]
+    numbers, names = map(np.concatenate, zip(*terms, strict=True))
+    return numbers, names.view(np.int64)
 
 
 def _distinct_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,41 +67,63 @@ def _distinct_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray,
     return cells >> 32, cells & 0xFFFFFFFF
 
 
-def _design(texts: pa.Array, terms: np.ndarray) -> Design:
-    """A flag for each of `terms` that a text has, and a constant."""
-    rows, hashes = _terms(texts)
-    found = pc.index_in(hashes, value_set=pa.array(terms)).fill_null(-1).to_numpy()
-    cells = _distinct_pairs(rows[found >= 0], found[found >= 0])
-    return Design(*cells, len(terms), np.ones((len(texts), 1)))
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return arrays.listed(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """The telling `terms`, and for each a row of flags for the categories that it `points_to`."""
+
+    terms: np.ndarray
+    points_to: np.ndarray
+
+    def design(self, texts: pa.Array) -> Design:
+        """A flag for each term that a text has, a constant, and the density of each category.
+
+        All terms of a category add to its density, so a short text can be judged by one word that
+        was too rare among the labelled texts to earn a large weight of its own.
+        """
+        words = _words(texts)
+        numbers, names = _terms(words)
+        found = pc.index_in(names, value_set=pa.array(self.terms)).fill_null(-1).to_numpy()
+        numbers, found, rows = numbers[found >= 0], found[found >= 0], arrays.owners(words.bounds)
+        dense = [np.ones(len(texts))]
+        for in_category in self.points_to.T:
+            hits = np.bincount(rows[np.unique(numbers[in_category[found]])], minlength=len(texts))
+            share = hits / np.maximum(words.counts, 1)
+            dense.append(np.log1p(_DENSITY_WORDS * share) / np.log1p(_DENSITY_WORDS))
+        cells = _distinct_pairs(rows[numbers], found)
+        return Design(*cells, len(self.terms), np.column_stack(dense))
 
 
 @dataclass(frozen=True)
 class ClassifierChain:
-    """For each category, weights for the terms, a constant and the categories before it."""
+    """For each category, weights for the lexicon's design and for the categories before it."""
 
     categories: tuple[str, ...]
-    terms: np.ndarray
+    lexicon: Lexicon
     weights: tuple[np.ndarray, ...]
 
     def probabilities(self, texts: pa.Array) -> Columns:
-        """The column `probabilities`: for each text, one per category; 0 for a text of no words."""
-        design = _design(texts, self.terms)
+        """The column `probabilities`: one per category for each text, and 0 if it has no words."""
+        design = self.lexicon.design(texts)
         for weights in self.weights:
             design = design.with_column(sigmoid(design.times(weights)))
         has_words = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        chances = design.dense[:, 1:] * has_words[:, None]
-        bounds = np.arange(len(texts) + 1) * len(self.categories)
-        return {"probabilities": arrays.listed(chances.ravel(), bounds)}
+        chances = design.dense[:, -len(self.categories) :] * has_words[:, None]
+        return {"probabilities": _as_lists(chances)}
 
 
-def _label_matrix(labels: pa.Array | pa.ChunkedArray, n_categories: int) -> np.ndarray:
-    """The labels as a row per text, with NaN where one is unknown."""
-    flat = arrays.contiguous(labels).flatten().to_numpy(zero_copy_only=False)
-    return flat.reshape(-1, n_categories)
+def _as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Lists of one length as the rows of a matrix, with NaN where a number is null."""
+    return arrays.contiguous(lists).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
 def _evidence(inside: Column, outside: Column, n_inside: float, n_outside: float) -> Column:
     """The likelihood-ratio statistic that a term prefers a category; 0 unless it clearly does."""
+    if not (n_inside and n_outside):
+        return F.lit(0.0)
     share = n_inside / (n_inside + n_outside)
 
     def part(count: Column, expected_share: float) -> Column:
@@ -107,15 +135,16 @@ def _evidence(inside: Column, outside: Column, n_inside: float, n_outside: float
 
 def _telling_terms(
     examples: DataFrame, class_sizes: Sequence[tuple[int, int]], max_terms: int
-) -> np.ndarray:
+) -> Lexicon:
     """The terms most tied to any category, from exact counts of the texts that have them."""
     names = [f"n_{number}_{label}" for number in range(len(class_sizes)) for label in (1, 0)]
 
     def count(batch: pa.RecordBatch) -> Columns:
-        rows, hashes = _terms(batch["text"])
-        coded = pa.array(hashes).dictionary_encode()
+        words = _words(batch["text"])
+        numbers, hashes = _terms(words)
+        rows, coded = arrays.owners(words.bounds)[numbers], pa.array(hashes).dictionary_encode()
         rows, codes = _distinct_pairs(rows, coded.indices.to_numpy())
-        labels = _label_matrix(batch["labels"], len(class_sizes))
+        labels = _as_matrix(batch["labels"], len(class_sizes))
         members = ((column == label)[rows] for column in labels.T for label in (1, 0))
         counts = (np.bincount(codes[own], minlength=len(coded.dictionary)) for own in members)
         return {"term": coded.dictionary, **dict(zip(names, counts, strict=True))}
@@ -126,11 +155,13 @@ def _telling_terms(
     by_category = (
         _evidence(F.col(f"n_{number}_1"), F.col(f"n_{number}_0"), *sizes)
         for number, sizes in enumerate(class_sizes)
-        if all(sizes)
     )
-    ranked = totals.select("term", F.greatest(F.lit(0.0), F.lit(0.0), *by_category).alias("evidence"))
-    best = ranked.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "term")
-    return np.sort(best.limit(max_terms).toArrow()["term"].to_numpy())
+    ranked = totals.select("term", F.array(*by_category).alias("evidence"))
+    most = F.array_max("evidence")
+    best = ranked.where(most >= _MIN_EVIDENCE).orderBy(most.desc(), "term").limit(max_terms)
+    chosen = best.toArrow().sort_by("term")
+    points_to = _as_matrix(chosen["evidence"], len(class_sizes)) >= _MIN_EVIDENCE
+    return Lexicon(chosen["term"].to_numpy(), points_to)
 
 
 def fit_chain(
@@ -158,27 +189,31 @@ def fit_chain(
         F.struct(*(F.count_if(F.col("labels")[number] == label) for label in (1, 0)))
         for number in range(len(categories))
     )
-    terms = _telling_terms(examples, examples.agg(*sizes).first(), settings.max_terms)
+    lexicon = _telling_terms(examples, examples.agg(*sizes).first(), settings.max_terms)
 
     def reduce_to_terms(batch: pa.RecordBatch) -> Columns:
-        design = _design(batch["text"], terms)
+        design = lexicon.design(batch["text"])
         bounds = np.searchsorted(design.rows, np.arange(len(batch) + 1))
-        flags = arrays.listed(design.flags.astype(np.int32), bounds)
-        return {"doc_id": batch["doc_id"], "labels": batch["labels"], "flags": flags}
-
-    ddl = "doc_id long, labels array<double>, flags array<int>"
+        return {
+            "doc_id": batch["doc_id"],
+            "labels": batch["labels"],
+            "flags": arrays.listed(design.flags.astype(np.int32), bounds),
+            "dense": _as_lists(design.dense),
+        }
+
+    ddl = "doc_id long, labels array<double>, flags array<int>, dense array<double>"
     rows = map_batches(examples, reduce_to_terms, ddl).toArrow().sort_by("doc_id")
     flags = arrays.contiguous(rows["flags"])
     cells = pc.list_parent_indices(flags).to_numpy(), flags.flatten().to_numpy()
-    design = Design(*cells, len(terms), np.ones((len(rows), 1)))
+    design = Design(*cells, len(lexicon.terms), _as_matrix(rows["dense"], 1 + len(categories)))
     folds = arrays.mixed(rows["doc_id"].to_numpy().view(np.uint64)) % np.uint64(settings.folds)
 
     weights = []
-    for target in _label_matrix(rows["labels"], len(categories)).T:
+    for target in _as_matrix(rows["labels"], len(categories)).T:
         weights.append(fit_logistic(design, target, ~np.isnan(target), settings.penalty))
         if len(weights) < len(categories):
             design = design.with_column(out_of_fold(design, target, folds, settings.penalty))
-    return ClassifierChain(tuple(categories), terms, tuple(weights))
+    return ClassifierChain(tuple(categories), lexicon, tuple(weights))
 
 
 def out_of_fold(design: Design, target: np.ndarray, folds: np.ndarray, penalty: float) -> np.ndarray:

@@ -63,10 +63,17 @@ def test_every_category_is_right_on_held_out_texts(spark, examples, chain):
 
 
 def test_a_later_model_uses_the_earlier_probabilities(chain):
-    assert [len(weights) - len(chain.terms) for weights in chain.weights] == [1, 2, 3]
+    n_from_text = len(chain.lexicon.terms) + 1 + len(CATEGORIES)
+    assert [len(weights) - n_from_text for weights in chain.weights] == [0, 1, 2]
     assert (chain.weights[-1][-2:] > 1).all()
 
 
+def test_a_density_counts_each_word_once_for_the_categories_that_it_points_to(chain):
+    design = chain.lexicon.design(pa.array(["Blorfish ta blorfish zapyou", "grumpf", "ta", ""]))
+    shares = np.expm1(design.dense[:, 1:] * np.log(1_001)) / 1_000
+    assert np.allclose(shares, [[0.5, 0.25, 0.75], [1, 0, 1], [0, 0, 0], [0, 0, 0]])
+
+
 def test_only_the_named_categories_drop_documents_however_long(spark, chain):
     docs = documents(spark, ["a " * 200_000 + "grumpf", "zapyou", "ta on", None, ""])
     assert sorted(by_id(drop_toxic(docs, chain, ["insult"]))) == [1, 2, 3, 4]
@@ -99,5 +106,5 @@ def test_held_out_given_documents_are_flagged_precisely(spark, medium_dir):
     flagged = [row.toxic for row in tested if row.probabilities["toxic"] > 0.5]
     insulting = [row for row in tested if re.search(r"\b(idiot|moron|loser|stupid)\b", row.text)]
     assert np.mean(flagged) > 0.97
-    assert sum(flagged) > 0.8 * sum(row.toxic for row in tested)
+    assert sum(flagged) > 0.88 * sum(row.toxic for row in tested)
     assert np.mean([row.probabilities["toxic"] > 0.5 for row in insulting]) > 0.97

@@ -53,6 +53,16 @@ def _scheduled(groups: DataFrame, n_pools: int, loads_per_byte: Sequence[float])
     return pooled.groupBy("pool").applyInArrow(schedule, "group long, size long, shard int")
 
 
+def _text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
+def _identity() -> list[Column]:
+    """The columns by which a row of an assignment finds its document."""
+    size = F.octet_length(_text()).cast("long") + ROW_OVERHEAD_BYTES
+    return [F.col("doc_id"), size.alias("size"), F.crc32(_text()).alias("text_crc32")]
+
+
 def assign_shards(
     docs: DataFrame,
     n_shards: int,
@@ -69,15 +79,9 @@ def assign_shards(
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
     share_package(docs.sparkSession)
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = docs.select(
-        "doc_id",
-        (F.octet_length(text).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        # Two groups with one hash merely share a shard.
-        F.xxhash64(text if group is None else group).alias("group"),
-    )
-    rows = stored(rows, "document-sizes")
+    # Two groups with one hash merely share a shard.
+    group = F.xxhash64(_text() if group is None else group).alias("group")
+    rows = stored(docs.select(*_identity(), group), "document-sizes")
     groups = stored(rows.groupBy("group").agg(F.sum("size").alias("size")), "group-sizes")
     n_groups, total = groups.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
 
@@ -97,8 +101,12 @@ def assign_shards(
 def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
     """Write the assigned documents to a new folder, as `shard=N` folders of (`slot`, `document`).
 
-    A shard is written by as many tasks as its size needs, each a range of its slots in order.
+    A shard is written by as many tasks as its size needs, each a range of its slots in order. Every
+    slot is filled, also that of a row without an id. Rows that agree in id and text are taken as
+    copies of one row.
     """
-    once = docs.select("doc_id", F.struct("*").alias("document")).dropDuplicates(["doc_id"])
-    placed = assignment.select("doc_id", "shard", "slot").join(once, "doc_id").drop("doc_id")
-    placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
+    # Structs are equal even if both hold a null.
+    keyed = docs.select(F.struct(*_identity()).alias("key"), F.struct("*").alias("document"))
+    slots = assignment.withColumn("key", F.struct("doc_id", "size", "text_crc32"))
+    placed = lookup(slots["key", "shard", "slot"], keyed.dropDuplicates(["key"]), ["key"])
+    placed.drop("key").orderBy("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm import queries
 from lapsewatch.llm.sharding import assign_shards, longest_first, write_shards
-from tests.llm.texts import ODD_TEXTS, by_id, documents, given_rows
+from tests.llm.texts import ODD_TEXTS, by_id, documents, given_rows, table
 
 
 def checked_loads(result, texts):
@@ -49,6 +49,15 @@ def test_any_column_can_define_the_groups_that_are_written_together(spark, tmp_p
         assert len({int(row.document.text) % 3 for row in rows}) == 1
 
 
+def test_written_shards_hold_repeated_rows_and_those_without_an_id(spark, tmp_path):
+    rows = [(1, "a"), (1, "a"), (1, "other"), (None, "b"), (None, "c"), (None, None), (2, None)]
+    docs = table(spark, rows, "doc_id long, text string").withColumn("key", F.lit("own"))
+    write_shards(docs, assign_shards(docs, 2), str(tmp_path / "shards"))
+    written = spark.read.parquet(str(tmp_path / "shards")).collect()
+    assert Counter(tuple(row.document) for row in written) == Counter((*row, "own") for row in rows)
+    assert len({(row.shard, row.slot) for row in written}) == len(rows)
+
+
 def test_the_report_balances_the_given_documents(spark, small_dir):
     result = queries.balanced_shards(spark, small_dir)
     loads = checked_loads(result, {row["doc_id"]: row["text"] for row in given_rows(small_dir)})

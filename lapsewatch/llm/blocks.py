@@ -4,6 +4,9 @@ As ordinary rows, the shingles or windows of a corpus would shuffle several time
 documents are dealt into blocks. A block first combines its own equal keys, so even a key that is
 in every document costs one entry per block. It then sends each bucket of keys one packed row. The
 bucket combines what all blocks sent and answers each in the order asked, so no key travels back.
+
+Blocks and buckets both grow in number with the corpus, so from some terabytes on a row would hold
+a single key. A large corpus therefore sends its rows through relays, which keeps them packed.
 """
 
 import math
@@ -13,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.corpus import Columns, arrow_schema, id_and_text
@@ -24,10 +27,13 @@ from lapsewatch.operators.skew import shuffle_partitions
 BLOCK_BYTES_SETTING = "spark.lapsewatch.textBlockBytes"
 BLOCK_BYTES = 4 << 20
 
-MESSAGES = "block int, bucket int, keys binary, values binary"
+MESSAGES = "block int, bucket int, keys binary, values binary, onward binary"
 
 _BLOCKS_PER_BUCKET = 2
 
+# With more buckets than this, at 256 GB of text, a direct row would hold under twenty keys.
+_MAX_DIRECT_BUCKETS = 32_768
+
 
 @dataclass(frozen=True)
 class DistinctKeys:
@@ -61,20 +67,6 @@ class DistinctKeys:
         result[self.order] = np.repeat(values, np.diff(self.group_starts, append=len(self.order)))
         return result
 
-    def messages(self, block: int, values: np.ndarray, note: bytes = b"") -> Columns:
-        """The rows that carry one value per distinct key to the buckets.
-
-        A `note` for the block's next pass travels in a negative bucket of its own and comes back.
-        """
-        starts = arrays.run_starts(self.buckets)
-        bounds = np.append(starts, len(self.keys))
-        return {
-            "block": np.full(len(bounds), block, np.int32),
-            "bucket": np.append(self.buckets[starts].astype(np.int32), np.int32(-1 - block)),
-            "keys": arrays.packed(self.keys, np.append(bounds, len(self.keys))),
-            "values": pa.concat_arrays([arrays.packed(values, bounds), pa.array([note])]),
-        }
-
 
 def answers(replies: pa.Table, dtype: type) -> np.ndarray:
     """The values that the buckets sent back to one block, one for each of its distinct keys."""
@@ -87,27 +79,99 @@ def noted(replies: pa.Table, dtype: type) -> np.ndarray:
     return arrays.unpacked(replies.filter(pc.less(replies["bucket"], 0))["values"], dtype)[0]
 
 
-def answered(messages: DataFrame, how: np.ufunc, key_type: type, value_type: type) -> DataFrame:
-    """The replies to `messages`: each value combined by `how` with all others of its key."""
+def _grouped(rows: DataFrame, key: Column, name: str) -> GroupedData:
+    """The rows by a new column. Fresh aliases let Spark tell two uses of the same rows apart."""
+    own = (F.col(column).alias(column) for column in rows.columns)
+    return rows.select(key.cast("int").alias(name), *own).groupBy(name)
 
-    def reply(key: tuple, bucket: pa.Table) -> pa.Table:
-        if key[0].as_py() < 0:
-            return bucket
-        keys, bounds = arrays.unpacked(bucket["keys"], key_type)
-        values, _ = arrays.unpacked(bucket["values"], value_type)
-        distinct = DistinctKeys.of(np.zeros(len(keys), np.uint8), keys)
-        totals = distinct.combined(values.astype(np.int64), how)
-        totals = np.minimum(totals, np.iinfo(value_type).max).astype(value_type)
-        replies = arrays.packed(distinct.spread(totals), bounds)
-        columns = [bucket["block"], bucket["bucket"], pa.nulls(len(bucket), pa.binary()), replies]
-        return pa.table(columns, bucket.schema.names)
 
-    return messages.groupBy("bucket").applyInArrow(reply, MESSAGES)
+def _replies(mail: pa.Table, values: np.ndarray) -> pa.Table:
+    """The rows of `mail` without their keys, and with these values in place of their own."""
+    packed = arrays.packed(values, arrays.unpacked(mail["values"], values.dtype)[1])
+    nothing = pa.nulls(len(mail), pa.binary())
+    address = {"block": mail["block"], "bucket": mail["bucket"]}
+    return pa.table(address | {"keys": nothing, "values": packed, "onward": nothing})
 
 
-def bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
-    """A bucket from the upper half of each 64-bit hash."""
-    return ((hashes >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.uint32)
+@dataclass(frozen=True)
+class Routes:
+    """How keys reach their buckets: directly, or through a relay for each `span` of buckets.
+
+    A relay takes one span's rows from as many blocks as there are spans, and so holds about as many
+    keys as a block. It combines them, asks the buckets as a block would, and hands the answers
+    back. At 100 TB a row then still holds some two hundred keys, and a key that is in every block
+    reaches its bucket only some thousand times. The answers are the same on either way.
+    """
+
+    n_buckets: int
+    span: int = 1
+
+    def distinct(self, hashes: np.ndarray, keys: np.ndarray) -> DistinctKeys:
+        """Group items by their keys, and by buckets from the upper halves of their 64-bit hashes."""
+        buckets = (hashes >> np.uint64(32)) * np.uint64(self.n_buckets) >> np.uint64(32)
+        return DistinctKeys.of(buckets.astype(np.uint32), keys)
+
+    def messages(
+        self, block: int, keys: DistinctKeys, values: np.ndarray, note: bytes = b""
+    ) -> Columns:
+        """The rows that carry one value per distinct key to the buckets, or to their spans.
+
+        A `note` for the block's next pass travels in a negative bucket of its own and comes back.
+        """
+        spans, onward = np.divmod(keys.buckets, np.uint32(self.span))
+        starts = arrays.run_starts(spans)
+        bounds = np.append(starts, [len(spans)] * 2)
+        onward_bounds = bounds if self.span > 1 else np.zeros_like(bounds)
+        return {
+            "block": np.full(len(starts) + 1, block, np.int32),
+            "bucket": np.append(spans[starts].astype(np.int32), np.int32(-1 - block)),
+            "keys": arrays.packed(keys.keys, bounds),
+            "values": pa.concat_arrays([arrays.packed(values, bounds[:-1]), pa.array([note])]),
+            "onward": arrays.packed(onward.astype(np.uint16), onward_bounds),
+        }
+
+    def answered(
+        self, messages: DataFrame, how: np.ufunc, key_type: type, value_type: type
+    ) -> DataFrame:
+        """The replies to `messages`: each value combined by `how` with all others of its key."""
+        schema, direct = arrow_schema(MESSAGES), Routes(self.n_buckets)
+
+        def totals(keys: DistinctKeys, mail: pa.Table) -> np.ndarray:
+            values, _ = arrays.unpacked(mail["values"], value_type)
+            wide = keys.combined(values.astype(np.int64), how)
+            return np.minimum(wide, np.iinfo(value_type).max).astype(value_type)
+
+        def reply(bucket: tuple, mail: pa.Table) -> pa.Table:
+            if bucket[0].as_py() < 0:
+                return mail
+            sent, _ = arrays.unpacked(mail["keys"], key_type)
+            keys = DistinctKeys.of(np.zeros(len(sent), np.uint8), sent)
+            return _replies(mail, keys.spread(totals(keys, mail)))
+
+        def relayed_keys(mail: pa.Table) -> DistinctKeys:
+            onward, _ = arrays.unpacked(mail["onward"], np.uint16)
+            buckets = onward + np.uint32(mail["bucket"][0].as_py() * self.span)
+            return DistinctKeys.of(buckets, arrays.unpacked(mail["keys"], key_type)[0])
+
+        def pass_on(relay: tuple, mail: pa.Table) -> pa.Table:
+            if relay[0].as_py() < 0:
+                return schema.empty_table()
+            keys = relayed_keys(mail)
+            rows = direct.messages(relay[0].as_py(), keys, totals(keys, mail))
+            return pa.table(rows, schema=schema)
+
+        def hand_back(relay: tuple, mail: pa.Table, replies: pa.Table) -> pa.Table:
+            if relay[0].as_py() < 0:
+                return mail.select(schema.names)
+            return _replies(mail, relayed_keys(mail).spread(answers(replies, value_type)))
+
+        if self.span == 1:
+            return messages.groupBy("bucket").applyInArrow(reply, MESSAGES)
+        block, span, n_spans = F.col("block"), F.col("bucket"), -(-self.n_buckets // self.span)
+        relay = F.when(span < 0, span).otherwise(block - block % n_spans + span)
+        asked = _grouped(messages, relay, "relay").applyInArrow(pass_on, MESSAGES)
+        replies = direct.answered(asked, how, key_type, value_type).groupBy("block")
+        return _grouped(messages, relay, "relay").cogroup(replies).applyInArrow(hand_back, MESSAGES)
 
 
 class TextBlocks:
@@ -126,13 +190,12 @@ class TextBlocks:
         # A small corpus gets smaller blocks, so that there are still buckets for all tasks.
         n_tasks = max(shuffle_partitions(docs), 2 * spark.sparkContext.defaultParallelism)
         self.n_blocks = max(needed, _BLOCKS_PER_BUCKET * n_tasks)
-        self.n_buckets = math.ceil(self.n_blocks / _BLOCKS_PER_BUCKET)
+        n_buckets = math.ceil(self.n_blocks / _BLOCKS_PER_BUCKET)
+        span = 1 if n_buckets <= _MAX_DIRECT_BUCKETS else math.isqrt(n_buckets)
+        self.routes = Routes(n_buckets, span)
 
-    def _numbered(self) -> DataFrame:
-        block = F.pmod(F.xxhash64("doc_id"), F.lit(self.n_blocks)).cast("int")
-        return self._rows.select(
-            block.alias("block"), *(F.col(name).alias(name) for name in self._rows.columns)
-        )
+    def _blocks(self) -> GroupedData:
+        return _grouped(self._rows, F.pmod(F.xxhash64("doc_id"), F.lit(self.n_blocks)), "block")
 
     def each(self, kernel: Callable[[int, pa.Table], Columns], ddl: str) -> DataFrame:
         """The rows that `kernel` makes of each block's number and documents."""
@@ -141,7 +204,7 @@ class TextBlocks:
         def run(key: tuple, rows: pa.Table) -> pa.Table:
             return pa.table(dict(kernel(key[0].as_py(), rows.sort_by("doc_id"))), schema=schema)
 
-        return self._numbered().groupBy("block").applyInArrow(run, ddl)
+        return self._blocks().applyInArrow(run, ddl)
 
     def each_with(
         self, mail: DataFrame, kernel: Callable[[int, pa.Table, pa.Table], Columns], ddl: str
@@ -153,5 +216,4 @@ class TextBlocks:
             columns = kernel(key[0].as_py(), rows.sort_by("doc_id"), received)
             return pa.table(dict(columns), schema=schema)
 
-        together = self._numbered().groupBy("block").cogroup(mail.groupBy("block"))
-        return together.applyInArrow(run, ddl)
+        return self._blocks().cogroup(mail.groupBy("block")).applyInArrow(run, ddl)

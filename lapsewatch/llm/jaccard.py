@@ -78,16 +78,16 @@ def _ordered_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     harmless, since any order that all documents share is right.
     """
     corpus = blocks.TextBlocks(docs)
-    n_buckets = corpus.n_buckets
+    routes = corpus.routes
 
     def counted_keys(shingles: np.ndarray) -> blocks.DistinctKeys:
-        buckets = blocks.bucket_of(shingles, n_buckets)
-        return blocks.DistinctKeys.of(buckets, shingles.astype(np.uint32))
+        return routes.distinct(shingles, shingles.astype(np.uint32))
 
     def count(block: int, rows: pa.Table) -> Columns:
         shingles, _ = _shingle_sets(rows["text"], similarity.width)
         keys = counted_keys(shingles)
-        return keys.messages(block, keys.combined(np.ones(len(shingles), np.uint32), np.add))
+        counts = keys.combined(np.ones(len(shingles), np.uint32), np.add)
+        return routes.messages(block, keys, counts)
 
     def order(_: int, rows: pa.Table, replies: pa.Table) -> Columns:
         shingles, bounds = _shingle_sets(rows["text"], similarity.width)
@@ -108,7 +108,7 @@ def _ordered_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
             "shingles": ordered,
         }
 
-    totals = blocks.answered(corpus.each(count, blocks.MESSAGES), np.add, np.uint32, np.uint32)
+    totals = routes.answered(corpus.each(count, blocks.MESSAGES), np.add, np.uint32, np.uint32)
     return stored(corpus.each_with(totals, order, _SETS), "shingle-sets")
 
 

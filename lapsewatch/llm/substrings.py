@@ -28,7 +28,9 @@ _RESULT = """
 """
 
 
-def _anchor_counts(block: int, words: Words, width: int, rounds: int, n_buckets: int) -> Columns:
+def _anchor_counts(
+    block: int, words: Words, width: int, rounds: int, routes: blocks.Routes
+) -> Columns:
     """A block's messages about its anchors, noting which anchor each stretch of windows has."""
     windows, _ = words.window_starts(width)
     hashes = words.hashes()
@@ -44,10 +46,10 @@ def _anchor_counts(block: int, words: Words, width: int, rounds: int, n_buckets:
     recurs = (lengths > width) | np.logical_or.reduceat(periodic, firsts)
 
     scrambled = arrays.mixed(names[firsts])
-    keys = blocks.DistinctKeys.of(blocks.bucket_of(scrambled, n_buckets), scrambled.astype(np.uint32))
+    keys = routes.distinct(scrambled, scrambled.astype(np.uint32))
     stretches = np.stack([keys.spread(np.arange(len(keys.keys))), lengths]).astype(np.uint32)
     counts = keys.combined(1 + recurs.astype(np.uint32), np.add)
-    return keys.messages(block, counts, stretches.tobytes())
+    return routes.messages(block, keys, counts, stretches.tobytes())
 
 
 def _suspects(replies: pa.Table) -> np.ndarray:
@@ -57,15 +59,14 @@ def _suspects(replies: pa.Table) -> np.ndarray:
 
 
 def _fingerprinted(
-    words: Words, suspects: np.ndarray, width: int, n_buckets: int
+    words: Words, suspects: np.ndarray, width: int, routes: blocks.Routes
 ) -> tuple[np.ndarray, np.ndarray, blocks.DistinctKeys]:
     """The first word and the row of each suspect window, and their distinct fingerprints."""
     windows, bounds = words.window_starts(width)
     suspect = np.unpackbits(suspects, count=len(windows)).view(bool)
     windows, hashes = windows[suspect], words.hashes()
-    routes, prints = (SequenceHashes(hashes, seed).of(windows, windows + width) for seed in (0, 1))
-    keys = blocks.DistinctKeys.of(blocks.bucket_of(routes, n_buckets), prints)
-    return windows, arrays.owners(bounds)[suspect], keys
+    homes, prints = (SequenceHashes(hashes, seed).of(windows, windows + width) for seed in (0, 1))
+    return windows, arrays.owners(bounds)[suspect], routes.distinct(homes, prints)
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = 50, rounds: int = 4) -> DataFrame:
@@ -83,20 +84,20 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, rounds: int = 4)
     if width < 1:
         raise ValueError("A window needs at least one word")
     corpus = blocks.TextBlocks(docs)
-    n_buckets = corpus.n_buckets
+    routes = corpus.routes
 
     def count_anchors(block: int, rows: pa.Table) -> Columns:
-        return _anchor_counts(block, Words.of(rows["text"]), width, rounds, n_buckets)
+        return _anchor_counts(block, Words.of(rows["text"]), width, rounds, routes)
 
     def claim_windows(block: int, rows: pa.Table, replies: pa.Table) -> Columns:
         suspects = _suspects(replies)
-        _, owner, keys = _fingerprinted(Words.of(rows["text"]), suspects, width, n_buckets)
+        _, owner, keys = _fingerprinted(Words.of(rows["text"]), suspects, width, routes)
         first_ids = keys.combined(rows["doc_id"].to_numpy()[owner], np.minimum)
-        return keys.messages(block, first_ids, suspects.tobytes())
+        return routes.messages(block, keys, first_ids, suspects.tobytes())
 
     def remove_repeats(_: int, rows: pa.Table, replies: pa.Table) -> Columns:
         words, suspects = Words.of(rows["text"]), blocks.noted(replies, np.uint8)
-        windows, owner, keys = _fingerprinted(words, suspects, width, n_buckets)
+        windows, owner, keys = _fingerprinted(words, suspects, width, routes)
         ids = rows["doc_id"].to_numpy()
         in_earlier_text = keys.spread(blocks.answers(replies, np.int64)) < ids[owner]
         places = np.searchsorted(ids, ids)[owner] << 32 | windows - words.bounds[owner]
@@ -116,7 +117,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, rounds: int = 4)
         }
 
     anchor_counts = corpus.each(count_anchors, blocks.MESSAGES)
-    anchor_totals = blocks.answered(anchor_counts, np.add, np.uint32, np.uint32)
+    anchor_totals = routes.answered(anchor_counts, np.add, np.uint32, np.uint32)
     claims = corpus.each_with(anchor_totals, claim_windows, blocks.MESSAGES)
-    first_ids = blocks.answered(claims, np.minimum, np.uint64, np.int64)
+    first_ids = routes.answered(claims, np.minimum, np.uint64, np.int64)
     return corpus.each_with(first_ids, remove_repeats, _RESULT)

@@ -11,6 +11,7 @@ from lapsewatch.functions.rows import first_failure
 from lapsewatch.functions.text import format_key
 from lapsewatch.operators.joins import lookup
 from lapsewatch.operators.sequence import DERIVED_COLUMNS, with_fill_sequence
+from lapsewatch.operators.skew import Skew
 
 CLAIM_COLUMNS = ("claim_no", "rx_id", "patient_id", "drug_class", "fill_date", "days_supply")
 
@@ -20,7 +21,7 @@ def _distinct_claims(claims: DataFrame) -> DataFrame:
 
 
 def with_prescription(
-    claims: DataFrame, prescriptions: DataFrame, skew_of: DataFrame | None = None
+    claims: DataFrame, prescriptions: DataFrame, skew_of: DataFrame | Skew | None = None
 ) -> DataFrame:
     """Add the columns of each distinct claim's prescription, and `known_rx`: whether it has one.
 
@@ -61,17 +62,21 @@ def claim_fault(date_is_good: Column) -> Column:
 
 
 def screened(
-    claims: DataFrame, prescriptions: DataFrame, first_day: date, last_day: date
+    claims: DataFrame,
+    prescriptions: DataFrame,
+    first_day: date,
+    last_day: date,
+    skew: Skew | None = None,
 ) -> DataFrame:
     """Each claim once, with its prescription and the `reason`, if any, for dropping it."""
     reason = claim_fault(F.col("fill_date").between(first_day, last_day))
-    attached = with_prescription(_distinct_claims(claims), prescriptions, skew_of=claims)
+    attached = with_prescription(_distinct_claims(claims), prescriptions, skew_of=skew or claims)
     return attached.select(*CLAIM_COLUMNS, reason.alias("reason"))
 
 
-def as_refills(claims: DataFrame) -> DataFrame:
+def as_refills(claims: DataFrame, skew: Skew | None = None) -> DataFrame:
     """Usable screened claims in the layout of the refills table."""
-    return with_fill_sequence(claims, "claim_no").select(
+    return with_fill_sequence(claims, "claim_no", skew).select(
         format_key("RF", F.col("claim_no"), 7).alias("refill_id"),
         *CLAIM_COLUMNS[1:],
         *(F.col(derived).alias(name) for name, derived in DERIVED_COLUMNS.items()),

@@ -20,6 +20,9 @@ from lapsewatch.functions.rows import all_known, stacked
 
 PATIENT = ("patient_id",)
 
+# A span's days are generated this many at a time, so that an absurd supply builds no huge array.
+_DAYS_AT_ONCE = 1_024
+
 
 def window_before(as_of: date, days: int) -> DayMask:
     """The `days` days before `as_of`, which is itself left out."""
@@ -141,10 +144,12 @@ def calendar(fills: DataFrame) -> DataFrame:
         .groupBy("patient_id", "day")
         .agg(F.sum("step").alias("step"))
     )
+    day, last = F.col("day"), F.col("until") - 1
     return (
         levels(steps, PATIENT)
         .where(F.col("level") > 0)
-        .withColumn("day", F.explode(F.sequence("day", F.col("until") - 1)))
+        .withColumn("day", F.explode(F.sequence(day, last, F.lit(_DAYS_AT_ONCE))))
+        .withColumn("day", F.explode(F.sequence(day, F.least(day + (_DAYS_AT_ONCE - 1), last))))
         .select(
             "patient_id",
             as_date(F.col("day")).alias("coverage_day"),

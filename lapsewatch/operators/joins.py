@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.numbers import or_zero, total
-from lapsewatch.operators.skew import hot_key_test, shuffle_partitions
+from lapsewatch.operators.skew import Skew, hot_key_test, shuffle_partitions
 
 # The session setting for the measured size up to which a computed table is broadcast.
 MAX_BROADCAST_BYTES_SETTING = "spark.lapsewatch.maxBroadcastBytes"
@@ -20,16 +20,16 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    skew_of: DataFrame | None = None,
+    skew_of: DataFrame | Skew | None = None,
 ) -> DataFrame:
-    """Join rows to a table of any size that has one row per key, salting the hot keys.
+    """Join rows to a table of any size that has few rows per key, salting the hot keys.
 
-    The rows of a hot key are spread over all tasks, and only that key's row of `table` is copied
+    The rows of a hot key are spread over all tasks, and only that key's rows of `table` are copied
     to meet them. The salt hashes a row's content and its partition, so it also parts exact copies,
     and a retried task repeats it in any row order. `how` is inner, left, left_semi or left_anti.
 
     Finding hot keys takes one scan of the key columns. If `rows` is costly to compute, pass the
-    stored table it comes from as `skew_of`.
+    stored table it comes from as `skew_of`, or that table's `Skew` if it is known.
     """
     is_hot = hot_key_test(rows if skew_of is None else skew_of, *keys)
     if is_hot is None:

@@ -7,7 +7,7 @@ from lapsewatch.functions.days import END, START
 from lapsewatch.functions.rows import all_known
 from lapsewatch.operators.coverage import with_supply
 from lapsewatch.operators.ordering import scan, sliced
-from lapsewatch.operators.skew import hot_key_test, shuffle_partitions
+from lapsewatch.operators.skew import Skew, hot_key_test, shuffle_partitions
 
 # Each column that pharmacies report, and its counterpart as derived from the dates.
 DERIVED_COLUMNS = {
@@ -18,7 +18,7 @@ DERIVED_COLUMNS = {
 
 
 def with_fill_sequence(
-    fills: DataFrame, id_column: str, skew_of: DataFrame | None = None
+    fills: DataFrame, id_column: str, skew_of: DataFrame | Skew | None = None
 ) -> DataFrame:
     """Add the derived columns to distinct fills that have a prescription, a date and a supply.
 

@@ -1,6 +1,8 @@
 """Finding the few keys that hold a large share of a table, without shuffling the table."""
 
 import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,28 +16,38 @@ _SKETCH_ERROR = 3
 _MERGE_GROUPS = 256
 
 
-def frequent_keys(rows: DataFrame, key: Column, share: float) -> DataFrame:
-    """The keys with more than `share` of the rows, as `key`, `approx_rows` and `total_rows`.
+def _sketched(rows: DataFrame, keys: Sequence[Column], share: float) -> DataFrame:
+    """One row with `total_rows` and, in `tops`, the most frequent values of each of `keys`.
 
-    No such key is missed. Counts are too high by at most a quarter of `share`, so keys with more
-    than three quarters of it may appear too, and there are fewer than 2 / share rows. Each task
-    builds one sketch, and the sketches are merged in two steps.
+    Each task builds one sketch for each key, and the sketches are merged in two steps.
     """
-    tracked = math.ceil(4 * _SKETCH_ERROR / share)
+    tracked, listed = math.ceil(4 * _SKETCH_ERROR / share), math.ceil(2 / share)
+    names = [f"key_{number}" for number in range(len(keys))]
+    built = (F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in names)
     sketches = (
-        rows.select(key.alias("key"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        rows.select(F.spark_partition_id() % _MERGE_GROUPS, *keys)
+        .toDF("group", *names)
         .groupBy("group")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(key, {tracked})").alias("sketch"),
-            F.count("*").alias("n"),
-        )
+        .agg(F.count("*").alias("n"), *built)
+    )
+    tops = (
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {listed})")
+        for name in names
     )
-    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {math.ceil(2 / share)})"
     # Grouping by a constant leaves no row, and so no sketch to estimate from, for an empty table.
+    whole = sketches.groupBy(F.lit(True).alias("any_rows"))
+    return whole.agg(F.sum("n").alias("total_rows"), F.array(*tops).alias("tops")).drop("any_rows")
+
+
+def frequent_keys(rows: DataFrame, key: Column, share: float) -> DataFrame:
+    """The keys with more than `share` of the rows, as `key`, `approx_rows` and `total_rows`.
+
+    No such key is missed. Counts are too high by at most a quarter of `share`, so keys with more
+    than three quarters of it may appear too, and there are fewer than 2 / share rows.
+    """
     return (
-        sketches.groupBy(F.lit(True).alias("any_rows"))
-        .agg(F.expr(top).alias("top"), F.sum("n").alias("total_rows"))
-        .select(F.inline("top").alias("key", "approx_rows"), "total_rows")
+        _sketched(rows, [key], share)
+        .select(F.inline(F.col("tops")[0]).alias("key", "approx_rows"), "total_rows")
         .where(F.col("approx_rows") > F.col("total_rows") * share)
     )
 
@@ -45,14 +57,32 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_key_test(rows: DataFrame, *keys: str) -> Column | None:
+@dataclass(frozen=True)
+class Skew:
+    """A table's number of rows, and the `hot_key_test` of each of some keys, from a single scan."""
+
+    n_rows: int
+    tests: Mapping[tuple[str, ...], Column | None]
+
+    @classmethod
+    def of(cls, rows: DataFrame, *keys: Sequence[str]) -> "Skew":
+        """Measure `rows` for several joins or windows. Each of `keys` lists the columns of one."""
+        share = 1 / min(max(shuffle_partitions(rows), 100), 2_000)
+        min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+        hashes = [F.xxhash64(*columns) for columns in keys]
+        found = _sketched(rows, hashes, share).collect()
+        n_rows, tops = found[0] if found else (0, [[]] * len(keys))
+        tests = {}
+        for columns, key_hash, top in zip(keys, hashes, tops, strict=True):
+            hot = [value for value, n in top if n > n_rows * share and n >= min_rows]
+            tests[tuple(columns)] = key_hash.isin(hot) if hot else None
+        return cls(n_rows, tests)
+
+
+def hot_key_test(rows: DataFrame | Skew, *keys: str) -> Column | None:
     """A condition that holds for the keys that would overload one task; None if there are none.
 
     A key is hot if it holds more rows than an even shuffle gives one task, taken as between 0.05%
     and 1% of all rows. Null counts as a key. The condition lists fewer than 4,000 hashes.
     """
-    share = 1 / min(max(shuffle_partitions(rows), 100), 2_000)
-    min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
-    key_hash = F.xxhash64(*keys)
-    hot = frequent_keys(rows, key_hash, share).where(F.col("approx_rows") >= min_rows).collect()
-    return key_hash.isin([row["key"] for row in hot]) if hot else None
+    return (rows if isinstance(rows, Skew) else Skew.of(rows, keys)).tests[keys]

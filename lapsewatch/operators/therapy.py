@@ -19,7 +19,7 @@ from lapsewatch.operators.coverage import (
     window_before,
     with_supply,
 )
-from lapsewatch.operators.joins import for_cohort, with_group_figures
+from lapsewatch.operators.joins import for_cohort, lookup, with_group_figures
 from lapsewatch.sources.workspace import checkpointed
 from lapsewatch.study import STANDARD_WINDOWS, Windows
 
@@ -160,7 +160,8 @@ def switches(fills: DataFrame, as_of: date, grace_days: int = 30) -> DataFrame:
     """Moves from a class that has run out to one first filled after it, within `grace_days`.
 
     This is a range join. A stopped class is sent only to the time buckets in which a successor
-    could start, so a patient's classes are never all compared with each other.
+    could start, so a patient's classes are never all compared with each other. A crowded bucket,
+    such as a house account's, is salted over many tasks.
     """
 
     def bucket(day: Column) -> Column:
@@ -176,7 +177,7 @@ def switches(fills: DataFrame, as_of: date, grace_days: int = 30) -> DataFrame:
     )
     started = spans.alias("new").withColumn("bucket", bucket(began))
     return (
-        stopped.join(started, ["patient_id", "bucket"])
+        lookup(stopped, started, ["patient_id", "bucket"])
         .where(began.between(earliest, latest))
         .select(
             "patient_id",

@@ -10,6 +10,7 @@ from lapsewatch.functions.numbers import or_zero
 from lapsewatch.functions.rows import first_failure, stacked
 from lapsewatch.functions.text import tidy_class
 from lapsewatch.operators.joins import lookup
+from lapsewatch.operators.skew import Skew
 from lapsewatch.sources.schemas import REFILLS
 from lapsewatch.study import DRUG_CLASSES, USUAL_SUPPLIES
 
@@ -35,7 +36,9 @@ def distinct_fills(fills: DataFrame) -> DataFrame:
     return fills.select(*REFILLS.names).distinct()
 
 
-def with_known_patient(fills: DataFrame, patients: DataFrame, skew_of: DataFrame) -> DataFrame:
+def with_known_patient(
+    fills: DataFrame, patients: DataFrame, skew_of: DataFrame | Skew
+) -> DataFrame:
     """Add `known_patient`: true for a fill of the cohort, else null. `skew_of` is as in `lookup`."""
     cohort = patients.select("patient_id", F.lit(True).alias("known_patient"))
     return lookup(fills, cohort, ["patient_id"], "left", skew_of)
@@ -43,8 +46,8 @@ def with_known_patient(fills: DataFrame, patients: DataFrame, skew_of: DataFrame
 
 def failing_fills(
     fills: DataFrame, patients: DataFrame, prescriptions: DataFrame, first_day: date, last_day: date
-) -> DataFrame:
-    """Each fill that fails a check, once, with its `n_copies` and its `failed_checks`.
+) -> tuple[DataFrame, int]:
+    """Each failing fill once, with its `n_copies` and `failed_checks`; and the rows checked.
 
     Apart from the checks for missing values, a check passes if a value that it compares is null.
     """
@@ -55,8 +58,8 @@ def failing_fills(
         F.lit(True).alias("known_rx"),
     )
     once = fills.groupBy(*REFILLS.names).agg(F.count("*").alias("n_copies"))
-    with_rx = lookup(once, prescribed, ["rx_id"], "left", skew_of=fills)
-    linked = with_known_patient(with_rx, patients, skew_of=fills)
+    skew = Skew.of(fills, ["rx_id"], ["patient_id"])
+    linked = with_known_patient(lookup(once, prescribed, ["rx_id"], "left", skew), patients, skew)
 
     patient, rx = F.col("patient_id"), F.col("rx_id")
     day, supply = F.col("fill_date"), F.col("days_supply")
@@ -75,9 +78,10 @@ def failing_fills(
         REPEATED: F.col("n_copies") > 1,
     }
     failed = [F.when(fails[name], name) for name in CHECKS]
-    return linked.where(F.coalesce(*failed).isNotNull()).select(
+    failing = linked.where(F.coalesce(*failed).isNotNull()).select(
         *once.columns, F.array_compact(F.array(*failed)).alias("failed_checks")
     )
+    return failing, skew.n_rows
 
 
 def failure_counts(failing: DataFrame, n_rows: int) -> DataFrame:

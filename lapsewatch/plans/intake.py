@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lapsewatch.operators import claims, history
 from lapsewatch.operators.csv_lines import ACCEPTED, parse_refill_lines
 from lapsewatch.operators.profile import column_profile
+from lapsewatch.operators.skew import Skew
 from lapsewatch.session import cached, side_by_side
 from lapsewatch.sources.csv_folders import read_csv, write_csv
 from lapsewatch.sources.files import child
@@ -75,10 +76,11 @@ def claims_to_refills(
     """Turn the period's bare claims into a refills table, and quarantine the unusable ones."""
     folder = output_folder(spark, output_dir, "claims_to_refills")
     bare, prescriptions = read_tables(spark, input_dir, "claims", "prescriptions")
-    with cached(claims.screened(bare, prescriptions, first_day, last_day)) as screened:
+    skew = Skew.of(bare, ["rx_id"])
+    with cached(claims.screened(bare, prescriptions, first_day, last_day, skew)) as screened:
         is_usable = F.col("reason").isNull()
         write_table(screened.where(~is_usable), child(folder, "quarantine", "claims"))
-        fills = claims.as_refills(screened.where(is_usable))
+        fills = claims.as_refills(screened.where(is_usable), skew)
         return write_table(fills, child(folder, "claim_refills"))
 
 

@@ -30,9 +30,9 @@ def refill_validation_report(
     fills, patients, prescriptions = read_tables(
         spark, input_dir, "refills", "patients", "prescriptions"
     )
-    failing = validation.failing_fills(fills, patients, prescriptions, first_day, last_day)
+    failing, n_rows = validation.failing_fills(fills, patients, prescriptions, first_day, last_day)
     stored = write_table(failing, child(folder, "quarantine", "failed_checks"))
-    return validation.failure_counts(stored, fills.count())
+    return validation.failure_counts(stored, n_rows)
 
 
 def clean_refills(

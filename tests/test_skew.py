@@ -1,15 +1,17 @@
 """Hot keys are found and spread out, and the spread-out operators stay exact."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lapsewatch.operators.coverage import calendar
 from lapsewatch.operators.joins import join_summary, lookup, with_group_figures
 from lapsewatch.operators.ordering import SLICE, scan, sliced
 from lapsewatch.operators.sequence import with_fill_sequence
-from lapsewatch.operators.skew import frequent_keys, hot_key_test
+from lapsewatch.operators.skew import Skew, frequent_keys, hot_key_test
+from lapsewatch.operators.therapy import switches
 from tests.helpers import assert_rows, tuples
 
 ROWS = 9_000
@@ -47,6 +49,16 @@ def test_a_key_needs_both_a_large_share_and_many_rows_to_be_hot(skewed):
     assert hot_key_test(skewed.where("id < 0"), "key") is None
 
 
+def test_one_scan_gives_the_row_count_and_the_hot_keys_of_several_joins(skewed):
+    rows = skewed.withColumn("capped", F.least("id", F.lit(ROWS - 1_500)))
+    skew = Skew.of(rows, ["key"], ["capped"], ["id", "key"])
+    assert skew.n_rows == ROWS
+    assert rows.where(hot_key_test(skew, "key")).count() == 6_000
+    assert rows.where(hot_key_test(skew, "capped")).count() == 1_500
+    assert hot_key_test(skew, "id", "key") is None
+    assert Skew.of(rows.where("id < 0"), ["key"]) == Skew(0, {("key",): None})
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(as_if_large, skewed, dimension, how):
     assert_rows(lookup(skewed, dimension, ["key"], how), tuples(skewed.join(dimension, "key", how)))
@@ -114,3 +126,28 @@ def test_a_prescription_with_all_its_fills_on_one_day_is_numbered_by_many_tasks(
         [(number, number, 30 if number else 0) for number in range(ROWS)],
     )
     assert largest_task_share(placed) < 1 / 2
+
+
+def test_the_switches_of_a_house_account_are_found_by_many_tasks(spark, as_if_large):
+    number = F.col("id")
+    fills = spark.range(205).select(
+        F.lit("P0").alias("patient_id"),
+        F.format_string("class %d", number).alias("drug_class"),
+        F.when(number < 200, date(2023, 1, 1)).otherwise(date(2023, 2, 5)).alias("fill_date"),
+        F.lit(30).alias("days_supply"),
+    )
+    found = switches(fills, date(2023, 12, 31))
+    expected = [(f"class {old}", f"class {new}", 5) for old in range(200) for new in range(200, 205)]
+    assert_rows(found.select("from_class", "to_class", "days_between"), expected)
+    assert largest_task_share(found) < 1 / 2
+
+
+def test_a_calendar_has_each_day_of_a_very_long_supply_once(spark):
+    first = date(2023, 1, 1)
+    fills = spark.range(1, 3).select(
+        F.lit("P1").alias("patient_id"),
+        F.lit(first).alias("fill_date"),
+        F.when(F.col("id") == 1, 1_024).otherwise(3_073).alias("days_supply"),
+    )
+    expected = [("P1", first + timedelta(day), 1 + (day < 1_024)) for day in range(3_073)]
+    assert_rows(calendar(fills), expected)

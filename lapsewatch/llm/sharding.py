@@ -1,15 +1,18 @@
 """Dealing documents into shards of near-equal bytes, by longest-processing-time scheduling.
 
 Groups that must stay together are taken from the largest down, and each goes to the least loaded
-shard (Graham 1969). One heap over all groups would be one task, so the work is split in two. The
-few heavy groups are scheduled first, together. The others are hashed into pools, and each pool runs
-its own heap, starting from its share of the heavy groups' loads. Every pool ends about level, and
-so does their sum.
+shard (Graham 1969). One heap over all groups would be one task, so they are scheduled in tiers of
+descending size, each from the real loads that the tiers before it left. A tier with many groups is
+hashed into pools, and each pool runs its own heap, starting from its share of those loads. No group
+is large against its pool's bytes per shard, so every pool ends about level, and so does their sum.
 """
 
 import heapq
 import math
+import random
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,8 +26,25 @@ from lapsewatch.operators.ordering import scan, sliced
 ROW_OVERHEAD_BYTES = 16
 GROUPS_PER_POOL = 20_000
 
-# A group is heavy if fewer than this many like it would fill a shard, which bounds their number.
-_HEAVY_PER_SHARD = 64
+# A pool has room for this many groups a shard, so that one more or less hardly shows in a load.
+_GROUPS_PER_SHARD = 64
+
+
+@dataclass(frozen=True)
+class _Tier:
+    """All groups with a size from `smallest` to `largest`."""
+
+    smallest: int = 0
+    largest: int = 0
+    n_groups: int = 0
+    n_bytes: int = 0
+
+    def n_pools(self, groups_per_pool: int) -> int:
+        return max(math.ceil(self.n_groups / groups_per_pool), 1)
+
+    def down_to(self, lower: "_Tier") -> "_Tier":
+        n_groups, n_bytes = self.n_groups + lower.n_groups, self.n_bytes + lower.n_bytes
+        return _Tier(lower.smallest, self.largest, n_groups, n_bytes)
 
 
 def longest_first(sizes: Sequence[int], loads: Sequence[float], turn: int = 0) -> list[int]:
@@ -45,14 +65,54 @@ def _scheduled(groups: DataFrame, n_pools: int, loads_per_byte: Sequence[float])
     def schedule(key: tuple, pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("size", "descending"), ("group", "ascending")])
         sizes = pool["size"].to_pylist()
-        total = sum(sizes)
-        shards = longest_first(sizes, [load * total for load in loads_per_byte], key[0].as_py())
+        total, number = sum(sizes), key[0].as_py()
+        loads = [load * total for load in loads_per_byte]
+        if n_pools > 1:
+            # From equal starts, all pools would give their last few groups to the same shards.
+            draw = random.Random(number)
+            loads = [load + draw.random() * sizes[-1] for load in loads]
+        shards = longest_first(sizes, loads, number)
         return pool.select(["group", "size"]).append_column("shard", pa.array(shards, pa.int32()))
 
     pooled = groups.withColumn("pool", F.pmod(F.xxhash64("group"), F.lit(n_pools)))
     return pooled.groupBy("pool").applyInArrow(schedule, "group long, size long, shard int")
 
 
+def _tiers(groups: DataFrame, n_shards: int, groups_per_pool: int) -> list[_Tier]:
+    """One or more tiers that hold all groups, from the largest down.
+
+    Sizes between two powers of two form a band, so there are at most 63. A tier takes in the next
+    band if it then still fits one heap, or its largest group is still small for its pools.
+    """
+    figures = F.struct(F.min("size"), F.max("size"), F.count("*"), F.sum("size")).alias("band")
+    rows = groups.groupBy(F.length(F.bin("size"))).agg(figures).collect()
+    bands = [_Tier(*band) for band in sorted((row.band for row in rows), reverse=True)]
+    tiers = bands[:1] or [_Tier()]
+    for band in bands[1:]:
+        wider = tiers[-1].down_to(band)
+        n_pools = wider.n_pools(groups_per_pool)
+        if n_pools == 1 or wider.largest * _GROUPS_PER_SHARD <= wider.n_bytes / n_pools / n_shards:
+            tiers[-1] = wider
+        else:
+            tiers.append(band)
+    return tiers
+
+
+def _scheduled_in_tiers(groups: DataFrame, n_shards: int, groups_per_pool: int) -> DataFrame:
+    """Add `shard` to groups, letting each tier level what the tiers before it left uneven."""
+    groups_per_pool = max(groups_per_pool, n_shards * _GROUPS_PER_SHARD)
+    loads, done = [0] * n_shards, []
+    for tier in _tiers(groups, n_shards, groups_per_pool):
+        if done:
+            for shard, added in done[-1].groupBy("shard").agg(F.sum("size")).collect():
+                loads[shard] += added
+        members = groups.where(F.col("size").between(tier.smallest, tier.largest))
+        loads_per_byte = [load / max(tier.n_bytes, 1) for load in loads]
+        scheduled = _scheduled(members, tier.n_pools(groups_per_pool), loads_per_byte)
+        done.append(stored(scheduled, "scheduled-groups"))
+    return reduce(DataFrame.union, done)
+
+
 def _text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
@@ -83,17 +143,8 @@ def assign_shards(
     group = F.xxhash64(_text() if group is None else group).alias("group")
     rows = stored(docs.select(*_identity(), group), "document-sizes")
     groups = stored(rows.groupBy("group").agg(F.sum("size").alias("size")), "group-sizes")
-    n_groups, total = groups.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-
-    is_heavy = F.col("size") > total // (n_shards * _HEAVY_PER_SHARD)
-    heavy = stored(_scheduled(groups.where(is_heavy), 1, [0.0] * n_shards), "heavy-groups")
-    loads = dict(heavy.groupBy("shard").agg(F.sum("size")).collect())
-    light_bytes = max(total - sum(loads.values()), 1)
-    loads_per_byte = [loads.get(shard, 0) / light_bytes for shard in range(n_shards)]
-    n_pools = max(math.ceil(n_groups / groups_per_pool), 1)
-    light = _scheduled(groups.where(~is_heavy), n_pools, loads_per_byte)
-
-    placed = lookup(rows, heavy.union(light).drop("size"), ["group"]).drop("group")
+    scheduled = _scheduled_in_tiers(groups, n_shards, groups_per_pool)
+    placed = lookup(rows, scheduled.drop("size"), ["group"]).drop("group")
     slotted = scan(sliced(placed, ["shard", "doc_id"]), ["shard"], running={"nth": F.lit(1)})
     return slotted.select("doc_id", "size", "text_crc32", "shard", (F.col("nth") - 1).alias("slot"))
 

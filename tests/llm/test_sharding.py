@@ -4,6 +4,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.llm import queries
@@ -40,6 +41,21 @@ def test_many_pools_level_the_shards_around_a_group_with_a_third_of_the_rows(spa
     assert len(others) == 4 and others[-1] - others[0] < 0.002 * others[0]
 
 
+@pytest.mark.parametrize(("n_shards", "n_copied", "n_copies"), [(8, 100, 200), (40, 750, 40)])
+def test_hundreds_of_pools_level_groups_of_copies_like_one_heap(spark, n_shards, n_copied, n_copies):
+    unequal = [2 * n_copies + 5 * shard for shard in range(n_shards)]
+    copies = unequal + [n_copies] * n_copied + [1] * 100_000
+    texts = [f"{number:08}" for number, count in enumerate(copies) for _ in range(count)]
+    result = assign_shards(documents(spark, texts), n_shards, groups_per_pool=512)
+    loads = checked_loads(result, dict(enumerate(texts)))
+
+    sizes, one_heap = sorted((24 * count for count in copies), reverse=True), [0] * n_shards
+    for size, shard in zip(sizes, longest_first(sizes, [0] * n_shards), strict=True):
+        one_heap[shard] += size
+    assert loads[-1] / max(one_heap) < 1.005
+    assert loads == pytest.approx(sorted(one_heap), rel=0.005)
+
+
 def test_any_column_can_define_the_groups_that_are_written_together(spark, tmp_path):
     docs = documents(spark, map(str, range(30)))
     write_shards(docs, assign_shards(docs, 3, F.col("doc_id") % 3), str(tmp_path / "shards"))

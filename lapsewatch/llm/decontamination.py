@@ -1,7 +1,7 @@
 """Finding and removing passages of benchmark items in training text, with a suffix automaton.
 
 Texts and items are normalised alike: A to Z go to lower case, and words are runs of ASCII letters,
-digits and any other characters. The automaton goes to the texts, so these are not shuffled.
+digits and any other characters. The automaton goes to the texts, so a search does not shuffle them.
 """
 
 from collections import defaultdict
@@ -19,6 +19,8 @@ from lapsewatch.llm.corpus import (
     Columns,
     beside_rows,
     clean_text,
+    id_and_text,
+    map_batches,
     per_document,
     stored,
     with_new_text,
@@ -36,6 +38,7 @@ _HITS = """
     n_words long, spans array<struct<start: long, end: long>>, item_ids array<string>,
     longest_match long
 """
+_CUTS = "text string, n_before long, n_after long"
 
 
 @dataclass(frozen=True)
@@ -54,6 +57,14 @@ def _normalised(texts: pa.Array) -> Words:
     return Words.of(texts, LETTERS_AND_DIGITS, lower=True)
 
 
+def _without(texts: pa.Array, words: Words, hit: np.ndarray) -> pa.Array:
+    """The texts with each run of `hit` words cut out, from its first byte to its last."""
+    starts, ends = arrays.true_runs(hit, words.bounds)
+    content, bounds = arrays.unpacked(texts)
+    stays = ~arrays.covered(words.starts[starts], words.ends[ends - 1], len(content))
+    return arrays.packed(content[stays], arrays.bounds_of(stays)[bounds], pa.string())
+
+
 @dataclass(frozen=True)
 class _Leaks:
     """What a batch of texts shares with the items: `hit` has a flag for each of its words."""
@@ -117,13 +128,8 @@ class _Matcher:
         cleaned, rows, leaks = [None] * len(texts), np.arange(len(texts)), self.leaks(texts)
         n_before, n_after = leaks.words.counts, leaks.words.counts
         while leaks.hit.any():
-            words = leaks.words
-            starts, ends = arrays.true_runs(leaks.hit, words.bounds)
-            content, bounds = arrays.unpacked(texts)
-            stays = ~arrays.covered(words.starts[starts], words.ends[ends - 1], len(content))
-            changed = arrays.segment_sums(leaks.hit, words.bounds) > 0
-            texts = arrays.packed(content[stays], arrays.bounds_of(stays)[bounds], pa.string())
-            texts, rows = texts.filter(changed), rows[changed]
+            changed = arrays.segment_sums(leaks.hit, leaks.words.bounds) > 0
+            texts, rows = _without(texts, leaks.words, leaks.hit).filter(changed), rows[changed]
             for row, text in zip(rows, texts.to_pylist(), strict=True):
                 cleaned[row] = text
             leaks = self.leaks(texts)
@@ -212,6 +218,51 @@ def _united(hits: DataFrame, others: list[DataFrame]) -> DataFrame:
     )
 
 
+def _cut_spans(batch: pa.RecordBatch) -> Columns:
+    """`doc_id` and the columns of `_CUTS`, for texts with `spans` that may overlap or touch."""
+    words, spans = _normalised(batch["text"]), batch["spans"]
+    origin = np.repeat(words.bounds[:-1], pc.list_value_length(spans).to_numpy())
+    starts, ends = (origin + edges.to_numpy() for edges in spans.flatten().flatten())
+    hit = arrays.covered(starts, ends, len(words.starts))
+    return {
+        "doc_id": batch["doc_id"],
+        "text": _without(batch["text"], words, hit),
+        "n_before": words.counts,
+        "n_after": arrays.segment_sums(~hit, words.bounds),
+    }
+
+
+def _excised_in_parts(docs: DataFrame, parts: list[DataFrame], limits: Limits) -> DataFrame:
+    """Each `row` beside what one automaton of all parts would have `found`, or null without a leak.
+
+    All parts search the same text, and their leaks are cut at once. A cut brings new words together,
+    so the changed texts go through all parts again until they are clean.
+    """
+    reports = list(_kernels(parts, limits, _Matcher.report))
+    # Ids may be null or repeated, so rows get numbers of their own, which storing makes final.
+    number = F.monotonically_increasing_id().alias("doc_id")
+    rows = stored(docs.select(number, F.struct("*").alias("row")), "numbered-documents")
+
+    def cut_once(texts: DataFrame) -> DataFrame:
+        hits = (per_document(texts, report, _HITS)["doc_id", "spans"] for report in reports)
+        leaks = [stored(one.where(F.size("spans") > 0), "leaks") for one in hits]
+        spans = F.flatten(F.collect_list("spans")).alias("spans")
+        united = reduce(DataFrame.union, leaks).groupBy("doc_id").agg(spans)
+        leaking = id_and_text(texts).join(united, "doc_id")
+        return stored(map_batches(leaking, _cut_spans, f"doc_id long, {_CUTS}"), "cut-texts")
+
+    cuts = [cut_once(rows.select("doc_id", "row.text"))]
+    while not cuts[-1].isEmpty():
+        cuts.append(cut_once(cuts[-1]))
+    outcome = F.struct(
+        F.min_by("text", "n_after").alias("text"),
+        F.max("n_before").alias("n_before"),
+        F.min("n_after").alias("n_after"),
+    )
+    found = reduce(DataFrame.union, cuts).groupBy("doc_id").agg(outcome.alias("found"))
+    return rows.join(found, "doc_id", "left").select("row", "found")
+
+
 def remove_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -222,19 +273,14 @@ def remove_contamination(
     """Cut the leaks out of the texts, and drop documents with over `max_leaked_share` of leaked words.
 
     All columns stay, and `n_chars` is brought up to date if there is one. Rows without a leak come
-    back unchanged, which includes null and empty texts. Ids are not looked at. The parts of a
-    benchmark too large for one automaton are cut out one after another.
+    back unchanged, which includes null and empty texts. Ids are not looked at. A benchmark too large
+    for one automaton is searched in parts, with the same result.
     """
     parts = _item_blocks(benchmark, automaton_bytes)
-    rows = docs.select(F.struct("*").alias("document"), "text", F.lit(None).cast("long").alias("n"))
-    for number, excise in enumerate(_kernels(parts, limits, _Matcher.excise)):
-        rows = stored(rows, "decontaminated") if number else rows
-        rows = beside_rows(rows, excise, "text string, n_before long, n_after long").select(
-            "row.document",
-            F.coalesce("found.text", "row.text").alias("text"),
-            F.coalesce("row.n", "found.n_before").alias("n"),
-            "found.n_after",
-        )
-    kept = rows.where(F.col("n") - F.col("n_after") <= max_leaked_share * F.col("n"))
-    new_text = F.when(F.col("n_after") < F.col("n"), F.col("text"))
-    return with_new_text(kept.withColumnRenamed("document", "row"), new_text)
+    if len(parts) > 1:
+        pairs = _excised_in_parts(docs, parts, limits)
+    else:
+        pairs = beside_rows(docs, next(_kernels(parts, limits, _Matcher.excise)), _CUTS)
+    text, n_before, n_after = (F.col("found")[name] for name in ("text", "n_before", "n_after"))
+    kept = pairs.where(text.isNull() | (n_before - n_after <= max_leaked_share * n_before))
+    return with_new_text(kept, text)

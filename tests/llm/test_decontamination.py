@@ -4,7 +4,7 @@ import hashlib
 import math
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -123,6 +123,39 @@ def test_removal_cuts_leaks_until_none_is_left(spark, automaton_bytes):
     ]
 
 
+@pytest.mark.parametrize("automaton_bytes", [1 << 20, 100])
+def test_an_item_goes_whole_although_another_shares_its_middle(spark, automaton_bytes):
+    question, shared, answer, other, own = (
+        " ".join(f"{stem}{number}" for number in range(count))
+        for stem, count in [("q", 8), ("s", 12), ("a", 8), ("other", 8), ("w", 30)]
+    )
+    item = f"{question} {shared} {answer}"
+    items = table(spark, [(1, f"{other} {shared}"), (2, item)], ITEMS)
+    docs = documents(spark, [item, f"{own}: {item}."])
+    kept = remove_contamination(docs, items, automaton_bytes=automaton_bytes)
+    assert kept.collect() == [(1, f"{own}: .")]
+
+
+def test_removal_in_parts_equals_removal_with_one_automaton(spark, in_small_parts):
+    draw, passages = random.Random(5), ["red green blue", "blue salt pepper", "pepper red mint"]
+    texts = [None, "", "a b c d e f red green blue salt pepper green blue g h i j"]
+    for _ in range(60):
+        words = prose(draw, draw.randint(0, 14))
+        for _ in range(2):
+            place = draw.randint(0, min(len(words), 3))
+            words[place:place] = draw.choice(passages).split()[draw.randint(0, 1) :]
+        texts.append(", é ".join([" ".join(words), "end"]))
+    rows = [(draw.choice([None, 1, 2]), text, -1) for text in texts] * 2
+    docs = table(spark, rows, "doc_id long, text string, n_chars long")
+    items = table(spark, enumerate(passages), ITEMS)
+    whole, in_parts = (
+        Counter(remove_contamination(docs, items, automaton_bytes=size).collect())
+        for size in (1 << 20, 24)
+    )
+    assert in_parts == whole
+    assert whole.total() < len(rows) and any(row.n_chars > 0 for row in whole)
+
+
 def test_an_empty_benchmark_finds_nothing(spark):
     found = find_contamination(documents(spark, ["a b"]), table(spark, [], ITEMS)).first()
     assert (found.n_words, found.n_hit, found.item_ids) == (2, 0, [])

@@ -34,7 +34,8 @@ _CHARACTERS = {
 COUNTS = ["n_words", *_CHARACTERS, "n_lines", "n_dup_lines", "n_repeat_words"]
 
 
-def _counts(texts: pa.Array) -> Columns:
+def text_counts(texts: pa.Array) -> Columns:
+    """The `COUNTS` of a batch of texts."""
     words = Words.of(texts)
     content, edges = words.content.tobytes(), words.text_bounds.tolist()
     byte_counts = np.zeros((len(texts), 256), np.int64)
@@ -65,7 +66,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     Words are split at ASCII white space, and only lines with a word count. `n_dup_lines` are those
     equal to an earlier line, and `n_repeat_words` lie in a three-word window that occurs twice.
     """
-    return per_document(docs, _counts, ", ".join(f"{name} long" for name in COUNTS))
+    return per_document(docs, text_counts, ", ".join(f"{name} long" for name in COUNTS))
 
 
 def _shares() -> dict[str, Column]:

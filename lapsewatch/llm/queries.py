@@ -70,7 +70,7 @@ def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
 def toxicity_chain(docs: DataFrame, labels: DataFrame) -> ClassifierChain:
     """The chain for the two labels that a corpus has: spam, which is a quality of 0, then toxic."""
     categories = labels.select("doc_id", (1 - F.col("quality")).alias("spam"), "toxic")
-    return fit_chain(docs, categories, ["spam", "toxic"])
+    return fit_chain(docs, categories, ["spam", "toxic"], with_style=True)
 
 
 def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each category's model sees which telling terms a text has, how dense they are in it, and the
 probabilities of the categories before it. In training those come from models that did not see the
-row, so that a later model trusts them no more than it can on new text.
+row, so that a later model trusts them no more than it can on new text. For categories such as spam,
+which show in how a text is written and not in its terms, the models can also see its style.
 """
 
 from collections.abc import Sequence
@@ -27,6 +28,7 @@ from lapsewatch.llm.corpus import (
 from lapsewatch.llm.kernels import arrays
 from lapsewatch.llm.kernels.logistic import Design, fit_logistic, sigmoid
 from lapsewatch.llm.kernels.words import LETTERS, Words
+from lapsewatch.llm.quality import text_counts
 
 # A word also counts by its beginnings of these sizes, which lets a rare form learn from its kin.
 _STEM_BYTES = range(4, 9)
@@ -39,6 +41,17 @@ _MIN_EVIDENCE = 16
 # Densities run from 0 to 1 on a scale that is logarithmic from about one word in this many.
 _DENSITY_WORDS = 1_000
 
+# A text's style is these shares of its counts, each a part and its whole.
+_STYLE_SHARES = [
+    ("n_symbols", "word_chars"),
+    ("n_upper", "word_chars"),
+    ("n_digits", "word_chars"),
+    ("n_exclamations", "word_chars"),
+    ("n_stops", "word_chars"),
+    ("n_repeat_words", "n_words"),
+    ("n_dup_lines", "n_lines"),
+]
+
 
 @dataclass(frozen=True)
 class ChainSettings:
@@ -97,17 +110,28 @@ class Lexicon:
         return Design(*cells, len(self.terms), np.column_stack(dense))
 
 
+def _design(texts: pa.Array, lexicon: Lexicon, with_style: bool) -> Design:
+    """The lexicon's design, and if asked the style shares, as roots so that small ones count."""
+    design = lexicon.design(texts)
+    if with_style:
+        counts = text_counts(texts)
+        for part, whole in _STYLE_SHARES:
+            design = design.with_column(np.sqrt(counts[part] / np.maximum(counts[whole], 1)))
+    return design
+
+
 @dataclass(frozen=True)
 class ClassifierChain:
-    """For each category, weights for the lexicon's design and for the categories before it."""
+    """For each category, weights for a text's design and for the categories before it."""
 
     categories: tuple[str, ...]
     lexicon: Lexicon
     weights: tuple[np.ndarray, ...]
+    with_style: bool = False
 
     def probabilities(self, texts: pa.Array) -> Columns:
         """The column `probabilities`: one per category for each text, and 0 if it has no words."""
-        design = self.lexicon.design(texts)
+        design = _design(texts, self.lexicon, self.with_style)
         for weights in self.weights:
             design = design.with_column(sigmoid(design.times(weights)))
         has_words = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
@@ -169,11 +193,13 @@ def fit_chain(
     labels: DataFrame,
     categories: Sequence[str],
     settings: ChainSettings = ChainSettings(),
+    with_style: bool = False,
 ) -> ClassifierChain:
     """Fit one model for each 0/1 column of `labels` in `categories`, in that order.
 
     One scan picks the sample out of the corpus. Spark counts its terms and reduces each text to its
-    few telling ones, and only those lists are collected.
+    few telling ones, and only those lists are collected. `with_style` adds a few numbers a text: its
+    shares of symbols, capitals, digits, punctuation, repeated words and repeated lines.
 
     Copies of a text count once, or all of its words would seem telling. A null label leaves its row
     out of that category's fit, and labels without a document are ignored. A category without
@@ -192,7 +218,7 @@ def fit_chain(
     lexicon = _telling_terms(examples, examples.agg(*sizes).first(), settings.max_terms)
 
     def reduce_to_terms(batch: pa.RecordBatch) -> Columns:
-        design = lexicon.design(batch["text"])
+        design = _design(batch["text"], lexicon, with_style)
         bounds = np.searchsorted(design.rows, np.arange(len(batch) + 1))
         return {
             "doc_id": batch["doc_id"],
@@ -205,7 +231,8 @@ def fit_chain(
     rows = map_batches(examples, reduce_to_terms, ddl).toArrow().sort_by("doc_id")
     flags = arrays.contiguous(rows["flags"])
     cells = pc.list_parent_indices(flags).to_numpy(), flags.flatten().to_numpy()
-    design = Design(*cells, len(lexicon.terms), _as_matrix(rows["dense"], 1 + len(categories)))
+    n_dense = 1 + len(categories) + with_style * len(_STYLE_SHARES)
+    design = Design(*cells, len(lexicon.terms), _as_matrix(rows["dense"], n_dense))
     folds = arrays.mixed(rows["doc_id"].to_numpy().view(np.uint64)) % np.uint64(settings.folds)
 
     weights = []
@@ -213,7 +240,7 @@ def fit_chain(
         weights.append(fit_logistic(design, target, ~np.isnan(target), settings.penalty))
         if len(weights) < len(categories):
             design = design.with_column(out_of_fold(design, target, folds, settings.penalty))
-    return ClassifierChain(tuple(categories), lexicon, tuple(weights))
+    return ClassifierChain(tuple(categories), lexicon, tuple(weights), with_style)
 
 
 def out_of_fold(design: Design, target: np.ndarray, folds: np.ndarray, penalty: float) -> np.ndarray:

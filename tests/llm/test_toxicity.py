@@ -108,3 +108,13 @@ def test_held_out_given_documents_are_flagged_precisely(spark, medium_dir):
     assert np.mean(flagged) > 0.97
     assert sum(flagged) > 0.88 * sum(row.toxic for row in tested)
     assert np.mean([row.probabilities["toxic"] > 0.5 for row in insulting]) > 0.97
+
+
+def test_held_out_spam_is_told_by_its_style(spark, medium_dir):
+    docs, labels = (read_corpus_table(spark, medium_dir, name) for name in ("documents", "labels"))
+    held_out = F.col("doc_id") % 3 == 0
+    scores = score_toxicity(docs, queries.toxicity_chain(docs, labels.where(~held_out)))
+    tested = scores.join(labels.where(held_out), "doc_id").collect()
+    flagged = [row.quality == 0 for row in tested if row.probabilities["spam"] > 0.5]
+    assert sum(flagged) > 0.6 * sum(row.quality == 0 for row in tested)
+    assert np.mean(flagged) > 0.9

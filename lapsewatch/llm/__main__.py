@@ -18,6 +18,9 @@ REPORTS = (
     queries.balanced_shards,
     queries.token_files,
     queries.packed_sequences,
+    queries.importance_sample,
+    queries.personal_data_spans,
+    queries.dataset_manifest,
 )
 
 

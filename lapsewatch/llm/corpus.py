@@ -96,12 +96,15 @@ def map_batches(
     return rows.mapInArrow(run, ddl)
 
 
-def per_document(docs: DataFrame, kernel: Callable[[pa.Array], Columns], ddl: str) -> DataFrame:
+def per_document(
+    docs: DataFrame, kernel: Callable[[pa.Array], Columns], ddl: str, size: int = BATCH_BYTES
+) -> DataFrame:
     """`doc_id` and the columns `ddl` that `kernel` computes for each text, without a shuffle."""
     return map_batches(
         id_and_text(docs),
         lambda batch: {"doc_id": batch["doc_id"], **kernel(batch["text"])},
         f"doc_id long, {ddl}",
+        size,
     )
 
 

@@ -1,5 +1,6 @@
 """Finding and hashing the words of a batch of texts, on their UTF-8 bytes."""
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -54,6 +55,11 @@ class Words:
         edges = np.append(np.stack([self.starts, self.ends], axis=1), len(self.content))
         return arrays.packed(self.content, edges).take(np.arange(0, len(edges) - 1, 2))
 
+    def spaced(self) -> bytes:
+        """All words of all texts, with one space between each and the next."""
+        everything = arrays.listed(self.strings(), np.array([0, len(self.starts)]))
+        return pc.binary_join(everything, b" ")[0].as_py()
+
     def _eight_bytes_at(self) -> np.ndarray:
         padded = np.concatenate([self.content, np.zeros(8, np.uint8)])
         return np.ndarray(len(self.content) + 1, "<u8", padded, strides=(1,))
@@ -92,6 +98,28 @@ class Words:
         return pc.binary_join(kept, b" ").cast(pa.string())
 
 
+def word_stretches(
+    texts: pa.Array, word_bytes: np.ndarray, lower: bool, overlap: int, size: int
+) -> Iterator[tuple[Words, int]]:
+    """The words of a batch; those of a lone long text in stretches of about `size` bytes.
+
+    No word is cut. Each stretch starts with up to `overlap` words carried over from before it, and
+    comes with their number, so that every run of words can be counted exactly once.
+    """
+    content, _ = arrays.unpacked(texts)
+    if len(texts) > 1 or len(content) <= size:
+        yield Words.of(texts, word_bytes, lower), 0
+        return
+    word_rest = re.compile(b"[%s]*" % re.escape(_BYTES[word_bytes].tobytes()))
+    start, carried = 0, []
+    while start < len(content):
+        stop = word_rest.match(content.data, min(start + size, len(content))).end()
+        stretch = b" ".join([*carried, content[start:stop].tobytes()])
+        words = Words.of(pa.array([stretch]), word_bytes, lower)
+        yield words, len(carried)
+        start, carried = stop, words.strings()[max(len(words.starts) - overlap, 0) :].to_pylist()
+
+
 class SequenceHashes:
     """Hashes of any runs of consecutive words in constant time, from polynomial prefix sums."""
 

@@ -3,6 +3,8 @@
 The reports carry checksums instead of texts and tokens, so that two runs are cheap to compare.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,11 @@ from lapsewatch.llm.decontamination import find_contamination
 from lapsewatch.llm.jaccard import Similarity, similarity_groups
 from lapsewatch.llm.kernels.tokens import tokenizer_file
 from lapsewatch.llm.language import fit_profiles, identify_languages
+from lapsewatch.llm.manifest import build_manifest
 from lapsewatch.llm.packing import cut_into_pieces, pack_pieces
+from lapsewatch.llm.personal_data import IDENTIFIERS, sanitise
 from lapsewatch.llm.quality import judge_quality
+from lapsewatch.llm.resampling import resample
 from lapsewatch.llm.secrets import BASE_RULES, find_secrets
 from lapsewatch.llm.sharding import assign_shards
 from lapsewatch.llm.substrings import remove_repeated_passages
@@ -83,8 +88,8 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def secret_spans(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List where each document holds credentials, and count those of the three base kinds."""
+def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
+    """Each document's `findings` as text, with counts and a checksum of those of the base kinds."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
@@ -93,8 +98,7 @@ def secret_spans(spark: SparkSession, input_dir: str) -> DataFrame:
         spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
         return F.array_join(spans, ",")
 
-    base_kinds = [rule.kind for rule in BASE_RULES]
-    return find_secrets(_documents(spark, input_dir)).select(
+    return found.select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(as_text(of_kinds(*base_kinds)), 256).alias("base_sha256"),
@@ -102,6 +106,30 @@ def secret_spans(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List where each document holds credentials, and count those of the three base kinds."""
+    found = find_secrets(_documents(spark, input_dir))
+    return _span_report(found, [rule.kind for rule in BASE_RULES])
+
+
+def personal_data_spans(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List where each document holds personal identifiers, or terms that give one away."""
+    found = sanitise(_documents(spark, input_dir))
+    return _span_report(found, [identifier.kind for identifier in IDENTIFIERS])
+
+
+def importance_sample(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Draw a quarter of the documents of 20 or more words, favouring those like the benchmark."""
+    target = read_corpus_table(spark, input_dir, "benchmark")
+    drawn = resample(_documents(spark, input_dir), target, percent=25, min_words=20, seed=7)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def dataset_manifest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Commit to all documents with one hash, and give each the proof that it is among them."""
+    return build_manifest(_documents(spark, input_dir))
+
+
 def balanced_shards(spark: SparkSession, input_dir: str) -> DataFrame:
     """Deal the documents into 40 shards of near-equal bytes, keeping equal texts together."""
     return assign_shards(_documents(spark, input_dir), 40).select(

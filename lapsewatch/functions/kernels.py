@@ -1,4 +1,4 @@
-"""The two NumPy routines that run inside tasks, each on a slice of bounded size.
+"""The NumPy routines of the bootstrap and of isotonic regression, each on a slice of bounded size.
 
 The module is sent to executors by value, so they need NumPy and PyArrow but not this package.
 """

@@ -6,7 +6,7 @@ sorted, and no fill is expanded into days.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,12 +25,17 @@ class DayMask:
 
     start: int
     stop: int
+    name: str = "covered"
+
+    def named(self, name: str) -> "DayMask":
+        """The same layout in other columns, for a second set of days beside the first."""
+        return replace(self, name=name)
 
     @property
     def words(self) -> dict[str, range]:
         """The name of each column and the days it holds, lowest bit first."""
         return {
-            f"covered_{number}": range(first, min(first + WORD_DAYS, self.stop))
+            f"{self.name}_{number}": range(first, min(first + WORD_DAYS, self.stop))
             for number, first in enumerate(range(self.start, self.stop, WORD_DAYS))
         }
 
@@ -59,6 +64,11 @@ class DayMask:
                 counts.append(F.bit_count(F.col(name).bitwiseAND(wanted)))
         return or_zero(total(counts)).cast("long")
 
+    def as_text(self) -> Column:
+        """One character a day, in order of time: 1 if it is marked, else 0."""
+        digits = (F.lpad(F.bin(name), len(days), "0") for name, days in self.words.items())
+        return F.concat(*map(F.reverse, digits))
+
     def count_pooled(self) -> Column:
         """The aggregate number of days that any of a group's masks marks."""
         return total(F.bit_count(F.bit_or(name)) for name in self.words)

@@ -60,6 +60,7 @@ INPUT_TABLES = {
         score_id=LONG, model_name=TEXT, patient_id=TEXT, scored_on=DATE, score=DOUBLE, outcome=INT
     ),
     "scorecards": schema(scorecard=TEXT, intercept=DOUBLE, terms=ArrayType(SCORECARD_TERM)),
+    "hospital_stays": schema(stay_id=LONG, patient_id=TEXT, first_day=DATE, last_day=DATE),
 }
 
 FEATURES = schema(

@@ -111,6 +111,11 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         scored_on = date(2023, rng.randint(1, 3), pick([1, 1, 1, 28]))
         return number, model, patient(), scored_on, value, 1 if model == "one outcome" else outcome
 
+    def stay(number: int) -> tuple:
+        first = day()
+        length = timedelta(days=pick([-1, 0, 0, 1, 3, 5, 17, 18, 62, 63, 89, 200]))
+        return number, patient(), first, maybe((first or _ANCHOR) + length)
+
     often_resent = ("RF-hot", "RX1", "P1", "statin", date(2023, 11, 1), 30, 0, 3, 1)
     return {
         "patients": [(patient_id, *attributes()) for patient_id in cohort],
@@ -150,4 +155,5 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
                 ],
             ),
         ],
+        "hospital_stays": with_copies([stay(number) for number in range(200)], 30),
     }

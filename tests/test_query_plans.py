@@ -6,7 +6,7 @@ import pytest
 
 from lapsewatch.operators.features import forecast_features
 from lapsewatch.operators.joins import MAX_BROADCAST_BYTES_SETTING
-from lapsewatch.plans import features, intake, measures, monitoring, population, risk, therapy
+from lapsewatch.plans import care, features, intake, measures, monitoring, population, risk, therapy
 from lapsewatch.session import session_settings
 from lapsewatch.sources.tables import read_tables
 from lapsewatch.study import MODEL_INPUTS, STUDY_END
@@ -55,6 +55,12 @@ def test_reports_stay_distributed_and_inside_the_jvm(spark, tiny_dir, plan, job)
     assert text.count("Exchange ") <= SHUFFLE_BUDGETS[job]
 
 
+def test_admission_rates_expand_no_days_and_stay_inside_the_jvm(spark, tiny_dir, plan):
+    text = plan(care.admissions_after_gaps(spark, tiny_dir))
+    assert [operator for operator in (*FORBIDDEN, "sequence(") if operator in text] == []
+    assert text.count("FileScan") == 3
+
+
 def test_features_need_no_window_and_gather_no_patient_s_values(spark, tiny_dir, plan):
     patients, fills = read_tables(spark, tiny_dir, "patients", "refills")
     text = plan(features.cohort_features(spark, tiny_dir))

@@ -1,4 +1,4 @@
-"""Putting models to work: choosing their settings, and scoring a changed cohort with saved ones."""
+"""Putting models to work: choosing their settings, and scoring and explaining with saved ones."""
 
 from collections.abc import Sequence
 from dataclasses import asdict
@@ -11,6 +11,7 @@ from pyspark.sql.types import BooleanType
 from lapsewatch.models import tuning
 from lapsewatch.models.calibration import platt_score
 from lapsewatch.models.classifiers import FOREST, LOGISTIC, save_model, with_scores
+from lapsewatch.models.explanations import SavedForest, explained_scores
 from lapsewatch.models.inputs import model_rows
 from lapsewatch.operators.changes import PATIENT_UPDATES, REFILL_CHANGES
 from lapsewatch.operators.features import feature_table, forecast_features
@@ -129,3 +130,21 @@ def score_new_cohort(
         (calibrated > threshold).cast("int").alias("prediction"),
     )
     return write_table(scores, child(run.folder, "cohort_scores"))
+
+
+def forest_explanations(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date = STUDY_END,
+    seed: int = SEED,
+) -> DataFrame:
+    """Explain every patient's score from the saved forest, as the part that each input contributes.
+
+    The forest is trained only if the output folder has none, and is otherwise left untouched. The
+    features and the split are brought up to date first.
+    """
+    run = ModelRun.as_stored(spark, output_folder(spark, output_dir, "model_run"))
+    run_stages(run, input_dir, as_of, seed, "split" if run.has_model(FOREST) else "train", [FOREST])
+    explained = explained_scores(run.cohort(), SavedForest.load(spark, run.model_folder(FOREST)))
+    return write_table(explained, child(run.folder, "forest_explanations"))

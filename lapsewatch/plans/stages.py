@@ -126,9 +126,13 @@ class ModelRun:
         """Whether the model has been saved, by a stage that finished or by other means."""
         return exists(self.spark, self._model_path(name)) and not self._stopped(_training_stage(name))
 
+    def model_folder(self, name: str) -> str:
+        """Where the model `LOGISTIC` or `FOREST` is saved, having checked that it is intact."""
+        return self._intact(_training_stage(name), self._model_path(name))
+
     def model(self, name: str) -> PipelineModel:
         """The saved model `LOGISTIC` or `FOREST`."""
-        return PipelineModel.load(self._intact(_training_stage(name), self._model_path(name)))
+        return PipelineModel.load(self.model_folder(name))
 
     def models(self) -> dict[str, PipelineModel]:
         """Both saved models, by name."""

@@ -53,33 +53,40 @@ def log_loss_sums(rows: DataFrame, terms: Sequence[str], by: Sequence[str] = ())
 class NewtonSearch:
     """The search for the coefficients, intercept last, with the least penalised log loss.
 
-    The penalty is `ridge` times half the squared coefficients, leaving out the intercept. Until the
-    search is `done`, pass the `log_loss_sums` at its `point` to `advance`.
+    The penalty is `ridge` times half the squared coefficients, leaving out the intercept, of which
+    there is none if it is None. Until the search is `done`, pass the `log_loss_sums` at its `point`
+    to `advance`, or any other convex loss there to `descend`.
     """
 
-    def __init__(self, n_terms: int, intercept: float = 0.0, ridge: float = 0.0) -> None:
-        self.point = np.append(np.zeros(n_terms), intercept)
+    def __init__(self, n_terms: int, intercept: float | None = 0.0, ridge: float = 0.0) -> None:
+        free = [] if intercept is None else [intercept]
+        self.point = np.append(np.zeros(n_terms), free)
         self.done = False
-        self._penalties = np.append(np.full(n_terms, ridge), 0.0)
+        self._penalties = np.append(np.full(n_terms, ridge), np.zeros(len(free)))
         self._best_point, self._best_loss = self.point, math.inf
         self._step, self._promised = np.zeros_like(self.point), math.inf
         self._stride = 1.0
         self._passes = 0
 
     def advance(self, sums: Sequence[Row]) -> None:
+        """Go on from the `log_loss_sums` at the current point."""
+        lines = sorted(sums, key=lambda line: line.place)
+        gradient, hessian = ([line[name] for line in lines] for name in ("gradient", "hessian"))
+        self.descend(lines[0].loss, np.array(gradient), np.array(hessian))
+
+    def descend(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
         """Take a Newton step, or half of the last one if that did not lower the loss.
 
         Once shortened, steps regain their full length gradually.
         """
         self._passes += 1
-        lines = sorted(sums, key=lambda line: line.place)
-        loss = lines[0].loss + self._penalties @ self.point**2 / 2
+        loss = loss + self._penalties @ self.point**2 / 2
         if self._passes > MAX_PASSES or not math.isfinite(loss):
             raise ValueError(f"The fit does not converge: loss {loss} in pass {self._passes}")
 
         if loss < self._best_loss:
-            gradient = np.array([line.gradient for line in lines]) + self._penalties * self.point
-            hessian = np.array([line.hessian for line in lines]) + np.diag(self._penalties)
+            gradient = gradient + self._penalties * self.point
+            hessian = hessian + np.diag(self._penalties)
             self._best_point, self._best_loss = self.point, loss
             self._step = _solve(hessian, gradient)
             self._promised = abs(gradient @ self._step)

@@ -8,14 +8,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.evaluation import allocation
 from lapsewatch.evaluation.cases import call_list
+from lapsewatch.evaluation.concordance import concordance
 from lapsewatch.evaluation.metrics import headline_metrics, metrics_document
 from lapsewatch.evaluation.scores import is_valid_score, labelled_scores, threshold_counts
 from lapsewatch.models import calibration, classifiers
 from lapsewatch.models.histories import encoded_histories
 from lapsewatch.models.inputs import model_rows
 from lapsewatch.models.scorecards import Scorecards
-from lapsewatch.operators.features import at_each, feature_table, with_next_label
+from lapsewatch.models.survival import CoxModel, fit_cox, with_time_to_lapse
+from lapsewatch.operators.features import at_each, feature_table, forecast_features, with_next_label
 from lapsewatch.plans.features import cohort_features, snapshot_anchors, training_snapshots
 from lapsewatch.session import cached, side_by_side
 from lapsewatch.sources.files import child, write_json
@@ -182,3 +185,61 @@ def sequence_risk_model(
         partial(write_table, forecast, child(folder, "sequence_forecast")),
     )
     return stored
+
+
+def time_to_lapse_model(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date = STUDY_END,
+    settings: ModelSettings = STANDARD_SETTINGS,
+) -> DataFrame:
+    """Train, test and save a survival model of how soon a covered patient begins a long break.
+
+    Each snapshot is followed for two label windows. The test snapshot's follow-up ends at the
+    anchor, and the train snapshot's where that begins, so the test is out of time. The model is
+    saved as `models/time_to_lapse.json`, and its hazard ratios and test concordance as `reports`.
+    `lapse_within_90d` is the chance that a break begins within one label window.
+    """
+    folder, windows = output_folder(spark, output_dir, "time_to_lapse_model"), settings.windows
+    follow_up = 2 * windows.label_days
+    train_day, test_day = anchors = snapshot_anchors(as_of, 2, follow_up)
+    patients, fills = read_tables(spark, input_dir, "patients", "refills")
+    snapshots = model_rows(forecast_features(patients, fills, anchors, windows), "as_of")
+    rows = checkpointed(with_time_to_lapse(snapshots, fills, anchors, follow_up, windows.lapse_days))
+
+    path = child(folder, "models", "time_to_lapse.json")
+    fit_cox(rows.where(F.col("as_of") == train_day), settings.loss_weight).save(spark, path)
+    model = CoxModel.load(spark, path)
+    scored = rows.select(
+        "as_of",
+        "patient_id",
+        "duration_days",
+        "lapsed",
+        model.log_hazard().alias("log_hazard"),
+        model.lapse_within(windows.label_days).alias("lapse_within_90d"),
+    )
+    write_table(model.hazard_ratios(spark), child(folder, "reports", "hazard_ratios"))
+    tested = concordance(scored.where(F.col("as_of") == test_day), "log_hazard", follow_up).first()
+    write_json(spark, child(folder, "reports", "time_to_lapse.json"), tested.asDict())
+    log.info("Concordance on the snapshot of %s: %s", test_day, tested.concordance)
+    return scored
+
+
+def fair_outreach_plan(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    budget_share: float = allocation.BUDGET_SHARE,
+    recall_floor: float = allocation.RECALL_FLOOR,
+) -> DataFrame:
+    """Set each model's thresholds by age band, for the most lapses within a budget and a recall floor.
+
+    The plan is stored as `outreach_thresholds`, where `with_planned_flags` can apply it to later
+    scores. A plan that cannot keep the floor within the budget is marked as not feasible.
+    """
+    folder = output_folder(spark, output_dir, "fair_outreach_plan")
+    scores, patients = read_tables(spark, input_dir, "score_log", "patients")
+    banded = allocation.with_age_band(labelled_scores(scores).drop("score_id", "scored_on"), patients)
+    plan = allocation.outreach_plan(banded, budget_share, recall_floor)
+    return write_table(plan, child(folder, "outreach_thresholds"))

@@ -1,7 +1,7 @@
 """DuckDB statements of what the jobs in `risk` return, where no model has to be fitted."""
 
 from lapsewatch.plans.features_sql import FEATURE_TABLE
-from lapsewatch.plans.shared_sql import VALID_SCORE
+from lapsewatch.plans.shared_sql import VALID_SCORE, days_within
 from lapsewatch.study import MODEL_INPUTS
 
 _INPUT_VALUE = " ".join(f"WHEN '{name}' THEN {name}::DOUBLE" for name in MODEL_INPUTS)
@@ -63,3 +63,21 @@ LEFT JOIN (
 WHERE score > 0.5
 QUALIFY priority <= 100
 """
+
+# The rows and outcomes of the survival model. A break follows a covered day.
+TIMES_TO_LAPSE = f"""
+WITH covered AS (
+    SELECT DISTINCT as_of, patient_id, day - as_of AS day
+    FROM {days_within("2023-01-04", "2023-12-30")},
+         (VALUES (DATE '2023-01-05'), (DATE '2023-07-04')) AS anchors(as_of)
+), followed AS (
+    SELECT *, lead(day, 1, 999) OVER (PARTITION BY as_of, patient_id ORDER BY day) - day - 1 AS gap
+    FROM covered
+    WHERE day >= -1
+)
+SELECT as_of, patient_id, least(min(day + 1) FILTER (gap >= 19), 162)::INT AS duration_days,
+       (duration_days <= 161)::INT AS lapsed
+FROM followed SEMI JOIN patients USING (patient_id)
+GROUP BY as_of, patient_id
+HAVING min(day) = -1
+"""

@@ -3,6 +3,7 @@
 import hashlib
 import json
 import re
+import time
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -89,6 +90,19 @@ def fingerprint(spark: SparkSession, path: str) -> str | None:
     return f"{combined:x}"
 
 
+def date_in_order(spark: SparkSession, folder: str) -> None:
+    """Give the parts of a table that was just written rising times, in the order of their numbers.
+
+    A stream takes files by their times, which are otherwise those at which the tasks finished.
+    """
+    parts = [name for name in list_names(spark, folder) if name.startswith("part-")]
+    for moment, name in enumerate(sorted(parts, key=len), time.time_ns() // 1_000_000):
+        file_system, location = _resolve(spark, child(folder, name))
+        file_system.setTimes(location, moment, -1)
+        if file_system.getFileStatus(location).getModificationTime() != moment:
+            raise OSError(f"The store of {folder} cannot date files, so it cannot keep them in order")
+
+
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     """Write one JSON object as a single UTF-8 file."""
     content = json.dumps(document, indent=2, ensure_ascii=False, allow_nan=False) + "\n"

@@ -2,10 +2,11 @@
 
 A job aggregates its feed in Spark's state store and hands only the groups that a batch changed to
 its stored tables. The batch number is the tables' version, so a batch that is replayed after a stop
-is written once. There is no watermark, because fills arrive months late and must still count.
+is written once. Most jobs have no watermark, because fills arrive months late and must still count.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +33,12 @@ class StreamJob(ABC):
     """A streaming job with its checkpoint and its tables in one folder.
 
     `terms` are the parameters that give the stored state its meaning, such as the anchor date. A
-    job refuses to resume under different ones.
+    job refuses to resume under different ones. `settings` are those that its query relies on.
     """
 
+    output_mode = "update"
+    settings: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, folder: str, **terms: object) -> None:
         self.spark = spark
         self.folder = folder
@@ -72,7 +76,7 @@ class StreamJob(ABC):
         self.prepare(self.condense(small_table(self.spark, [], tracked.schema)))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
-            tracked.writeStream.outputMode("update")
+            tracked.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", child(self.folder, "checkpoint"))
             .foreachBatch(self._store_batch)
             .trigger(**trigger)
@@ -80,7 +84,7 @@ class StreamJob(ABC):
         settings = {key: self.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-        with session_settings(self.spark, settings):
+        with session_settings(self.spark, {**settings, **self.settings}):
             return writer.start()
 
     def catch_up(self, feed: DataFrame, state_partitions: int | None = None) -> DataFrame:

@@ -1,14 +1,18 @@
 """Reading input tables as streams, and telling a row's first arrival from its copies."""
 
 import math
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.operators.skew import shuffle_partitions
 from lapsewatch.sources.csv_folders import stream_csv
 from lapsewatch.sources.files import (
     child,
+    date_in_order,
+    exists,
     fingerprint,
     is_folder,
     qualified,
@@ -17,7 +21,7 @@ from lapsewatch.sources.files import (
     write_json,
 )
 from lapsewatch.sources.schemas import INPUT_TABLES
-from lapsewatch.sources.tables import read_table, table_path
+from lapsewatch.sources.tables import read_table, small_table, table_path, write_table
 
 BATCHES = 3
 _MAX_FILES_PER_BATCH = 10_000
@@ -36,8 +40,29 @@ def open_feed(spark: SparkSession, path: str, table: str, files_per_batch: int)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def _is_known(spark: SparkSession, table: str, folder: str, source: dict) -> bool:
+    """Whether `folder` has recorded where its table comes from. It must be the same `source`."""
+    earlier = read_json(spark, child(folder, f"{table}.json"))
+    if earlier not in (None, source):
+        raise ValueError(f"The {table} table has changed since {folder} began; use a new folder")
+    return earlier is not None
+
+
+def fixed_table(spark: SparkSession, input_dir: str, table: str, folder: str) -> DataFrame:
+    """An input table that a job's stored results rest on. It must not change between runs."""
+    source = {"files": fingerprint(spark, table_path(spark, input_dir, table))}
+    if not _is_known(spark, table, folder, source):
+        write_json(spark, child(folder, f"{table}.json"), source)
+    return read_table(spark, input_dir, table)
+
+
 def table_feed(
-    spark: SparkSession, input_dir: str, table: str, folder: str, batches: int = BATCHES
+    spark: SparkSession,
+    input_dir: str,
+    table: str,
+    folder: str,
+    batches: int = BATCHES,
+    max_files: float = _MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """An input table as a feed that takes about `batches` batches for what it holds now.
 
@@ -48,22 +73,48 @@ def table_feed(
     path, rows = table_path(spark, input_dir, table), read_table(spark, input_dir, table)
     is_live = is_folder(spark, path)
     source = {"folder": qualified(spark, path)} if is_live else {"file": fingerprint(spark, path)}
-    marker, parts = child(folder, f"{table}.json"), child(folder, table)
-    earlier = read_json(spark, marker)
-    if earlier is None:
+    parts = child(folder, table)
+    if not _is_known(spark, table, folder, source):
         if not is_live:
             writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
             writer.parquet(replaceable(spark, parts), mode="overwrite")
-        write_json(spark, marker, source)
-    elif earlier != source:
-        raise ValueError(f"The {table} table has changed since {folder} began; use a new folder")
+        write_json(spark, child(folder, f"{table}.json"), source)
 
     if not is_live:
         path, rows = parts, spark.read.schema(rows.schema).parquet(parts)
-    files_per_batch = min(max(len(rows.inputFiles()) // batches, 1), _MAX_FILES_PER_BATCH)
+    files_per_batch = min(max(len(rows.inputFiles()) // batches, 1), max_files)
     return open_feed(spark, path, table, files_per_batch)
 
 
+def ordered_feed(
+    spark: SparkSession,
+    input_dir: str,
+    table: str,
+    folder: str,
+    order: Sequence[str],
+    batches: int = BATCHES,
+) -> DataFrame:
+    """As `table_feed`, but the rows that are new since the last call come in `order`, once each.
+
+    They are sorted into dated parts in `folder`, whichever files they came in. A later call also
+    adds an empty part, so that a job that was stopped before its timers rang gets a batch for them.
+    """
+    arrivals = table_feed(spark, input_dir, table, folder, batches=1, max_files=math.inf)
+    parts, files_per_batch = child(folder, "in_order"), math.ceil(shuffle_partitions(arrivals) / batches)
+
+    def sort(delivery: DataFrame, number: int) -> None:
+        ranges = delivery.distinct().repartitionByRange(batches * files_per_batch, *order)
+        write_table(ranges.sortWithinPartitions(*order), child(parts, f"delivery-{number}"))
+        date_in_order(spark, child(parts, f"delivery-{number}"))
+
+    is_resumed = exists(spark, parts)
+    sorter = arrivals.writeStream.foreachBatch(sort).trigger(availableNow=True)
+    sorter.start(checkpointLocation=child(folder, "sorted")).awaitTermination()
+    if is_resumed:
+        write_table(small_table(spark, [], arrivals.schema), child(parts, f"tick-{uuid.uuid4().hex}"))
+    return open_feed(spark, child(parts, "*"), table, files_per_batch)
+
+
 def tracked_groups(feed: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """A streaming aggregate with the column `FIRST_ARRIVAL`: whether only one batch had the group.
 

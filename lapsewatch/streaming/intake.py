@@ -18,6 +18,7 @@ from lapsewatch.sources.schemas import DATE, INT, LONG, TEXT, schema
 from lapsewatch.sources.tables import read_stored, write_table
 from lapsewatch.streaming.base import StreamJob
 from lapsewatch.streaming.feeds import first_arrivals
+from lapsewatch.study import STANDARD_WINDOWS, Windows
 
 _INGESTED_CLAIMS = schema(
     claim_no=LONG,
@@ -79,10 +80,18 @@ class RefillChanges(StreamJob):
     narrow table. That and the totals are sorted by key, so a batch reads only the ranges it changes.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, fills: DataFrame, as_of: date) -> None:
-        super().__init__(spark, folder, as_of=as_of)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        fills: DataFrame,
+        as_of: date,
+        windows: Windows = STANDARD_WINDOWS,
+    ) -> None:
+        super().__init__(spark, folder, as_of=as_of, windows=windows)
         self.first_fills = fills
-        self.as_of = as_of
+        self.windows = windows
+        self.in_window = in_possession_window(as_of, windows)
         self.fills = self.table("refills", "refill_id")
         self.counted = self.table("counted_fills", "refill_id", ordered=True)
         self.possession = self.table("possession", "patient_id", ordered=True)
@@ -92,11 +101,11 @@ class RefillChanges(StreamJob):
 
     def prepare(self, nothing: DataFrame) -> None:
         self.fills.create(distinct_fills(self.first_fills))
-        self.counted.create(self.fills.read().where(in_possession_window(self.as_of))[_COUNTED])
+        self.counted.create(self.fills.read().where(self.in_window)[_COUNTED])
         self.possession.create(self._summed(self._shares(self.counted.read(), 1)))
 
     def store(self, changed: DataFrame, version: int) -> None:
-        counts = in_possession_window(self.as_of).eqNullSafe(True) & ~F.col(DELETED)
+        counts = self.in_window.eqNullSafe(True) & ~F.col(DELETED)
         counted = changed.select(*_COUNTED, (~counts).alias(DELETED))
         side_by_side(
             self.spark,
@@ -125,11 +134,10 @@ class RefillChanges(StreamJob):
             (or_zero("days_supply").cast("long") * sign).alias("total_days_supply"),
         )
 
-    @staticmethod
-    def _summed(shares: DataFrame) -> DataFrame:
+    def _summed(self, shares: DataFrame) -> DataFrame:
         supply = F.sum("total_days_supply")
         return shares.groupBy("patient_id").agg(
             F.sum("n_fills").alias("n_fills"),
             supply.alias("total_days_supply"),
-            possession_ratio(supply).alias("prior_mpr"),
+            possession_ratio(supply, self.windows).alias("prior_mpr"),
         )

@@ -5,6 +5,9 @@ live folder, pass `open_feed(...)` to the `start` method of its class instead.
 
 `batches` is as in `table_feed`. The first run fixes the number of `state_partitions` for good, so
 choose it for the size that the feed will reach. By default it is the session's shuffle partitions.
+
+The cohort and the stored fills that a job starts from are fixed: it refuses to resume once they have
+changed. Prescriptions may grow, and each claim meets them as they are when it arrives.
 """
 
 from datetime import date
@@ -12,15 +15,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.models.scorecards import Scorecards
+from lapsewatch.operators.skew import Skew
 from lapsewatch.sources.files import child
-from lapsewatch.sources.tables import read_table
+from lapsewatch.sources.tables import read_table, read_tables
 from lapsewatch.sources.workspace import output_folder
 from lapsewatch.streaming.base import StreamJob
-from lapsewatch.streaming.feeds import BATCHES, table_feed
+from lapsewatch.streaming.feeds import BATCHES, fixed_table, ordered_feed, table_feed
 from lapsewatch.streaming.intake import ClaimIngest, RefillChanges
+from lapsewatch.streaming.overdue import MAX_LAG_DAYS, OVERDUE_DAYS, OverdueAlerts
 from lapsewatch.streaming.patients import AdherenceLabels, LapseAlerts, RiskScores
 from lapsewatch.streaming.totals import ScoreMonitor, WeeklyFills
-from lapsewatch.study import STUDY_END, STUDY_START
+from lapsewatch.study import STANDARD_WINDOWS, STUDY_END, STUDY_START, Windows
 
 
 def _folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -54,10 +59,12 @@ def stream_refill_changes(
     as_of: date = STUDY_END,
     batches: int = BATCHES,
     state_partitions: int | None = None,
+    windows: Windows = STANDARD_WINDOWS,
 ) -> DataFrame:
     """Apply the feed of corrections to the stored fills and keep possession ratios right."""
-    fills = read_table(spark, input_dir, "refills")
-    job = RefillChanges(spark, _folder(spark, output_dir, "refill_changes"), fills, as_of)
+    folder = _folder(spark, output_dir, "refill_changes")
+    fills = fixed_table(spark, input_dir, "refills", folder)
+    job = RefillChanges(spark, folder, fills, as_of, windows)
     return _catch_up(job, input_dir, "refill_changes", batches, state_partitions)
 
 
@@ -82,10 +89,12 @@ def stream_adherence_label(
     as_of: date = STUDY_END,
     batches: int = BATCHES,
     state_partitions: int | None = None,
+    windows: Windows = STANDARD_WINDOWS,
 ) -> DataFrame:
     """Keep every patient's days covered and label current as fills arrive, in any order."""
-    patients = read_table(spark, input_dir, "patients")
-    job = AdherenceLabels(spark, _folder(spark, output_dir, "adherence_labels"), patients, as_of)
+    folder = _folder(spark, output_dir, "adherence_labels")
+    patients = fixed_table(spark, input_dir, "patients", folder)
+    job = AdherenceLabels(spark, folder, patients, as_of, windows)
     return _catch_up(job, input_dir, "refills", batches, state_partitions)
 
 
@@ -97,12 +106,33 @@ def stream_lapse_alerts(
     as_of: date = STUDY_END,
     batches: int = BATCHES,
     state_partitions: int | None = None,
+    windows: Windows = STANDARD_WINDOWS,
 ) -> DataFrame:
     """Raise an alert for each long break in supply, and correct it when a late fill arrives."""
-    job = LapseAlerts(spark, _folder(spark, output_dir, "lapse_alerts"), first_day, as_of)
+    folder = _folder(spark, output_dir, "lapse_alerts")
+    job = LapseAlerts(spark, folder, first_day, as_of, windows.lapse_days)
     return _catch_up(job, input_dir, "refills", batches, state_partitions)
 
 
+def stream_overdue_alerts(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    overdue_days: int = OVERDUE_DAYS,
+    max_lag_days: int = MAX_LAG_DAYS,
+    batches: int = BATCHES,
+    state_partitions: int | None = None,
+) -> DataFrame:
+    """Alert when a refill is a week overdue by what was known that day; close it when one arrives."""
+    folder = _folder(spark, output_dir, "overdue_alerts")
+    claims, prescriptions = read_tables(spark, input_dir, "claims", "prescriptions")
+    skew = Skew.of(claims, ["rx_id"])
+    job = OverdueAlerts(spark, folder, prescriptions, skew, overdue_days, max_lag_days)
+    order = ["received_at", "claim_no"]
+    feed = ordered_feed(spark, input_dir, "claims", child(folder, "feed"), order, batches)
+    return job.catch_up(feed, state_partitions)
+
+
 def stream_risk_scores(
     spark: SparkSession,
     input_dir: str,
@@ -110,11 +140,13 @@ def stream_risk_scores(
     as_of: date = STUDY_END,
     batches: int = BATCHES,
     state_partitions: int | None = None,
+    windows: Windows = STANDARD_WINDOWS,
 ) -> DataFrame:
     """Rescore patients with the stored scorecards whenever their fills arrive."""
-    patients = read_table(spark, input_dir, "patients")
+    folder = _folder(spark, output_dir, "risk_scores")
+    patients = fixed_table(spark, input_dir, "patients", folder)
     cards = Scorecards(read_table(spark, input_dir, "scorecards"))
-    job = RiskScores(spark, _folder(spark, output_dir, "risk_scores"), patients, cards, as_of)
+    job = RiskScores(spark, folder, patients, cards, as_of, windows)
     return _catch_up(job, input_dir, "refills", batches, state_partitions)
 
 

@@ -59,3 +59,28 @@ SELECT model_name, date_trunc('month', scored_on)::DATE AS score_month, count(*)
 FROM (SELECT DISTINCT *, CASE WHEN {VALID_SCORE} THEN score END AS valid FROM score_log)
 GROUP BY ALL
 """
+
+# Every prescription is looked at on every day that has ended since its first claim.
+OVERDUE_ALERTS = f"""
+WITH used AS (
+    SELECT DISTINCT i.rx_id, patient_id, received_at::DATE AS received,
+           i.fill_date + i.days_supply AS due
+    FROM ({INGESTED_CLAIMS}) i JOIN claims USING (claim_no)
+    WHERE status = 'ok' AND received_at::DATE - i.fill_date <= 30
+), days AS (
+    SELECT rx_id, first + unnest(range((SELECT max(received_at)::DATE FROM claims) - first))::INT AS day
+    FROM (SELECT rx_id, min(received) AS first FROM used GROUP BY rx_id)
+), known AS (
+    SELECT rx_id, patient_id, day, max(due) AS due_date
+    FROM days JOIN used USING (rx_id)
+    WHERE received <= day
+    GROUP BY ALL
+), alerts AS (
+    SELECT rx_id, due_date, patient_id, min(day) AS alert_on
+    FROM known
+    WHERE due_date <= day - 7
+    GROUP BY ALL
+)
+SELECT *, (SELECT min(received) FROM used WHERE rx_id = a.rx_id AND due > a.due_date) AS closed_on
+FROM alerts a
+"""

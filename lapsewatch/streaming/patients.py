@@ -120,8 +120,10 @@ class RiskScores(StreamJob):
         patients: DataFrame,
         cards: Scorecards,
         as_of: date,
+        windows: Windows = STANDARD_WINDOWS,
     ) -> None:
-        super().__init__(spark, folder, as_of=as_of, cards=cards.version)
+        super().__init__(spark, folder, as_of=as_of, cards=cards.version, windows=windows)
+        self.windows = windows
         self.patients = patients
         self.cards = cards
         self.as_of = as_of
@@ -135,7 +137,8 @@ class RiskScores(StreamJob):
             .select("*", stacked([{"part": "history", "value": ""}, *parts]))
             .where(F.col("value").isNotNull())
         )
-        return tracked_groups(entries, ["patient_id", "part", "value"], *history_aggregates())
+        keys = ["patient_id", "part", "value"]
+        return tracked_groups(entries, keys, *history_aggregates(self.windows))
 
     def prepare(self, nothing: DataFrame) -> None:
         counts = self._new_values(nothing)
@@ -173,4 +176,4 @@ class RiskScores(StreamJob):
         return changed.where(F.col("part") == "history").join(counts, "patient_id")
 
     def _scored(self, histories: DataFrame) -> DataFrame:
-        return self.cards.scores(with_measures(histories).fillna(0), "num_fills")
+        return self.cards.scores(with_measures(histories, self.windows).fillna(0), "num_fills")

@@ -14,8 +14,8 @@ from lapsewatch.streaming.feeds import open_feed
 from lapsewatch.streaming.intake import RefillChanges
 from lapsewatch.streaming.patients import LapseAlerts
 from lapsewatch.streaming.totals import WeeklyFills
-from lapsewatch.study import STUDY_END, STUDY_START
-from tests.helpers import arrow_table, assert_matches_sql, assert_rows, tuples
+from lapsewatch.study import STUDY_END, STUDY_START, Windows
+from tests.helpers import arrow_table, assert_matches_sql, assert_rows, tuples, write_inputs
 
 STREAMS = {
     jobs.stream_claim_ingest: jobs_sql.INGESTED_CLAIMS,
@@ -129,6 +129,33 @@ def test_a_job_refuses_to_resume_with_another_anchor_or_table(spark, empty_dir,
         jobs.stream_adherence_label(spark, odd_dir, str(tmp_path))
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (jobs.stream_adherence_label, "patients"),
+        (jobs.stream_risk_scores, "patients"),
+        (jobs.stream_refill_changes, "refills"),
+    ],
+    ids=["adherence_label", "risk_scores", "refill_changes"],
+)
+def test_a_job_refuses_to_resume_once_the_table_that_it_started_from_has_changed(
+    spark, tmp_path, job, table
+):
+    inputs, output = write_inputs(tmp_path / "in"), str(tmp_path / "out")
+    job(spark, inputs, output)
+    row = ("P2", 50, 0, 0) if table == "patients" else fill("1", STUDY_END)
+    pq.write_table(arrow_table(table, [row]), f"{inputs}/{table}.parquet")
+    with pytest.raises(ValueError, match=f"The {table} table has changed"):
+        job(spark, inputs, output)
+
+
+def test_streams_take_other_windows(spark, tmp_path):
+    fills = [fill("1", date(2023, 12, 1), 20), fill("2", date(2023, 8, 1))]
+    inputs, windows = write_inputs(tmp_path, patients=[("P1", 50, 0, 0)], refills=fills), Windows(40, 20, 50)
+    assert tuples(jobs.stream_adherence_label(spark, inputs, windows=windows)) == [("P1", 0.5, 0.5, 0)]
+    assert tuples(jobs.stream_refill_changes(spark, inputs, windows=windows)) == [("P1", 1, 20, 0.5)]
+
+
 def test_a_running_job_takes_new_files_and_ignores_copies(spark, tmp_path):
     feed, monday = Deliveries(spark, tmp_path, "refills"), date(2023, 5, 1)
     job = WeeklyFills(spark, str(tmp_path / "job"), STUDY_START, STUDY_END)

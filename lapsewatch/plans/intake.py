@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.operators import claims, history
+from lapsewatch.operators import claims, history, linkage
 from lapsewatch.operators.csv_lines import ACCEPTED, parse_refill_lines
 from lapsewatch.operators.profile import column_profile
 from lapsewatch.operators.skew import Skew
@@ -109,6 +109,33 @@ def consolidate_fill_history(
         return write_table(kept, child(folder, "fill_history", "refills.parquet"))
 
 
+def link_duplicate_fills(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    first_day: date = STUDY_START,
+    last_day: date = STUDY_END,
+    max_days_apart: int = linkage.MAX_DAYS_APART,
+) -> DataFrame:
+    """Link the fills that two sources reported under different ids, and count each of them once.
+
+    The consolidated history is published first. Two of its fills are linked if each is the other's
+    only best candidate in that source. Fills with several equally good candidates are written to
+    `review/ambiguous_fills`. The history without the duplicates, with its gaps worked out anew, is
+    the table `refills` of the folder `linked_history`.
+    """
+    folder = output_folder(spark, output_dir, "link_duplicate_fills")
+    fills = consolidate_fill_history(spark, input_dir, folder, first_day, last_day)
+    with cached(linkage.best_candidates(fills, max_days_apart)) as best:
+        ambiguous = best.where(F.col("n_tied") > 1).drop("other_id")
+        write_table(ambiguous, child(folder, "review", "ambiguous_fills"))
+        links = write_table(linkage.mutual_links(best), child(folder, "duplicate_links"))
+    duplicates = links.select(F.col("duplicate_id").alias("refill_id"))
+    with cached(fills.join(duplicates, "refill_id", "left_anti")) as once:
+        write_table(history.with_true_sequence(once), child(folder, "linked_history", "refills.parquet"))
+    return links
+
+
 def claim_arrival_lag(
     spark: SparkSession, input_dir: str, first_day: date = STUDY_START, last_day: date = STUDY_END
 ) -> DataFrame:

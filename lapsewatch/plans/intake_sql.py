@@ -106,3 +106,27 @@ FROM (SELECT DISTINCT *, received_at::DATE - fill_date AS days FROM claims)
 WHERE fill_date {IN_PERIOD}
 GROUP BY fill_month
 """
+
+DUPLICATE_LINKS = f"""
+WITH history AS MATERIALIZED ({FILL_HISTORY}), candidates AS (
+    SELECT a.refill_id AS id, b.refill_id AS other_id, patient_id, a.source, b.source AS other_source,
+           list_count(
+               list_filter([a.rx_id = b.rx_id, a.drug_class = b.drug_class, a.days_supply = b.days_supply],
+                           lambda agrees: agrees)
+           )::INT AS n_agree,
+           abs(a.fill_date - b.fill_date)::INT AS days_apart
+    FROM history a JOIN history b USING (patient_id)
+    WHERE a.source <> b.source AND abs(a.fill_date - b.fill_date) <= 3
+), best AS (
+    FROM (
+        FROM candidates
+        WHERE n_agree >= 2
+        QUALIFY rank() OVER (PARTITION BY id, other_source ORDER BY n_agree DESC, days_apart) = 1
+    )
+    QUALIFY count(*) OVER (PARTITION BY id, other_source) = 1
+)
+SELECT a.id AS original_id, b.id AS duplicate_id, a.patient_id, a.source AS original_source,
+       b.source AS duplicate_source, a.n_agree, a.days_apart
+FROM best a JOIN best b ON a.id = b.other_id AND a.other_id = b.id
+WHERE a.source = 'stored' OR b.source = 'claim'
+"""

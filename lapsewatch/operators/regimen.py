@@ -19,11 +19,19 @@ def regimen_counts(entries: DataFrame, keys: Sequence[str] = PATIENT) -> DataFra
     """From `regimen_entries`, the exact numbers of distinct prescriptions and classes per key.
 
     They are kept apart from a patient's other aggregates, whose wide buffers Spark would otherwise
-    carry along with every distinct value. No set of values is ever gathered in one task.
+    carry along with every distinct value. No set of values is ever gathered in one task. Unlike two
+    `count_distinct`, a generator keeps the partitioning, so bucketed fills are not shuffled.
     """
-    return entries.groupBy(*keys).agg(
-        F.count_distinct("rx_id").alias("num_prescriptions"),
-        F.count_distinct("drug_class").alias("num_drug_classes"),
+    values = stacked({"is_rx": name == "rx_id", "value": F.col(name)} for name in ("rx_id", "drug_class"))
+    is_rx, value = F.col("is_rx"), F.col("value")
+    return (
+        entries.select(*keys, values)
+        .distinct()
+        .groupBy(*keys)
+        .agg(
+            F.count(F.when(is_rx, value)).alias("num_prescriptions"),
+            F.count(F.when(~is_rx, value)).alias("num_drug_classes"),
+        )
     )
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from lapsewatch.functions.days import days_before
 from lapsewatch.models import inputs
 from lapsewatch.operators import features
 from lapsewatch.operators.adherence import clipped_label
+from lapsewatch.sources.buckets import PatientBuckets
 from lapsewatch.sources.files import child
 from lapsewatch.sources.tables import read_tables, register_tables, replace_partitions, write_table
 from lapsewatch.sources.workspace import checkpointed, output_folder
-from lapsewatch.study import STANDARD_WINDOWS, STUDY_END
+from lapsewatch.study import STANDARD_WINDOWS, STUDY_END, Windows
 
 WAREHOUSE_VIEW = "warehouse_features"
 
@@ -24,6 +26,25 @@ def cohort_features(spark: SparkSession, input_dir: str, as_of: date = STUDY_END
     return features.feature_table(*read_tables(spark, input_dir, "patients", "refills"), as_of)
 
 
+def bucketed_feature_table(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date = STUDY_END,
+    windows: Windows = STANDARD_WINDOWS,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Compute the main feature table from bucketed tables, so that later builds shuffle no fills.
+
+    The first run stores patients and fills in `patient_buckets`. Runs for other anchors or windows
+    reuse them for as long as the input files stay the same.
+    """
+    folder = output_folder(spark, output_dir, "bucketed_feature_table")
+    tables = PatientBuckets(spark, child(folder, "patient_buckets"))
+    tables.refresh(input_dir, buckets)
+    return tables.per_patient(partial(features.feature_table, as_of=as_of, windows=windows))
+
+
 def publish_warehouse_features(
     spark: SparkSession,
     run_date: date | None = None,

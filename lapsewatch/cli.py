@@ -9,7 +9,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from lapsewatch.operators.patterns import Mining
 from lapsewatch.plans import (
+    behaviour,
+    care,
     deployment,
     features,
     intake,
@@ -25,7 +28,7 @@ from lapsewatch.plans import (
 from lapsewatch.plans.stages import StageFailed
 from lapsewatch.session import get_session
 from lapsewatch.streaming import jobs as streams
-from lapsewatch.study import ModelSettings
+from lapsewatch.study import ModelSettings, Windows
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +42,8 @@ _JOB_MODULES = (
     features,
     therapy,
     population,
+    care,
+    behaviour,
     risk,
     monitoring,
     streams,
@@ -49,12 +54,17 @@ def _date(text: str) -> date:
     return date.today() if text == "today" else date.fromisoformat(text)
 
 
-def _settings(text: str) -> ModelSettings:
-    kinds = {field.name: field.type for field in fields(ModelSettings)}
-    given = dict(pair.split("=") for pair in text.split(","))
-    if unknown := given.keys() - kinds.keys():
-        raise argparse.ArgumentTypeError(f"{sorted(unknown)} are not among {list(kinds)}")
-    return ModelSettings(**{name: kinds[name](value) for name, value in given.items()})
+def _fields_of(kind: type, example: str) -> dict:
+    """The parsing of an option that sets some fields of a dataclass, as `name=value,name=value`."""
+    types = {field.name: field.type for field in fields(kind)}
+
+    def settings(text: str) -> object:
+        given = dict(pair.split("=") for pair in text.split(","))
+        if unknown := given.keys() - types.keys():
+            raise argparse.ArgumentTypeError(f"{sorted(unknown)} are not among {list(types)}")
+        return kind(**{name: types[name](value) for name, value in given.items()})
+
+    return {"type": settings, "help": f"such as {example}"}
 
 
 _DATE = {"type": _date, "metavar": "DATE"}
@@ -70,12 +80,22 @@ _OPTIONS = {
     "months": ("--months", {**_DATE, "nargs": "+", "help": "a day of each month to rewrite"}),
     "seed": ("--seed", {"type": int, "help": "seed of splits, samples and fits"}),
     "share": ("--share", {"type": float, "help": "share of all fills from which an id is heavy"}),
-    "settings": ("--settings", {"type": _settings, "help": "such as feature_days=365,depth=4"}),
+    "settings": ("--settings", _fields_of(ModelSettings, "feature_days=365,depth=4")),
+    "windows": ("--windows", _fields_of(Windows, "feature_days=365,label_days=60")),
+    "mining": ("--mining", _fields_of(Mining, "max_gap_days=60,min_share=0.05")),
     "window_days": ("--window-days", {"type": int, "nargs": "+", "help": "look-backs to try"}),
     "loss_weights": ("--loss-weights", {"type": float, "nargs": "+", "help": "values of C to try"}),
     "depths": ("--depths", {"type": int, "nargs": "+", "help": "forest depths to try"}),
     "cost_ratio": ("--cost-ratio", {"type": float, "help": "outreaches that a missed lapse costs"}),
     "threshold": ("--threshold", {"type": float, "help": "risk above which a patient is flagged"}),
+    "budget_share": ("--budget-share", {"type": float, "help": "share of scores to follow up"}),
+    "recall_floor": ("--recall-floor", {"type": float, "help": "least recall of any age band"}),
+    "penalty": ("--penalty", {"type": float, "help": "squared error that a segment must save"}),
+    "iterations": ("--iterations", {"type": int, "help": "passes that fit the model"}),
+    "max_days_apart": ("--max-days-apart", {"type": int, "help": "between reports of one fill"}),
+    "buckets": ("--buckets", {"type": int, "help": "buckets of the stored tables"}),
+    "overdue_days": ("--overdue-days", {"type": int, "help": "days past due that raise an alert"}),
+    "max_lag_days": ("--max-lag-days", {"type": int, "help": "days that a claim may come late"}),
     "batches": ("--batches", {"type": int, "help": "batches in which to work off the backlog"}),
     "state_partitions": ("--state-partitions", {"type": int, "help": "fixed by the first run"}),
 }

@@ -1,4 +1,7 @@
-"""The adherence measures of each patient, one report at a time."""
+"""The adherence measures of each patient, one report at a time.
+
+The 180 days, the 90 days and the 80% that they name are the defaults of `windows`.
+"""
 
 from datetime import date
 
@@ -8,44 +11,80 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.days import days_before
 from lapsewatch.operators import adherence, coverage, gaps, regimen
 from lapsewatch.sources.tables import read_table, read_tables
-from lapsewatch.study import STANDARD_WINDOWS, STUDY_END
+from lapsewatch.study import STANDARD_WINDOWS, STUDY_END, Windows
 
 
-def pdc_clipped(spark: SparkSession, input_dir: str, as_of: date = STUDY_END) -> DataFrame:
+def pdc_clipped(
+    spark: SparkSession,
+    input_dir: str,
+    as_of: date = STUDY_END,
+    windows: Windows = STANDARD_WINDOWS,
+) -> DataFrame:
     """Give each patient's proportion of days covered in the 180 days before the anchor."""
-    return adherence.clipped_pdc(read_table(spark, input_dir, "refills"), as_of)
+    return adherence.clipped_pdc(read_table(spark, input_dir, "refills"), as_of, windows)
 
 
-def mpr_clipped(spark: SparkSession, input_dir: str, as_of: date = STUDY_END) -> DataFrame:
+def mpr_clipped(
+    spark: SparkSession,
+    input_dir: str,
+    as_of: date = STUDY_END,
+    windows: Windows = STANDARD_WINDOWS,
+) -> DataFrame:
     """Give each patient's possession ratio: the supply picked up in the window, capped at 1."""
-    return adherence.clipped_mpr(read_table(spark, input_dir, "refills"), as_of)
+    return adherence.clipped_mpr(read_table(spark, input_dir, "refills"), as_of, windows)
 
 
-def label_clipped(spark: SparkSession, input_dir: str, as_of: date = STUDY_END) -> DataFrame:
+def label_clipped(
+    spark: SparkSession,
+    input_dir: str,
+    as_of: date = STUDY_END,
+    windows: Windows = STANDARD_WINDOWS,
+) -> DataFrame:
     """Flag every patient who had medication for less than 80% of the last 90 days."""
     patients, fills = read_tables(spark, input_dir, "patients", "refills")
-    return adherence.clipped_label(patients.select("patient_id"), fills, as_of)
+    return adherence.clipped_label(patients.select("patient_id"), fills, as_of, windows)
 
 
-def pdc_dispensed(spark: SparkSession, input_dir: str, as_of: date = STUDY_END) -> DataFrame:
+def pdc_dispensed(
+    spark: SparkSession,
+    input_dir: str,
+    as_of: date = STUDY_END,
+    windows: Windows = STANDARD_WINDOWS,
+) -> DataFrame:
     """Give the warehouse PDC: distinct days supplied since the window opened, future ones too."""
-    return adherence.dispensed_pdc(read_table(spark, input_dir, "refills"), as_of)
+    return adherence.dispensed_pdc(read_table(spark, input_dir, "refills"), as_of, windows)
 
 
-def mpr_dispensed(spark: SparkSession, input_dir: str, as_of: date = STUDY_END) -> DataFrame:
+def mpr_dispensed(
+    spark: SparkSession,
+    input_dir: str,
+    as_of: date = STUDY_END,
+    windows: Windows = STANDARD_WINDOWS,
+) -> DataFrame:
     """Give the warehouse MPR: all supply dispensed since the window opened, capped at 1."""
-    return adherence.dispensed_mpr(read_table(spark, input_dir, "refills"), as_of)
+    return adherence.dispensed_mpr(read_table(spark, input_dir, "refills"), as_of, windows)
 
 
-def label_dispensed(spark: SparkSession, input_dir: str, as_of: date = STUDY_END) -> DataFrame:
+def label_dispensed(
+    spark: SparkSession,
+    input_dir: str,
+    as_of: date = STUDY_END,
+    windows: Windows = STANDARD_WINDOWS,
+) -> DataFrame:
     """Flag every patient whose fills since 90 days ago supply fewer than 80% of 90 days."""
-    return adherence.dispensed_label(*read_tables(spark, input_dir, "patients", "refills"), as_of)
+    patients, fills = read_tables(spark, input_dir, "patients", "refills")
+    return adherence.dispensed_label(patients, fills, as_of, windows)
 
 
-def label_disagreement(spark: SparkSession, input_dir: str, as_of: date = STUDY_END) -> DataFrame:
+def label_disagreement(
+    spark: SparkSession,
+    input_dir: str,
+    as_of: date = STUDY_END,
+    windows: Windows = STANDARD_WINDOWS,
+) -> DataFrame:
     """List the patients whose main and warehouse labels differ, and the days that cause it."""
     patients, fills = read_tables(spark, input_dir, "patients", "refills")
-    return adherence.disagreeing_labels(patients, fills, as_of)
+    return adherence.disagreeing_labels(patients, fills, as_of, windows)
 
 
 def gap_trend(spark: SparkSession, input_dir: str, as_of: date = STUDY_END) -> DataFrame:
@@ -63,9 +102,14 @@ def regimen_complexity(spark: SparkSession, input_dir: str) -> DataFrame:
     return regimen.regimen_profile(read_table(spark, input_dir, "refills"))
 
 
-def coverage_days(spark: SparkSession, input_dir: str, as_of: date = STUDY_END) -> DataFrame:
+def coverage_days(
+    spark: SparkSession,
+    input_dir: str,
+    as_of: date = STUDY_END,
+    windows: Windows = STANDARD_WINDOWS,
+) -> DataFrame:
     """Expand the fills since 180 days ago into a patient-day calendar of medication on hand."""
-    recent = F.col("fill_date") >= days_before(as_of, STANDARD_WINDOWS.feature_days)
+    recent = F.col("fill_date") >= days_before(as_of, windows.feature_days)
     return coverage.calendar(read_table(spark, input_dir, "refills").where(recent))
 
 
@@ -74,7 +118,12 @@ def coverage_episodes(spark: SparkSession, input_dir: str) -> DataFrame:
     return coverage.episodes(read_table(spark, input_dir, "refills"))
 
 
-def clipped_intervals(spark: SparkSession, input_dir: str, as_of: date = STUDY_END) -> DataFrame:
+def clipped_intervals(
+    spark: SparkSession,
+    input_dir: str,
+    as_of: date = STUDY_END,
+    windows: Windows = STANDARD_WINDOWS,
+) -> DataFrame:
     """Trace a PDC to its fills: the part of each fill's supply inside the 180-day window."""
-    window = coverage.window_before(as_of, STANDARD_WINDOWS.feature_days)
+    window = coverage.window_before(as_of, windows.feature_days)
     return coverage.clipped_supply(read_table(spark, input_dir, "refills"), window).distinct()

@@ -1,5 +1,6 @@
 """The command line."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from lapsewatch.cli import build_parser, jobs, main
 from lapsewatch.plans import features_sql
 from lapsewatch.sources.csv_folders import write_csv
 from lapsewatch.sources.tables import read_table
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, write_inputs
 
 
 def test_every_job_is_in_the_help_and_in_the_readme():
@@ -39,3 +40,11 @@ def test_a_report_needs_its_input_folder(capsys):
     with pytest.raises(SystemExit):
         main(["label_clipped"])
     assert "--input" in capsys.readouterr().err
+
+
+def test_a_measure_takes_its_window_from_the_command_line(spark, tmp_path):
+    fill = ("1", "RX1", "P1", "statin", date(2023, 3, 1), 73, 0, 0, 0)
+    options = ["--input", write_inputs(tmp_path, refills=[fill]), "--windows", "feature_days=365"]
+    for job in ("pdc_clipped", "mpr_clipped"):
+        assert main([job, *options, "--save", str(tmp_path / job)]) == 0
+        assert spark.read.parquet(str(tmp_path / job)).collect() == [("P1", 73, 0.2)]

@@ -3,6 +3,8 @@
 import pytest
 
 from lapsewatch.plans import (
+    care,
+    care_sql,
     features,
     features_sql,
     intake,
@@ -33,6 +35,7 @@ STATEMENTS = {
     intake.enrich_claims: intake_sql.ENRICHED_CLAIMS,
     intake.claims_to_refills: intake_sql.REFILLS_FROM_CLAIMS,
     intake.consolidate_fill_history: intake_sql.FILL_HISTORY,
+    intake.link_duplicate_fills: intake_sql.DUPLICATE_LINKS,
     intake.claim_arrival_lag: intake_sql.CLAIM_ARRIVAL_LAG,
     quality.refill_validation_report: quality_sql.VALIDATION_COUNTS,
     quality.clean_refills: quality_sql.CLEAN_REFILLS,
@@ -55,6 +58,7 @@ STATEMENTS = {
     measures.coverage_episodes: measures_sql.COVERAGE_EPISODES,
     measures.clipped_intervals: measures_sql.CLIPPED_INTERVALS,
     features.closing_warehouse_features: features_sql.WAREHOUSE_FEATURES,
+    features.bucketed_feature_table: features_sql.FEATURE_TABLE,
     features.leak_free_features: features_sql.LEAK_FREE_FEATURES,
     features.training_snapshots: features_sql.TRAINING_SNAPSHOTS,
     features.missing_value_audit: features_sql.MISSING_INPUTS,
@@ -96,11 +100,14 @@ STATEMENTS = {
     population.rolling_pdc: population_sql.ROLLING_PDC,
     population.label_sensitivity: population_sql.LABEL_SENSITIVITY,
     population.adherence_projection: population_sql.ADHERENCE_PROJECTION,
+    care.stay_adjusted_adherence: care_sql.HOME_ADHERENCE,
+    care.admissions_after_gaps: care_sql.ADMISSION_RATES,
     streams.stream_claim_ingest: streams_sql.INGESTED_CLAIMS,
     streams.stream_refill_changes: streams_sql.POSSESSION_AFTER_CHANGES,
     streams.stream_weekly_fills: streams_sql.WEEKLY_FILLS,
     streams.stream_adherence_label: streams_sql.ADHERENCE_LABELS,
     streams.stream_lapse_alerts: streams_sql.LAPSE_ALERTS,
+    streams.stream_overdue_alerts: streams_sql.OVERDUE_ALERTS,
     streams.stream_risk_scores: streams_sql.LIVE_RISK_SCORES,
     streams.stream_score_monitor: streams_sql.SCORE_MONITOR,
 }

@@ -96,6 +96,19 @@ def test_72_of_90_days_is_adherent_and_71_is_not(patients, fills):
     assert_rows(label_balance(labels), [(0, 3, 1 / 3, 1.5, 1 / 3), (1, 6, 2 / 3, 0.75, 1 / 3)])
 
 
+def test_the_dispensed_label_counts_all_supply_of_the_last_90_days_fills(patients, fills):
+    expected = [
+        *((patient, 0, 0.0, 1) for patient in "ADE"),
+        ("B", 72, 0.8, 0),
+        ("C", 90, 1.0, 0),
+        ("F", 180, 2.0, 0),
+        ("G", 30, 0.3333, 1),
+        ("H", 60, 0.6667, 1),
+        ("I", 30, 0.3333, 1),
+    ]
+    assert_rows(adherence.dispensed_label(patients, fills, STUDY_END), expected)
+
+
 def test_the_two_labels_disagree_over_carried_in_and_future_days(patients, fills):
     assert_rows(
         adherence.disagreeing_labels(patients, fills, STUDY_END),
@@ -201,6 +214,12 @@ def test_threshold_metrics_follow_from_the_confusion_cells(scores, cells, expect
     assert tuples(metrics.headline_metrics(threshold_counts(log)))[0][4:] == expected
 
 
+def test_the_sweep_flags_from_each_distinct_score_up(scores):
+    swept = curves.sweep(threshold_counts(scores((0.9, 1), (0.5, 0), (0.5, 1), (0.5, 0), (0.2, 0))))
+    expected = [(1, 0.9, 1, 0, 1, 3, 1.0, 0.5), (2, 0.5, 2, 2, 0, 1, 0.5, 1.0), (3, 0.2, 2, 3, 0, 0, 0.4, 1.0)]
+    assert_rows(swept.drop("model_name"), expected)
+
+
 def test_the_auc_of_trillions_of_scores_does_not_overflow(scores):
     counts = threshold_counts(scores((0.9, 1), (0.8, 0), (0.7, 1), (0.1, 0)))
     scaled = {name: F.col(name) * 10**12 for name in ("positives", "negatives", "tp", "fp")}

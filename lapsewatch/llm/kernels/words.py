@@ -1,5 +1,6 @@
 """Finding and hashing the words of a batch of texts, on their UTF-8 bytes."""
 
+import os
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -26,6 +27,11 @@ _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD = 64
 
 
+def hash_key() -> int:
+    """A fresh key for `Words.hashes`. Nobody can write texts that collide under a key yet to be drawn."""
+    return int.from_bytes(os.urandom(8))
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, as byte ranges of `content`, which holds the texts end to end."""
@@ -71,11 +77,12 @@ class Words:
             long_enough = np.flatnonzero(lengths >= size)
             yield long_enough, heads[long_enough] & _FIRST_BYTES[size]
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
+    def hashes(self, key: int = 0) -> np.ndarray:
+        """A 64-bit hash of each word. Which words collide depends on the `key`."""
         lengths, eight_bytes_at = self.ends - self.starts, self._eight_bytes_at()
         first = eight_bytes_at[self.starts] & _FIRST_BYTES.take(lengths, mode="clip")
-        hashes = arrays.mixed(first + lengths.view(np.uint64) * arrays.GAMMA)
+        by_length = arrays.mixed(np.arange(_LONG_WORD + 1, dtype=np.uint64) * arrays.GAMMA + key)
+        hashes = arrays.mixed(first + by_length.take(lengths, mode="clip"))
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONG_WORD, 8):
             more = eight_bytes_at[self.starts[longer] + done]
@@ -84,7 +91,7 @@ class Words:
             longer = longer[lengths[longer] > done + 8]
         for word in longer:
             start = self.starts[word]
-            hashes[word] = xxhash.xxh3_64_intdigest(self.content[start : start + lengths[word]])
+            hashes[word] = xxhash.xxh3_64_intdigest(self.content[start : start + lengths[word]], key)
         return hashes
 
     def window_starts(self, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +131,7 @@ class SequenceHashes:
     """Hashes of any runs of consecutive words in constant time, from polynomial prefix sums."""
 
     def __init__(self, word_hashes: np.ndarray, seed: int = 0) -> None:
-        base = int(arrays.mixed(np.array([seed + 1], np.uint64))[0]) & ~7 | 5
+        base = int(arrays.mixed(np.array([seed], np.uint64) + arrays.GAMMA)[0]) & ~7 | 5
         size = len(word_hashes) + 1
         self._inverse_powers = np.full(size, pow(base, -1, 1 << 64), np.uint64).cumprod()
         self._sums = np.zeros(size, np.uint64)

@@ -9,7 +9,8 @@
 The three passes share one shuffle of the texts.
 
 A fingerprint has 64 bits and meets only the million or so in its bucket, which an independent hash
-chooses. So about one window in 10^13 is mistaken for another, whatever the size of the corpus.
+chooses. So about one window in 10^13 is mistaken for another, whatever the size of the corpus. Both
+hashes have keys of their own, drawn anew for each run, so that holds for crafted texts too.
 """
 
 import numpy as np
@@ -20,7 +21,7 @@ from lapsewatch.llm import blocks
 from lapsewatch.llm.corpus import Columns
 from lapsewatch.llm.kernels import arrays
 from lapsewatch.llm.kernels.recompression import anchors
-from lapsewatch.llm.kernels.words import SequenceHashes, Words
+from lapsewatch.llm.kernels.words import SequenceHashes, Words, hash_key
 
 _RESULT = """
     doc_id long, n_words long, n_removed long,
@@ -29,11 +30,11 @@ _RESULT = """
 
 
 def _anchor_counts(
-    block: int, words: Words, width: int, rounds: int, routes: blocks.Routes
+    block: int, words: Words, width: int, rounds: int, routes: blocks.Routes, key: int
 ) -> Columns:
     """A block's messages about its anchors, noting which anchor each stretch of windows has."""
     windows, _ = words.window_starts(width)
-    hashes = words.hashes()
+    hashes = words.hashes(key)
     names = anchors(hashes, width, rounds)[windows]
     # Neighbouring windows with one anchor count as one occurrence, unless two of them may be
     # equal. That takes periodic text, in which a window's ends both recur soon after.
@@ -59,13 +60,13 @@ def _suspects(replies: pa.Table) -> np.ndarray:
 
 
 def _fingerprinted(
-    words: Words, suspects: np.ndarray, width: int, routes: blocks.Routes
+    words: Words, suspects: np.ndarray, width: int, routes: blocks.Routes, keys: tuple[int, int]
 ) -> tuple[np.ndarray, np.ndarray, blocks.DistinctKeys]:
     """The first word and the row of each suspect window, and their distinct fingerprints."""
     windows, bounds = words.window_starts(width)
     suspect = np.unpackbits(suspects, count=len(windows)).view(bool)
-    windows, hashes = windows[suspect], words.hashes()
-    homes, prints = (SequenceHashes(hashes, seed).of(windows, windows + width) for seed in (0, 1))
+    windows = windows[suspect]
+    homes, prints = (SequenceHashes(words.hashes(key), key).of(windows, windows + width) for key in keys)
     return windows, arrays.owners(bounds)[suspect], routes.distinct(homes, prints)
 
 
@@ -80,24 +81,27 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, rounds: int = 4)
 
     A null or blank text has no words and comes back empty; one shorter than a window loses nothing.
     Repeated rows are one document, and each gets its result. Rows without an id are left out.
+
+    A long text is taken whole, in about thirty times its size of memory. An empty table gives no
+    rows, and other columns are not read, whatever their names.
     """
     if width < 1:
         raise ValueError("A window needs at least one word")
     corpus = blocks.TextBlocks(docs)
-    routes = corpus.routes
+    routes, hash_keys = corpus.routes, (hash_key(), hash_key())
 
     def count_anchors(block: int, rows: pa.Table) -> Columns:
-        return _anchor_counts(block, Words.of(rows["text"]), width, rounds, routes)
+        return _anchor_counts(block, Words.of(rows["text"]), width, rounds, routes, hash_keys[0])
 
     def claim_windows(block: int, rows: pa.Table, replies: pa.Table) -> Columns:
         suspects = _suspects(replies)
-        _, owner, keys = _fingerprinted(Words.of(rows["text"]), suspects, width, routes)
+        _, owner, keys = _fingerprinted(Words.of(rows["text"]), suspects, width, routes, hash_keys)
         first_ids = keys.combined(rows["doc_id"].to_numpy()[owner], np.minimum)
         return routes.messages(block, keys, first_ids, suspects.tobytes())
 
     def remove_repeats(_: int, rows: pa.Table, replies: pa.Table) -> Columns:
         words, suspects = Words.of(rows["text"]), blocks.noted(replies, np.uint8)
-        windows, owner, keys = _fingerprinted(words, suspects, width, routes)
+        windows, owner, keys = _fingerprinted(words, suspects, width, routes, hash_keys)
         ids = rows["doc_id"].to_numpy()
         in_earlier_text = keys.spread(blocks.answers(replies, np.int64)) < ids[owner]
         places = np.searchsorted(ids, ids)[owner] << 32 | windows - words.bounds[owner]

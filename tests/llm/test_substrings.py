@@ -89,6 +89,12 @@ def test_a_repeated_row_is_not_a_later_copy_of_itself(spark):
     assert sorted(found.select("doc_id", "text").collect()) == expected
 
 
+def test_words_crafted_to_collide_under_a_fixed_hash_are_not_repeats(spark):
+    start = " ".join(f"w{number}" for number in range(19))
+    docs = documents(spark, [f"{start} jntxbqdvOOOOOOOO", f"{start} ehboztnz,q;2O6dj"])
+    assert [row.n_removed for row in remove_repeated_passages(docs, 20).collect()] == [0, 0]
+
+
 def test_the_three_passes_share_one_scan_and_shuffle_of_the_texts(spark, tiny_dir):
     result = queries.repeated_passages(spark, tiny_dir)
     result.collect()

@@ -66,10 +66,10 @@ def _best_condition(
 
 
 def _grown(
-    statistics: Statistics, target: np.ndarray, rows: np.ndarray, max_conditions: int
+    statistics: Statistics, target: np.ndarray, rows: np.ndarray, max_conditions: int | None
 ) -> list[Condition]:
     conditions = []
-    while len(conditions) < max_conditions and 0 < target[rows].sum() < len(rows):
+    while len(conditions) != max_conditions and 0 < target[rows].sum() < len(rows):
         condition = _best_condition(statistics, target, rows)
         if condition is None:
             break
@@ -95,8 +95,8 @@ def _pruned(
 def learn_rules(
     statistics: Statistics,
     target: np.ndarray,
-    max_rules: int = 16,
-    max_conditions: int = 4,
+    max_rules: int | None = None,
+    max_conditions: int | None = None,
     min_support: int = 3,
     min_precision: float = 0.8,
     seed: int = 0,
@@ -105,11 +105,11 @@ def learn_rules(
 
     Each rule is grown on two thirds of the rows that are still unmarked and pruned on the other
     third. Learning stops when three splits in a row give a rule that is too rare or too imprecise,
-    or that errs on half of the pruning rows that it marks.
+    or that the pruning rows do not bear out. There is no other limit unless one is given.
     """
     random = np.random.default_rng(seed)
     rules, remaining, failures = [], np.arange(len(target)), 0
-    while len(rules) < max_rules and failures < 3 and target[remaining].sum() >= min_support:
+    while len(rules) != max_rules and failures < 3 and target[remaining].sum() >= min_support:
         held_out = random.random(len(remaining)) < 1 / 3
         conditions = _grown(statistics, target, remaining[~held_out], max_conditions)
         conditions = _pruned(conditions, statistics, target, remaining[held_out])
@@ -117,7 +117,7 @@ def learn_rules(
         unseen = target[_covered(conditions, statistics, remaining[held_out])]
         n_right = int(target[marked].sum())
         is_sound = n_right >= max(min_support, min_precision * len(marked))
-        if conditions and is_sound and not (len(unseen) and unseen.mean() <= 0.5):
+        if conditions and is_sound and 2 * unseen.sum() > len(unseen):
             rules.append(Rule(tuple(conditions), n_right, len(marked) - n_right))
             remaining, failures = np.setdiff1d(remaining, marked), 0
         else:

@@ -30,8 +30,9 @@ UNDETERMINED = "und"
 LANGUAGE_PROFILE_SIZE = 2_000
 DOCUMENT_PROFILE_SIZE = 400
 
-# Profiles go to every executor, so labels with more values than this are refused as a mistake.
-MAX_LANGUAGES = 2_000
+# Profiles go to every executor, so their size is checked. An n-gram of a language takes this much.
+MAX_PROFILE_BYTES = 128 << 20
+_ENTRY_BYTES = 24
 
 _SPACE = np.uint8(ord(" "))
 _LETTER_OR_SPACE = np.where(LETTERS, np.arange(256, dtype=np.uint8), _SPACE)
@@ -129,11 +130,14 @@ def _most_frequent(totals: DataFrame, size: int) -> DataFrame:
     return contenders.select("standing.gram", "lang", place).where(F.col("place") <= size)
 
 
-def fit_profiles(docs: DataFrame, size: int = LANGUAGE_PROFILE_SIZE) -> LanguageProfiles:
+def fit_profiles(
+    docs: DataFrame, size: int = LANGUAGE_PROFILE_SIZE, max_bytes: int = MAX_PROFILE_BYTES
+) -> LanguageProfiles:
     """Rank the `size` most frequent n-grams of each `lang`, counted over all of its whole texts.
 
     Rows with a null language or without letters add nothing. Ties are ranked in byte order. Counts
     are summed in each task first, so a language that holds most rows shuffles no more than another.
+    There may be any number of languages, but profiles of over `max_bytes` in all raise an error.
     """
     share_package(docs.sparkSession)
 
@@ -146,10 +150,10 @@ def fit_profiles(docs: DataFrame, size: int = LANGUAGE_PROFILE_SIZE) -> Language
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), clean_text()).dropna()
     counted = labelled.mapInArrow(count, "lang string, gram long, n long")
     totals = stored(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "n-gram-counts")
-    entries = _most_frequent(totals, size).limit(MAX_LANGUAGES * size + 1).toArrow().sort_by("gram")
+    entries = _most_frequent(totals, size).limit(max_bytes // _ENTRY_BYTES + 1).toArrow().sort_by("gram")
+    if len(entries) * _ENTRY_BYTES > max_bytes:
+        raise ValueError(f"The profiles take over {max_bytes} bytes; lower size or raise max_bytes")
     languages = sorted(pc.unique(entries["lang"]).to_pylist())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"The lang column has more than {MAX_LANGUAGES} values")
 
     grams = entries["gram"].to_numpy()
     starts = arrays.run_starts(grams)
@@ -166,6 +170,9 @@ def identify_languages(
     The distance is scaled to run from 0 to 1, and equally near languages are taken in alphabetical
     order. A text that is null or has no letter gets `und` and 0, as all do if no language was
     learned. Every row gets a result, also a repeated one or one without an id.
+
+    A long text is taken whole, in about thirty times its size of memory. An empty table gives no
+    rows, and other columns are not read, whatever their names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 

@@ -2,7 +2,7 @@
 
 import operator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lapsewatch.llm.corpus import Columns, labelled_sample, per_document, stored
 from lapsewatch.llm.kernels import arrays
 from lapsewatch.llm.kernels.covering import Rule, learn_rules
-from lapsewatch.llm.kernels.words import IS_UPPER, NOT_SPACE, SequenceHashes, Words
+from lapsewatch.llm.kernels.words import IS_UPPER, NOT_SPACE, SequenceHashes, Words, hash_key
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -34,8 +34,8 @@ _CHARACTERS = {
 COUNTS = ["n_words", *_CHARACTERS, "n_lines", "n_dup_lines", "n_repeat_words"]
 
 
-def text_counts(texts: pa.Array) -> Columns:
-    """The `COUNTS` of a batch of texts."""
+def text_counts(texts: pa.Array, key: int = 0) -> Columns:
+    """The `COUNTS` of a batch of texts. Windows are compared by their hashes under `key`."""
     words = Words.of(texts)
     content, edges = words.content.tobytes(), words.text_bounds.tolist()
     byte_counts = np.zeros((len(texts), 256), np.int64)
@@ -46,7 +46,7 @@ def text_counts(texts: pa.Array) -> Columns:
         n_lines[row], n_distinct_lines[row] = len(lines), len(set(lines))
 
     windows, bounds = words.window_starts(REPEAT_WINDOW)
-    hashes = SequenceHashes(words.hashes()).of(windows, windows + REPEAT_WINDOW)
+    hashes = SequenceHashes(words.hashes(key)).of(windows, windows + REPEAT_WINDOW)
     names = pa.array(hashes + arrays.owners(bounds).view(np.uint64)).dictionary_encode()
     names = names.indices.to_numpy()
     repeats = windows[np.bincount(names)[names] > 1]
@@ -66,7 +66,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     Words are split at ASCII white space, and only lines with a word count. `n_dup_lines` are those
     equal to an earlier line, and `n_repeat_words` lie in a three-word window that occurs twice.
     """
-    return per_document(docs, text_counts, ", ".join(f"{name} long" for name in COUNTS))
+    counts = partial(text_counts, key=hash_key())
+    return per_document(docs, counts, ", ".join(f"{name} long" for name in COUNTS))
 
 
 def _shares() -> dict[str, Column]:
@@ -104,11 +105,12 @@ class DecisionList:
 
 
 def fit_decision_list(
-    statistics: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED_ROWS
+    statistics: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED_ROWS, **limits: float
 ) -> DecisionList:
     """Learn to reject the documents whose `quality` label is 0, from at most `max_rows` labels.
 
-    Null labels and labels without a document are ignored. With no examples the list is empty.
+    Null labels and labels without a document are ignored. With no examples the list is empty. `limits`
+    such as `max_rules` go to `learn_rules`.
     """
     sample = labelled_sample(labels.select("doc_id", "quality").dropna(), max_rows)
     shares = _shares()
@@ -121,20 +123,24 @@ def fit_decision_list(
         .sort_by([("doc_id", "ascending"), ("poor", "ascending")])
     )
     values = {name: examples[name].to_numpy() for name in shares}
-    return DecisionList(tuple(learn_rules(values, examples["poor"].to_numpy().astype(bool))))
+    is_poor = examples["poor"].to_numpy().astype(bool)
+    return DecisionList(tuple(learn_rules(values, is_poor, **limits)))
 
 
 def judge_quality(
-    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED_ROWS
+    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED_ROWS, **limits: float
 ) -> DataFrame:
     """Each document's statistics, with `base_failed`, `rejected_by` and `kept`.
 
     A document fails the base test if it has fewer than 50 words, as null and empty texts do, or if
     over half of them are repeats. It is kept if it passes and no learned rule rejects it. Every row
     gets a result, also a repeated one or one without an id. The texts are read once.
+
+    A long text is taken whole, in about twenty times its size of memory. An empty table gives no
+    rows, and other columns are not read, whatever their names.
     """
     statistics = stored(text_statistics(docs), "text-statistics")
-    rejected_by = fit_decision_list(statistics, labels, max_rows).rejected_by()
+    rejected_by = fit_decision_list(statistics, labels, max_rows, **limits).rejected_by()
     n_words, n_repeats = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (n_words < MIN_WORDS) | (100 * n_repeats > MAX_REPEAT_PERCENT * n_words)
     kept = ~base_failed & rejected_by.isNull()

@@ -67,3 +67,10 @@ def test_held_out_documents_get_their_language(spark, small_dir):
     assert {key for key, row in found.items() if row.held_out} == {row["doc_id"] for row in held_out}
     assert sum(found[row["doc_id"]].lang_pred == row["lang"] for row in held_out) > 0.99 * len(held_out)
     assert all(0 <= row.score <= 1 for row in found.values())
+
+
+def test_profiles_are_limited_by_their_bytes_and_not_by_their_number(spark):
+    labelled = table(spark, [(str(number), "ab") for number in range(2_500)], LABELLED)
+    assert len(fit_profiles(labelled).languages) == 2_500
+    with pytest.raises(ValueError, match="bytes"):
+        fit_profiles(labelled, max_bytes=10_000)

@@ -80,3 +80,19 @@ def test_the_report_covers_the_given_documents(spark, small_dir):
         own, counts = found[row["doc_id"]], base_counts(row["text"])
         assert own[1:7] == (*counts, counts[0] < 50 or 2 * counts[4] > counts[0])
         assert own.kept == (not own.base_failed and own.rejected_by is None)
+
+
+def test_as_many_rules_and_conditions_are_learned_as_the_labels_need():
+    draws = np.random.default_rng(3).random((20, 20_000))
+    statistics = {str(number): column for number, column in enumerate(draws)}
+    rules = learn_rules(statistics, (draws > 0.98).any(axis=0))
+    assert sorted(rule.conditions[0].statistic for rule in rules) == sorted(statistics)
+    assert len(learn_rules(statistics, (draws > 0.98).any(axis=0), max_rules=2)) == 2
+    first = learn_rules(statistics, (draws[:6] > 0.2).all(axis=0))[0]
+    assert sorted(condition.statistic for condition in first.conditions) == list("012345")
+
+
+def test_noise_alone_gives_hardly_any_rule():
+    draws = np.random.default_rng(4).random((7, 20_000))
+    rules = learn_rules({str(number): column for number, column in enumerate(draws[1:])}, draws[0] < 0.05)
+    assert sum(rule.n_right for rule in rules) < 10

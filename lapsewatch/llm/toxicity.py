@@ -55,14 +55,18 @@ _STYLE_SHARES = [
 
 @dataclass(frozen=True)
 class ChainSettings:
-    """A chain is fitted on at most `max_rows` labelled rows and `max_terms` terms."""
+    """A chain is fitted on at most `max_rows` labelled rows, and keeps all of their telling terms."""
 
     max_rows: int = 60_000
-    max_terms: int = 5_000
     folds: int = 5
     penalty: float = 0.05
 
 
+def _plain(texts: pa.Array) -> pa.Array:
+    """The texts with a space for each curly quote, dash, emoji or other sign beyond ASCII."""
+    return pc.replace_substring_regex(texts, r"[^\x00-\x7F\p{L}\p{M}]|[\x{FE00}-\x{FE0F}]", " ")
+
+
 def _words(texts: pa.Array) -> Words:
     return Words.of(pc.utf8_lower(texts), LETTERS)
 
@@ -112,6 +116,7 @@ class Lexicon:
 
 def _design(texts: pa.Array, lexicon: Lexicon, with_style: bool) -> Design:
     """The lexicon's design, and if asked the style shares, as roots so that small ones count."""
+    texts = _plain(texts)
     design = lexicon.design(texts)
     if with_style:
         counts = text_counts(texts)
@@ -157,14 +162,12 @@ def _evidence(inside: Column, outside: Column, n_inside: float, n_outside: float
     return F.when(prefers, 2 * (part(inside, share) + part(outside, 1 - share))).otherwise(0.0)
 
 
-def _telling_terms(
-    examples: DataFrame, class_sizes: Sequence[tuple[int, int]], max_terms: int
-) -> Lexicon:
-    """The terms most tied to any category, from exact counts of the texts that have them."""
+def _telling_terms(examples: DataFrame, class_sizes: Sequence[tuple[int, int]]) -> Lexicon:
+    """All terms that are tied to any category, from exact counts of the texts that have them."""
     names = [f"n_{number}_{label}" for number in range(len(class_sizes)) for label in (1, 0)]
 
     def count(batch: pa.RecordBatch) -> Columns:
-        words = _words(batch["text"])
+        words = _words(_plain(batch["text"]))
         numbers, hashes = _terms(words)
         rows, coded = arrays.owners(words.bounds)[numbers], pa.array(hashes).dictionary_encode()
         rows, codes = _distinct_pairs(rows, coded.indices.to_numpy())
@@ -181,9 +184,7 @@ def _telling_terms(
         for number, sizes in enumerate(class_sizes)
     )
     ranked = totals.select("term", F.array(*by_category).alias("evidence"))
-    most = F.array_max("evidence")
-    best = ranked.where(most >= _MIN_EVIDENCE).orderBy(most.desc(), "term").limit(max_terms)
-    chosen = best.toArrow().sort_by("term")
+    chosen = ranked.where(F.array_max("evidence") >= _MIN_EVIDENCE).toArrow().sort_by("term")
     points_to = _as_matrix(chosen["evidence"], len(class_sizes)) >= _MIN_EVIDENCE
     return Lexicon(chosen["term"].to_numpy(), points_to)
 
@@ -215,7 +216,7 @@ def fit_chain(
         F.struct(*(F.count_if(F.col("labels")[number] == label) for label in (1, 0)))
         for number in range(len(categories))
     )
-    lexicon = _telling_terms(examples, examples.agg(*sizes).first(), settings.max_terms)
+    lexicon = _telling_terms(examples, examples.agg(*sizes).first())
 
     def reduce_to_terms(batch: pa.RecordBatch) -> Columns:
         design = _design(batch["text"], lexicon, with_style)
@@ -257,6 +258,9 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
 
     A null or empty text, or one without letters, scores 0. Every row gets a result, also a repeated
     one or one without an id.
+
+    A long text is taken whole, in memory that grows with its size. An empty table gives no rows,
+    and other columns are not read, whatever their names.
     """
     scores = per_document(docs, chain.probabilities, "probabilities array<double>")
     names = F.array(*map(F.lit, chain.categories))
@@ -269,6 +273,9 @@ def drop_toxic(
     """The rows, with all of their columns, that pass `threshold` in none of `categories`.
 
     A probability of exactly the threshold is kept, and so are null and empty texts.
+
+    A long text is taken whole, in memory that grows with its size. An empty table stays empty, and
+    the columns may have any names.
     """
     scored = beside_rows(docs, chain.probabilities, "probabilities array<double>")
     for name in categories:

@@ -2,17 +2,19 @@
 
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lapsewatch.llm import queries
+from lapsewatch.llm import queries, toxicity
 from lapsewatch.llm.corpus import read_corpus_table
 from lapsewatch.llm.kernels.logistic import Design, fit_logistic, sigmoid
 from lapsewatch.llm.toxicity import ChainSettings, drop_toxic, fit_chain, out_of_fold, score_toxicity
-from tests.llm.texts import by_id, documents, prose, table
+from tests.helpers import assert_rows
+from tests.llm.texts import by_id, documents, given_rows, prose, table
 
 CATEGORIES = ["insult", "threat", "toxic"]
 LABELS = "doc_id long, insult int, threat int, toxic int"
@@ -84,6 +86,35 @@ def test_an_unseen_form_of_a_rude_word_is_caught_by_its_stem(spark, chain):
     assert sorted(by_id(drop_toxic(documents(spark, ["ta blorfishly", "ta"]), chain, ["toxic"]))) == [1]
 
 
+def test_signs_beyond_ascii_hide_no_rude_word(chain):
+    frames = ['ta "{}" on', "ta “{}” on", "ta—{}—on", "ta ❤️{}😀 on", "ta\u00a0{}\u00a0on"]
+    for word, is_toxic in (("grumpf", True), ("snörk", True), ("te", False)):
+        scores = chain.probabilities(pa.array([frame.format(word) for frame in frames]))["probabilities"]
+        assert scores.to_pylist() == [scores[0].as_py()] * len(frames)
+        assert (scores[0][-1].as_py() > 0.5) == is_toxic
+
+
+def test_every_telling_term_is_kept_however_many_there_are(spark):
+    rude = " ".join(map("".join, product("bcfgjklmpquvwxyzæø", repeat=3)))
+    texts = [f"{rude} {'a' * (n + 1)}" if n < 6 else "a" * (n + 1) for n in range(60)]
+    labels = table(spark, [(n, 0, 0, int(n < 6)) for n in range(60)], LABELS)
+    lexicon = fit_chain(documents(spark, texts), labels, ["toxic"]).lexicon
+    assert len(lexicon.terms) >= 18**3
+    assert lexicon.design(pa.array([rude])).dense[0, 1] == pytest.approx(1)
+
+
+def test_the_report_equals_a_plain_pass_through_its_chain(spark, small_dir):
+    fitted = queries.toxicity_chain(*(read_corpus_table(spark, small_dir, n) for n in ("documents", "labels")))
+    rows = given_rows(small_dir)
+    design = toxicity._design(pa.array([row["text"] for row in rows]), fitted.lexicon, with_style=True)
+    flags = np.zeros((len(rows), design.n_flags))
+    flags[design.rows, design.flags] = 1
+    spam = sigmoid(np.column_stack([flags, design.dense]) @ fitted.weights[0])
+    toxic = sigmoid(np.column_stack([flags, design.dense, spam]) @ fitted.weights[1])
+    expected = [(row["doc_id"], t > 0.5, t, s) for row, t, s in zip(rows, toxic.tolist(), spam.tolist())]
+    assert_rows(queries.toxicity_scores(spark, small_dir), expected)
+
+
 def test_a_bounded_fit_does_not_depend_on_the_layout(spark, examples):
     docs, labels = documents(spark, examples[0]), table(spark, examples[1], LABELS)
     one, other = (

@@ -2,10 +2,12 @@
 
 With each set in the order of its shingles' corpus frequency, two similar sets share a shingle among
 the first few of each (Chaudhuri et al. 2006). Only those prefixes are joined. The length, positional
-and suffix filters of Xiao et al. (2008) then rule out most pairs before their sets are compared.
+and suffix filters of Xiao et al. (2008) then rule out most pairs. A posting's summary of its suffix
+has a fixed size and is blind to the many differences of long texts, so the pairs that are left meet
+once more by sketches that grow with the sets. Only then are their sets compared.
 
-Shingles are compared by 64-bit hashes. Equal sets are joined through one representative, and groups
-are found without listing the pairs inside a group of near copies.
+Shingles are compared by 64-bit hashes, under a key drawn for each run. Equal sets are joined through
+one representative, and groups are found without listing the pairs inside a group of near copies.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,17 +23,19 @@ from lapsewatch.llm import blocks
 from lapsewatch.llm.components import connected_components, representatives
 from lapsewatch.llm.corpus import BATCH_BYTES, BATCH_ROWS, Columns, arrow_schema, stored
 from lapsewatch.llm.kernels import arrays
-from lapsewatch.llm.kernels.words import SequenceHashes, Words
-from lapsewatch.operators.joins import lookup
+from lapsewatch.llm.kernels.words import SequenceHashes, Words, hash_key
+from lapsewatch.operators.joins import fits_broadcast, lookup
 
 # A suffix is summarised by the parity of its shingles in each of 256 hash classes.
 _PARITIES = [f"parity_{word}" for word in range(4)]
 
-_SETS = "doc_id long, n_shingles long, digest binary, n_unshared long, shingles binary"
+_SETS = "doc_id long, n_shingles long, digest binary, n_unshared long, shingles binary, sketch binary"
 _POSTINGS = "shingle long, doc_id long, size long, position long, previous long, " + ", ".join(
     f"{name} long" for name in _PARITIES
 )
 
+_BOUNDED = ["low", "high", "hub", "spoke", "overlap", "sizes"]
+
 # A longer list of sets with one prefix shingle is split among tasks.
 _POSTINGS_PER_SALT = 1_024
 
@@ -56,19 +60,34 @@ class Similarity:
         return 100 * overlap >= self.percent * (sizes - overlap)
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _shingle_sets(texts: pa.Array, width: int, key: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of each text in ascending order, and the texts' bounds."""
     words = Words.of(texts, lower=True)
     counts = np.where(words.counts > 0, np.maximum(words.counts - width + 1, 1), 0)
     starts, bounds = arrays.ranges(words.bounds[:-1], counts), arrays.bounds_of(counts)
     ends = np.minimum(starts + width, np.repeat(words.bounds[1:], counts))
-    hashes = SequenceHashes(words.hashes()).of(starts, ends)
+    hashes = SequenceHashes(words.hashes(key)).of(starts, ends)
     for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
         hashes[start:end].sort()
     distinct = arrays.run_starts(hashes, arrays.owners(bounds))
     return hashes[distinct], np.searchsorted(distinct, bounds)
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """The parity of a set's shingles in each of a power of two of classes: two to four a shingle."""
+    n_classes = max(2 << len(shingles).bit_length(), 8)
+    classes = shingles.view(np.int64) >> 8 & n_classes - 1
+    return np.packbits(np.bincount(classes, minlength=n_classes) & 1).tobytes()
+
+
+def _unmatched(one: bytes, other: bytes) -> int:
+    """How many shingles, at the least, are in only one of two sketched sets."""
+    size, both, parities = min(len(one), len(other)), one + other, 0
+    for start in range(0, len(both), size):
+        parities ^= int.from_bytes(both[start : start + size])
+    return parities.bit_count()
+
+
 def _ordered_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per document. Those that can have a link also get a digest of their set.
 
@@ -78,34 +97,36 @@ def _ordered_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     harmless, since any order that all documents share is right.
     """
     corpus = blocks.TextBlocks(docs)
-    routes = corpus.routes
+    routes, key = corpus.routes, hash_key()
 
     def counted_keys(shingles: np.ndarray) -> blocks.DistinctKeys:
         return routes.distinct(shingles, shingles.astype(np.uint32))
 
     def count(block: int, rows: pa.Table) -> Columns:
-        shingles, _ = _shingle_sets(rows["text"], similarity.width)
+        shingles, _ = _shingle_sets(rows["text"], similarity.width, key)
         keys = counted_keys(shingles)
         counts = keys.combined(np.ones(len(shingles), np.uint32), np.add)
         return routes.messages(block, keys, counts)
 
     def order(_: int, rows: pa.Table, replies: pa.Table) -> Columns:
-        shingles, bounds = _shingle_sets(rows["text"], similarity.width)
+        shingles, bounds = _shingle_sets(rows["text"], similarity.width, key)
         frequencies = counted_keys(shingles).spread(blocks.answers(replies, np.uint32))
         sizes, unshared = np.diff(bounds), arrays.segment_sums(frequencies == 1, bounds)
-        digests, ordered, seen = [None] * len(rows), [None] * len(rows), set()
+        (digests, ordered, sketches), seen = ([None] * len(rows) for _ in range(3)), set()
         for row in np.flatnonzero(unshared < similarity.prefix_lengths(sizes)):
             own = slice(bounds[row], bounds[row + 1])
             digests[row] = xxhash.xxh3_128_digest(shingles[own])
             if digests[row] not in seen:
                 seen.add(digests[row])
                 ordered[row] = shingles[own][np.argsort(frequencies[own], kind="stable")].tobytes()
+                sketches[row] = _sketch(shingles[own])
         return {
             "doc_id": rows["doc_id"],
             "n_shingles": sizes,
             "digest": digests,
             "n_unshared": unshared,
             "shingles": ordered,
+            "sketch": sketches,
         }
 
     totals = routes.answered(corpus.each(count, blocks.MESSAGES), np.add, np.uint32, np.uint32)
@@ -148,8 +169,9 @@ class _Join:
         # At most one row per block has the same digest and its shingles.
         nth_copy = F.row_number().over(Window.partitionBy("digest").orderBy("doc_id"))
         whole = sets.where(F.col("shingles").isNotNull()).withColumn("nth", nth_copy)
-        distinct = whole.where(F.col("nth") == 1).select("doc_id", "n_unshared", "shingles")
-        self._sets = stored(distinct, "distinct-sets")
+        distinct = stored(whole.where(F.col("nth") == 1).drop("digest", "nth"), "distinct-sets")
+        self._sets = distinct.select("doc_id", "n_unshared", "shingles")
+        self._sketches = distinct.select("doc_id", "n_shingles", "sketch")
 
     def members(self, labels: DataFrame | None = None) -> DataFrame:
         """Every document with its `set_id`, and with that set's `component_id` if there are any."""
@@ -228,22 +250,35 @@ class _Join:
         return _pairs(met.where(wanted & self.may_link(one, other)), other, one)
 
     def verified(self, pairs: DataFrame) -> DataFrame:
-        """Compare the sets of each pair, giving `low`, `high`, `jaccard` and `linked`.
+        """Compare the sets of each pair that their sketches allow: `low`, `high`, `jaccard`, `linked`.
 
         The `hub`, which may be in very many pairs, is fetched last. The rows have their real weight
         by then, so Spark sees which partitions to split.
         """
         spoke = F.when(F.col("hub") == F.col("low"), F.col("high")).otherwise(F.col("low"))
         pairs = pairs.withColumn("spoke", spoke)
+        for end in ("spoke", "hub"):
+            pairs = pairs.join(self._sketches.toDF(end, f"{end}_size", f"{end}_sketch"), end)
+        overlap, sizes = F.col("overlap"), F.col("sizes")
+        bounded = pairs.mapInArrow(_greatest_overlaps, ", ".join(f"{name} long" for name in _BOUNDED))
+        pairs = bounded.where(self.similarity.reached_by(overlap, sizes)).drop("overlap", "sizes")
         for end in ("spoke", "hub"):
             pairs = pairs.join(self._sets["doc_id", "shingles"].toDF(end, f"{end}_set"), end)
         compared = pairs.mapInArrow(_overlaps, "low long, high long, overlap long, sizes long")
-        overlap, sizes = F.col("overlap"), F.col("sizes")
         jaccard = (overlap / (sizes - overlap)).alias("jaccard")
         linked = self.similarity.reached_by(overlap, sizes).alias("linked")
         return stored(compared.select("low", "high", jaccard, linked), "verified-pairs")
 
 
+def _greatest_overlaps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sketches = (map(pa.BinaryScalar.as_py, batch[name]) for name in ("hub_sketch", "spoke_sketch"))
+        unmatched = np.fromiter(map(_unmatched, *sketches), np.int64)
+        sizes = batch["hub_size"].to_numpy() + batch["spoke_size"].to_numpy()
+        ids = batch.select(_BOUNDED[:4]).columns
+        yield pa.record_batch([*ids, (sizes - unmatched) // 2, sizes], names=_BOUNDED)
+
+
 def _overlaps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         hubs, hub_bounds = arrays.unpacked(batch["hub_set"], np.int64)
@@ -299,6 +334,9 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     First each set is compared with the pivots of its prefix shingles, which unites most near copies
     at a linear cost. Then every remaining candidate pair is compared, unless its sets are already
     known to be in one group. No link that could change a group is skipped.
+
+    A long text is taken whole, in memory that grows with its size. An empty table gives no rows,
+    and other columns are not read, whatever their names.
     """
     join = _Join(docs, similarity)
     own, pivot, postings = F.col("own"), F.col("pivot"), join.postings()
@@ -322,11 +360,22 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each group, that with the smallest id, with all of its columns.
 
-    Texts without words are in no group and all stay. Rows without an id are left out.
+    Texts without words are in no group and all stay. Rows without an id are left out. The ids that
+    go or are repeated are found on the narrow table of groups. If they are measured to fit a
+    broadcast, the documents are filtered where they lie.
+
+    A long text is taken whole, in memory that grows with its size. An empty table stays empty, and
+    the columns may have any names.
     """
-    groups = similarity_groups(docs, similarity)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
+    is_first = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("is_first")
+    by_id = similarity_groups(docs, similarity).groupBy("doc_id").agg(is_first, F.count("*").alias("n"))
+    marked = stored(by_id.where("n > 1 or not is_first").drop("n"), "duplicate-ids")
+    marked = F.broadcast(marked) if fits_broadcast(marked) else marked
+
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
-    nth_copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    once = rows.withColumn("nth", nth_copy).where(F.col("nth") == 1)
-    return once.join(firsts, "doc_id", "left_semi").select("row.*")
+    kept = rows.where(F.col("doc_id").isNotNull()).join(marked, "doc_id", "left_anti")
+    if not (repeated := marked.where("is_first")).isEmpty():
+        nth_copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+        copies = rows.join(repeated, "doc_id", "left_semi").withColumn("nth", nth_copy)
+        kept = kept.union(copies.where(F.col("nth") == 1).drop("nth"))
+    return kept.select("row.*")

@@ -3,11 +3,15 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from lapsewatch.llm import components, jaccard, queries
 from lapsewatch.llm.components import connected_components
 from lapsewatch.llm.jaccard import Similarity, drop_near_duplicates, similar_pairs, similarity_groups
+from lapsewatch.llm.kernels.arrays import mixed
 from lapsewatch.session import session_settings
 from tests.llm.texts import (
     ODD_TEXTS,
@@ -109,6 +113,32 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch,
     assert sum(compared) < 10 * len(texts)
 
 
+def test_long_texts_from_one_template_are_told_apart_without_comparing_their_sets(spark, monkeypatch):
+    draw, compared, verify = random.Random(4), [], jaccard._Join.verified
+    texts = [
+        " ".join(f"w{n}{draw.choice('ab') * (n % 10 == 0)}" for n in range(length))
+        for length in (2_000, 20_000)
+        for _ in range(20)
+    ]
+    texts += [texts[0] + " more", texts[20] + " more"]
+
+    def counting(join, pairs):
+        compared.append((result := verify(join, pairs)).count())
+        return result
+
+    monkeypatch.setattr(jaccard._Join, "verified", counting)
+    similarity = Similarity(4, 85)
+    assert_groups(similarity_groups(documents(spark, texts), similarity), dict(enumerate(texts)), similarity)
+    assert sum(compared) == 2
+
+
+@settings(deadline=None)
+@given(st.sets(st.integers(0, 300), min_size=1), st.sets(st.integers(0, 300), min_size=1))
+def test_sketches_of_any_sizes_never_overstate_the_difference(one, other):
+    sketches = (jaccard._sketch(mixed(np.array(list(own), np.uint64))) for own in (one, one | other))
+    assert jaccard._unmatched(*sketches) <= len(other - one)
+
+
 def test_components_join_up_across_many_small_ranges(spark):
     draw, nodes = random.Random(3), list(range(-50, 250))
     draw.shuffle(nodes)

@@ -2,8 +2,12 @@
 
 Texts and items are normalised alike: A to Z go to lower case, and words are runs of ASCII letters,
 digits and any other characters. The automaton goes to the texts, so a search does not shuffle them.
+
+A benchmark too large for one automaton is split into parts. The corpus is still searched only once:
+a Bloom filter of all windows sifts out the few texts that may leak, and only those meet each part.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -12,7 +16,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.corpus import (
@@ -26,14 +30,20 @@ from lapsewatch.llm.corpus import (
     with_new_text,
 )
 from lapsewatch.llm.kernels import arrays
-from lapsewatch.llm.kernels.suffix_automaton import SuffixAutomaton
-from lapsewatch.llm.kernels.words import LETTERS_AND_DIGITS, Words
+from lapsewatch.llm.kernels.suffix_automaton import SuffixAutomaton, window_width
+from lapsewatch.llm.kernels.words import LETTERS_AND_DIGITS, SequenceHashes, Words
 from lapsewatch.operators.ordering import scan, sliced
 
+log = logging.getLogger(__name__)
+
 # One automaton holds this many bytes of items, plus at most one item. A task needs about 100 times
 # as much memory for it.
 AUTOMATON_BYTES = 2 << 20
 
+# The Bloom filter has a byte for each byte of items, up to this size, and sets this many bits a window.
+_MAX_SIEVE_BYTES = 64 << 20
+_SIEVE_PROBES = 8
+
 _HITS = """
     n_words long, spans array<struct<start: long, end: long>>, item_ids array<string>,
     longest_match long
@@ -57,9 +67,8 @@ def _normalised(texts: pa.Array) -> Words:
     return Words.of(texts, LETTERS_AND_DIGITS, lower=True)
 
 
-def _without(texts: pa.Array, words: Words, hit: np.ndarray) -> pa.Array:
-    """The texts with each run of `hit` words cut out, from its first byte to its last."""
-    starts, ends = arrays.true_runs(hit, words.bounds)
+def _without(texts: pa.Array, words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The texts with each run of words `[start, end)` cut out, from its first byte to its last."""
     content, bounds = arrays.unpacked(texts)
     stays = ~arrays.covered(words.starts[starts], words.ends[ends - 1], len(content))
     return arrays.packed(content[stays], arrays.bounds_of(stays)[bounds], pa.string())
@@ -70,6 +79,7 @@ class _Leaks:
     """What a batch of texts shares with the items: `hit` has a flag for each of its words."""
 
     words: Words
+    tokens: np.ndarray
     hit: np.ndarray
     item_ids: list[list[str]]
     longest_match: np.ndarray
@@ -83,6 +93,7 @@ class _Matcher:
         coded = words.strings().dictionary_encode()
         tokens = arrays.listed(coded.indices, words.bounds).to_pylist()
         self._ids, self._vocabulary = items["item_id"].to_pylist(), coded.dictionary
+        self._widest = limits.min_words
         self._automaton = SuffixAutomaton(
             tokens, len(self._vocabulary), limits.min_words, limits.min_coverage
         )
@@ -104,7 +115,7 @@ class _Matcher:
         for row, own in windows.items():
             numbers = set().union(*(self._automaton.items_with(*window) for window in own))
             item_ids[row] = sorted({self._ids[number] for number in numbers} - {None})
-        return _Leaks(words, hit, item_ids, np.array(longest))
+        return _Leaks(words, tokens, hit, item_ids, np.array(longest))
 
     def report(self, texts: pa.Array) -> Columns:
         """The columns of `_HITS`."""
@@ -120,21 +131,93 @@ class _Matcher:
             "longest_match": leaks.longest_match,
         }
 
-    def excise(self, texts: pa.Array) -> Columns:
-        """The `text` without its leaks, null if it has none, and its words before and after.
+    def _nested_cuts(self, tokens: np.ndarray, kept: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The further runs to cut from one text, of which only the words `kept` are left.
 
-        A cut brings new words together, so a changed text is searched again until it is clean.
+        A cut brings new words together, and a leak that they form reaches across that seam. So only
+        the words around new seams are searched again, and nested leaks take linear time in all.
         """
-        cleaned, rows, leaks = [None] * len(texts), np.arange(len(texts)), self.leaks(texts)
-        n_before, n_after = leaks.words.counts, leaks.words.counts
-        while leaks.hit.any():
-            changed = arrays.segment_sums(leaks.hit, leaks.words.bounds) > 0
-            texts, rows = _without(texts, leaks.words, leaks.hit).filter(changed), rows[changed]
-            for row, text in zip(rows, texts.to_pylist(), strict=True):
-                cleaned[row] = text
-            leaks = self.leaks(texts)
-            n_after[rows] = leaks.words.counts
-        return {"text": cleaned, "n_before": n_before, "n_after": n_after}
+        own, seams = [*tokens[kept].tolist(), -1], (np.flatnonzero(np.diff(kept) > 1) + 1).tolist()
+        before, after = list(range(-1, len(kept))), list(range(1, len(kept) + 2))
+
+        def walk(at: int, links: list[int]) -> list[int]:
+            path = []
+            while own[at] >= 0 and len(path) < self._widest - 1:
+                path.append(at)
+                at = links[at]
+            return path
+
+        while seams:
+            leaked = set()
+            for seam in seams:
+                around = walk(before[seam], before)[::-1] + walk(seam, after)
+                for end, width, *_ in self._automaton.windows_in([own[at] for at in around]):
+                    leaked.update(around[end - width : end])
+            seams = []
+            for first in [at for at in leaked if before[at] not in leaked]:
+                last = first
+                while after[last] in leaked:
+                    last = after[last]
+                after[before[first]], before[after[last]] = after[last], before[first]
+                seams.append(after[last])
+                yield kept[first], kept[last] + 1
+
+    def excise(self, texts: pa.Array) -> Columns:
+        """The `text` cut until it has no leak, null if it had none, and its words before and after."""
+        leaks = self.leaks(texts)
+        words, bounds = leaks.words, leaks.words.bounds
+        is_changed = arrays.segment_sums(leaks.hit, bounds) > 0
+        cuts = list(zip(*arrays.true_runs(leaks.hit, bounds), strict=True))
+        for first, stop in zip(bounds[:-1][is_changed], bounds[1:][is_changed], strict=True):
+            cuts += self._nested_cuts(leaks.tokens, first + np.flatnonzero(~leaks.hit[first:stop]))
+        starts, ends = np.array(cuts, np.int64).reshape(-1, 2).T
+        return {
+            "text": pc.if_else(is_changed, _without(texts, words, starts, ends), None),
+            "n_before": words.counts,
+            "n_after": arrays.segment_sums(~arrays.covered(starts, ends, bounds[-1]), bounds),
+        }
+
+
+class _Sieve:
+    """A Bloom filter of the windows of all items. It passes every leaking text, and few others."""
+
+    def __init__(self, parts: list[DataFrame], limits: Limits, automaton_bytes: int) -> None:
+        self._bits = np.zeros(min(len(parts) * automaton_bytes, _MAX_SIEVE_BYTES), np.uint8)
+        self._widths: set[int] = set()
+        for part in parts:
+            words = _normalised(part.select("text").toArrow()["text"])
+            widths = [window_width(n, limits.min_words, limits.min_coverage) for n in words.counts.tolist()]
+            self._widths.update(filter(None, widths))
+            counts = np.where(words.counts > 0, words.counts - np.array(widths, np.int64) + 1, 0)
+            starts = arrays.ranges(words.bounds[:-1], counts)
+            ends = starts + np.repeat(np.array(widths, np.int64), counts)
+            windows = SequenceHashes(words.hashes()).of(starts, ends)
+            for probe in range(_SIEVE_PROBES):
+                np.bitwise_or.at(self._bits, *self._probed(windows, probe))
+
+    def _probed(self, windows: np.ndarray, probe: int) -> tuple[np.ndarray, np.ndarray]:
+        at, bit = np.divmod(arrays.mixed(windows + probe) % (8 * len(self._bits)), 8)
+        return at.view(np.int64), (1 << bit).astype(np.uint8)
+
+    def sift(self, texts: pa.Array) -> Columns:
+        """Each text's `n_words`, and the `text` itself only if it may hold a window."""
+        words, may_leak = _normalised(texts), np.zeros(len(texts), bool)
+        sequences = SequenceHashes(words.hashes())
+        for width in self._widths:
+            starts, bounds = words.window_starts(width)
+            windows, rows = sequences.of(starts, starts + width), arrays.owners(bounds)
+            for probe in range(_SIEVE_PROBES):
+                at, bit = self._probed(windows, probe)
+                is_set = self._bits[at] & bit > 0
+                windows, rows = windows[is_set], rows[is_set]
+            may_leak[rows] = True
+        return {"n_words": words.counts, "text": pc.if_else(may_leak, texts, None)}
+
+    def sifted(self, docs: DataFrame) -> DataFrame:
+        """The stored `doc_id` and `sift` of every row."""
+        shared = docs.sparkSession.sparkContext.broadcast(self)
+        found = per_document(docs, lambda texts: shared.value.sift(texts), "n_words long, text string")
+        return stored(found, "sifted-texts")
 
 
 def _item_blocks(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
@@ -176,14 +259,20 @@ def find_contamination(
     whether documents or items. An item without an id is matched but not listed. Every row gets a
     result, also a repeated one; rows without an id are left out.
 
-    A benchmark too large for one automaton takes one pass per part, and the results are united.
+    A long text is taken whole, in about twenty-five times its size of memory. An empty table gives
+    no rows, and other columns are not read, whatever their names.
     """
     docs = docs.where(F.col("doc_id").isNotNull())
     parts = _item_blocks(benchmark, automaton_bytes)
-    reports = (per_document(docs, run, _HITS) for run in _kernels(parts, limits, _Matcher.report))
-    hits = next(reports)
-    if len(parts) > 1:
-        hits = _united(hits, [stored(one.where(F.size("spans") > 0), "leaks") for one in reports])
+    reports = _kernels(parts, limits, _Matcher.report)
+    if len(parts) == 1:
+        hits = per_document(docs, next(reports), _HITS)
+    else:
+        sifted = _Sieve(parts, limits, automaton_bytes).sifted(docs)
+        found = (per_document(sifted.dropna(), report, _HITS) for report in reports)
+        leaks = [stored(one.where(F.size("spans") > 0), "leaks") for one in found]
+        none = {name: F.array().cast(leaks[0].schema[name].dataType) for name in ("spans", "item_ids")}
+        hits = _united(sifted.withColumns({**none, "longest_match": F.lit(0)}), leaks)
     lengths = F.transform("spans", lambda span: span["end"] - span["start"])
     return hits.withColumn("n_hit", F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b))
 
@@ -226,13 +315,15 @@ def _cut_spans(batch: pa.RecordBatch) -> Columns:
     hit = arrays.covered(starts, ends, len(words.starts))
     return {
         "doc_id": batch["doc_id"],
-        "text": _without(batch["text"], words, hit),
+        "text": _without(batch["text"], words, *arrays.true_runs(hit, words.bounds)),
         "n_before": words.counts,
         "n_after": arrays.segment_sums(~hit, words.bounds),
     }
 
 
-def _excised_in_parts(docs: DataFrame, parts: list[DataFrame], limits: Limits) -> DataFrame:
+def _excised_in_parts(
+    docs: DataFrame, parts: list[DataFrame], limits: Limits, sieve: _Sieve
+) -> DataFrame:
     """Each `row` beside what one automaton of all parts would have `found`, or null without a leak.
 
     All parts search the same text, and their leaks are cut at once. A cut brings new words together,
@@ -251,7 +342,7 @@ def _excised_in_parts(docs: DataFrame, parts: list[DataFrame], limits: Limits) -
         leaking = id_and_text(texts).join(united, "doc_id")
         return stored(map_batches(leaking, _cut_spans, f"doc_id long, {_CUTS}"), "cut-texts")
 
-    cuts = [cut_once(rows.select("doc_id", "row.text"))]
+    cuts = [cut_once(sieve.sifted(rows.select("doc_id", "row.text")).dropna())]
     while not cuts[-1].isEmpty():
         cuts.append(cut_once(cuts[-1]))
     outcome = F.struct(
@@ -263,22 +354,40 @@ def _excised_in_parts(docs: DataFrame, parts: list[DataFrame], limits: Limits) -
     return rows.join(found, "doc_id", "left").select("row", "found")
 
 
+def _item_words() -> Column:
+    return F.regexp_count(clean_text(), F.lit(r"[A-Za-z0-9\x{80}-\x{10FFFF}]+"))
+
+
+def short_items(benchmark: DataFrame, min_item_words: int) -> DataFrame:
+    """The items that have words, but too few for `remove_contamination` to cut them."""
+    return benchmark.where(_item_words().between(1, min_item_words - 1))
+
+
 def remove_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     limits: Limits = Limits(),
     max_leaked_share: float = 0.5,
     automaton_bytes: int = AUTOMATON_BYTES,
+    min_item_words: int = 2,
 ) -> DataFrame:
     """Cut the leaks out of the texts, and drop documents with over `max_leaked_share` of leaked words.
 
     All columns stay, and `n_chars` is brought up to date if there is one. Rows without a leak come
     back unchanged, which includes null and empty texts. Ids are not looked at. A benchmark too large
     for one automaton is searched in parts, with the same result.
+
+    An answer such as "A" or "yes" is in nearly every text, so items of under `min_item_words` words
+    cut nothing. Their number is logged, and `short_items` lists them.
+
+    A long text is taken whole, in about twenty-five times its size of memory. An empty table stays
+    empty, and the columns may have any names.
     """
-    parts = _item_blocks(benchmark, automaton_bytes)
+    if n_short := short_items(benchmark, min_item_words).count():
+        log.warning("%d benchmark items have under %d words and are not cut", n_short, min_item_words)
+    parts = _item_blocks(benchmark.where(_item_words() >= min_item_words), automaton_bytes)
     if len(parts) > 1:
-        pairs = _excised_in_parts(docs, parts, limits)
+        pairs = _excised_in_parts(docs, parts, limits, _Sieve(parts, limits, automaton_bytes))
     else:
         pairs = beside_rows(docs, next(_kernels(parts, limits, _Matcher.excise)), _CUTS)
     text, n_before, n_after = (F.col("found")[name] for name in ("text", "n_before", "n_after"))

@@ -10,6 +10,11 @@ import numpy as np
 ROOT = 0
 
 
+def window_width(item_length: int, min_length: int, min_coverage: float) -> int:
+    """How many tokens in a row make a match with an item of that length."""
+    return min(min_length, math.ceil(min_coverage * item_length - 1e-9))
+
+
 class SuffixAutomaton:
     """Recognises every run of consecutive tokens of some items, in at most two states per token.
 
@@ -39,7 +44,7 @@ class SuffixAutomaton:
         self._narrowest_from = np.full(n_tokens, min_length)
 
         windows = defaultdict(lambda: defaultdict(set))
-        widths = [min(min_length, math.ceil(min_coverage * len(item) - 1e-9)) for item in items]
+        widths = [window_width(len(item), min_length, min_coverage) for item in items]
         for number, (item, width) in enumerate(zip(items, widths, strict=True)):
             openers = np.array(item[: len(item) - width + 1], np.int64)
             np.minimum.at(self._narrowest_from, openers, width)

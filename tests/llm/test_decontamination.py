@@ -7,12 +7,20 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lapsewatch.llm import queries
-from lapsewatch.llm.decontamination import Limits, find_contamination, remove_contamination
+from lapsewatch.llm.decontamination import (
+    Limits,
+    _Matcher,
+    _Sieve,
+    find_contamination,
+    remove_contamination,
+    short_items,
+)
 from lapsewatch.llm.kernels.suffix_automaton import SuffixAutomaton
 from tests.llm.texts import (
     ODD_TEXTS,
@@ -156,6 +164,43 @@ def test_removal_in_parts_equals_removal_with_one_automaton(spark, in_small_part
     assert whole.total() < len(rows) and any(row.n_chars > 0 for row in whole)
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text("abc", min_size=2, max_size=5), max_size=3), st.text("abcd", max_size=40))
+def test_searching_the_seams_cuts_what_searching_the_whole_text_again_would(items, letters):
+    items = [(str(number), " ".join(item)) for number, item in enumerate(["ab", *items])]
+    matcher = _Matcher(pa.table(list(zip(*items)), names=["item_id", "text"]), Limits(3))
+    text = expected = ", ".join(letters)
+    while hit := leak_finder(items, Limits(3))(expected)[1]:
+        places = [match.start() for match in re.finditer("[a-d]", expected)]
+        cut = {at for n in hit for at in range(places[n], places[n + (n + 1 in hit)] + 1)}
+        expected = "".join(character for at, character in enumerate(expected) if at not in cut)
+    found = matcher.excise(pa.array(["d", text]))
+    assert found["text"].to_pylist() == [None, None if expected == text else expected]
+    assert found["n_after"].tolist() == [1, len(normalised(expected))]
+
+
+def test_twenty_thousand_nested_leaks_are_cut_in_one_go():
+    matcher = _Matcher(pa.table({"item_id": ["1"], "text": ["red green blue"]}), Limits())
+    found = matcher.excise(pa.array(["a " + "red green " * 20_000 + "blue " * 20_000 + "z"]))
+    assert found["text"].to_pylist() == ["a  z"]
+
+
+def test_only_texts_that_may_leak_meet_the_parts_of_a_large_benchmark(spark):
+    draw = random.Random(6)
+    items, clean = ([" ".join(prose(draw, 30)) for _ in range(200)] for _ in range(2))
+    sieve = _Sieve([table(spark, enumerate(items), ITEMS)], Limits(), 30_000)
+    leaking = [" ".join(["So", *item.upper().split()[7:17], "on"]) for item in items]
+    assert sieve.sift(pa.array(clean + leaking))["text"].to_pylist() == [None] * 200 + leaking
+
+
+def test_a_short_answer_is_reported_but_cuts_nothing(spark):
+    items = table(spark, [(1, "A"), (2, "¿Qué 😀?"), (3, "x y z"), (4, "?")], ITEMS)
+    docs = documents(spark, ["a b ¿qué 😀 x y z"])
+    assert remove_contamination(docs, items, min_item_words=3).collect() == [(0, "a b ¿qué 😀 ")]
+    assert sorted(row.item_id for row in short_items(items, 3).collect()) == [1, 2]
+    assert find_contamination(docs, items).first().item_ids == ["1", "2", "3"]
+
+
 def test_an_empty_benchmark_finds_nothing(spark):
     found = find_contamination(documents(spark, ["a b"]), table(spark, [], ITEMS)).first()
     assert (found.n_words, found.n_hit, found.item_ids) == (2, 0, [])

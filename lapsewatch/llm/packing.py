@@ -52,6 +52,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     `piece`, `start` (the document's ids before it), `length` and `token_ids` (four little-endian
     bytes each). A null or empty text is just the end id. Every row is a document, also a repeated
     one or one without an id.
+
+    An empty table gives no rows, and other columns are not read, whatever their names.
     """
 
     def cut(batch: pa.RecordBatch) -> Columns:
@@ -107,6 +109,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, search: Search = Search()) ->
     error. Further columns are carried along. No pool takes more sequences than best-fit decreasing
     would. Equal lengths are taken in the order of their ids, and every random draw is seeded, so the
     same pieces share a sequence on any cluster and after any retry.
+
+    Columns named `sequence_id` or `offset` are replaced, so packed pieces can be packed again. An
+    empty table stays empty.
     """
     spark = pieces.sparkSession
     share_package(spark)

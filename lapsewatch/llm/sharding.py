@@ -135,6 +135,8 @@ def assign_shards(
     an even share still stays whole, and the other shards divide the rest. A null text counts as an
     empty one. Every row gets its own slot, also a repeated one or one without an id. Ties are broken
     by a hash of the group, so the result does not depend on the layout. Texts are never shuffled.
+
+    An empty table gives no rows. Columns that it does not name are not read and may have any names.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")

@@ -136,6 +136,8 @@ def write_token_files(
     written last, so a folder without one is unfinished. A null or empty text is just the end id.
     Repeated rows are written one after another; rows without an id are left out. A document is never
     split between files. The folder must be on a store that both Spark and PyArrow reach.
+
+    An empty table reads back as empty, and other columns are not read, whatever their names.
     """
     spark = docs.sparkSession
     manifest_path = child(folder, "manifest")

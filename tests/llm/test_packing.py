@@ -49,14 +49,16 @@ def triplets(n_bins):
     return [length for a, b in pairs for length in (a, b, 1_000 - a - b)]
 
 
-@settings(max_examples=60, deadline=None)
+@settings(max_examples=60, deadline=None, derandomize=True)
 @given(st.lists(st.integers(1, 11), min_size=1, max_size=6))
-def test_the_bound_and_the_search_enclose_the_true_optimum(lengths):
+def test_the_search_reaches_the_true_optimum_and_the_bound_does_not_pass_it(lengths):
     problem, draw = BinPacking(np.array(lengths), 11), np.random.default_rng(0)
     layouts = product(*(range(item + 1) for item in range(len(lengths))))
     optimum = min(len(set(bins)) for bins in layouts if np.bincount(bins, lengths).max() <= 11)
     founders = [problem.founder(noise, draw) for noise in (0, 1)]
-    for packing in (*problem.evolved(founders, 4, 20, draw), problem.child(*founders, draw)):
+    evolved = problem.evolved(founders, 4, 20, draw)
+    assert min(len(problem.fills(packing)) for packing in evolved) == optimum
+    for packing in (*evolved, problem.child(*founders, draw)):
         fills = problem.fills(packing)
         assert 0 < fills.min() and fills.max() <= 11 and fills.sum() == sum(lengths)
         assert problem.fewest_possible() <= optimum <= len(fills)

@@ -50,8 +50,8 @@ def test_hundreds_of_pools_level_groups_of_copies_like_one_heap(spark, n_shards,
     loads = checked_loads(result, dict(enumerate(texts)))
 
     sizes, one_heap = sorted((24 * count for count in copies), reverse=True), [0] * n_shards
-    for size, shard in zip(sizes, longest_first(sizes, [0] * n_shards), strict=True):
-        one_heap[shard] += size
+    for size in sizes:
+        one_heap[one_heap.index(min(one_heap))] += size
     assert loads[-1] / max(one_heap) < 1.005
     assert loads == pytest.approx(sorted(one_heap), rel=0.005)
 

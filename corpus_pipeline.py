@@ -3,7 +3,9 @@
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder
 that holds `labels` and `benchmark`. All but the last return the columns that they were given. Null
 and empty texts pass every filter and are packed as a lone end id. Rows without an id and all but
-one of repeated rows go in the second stage. An empty table stays empty.
+one of repeated rows go in the second stage. An empty table stays empty. Further columns are carried
+through the four filters whatever their names, and packing does not read them. Every stage takes a
+long text whole, and needs up to about thirty times its size in one task's memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +31,11 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of benchmark items, and drop the documents that are mostly such passages."""
-    return remove_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Cut out passages of benchmark items, and drop the documents that are mostly such passages.
+
+    Items of under five words are everyday phrases, and cut nothing.
+    """
+    return remove_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark"), min_item_words=5)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

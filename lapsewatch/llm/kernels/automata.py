@@ -17,13 +17,16 @@ from lapsewatch.llm.kernels import arrays
 SEPARATOR = 0xFF
 
 START = 0
-MAX_PATTERNS = 63
 MAX_STATES = 200_000
 
 _ONE_BYTE = {_parser.LITERAL, _parser.NOT_LITERAL, _parser.IN, _parser.ANY}
 _LANE_BYTES = 256
 
 
+class TooManyStates(ValueError):
+    """The patterns do not fit one automaton."""
+
+
 def _members(bits: int) -> Iterator[int]:
     while bits:
         lowest = bits & -bits
@@ -108,11 +111,29 @@ def _minimised(table: np.ndarray, accepts: np.ndarray) -> tuple[np.ndarray, np.n
 
 @dataclass(frozen=True)
 class Automaton:
-    """A byte moves state s to `table[s, byte_class[byte]]`. Bit i of `accepts[s]` ends pattern i."""
+    """A byte moves state s to `table[s, byte_class[byte]]`.
+
+    The patterns `accept_sets[accepts[s]]` end there, and the first of those sets is empty.
+    """
 
     byte_class: np.ndarray
     table: np.ndarray
     accepts: np.ndarray
+    accept_sets: list[tuple[int, ...]]
+
+    @classmethod
+    def searching(cls, patterns: Sequence[str], first: int = 0) -> list[tuple[int, "Automaton"]]:
+        """Automata that together find all patterns anywhere, each with its first pattern's number.
+
+        That is a single one, unless it would need more than `MAX_STATES`.
+        """
+        try:
+            return [(first, cls.of(patterns, anywhere=True))]
+        except TooManyStates:
+            if len(patterns) == 1:
+                raise
+        half = len(patterns) // 2
+        return cls.searching(patterns[:half], first) + cls.searching(patterns[half:], first + half)
 
     @classmethod
     def of(
@@ -123,25 +144,25 @@ class Automaton:
         Matches begin at the first byte read, or at any byte if `anywhere`. A `backwards` automaton
         reads them from their last byte to their first.
         """
-        if len(patterns) > MAX_PATTERNS:
-            raise ValueError(f"One automaton takes at most {MAX_PATTERNS} patterns")
         positions, wholes = _Positions(backwards), []
         for pattern in patterns:
             parsed = _parser.parse(pattern.encode())
             flags, parsed.state.flags = parsed.state.flags, 0
             wholes.append(positions.sequence(parsed, flags | re.ASCII.value))
         first = sum(whole.first for whole in wholes)
+        last = sum(whole.last for whole in wholes)
+        ending = {at: number for number, whole in enumerate(wholes) for at in _members(whole.last)}
         classes = list(dict.fromkeys(positions.reading))
 
         @cache
-        def state_after(read: int) -> tuple[int, int]:
+        def state_after(read: int) -> tuple[int, tuple[int, ...]]:
             """The positions that may read the next byte, and the patterns that have just ended."""
             ahead = first if anywhere else 0
             for position in _members(read):
                 ahead |= positions.followers[position]
-            return ahead, sum(bool(read & whole.last) << bit for bit, whole in enumerate(wholes))
+            return ahead, tuple(sorted({ending[at] for at in _members(read & last)}))
 
-        start = first, sum(whole.optional << bit for bit, whole in enumerate(wholes))
+        start = first, tuple(number for number, whole in enumerate(wholes) if whole.optional)
         states, numbers, table = [start], {start: START}, []
         for ahead, _ in states:
             targets = [state_after(ahead & readers) for readers in classes]
@@ -150,12 +171,13 @@ class Automaton:
                     numbers[target] = len(states)
                     states.append(target)
             if len(states) > MAX_STATES:
-                raise ValueError(f"These patterns need more than {MAX_STATES} states")
+                raise TooManyStates(f"These patterns need more than {MAX_STATES} states")
             table.append([numbers[target] for target in targets])
 
-        accepts = [ended for _, ended in states]
+        accept_sets = {(): 0}
+        accepts = [accept_sets.setdefault(ended, len(accept_sets)) for _, ended in states]
         byte_class = np.array([classes.index(readers) for readers in positions.reading], np.uint8)
-        return cls(byte_class, *_minimised(np.array(table), np.array(accepts, np.int64)))
+        return cls(byte_class, *_minimised(np.array(table), np.array(accepts)), list(accept_sets))
 
     @cached_property
     def _as_lists(self) -> tuple[list[list[int]], list[bool], list[bool]]:

@@ -1,10 +1,12 @@
 """Finding and redacting credentials, with all rules compiled into one deterministic automaton.
 
 One pass over the bytes finds where any rule's match ends, however many rules there are. Only from
-those rare places does a rule's own automaton walk back to the start. Nothing backtracks.
+those rare places does a rule's own automaton walk back to the start. Nothing backtracks. Rules that
+would multiply each other's states beyond all bounds are shared among a few automata instead.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -43,25 +45,32 @@ class SecretRule:
         return f"(?:{self.lead})(?:{self.secret})"
 
 
+_ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+
+# The end of a line, also escaped as in JSON, and the next line's indentation.
+_NEW_LINE = r"(?:[\r\n]|\\+[rn])[\x20\t]*"
+
 # Values assigned to a sensitive name, cloud access key ids, and long hexadecimal keys.
 BASE_RULES = (
-    SecretRule(
-        "assign",
-        r"[A-Za-z0-9+/_.=-]+",
-        lead=r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""",
-        min_length=8,
-    ),
+    SecretRule("assign", r"[A-Za-z0-9+/_.=-]+", lead=_ASSIGNMENT, min_length=8),
     SecretRule("access", r"AKIA[A-Z0-9]{12,}"),
-    SecretRule("hex", r"[0-9a-f]{32,}"),
+    # Counting all 32 digits in the automaton would multiply the states of every other rule.
+    SecretRule("hex", r"[0-9a-f]{12,}", min_length=32),
 )
 
-# Further credentials, by their publicly documented formats.
+# Further credentials, by their publicly documented formats, and assigned values that hold symbols.
 DEFAULT_RULES = (
     *BASE_RULES,
     SecretRule("github", r"gh[pousr]_[A-Za-z0-9]+", min_length=40),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]+", min_length=15),
     SecretRule("jwt", r"eyJ[A-Za-z0-9_.-]+", min_length=60),
-    SecretRule("private_key", r"[A-Za-z0-9+/=\r\n]+", lead=r"PRIVATE KEY-----\r?\n", min_length=60),
+    SecretRule(
+        "private_key",
+        rf"(?:[A-Za-z0-9+/=]|\\/|{_NEW_LINE})+",
+        lead=rf"PRIVATE KEY-----(?:{_NEW_LINE})+",
+        min_length=60,
+    ),
+    SecretRule("password", r"""[\w+/.=-]*[!#$%&*?@^~][^\s"']*""", lead=_ASSIGNMENT, min_length=8),
 )
 
 
@@ -90,27 +99,29 @@ class _RuleAutomata:
 
 
 class SecretScanner:
-    """The compiled rules. Their size is bounded by the most states that an automaton may have."""
+    """The compiled rules. Their size depends on the rules alone."""
 
     def __init__(self, rules: Sequence[SecretRule]) -> None:
         self._kinds = pa.array([rule.kind for rule in rules], pa.string())
         self._each = [_RuleAutomata(rule) for rule in rules]
-        self.combined = Automaton.of([rule.pattern for rule in rules], anywhere=True)
+        self.combined = Automaton.searching([rule.pattern for rule in rules])
 
     def _matches(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The row, the rule and the three character positions of each match, by start and rule."""
         content, bounds = arrays.unpacked(texts)
         content = np.insert(content, bounds[1:], SEPARATOR)
         bounds = bounds + np.arange(len(bounds))
-        states = self.combined.states_after(content)
-        last_bytes = np.flatnonzero((self.combined.accepts > 0).take(states))
-        ended, raw = self.combined.accepts[states[last_bytes]], content.tobytes()
+        ends, raw = defaultdict(list), content.tobytes()
+        for first, automaton in self.combined:
+            states = automaton.states_after(content)
+            last_bytes = np.flatnonzero((automaton.accepts > 0).take(states))
+            for at, ended in zip(last_bytes.tolist(), automaton.accepts[states[last_bytes]], strict=True):
+                for number in automaton.accept_sets[ended]:
+                    ends[first + number].append(at + 1)
         found = sorted(
             (start, number, end, secret_start)
-            for number, rule in enumerate(self._each)
-            for start, end, secret_start in rule.matches(
-                raw, (last_bytes[ended >> number & 1 == 1] + 1).tolist()
-            )
+            for number, own in ends.items()
+            for start, end, secret_start in self._each[number].matches(raw, own)
         )
         found = np.array(found, np.int64).reshape(-1, 4)
         rows = np.searchsorted(bounds, found[:, 0], "right") - 1
@@ -149,6 +160,9 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES) -
     Positions count code points, and the end is excluded. Findings of different rules may overlap;
     they are listed by their start, and then in the order of the rules. A null or empty text has
     none. Every row gets a result, also a repeated one or one without an id.
+
+    A long text is taken whole, in memory that grows with its size. An empty table gives no rows,
+    and other columns are not read, whatever their names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_scanner(tuple(rules)))
     return per_document(docs, lambda texts: shared.value.findings(texts), _FINDINGS)
@@ -161,6 +175,9 @@ def redact_secrets(
 
     Secrets that overlap or touch become one placeholder. All rows and columns stay, and `n_chars`
     is brought up to date if there is one. Texts without a secret, null ones too, are not touched.
+
+    A long text is taken whole, in memory that grows with its size. An empty table stays empty, and
+    the columns may have any names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_scanner(tuple(rules)))
     pairs = beside_rows(docs, lambda texts: shared.value.redacted(texts, placeholder), "text string")

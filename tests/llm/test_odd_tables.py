@@ -102,7 +102,7 @@ def test_each_stage_s_decision_reaches_the_packed_tokens(spark, tmp_path):
     # The first of this pair is toxic, so the second is the one that stays.
     texts[103] = expected[103] = texts[4].removesuffix(" grumpf")
     texts[105], expected[105] = f"{texts[105]} [{passage}]", f"{texts[105]} []"
-    texts[106], expected[106] = f"{texts[106]} passwd=n0t-real!", f"{texts[106]} passwd=[REDACTED]!"
+    texts[106], expected[106] = f"{texts[106]} passwd=n0t-real!", f"{texts[106]} passwd=[REDACTED]"
 
     rows = [(number, text, "en", "web", len(text)) for number, text in texts.items()]
     labels = [(number, 1, int(number % 4 == 0)) for number in range(80)]

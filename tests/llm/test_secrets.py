@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from lapsewatch.llm import queries
 from lapsewatch.llm.kernels.automata import Automaton
-from lapsewatch.llm.secrets import SecretRule, SecretScanner, find_secrets, redact_secrets
+from lapsewatch.llm.secrets import DEFAULT_RULES, SecretRule, SecretScanner, find_secrets, redact_secrets
 from tests.llm.texts import ODD_TEXTS, by_id, documents, given_rows
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
@@ -44,7 +44,7 @@ def test_an_automaton_matches_what_its_pattern_does(pattern, text):
     assert Automaton.of([pattern]).match_ends(content, 0) == [b for a, b in spans if a == 0]
     combined = Automaton.of(["cc", pattern], anywhere=True)
     accepts = combined.accepts[combined.states_after(np.frombuffer(content, np.uint8))]
-    ends = (np.flatnonzero(accepts & 2) + 1).tolist()
+    ends = [end for end, ended in enumerate(accepts, 1) if 1 in combined.accept_sets[ended]]
     assert ends == sorted({b for _, b in spans})
     starts = Automaton.of([pattern], backwards=True).match_starts(content, ends)
     assert starts == sorted({a for a, _ in spans})
@@ -66,6 +66,27 @@ def test_the_leftmost_match_wins_even_if_another_ends_first():
     assert [(one["start"], one["end"]) for one in found["findings"][0].as_py()] == [(0, 4), (6, 8)]
 
 
+@pytest.mark.parametrize(("max_states", "is_split"), [(200_000, False), (400, True)])
+def test_hundreds_of_rules_find_what_their_expressions_do(monkeypatch, max_states, is_split):
+    monkeypatch.setattr("lapsewatch.llm.kernels.automata.MAX_STATES", max_states)
+    draw, rules = random.Random(6), [SecretRule(str(n), f"{n}_[a-z]{{{1 + n % 3},}}") for n in range(300)]
+    text = " ".join(f"{draw.randrange(400)}_{'k' * draw.randrange(5)}" for _ in range(2_000))
+    scanner = SecretScanner(rules)
+    found = scanner.findings(pa.array([text]))["findings"][0].as_py()
+    expected = [(*match.span(), rule.kind) for rule in rules for match in re.finditer(rule.secret, text)]
+    assert sorted((one["start"], one["end"], one["kind"]) for one in found) == sorted(expected)
+    assert (len(scanner.combined) > 1) == is_split
+
+
+def test_indented_and_escaped_keys_and_whole_passwords_are_redacted():
+    cases = {
+        f"PRIVATE KEY-----{gap}{'M' * 64}{gap}Mw=={gap}-----END": f"PRIVATE KEY-----{gap}#-----END"
+        for gap in ("\n    ", "\r\n\t", r"\n", r"\r\n", r"\\n")
+    }
+    cases |= {"password=Summer2024!xyz$tail ok": "password=# ok", "secret: 'a$b!c@d#e'": "secret: '#'"}
+    assert SecretScanner(DEFAULT_RULES).redacted(pa.array(list(cases)), "#")["text"] == list(cases.values())
+
+
 def test_findings_equal_those_of_each_base_expression(spark, in_small_parts):
     draw = random.Random(5)
     pieces = ["token", "PassWord", "passwd", "api_key", "APIKEY", "ſecret", "=", ":", " ", "'", '"']

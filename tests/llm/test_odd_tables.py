@@ -37,6 +37,9 @@ REPORTS = {
     queries.balanced_shards: (3, 2),
     queries.token_files: (3, 0),
     queries.packed_sequences: (3, 2),
+    queries.importance_sample: (3, 2),
+    queries.personal_data_spans: (3, 2),
+    queries.dataset_manifest: (3, 2),
 }
 
 
@@ -65,7 +68,7 @@ def empty_corpus(spark, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
 def test_a_report_accounts_for_odd_rows_and_for_none(spark, odd_corpus, empty_corpus, report):
-    result = report(spark, odd_corpus).drop("grown_shard", "rejected_by")
+    result = report(spark, odd_corpus).drop("grown_shard", "rejected_by", "rank")
     rows = [row for row in result.collect() if not row.asDict().get("piece")]
     expected = Counter([*range(len(ODD_TEXTS)), -(2**63), 2**63 - 1])
     expected[3], expected[None] = REPORTS[report]
@@ -85,6 +88,14 @@ def test_a_stage_passes_clean_odd_rows_on_unchanged(spark, odd_corpus, name, sta
     assert Counter(result.collect()) == expected
 
 
+def test_the_packing_stage_places_every_odd_row_whatever_its_other_columns(spark, odd_corpus):
+    docs = read_corpus_table(spark, odd_corpus, "documents")
+    pieces = corpus_pipeline.packed_for_training(spark, docs, odd_corpus).collect()
+    assert Counter(row.doc_id for row in pieces if row.piece == 0) == Counter(row.doc_id for row in docs.collect())
+    assert len({(row.sequence_id, row.offset) for row in pieces}) == len(pieces)
+    assert all(row.offset + row.length <= queries.SEQUENCE_TOKENS for row in pieces)
+
+
 def test_the_pipeline_of_no_documents_is_empty(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
 

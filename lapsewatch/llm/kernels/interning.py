@@ -1,7 +1,8 @@
 """Giving equal byte strings one slot of an open-addressed table, a whole batch at a time."""
 
+import zlib
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import xxhash
@@ -19,6 +20,14 @@ _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # Strings are compared side by side up to this length, and the few longer ones singly.
 _LONG_STRING = 256
 
+# CRC-32 is linear: that of a string is that of as many zeros, changed by each byte according to its
+# distance from the end.
+_CRC_OF_ZEROS = np.array([zlib.crc32(bytes(length)) for length in range(_STRIPE + 1)], np.uint32)
+_CRC_CHANGES = _CRC_OF_ZEROS[1:, None] ^ np.array(
+    [[zlib.crc32(bytes([byte]) + bytes(after)) for byte in range(256)] for after in range(_STRIPE)],
+    np.uint32,
+)
+
 EMPTY = -1
 
 
@@ -69,6 +78,21 @@ class Strings:
         state[rows] = np.fromiter(map(xxhash.xxh64_intdigest, self.take(rows)), np.uint64)
         return state
 
+    def crc32(self, numbers: np.ndarray) -> np.ndarray:
+        """The CRC-32 of some of the strings, eight bytes at a time from their ends."""
+        starts, lengths = self.starts[numbers], self.lengths[numbers]
+        checksums, rows = _CRC_OF_ZEROS.take(lengths, mode="clip"), np.arange(len(numbers))
+        for done in range(0, _STRIPE, 8):
+            rows = rows[lengths[rows] > done]
+            spare = lengths[rows] - (done + 8)
+            lane = self._eight_bytes_at[starts[rows] + np.maximum(spare, 0)]
+            lane <<= (8 * np.maximum(-spare, 0)).view(np.uint64)
+            changes = map(np.take, _CRC_CHANGES[done:], lane.view(np.uint8).reshape(-1, 8).T[::-1])
+            checksums[rows] ^= reduce(np.bitwise_xor, changes)
+        rows = rows[lengths[rows] > _STRIPE]
+        checksums[rows] = np.fromiter(map(zlib.crc32, self.take(numbers[rows])), np.uint32)
+        return checksums
+
     def equal(self, these: np.ndarray, those: np.ndarray) -> np.ndarray:
         """Whether each of `these` strings has the same bytes as its partner among `those`."""
         lengths, read = self.lengths[these], self._eight_bytes_at

@@ -9,7 +9,6 @@ once for each distinct n-gram and every occurrence is just a slot number.
 """
 
 import math
-import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -76,8 +75,7 @@ class _GramTable:
 
         slots, holders = intern(grams, grams.xxhash64())
         used, bucket = np.flatnonzero(holders != EMPTY), np.zeros(len(holders), np.int32)
-        checksums = np.fromiter(map(zlib.crc32, grams.take(holders[used])), np.int64, len(used))
-        bucket[used] = checksums % features.buckets
+        bucket[used] = grams.crc32(holders[used]) % features.buckets
         count = np.bincount(slots, minlength=len(holders))
         return cls(bucket, count, slots, owners[last], len(ends))
 

@@ -55,10 +55,11 @@ def random_strings(alphabet: bytes, lengths: list[int]) -> Strings:
     return Strings(content, np.array(starts), np.array(lengths))
 
 
-def test_keys_are_the_xxhash64_of_strings_of_every_length():
+def test_keys_and_checksums_are_the_standard_ones_for_strings_of_every_length():
     strings = random_strings(bytes(range(256)), list(range(70)) * 5)
-    expected = map(xxhash.xxh64_intdigest, strings.take(np.arange(350)))
-    assert strings.xxhash64().tolist() == list(expected)
+    values = strings.take(np.arange(350))
+    assert strings.xxhash64().tolist() == list(map(xxhash.xxh64_intdigest, values))
+    assert strings.crc32(np.arange(350)).tolist() == list(map(zlib.crc32, values))
 
 
 @pytest.mark.parametrize("key_mask", [2**64 - 1, 3, 0])

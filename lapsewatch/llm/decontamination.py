@@ -186,11 +186,12 @@ class _Sieve:
         self._widths: set[int] = set()
         for part in parts:
             words = _normalised(part.select("text").toArrow()["text"])
-            widths = [window_width(n, limits.min_words, limits.min_coverage) for n in words.counts.tolist()]
-            self._widths.update(filter(None, widths))
-            counts = np.where(words.counts > 0, words.counts - np.array(widths, np.int64) + 1, 0)
+            each = (window_width(n, limits.min_words, limits.min_coverage) for n in words.counts)
+            widths = np.fromiter(each, np.int64)
+            self._widths.update(widths[widths > 0].tolist())
+            counts = np.where(widths > 0, words.counts - widths + 1, 0)
             starts = arrays.ranges(words.bounds[:-1], counts)
-            ends = starts + np.repeat(np.array(widths, np.int64), counts)
+            ends = starts + np.repeat(widths, counts)
             windows = SequenceHashes(words.hashes()).of(starts, ends)
             for probe in range(_SIEVE_PROBES):
                 np.bitwise_or.at(self._bits, *self._probed(windows, probe))

@@ -28,7 +28,7 @@ _LONG_WORD = 64
 
 
 def hash_key() -> int:
-    """A fresh key for `Words.hashes`. Nobody can write texts that collide under a key yet to be drawn."""
+    """A fresh key for `Words.hashes`. No text can be crafted against a key yet to be drawn."""
     return int.from_bytes(os.urandom(8))
 
 

@@ -150,8 +150,9 @@ def fit_profiles(
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), clean_text()).dropna()
     counted = labelled.mapInArrow(count, "lang string, gram long, n long")
     totals = stored(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "n-gram-counts")
-    entries = _most_frequent(totals, size).limit(max_bytes // _ENTRY_BYTES + 1).toArrow().sort_by("gram")
-    if len(entries) * _ENTRY_BYTES > max_bytes:
+    max_entries = max_bytes // _ENTRY_BYTES
+    entries = _most_frequent(totals, size).limit(max_entries + 1).toArrow().sort_by("gram")
+    if len(entries) > max_entries:
         raise ValueError(f"The profiles take over {max_bytes} bytes; lower size or raise max_bytes")
     languages = sorted(pc.unique(entries["lang"]).to_pylist())
 

@@ -111,7 +111,7 @@ def _grown(
 
 
 def _handed_down(levels: Sequence[DataFrame], roots: DataFrame) -> DataFrame:
-    """The leaves, with the columns of their tree's row in `roots` and their steps before its `proof`."""
+    """The leaves with their tree's row of `roots`, and their own steps before its `proof`."""
     step = F.array(F.struct("before", "after"))
     longer = F.when(F.col("width") > 1, F.concat(step, "proof")).otherwise(F.col("proof"))
     nodes = roots.withColumn("index", F.lit(0).cast("long"))

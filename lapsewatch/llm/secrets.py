@@ -115,7 +115,8 @@ class SecretScanner:
         for first, automaton in self.combined:
             states = automaton.states_after(content)
             last_bytes = np.flatnonzero((automaton.accepts > 0).take(states))
-            for at, ended in zip(last_bytes.tolist(), automaton.accepts[states[last_bytes]], strict=True):
+            accepts = automaton.accepts[states[last_bytes]]
+            for at, ended in zip(last_bytes.tolist(), accepts, strict=True):
                 for number in automaton.accept_sets[ended]:
                     ends[first + number].append(at + 1)
         found = sorted(

@@ -66,7 +66,8 @@ def _fingerprinted(
     windows, bounds = words.window_starts(width)
     suspect = np.unpackbits(suspects, count=len(windows)).view(bool)
     windows = windows[suspect]
-    homes, prints = (SequenceHashes(words.hashes(key), key).of(windows, windows + width) for key in keys)
+    ends = windows + width
+    homes, prints = (SequenceHashes(words.hashes(key), key).of(windows, ends) for key in keys)
     return windows, arrays.owners(bounds)[suspect], routes.distinct(homes, prints)
 
 

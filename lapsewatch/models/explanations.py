@@ -53,8 +53,8 @@ class SavedForest:
             for branch, bounds in branches.items():
                 narrowed = (*bounds, share * weights[branch] / sum(weights.values()))
                 waiting.append((tree, branch, tests | {column: narrowed}))
-        stacked = {tested: tuple(map(np.array, zip(*own, strict=True))) for tested, own in boxes.items()}
-        return cls(model, stacked)
+        columns = {tested: zip(*own, strict=True) for tested, own in boxes.items()}
+        return cls(model, {tested: tuple(map(np.array, own)) for tested, own in columns.items()})
 
     @property
     def base_value(self) -> float:

@@ -26,7 +26,8 @@ class _Histories:
         self._owners = np.repeat(np.arange(len(batch)), lengths)
         days, self._items = np.divmod(batch["events"].flatten().to_numpy(), n_items)
         times = self._owners * (np.ptp(days) + gaps.stop) + days
-        self._first, self._stop = (np.searchsorted(times, times + gap) for gap in (gaps.start, gaps.stop))
+        self._first = np.searchsorted(times, times + gaps.start)
+        self._stop = np.searchsorted(times, times + gaps.stop)
         self.everything = np.arange(len(times))
 
     def extended(self, projection: np.ndarray, item: int) -> np.ndarray:

@@ -32,8 +32,8 @@ def _near_another_source(history: DataFrame, max_days_apart: int) -> DataFrame:
     """The fills around whose `day` a second source has any fill of the patient. Most have none."""
     fills = history.withColumn("day", day_number("fill_date")).where(all_known("patient_id", "day"))
     fills = fills.select("refill_id", "patient_id", "day", "source", *FIELDS)
-    around = Window.partitionBy("patient_id").orderBy("day").rangeBetween(-max_days_apart, max_days_apart)
-    source = _precedence("source")
+    in_time = Window.partitionBy("patient_id").orderBy("day")
+    around, source = in_time.rangeBetween(-max_days_apart, max_days_apart), _precedence("source")
     shared_days = (
         fills.groupBy("patient_id", "day")
         .agg(F.min(source).alias("first"), F.max(source).alias("last"))
@@ -95,11 +95,12 @@ def best_candidates(
 
 
 def mutual_links(best: DataFrame) -> DataFrame:
-    """From `best_candidates`, the pairs that are each other's best. The more trusted is the original."""
+    """From `best_candidates`, the pairs that are each other's best, the more trusted first."""
     chosen = best.where(F.col("other_id").isNotNull())
     from_original = _precedence("source") < _precedence("other_source")
-    returned = chosen.where(~from_original).select("other_id", "refill_id").toDF("refill_id", "other_id")
-    return chosen.where(from_original).join(returned, returned.columns, "left_semi").select(
+    pair = ["refill_id", "other_id"]
+    returned = chosen.where(~from_original).select(*reversed(pair)).toDF(*pair)
+    return chosen.where(from_original).join(returned, pair, "left_semi").select(
         F.col("refill_id").alias("original_id"),
         F.col("other_id").alias("duplicate_id"),
         "patient_id",

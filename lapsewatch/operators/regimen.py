@@ -23,7 +23,8 @@ def regimen_counts(entries: DataFrame, keys: Sequence[str] = PATIENT) -> DataFra
     carry along with every distinct value. No set of values is ever gathered in one task. Unlike two
     `count_distinct`, a generator keeps the partitioning, so bucketed fills are not shuffled.
     """
-    values = stacked({"is_rx": name == "rx_id", "value": F.col(name)} for name in ("rx_id", "drug_class"))
+    counted = ("rx_id", "drug_class")
+    values = stacked({"is_rx": name == "rx_id", "value": F.col(name)} for name in counted)
     is_rx, value = F.col("is_rx"), F.col("value")
     return (
         entries.select(*keys, values)

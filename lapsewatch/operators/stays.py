@@ -139,7 +139,11 @@ def admission_rates(
     at_risk = F.col("followed").bitwiseAND(F.bitwise_not(_days_later("in_care", 1)))
     since = [_days_later("medicated", days) for days in range(1, lapse_days + 1)]
     lately = reduce(Column.bitwiseOR, since)
-    exposures = {"covered": since[0], "gap": lately.bitwiseXOR(since[0]), "lapse": F.bitwise_not(lately)}
+    exposures = {
+        "covered": since[0],
+        "gap": lately.bitwiseXOR(since[0]),
+        "lapse": F.bitwise_not(lately),
+    }
     exposed = ({"exposure": name, "days": days.bitwiseAND(at_risk)} for name, days in exposures.items())
     days, n_days, n_admissions = F.col("days"), F.col("n_days"), F.col("n_admissions")
     totals = (

@@ -1,4 +1,4 @@
-"""How patients' refill behaviour unfolds: when it changed, the habit behind it, what leads to lapses."""
+"""Refill behaviour over time: when it changed, the habit behind it, and what precedes a lapse."""
 
 from datetime import date
 

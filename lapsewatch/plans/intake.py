@@ -132,7 +132,8 @@ def link_duplicate_fills(
         links = write_table(linkage.mutual_links(best), child(folder, "duplicate_links"))
     duplicates = links.select(F.col("duplicate_id").alias("refill_id"))
     with cached(fills.join(duplicates, "refill_id", "left_anti")) as once:
-        write_table(history.with_true_sequence(once), child(folder, "linked_history", "refills.parquet"))
+        linked = history.with_true_sequence(once)
+        write_table(linked, child(folder, "linked_history", "refills.parquet"))
     return links
 
 

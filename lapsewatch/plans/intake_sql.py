@@ -110,10 +110,10 @@ GROUP BY fill_month
 DUPLICATE_LINKS = f"""
 WITH history AS MATERIALIZED ({FILL_HISTORY}), candidates AS (
     SELECT a.refill_id AS id, b.refill_id AS other_id, patient_id, a.source, b.source AS other_source,
-           list_count(
-               list_filter([a.rx_id = b.rx_id, a.drug_class = b.drug_class, a.days_supply = b.days_supply],
-                           lambda agrees: agrees)
-           )::INT AS n_agree,
+           list_count(list_filter(
+               [a.rx_id = b.rx_id, a.drug_class = b.drug_class, a.days_supply = b.days_supply],
+               lambda agrees: agrees
+           ))::INT AS n_agree,
            abs(a.fill_date - b.fill_date)::INT AS days_apart
     FROM history a JOIN history b USING (patient_id)
     WHERE a.source <> b.source AND abs(a.fill_date - b.fill_date) <= 3

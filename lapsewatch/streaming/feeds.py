@@ -100,7 +100,8 @@ def ordered_feed(
     adds an empty part, so that a job that was stopped before its timers rang gets a batch for them.
     """
     arrivals = table_feed(spark, input_dir, table, folder, batches=1, max_files=math.inf)
-    parts, files_per_batch = child(folder, "in_order"), math.ceil(shuffle_partitions(arrivals) / batches)
+    parts = child(folder, "in_order")
+    files_per_batch = math.ceil(shuffle_partitions(arrivals) / batches)
 
     def sort(delivery: DataFrame, number: int) -> None:
         ranges = delivery.distinct().repartitionByRange(batches * files_per_batch, *order)

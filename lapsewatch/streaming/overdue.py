@@ -126,18 +126,19 @@ class OverdueAlerts(StreamJob):
         columns = INPUT_TABLES["claims"].names
         with cached(self._screened(changed.where(is_claim)[columns])) as claims:
             refused = claims.where(~is_used).select(*columns, "reason").distinct()
-            dues = claims.where(is_used).groupBy("rx_id", "due").agg(F.min("received").alias("received"))
+            first_receipt = F.min("received").alias("received")
+            dues = claims.where(is_used).groupBy("rx_id", "due").agg(first_receipt)
             _, latest = side_by_side(
                 self.spark,
                 partial(append_new, refused, child(self.folder, "quarantine"), ["claim_no"]),
                 partial(write_table, dues, self._refills_folder(version)),
             )
         # A timer rings in the batch after the one that ended its day, which may hold its refill.
-        refills = latest.union(read_stored(self.spark, self._refills_folder(version - 1), latest.schema))
+        before = read_stored(self.spark, self._refills_folder(version - 1), latest.schema)
         rung = changed.where(~is_claim).select("rx_id", "due_date", "patient_id", "alert_on")
         touched = rung.select("rx_id").union(latest.select("rx_id"))
         stored = self.alerts.read(before=version, keys=touched)
-        self.alerts.upsert(_advanced(stored, rung, refills), version)
+        self.alerts.upsert(_advanced(stored, rung, latest.union(before)), version)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

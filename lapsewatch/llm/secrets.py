@@ -32,20 +32,31 @@ class SecretRule:
 
     Each rule takes its leftmost, longest matches that do not overlap. Of those, the ones whose
     secret has fewer than `min_length` characters are then dropped. Patterns see UTF-8 bytes.
+
+    A secret that may run over almost any text would double the states of all other rules. Such a
+    rule names an `opening`, which begins each of its secrets and is one itself. The shared pass
+    looks only for that, and the match is then followed to its end.
     """
 
     kind: str
     secret: str
     lead: str = ""
     min_length: int = 1
+    opening: str | None = None
 
     @property
     def pattern(self) -> str:
         """The whole match as one regular expression."""
         return f"(?:{self.lead})(?:{self.secret})"
 
+    @property
+    def searched(self) -> str:
+        """The part of a match that the shared pass looks for."""
+        return f"(?:{self.lead})(?:{self.opening or self.secret})"
+
 
-_ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+_SETTING = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*"""
+_ASSIGNMENT = f"""{_SETTING}["']?"""
 
 # The end of a line, also escaped as in JSON, and the next line's indentation.
 _NEW_LINE = r"(?:[\r\n]|\\+[rn])[\x20\t]*"
@@ -58,7 +69,8 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]{12,}", min_length=32),
 )
 
-# Further credentials, by their publicly documented formats, and assigned values that hold symbols.
+# Further credentials, by their publicly documented formats, and assigned values that hold symbols
+# or stand in quotes. A quoted value ends at its closing quote, or else with its line.
 DEFAULT_RULES = (
     *BASE_RULES,
     SecretRule("github", r"gh[pousr]_[A-Za-z0-9]+", min_length=40),
@@ -71,6 +83,10 @@ DEFAULT_RULES = (
         min_length=60,
     ),
     SecretRule("password", r"""[\w+/.=-]*[!#$%&*?@^~][^\s"']*""", lead=_ASSIGNMENT, min_length=8),
+    *(
+        SecretRule("quoted", f"(?:{character})+", _SETTING + quote, min_length=8, opening=character)
+        for quote, character in (('"', r'[^"\\\r\n]|\\[^\r\n]'), ("'", r"[^'\\\r\n]|\\[^\r\n]"))
+    ),
 )
 
 
@@ -104,7 +120,7 @@ class SecretScanner:
     def __init__(self, rules: Sequence[SecretRule]) -> None:
         self._kinds = pa.array([rule.kind for rule in rules], pa.string())
         self._each = [_RuleAutomata(rule) for rule in rules]
-        self.combined = Automaton.searching([rule.pattern for rule in rules])
+        self.combined = Automaton.searching([rule.searched for rule in rules])
 
     def _matches(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The row, the rule and the three character positions of each match, by start and rule."""

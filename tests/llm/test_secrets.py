@@ -1,5 +1,6 @@
 """The automata against Python's regular expressions. All credentials here are made up."""
 
+import dataclasses
 import hashlib
 import random
 import re
@@ -36,6 +37,12 @@ def base_spans(text):
     return sorted(found, key=lambda span: span[1])
 
 
+def quoted_spans(text):
+    setting = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*"""
+    patterns = (rf"{setting}{quote}((?:[^{quote}\\\r\n]|\\[^\r\n])+)" for quote in "\"'")
+    return [("quoted", *m.span()) for one in patterns for m in re.finditer(one, text or "") if len(m[1]) >= 8]
+
+
 @settings(max_examples=120, deadline=None)
 @given(PATTERNS, st.text("abc", max_size=9))
 def test_an_automaton_matches_what_its_pattern_does(pattern, text):
@@ -87,6 +94,28 @@ def test_indented_and_escaped_keys_and_whole_passwords_are_redacted():
     assert SecretScanner(DEFAULT_RULES).redacted(pa.array(list(cases)), "#")["text"] == list(cases.values())
 
 
+def test_quoted_values_are_redacted_to_their_closing_quote():
+    # The pass phrases are made up for the test.
+    cases = {
+        'password = "my cat is grey" ok': 'password = "#" ok',
+        "{'secret': 'él dijo \"sí\" ayer', 'user': 'ann lee'}": "{'secret': '#', 'user': 'ann lee'}",
+        r'token:"one \" two three" ok': 'token:"#" ok',
+        'passwd="never closed at all\nnext line': 'passwd="#\nnext line',
+        'token = "a b" and "a long quotation"': None,
+    }
+    assert SecretScanner(DEFAULT_RULES).redacted(pa.array(list(cases)), "#")["text"] == list(cases.values())
+
+
+def test_a_search_for_openings_finds_what_a_search_for_whole_secrets_does():
+    draw, pieces = random.Random(8), ["token=", "secret: ", '"', "'", "\\", " ", "\n", "abc", "é"]
+    texts = pa.array(["".join(draw.choices(pieces, k=60)) for _ in range(400)])
+    by_opening = [rule for rule in DEFAULT_RULES if rule.opening]
+    whole = [dataclasses.replace(rule, opening=None) for rule in by_opening]
+    found, expected = (SecretScanner(rules).redacted(texts, "#")["text"] for rules in (by_opening, whole))
+    assert found == expected
+    assert sum(text is not None for text in found) > 100
+
+
 def test_findings_equal_those_of_each_base_expression(spark, in_small_parts):
     draw = random.Random(5)
     pieces = ["token", "PassWord", "passwd", "api_key", "APIKEY", "ſecret", "=", ":", " ", "'", '"']
@@ -95,9 +124,9 @@ def test_findings_equal_those_of_each_base_expression(spark, in_small_parts):
     texts += [*ODD_TEXTS, "token=token: abcdefghij", "f" * 16, "f" * 16, "secret=" + "token" * 40_000]
     found = by_id(find_secrets(documents(spark, texts)))
     assert [[one[:3] for one in found[n].findings] for n in range(len(texts))] == [
-        base_spans(text) for text in texts
+        sorted(base_spans(text) + quoted_spans(text), key=lambda span: span[1]) for text in texts
     ]
-    assert {one.kind for row in found.values() for one in row.findings} == {"assign", "access", "hex"}
+    assert {one.kind for row in found.values() for one in row.findings} == {"assign", "access", "hex", "quoted"}
 
 
 def test_redaction_hides_every_kind_and_leaves_the_rest(spark):

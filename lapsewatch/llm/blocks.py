@@ -194,8 +194,12 @@ class TextBlocks:
         span = 1 if n_buckets <= _MAX_DIRECT_BUCKETS else math.isqrt(n_buckets)
         self.routes = Routes(n_buckets, span)
 
+    def block_of(self, doc_id: str) -> Column:
+        """The block that holds the document whose id is in this column."""
+        return F.pmod(F.xxhash64(doc_id), F.lit(self.n_blocks)).cast("int")
+
     def _blocks(self) -> GroupedData:
-        return _grouped(self._rows, F.pmod(F.xxhash64("doc_id"), F.lit(self.n_blocks)), "block")
+        return _grouped(self._rows, self.block_of("doc_id"), "block")
 
     def each(self, kernel: Callable[[int, pa.Table], Columns], ddl: str) -> DataFrame:
         """The rows that `kernel` makes of each block's number and documents."""

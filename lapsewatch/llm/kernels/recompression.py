@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from lapsewatch.llm.kernels import arrays
 
@@ -104,3 +105,17 @@ def anchors(words: np.ndarray, width: int, rounds: int) -> np.ndarray:
         ranked = (ends - starts).astype(np.uint64) * one_word | level.names[new] >> length_bits
         np.maximum.at(best, arrays.ranges(first_window, counts), np.repeat(ranked, counts))
     return best
+
+
+def exact_names(words: pa.Array, width: int) -> np.ndarray:
+    """A number for each window of `width` words, which two windows share only if they are equal.
+
+    Nothing rests on a hash. A dictionary names the words, and then in each round the pairs of names
+    that together span up to twice as many words (Karp, Miller and Rosenberg 1972).
+    """
+    names, span = words.dictionary_encode().indices.to_numpy(), 1
+    while span < width:
+        step = min(span, width - span)
+        pairs = names[:-step].astype(np.int64) << 32 | names[step:]
+        names, span = pa.array(pairs).dictionary_encode().indices.to_numpy(), span + step
+    return names

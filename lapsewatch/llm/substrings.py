@@ -2,25 +2,30 @@
 
 1. Each text is recompressed, which gives each window of words an anchor: the longest symbol that
    the window alone decides. About one anchor in seven words is counted across the corpus.
-2. A window can repeat only if its anchor does. Only such windows are fingerprinted, and the
-   smallest id with each fingerprint is found across the corpus.
-3. Each block removes the windows that it does not have first.
-
-The three passes share one shuffle of the texts.
-
-A fingerprint has 64 bits and meets only the million or so in its bucket, which an independent hash
-chooses. So about one window in 10^13 is mistaken for another, whatever the size of the corpus. Both
-hashes have keys of their own, drawn anew for each run, so that holds for crafted texts too.
+2. A window can repeat only if its anchor does. Only such windows get a short fingerprint, and the
+   smallest id with that fingerprint is their witness: the document that seems to have them first.
+3. The passages that seem to repeat go to the blocks of their witnesses, each distinct one once.
+4. There, words and pairs are named exactly, and a window is confirmed by an earlier one of its name.
+   Equal windows have one witness. So if that has none of them, they are all refuted together, and
+   the earliest of them is the true first occurrence.
+5. Each block removes its seeming repeats, except such first occurrences.
+
+Hashes thus only decide what is compared, and never what is removed. The passes share one shuffle of
+the texts.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lapsewatch.llm import blocks
 from lapsewatch.llm.corpus import Columns
 from lapsewatch.llm.kernels import arrays
-from lapsewatch.llm.kernels.recompression import anchors
+from lapsewatch.llm.kernels.recompression import anchors, exact_names
 from lapsewatch.llm.kernels.words import SequenceHashes, Words, hash_key
 
 _RESULT = """
@@ -28,6 +33,15 @@ _RESULT = """
     removed array<struct<start: long, end: long>>, text string
 """
 
+# A passage has the `words` from word `start` of a document on. A row without a witness is instead a
+# block's note to itself, with a bit for each of its words: whether a seeming repeat starts there.
+_PASSAGES = "note_for int, witness long, words binary, doc_id long, start long"
+
+# Passages are cut by their content, into pieces of about and at most this many windows. Near copies
+# then send the same pieces, so what a witness receives does not grow with the number of its copies.
+_PIECE_WINDOWS = 32
+_MAX_PIECE_WINDOWS = 128
+
 
 def _anchor_counts(
     block: int, words: Words, width: int, rounds: int, routes: blocks.Routes, key: int
@@ -60,25 +74,75 @@ def _suspects(replies: pa.Table) -> np.ndarray:
 
 
 def _fingerprinted(
-    words: Words, suspects: np.ndarray, width: int, routes: blocks.Routes, keys: tuple[int, int]
-) -> tuple[np.ndarray, np.ndarray, blocks.DistinctKeys]:
-    """The first word and the row of each suspect window, and their distinct fingerprints."""
+    words: Words, suspects: np.ndarray, width: int, key: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first word, the row and the hash of each suspect window."""
     windows, bounds = words.window_starts(width)
     suspect = np.unpackbits(suspects, count=len(windows)).view(bool)
     windows = windows[suspect]
-    ends = windows + width
-    homes, prints = (SequenceHashes(words.hashes(key), key).of(windows, ends) for key in keys)
-    return windows, arrays.owners(bounds)[suspect], routes.distinct(homes, prints)
-
-
-def remove_repeated_passages(docs: DataFrame, width: int = 50, rounds: int = 4) -> DataFrame:
+    hashes = SequenceHashes(words.hashes(key), key).of(windows, windows + width)
+    return windows, arrays.owners(bounds)[suspect], hashes
+
+
+def _pieces(windows: np.ndarray, hashes: np.ndarray, *alike: np.ndarray) -> np.ndarray:
+    """Where each piece begins among these windows. Its windows are consecutive and `alike`."""
+    numbers = np.arange(len(windows))
+    firsts = arrays.run_starts(windows - numbers, np.cumsum(hashes % _PIECE_WINDOWS == 0), *alike)
+    into_run = numbers - np.repeat(firsts, np.diff(firsts, append=len(windows)))
+    return np.flatnonzero(into_run % _MAX_PIECE_WINDOWS == 0)
+
+
+def _spelled(words: Words, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Runs of words, each with one space between its words."""
+    chosen = words.strings().take(arrays.ranges(starts, lengths))
+    return pc.binary_join(arrays.listed(chosen, arrays.bounds_of(lengths)), b" ")
+
+
+def _refuted(rows: pa.Table, passages: pa.Table, width: int) -> Iterator[pa.Table]:
+    """The windows of `passages` that neither their witnesses nor other passages have earlier."""
+    passages = passages.sort_by("witness")
+    _, byte_bounds = arrays.unpacked(passages["words"])
+    for first, count in arrays.slices(byte_bounds, blocks.BLOCK_BYTES, len(passages)):
+        claimed = passages.slice(first, count)
+        witnesses = rows.filter(pc.is_in(rows["doc_id"], claimed["witness"]))
+        texts = [*witnesses["text"].cast(pa.binary()).chunks, *claimed["words"].chunks]
+        ids = np.concatenate([witnesses["doc_id"], claimed["doc_id"]])
+        origins = np.concatenate([np.zeros(len(witnesses), np.int64), claimed["start"]])
+
+        words = Words.of(pa.concat_arrays(texts))
+        windows, bounds = words.window_starts(width)
+        names, owner = exact_names(words.strings(), width)[windows], arrays.owners(bounds)
+        starts = windows + (origins - words.bounds[:-1])[owner]
+        places = np.searchsorted(np.sort(ids), ids)[owner] << 32 | starts
+        earliest = np.full(len(words.starts), np.iinfo(np.int64).max)
+        np.minimum.at(earliest, names, places)
+
+        refuted = np.flatnonzero((earliest[names] == places) & (owner >= len(witnesses)))
+        address = claimed.select(["note_for", "witness"]).take(owner[refuted] - len(witnesses))
+        spelled = _spelled(words, windows[refuted], np.full(len(refuted), width))
+        columns = [*address.columns, spelled, ids[owner[refuted]], starts[refuted]]
+        yield pa.table(columns, schema=claimed.schema)
+
+
+def _delivered(passages: DataFrame, corpus: blocks.TextBlocks, recipient: str) -> DataFrame:
+    """Each distinct passage at its earliest place, for the block of the document `recipient`."""
+    distinct = passages.groupBy("note_for", "witness", "words")
+    earliest = distinct.agg(F.min(F.struct("doc_id", "start")).alias("place"))
+    block = F.coalesce("note_for", corpus.block_of(recipient))
+    return earliest.select("note_for", "witness", "words", "place.*").withColumn("block", block)
+
+
+def remove_repeated_passages(
+    docs: DataFrame, width: int = 50, rounds: int = 4, fingerprint_bits: int = 32
+) -> DataFrame:
     """Remove each word in a window of `width` words whose word sequence also starts earlier.
 
     Earlier means in a document with a smaller id, or further up in the same one. Windows are judged
     on the input, not on what is left. Words are split at ASCII white space and compared as they
     are. The result has `doc_id`, `n_words`, `n_removed`, `removed` (ranges of word numbers, the end
     excluded) and `text` (the kept words, one space apart). More `rounds` of recompression give
-    longer anchors, which repeat less often by chance; they never change the result.
+    longer anchors, which repeat less often by chance, and more `fingerprint_bits` give fewer false
+    witnesses. Neither ever changes the result.
 
     A null or blank text has no words and comes back empty; one shorter than a window loses nothing.
     Repeated rows are one document, and each gets its result. Rows without an id are left out.
@@ -88,26 +152,60 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, rounds: int = 4)
     """
     if width < 1:
         raise ValueError("A window needs at least one word")
+    if not 0 <= fingerprint_bits <= 32:
+        raise ValueError("A fingerprint has from 0 to 32 bits")
     corpus = blocks.TextBlocks(docs)
-    routes, hash_keys = corpus.routes, (hash_key(), hash_key())
+    routes, key = corpus.routes, hash_key()
+
+    def fingerprints(hashes: np.ndarray) -> blocks.DistinctKeys:
+        return routes.distinct(hashes, hashes.astype(np.uint32) & (1 << fingerprint_bits) - 1)
 
     def count_anchors(block: int, rows: pa.Table) -> Columns:
-        return _anchor_counts(block, Words.of(rows["text"]), width, rounds, routes, hash_keys[0])
+        return _anchor_counts(block, Words.of(rows["text"]), width, rounds, routes, key)
 
     def claim_windows(block: int, rows: pa.Table, replies: pa.Table) -> Columns:
         suspects = _suspects(replies)
-        _, owner, keys = _fingerprinted(Words.of(rows["text"]), suspects, width, routes, hash_keys)
+        _, owner, hashes = _fingerprinted(Words.of(rows["text"]), suspects, width, key)
+        keys = fingerprints(hashes)
         first_ids = keys.combined(rows["doc_id"].to_numpy()[owner], np.minimum)
         return routes.messages(block, keys, first_ids, suspects.tobytes())
 
-    def remove_repeats(_: int, rows: pa.Table, replies: pa.Table) -> Columns:
-        words, suspects = Words.of(rows["text"]), blocks.noted(replies, np.uint8)
-        windows, owner, keys = _fingerprinted(words, suspects, width, routes, hash_keys)
-        ids = rows["doc_id"].to_numpy()
-        in_earlier_text = keys.spread(blocks.answers(replies, np.int64)) < ids[owner]
-        places = np.searchsorted(ids, ids)[owner] << 32 | windows - words.bounds[owner]
-        repeats = windows[in_earlier_text | (keys.spread(keys.combined(places, np.minimum)) < places)]
+    def send_passages(block: int, rows: pa.Table, replies: pa.Table) -> Columns:
+        words, ids = Words.of(rows["text"]), rows["doc_id"].to_numpy()
+        windows, owner, hashes = _fingerprinted(words, blocks.noted(replies, np.uint8), width, key)
+        keys, starts = fingerprints(hashes), windows - words.bounds[owner]
+        witnesses = keys.spread(blocks.answers(replies, np.int64))
+        places = np.searchsorted(ids, ids)[owner] << 32 | starts
+        later = (witnesses < ids[owner]) | (keys.spread(keys.combined(places, np.minimum)) < places)
+
+        seems_repeated = np.zeros(len(words.starts), bool)
+        seems_repeated[windows[later]] = True
+        firsts = _pieces(windows[later], hashes[later], owner[later], witnesses[later])
+        heads = np.flatnonzero(later)[firsts]
+        spelled = _spelled(words, windows[heads], np.diff(firsts, append=later.sum()) + width - 1)
+        return {
+            "note_for": [block] + [None] * len(heads),
+            "witness": [None, *witnesses[heads].tolist()],
+            "words": pa.concat_arrays([pa.array([np.packbits(seems_repeated).tobytes()]), spelled]),
+            "doc_id": [None, *ids[owner[heads]].tolist()],
+            "start": [None, *starts[heads].tolist()],
+        }
 
+    def verify_passages(_: int, rows: pa.Table, mail: pa.Table) -> Columns:
+        mail, is_note = mail.drop_columns("block"), mail["witness"].is_null()
+        refuted = _refuted(rows, mail.filter(pc.invert(is_note)), width)
+        onward = pa.concat_tables([mail.filter(is_note), *refuted])
+        return dict(zip(onward.column_names, onward.columns, strict=True))
+
+    def remove_repeats(_: int, rows: pa.Table, mail: pa.Table) -> Columns:
+        words, ids = Words.of(rows["text"]), rows["doc_id"].to_numpy()
+        note, _ = arrays.unpacked(mail.filter(mail["witness"].is_null())["words"])
+        is_repeat = np.unpackbits(note, count=len(words.starts))
+        for first in mail.filter(mail["witness"].is_valid()).select(["doc_id", "start"]).to_pylist():
+            has_it = (ids == first["doc_id"]) & (words.counts > first["start"])
+            is_repeat[words.bounds[:-1][has_it] + first["start"]] = False
+
+        repeats = np.flatnonzero(is_repeat)
         removed = arrays.covered(repeats, repeats + width, len(words.starts))
         starts, ends = arrays.true_runs(removed, words.bounds)
         span_bounds = np.searchsorted(starts, words.bounds)
@@ -124,5 +222,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, rounds: int = 4)
     anchor_counts = corpus.each(count_anchors, blocks.MESSAGES)
     anchor_totals = routes.answered(anchor_counts, np.add, np.uint32, np.uint32)
     claims = corpus.each_with(anchor_totals, claim_windows, blocks.MESSAGES)
-    first_ids = routes.answered(claims, np.minimum, np.uint64, np.int64)
-    return corpus.each_with(first_ids, remove_repeats, _RESULT)
+    witnesses = routes.answered(claims, np.minimum, np.uint32, np.int64)
+    passages = corpus.each_with(witnesses, send_passages, _PASSAGES)
+    refuted = corpus.each_with(_delivered(passages, corpus, "witness"), verify_passages, _PASSAGES)
+    return corpus.each_with(_delivered(refuted, corpus, "doc_id"), remove_repeats, _RESULT)

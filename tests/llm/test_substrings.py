@@ -4,13 +4,14 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lapsewatch.llm import queries
 from lapsewatch.llm.kernels.arrays import mixed
-from lapsewatch.llm.kernels.recompression import anchors, levels
+from lapsewatch.llm.kernels.recompression import anchors, exact_names, levels
 from lapsewatch.llm.substrings import remove_repeated_passages
 from tests.llm.texts import (
     ODD_TEXTS,
@@ -60,8 +61,16 @@ def test_rounds_shrink_a_text_to_one_symbol_and_anchors_are_sparse():
     assert len(np.unique(anchors(words, 20, 4))) < len(words) / 5
 
 
-@pytest.mark.parametrize("width", [1, 6, 20])
-def test_removal_equals_a_walk_over_all_windows(spark, in_small_parts, width):
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.sampled_from(["a", "b", "ab"]), max_size=60), st.integers(1, 9))
+def test_windows_share_an_exact_name_only_if_they_are_equal(words, width):
+    windows, names = windows_of(words, width), exact_names(pa.array(words, pa.string()), width).tolist()
+    assert [names.index(name) for name in names] == [windows.index(window) for window in windows]
+
+
+# With two bits or none, nearly every witness is a false one.
+@pytest.mark.parametrize(("width", "bits"), [(1, 32), (6, 32), (20, 32), (1, 2), (6, 0), (20, 2)])
+def test_removal_equals_a_walk_over_all_windows(spark, in_small_parts, width, bits):
     draw, texts = random.Random(width), list(ODD_TEXTS) * 2
     passages = [prose(draw, size) for size in (width - 1, width, width + 1, 70)]
     for _ in range(80):
@@ -73,7 +82,7 @@ def test_removal_equals_a_walk_over_all_windows(spark, in_small_parts, width):
     texts += [" ".join(prose(draw, 300, vocabulary=3)) for _ in range(10)]
     draw.shuffle(texts)
 
-    found = by_id(remove_repeated_passages(documents(spark, texts), width))
+    found = by_id(remove_repeated_passages(documents(spark, texts), width, fingerprint_bits=bits))
     assert len(found) == len(texts)
     for doc_id, removed in removed_places(dict(enumerate(texts)), width).items():
         row = found[doc_id]
@@ -82,9 +91,10 @@ def test_removal_equals_a_walk_over_all_windows(spark, in_small_parts, width):
         assert row.text == kept_text(texts[doc_id], removed)
 
 
-def test_a_repeated_row_is_not_a_later_copy_of_itself(spark):
+@pytest.mark.parametrize("bits", [0, 32])
+def test_a_repeated_row_is_not_a_later_copy_of_itself(spark, bits):
     rows = [(7, "a b c a b"), (7, "a b c a b"), (9, "b c d"), (None, "a b"), (-1, "c d")]
-    found = remove_repeated_passages(table(spark, rows, "doc_id long, text string"), width=2)
+    found = remove_repeated_passages(table(spark, rows, "doc_id long, text string"), 2, fingerprint_bits=bits)
     expected = [(-1, "c d"), (7, "a b c"), (7, "a b c"), (9, "")]
     assert sorted(found.select("doc_id", "text").collect()) == expected
 
@@ -95,11 +105,11 @@ def test_words_crafted_to_collide_under_a_fixed_hash_are_not_repeats(spark):
     assert [row.n_removed for row in remove_repeated_passages(docs, 20).collect()] == [0, 0]
 
 
-def test_the_three_passes_share_one_scan_and_shuffle_of_the_texts(spark, tiny_dir):
+def test_the_five_passes_share_one_scan_and_shuffle_of_the_texts(spark, tiny_dir):
     result = queries.repeated_passages(spark, tiny_dir)
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
-    assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (1, 2)
+    assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (1, 4)
 
 
 def test_the_report_covers_the_given_documents(spark, small_dir):

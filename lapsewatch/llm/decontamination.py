@@ -67,18 +67,24 @@ def _normalised(texts: pa.Array) -> Words:
     return Words.of(texts, LETTERS_AND_DIGITS, lower=True)
 
 
-def _without(texts: pa.Array, words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The texts with each run of words `[start, end)` cut out, from its first byte to its last."""
+def _without(texts: pa.Array, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The texts with the bytes of each range `[start, end)` cut out."""
     content, bounds = arrays.unpacked(texts)
-    stays = ~arrays.covered(words.starts[starts], words.ends[ends - 1], len(content))
-    return arrays.packed(content[stays], arrays.bounds_of(stays)[bounds], pa.string())
+    cuts = np.column_stack(arrays.disjoint(starts, ends)).ravel()
+    pieces = arrays.packed(content, np.concatenate([[0], cuts, [len(content)]]))
+    kept, _ = arrays.unpacked(pieces.take(np.arange(0, len(pieces), 2)))
+    return arrays.packed(kept, bounds - arrays.covered_before(starts, ends, bounds), pa.string())
 
 
 @dataclass(frozen=True)
 class _Leaks:
-    """What a batch of texts shares with the items: `hit` has a flag for each of its words."""
+    """What a batch of texts shares with the items.
 
-    words: Words
+    Each word has a token, a `hit` flag and a column of `edges`, which are its start and end in bytes.
+    """
+
+    bounds: np.ndarray
+    edges: np.ndarray
     tokens: np.ndarray
     hit: np.ndarray
     item_ids: list[list[str]]
@@ -98,12 +104,21 @@ class _Matcher:
             tokens, len(self._vocabulary), limits.min_words, limits.min_coverage
         )
 
+    def _tokenised(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The texts' bounds among the words, the words' edges, and their tokens; -1 if in no item."""
+        parts, bounds, done = [], np.zeros(len(texts) + 1, np.int64), 0
+        for words in Words.in_stretches(texts, LETTERS_AND_DIGITS, lower=True):
+            tokens = pc.index_in(words.strings(), value_set=self._vocabulary).fill_null(-1).to_numpy()
+            parts.append(np.array([words.starts + done, words.ends + done, tokens], np.int32))
+            bounds, done = bounds + words.bounds, done + len(words.content)
+        columns = np.concatenate(parts, axis=1)
+        return bounds, columns[:2], columns[2]
+
     def leaks(self, texts: pa.Array) -> _Leaks:
         """Stream the texts through the automaton."""
-        words = _normalised(texts)
-        tokens = pc.index_in(words.strings(), value_set=self._vocabulary).fill_null(-1).to_numpy()
-        starts, ends = self._automaton.stretches(tokens, words.bounds)
-        rows = np.searchsorted(words.bounds, starts, "right") - 1
+        bounds, edges, tokens = self._tokenised(texts)
+        starts, ends = self._automaton.stretches(tokens, bounds)
+        rows = np.searchsorted(bounds, starts, "right") - 1
 
         hit, longest, windows = np.zeros(len(tokens), bool), [0] * len(texts), defaultdict(set)
         for row, start, stop in zip(rows.tolist(), starts.tolist(), ends.tolist(), strict=True):
@@ -115,66 +130,71 @@ class _Matcher:
         for row, own in windows.items():
             numbers = set().union(*(self._automaton.items_with(*window) for window in own))
             item_ids[row] = sorted({self._ids[number] for number in numbers} - {None})
-        return _Leaks(words, tokens, hit, item_ids, np.array(longest))
+        return _Leaks(bounds, edges, tokens, hit, item_ids, np.array(longest))
 
     def report(self, texts: pa.Array) -> Columns:
         """The columns of `_HITS`."""
         leaks = self.leaks(texts)
-        starts, ends = arrays.true_runs(leaks.hit, leaks.words.bounds)
-        bounds = np.searchsorted(starts, leaks.words.bounds)
-        origin = leaks.words.bounds[arrays.owners(bounds)]
+        starts, ends = arrays.true_runs(leaks.hit, leaks.bounds)
+        bounds = np.searchsorted(starts, leaks.bounds)
+        origin = leaks.bounds[arrays.owners(bounds)]
         spans = pa.StructArray.from_arrays([starts - origin, ends - origin], ["start", "end"])
         return {
-            "n_words": leaks.words.counts,
+            "n_words": np.diff(leaks.bounds),
             "spans": arrays.listed(spans, bounds),
             "item_ids": leaks.item_ids,
             "longest_match": leaks.longest_match,
         }
 
-    def _nested_cuts(self, tokens: np.ndarray, kept: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The further runs to cut from one text, of which only the words `kept` are left.
+    def _all_cuts(self, tokens: np.ndarray, hit: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The runs of words to cut from one text: those that are `hit`, and the leaks that this forms.
 
         A cut brings new words together, and a leak that they form reaches across that seam. So only
         the words around new seams are searched again, and nested leaks take linear time in all.
         """
-        own, seams = [*tokens[kept].tolist(), -1], (np.flatnonzero(np.diff(kept) > 1) + 1).tolist()
-        before, after = list(range(-1, len(kept))), list(range(1, len(kept) + 2))
+        cuts, across = np.column_stack(arrays.true_runs(hit, [0])).tolist(), {}
+
+        def beside(at: int, way: int) -> int:
+            return across.get((at, way), at + way)
 
-        def walk(at: int, links: list[int]) -> list[int]:
+        def walk(at: int, way: int) -> list[int]:
             path = []
-            while own[at] >= 0 and len(path) < self._widest - 1:
+            while 0 <= at < len(tokens) and tokens[at] >= 0 and len(path) < self._widest - 1:
                 path.append(at)
-                at = links[at]
+                at = beside(at, way)
             return path
 
-        while seams:
-            leaked = set()
-            for seam in seams:
-                around = walk(before[seam], before)[::-1] + walk(seam, after)
-                for end, width, *_ in self._automaton.windows_in([own[at] for at in around]):
+        while cuts:
+            yield from cuts
+            seams = [(beside(start, -1), beside(end - 1, 1)) for start, end in cuts]
+            for left, right in seams:
+                across[left, 1], across[right, -1] = right, left
+            cuts, leaked = [], set()
+            for left, right in seams:
+                around = walk(left, -1)[::-1] + walk(right, 1)
+                for end, width, *_ in self._automaton.windows_in(tokens[around].tolist()):
                     leaked.update(around[end - width : end])
-            seams = []
-            for first in [at for at in leaked if before[at] not in leaked]:
+            for first in [at for at in leaked if beside(at, -1) not in leaked]:
                 last = first
-                while after[last] in leaked:
-                    last = after[last]
-                after[before[first]], before[after[last]] = after[last], before[first]
-                seams.append(after[last])
-                yield kept[first], kept[last] + 1
+                while beside(last, 1) in leaked:
+                    last = beside(last, 1)
+                cuts.append((first, last + 1))
 
     def excise(self, texts: pa.Array) -> Columns:
         """The `text` cut until it has no leak, null if it had none, and its words before and after."""
         leaks = self.leaks(texts)
-        words, bounds = leaks.words, leaks.words.bounds
-        is_changed = arrays.segment_sums(leaks.hit, bounds) > 0
-        cuts = list(zip(*arrays.true_runs(leaks.hit, bounds), strict=True))
-        for first, stop in zip(bounds[:-1][is_changed], bounds[1:][is_changed], strict=True):
-            cuts += self._nested_cuts(leaks.tokens, first + np.flatnonzero(~leaks.hit[first:stop]))
+        bounds, is_changed = leaks.bounds, leaks.longest_match > 0
+        cuts = [
+            (first + start, first + end)
+            for first, stop in zip(bounds[:-1][is_changed], bounds[1:][is_changed], strict=True)
+            for start, end in self._all_cuts(leaks.tokens[first:stop], leaks.hit[first:stop])
+        ]
         starts, ends = np.array(cuts, np.int64).reshape(-1, 2).T
+        cut = _without(texts, leaks.edges[0, starts], leaks.edges[1, ends - 1])
         return {
-            "text": pc.if_else(is_changed, _without(texts, words, starts, ends), None),
-            "n_before": words.counts,
-            "n_after": arrays.segment_sums(~arrays.covered(starts, ends, bounds[-1]), bounds),
+            "text": pc.if_else(is_changed, cut, None),
+            "n_before": np.diff(bounds),
+            "n_after": np.diff(bounds - arrays.covered_before(starts, ends, bounds)),
         }
 
 
@@ -260,8 +280,9 @@ def find_contamination(
     whether documents or items. An item without an id is matched but not listed. Every row gets a
     result, also a repeated one; rows without an id are left out.
 
-    A long text is taken whole, in about twenty-five times its size of memory. An empty table gives
-    no rows, and other columns are not read, whatever their names.
+    A long text is read in stretches, keeping three numbers a word; only a benchmark in several parts
+    needs it whole, at about twenty times its size. An empty table gives no rows, and other columns
+    are not read, whatever their names.
     """
     docs = docs.where(F.col("doc_id").isNotNull())
     parts = _item_blocks(benchmark, automaton_bytes)
@@ -314,9 +335,10 @@ def _cut_spans(batch: pa.RecordBatch) -> Columns:
     origin = np.repeat(words.bounds[:-1], pc.list_value_length(spans).to_numpy())
     starts, ends = (origin + edges.to_numpy() for edges in spans.flatten().flatten())
     hit = arrays.covered(starts, ends, len(words.starts))
+    starts, ends = arrays.true_runs(hit, words.bounds)
     return {
         "doc_id": batch["doc_id"],
-        "text": _without(batch["text"], words, *arrays.true_runs(hit, words.bounds)),
+        "text": _without(batch["text"], words.starts[starts], words.ends[ends - 1]),
         "n_before": words.counts,
         "n_after": arrays.segment_sums(~hit, words.bounds),
     }
@@ -381,8 +403,8 @@ def remove_contamination(
     An answer such as "A" or "yes" is in nearly every text, so items of under `min_item_words` words
     cut nothing. Their number is logged, and `short_items` lists them.
 
-    A long text is taken whole, in about twenty-five times its size of memory. An empty table stays
-    empty, and the columns may have any names.
+    A long text is read as in `find_contamination`. An empty table stays empty, and the columns
+    may have any names.
     """
     if n_short := short_items(benchmark, min_item_words).count():
         log.warning("%d benchmark items have under %d words and are not cut", n_short, min_item_words)

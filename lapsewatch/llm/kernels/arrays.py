@@ -10,6 +10,9 @@ GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
 
+# Work arrays are many times the size of their input, so a long text is taken this much at a time.
+STRETCH_BYTES = 2 << 20
+
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """64-bit values scrambled one to one, so that every bit depends on every other."""
@@ -58,6 +61,25 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(steps[:size]) > 0
 
 
+def disjoint(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending ranges that cover the same positions, each of them once. Some may be empty."""
+    order = np.argsort(starts)
+    reach = np.maximum.accumulate(ends[order])
+    return np.maximum(starts[order], np.append(0, reach[:-1])), reach
+
+
+def covered_before(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many positions before each bound lie in any range. No range may reach across a bound."""
+    starts, ends = disjoint(starts, ends)
+    return bounds_of(ends - starts)[np.searchsorted(ends, bounds, "right")]
+
+
+def stretches(size: int) -> Iterator[tuple[int, int]]:
+    """The start and stop of each stretch of `size` bytes. No bytes make one empty stretch."""
+    for start in range(0, max(size, 1), STRETCH_BYTES):
+        yield start, min(start + STRETCH_BYTES, size)
+
+
 def true_runs(flags: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the longest runs of set flags that stay within one segment."""
     joined = np.zeros(len(flags) + 1, bool)

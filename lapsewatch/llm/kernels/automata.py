@@ -215,10 +215,10 @@ class Automaton:
                 starts.append(at)
         return starts[::-1]
 
-    def states_after(self, content: np.ndarray) -> np.ndarray:
-        """The state after each byte.
+    def states_after(self, content: np.ndarray, state: int = START) -> np.ndarray:
+        """The state after each byte, when reading begins in `state`.
 
-        The bytes are cut into lanes that all advance at once, each from the start state. A lane is
+        The bytes are cut into lanes that all advance at once, the later ones from the start. Each is
         then corrected from the true end of the one before, until it rejoins the states it had. That
         usually takes a byte or two, and never more than one further pass.
         """
@@ -226,6 +226,7 @@ class Automaton:
         classes = np.zeros(n_lanes * _LANE_BYTES, np.uint8)
         classes[: len(content)] = self.byte_class.take(content)
         moves, lanes = self.table.ravel(), np.zeros((_LANE_BYTES + 1, n_lanes), np.int32)
+        lanes[0, :1] = state
         for step, column in enumerate(classes.reshape(n_lanes, _LANE_BYTES).T.copy()):
             moves.take(lanes[step] * width + column, out=lanes[step + 1], mode="clip")
 
@@ -236,3 +237,13 @@ class Automaton:
                 known[at] = true
                 at += 1
         return states[: len(content)]
+
+    def endings(self, content: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Each pattern and place at which a match ends. The state carries over between stretches."""
+        state = START
+        for start, stop in arrays.stretches(len(content)):
+            states = self.states_after(content[start:stop], state)
+            last_bytes = np.flatnonzero((self.accepts > 0).take(states))
+            for at, ended in zip(last_bytes.tolist(), self.accepts[states[last_bytes]], strict=True):
+                yield from ((number, start + at + 1) for number in self.accept_sets[ended])
+            state = states[-1] if len(states) else state

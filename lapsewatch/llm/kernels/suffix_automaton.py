@@ -7,6 +7,8 @@ from itertools import pairwise
 
 import numpy as np
 
+from lapsewatch.llm.kernels import arrays
+
 ROOT = 0
 
 
@@ -100,6 +102,21 @@ class SuffixAutomaton:
         No match reaches across a token that no item has, given as -1, nor across two tokens that no
         item has in a row. Of the stretches between, few are long enough for a window.
         """
+        found, first = [np.empty((2, 0), np.int64)], 0
+        while first < len(tokens):
+            stop = min(first + arrays.STRETCH_BYTES // tokens.itemsize, len(tokens))
+            while stop < len(tokens) and self._has_pair(*tokens[stop - 1 : stop + 1].tolist()):
+                stop += 1
+            own = self._with_room(tokens[first:stop], bounds.clip(first, stop) - first)
+            found.append(np.stack(own) + first)
+            first = stop
+        starts, ends = np.concatenate(found, axis=1)
+        return starts, ends
+
+    def _has_pair(self, first: int, second: int) -> bool:
+        return min(first, second) >= 0 and list(self.longest_matches([first, second]))[-1][1] == 2
+
+    def _with_room(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.flatnonzero(tokens >= 0)
         known, opens_text = tokens[at].astype(np.int64), np.zeros(len(tokens) + 1, bool)
         opens_text[bounds] = True

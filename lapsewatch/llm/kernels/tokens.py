@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
 from lapsewatch.llm.kernels import arrays
-from lapsewatch.llm.kernels.words import IS_UPPER, NOT_SPACE
+from lapsewatch.llm.kernels.words import IS_UPPER, NOT_SPACE, text_stretches
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -114,14 +114,22 @@ class Encoder:
         ids = pa.concat_arrays([*known_ids.chunks, new_ids])
         return ids.take(np.argsort(np.append(met, np.flatnonzero(is_new))))
 
+    def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts and the texts' bounds, taking a long text in stretches of words."""
+        parts, bounds = [], np.zeros(len(texts) + 1, np.int64)
+        for stretch in text_stretches(texts, rb"(?<=[!-~])\s"):
+            words, word_bounds = _chunks(stretch)
+            coded = words.dictionary_encode()
+            by_word = self._remembered(coded.dictionary).take(coded.indices)
+            ids, id_bounds = arrays.unpacked(by_word, TOKEN_ID)
+            parts.append(ids)
+            bounds += id_bounds[word_bounds]
+        return np.concatenate(parts), bounds
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the texts' bounds among them."""
         if self._by_words:
-            words, word_bounds = _chunks(texts)
-            coded = words.dictionary_encode()
-            by_word = self._remembered(coded.dictionary).take(coded.indices)
-            ids, bounds = arrays.unpacked(by_word, TOKEN_ID)
-            bounds = bounds[word_bounds]
+            ids, bounds = self._word_by_word(texts)
         else:
             ids, bounds = arrays.unpacked(self._singly(texts), TOKEN_ID)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))

@@ -51,6 +51,14 @@ class Words:
         starts, ends = arrays.true_runs(word_bytes.take(content), text_bounds)
         return cls(content, text_bounds, starts, ends, np.searchsorted(starts, text_bounds))
 
+    @classmethod
+    def in_stretches(
+        cls, texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, lower: bool = False
+    ) -> Iterator["Words"]:
+        """As `of`, but a lone long text comes in consecutive stretches that cut no word."""
+        between_words = b"[^%s]" % re.escape(_BYTES[word_bytes].tobytes())
+        return (cls.of(part, word_bytes, lower) for part in text_stretches(texts, between_words))
+
     @property
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
@@ -105,6 +113,19 @@ class Words:
         return pc.binary_join(kept, b" ").cast(pa.string())
 
 
+def text_stretches(texts: pa.Array, cut_before: bytes) -> Iterator[pa.Array]:
+    """A batch as it is; a lone long text in stretches, each cut before a match of the pattern."""
+    if len(texts) != 1:
+        yield texts
+        return
+    content, _ = arrays.unpacked(texts)
+    pattern, start = re.compile(cut_before), 0
+    while cut := pattern.search(content.data, start + arrays.STRETCH_BYTES):
+        yield arrays.packed(content[start : cut.start()], [0, cut.start() - start])
+        start = cut.start()
+    yield arrays.packed(content[start:], [0, len(content) - start])
+
+
 def word_stretches(
     texts: pa.Array, word_bytes: np.ndarray, lower: bool, overlap: int, size: int
 ) -> Iterator[tuple[Words, int]]:
@@ -144,4 +165,8 @@ class SequenceHashes:
 
 def code_points_before(content: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """The number of characters before each byte position of UTF-8 text."""
-    return positions - np.searchsorted(np.flatnonzero(content & 0xC0 == 0x80), positions)
+    counts = positions
+    for start, stop in arrays.stretches(len(content)):
+        continuing = np.flatnonzero(content[start:stop] & 0xC0 == 0x80)
+        counts = counts - np.searchsorted(continuing, positions - start)
+    return counts

@@ -6,6 +6,7 @@ An n-gram is one to four UTF-8 bytes of a lower-cased word with a space at each
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from lapsewatch.llm.corpus import (
     stored,
 )
 from lapsewatch.llm.kernels import arrays
-from lapsewatch.llm.kernels.words import LETTERS
+from lapsewatch.llm.kernels.words import LETTERS, text_stretches
 from lapsewatch.operators.joins import join_summary
 
 UNDETERMINED = "und"
@@ -34,6 +35,7 @@ DOCUMENT_PROFILE_SIZE = 400
 MAX_PROFILE_BYTES = 128 << 20
 _ENTRY_BYTES = 24
 
+_NO_LETTER = r"[^\x00-\x7F\p{L}\p{M}]"
 _SPACE = np.uint8(ord(" "))
 _LETTER_OR_SPACE = np.where(LETTERS, np.arange(256, dtype=np.uint8), _SPACE)
 _GRAM_BITS = np.uint64(32)
@@ -41,24 +43,45 @@ _GRAM_MASK = np.uint64(0xFFFFFFFF)
 _ROW_SHIFT = np.uint64(64 - (BATCH_ROWS - 1).bit_length())
 
 
-def _gram_counts(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Count the n-grams of each group of texts, giving parallel groups, n-grams and counts."""
-    letters = pc.replace_substring_regex(texts, r"[^\x00-\x7F\p{L}\p{M}]", " ")
-    spaced = pc.binary_join_element_wise(" ", pc.utf8_lower(letters), " ", "")
-    content, bounds = arrays.unpacked(spaced)
-    content = np.concatenate([_LETTER_OR_SPACE.take(content), np.full(3, _SPACE)])
+def _longest_grams(content: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The longest n-gram at each place with an owner, as ascending distinct keys with their counts.
 
-    # The longest n-gram at each place stops after a space; the shorter ones are its beginnings.
-    size = bounds[-1]
+    `content` also has the bytes that follow, if there are any. An n-gram stops after a space.
+    """
+    content, size = np.concatenate([_LETTER_OR_SPACE.take(content), np.full(3, _SPACE)]), len(owners)
     longest, going = content[:size].astype(np.uint32) << 24, np.ones(size, bool)
     for step in (1, 2, 3):
         following = content[step : size + step]
         longest |= (following * going).astype(np.uint32) << 24 - 8 * step
         going &= following != _SPACE
-    keys = np.repeat(groups.astype(np.uint64) << _GRAM_BITS, np.diff(bounds)) | longest
-    keys = np.sort(keys[(content[:size] != _SPACE) | (content[1 : size + 1] != _SPACE)])
+    keys = np.sort((owners | longest)[(content[:size] != _SPACE) | (content[1 : size + 1] != _SPACE)])
+    starts = arrays.run_starts(keys)
+    return keys[starts], np.diff(starts, append=len(keys))
+
 
-    found, counts = [], np.ones(len(keys), np.int64)
+def _merged_counts(*tallies: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = map(np.concatenate, zip(*tallies, strict=True))
+    order = np.argsort(keys, kind="stable")
+    starts = arrays.run_starts(keys[order])
+    return keys[order[starts]], np.add.reduceat(counts[order], starts)
+
+
+def _gram_counts(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Count the n-grams of each group of texts, giving parallel groups, n-grams and counts."""
+    owners = groups.astype(np.uint64) << _GRAM_BITS
+
+    def tallies() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for part in text_stretches(texts, rb"\s"):
+            letters = pc.replace_substring_regex(part.cast(pa.string()), _NO_LETTER, " ")
+            spaced = pc.binary_join_element_wise(" ", pc.utf8_lower(letters), " ", "")
+            content, bounds = arrays.unpacked(spaced)
+            # Some scripts have no spaces to cut at, so a part can still be long.
+            for start, stop in arrays.stretches(len(content)):
+                lengths = np.diff(bounds.clip(start, stop))
+                yield _longest_grams(content[start : stop + 3], np.repeat(owners, lengths))
+
+    # The shorter n-grams at a place are the beginnings of the longest.
+    found, (keys, counts) = [], reduce(_merged_counts, tallies())
     for unused_bits in np.arange(0, 32, 8, dtype=np.uint64):
         keys = keys >> unused_bits << unused_bits
         starts = arrays.run_starts(keys)
@@ -172,7 +195,7 @@ def identify_languages(
     order. A text that is null or has no letter gets `und` and 0, as all do if no language was
     learned. Every row gets a result, also a repeated one or one without an id.
 
-    A long text is taken whole, in about thirty times its size of memory. An empty table gives no
+    A long text is counted in stretches, keeping only its distinct n-grams. An empty table gives no
     rows, and other columns are not read, whatever their names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)

@@ -3,6 +3,7 @@
 import operator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,15 @@ from pyspark.sql import functions as F
 from lapsewatch.llm.corpus import Columns, labelled_sample, per_document, stored
 from lapsewatch.llm.kernels import arrays
 from lapsewatch.llm.kernels.covering import Rule, learn_rules
-from lapsewatch.llm.kernels.words import IS_UPPER, NOT_SPACE, SequenceHashes, Words, hash_key
+from lapsewatch.llm.kernels.words import (
+    IS_UPPER,
+    NOT_SPACE,
+    SequenceHashes,
+    Words,
+    hash_key,
+    text_stretches,
+    word_stretches,
+)
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -34,29 +43,71 @@ _CHARACTERS = {
 COUNTS = ["n_words", *_CHARACTERS, "n_lines", "n_dup_lines", "n_repeat_words"]
 
 
+def _line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's lines that have a word, and the distinct ones among them."""
+    n_lines, distinct = np.zeros(len(texts), np.int64), [set() for _ in range(len(texts))]
+    for part in text_stretches(texts, b"\n"):
+        for row, text in enumerate(part.cast(pa.binary()).fill_null(b"").to_pylist()):
+            lines = list(filter(bytes.strip, text.split(b"\n")))
+            n_lines[row] += len(lines)
+            distinct[row].update(lines)
+    return n_lines, np.fromiter(map(len, distinct), np.int64)
+
+
+def _byte_counts(texts: pa.Array) -> np.ndarray:
+    content, bounds = arrays.unpacked(texts)
+    counts = np.zeros((len(texts), 256), np.int64)
+    for row, (first, last) in enumerate(pairwise(bounds.tolist())):
+        for start, stop in arrays.stretches(last - first):
+            counts[row] += np.bincount(content[first + start : first + stop], minlength=256)
+    return counts
+
+
+def _recurring(parts: list[np.ndarray]) -> np.ndarray:
+    """Which of the parts' hashes occur twice or more, comparing about one part's worth at a time."""
+    n_shares = min(len(parts), 255)
+    shares = [hashes.astype(np.uint8) % n_shares for hashes in parts]
+    all_shares = np.concatenate(shares)
+    recurs = np.zeros(len(all_shares), bool)
+    for share in range(n_shares):
+        own = np.concatenate([hashes[of == share] for hashes, of in zip(parts, shares, strict=True)])
+        names = pa.array(own).dictionary_encode().indices.to_numpy()
+        recurs[all_shares == share] = np.bincount(names)[names] > 1
+    return recurs
+
+
+def _word_counts(texts: pa.Array, key: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's words, and those of them in a window that the text has twice."""
+    n_words, parts = np.zeros(len(texts), np.int64), []
+    overlap = REPEAT_WINDOW - 1
+    for words, n_carried in word_stretches(texts, NOT_SPACE, False, overlap, arrays.STRETCH_BYTES):
+        windows, bounds = words.window_starts(REPEAT_WINDOW)
+        hashes = SequenceHashes(words.hashes(key)).of(windows, windows + REPEAT_WINDOW)
+        parts.append(hashes + arrays.owners(bounds).view(np.uint64))
+        n_words += words.counts - n_carried
+
+    # The last words of a text start no window.
+    n_windows = np.maximum(n_words - overlap, 0)
+    lengths = np.column_stack([n_windows, n_words - n_windows]).ravel()
+    repeated = np.zeros(n_words.sum(), bool)
+    repeated[np.repeat(np.tile([True, False], len(texts)), lengths)] = _recurring(parts)
+    for _ in range(overlap):
+        repeated[1:] |= repeated[:-1].copy()
+    own = (repeated[start:end] for start, end in pairwise(arrays.bounds_of(n_words).tolist()))
+    return n_words, np.fromiter(map(np.count_nonzero, own), np.int64)
+
+
 def text_counts(texts: pa.Array, key: int = 0) -> Columns:
     """The `COUNTS` of a batch of texts. Windows are compared by their hashes under `key`."""
-    words = Words.of(texts)
-    content, edges = words.content.tobytes(), words.text_bounds.tolist()
-    byte_counts = np.zeros((len(texts), 256), np.int64)
-    n_lines, n_distinct_lines = np.zeros((2, len(texts)), np.int64)
-    for row, (start, end) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
-        byte_counts[row] = np.bincount(words.content[start:end], minlength=256)
-        lines = list(filter(bytes.strip, content[start:end].split(b"\n")))
-        n_lines[row], n_distinct_lines[row] = len(lines), len(set(lines))
-
-    windows, bounds = words.window_starts(REPEAT_WINDOW)
-    hashes = SequenceHashes(words.hashes(key)).of(windows, windows + REPEAT_WINDOW)
-    names = pa.array(hashes + arrays.owners(bounds).view(np.uint64)).dictionary_encode()
-    names = names.indices.to_numpy()
-    repeats = windows[np.bincount(names)[names] > 1]
-    repeated = arrays.covered(repeats, repeats + REPEAT_WINDOW, len(words.starts))
+    n_words, n_repeat_words = _word_counts(texts, key)
+    n_lines, n_distinct_lines = _line_counts(texts)
+    byte_counts = _byte_counts(texts)
     return {
-        "n_words": words.counts,
+        "n_words": n_words,
         **{name: byte_counts[:, kind].sum(axis=1) for name, kind in _CHARACTERS.items()},
         "n_lines": n_lines,
         "n_dup_lines": n_lines - n_distinct_lines,
-        "n_repeat_words": arrays.segment_sums(repeated, words.bounds),
+        "n_repeat_words": n_repeat_words,
     }
 
 
@@ -136,8 +187,8 @@ def judge_quality(
     over half of them are repeats. It is kept if it passes and no learned rule rejects it. Every row
     gets a result, also a repeated one or one without an id. The texts are read once.
 
-    A long text is taken whole, in about twenty times its size of memory. An empty table gives no
-    rows, and other columns are not read, whatever their names.
+    A long text is counted in stretches, keeping its distinct lines and a hash for each word. An empty
+    table gives no rows, and other columns are not read, whatever their names.
     """
     statistics = stored(text_statistics(docs), "text-statistics")
     rejected_by = fit_decision_list(statistics, labels, max_rows, **limits).rejected_by()

@@ -6,6 +6,7 @@ would multiply each other's states beyond all bounds are shared among a few auto
 """
 
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -101,13 +102,13 @@ class _RuleAutomata:
         self._backwards = Automaton.of([rule.pattern], backwards=True)
         self._secret_backwards = Automaton.of([rule.secret], backwards=True)
 
-    def matches(self, content: bytes, ends: Sequence[int]) -> Iterator[tuple[int, int, int]]:
+    def matches(self, content: memoryview, ends: Sequence[int]) -> Iterator[tuple[int, int, int]]:
         """The byte positions of each match's start, its end and the start of its secret."""
         end = 0
         for start in self._backwards.match_starts(content, ends):
             if start >= end:
                 end = self._forwards.match_ends(content, start)[-1]
-                match = content[start:end]
+                match = bytes(content[start:end])
                 secret_starts = self._secret_backwards.match_starts(match, [len(match)])
                 split = max(set(secret_starts).intersection(self._lead.match_ends(match, 0)))
                 if len(match[split:].decode(errors="ignore")) >= self._min_length:
@@ -127,14 +128,10 @@ class SecretScanner:
         content, bounds = arrays.unpacked(texts)
         content = np.insert(content, bounds[1:], SEPARATOR)
         bounds = bounds + np.arange(len(bounds))
-        ends, raw = defaultdict(list), content.tobytes()
+        ends, raw = defaultdict(lambda: array("q")), content.data
         for first, automaton in self.combined:
-            states = automaton.states_after(content)
-            last_bytes = np.flatnonzero((automaton.accepts > 0).take(states))
-            accepts = automaton.accepts[states[last_bytes]]
-            for at, ended in zip(last_bytes.tolist(), accepts, strict=True):
-                for number in automaton.accept_sets[ended]:
-                    ends[first + number].append(at + 1)
+            for number, end in automaton.endings(content):
+                ends[first + number].append(end)
         found = sorted(
             (start, number, end, secret_start)
             for number, own in ends.items()
@@ -178,7 +175,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES) -
     they are listed by their start, and then in the order of the rules. A null or empty text has
     none. Every row gets a result, also a repeated one or one without an id.
 
-    A long text is taken whole, in memory that grows with its size. An empty table gives no rows,
+    A long text is scanned in stretches, beside a few copies of it. An empty table gives no rows,
     and other columns are not read, whatever their names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_scanner(tuple(rules)))
@@ -193,7 +190,7 @@ def redact_secrets(
     Secrets that overlap or touch become one placeholder. All rows and columns stay, and `n_chars`
     is brought up to date if there is one. Texts without a secret, null ones too, are not touched.
 
-    A long text is taken whole, in memory that grows with its size. An empty table stays empty, and
+    A long text is scanned in stretches, beside a few copies of it. An empty table stays empty, and
     the columns may have any names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_scanner(tuple(rules)))

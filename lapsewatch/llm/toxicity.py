@@ -27,7 +27,7 @@ from lapsewatch.llm.corpus import (
 )
 from lapsewatch.llm.kernels import arrays
 from lapsewatch.llm.kernels.logistic import Design, fit_logistic, sigmoid
-from lapsewatch.llm.kernels.words import LETTERS, Words
+from lapsewatch.llm.kernels.words import LETTERS, Words, text_stretches
 from lapsewatch.llm.quality import text_counts
 
 # A word also counts by its beginnings of these sizes, which lets a rare form learn from its kin.
@@ -101,17 +101,21 @@ class Lexicon:
         All terms of a category add to its density, so a short text can be judged by one word that
         was too rare among the labelled texts to earn a large weight of its own.
         """
-        words = _words(texts)
-        numbers, names = _terms(words)
-        found = pc.index_in(names, value_set=pa.array(self.terms)).fill_null(-1).to_numpy()
-        numbers, found, rows = numbers[found >= 0], found[found >= 0], arrays.owners(words.bounds)
-        dense = [np.ones(len(texts))]
-        for in_category in self.points_to.T:
-            hits = np.bincount(rows[np.unique(numbers[in_category[found]])], minlength=len(texts))
-            share = hits / np.maximum(words.counts, 1)
-            dense.append(np.log1p(_DENSITY_WORDS * share) / np.log1p(_DENSITY_WORDS))
-        cells = _distinct_pairs(rows[numbers], found)
-        return Design(*cells, len(self.terms), np.column_stack(dense))
+        terms, n_words = pa.array(self.terms), np.zeros(len(texts), np.int64)
+        hits = np.zeros((self.points_to.shape[1], len(texts)), np.int64)
+        cells = np.empty(0, np.int64), np.empty(0, np.int64)
+        for part in text_stretches(texts, rb"[^A-Za-z\x80-\xff]"):
+            words = _words(part.cast(pa.string()))
+            numbers, names = _terms(words)
+            found = pc.index_in(names, value_set=terms).fill_null(-1).to_numpy()
+            numbers, found, rows = numbers[found >= 0], found[found >= 0], arrays.owners(words.bounds)
+            for own, in_category in zip(hits, self.points_to.T, strict=True):
+                own += np.bincount(rows[np.unique(numbers[in_category[found]])], minlength=len(texts))
+            n_words += words.counts
+            cells = _distinct_pairs(np.append(cells[0], rows[numbers]), np.append(cells[1], found))
+        shares = hits / np.maximum(n_words, 1)
+        densities = np.log1p(_DENSITY_WORDS * shares) / np.log1p(_DENSITY_WORDS)
+        return Design(*cells, len(self.terms), np.column_stack([np.ones(len(texts)), *densities]))
 
 
 def _design(texts: pa.Array, lexicon: Lexicon, with_style: bool) -> Design:
@@ -259,7 +263,7 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
     A null or empty text, or one without letters, scores 0. Every row gets a result, also a repeated
     one or one without an id.
 
-    A long text is taken whole, in memory that grows with its size. An empty table gives no rows,
+    A long text is counted in stretches, beside a few copies of it. An empty table gives no rows,
     and other columns are not read, whatever their names.
     """
     scores = per_document(docs, chain.probabilities, "probabilities array<double>")
@@ -274,7 +278,7 @@ def drop_toxic(
 
     A probability of exactly the threshold is kept, and so are null and empty texts.
 
-    A long text is taken whole, in memory that grows with its size. An empty table stays empty, and
+    A long text is counted in stretches, beside a few copies of it. An empty table stays empty, and
     the columns may have any names.
     """
     scored = beside_rows(docs, chain.probabilities, "probabilities array<double>")

@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from lapsewatch.models.matching import Matching
 from lapsewatch.operators.patterns import Mining
 from lapsewatch.plans import (
     behaviour,
@@ -83,6 +84,7 @@ _OPTIONS = {
     "settings": ("--settings", _fields_of(ModelSettings, "feature_days=365,depth=4")),
     "windows": ("--windows", _fields_of(Windows, "feature_days=365,label_days=60")),
     "mining": ("--mining", _fields_of(Mining, "max_gap_days=60,min_share=0.05")),
+    "matching": ("--matching", _fields_of(Matching, "max_days_apart=5,min_probability=0.9")),
     "window_days": ("--window-days", {"type": int, "nargs": "+", "help": "look-backs to try"}),
     "loss_weights": ("--loss-weights", {"type": float, "nargs": "+", "help": "values of C to try"}),
     "depths": ("--depths", {"type": int, "nargs": "+", "help": "forest depths to try"}),

@@ -24,16 +24,17 @@ MAX_DAYS_APART = 3
 MIN_AGREEING = 2
 
 
-def _precedence(source: str) -> Column:
+def precedence(source: str) -> Column:
+    """The place of a column's source among `SOURCES`, from 1."""
     return F.array_position(F.lit(list(SOURCES)), F.col(source))
 
 
-def _near_another_source(history: DataFrame, max_days_apart: int) -> DataFrame:
+def near_another_source(history: DataFrame, max_days_apart: int, *carried: str) -> DataFrame:
     """The fills around whose `day` a second source has any fill of the patient. Most have none."""
     fills = history.withColumn("day", day_number("fill_date")).where(all_known("patient_id", "day"))
-    fills = fills.select("refill_id", "patient_id", "day", "source", *FIELDS)
+    fills = fills.select("refill_id", "patient_id", "day", "source", *FIELDS, *carried)
     in_time = Window.partitionBy("patient_id").orderBy("day")
-    around, source = in_time.rangeBetween(-max_days_apart, max_days_apart), _precedence("source")
+    around, source = in_time.rangeBetween(-max_days_apart, max_days_apart), precedence("source")
     shared_days = (
         fills.groupBy("patient_id", "day")
         .agg(F.min(source).alias("first"), F.max(source).alias("last"))
@@ -48,7 +49,8 @@ def _in_blocks(fills: DataFrame, min_agreeing: int) -> DataFrame:
 
     def entry(agreeing: tuple[str, ...]) -> Column:
         block = record({name: F.when(F.lit(name in agreeing), F.col(name)) for name in FIELDS})
-        return F.when(all_known(*agreeing), record({"block": block, "n_agree": len(agreeing)}))
+        is_known = all_known("patient_id", *agreeing)
+        return F.when(is_known, record({"block": block, "n_agree": len(agreeing)}))
 
     sizes = range(min_agreeing, len(FIELDS) + 1)
     entries = F.array(*(entry(fields) for size in sizes for fields in combinations(FIELDS, size)))
@@ -68,7 +70,7 @@ def best_candidates(
     """
     if max_days_apart < 0 or not 0 <= min_agreeing <= len(FIELDS):
         raise ValueError(f"Dates cannot be {max_days_apart} apart with {min_agreeing} fields agreeing")
-    members = _in_blocks(checkpointed(_near_another_source(history, max_days_apart)), min_agreeing)
+    members = _in_blocks(checkpointed(near_another_source(history, max_days_apart)), min_agreeing)
     cell = ["patient_id", "block", "day", "source"]
     in_block = Window.partitionBy("patient_id", "block").orderBy("day")
     neighbours = F.collect_list(F.struct("day", "source", "n", "id"))
@@ -97,7 +99,7 @@ def best_candidates(
 def mutual_links(best: DataFrame) -> DataFrame:
     """From `best_candidates`, the pairs that are each other's best, the more trusted first."""
     chosen = best.where(F.col("other_id").isNotNull())
-    from_original = _precedence("source") < _precedence("other_source")
+    from_original = precedence("source") < precedence("other_source")
     pair = ["refill_id", "other_id"]
     returned = chosen.where(~from_original).select(*reversed(pair)).toDF(*pair)
     return chosen.where(from_original).join(returned, pair, "left_semi").select(

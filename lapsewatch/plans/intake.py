@@ -6,6 +6,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.models.matching import (
+    Matching,
+    fit_match_weights,
+    likeliest_candidates,
+    probable_links,
+    with_crowding,
+)
 from lapsewatch.operators import claims, history, linkage
 from lapsewatch.operators.csv_lines import ACCEPTED, parse_refill_lines
 from lapsewatch.operators.profile import column_profile
@@ -109,6 +116,12 @@ def consolidate_fill_history(
         return write_table(kept, child(folder, "fill_history", "refills.parquet"))
 
 
+def _publish_without_duplicates(fills: DataFrame, links: DataFrame, folder: str) -> None:
+    duplicates = links.select(F.col("duplicate_id").alias("refill_id"))
+    with cached(fills.join(duplicates, "refill_id", "left_anti")) as once:
+        write_table(history.with_true_sequence(once), child(folder, "refills.parquet"))
+
+
 def link_duplicate_fills(
     spark: SparkSession,
     input_dir: str,
@@ -130,10 +143,54 @@ def link_duplicate_fills(
         ambiguous = best.where(F.col("n_tied") > 1).drop("other_id")
         write_table(ambiguous, child(folder, "review", "ambiguous_fills"))
         links = write_table(linkage.mutual_links(best), child(folder, "duplicate_links"))
-    duplicates = links.select(F.col("duplicate_id").alias("refill_id"))
-    with cached(fills.join(duplicates, "refill_id", "left_anti")) as once:
-        linked = history.with_true_sequence(once)
-        write_table(linked, child(folder, "linked_history", "refills.parquet"))
+    _publish_without_duplicates(fills, links, child(folder, "linked_history"))
+    return links
+
+
+def fill_match_weights(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    first_day: date = STUDY_START,
+    last_day: date = STUDY_END,
+    matching: Matching = Matching(),
+) -> DataFrame:
+    """Show whether the sources report fills twice, and how far each kind of agreement proves it.
+
+    There is a row for each way in which two sources' fills of a patient compare, with the number of
+    such pairs and the learned probability that one of them is a single fill.
+    """
+    folder = output_folder(spark, output_dir, "fill_match_weights")
+    fills = consolidate_fill_history(spark, input_dir, folder, first_day, last_day)
+    weights = fit_match_weights(with_crowding(fills), matching)
+    return write_table(weights, child(folder, "models", "match_weights"))
+
+
+def probable_duplicate_fills(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    first_day: date = STUDY_START,
+    last_day: date = STUDY_END,
+    matching: Matching = Matching(),
+) -> DataFrame:
+    """Link twice-reported fills by match weights learned from the history, each with its probability.
+
+    Unlike the fixed rule of `link_duplicate_fills`, this links nothing where like fills are no more
+    common than chance makes them. The weights are stored as `models/match_weights`, fills with
+    several equally likely candidates as `review/tied_fills`, and the history without the duplicates
+    as the table `refills` of the folder `matched_history`.
+    """
+    folder = output_folder(spark, output_dir, "probable_duplicate_fills")
+    fills = consolidate_fill_history(spark, input_dir, folder, first_day, last_day)
+    with cached(with_crowding(fills)) as compared:
+        weights = fit_match_weights(compared, matching)
+        write_table(weights, child(folder, "models", "match_weights"))
+        with cached(likeliest_candidates(compared, weights, matching)) as best:
+            tied = best.where(F.col("n_tied") > 1).drop("agreeing", "days_apart", "other_tag")
+            write_table(tied, child(folder, "review", "tied_fills"))
+            links = write_table(probable_links(best), child(folder, "probable_links"))
+    _publish_without_duplicates(fills, links, child(folder, "matched_history"))
     return links
 
 

@@ -22,7 +22,7 @@ def day(number: int) -> date:
     return date(2023, 3, 1) + timedelta(number)
 
 
-@pytest.mark.parametrize(("max_days", "min_agreeing"), [(3, 2), (1, 1)])
+@pytest.mark.parametrize(("max_days", "min_agreeing"), [(3, 2), (1, 1), (2, 0)])
 def test_best_candidates_and_links_equal_those_of_all_pairs(spark, as_if_large, max_days, min_agreeing):
     pick = random.Random(max_days).choice
     fills = [

@@ -17,7 +17,6 @@ from lapsewatch.llm.kernels.words import (
     IS_UPPER,
     NOT_SPACE,
     SequenceHashes,
-    Words,
     hash_key,
     text_stretches,
     word_stretches,

@@ -77,5 +77,5 @@ def test_relays_repeat_no_pass_over_the_texts(spark, monkeypatch, texts, tmp_pat
     cleaned.collect()
     cleaned.explain()
     plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
-    # The second and third pass, and the relays' handing back before each.
-    assert (plan.count("FileScan"), plan.count("FlatMapCoGroupsInArrow")) == (1, 4)
+    # The four passes after the first, and the relays' handing back before two of them.
+    assert (plan.count("FileScan"), plan.count("FlatMapCoGroupsInArrow")) == (1, 6)

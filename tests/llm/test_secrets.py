@@ -149,4 +149,6 @@ def test_the_report_covers_the_given_documents(spark, small_dir):
         listing = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [[span[0] for span in spans].count(kind) for kind in ("assign", "access", "hex")]
         digest = hashlib.sha256(listing.encode()).hexdigest()
+        every = sorted(spans + quoted_spans(row["text"]), key=lambda span: span[1])
+        listing = ",".join(f"{kind}:{start}:{end}" for kind, start, end in every)
         assert found[row["doc_id"]][1:] == (*counts, digest, listing)

@@ -11,6 +11,11 @@ from pyspark.sql import SparkSession
 # The entries of a table's or model's folder.
 _WRITTEN_BY_SPARK = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*|metadata|stages")
 
+# How Hadoop prints the status of an entry: its path, its length unless it is a folder, and its time.
+_PRINTED_STATUS = re.compile(
+    r"\{path=([^;]*); isDirectory=(?:true|false; length=(\d+))[^{}]*?; modification_time=(\d+)"
+)
+
 
 def child(folder: str, *names: str) -> str:
     """A path below `folder`, which may be a URI."""
@@ -70,6 +75,26 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def _described(spark: SparkSession, entries: Any) -> list[tuple[str, str, str]]:
+    """The path, length and time of each entry of a listing, as text. A folder's length is empty.
+
+    The listing crosses to Python as one string. Its entries are asked one by one only if a store or
+    an odd name prints in another form.
+    """
+    printed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(entries)
+    described = _PRINTED_STATUS.findall(printed)
+    if len(described) == printed.count("; isDirectory=") == len(entries):
+        return described
+    return [
+        (
+            entry.getPath().toString(),
+            "" if entry.isDirectory() else str(entry.getLen()),
+            str(entry.getModificationTime()),
+        )
+        for entry in entries
+    ]
+
+
 def fingerprint(spark: SparkSession, path: str) -> str | None:
     """A digest of the name, size and time of writing of every file at or below `path`.
 
@@ -81,11 +106,12 @@ def fingerprint(spark: SparkSession, path: str) -> str | None:
     # A sum of the files' digests does not depend on the order of the listing.
     combined, folders = 0, [location]
     while folders:
-        for entry in file_system.listStatus(folders.pop()):
-            if entry.isDirectory():
-                folders.append(entry.getPath())
+        entries = file_system.listStatus(folders.pop())
+        for place, (name, length, written) in enumerate(_described(spark, entries)):
+            if not length:
+                folders.append(entries[place].getPath())
             else:
-                facts = f"{entry.getPath().getName()} {entry.getLen()} {entry.getModificationTime()}"
+                facts = f"{name.rpartition('/')[2]} {length} {written}"
                 combined += int.from_bytes(hashlib.sha256(facts.encode()).digest()[:16])
     return f"{combined:x}"
 

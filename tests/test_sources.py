@@ -1,5 +1,6 @@
 """CSV folders, partitioned and keyed tables, and the shared folder."""
 
+import hashlib
 import os
 import random
 from datetime import date
@@ -90,6 +91,17 @@ def test_a_fingerprint_notices_any_file_that_is_written_anew(spark, tmp_path):
     assert len(seen) == 4
 
 
+@pytest.mark.parametrize("name", ["part-0", "a, b é}", "x; isDirectory=true"])
+def test_a_fingerprint_sums_the_files_digests_whatever_their_names(spark, tmp_path, name):
+    files, expected = [tmp_path / name, tmp_path / "day=1" / name, tmp_path / "day=1" / "b"], 0
+    files[-1].parent.mkdir()
+    for size, file in enumerate(files):
+        file.write_text("x" * size)
+        os.utime(file, (5, 7))
+        expected += int.from_bytes(hashlib.sha256(f"{file.name} {size} 7000".encode()).digest()[:16])
+    assert fingerprint(spark, str(tmp_path)) == f"{expected:x}"
+
+
 def test_input_tables_may_be_csv_files_with_windows_line_ends(spark, tmp_path):
     (tmp_path / "patients.csv").write_bytes(f"{HEADER}\r\nP1,40,,1\r\n".encode())
     assert tuples(read_table(spark, str(tmp_path), "patients")) == [("P1", 40, None, 1)]

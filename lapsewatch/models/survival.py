@@ -6,7 +6,7 @@ caller adds those few rows up from the longest duration down, which gives every
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from itertools import groupby
@@ -23,7 +23,7 @@ from lapsewatch.models.newton import NewtonSearch
 from lapsewatch.operators.features import anchored_fills, at_each
 from lapsewatch.session import cached
 from lapsewatch.sources.files import read_json, write_json
-from lapsewatch.sources.schemas import DOUBLE, TEXT, schema
+from lapsewatch.sources.schemas import DOUBLE, INT, TEXT, schema
 from lapsewatch.sources.tables import small_table
 from lapsewatch.study import MODEL_INPUTS, STANDARD_SETTINGS, STANDARD_WINDOWS
 
@@ -31,6 +31,18 @@ from lapsewatch.study import MODEL_INPUTS, STANDARD_SETTINGS, STANDARD_WINDOWS
 # that a house account's extreme inputs can neither overflow a sum nor wipe out the others.
 _LOG_HAZARD_BAND = 200
 
+# A variance under this share of the largest is rounding error, left by constant or equal inputs.
+_NEGLIGIBLE_VARIANCE = 1e-10
+
+ALL_INPUTS = "all inputs"
+
+
+def covered_before(rows: DataFrame, fills: DataFrame, as_of: date) -> DataFrame:
+    """Keep the rows whose patient has medication on the day before `as_of`."""
+    placed = anchored_fills(at_each(fills, [as_of]), F.col("as_of"))
+    covered = placed.where((F.col(START) < 0) & (F.col(END) >= 0)).select("patient_id").distinct()
+    return rows.join(covered, "patient_id", "left_semi")
+
 
 def with_time_to_lapse(
     rows: DataFrame,
@@ -93,6 +105,29 @@ class CoxModel:
         reached = max((log for duration, log in baseline if duration < days), default=-math.inf)
         return F.abs(F.expm1(-F.exp(self.log_hazard() + reached)))
 
+    def expected_days(self, horizon: int) -> Column:
+        """The mean number of days before a break begins, counting no more than `horizon`."""
+        edges = [*(min(duration, horizon) for duration in self.durations), horizon]
+        lengths, logs = F.lit(np.diff(edges).tolist()), F.lit(self.log_cumulative_hazards)
+
+        def area(own: Column) -> Column:
+            parts = F.zip_with(lengths, logs, lambda days, log: days * F.exp(-F.exp(own + log)))
+            return F.aggregate(parts, F.lit(float(edges[0])), lambda so_far, part: so_far + part)
+
+        return self._of_log_hazard(area)
+
+    def days_until(self, chance: float) -> Column:
+        """The first duration by which a break has begun with this chance; null if none reaches it."""
+        if not 0 < chance < 1:
+            raise ValueError(f"A chance must lie between 0 and 1, but is {chance}")
+        needed, logs = math.log(-math.log1p(-chance)), F.lit(self.log_cumulative_hazards)
+        too_early = self._of_log_hazard(lambda own: F.filter(logs, lambda log: own + log < needed))
+        return F.get(F.lit(self.durations), F.size(too_early))
+
+    def _of_log_hazard(self, figure: Callable[[Column], Column]) -> Column:
+        """Bind the log hazard once a row, or Spark would work it out again for every duration."""
+        return F.transform(F.array(self.log_hazard()), figure)[0]
+
     def hazard_ratios(self, spark: SparkSession) -> DataFrame:
         """By how much one deviation more of each input multiplies the hazard, with a 95% interval."""
         terms = zip(self.inputs, self.spreads, self.coefficients, self.standard_errors, strict=True)
@@ -190,3 +225,60 @@ def fit_cox(rows: DataFrame, loss_weight: float = STANDARD_SETTINGS.loss_weight)
         durations=[one.duration for _, one in sets],
         log_cumulative_hazards=np.logaddexp.accumulate(daily_hazards).tolist(),
     )
+
+
+def chi_square_tail(statistic: float, degrees: int) -> float:
+    """The chance of a chi-square value of at least `statistic`, from the finite series for it."""
+    half = statistic / 2
+    if half <= 0:
+        return 1.0
+    powers = (number / 2 for number in range(degrees % 2, degrees, 2))
+    terms = (math.exp(power * math.log(half) - half - math.lgamma(power + 1)) for power in powers)
+    return min(degrees % 2 * math.erfc(math.sqrt(half)) + sum(terms), 1.0)
+
+
+def hazard_trends(rows: DataFrame, model: CoxModel) -> DataFrame:
+    """Test whether each input's effect changes with time, as the model assumes that it does not.
+
+    This is the score test of Grambsch and Therneau (1994) for a coefficient that is linear in the
+    duration. It needs only each day's summed Schoenfeld residuals, so two aggregations give it.
+    Whatever a refit of the constant coefficients would explain is taken out first, so neither the
+    penalty nor rows other than those of the fit pass for a trend.
+
+    `change_per_100_days` is a one-step estimate of the trend. The row `ALL_INPUTS` tests them
+    jointly. An input that does not vary has 0 degrees and null figures, and so has every input
+    unless there are lapses on two or more days.
+    """
+    scaling = zip(model.inputs, model.centers, model.spreads, strict=True)
+    rows = rows.withColumns({name: (F.col(name) - center) / spread for name, center, spread in scaling})
+    by_day = rows.where(F.col("lapsed") == 1).groupBy("duration_days")
+    events = {day[0]: day[1:] for day in by_day.agg(F.count("*"), *map(F.sum, model.inputs)).collect()}
+
+    # The first half of the score and the information is for the coefficients, the second for trends.
+    size, middle = len(model.inputs), np.median(list(events) or [0])
+    score, information = np.zeros(2 * size), np.zeros((2 * size, 2 * size))
+    for one in _risk_sets(rows, np.array(model.coefficients)):
+        if one.duration in events:
+            (n, *sums), time = events[one.duration], np.array([1, (one.duration - middle) / 100])
+            score += np.kron(time, sums - n * one.mean)
+            information += np.kron(np.outer(time, time), n * one.covariance)
+    refit = information[size:, :size] @ np.linalg.pinv(information[:size, :size], _NEGLIGIBLE_VARIANCE)
+    trend = score[size:] - refit @ score[:size]
+    variance = information[size:, size:] - refit @ information[:size, size:]
+    floor = _NEGLIGIBLE_VARIANCE * information[size:, size:].max()
+
+    def tested(name: str, places: list[int]) -> tuple:
+        spreads, axes = np.linalg.eigh(variance[np.ix_(places, places)])
+        along, spreads = (trend[places] @ axes)[spreads > floor], spreads[spreads > floor]
+        if not len(spreads):
+            return name, None, None, 0, None
+        statistic = float(along @ (along / spreads))
+        change = float(trend[places[0]] / spreads[0]) if len(places) == 1 else None
+        return name, change, statistic, len(spreads), chi_square_tail(statistic, len(spreads))
+
+    each = [tested(name, [place]) for place, name in enumerate(model.inputs)]
+    return small_table(
+        rows.sparkSession,
+        [*each, tested(ALL_INPUTS, list(range(size)))],
+        schema(feature=TEXT, change_per_100_days=DOUBLE, chi_square=DOUBLE, degrees=INT, p_value=DOUBLE),
+    )

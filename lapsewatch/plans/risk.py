@@ -1,7 +1,7 @@
 """Scoring patients' risk: stored scorecards, calibrated scores and true forecasts."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -17,14 +17,20 @@ from lapsewatch.models import calibration, classifiers
 from lapsewatch.models.histories import encoded_histories
 from lapsewatch.models.inputs import model_rows
 from lapsewatch.models.scorecards import Scorecards
-from lapsewatch.models.survival import CoxModel, fit_cox, with_time_to_lapse
+from lapsewatch.models.survival import (
+    CoxModel,
+    covered_before,
+    fit_cox,
+    hazard_trends,
+    with_time_to_lapse,
+)
 from lapsewatch.operators.features import at_each, feature_table, forecast_features, with_next_label
 from lapsewatch.plans.features import cohort_features, snapshot_anchors, training_snapshots
 from lapsewatch.session import cached, side_by_side
-from lapsewatch.sources.files import child, write_json
+from lapsewatch.sources.files import child, exists, write_json
 from lapsewatch.sources.tables import is_stored, read_table, read_tables, write_table
 from lapsewatch.sources.workspace import checkpointed, output_folder
-from lapsewatch.study import LABEL, SEED, STANDARD_SETTINGS, STUDY_END, ModelSettings
+from lapsewatch.study import LABEL, SEED, STANDARD_SETTINGS, STUDY_END, ModelSettings, Windows
 
 log = logging.getLogger(__name__)
 
@@ -187,6 +193,31 @@ def sequence_risk_model(
     return stored
 
 
+def _followed_snapshots(
+    spark: SparkSession, input_dir: str, anchors: Sequence[date], windows: Windows
+) -> DataFrame:
+    """The covered patients' inputs at each anchor, and their time to lapse in two label windows."""
+    patients, fills = read_tables(spark, input_dir, "patients", "refills")
+    snapshots = model_rows(forecast_features(patients, fills, anchors, windows), "as_of")
+    follow_up = 2 * windows.label_days
+    return checkpointed(with_time_to_lapse(snapshots, fills, anchors, follow_up, windows.lapse_days))
+
+
+def _survival_path(folder: str) -> str:
+    return child(folder, "models", "time_to_lapse.json")
+
+
+def _survival_model(
+    spark: SparkSession, input_dir: str, folder: str, as_of: date, settings: ModelSettings
+) -> CoxModel:
+    """The model that is saved in the folder. It is trained first only if there is none."""
+    if not exists(spark, _survival_path(folder)):
+        train_day, _ = snapshot_anchors(as_of, 2, 2 * settings.windows.label_days)
+        train = _followed_snapshots(spark, input_dir, [train_day], settings.windows)
+        fit_cox(train, settings.loss_weight).save(spark, _survival_path(folder))
+    return CoxModel.load(spark, _survival_path(folder))
+
+
 def time_to_lapse_model(
     spark: SparkSession,
     input_dir: str,
@@ -204,11 +235,9 @@ def time_to_lapse_model(
     folder, windows = output_folder(spark, output_dir, "time_to_lapse_model"), settings.windows
     follow_up = 2 * windows.label_days
     train_day, test_day = anchors = snapshot_anchors(as_of, 2, follow_up)
-    patients, fills = read_tables(spark, input_dir, "patients", "refills")
-    snapshots = model_rows(forecast_features(patients, fills, anchors, windows), "as_of")
-    rows = checkpointed(with_time_to_lapse(snapshots, fills, anchors, follow_up, windows.lapse_days))
+    rows = _followed_snapshots(spark, input_dir, anchors, windows)
 
-    path = child(folder, "models", "time_to_lapse.json")
+    path = _survival_path(folder)
     fit_cox(rows.where(F.col("as_of") == train_day), settings.loss_weight).save(spark, path)
     model = CoxModel.load(spark, path)
     scored = rows.select(
@@ -226,6 +255,54 @@ def time_to_lapse_model(
     return scored
 
 
+def lapse_outlook(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date = STUDY_END,
+    settings: ModelSettings = STANDARD_SETTINGS,
+) -> DataFrame:
+    """Forecast with the saved survival model when each covered patient will lapse, and when to call.
+
+    Only fills before the anchor are seen. `call_by` and `likely_by` are the days by which a break
+    has begun with a chance of a quarter and a half; each is null if that lies beyond the model's
+    follow-up. `expected_days` is the mean time to a break, up to one label window. A saved model is
+    used as it is, so give the windows that it was trained with. The result is stored.
+    """
+    folder, windows = output_folder(spark, output_dir, "lapse_outlook"), settings.windows
+    model = _survival_model(spark, input_dir, folder, as_of, settings)
+    patients, fills = read_tables(spark, input_dir, "patients", "refills")
+    cohort = model_rows(forecast_features(patients, fills, [as_of], windows), "as_of")
+    outlook = covered_before(cohort, fills, as_of).select(
+        "as_of",
+        "patient_id",
+        *(model.lapse_within(days).alias(f"lapse_within_{days}d") for days in (30, 60, 90)),
+        model.expected_days(windows.label_days).alias("expected_days"),
+        F.date_add("as_of", model.days_until(0.25)).alias("call_by"),
+        F.date_add("as_of", model.days_until(0.5)).alias("likely_by"),
+    )
+    return write_table(outlook, child(folder, "lapse_outlook"))
+
+
+def proportional_hazards_check(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date = STUDY_END,
+    settings: ModelSettings = STANDARD_SETTINGS,
+) -> DataFrame:
+    """Find the inputs whose effect fades or grows with time, which the survival model cannot follow.
+
+    The saved model is held against the latest snapshot whose follow-up has ended by the anchor. The
+    result is stored as `reports/hazard_trends`.
+    """
+    folder, windows = output_folder(spark, output_dir, "proportional_hazards_check"), settings.windows
+    model = _survival_model(spark, input_dir, folder, as_of, settings)
+    latest = snapshot_anchors(as_of, 1, 2 * windows.label_days)
+    trends = hazard_trends(_followed_snapshots(spark, input_dir, latest, windows), model)
+    return write_table(trends, child(folder, "reports", "hazard_trends"))
+
+
 def fair_outreach_plan(
     spark: SparkSession,
     input_dir: str,

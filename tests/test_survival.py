@@ -8,9 +8,16 @@ import pandas as pd
 import pytest
 
 from lapsewatch.evaluation.concordance import concordance
-from lapsewatch.models.survival import CoxModel, fit_cox, with_time_to_lapse
+from lapsewatch.models.survival import (
+    ALL_INPUTS,
+    CoxModel,
+    chi_square_tail,
+    fit_cox,
+    hazard_trends,
+    with_time_to_lapse,
+)
 from lapsewatch.plans import features_sql
-from lapsewatch.plans.risk import time_to_lapse_model
+from lapsewatch.plans.risk import lapse_outlook, proportional_hazards_check, time_to_lapse_model
 from lapsewatch.plans.risk_sql import TIMES_TO_LAPSE
 from lapsewatch.study import MODEL_INPUTS
 from tests.helpers import assert_matches_sql, assert_rows, run_sql
@@ -135,3 +142,73 @@ def test_concordance_counts_tied_risks_half_and_tied_lapses_not_at_all(spark, as
 def test_training_without_a_lapse_fails_clearly(spark, empty_dir):
     with pytest.raises(ValueError, match="none of the train rows has one"):
         time_to_lapse_model(spark, empty_dir)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_the_outlook_equals_survival_curves_spelled_out_by_day(spark, request, tmp_path, folder):
+    inputs, day = request.getfixturevalue(folder), date(2023, 7, 4)
+    trends = proportional_hazards_check(spark, inputs, str(tmp_path)).toPandas()
+    assert sorted(trends.feature) == sorted([*INPUTS, ALL_INPUTS])
+    assert trends.p_value[trends.degrees > 0].between(0, 1).all()
+    path = tmp_path / "models" / "time_to_lapse.json"
+    model, saved_at = CoxModel.load(spark, str(path)), path.stat().st_mtime_ns
+
+    outlook = lapse_outlook(spark, inputs, str(tmp_path), day).toPandas()
+    assert path.stat().st_mtime_ns == saved_at
+    snapshots = run_sql(inputs, features_sql.TRAINING_SNAPSHOTS).to_pandas()
+    covered = run_sql(inputs, TIMES_TO_LAPSE).to_pandas().merge(snapshots, on=["as_of", "patient_id"])
+    assert sorted(outlook.patient_id) == sorted(covered[covered.as_of == day].patient_id)
+
+    rows = outlook.merge(covered, on=["as_of", "patient_id"])
+    baseline = np.full(162, -np.inf)
+    baseline[model.durations] = model.log_cumulative_hazards
+    own = PlainCox(covered[covered.as_of == TRAIN_DAY]).log_hazards(rows)
+    unbroken = np.exp(-np.exp(own[:, None] + np.maximum.accumulate(baseline)))
+    for days in (30, 60, 90):
+        assert np.allclose(rows[f"lapse_within_{days}d"], 1 - unbroken[:, days - 1], atol=1e-6)
+    assert np.allclose(rows.expected_days, unbroken[:, :90].sum(1), atol=1e-4)
+    for name, left in (("call_by", 0.75), ("likely_by", 0.5)):
+        waits = (unbroken > left).sum(1).tolist()
+        assert rows[name].tolist() == [day + timedelta(n) if n < 162 else None for n in waits]
+
+
+def test_the_trend_test_equals_one_on_inputs_that_are_multiplied_by_time(spark):
+    rows = drawn_rows(300)
+    model = fit_cox(spark.createDataFrame(rows[:200]))
+    x = (rows[INPUTS].to_numpy() - model.centers) / model.spreads
+    score, information = np.zeros(24), np.zeros((24, 24))
+    for row, day in rows.duration_days[rows.lapsed == 1].items():
+        both, hazards = np.hstack([x, x * day / 100]), np.exp(x @ model.coefficients)
+        weights = hazards * (rows.duration_days >= day)
+        score += both[row] - np.average(both, axis=0, weights=weights)
+        information += np.cov(both.T, aweights=weights, bias=True)
+
+    def gain(trends: list[int]) -> float:
+        free = [*range(12), *trends]
+        return score[free] @ np.linalg.solve(information[np.ix_(free, free)], score[free])
+
+    expected = [*(gain([place]) for place in range(12, 24)), gain(list(range(12, 24)))]
+    found = hazard_trends(spark.createDataFrame(rows), model).toPandas().set_index("feature")
+    assert np.allclose(found.chi_square[[*INPUTS, ALL_INPUTS]], np.array(expected) - gain([]))
+
+
+def test_only_an_effect_that_fades_is_found_to_have_a_trend(spark):
+    rows = drawn_rows(1_500).assign(chronic_flag=1.0, switch_count=lambda rows: rows.num_drug_classes)
+    draws = np.random.default_rng(5)
+    early, late = draws.exponential(100 * np.exp(-rows.age)), 40 + draws.exponential(100, len(rows))
+    days = np.where(early < 40, early, late).astype("int32")
+    rows = rows.assign(duration_days=np.minimum(days, 162), lapsed=(days < 162).astype("int32"))
+    patients = spark.createDataFrame(rows)
+    model = fit_cox(patients)
+    found = hazard_trends(patients, model).toPandas().set_index("feature")
+    assert set(found.index[found.p_value < 0.001]) == {"age", ALL_INPUTS}
+    assert found.change_per_100_days["age"] < -0.5
+    assert found.degrees[["chronic_flag", "age", ALL_INPUTS]].tolist() == [0, 1, 10]
+    for too_few in ("lapsed = 0", "lapsed = 0 or duration_days = 3", "false"):
+        assert hazard_trends(patients.where(too_few), model).toPandas().p_value.isna().all()
+
+
+@pytest.mark.parametrize("degrees, statistic", [(1, 3.8415), (2, 5.9915), (5, 11.0705), (12, 21.0261)])
+def test_the_chi_square_tail_gives_the_tabled_five_percent_points(degrees, statistic):
+    assert chi_square_tail(statistic, degrees) == pytest.approx(0.05, abs=1e-5)
+    assert (chi_square_tail(0, degrees), chi_square_tail(1e9, degrees)) == (1, 0)

@@ -31,7 +31,7 @@ from lapsewatch.llm.corpus import (
 )
 from lapsewatch.llm.kernels import arrays
 from lapsewatch.llm.kernels.suffix_automaton import SuffixAutomaton, window_width
-from lapsewatch.llm.kernels.words import LETTERS_AND_DIGITS, SequenceHashes, Words
+from lapsewatch.llm.kernels.words import LETTERS_AND_DIGITS, SequenceHashes, Words, word_stretches
 from lapsewatch.operators.ordering import scan, sliced
 
 log = logging.getLogger(__name__)
@@ -220,10 +220,9 @@ class _Sieve:
         at, bit = np.divmod(arrays.mixed(windows + probe) % (8 * len(self._bits)), 8)
         return at.view(np.int64), (1 << bit).astype(np.uint8)
 
-    def sift(self, texts: pa.Array) -> Columns:
-        """Each text's `n_words`, and the `text` itself only if it may hold a window."""
-        words, may_leak = _normalised(texts), np.zeros(len(texts), bool)
-        sequences = SequenceHashes(words.hashes())
+    def _suspects(self, words: Words) -> np.ndarray:
+        """Whether each text has a window whose bits are all set."""
+        sequences, may_leak = SequenceHashes(words.hashes()), np.zeros(len(words.counts), bool)
         for width in self._widths:
             starts, bounds = words.window_starts(width)
             windows, rows = sequences.of(starts, starts + width), arrays.owners(bounds)
@@ -232,7 +231,17 @@ class _Sieve:
                 is_set = self._bits[at] & bit > 0
                 windows, rows = windows[is_set], rows[is_set]
             may_leak[rows] = True
-        return {"n_words": words.counts, "text": pc.if_else(may_leak, texts, None)}
+        return may_leak
+
+    def sift(self, texts: pa.Array) -> Columns:
+        """Each text's `n_words`, and the `text` itself only if it may hold a window."""
+        n_words, may_leak = np.zeros(len(texts), np.int64), np.zeros(len(texts), bool)
+        overlap = max(self._widths, default=1) - 1
+        stretches = word_stretches(texts, LETTERS_AND_DIGITS, True, overlap, arrays.STRETCH_BYTES)
+        for words, n_carried in stretches:
+            n_words += words.counts - n_carried
+            may_leak |= self._suspects(words)
+        return {"n_words": n_words, "text": pc.if_else(may_leak, texts, None)}
 
     def sifted(self, docs: DataFrame) -> DataFrame:
         """The stored `doc_id` and `sift` of every row."""
@@ -280,9 +289,8 @@ def find_contamination(
     whether documents or items. An item without an id is matched but not listed. Every row gets a
     result, also a repeated one; rows without an id are left out.
 
-    A long text is read in stretches, keeping three numbers a word; only a benchmark in several parts
-    needs it whole, at about twenty times its size. An empty table gives no rows, and other columns
-    are not read, whatever their names.
+    A long text is read in stretches, keeping three numbers a word. An empty table gives no rows, and
+    other columns are not read, whatever their names.
     """
     docs = docs.where(F.col("doc_id").isNotNull())
     parts = _item_blocks(benchmark, automaton_bytes)

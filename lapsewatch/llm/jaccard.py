@@ -23,7 +23,7 @@ from lapsewatch.llm import blocks
 from lapsewatch.llm.components import connected_components, representatives
 from lapsewatch.llm.corpus import BATCH_BYTES, BATCH_ROWS, Columns, arrow_schema, stored
 from lapsewatch.llm.kernels import arrays
-from lapsewatch.llm.kernels.words import SequenceHashes, Words, hash_key
+from lapsewatch.llm.kernels.words import NOT_SPACE, SequenceHashes, Words, hash_key, word_stretches
 from lapsewatch.operators.joins import fits_broadcast, lookup
 
 # A suffix is summarised by the parity of its shingles in each of 256 hash classes.
@@ -60,9 +60,8 @@ class Similarity:
         return 100 * overlap >= self.percent * (sizes - overlap)
 
 
-def _shingle_sets(texts: pa.Array, width: int, key: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingle hashes of each text in ascending order, and the texts' bounds."""
-    words = Words.of(texts, lower=True)
+def _distinct_shingles(words: Words, width: int, key: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingle hashes of each text in ascending order, and how many each text has."""
     counts = np.where(words.counts > 0, np.maximum(words.counts - width + 1, 1), 0)
     starts, bounds = arrays.ranges(words.bounds[:-1], counts), arrays.bounds_of(counts)
     ends = np.minimum(starts + width, np.repeat(words.bounds[1:], counts))
@@ -70,14 +69,40 @@ def _shingle_sets(texts: pa.Array, width: int, key: int) -> tuple[np.ndarray, np
     for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
         hashes[start:end].sort()
     distinct = arrays.run_starts(hashes, arrays.owners(bounds))
-    return hashes[distinct], np.searchsorted(distinct, bounds)
+    return hashes[distinct], np.diff(np.searchsorted(distinct, bounds))
+
+
+def _batch_shingles(texts: pa.Array, width: int, key: int) -> tuple[np.ndarray, np.ndarray]:
+    """As `_distinct_shingles`, for a batch of texts or for a lone one in stretches."""
+    if len(texts) != 1:
+        return _distinct_shingles(Words.of(texts, lower=True), width, key)
+    found = []
+    for words, _ in word_stretches(texts, NOT_SPACE, True, width - 1, arrays.STRETCH_BYTES):
+        if len(words.starts) >= width:
+            found.append(_distinct_shingles(words, width, key)[0])
+    if not found:
+        # Words too few for a whole shingle have all been carried into the last stretch.
+        return _distinct_shingles(words, width, key)
+    hashes = np.concatenate(found)
+    hashes.sort()
+    hashes = hashes[np.append(True, hashes[1:] != hashes[:-1])]
+    return hashes, np.array([len(hashes)])
+
+
+def _shingle_sets(texts: pa.Array, width: int, key: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingle hashes of each text of a block, ascending, and the texts' bounds."""
+    parts = list(arrays.slices(arrays.unpacked(texts)[1], BATCH_BYTES, BATCH_ROWS)) or [(0, 0)]
+    sets = (_batch_shingles(texts.slice(*part), width, key) for part in parts)
+    hashes, sizes = map(np.concatenate, zip(*sets, strict=True))
+    return hashes, arrays.bounds_of(sizes)
 
 
 def _sketch(shingles: np.ndarray) -> bytes:
     """The parity of a set's shingles in each of a power of two of classes: two to four a shingle."""
     n_classes = max(2 << len(shingles).bit_length(), 8)
-    classes = shingles.view(np.int64) >> 8 & n_classes - 1
-    return np.packbits(np.bincount(classes, minlength=n_classes) & 1).tobytes()
+    counts = np.zeros(n_classes, np.uint8)
+    np.add.at(counts, shingles.view(np.int64) >> 8 & n_classes - 1, np.uint8(1))
+    return np.packbits(counts & 1).tobytes()
 
 
 def _unmatched(one: bytes, other: bytes) -> int:
@@ -335,8 +360,8 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     at a linear cost. Then every remaining candidate pair is compared, unless its sets are already
     known to be in one group. No link that could change a group is skipped.
 
-    A long text is taken whole, in memory that grows with its size. An empty table gives no rows,
-    and other columns are not read, whatever their names.
+    A long text is read in stretches, but its set is held whole, at some tens of bytes a distinct
+    shingle. An empty table gives no rows, and other columns are not read, whatever their names.
     """
     join = _Join(docs, similarity)
     own, pivot, postings = F.col("own"), F.col("pivot"), join.postings()
@@ -364,8 +389,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     go or are repeated are found on the narrow table of groups. If they are measured to fit a
     broadcast, the documents are filtered where they lie.
 
-    A long text is taken whole, in memory that grows with its size. An empty table stays empty, and
-    the columns may have any names.
+    A long text is taken as in `similarity_groups`. An empty table stays empty, and the columns may
+    have any names.
     """
     is_first = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("is_first")
     by_id = similarity_groups(docs, similarity).groupBy("doc_id").agg(is_first, F.count("*").alias("n"))

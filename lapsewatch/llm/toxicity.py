@@ -6,7 +6,7 @@ row, so that a later model trusts them no more than it can on new text. For cate
 which show in how a text is written and not in its terms, the models can also see its style.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -71,6 +71,11 @@ def _words(texts: pa.Array) -> Words:
     return Words.of(pc.utf8_lower(texts), LETTERS)
 
 
+def _words_in_stretches(texts: pa.Array) -> Iterator[Words]:
+    parts = text_stretches(texts, rb"[^A-Za-z\x80-\xff]")
+    return (_words(part.cast(pa.string())) for part in parts)
+
+
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The word's number and a 64-bit name for every word, and for each of its stems."""
     terms = [(np.arange(len(words.starts)), words.hashes()), *words.stems(_STEM_BYTES)]
@@ -84,6 +89,19 @@ def _distinct_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray,
     return cells >> 32, cells & 0xFFFFFFFF
 
 
+def _held_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Each pair of a text and a term that it has, as their numbers, and the terms' names."""
+    texts = _plain(texts)
+    if len(texts) == 1:
+        each = [pc.unique(_terms(words)[1]) for words in _words_in_stretches(texts)]
+        names = pc.unique(pa.chunked_array(each)).sort()
+        return np.zeros(len(names), np.int64), np.arange(len(names)), names
+    words = _words(texts)
+    numbers, hashes = _terms(words)
+    rows, coded = arrays.owners(words.bounds)[numbers], pa.array(hashes).dictionary_encode()
+    return *_distinct_pairs(rows, coded.indices.to_numpy()), coded.dictionary
+
+
 def _as_lists(matrix: np.ndarray) -> pa.ListArray:
     return arrays.listed(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
@@ -104,8 +122,7 @@ class Lexicon:
         terms, n_words = pa.array(self.terms), np.zeros(len(texts), np.int64)
         hits = np.zeros((self.points_to.shape[1], len(texts)), np.int64)
         cells = np.empty(0, np.int64), np.empty(0, np.int64)
-        for part in text_stretches(texts, rb"[^A-Za-z\x80-\xff]"):
-            words = _words(part.cast(pa.string()))
+        for words in _words_in_stretches(texts):
             numbers, names = _terms(words)
             found = pc.index_in(names, value_set=terms).fill_null(-1).to_numpy()
             numbers, found, rows = numbers[found >= 0], found[found >= 0], arrays.owners(words.bounds)
@@ -171,14 +188,11 @@ def _telling_terms(examples: DataFrame, class_sizes: Sequence[tuple[int, int]])
     names = [f"n_{number}_{label}" for number in range(len(class_sizes)) for label in (1, 0)]
 
     def count(batch: pa.RecordBatch) -> Columns:
-        words = _words(_plain(batch["text"]))
-        numbers, hashes = _terms(words)
-        rows, coded = arrays.owners(words.bounds)[numbers], pa.array(hashes).dictionary_encode()
-        rows, codes = _distinct_pairs(rows, coded.indices.to_numpy())
+        rows, codes, terms = _held_terms(batch["text"])
         labels = _as_matrix(batch["labels"], len(class_sizes))
         members = ((column == label)[rows] for column in labels.T for label in (1, 0))
-        counts = (np.bincount(codes[own], minlength=len(coded.dictionary)) for own in members)
-        return {"term": coded.dictionary, **dict(zip(names, counts, strict=True))}
+        counts = (np.bincount(codes[own], minlength=len(terms)) for own in members)
+        return {"term": terms, **dict(zip(names, counts, strict=True))}
 
     ddl = ", ".join(f"{name} long" for name in ["term", *names])
     totals = map_batches(examples, count, ddl, 4 * BATCH_BYTES).groupBy("term")

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lapsewatch.llm import decontamination, language, quality, toxicity
+from lapsewatch.llm import decontamination, jaccard, language, quality, toxicity
 from lapsewatch.llm.kernels import arrays
 from lapsewatch.llm.kernels.tokens import Encoder, tokenizer_file
 from lapsewatch.llm.kernels.words import Words
@@ -62,7 +62,9 @@ KERNELS = {
     "quality": lambda: lambda texts: quality.text_counts(texts).values(),
     "language": lambda: lambda texts: language._gram_counts(texts, np.arange(len(texts))),
     "leaks": leak_kernel,
+    "shingles": lambda: lambda texts: jaccard._shingle_sets(texts, width=5, key=7),
     "toxicity": term_kernel,
+    "training terms": lambda: toxicity._held_terms,
     "secrets": secret_kernel,
     "word tokens": lambda: token_kernel("word_bpe_49k.json"),
     "byte tokens": lambda: token_kernel("byte_bpe_50k.json"),
@@ -95,3 +97,33 @@ def test_work_arrays_take_a_few_times_the_size_of_a_long_text(kernel, monkeypatc
     finally:
         tracemalloc.stop()
     assert peak < 8 * texts.nbytes
+
+
+@pytest.mark.parametrize("width", [1, 4])
+def test_a_block_has_the_shingles_of_plain_sets_however_it_is_cut(monkeypatch, width):
+    far_apart = [(" " * 90).join("Abcab"[:n_words]) + " " * 90 for n_words in range(6)]
+    texts = [*far_apart, "a b c", None, "", mixed_text(2), "a b " * 99, "a b c a b"]
+    monkeypatch.setattr(arrays, "STRETCH_BYTES", 40)
+    monkeypatch.setattr(jaccard, "BATCH_BYTES", 60)
+    hashes, bounds = jaccard._shingle_sets(pa.chunked_array([texts[:3], texts[3:]]), width, key=7)
+    found = [set(own.tolist()) for own in np.split(hashes, bounds[1:-1])]
+
+    def shingles(text):
+        words = (text or "").encode().lower().split()
+        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
+
+    plain = list(map(shingles, texts))
+    assert np.diff(bounds).tolist() == list(map(len, plain))
+    assert [len(a & b) for a in found for b in found] == [len(a & b) for a in plain for b in plain]
+
+
+def test_the_sieve_sees_a_leak_wherever_a_stretch_ends(spark, monkeypatch):
+    items = spark.createDataFrame(pa.table({"text": list(map(" ".join, ITEMS))}))
+    sieve = decontamination._Sieve([items], decontamination.Limits(), 30_000)
+    monkeypatch.setattr(arrays, "STRETCH_BYTES", 40)
+    for n_before in range(25):
+        for n_leaked in (9, 10):
+            text = " ".join(["0"] * n_before + ITEMS[0][:n_leaked] + ["0"] * 30)
+            found = sieve.sift(pa.array([text]))
+            assert found["n_words"].tolist() == [n_before + n_leaked + 30]
+            assert found["text"].tolist() == [text if n_leaked == 10 else None]

@@ -5,8 +5,8 @@ that holds `labels` and `benchmark`. All but the last return the columns that th
 and empty texts pass every filter and are packed as a lone end id. Rows without an id and all but
 one of repeated rows go in the second stage. An empty table stays empty. Further columns are carried
 through the four filters whatever their names, and packing does not read them. A long text is worked
-through in stretches, in a few times its size of memory. Only the second stage takes it whole, and
-needs up to about thirty times its size.
+through in stretches, in a few times its size of memory. The second stage also holds its whole set of
+shingles, at some tens of bytes each.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,10 +1,11 @@
 """Probabilistic linkage of fills, with match weights learned from the unlabelled history.
 
 Two fills of one patient from different sources are compared by their days apart and their
-`pattern`, which has a bit for each of the `FIELDS` on which they agree. All such pairs count, yet
-none is formed. Blocks count the pairs that agree on at least a set of fields, and inclusion and
-exclusion turns that into those that agree on exactly the set. The same sums over the exclusive-or
-of the fills' tags name a fill's candidate whenever it has just one.
+`pattern`, which has a bit for each of the `FIELDS` on which they agree. All such pairs count, but
+they are formed only for patients with few fills. For the others, blocks count the pairs that agree
+on at least a set of fields, and inclusion and exclusion turns that into those that agree on exactly
+the set. The same sums over the exclusive-or of the fills' tags name a fill's candidate whenever it
+has just one.
 """
 
 import math
@@ -19,7 +20,14 @@ from lapsewatch.functions.days import day_number
 from lapsewatch.functions.rows import all_known, record
 from lapsewatch.numerics.mixture import em_steps
 from lapsewatch.operators.joins import lookup
-from lapsewatch.operators.linkage import FIELDS, SOURCES, near_another_source, precedence
+from lapsewatch.operators.linkage import (
+    FIELDS,
+    SOURCES,
+    close_pairs,
+    near_another_source,
+    precedence,
+    rated_by_crowding,
+)
 from lapsewatch.sources.schemas import DOUBLE, INT, TEXT, schema
 from lapsewatch.sources.tables import small_table
 from lapsewatch.sources.workspace import checkpointed
@@ -40,9 +48,6 @@ _COMPARISON = ["crowding", "original_source", "duplicate_source", "pattern", "da
 _CELL = ["patient_id", "crowding", "fields", "block", "day", "source"]
 _PATTERNS = range(1 << len(FIELDS))
 
-# A patient's `crowding` rises by one each time that their fills multiply by two to this power.
-_CROWDING_BITS = 7
-
 
 @dataclass(frozen=True)
 class Matching:
@@ -69,8 +74,7 @@ def with_crowding(history: DataFrame) -> DataFrame:
     """
     known = all_known("patient_id", "fill_date") & F.col("source").isin(*SOURCES)
     fills = history.where(known).select("refill_id", "patient_id", "fill_date", "source", *FIELDS)
-    crowding = F.floor((F.length(F.bin(F.count("*"))) - 1) / _CROWDING_BITS).cast("int")
-    return lookup(fills, fills.groupBy("patient_id").agg(crowding.alias("crowding")), ["patient_id"])
+    return rated_by_crowding(fills)
 
 
 def _agreeing(pattern: int) -> list[str]:
@@ -122,12 +126,14 @@ def _by_exact_pattern(met: DataFrame) -> DataFrame:
 
 def comparison_counts(fills: DataFrame, days: int) -> DataFrame:
     """The `n_pairs` of fills `with_crowding` within `days`, by crowding, sources, pattern and days."""
-    cells = _neighbouring_cells(_members(fills.withColumn("day", day_number("fill_date"))), days)
+    crowded = fills.where(F.col("crowding") > 0).withColumn("day", day_number("fill_date"))
+    cells = _neighbouring_cells(_members(crowded), days)
     once = cells.where(precedence("source") < precedence("other.source"))
     # A house account's pairs can outnumber what 64 bits hold, and the terms must cancel exactly.
     n_pairs = F.sum((F.col("sign") * F.col("n")).cast("decimal(18)") * F.col("other.n"))
     counts = _by_exact_pattern(once).groupBy(*_COMPARISON).agg(n_pairs.alias("n_pairs"))
-    return counts.where(F.col("n_pairs") > 0)
+    paired = close_pairs(fills, days).groupBy(*_COMPARISON).agg(F.count("*").alias("n_pairs"))
+    return counts.where(F.col("n_pairs") > 0).unionByName(paired)
 
 
 def fit_match_weights(fills: DataFrame, matching: Matching = Matching()) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.days import day_number
+from lapsewatch.functions.numbers import or_zero, total
 from lapsewatch.functions.rows import all_known, record
-from lapsewatch.operators.joins import lookup
+from lapsewatch.operators.joins import join_summary, lookup
 from lapsewatch.sources.workspace import checkpointed
 
 # The sources from the most trusted down, and the fields on which two reports of a fill may agree.
@@ -23,12 +24,50 @@ FIELDS = ("rx_id", "drug_class", "days_supply")
 MAX_DAYS_APART = 3
 MIN_AGREEING = 2
 
+# A patient's `crowding` rises by one each time that their fills multiply by two to this power.
+_CROWDING_BITS = 7
+
 
 def precedence(source: str) -> Column:
     """The place of a column's source among `SOURCES`, from 1."""
     return F.array_position(F.lit(list(SOURCES)), F.col(source))
 
 
+def rated_by_crowding(fills: DataFrame) -> DataFrame:
+    """Add the `crowding` of each fill's patient, which is 0 for all but those with many fills."""
+    crowding = F.floor((F.length(F.bin(F.count("*"))) - 1) / _CROWDING_BITS).cast("int")
+    crowded = fills.groupBy("patient_id").agg(crowding.alias("crowding")).where("crowding > 0")
+    rated = join_summary(fills, checkpointed(crowded), ["patient_id"], "left")
+    return rated.withColumn("crowding", or_zero("crowding"))
+
+
+def close_pairs(fills: DataFrame, max_days_apart: int) -> DataFrame:
+    """Each two fills of a patient without `crowding` that are close in time and differ in source.
+
+    The original is the more trusted. `pattern` has a bit for each of the `FIELDS` that agrees. Such
+    a patient has fewer than 128 fills, so the pairs grow only in proportion to the fills.
+    """
+
+    def side(name: str, never_from: str) -> DataFrame:
+        own = fills.where((F.col("crowding") == 0) & (F.col("source") != never_from))
+        values = {"id": F.col("refill_id"), "day": day_number("fill_date")}
+        values |= {column: F.col(column) for column in ("source", *FIELDS)}
+        return own.select("patient_id", *(values[key].alias(f"{name}_{key}") for key in values))
+
+    pattern = total(
+        F.when(F.col(f"original_{name}") == F.col(f"duplicate_{name}"), 1 << bit).otherwise(0)
+        for bit, name in enumerate(FIELDS)
+    )
+    days_apart = F.abs(F.col("original_day") - F.col("duplicate_day"))
+    return (
+        side("original", SOURCES[-1])
+        .join(side("duplicate", SOURCES[0]), "patient_id")
+        .where(days_apart <= max_days_apart)
+        .where(precedence("original_source") < precedence("duplicate_source"))
+        .withColumns({"crowding": F.lit(0), "pattern": pattern, "days_apart": days_apart.cast("int")})
+    )
+
+
 def near_another_source(history: DataFrame, max_days_apart: int, *carried: str) -> DataFrame:
     """The fills around whose `day` a second source has any fill of the patient. Most have none."""
     fills = history.withColumn("day", day_number("fill_date")).where(all_known("patient_id", "day"))

@@ -11,13 +11,14 @@ has just one.
 import math
 from collections import defaultdict
 from dataclasses import dataclass
+from itertools import permutations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.days import day_number
-from lapsewatch.functions.rows import all_known, record
+from lapsewatch.functions.rows import all_known, record, stacked
 from lapsewatch.numerics.mixture import em_steps
 from lapsewatch.operators.joins import lookup
 from lapsewatch.operators.linkage import (
@@ -168,19 +169,34 @@ def likeliest_candidates(
     `n_tied` counts the equally likely ones. `other_tag` is the hash of the candidate's id if that is
     alone, and else null. A null agrees with nothing, and the fills' ids must be unique.
     """
-    near = checkpointed(near_another_source(fills, matching.max_days_apart, "crowding"))
+    likely = F.broadcast(weights.where(F.col("match_probability") >= matching.min_probability))
+    crowded = fills.where(F.col("crowding") > 0).join(likely, "crowding", "left_semi")
+    near = checkpointed(near_another_source(crowded, matching.max_days_apart, "crowding"))
     members = _members(near)
     met = lookup(members, _neighbouring_cells(members, matching.max_days_apart), _CELL)
-    likely = weights.where(F.col("match_probability") >= matching.min_probability)
+    counted = _by_exact_pattern(met).withColumns(
+        {"n": F.col("sign") * F.col("other.n"), "tags": F.col("other.tags")}
+    )
+    from_either_side = stacked(
+        {
+            "refill_id": F.col(f"{own}_id"),
+            "source": F.col(f"{own}_source"),
+            "n": 1,
+            "tags": F.xxhash64(f"{other}_id"),
+        }
+        for own, other in permutations(["original", "duplicate"])
+    )
+    pairs = close_pairs(fills, matching.max_days_apart)
+    paired = pairs.select("patient_id", *_COMPARISON, from_either_side)
 
     fill = ["refill_id", "patient_id", "source", "original_source", "duplicate_source"]
     standing = F.rank().over(Window.partitionBy(*fill).orderBy(F.desc("match_probability")))
     n_tied = F.sum("n")
     return (
-        _by_exact_pattern(met)
-        .join(F.broadcast(likely), _COMPARISON)
+        paired.union(counted[paired.columns])
+        .join(likely, _COMPARISON)
         .groupBy(*fill, "match_probability", "agreeing", "days_apart")
-        .agg(F.sum(F.col("sign") * F.col("other.n")).alias("n"), F.bit_xor("other.tags").alias("tags"))
+        .agg(F.sum("n").alias("n"), F.bit_xor("tags").alias("tags"))
         .where(F.col("n") > 0)
         .withColumn("standing", standing)
         .where(F.col("standing") == 1)

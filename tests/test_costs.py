@@ -61,3 +61,10 @@ def history(spark):
 def test_comparing_ordinary_patients_does_not_shuffle_a_fill_per_set_of_fields(history, cost):
     spent = cost(lambda: matching.fit_match_weights(matching.with_crowding(history)))
     assert 0 < spent.shuffled_rows < 2 * N_FILLS
+
+
+def test_likely_candidates_of_ordinary_patients_need_about_one_shuffle(spark, history, cost):
+    likely = (0, "stored", "claim", 7, 0, "rx_id,drug_class,days_supply", 1.0, 0.9, 3.2)
+    weights = small_table(spark, [likely], matching.MATCH_WEIGHTS)
+    spent = cost(lambda: matching.likeliest_candidates(matching.with_crowding(history), weights).collect())
+    assert 0 < spent.shuffled_rows < 2 * N_FILLS

@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.numbers import is_flagged
+from lapsewatch.models.forest import grow_forest
 from lapsewatch.models.newton import NewtonSearch, log_loss_sums
 from lapsewatch.models.split import by_label, label_sizes, spread_for_fitting
+from lapsewatch.numerics.splits import MAX_BINS
 from lapsewatch.session import cached
 from lapsewatch.sources.files import replaceable
 from lapsewatch.sources.schemas import DOUBLE, INT, TEXT, schema
@@ -30,6 +32,13 @@ FOREST = "Random Forest"
 # A forest does so much work per row that even this few are worth a task.
 _MIN_FOREST_TASK_ROWS = 1_000
 
+# Each task of `grow_forest` sends counts for every node, which pays only for more rows.
+_MIN_BLOCK_ROWS = 20_000
+
+# The session setting for the rows times trees up to which Spark ML's own trainer is used.
+MAX_ROW_TREES_SETTING = "spark.lapsewatch.maxForestRowTrees"
+MAX_ROW_TREES = 30_000_000
+
 
 def balanced_weight(rows: DataFrame, sizes: Mapping[int, int] | None = None) -> tuple[Column, int]:
     """The row weight under which both labels count the same, and the number of rows.
@@ -100,11 +109,12 @@ def fit_forest(
     """A class-balanced random forest. Each split picks from the rounded-down root of the inputs.
 
     It is grown on single-precision values, so that the last bits of a mean, which depend on the
-    order of summation, cannot move a split.
+    order of summation, cannot move a split. A table too large for Spark ML's state per row and tree
+    goes to `grow_forest`, which follows the same rules with random draws of its own.
     """
+    sizes = label_sizes(rows) if sizes is None else sizes
     weight, n = balanced_weight(rows, sizes)
     coarse = rows.select("patient_id", *(F.col(name).cast("float") for name in inputs), LABEL)
-    train = spread_for_fitting(coarse, n, _MIN_FOREST_TASK_ROWS).withColumn("weight", weight)
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
     forest = RandomForestClassifier(
         labelCol=LABEL,
@@ -118,6 +128,12 @@ def fit_forest(
         minInstancesPerNode=settings.leaf_rows,
         maxBins=settings.bins,
     )
+    limit = int(rows.sparkSession.conf.get(MAX_ROW_TREES_SETTING, str(MAX_ROW_TREES)))
+    if n * settings.trees > limit and settings.depth > 0 and settings.bins <= MAX_BINS:
+        train = spread_for_fitting(coarse, n, _MIN_BLOCK_ROWS).drop("patient_id")
+        return PipelineModel([assembler, grow_forest(train, forest, [sizes[0], sizes[1]])])
+
+    train = spread_for_fitting(coarse, n, _MIN_FOREST_TASK_ROWS).withColumn("weight", weight)
     classifier = forest.fit(assembler.transform(train))
     # The training summary holds the session, which Spark 4.1 cannot send to executors along with
     # the model once anything has used an Observation on it. Saving and loading would drop it too.

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.text import format_key, tidy_class
 from lapsewatch.operators.changes import REFILL_CHANGES
 from lapsewatch.operators.csv_lines import ACCEPTED, parse_refill_lines
-from lapsewatch.operators.joins import lookup
+from lapsewatch.operators.joins import join_summary, lookup
 from lapsewatch.operators.sequence import DERIVED_COLUMNS, with_fill_sequence
 from lapsewatch.operators.validation import distinct_fills, fill_fault, with_known_patient
 from lapsewatch.sources.keyed_table import DELETED
 from lapsewatch.sources.schemas import REFILLS
+from lapsewatch.sources.workspace import checkpointed
 
 _stack = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
 
@@ -67,3 +68,16 @@ def with_true_sequence(kept: DataFrame) -> DataFrame:
     placed = with_fill_sequence(fills.where(has_rx), "refill_id")
     renamed = placed.withColumnsRenamed({true: name for name, true in DERIVED_COLUMNS.items()})
     return _stack([renamed, fills.where(~has_rx)]).select(*REFILLS.names, "source")
+
+
+def without_fills(history: DataFrame, dropped: DataFrame) -> DataFrame:
+    """A stored history `with_true_sequence`, less the stored ids `dropped`.
+
+    Only a prescription that loses a fill can get other numbers and gaps, so only those are sorted.
+    """
+    lost = join_summary(history["refill_id", "rx_id"], dropped, ["refill_id"], "left_semi")
+    touched = checkpointed(lost.groupBy("rx_id").agg(F.count("*").alias("n_lost")))
+    marked = join_summary(history, touched, ["rx_id"], "left")
+    may_change = F.col("n_lost").isNotNull() | F.col("rx_id").isNull()
+    kept = join_summary(marked.where(may_change), dropped, ["refill_id"], "left_anti")
+    return with_true_sequence(checkpointed(kept)).unionByName(marked.where(~may_change).drop("n_lost"))

@@ -1,19 +1,19 @@
 """Finding the fills that two sources reported under different ids.
 
-No two fills are ever paired up to be compared. A fill joins one block for each set of fields on
-which another could agree with it, and a block keeps only a count and one id for each source and
-day. That is enough to tell whether a fill has one best candidate, and which it is, so a house
-account with thousands of like fills a day costs no more per fill than any patient.
+Fills are paired up to be compared only for patients who have few. Any other fill joins one block
+for each set of fields on which another could agree with it, and a block keeps only a count and one
+id for each source and day. That is enough to tell whether a fill has one best candidate, and which
+it is, so a house account with thousands of like fills a day costs a fixed amount per fill.
 """
 
-from itertools import combinations
+from itertools import combinations, permutations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.days import day_number
 from lapsewatch.functions.numbers import or_zero, total
-from lapsewatch.functions.rows import all_known, record
+from lapsewatch.functions.rows import all_known, record, stacked
 from lapsewatch.operators.joins import join_summary, lookup
 from lapsewatch.sources.workspace import checkpointed
 
@@ -68,19 +68,33 @@ def close_pairs(fills: DataFrame, max_days_apart: int) -> DataFrame:
     )
 
 
-def near_another_source(history: DataFrame, max_days_apart: int, *carried: str) -> DataFrame:
-    """The fills around whose `day` a second source has any fill of the patient. Most have none."""
-    fills = history.withColumn("day", day_number("fill_date")).where(all_known("patient_id", "day"))
-    fills = fills.select("refill_id", "patient_id", "day", "source", *FIELDS, *carried)
-    in_time = Window.partitionBy("patient_id").orderBy("day")
+def _shared_days(fills: DataFrame, keys: list[str], max_days_apart: int) -> DataFrame:
+    """The `keys` and `day` around which more than one source has fills, as `is_shared`."""
+    in_time = Window.partitionBy(*keys).orderBy("day")
     around, source = in_time.rangeBetween(-max_days_apart, max_days_apart), precedence("source")
-    shared_days = (
-        fills.groupBy("patient_id", "day")
+    return (
+        fills.groupBy(*keys, "day")
         .agg(F.min(source).alias("first"), F.max(source).alias("last"))
         .withColumn("is_shared", F.min("first").over(around) < F.max("last").over(around))
         .where("is_shared")
+        .drop("first", "last")
     )
-    return lookup(fills, shared_days["patient_id", "day"], ["patient_id", "day"], "left_semi")
+
+
+def near_another_source(history: DataFrame, max_days_apart: int, *carried: str) -> DataFrame:
+    """The fills around whose `day` a second source has any fill of the patient.
+
+    An `rx_id` that no second source has around that day can agree with nothing. It becomes null,
+    which keeps the fill out of most blocks.
+    """
+    fills = history.withColumn("day", day_number("fill_date")).where(all_known("patient_id", "day"))
+    fills = fills.select("refill_id", "patient_id", "day", "source", *FIELDS, *carried)
+    by_rx = ["patient_id", "rx_id"]
+    of_rx = checkpointed(_shared_days(fills.where(all_known("rx_id")), by_rx, max_days_apart))
+    marked = join_summary(fills, of_rx, [*by_rx, "day"], "left")
+    comparable = marked.withColumn("rx_id", F.when(F.col("is_shared"), F.col("rx_id")))
+    of_patient = _shared_days(fills, ["patient_id"], max_days_apart)
+    return lookup(comparable[fills.columns], of_patient, ["patient_id", "day"], "left_semi")
 
 
 def _in_blocks(fills: DataFrame, min_agreeing: int) -> DataFrame:
@@ -109,7 +123,9 @@ def best_candidates(
     """
     if max_days_apart < 0 or not 0 <= min_agreeing <= len(FIELDS):
         raise ValueError(f"Dates cannot be {max_days_apart} apart with {min_agreeing} fields agreeing")
-    members = _in_blocks(checkpointed(near_another_source(history, max_days_apart)), min_agreeing)
+    fills = rated_by_crowding(history.where(all_known("patient_id", "fill_date")))
+    crowded = fills.where(F.col("crowding") > 0)
+    members = _in_blocks(checkpointed(near_another_source(crowded, max_days_apart)), min_agreeing)
     cell = ["patient_id", "block", "day", "source"]
     in_block = Window.partitionBy("patient_id", "block").orderBy("day")
     neighbours = F.collect_list(F.struct("day", "source", "n", "id"))
@@ -123,15 +139,33 @@ def best_candidates(
     met = lookup(members, offers, cell).withColumns(
         {"other_source": F.col("other.source"), "days_apart": F.abs(F.col("other.day") - F.col("day"))}
     )
+    counted = met.withColumns({"n": F.col("other.n"), "id": F.col("other.id")})
+    from_either_side = stacked(
+        {
+            "refill_id": F.col(f"{own}_id"),
+            "source": F.col(f"{own}_source"),
+            "other_source": F.col(f"{other}_source"),
+            "n": 1,
+            "id": F.col(f"{other}_id"),
+        }
+        for own, other in permutations(["original", "duplicate"])
+    )
+    paired = (
+        close_pairs(fills, max_days_apart)
+        .withColumn("n_agree", F.bit_count("pattern"))
+        .where(F.col("n_agree") >= min_agreeing)
+        .select("patient_id", "n_agree", "days_apart", from_either_side)
+    )
     # A candidate lies in several of a fill's blocks, but in only one of the greatest size.
     fill = ["refill_id", "patient_id", "source", "other_source"]
     standing = F.rank().over(Window.partitionBy(*fill).orderBy(F.desc("n_agree"), "days_apart"))
-    n_tied = F.sum("other.n")
+    n_tied = F.sum("n")
     return (
-        met.withColumn("standing", standing)
+        paired.union(counted[paired.columns])
+        .withColumn("standing", standing)
         .where(F.col("standing") == 1)
         .groupBy(*fill, "n_agree", "days_apart")
-        .agg(n_tied.alias("n_tied"), F.when(n_tied == 1, F.min("other.id")).alias("other_id"))
+        .agg(n_tied.alias("n_tied"), F.when(n_tied == 1, F.min("id")).alias("other_id"))
     )
 
 

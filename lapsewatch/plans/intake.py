@@ -118,8 +118,7 @@ def consolidate_fill_history(
 
 def _publish_without_duplicates(fills: DataFrame, links: DataFrame, folder: str) -> None:
     duplicates = links.select(F.col("duplicate_id").alias("refill_id"))
-    with cached(fills.join(duplicates, "refill_id", "left_anti")) as once:
-        write_table(history.with_true_sequence(once), child(folder, "refills.parquet"))
+    write_table(history.without_fills(fills, duplicates), child(folder, "refills.parquet"))
 
 
 def link_duplicate_fills(

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import pytest
 
 from lapsewatch.models import matching
+from lapsewatch.operators.linkage import best_candidates
 from lapsewatch.session import session_settings
 from lapsewatch.sources.tables import small_table
 from tests.test_linkage import HISTORY, day
@@ -68,3 +69,7 @@ def test_likely_candidates_of_ordinary_patients_need_about_one_shuffle(spark, hi
     weights = small_table(spark, [likely], matching.MATCH_WEIGHTS)
     spent = cost(lambda: matching.likeliest_candidates(matching.with_crowding(history), weights).collect())
     assert 0 < spent.shuffled_rows < 2 * N_FILLS
+
+
+def test_best_candidates_of_ordinary_patients_need_no_blocks(history, cost):
+    assert 0 < cost(lambda: best_candidates(history).collect()).shuffled_rows < 2.5 * N_FILLS

@@ -3,19 +3,23 @@
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.text import format_key, tidy_class
 from lapsewatch.operators.changes import REFILL_CHANGES
 from lapsewatch.operators.csv_lines import ACCEPTED, parse_refill_lines
-from lapsewatch.operators.joins import join_summary, lookup
+from lapsewatch.operators.joins import join_summary
 from lapsewatch.operators.sequence import DERIVED_COLUMNS, with_fill_sequence
-from lapsewatch.operators.validation import distinct_fills, fill_fault, with_known_patient
+from lapsewatch.operators.skew import Skew, hot_key_test, spread
+from lapsewatch.operators.validation import fill_fault, with_known_patient
 from lapsewatch.sources.keyed_table import DELETED
 from lapsewatch.sources.schemas import REFILLS
 from lapsewatch.sources.workspace import checkpointed
 
+# The precedence of the stored fills: above claims and files, and below changes.
+_STORED = 2
+
 _stack = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
 
 
@@ -24,7 +28,8 @@ def offered_fills(
 ) -> DataFrame:
     """Every source's rows, with their `source`, a `precedence`, and a `reason` if already unusable.
 
-    A winning change outranks everything. If it is a delete, it is a row without a source.
+    A winning change outranks everything. If it is a delete, it is a row without a source. The stored
+    fills are left where they lie, copies included, and only the other sources are checkpointed.
     """
     winners = REFILL_CHANGES.winners(changes)
     unreadable = F.nullif("status", F.lit(ACCEPTED))
@@ -39,19 +44,41 @@ def offered_fills(
             unreadable.alias("reason"),
             F.lit("file").alias("source"),
         ),
-        distinct_fills(fills).withColumn("source", F.lit("stored")),
+        fills.select(*REFILLS.names).withColumn("source", F.lit("stored")),
         winners.select(*REFILLS.names, F.when(~F.col(DELETED), "stored").alias("source")),
     ]
-    ranked = _stack(rows.withColumn("precedence", F.lit(rank)) for rank, rows in enumerate(sources))
+    sources = [rows.withColumn("precedence", F.lit(rank)) for rank, rows in enumerate(sources)]
+    stored = sources.pop(_STORED)
+    ranked = _stack([checkpointed(_stack(sources)), stored])
     return ranked.select(*REFILLS.names, "source", "line_id", "line_text", "reason", "precedence")
 
 
+def _with_best(usable: DataFrame, rank: Column) -> DataFrame:
+    """Drop the copies of stored fills and add the `best` rank of each id, in a single shuffle."""
+    skew, is_stored = Skew.of(usable, ["refill_id"]), F.col("precedence") == _STORED
+    is_hot = hot_key_test(skew, "refill_id")
+    order = ["precedence", *REFILLS.names[1:]]
+    in_order = Window.partitionBy("refill_id").orderBy(*order)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_copy = is_stored & F.struct(*order).eqNullSafe(F.lag(F.struct(*order)).over(in_order))
+    ordinary = (
+        spread(usable if is_hot is None else usable.where(~is_hot), skew.n_rows, "refill_id")
+        .withColumns({"best": F.max(rank).over(whole), "is_copy": is_copy})
+        .where(~F.col("is_copy"))
+        .drop("is_copy")
+    )
+    if is_hot is None:
+        return ordinary
+    hot = usable.where(is_hot & is_stored).distinct().union(usable.where(is_hot & ~is_stored))
+    best = hot.groupBy("refill_id").agg(F.max(rank).alias("best"))
+    return ordinary.unionByName(hot.join(F.broadcast(best), "refill_id"))
+
+
 def judged_fills(offered: DataFrame, patients: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The stored `offered_fills`, of which at most one per id is left without a `reason`."""
+    """The `offered_fills` less stored copies. At most one per id is left without a `reason`."""
     rank = F.struct("precedence", "line_id", "source")
-    usable = offered.where(F.col("reason").isNull())
-    best = usable.groupBy("refill_id").agg(F.max(rank).alias("best"))
-    linked = with_known_patient(lookup(usable, best, ["refill_id"]), patients, skew_of=usable)
+    usable = offered.where(F.col("reason").isNull() & F.col("refill_id").isNotNull())
+    linked = with_known_patient(_with_best(usable, rank), patients, usable)
     reason = (
         F.when(F.col("best.source").isNull(), "deleted")
         .when(rank != F.col("best"), "superseded")

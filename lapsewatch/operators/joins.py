@@ -63,16 +63,17 @@ def join_summary(
     keys: Sequence[str],
     how: str = "inner",
     fits: bool | None = None,
+    skew_of: DataFrame | Skew | None = None,
 ) -> DataFrame:
     """Join rows to a table with one row per key that is usually, but not surely, small.
 
     If the summary fits it is broadcast, and `rows` are not shuffled at all; otherwise this is a
     salted `lookup`. Unless `fits` is the known result of `fits_broadcast`, the summary is measured
-    first, so it should be stored, cached or checkpointed.
+    first, so it should be stored, cached or checkpointed. `skew_of` is as in `lookup`.
     """
     if fits_broadcast(summary) if fits is None else fits:
         return rows.join(F.broadcast(summary), list(keys), how)
-    return lookup(rows, summary, keys, how)
+    return lookup(rows, summary, keys, how, skew_of)
 
 
 def with_group_figures(

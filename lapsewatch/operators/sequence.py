@@ -7,7 +7,7 @@ from lapsewatch.functions.days import END, START
 from lapsewatch.functions.rows import all_known
 from lapsewatch.operators.coverage import with_supply
 from lapsewatch.operators.ordering import scan, sliced
-from lapsewatch.operators.skew import Skew, hot_key_test, shuffle_partitions
+from lapsewatch.operators.skew import Skew, hot_key_test, shuffle_partitions, spread
 
 # Each column that pharmacies report, and its counterpart as derived from the dates.
 DERIVED_COLUMNS = {
@@ -27,11 +27,13 @@ def with_fill_sequence(
     """
     order = ["fill_date", "days_supply", id_column]
     supply = with_supply(fills)
-    is_hot = hot_key_test(fills if skew_of is None else skew_of, "rx_id")
+    measured = fills if skew_of is None else skew_of
+    skew = measured if isinstance(measured, Skew) else Skew.of(measured, ["rx_id"])
+    is_hot = hot_key_test(skew, "rx_id")
 
     in_order = Window.partitionBy("rx_id").orderBy(*order)
     ordinary = supply if is_hot is None else supply.where(~is_hot)
-    placed = ordinary.withColumns(
+    placed = spread(ordinary, skew.n_rows, "rx_id").withColumns(
         {"place": F.row_number().over(in_order), "previous_end": F.lag(END).over(in_order)}
     )
     if is_hot is not None:

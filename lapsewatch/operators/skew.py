@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 MIN_HOT_ROWS_SETTING = "spark.lapsewatch.minHotKeyRows"
 MIN_HOT_ROWS = 1_000
 
+# The session setting for the rows that one task should hold when it sorts them or drops copies.
+TASK_ROWS_SETTING = "spark.lapsewatch.rowsPerTask"
+TASK_ROWS = 500_000
+
 # A frequent-items sketch that tracks k keys overcounts by at most 3 / k of all rows.
 _SKETCH_ERROR = 3
 _MERGE_GROUPS = 256
@@ -86,3 +90,16 @@ def hot_key_test(rows: DataFrame | Skew, *keys: str) -> Column | None:
     and 1% of all rows. Null counts as a key. The condition lists fewer than 4,000 hashes.
     """
     return (rows if isinstance(rows, Skew) else Skew.of(rows, keys)).tests[keys]
+
+
+def spread(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Shuffle about `n_rows` rows by keys that are not hot, over more tasks the more rows there are.
+
+    Aggregates, windows and joins on those keys then share this one shuffle, and the memory that they
+    take in a task does not grow with the table.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+    if tasks <= 2:
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)

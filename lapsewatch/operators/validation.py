@@ -9,9 +9,10 @@ from lapsewatch.functions.days import month_of
 from lapsewatch.functions.numbers import or_zero
 from lapsewatch.functions.rows import first_failure, stacked
 from lapsewatch.functions.text import tidy_class
-from lapsewatch.operators.joins import lookup
+from lapsewatch.operators.joins import join_summary, lookup
 from lapsewatch.operators.skew import Skew
 from lapsewatch.sources.schemas import REFILLS
+from lapsewatch.sources.workspace import checkpointed
 from lapsewatch.study import DRUG_CLASSES, USUAL_SUPPLIES
 
 REPEATED = "repeated_row"
@@ -36,12 +37,18 @@ def distinct_fills(fills: DataFrame) -> DataFrame:
     return fills.select(*REFILLS.names).distinct()
 
 
-def with_known_patient(
-    fills: DataFrame, patients: DataFrame, skew_of: DataFrame | Skew
-) -> DataFrame:
-    """Add `known_patient`: true for a fill of the cohort, else null. `skew_of` is as in `lookup`."""
-    cohort = patients.select("patient_id", F.lit(True).alias("known_patient"))
-    return lookup(fills, cohort, ["patient_id"], "left", skew_of)
+def with_known_patient(fills: DataFrame, patients: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add `known_patient`: true for a fill of the cohort, else null.
+
+    `stored` is the table that the fills come from. The strangers in it are found from the ids
+    alone. They are usually few enough to broadcast, and the fills are then not shuffled.
+    """
+    is_named = F.col("patient_id").isNotNull()
+    named = stored.where(is_named).select("patient_id").distinct()
+    strangers = named.join(patients, "patient_id", "left_anti").withColumn("stranger", F.lit(True))
+    marked = join_summary(fills, checkpointed(strangers), ["patient_id"], "left", skew_of=stored)
+    is_known = F.when(is_named & F.col("stranger").isNull(), True)
+    return marked.withColumn("known_patient", is_known).drop("stranger")
 
 
 def failing_fills(
@@ -59,7 +66,7 @@ def failing_fills(
     )
     once = fills.groupBy(*REFILLS.names).agg(F.count("*").alias("n_copies"))
     skew = Skew.of(fills, ["rx_id"], ["patient_id"])
-    linked = with_known_patient(lookup(once, prescribed, ["rx_id"], "left", skew), patients, skew)
+    linked = with_known_patient(lookup(once, prescribed, ["rx_id"], "left", skew), patients, fills)
 
     patient, rx = F.col("patient_id"), F.col("rx_id")
     day, supply = F.col("fill_date"), F.col("days_supply")
@@ -112,7 +119,7 @@ def screened_fills(
     fills: DataFrame, patients: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:
     """Each fill once, as delivered, with the `reason`, if any, for leaving it out."""
-    linked = with_known_patient(distinct_fills(fills), patients, skew_of=fills)
+    linked = with_known_patient(distinct_fills(fills), patients, fills)
     return linked.select(*REFILLS.names, fill_fault(first_day, last_day).alias("reason"))
 
 

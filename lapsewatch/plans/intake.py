@@ -22,7 +22,7 @@ from lapsewatch.sources.csv_folders import read_csv, write_csv
 from lapsewatch.sources.files import child
 from lapsewatch.sources.schemas import INPUT_TABLES
 from lapsewatch.sources.tables import append_new, read_table, read_tables, write_table
-from lapsewatch.sources.workspace import checkpointed, output_folder
+from lapsewatch.sources.workspace import output_folder
 from lapsewatch.study import STUDY_END, STUDY_START
 
 RAW_TABLES = ("patients", "prescriptions", "refills")
@@ -108,7 +108,7 @@ def consolidate_fill_history(
     names = ("refills", "refill_changes", "refill_lines", "claims", "prescriptions", "patients")
     fills, changes, lines, bare, prescriptions, patients = read_tables(spark, input_dir, *names)
     screened = claims.screened(bare, prescriptions, first_day, last_day)
-    offered = checkpointed(history.offered_fills(fills, changes, lines, screened))
+    offered = history.offered_fills(fills, changes, lines, screened)
     with cached(history.judged_fills(offered, patients, first_day, last_day)) as judged:
         is_kept = F.col("reason").isNull()
         write_table(judged.where(~is_kept), child(folder, "quarantine", "fill_history"))

@@ -9,8 +9,11 @@ import pytest
 
 from lapsewatch.models import matching
 from lapsewatch.operators.linkage import best_candidates
+from lapsewatch.operators.skew import TASK_ROWS_SETTING
+from lapsewatch.plans import intake, intake_sql
 from lapsewatch.session import session_settings
 from lapsewatch.sources.tables import small_table
+from tests.helpers import assert_matches_sql, write_inputs
 from tests.test_linkage import HISTORY, day
 
 N_FILLS = 12_000
@@ -73,3 +76,36 @@ def test_likely_candidates_of_ordinary_patients_need_about_one_shuffle(spark, hi
 
 def test_best_candidates_of_ordinary_patients_need_no_blocks(history, cost):
     assert 0 < cost(lambda: best_candidates(history).collect()).shuffled_rows < 2.5 * N_FILLS
+
+
+def stored_fills() -> list[tuple]:
+    return [(f"F{n}", f"RX{n % 1800}", f"P{n % 600}", "statin", day(n // 50), 30, 0, 0, 0) for n in range(N_FILLS)]
+
+
+def write_cohort(folder, **tables) -> str:
+    patients = [(f"P{n}", 50, 0, 0) for n in range(590)]
+    prescriptions = [(f"RX{n}", f"P{n % 600}", "statin", day(0), 30) for n in range(1790)]
+    return write_inputs(folder, patients=patients, prescriptions=prescriptions, **tables)
+
+
+@pytest.fixture(scope="module")
+def even_dir(tmp_path_factory) -> str:
+    return write_cohort(tmp_path_factory.mktemp("even"), refills=stored_fills())
+
+
+@pytest.fixture(scope="module")
+def copied_dir(tmp_path_factory) -> str:
+    """Some fills come twice, one comes 2,000 times, and one id is delivered in 500 versions."""
+    fills = stored_fills()[:2_000]
+    lines = [(n, "a.csv", f"again,RX1,P1,statin,2023-05-01,{n + 1},0,0,0") for n in range(500)]
+    fills += fills[:100] + fills[:1] * 2_000
+    return write_cohort(tmp_path_factory.mktemp("copied"), refills=fills, refill_lines=lines)
+
+
+def test_the_history_shuffles_fills_once_by_id_and_once_by_prescription(spark, even_dir, cost):
+    assert 0 < cost(lambda: intake.consolidate_fill_history(spark, even_dir)).shuffled_rows < 2.5 * N_FILLS
+
+
+def test_the_history_keeps_one_row_of_a_very_frequent_id(spark, copied_dir, as_if_large):
+    with session_settings(spark, {TASK_ROWS_SETTING: "900"}):
+        assert_matches_sql(intake.consolidate_fill_history(spark, copied_dir), copied_dir, intake_sql.FILL_HISTORY)

@@ -10,7 +10,7 @@ from lapsewatch.functions.numbers import or_zero
 from lapsewatch.functions.rows import first_failure, stacked
 from lapsewatch.functions.text import tidy_class
 from lapsewatch.operators.joins import join_summary, lookup
-from lapsewatch.operators.skew import Skew
+from lapsewatch.operators.skew import Skew, hot_key_test, spread
 from lapsewatch.sources.schemas import REFILLS
 from lapsewatch.sources.workspace import checkpointed
 from lapsewatch.study import DRUG_CLASSES, USUAL_SUPPLIES
@@ -51,6 +51,24 @@ def with_known_patient(fills: DataFrame, patients: DataFrame, stored: DataFrame)
     return marked.withColumn("known_patient", is_known).drop("stranger")
 
 
+def _counted_beside(fills: DataFrame, prescribed: DataFrame, skew: Skew) -> DataFrame:
+    """Each fill once, with its `n_copies` and its row of `prescribed`, if it has one.
+
+    Copies have the same prescription, so one shuffle serves both the count and the join.
+    """
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*REFILLS.names).agg(F.count("*").alias("n_copies"))
+
+    is_hot = hot_key_test(skew, "rx_id")
+    ordinary = spread(fills if is_hot is None else fills.where(~is_hot), skew.n_rows, "rx_id")
+    linked = counted(ordinary).join(prescribed, "rx_id", "left")
+    if is_hot is None:
+        return linked
+    hot = lookup(counted(fills.where(is_hot)), prescribed.where(is_hot), ["rx_id"], "left", skew)
+    return linked.unionByName(hot)
+
+
 def failing_fills(
     fills: DataFrame, patients: DataFrame, prescriptions: DataFrame, first_day: date, last_day: date
 ) -> tuple[DataFrame, int]:
@@ -64,9 +82,8 @@ def failing_fills(
         F.col("patient_id").alias("rx_patient_id"),
         F.lit(True).alias("known_rx"),
     )
-    once = fills.groupBy(*REFILLS.names).agg(F.count("*").alias("n_copies"))
-    skew = Skew.of(fills, ["rx_id"], ["patient_id"])
-    linked = with_known_patient(lookup(once, prescribed, ["rx_id"], "left", skew), patients, fills)
+    skew = Skew.of(fills, ["rx_id"])
+    linked = with_known_patient(_counted_beside(fills, prescribed, skew), patients, fills)
 
     patient, rx = F.col("patient_id"), F.col("rx_id")
     day, supply = F.col("fill_date"), F.col("days_supply")
@@ -86,7 +103,7 @@ def failing_fills(
     }
     failed = [F.when(fails[name], name) for name in CHECKS]
     failing = linked.where(F.coalesce(*failed).isNotNull()).select(
-        *once.columns, F.array_compact(F.array(*failed)).alias("failed_checks")
+        *REFILLS.names, "n_copies", F.array_compact(F.array(*failed)).alias("failed_checks")
     )
     return failing, skew.n_rows
 

@@ -10,7 +10,7 @@ import pytest
 from lapsewatch.models import matching
 from lapsewatch.operators.linkage import best_candidates
 from lapsewatch.operators.skew import TASK_ROWS_SETTING
-from lapsewatch.plans import intake, intake_sql
+from lapsewatch.plans import intake, intake_sql, quality, quality_sql
 from lapsewatch.session import session_settings
 from lapsewatch.sources.tables import small_table
 from tests.helpers import assert_matches_sql, write_inputs
@@ -109,3 +109,13 @@ def test_the_history_shuffles_fills_once_by_id_and_once_by_prescription(spark, e
 def test_the_history_keeps_one_row_of_a_very_frequent_id(spark, copied_dir, as_if_large):
     with session_settings(spark, {TASK_ROWS_SETTING: "900"}):
         assert_matches_sql(intake.consolidate_fill_history(spark, copied_dir), copied_dir, intake_sql.FILL_HISTORY)
+
+
+def test_validation_shuffles_the_fills_once(spark, even_dir, cost):
+    assert 0 < cost(lambda: quality.refill_validation_report(spark, even_dir)).shuffled_rows < 1.5 * N_FILLS
+
+
+def test_validation_counts_every_copy_of_a_very_frequent_fill(spark, copied_dir, as_if_large):
+    with session_settings(spark, {TASK_ROWS_SETTING: "900"}):
+        counts = quality.refill_validation_report(spark, copied_dir)
+    assert_matches_sql(counts, copied_dir, quality_sql.VALIDATION_COUNTS)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from lapsewatch.operators.adherence import label_of
 from lapsewatch.operators.coverage import covered_days, fills_reaching, window_before
 from lapsewatch.operators.features import feature_table
-from lapsewatch.operators.joins import join_summary
-from lapsewatch.operators.validation import distinct_fills
+from lapsewatch.operators.joins import fits_broadcast, join_summary
+from lapsewatch.operators.skew import Skew, hot_key_test, spread, without_copies
 from lapsewatch.sources.keyed_table import DELETED
 from lapsewatch.sources.schemas import PATIENTS, REFILLS
 from lapsewatch.sources.workspace import checkpointed
@@ -56,9 +56,12 @@ class ChangeLog:
         compared = winners.join(earlier.select(self.key, rank.alias("to_beat")), self.key, "left")
         return compared.where(F.coalesce(rank > F.col("to_beat"), F.lit(True))).drop("to_beat")
 
-    def applied(self, rows: DataFrame, winners: DataFrame) -> DataFrame:
-        """Rows with distinct keys after the winning changes, in the same columns."""
-        untouched = rows.join(winners, self.key, "left_anti")
+    def applied(self, rows: DataFrame, winners: DataFrame, fits: bool = False) -> DataFrame:
+        """The rows after the winning changes, in the same columns. Untouched copies stay.
+
+        With `fits`, the winners' keys are known to be few and are broadcast.
+        """
+        untouched = rows.join(F.broadcast(winners) if fits else winners, self.key, "left_anti")
         return untouched.unionByName(winners.where(~F.col(DELETED)).select(*rows.columns))
 
     def effects(self, stored: DataFrame, winners: DataFrame) -> dict[str, int]:
@@ -88,6 +91,33 @@ def touched_patients(
     return updated.union(owners).union(gainers).distinct()
 
 
+def features_without_copies(
+    patients: DataFrame,
+    fills: DataFrame,
+    as_of: date,
+    windows: Windows = STANDARD_WINDOWS,
+    skew_of: DataFrame | None = None,
+) -> DataFrame:
+    """The `feature_table` of these patients when the copies of a fill count once.
+
+    One shuffle by patient serves to drop the copies and for every aggregate. House accounts' fills
+    are spread by id instead. `skew_of` is the stored table that costly `fills` come from.
+    """
+    skew = Skew.of(fills if skew_of is None else skew_of, ["patient_id"], ["refill_id"])
+    is_hot, fills = hot_key_test(skew, "patient_id"), fills.select(*REFILLS.names)
+
+    def by_patient(cohort: DataFrame, rows: DataFrame) -> DataFrame:
+        once = spread(rows, skew.n_rows, "patient_id").distinct()
+        return feature_table(cohort, once.join(cohort, "patient_id", "left_semi"), as_of, windows)
+
+    if is_hot is None:
+        return by_patient(patients, fills)
+    houses = patients.where(is_hot)
+    theirs = fills.where(is_hot).join(F.broadcast(houses), "patient_id", "left_semi")
+    hot = feature_table(houses, without_copies(theirs, "refill_id", skew), as_of, windows)
+    return by_patient(patients.where(~is_hot), fills.where(~is_hot)).unionByName(hot)
+
+
 def changed_features(
     patients: DataFrame,
     fills: DataFrame,
@@ -107,12 +137,16 @@ def changed_features(
         affected = only.join(affected, "patient_id", "left").fillna(False)
     affected = checkpointed(affected)
 
-    their_fills = distinct_fills(join_summary(fills, affected, ["patient_id"], "left_semi"))
+    candidates = fills
+    if fits_broadcast(affected):
+        candidates = fills.join(F.broadcast(affected), "patient_id", "left_semi")
+    few_changes = fits_broadcast(fill_winners.select("refill_id"))
     cohort = PATIENT_UPDATES.applied(patients, patient_winners)
-    recomputed = feature_table(
-        cohort.join(affected, "patient_id", "left_semi"),
-        REFILL_CHANGES.applied(their_fills, fill_winners),
+    recomputed = features_without_copies(
+        checkpointed(cohort.join(affected, "patient_id", "left_semi")),
+        REFILL_CHANGES.applied(candidates, fill_winners, few_changes),
         as_of,
+        skew_of=candidates.unionByName(fill_winners[fills.columns]),
     )
     staying = recomputed.join(affected, "patient_id").withColumn(DELETED, F.lit(False))
     departed = patient_winners.where(DELETED).join(affected, "patient_id", "left_semi")

@@ -103,3 +103,15 @@ def spread(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
     if tasks <= 2:
         return rows.repartition(*keys)
     return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
+def without_copies(rows: DataFrame, key: str, skew: Skew) -> DataFrame:
+    """The distinct rows of a table whose `key`, measured by `skew`, mostly has few rows a value.
+
+    A plain `distinct` would first gather a scan task's whole input in memory, to save next to
+    nothing. Here only the rows of hot keys collapse before they are `spread`.
+    """
+    is_hot = hot_key_test(skew, key)
+    if is_hot is not None:
+        rows = rows.where(~is_hot).union(rows.where(is_hot).distinct())
+    return spread(rows, skew.n_rows, key).distinct()

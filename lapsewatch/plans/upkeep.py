@@ -18,11 +18,11 @@ from lapsewatch.operators.changes import (
     REFILL_CHANGES,
     ChangeLog,
     changed_features,
+    features_without_copies,
     flipped_labels,
     is_applicable,
     touched_patients,
 )
-from lapsewatch.operators.features import feature_table
 from lapsewatch.operators.validation import distinct_fills
 from lapsewatch.session import cached, side_by_side
 from lapsewatch.sources.files import child, fingerprint, write_json
@@ -121,7 +121,7 @@ def refresh_feature_table(
 
     def seed() -> None:
         if table.origin().get("inputs") != inputs:
-            first = feature_table(patients, distinct_fills(delivered), as_of)
+            first = features_without_copies(patients, delivered, as_of)
             origin = {"inputs": inputs, "deliveries": none_yet}
             table.replace(first.withColumn("refreshed", F.lit(False)), origin=origin)
 

@@ -4,13 +4,14 @@ import random
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 import pytest
 
 from lapsewatch.models import matching
 from lapsewatch.operators.linkage import best_candidates
 from lapsewatch.operators.skew import TASK_ROWS_SETTING
-from lapsewatch.plans import intake, intake_sql, quality, quality_sql
+from lapsewatch.plans import intake, intake_sql, quality, quality_sql, upkeep
 from lapsewatch.session import session_settings
 from lapsewatch.sources.tables import small_table
 from tests.helpers import assert_matches_sql, write_inputs
@@ -119,3 +120,9 @@ def test_validation_counts_every_copy_of_a_very_frequent_fill(spark, copied_dir,
     with session_settings(spark, {TASK_ROWS_SETTING: "900"}):
         counts = quality.refill_validation_report(spark, copied_dir)
     assert_matches_sql(counts, copied_dir, quality_sql.VALIDATION_COUNTS)
+
+
+def test_storing_and_refreshing_features_shuffle_the_fills_once_each(spark, tmp_path, cost):
+    updates = [(n, datetime(2024, 1, 1), "upsert", f"P{n}", 51, 0, 0) for n in range(590)]
+    inputs = write_cohort(tmp_path, refills=stored_fills(), patient_updates=updates)
+    assert 0 < cost(lambda: upkeep.refresh_feature_table(spark, inputs)).shuffled_rows < 3 * N_FILLS

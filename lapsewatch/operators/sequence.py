@@ -7,7 +7,7 @@ from lapsewatch.functions.days import END, START
 from lapsewatch.functions.rows import all_known
 from lapsewatch.operators.coverage import with_supply
 from lapsewatch.operators.ordering import scan, sliced
-from lapsewatch.operators.skew import Skew, hot_key_test, shuffle_partitions, spread
+from lapsewatch.operators.skew import Skew, hot_key_test, shuffle_partitions, spread, without_copies
 
 # Each column that pharmacies report, and its counterpart as derived from the dates.
 DERIVED_COLUMNS = {
@@ -59,10 +59,13 @@ def with_fill_sequence(
 def misreported_fills(fills: DataFrame) -> DataFrame:
     """The fills whose reported number, gap or overlap is missing or disagrees with the dates."""
     placeable = fills.where(all_known("rx_id", "fill_date", "days_supply"))
-    once = placeable.select("refill_id", "rx_id", "fill_date", "days_supply", *DERIVED_COLUMNS)
+    narrow = placeable.select("refill_id", "rx_id", "fill_date", "days_supply", *DERIVED_COLUMNS)
+    skew = Skew.of(placeable, ["rx_id"], ["refill_id"])
+    # Copies have the same prescription, so unless one is hot they drop out in the window's shuffle.
+    key = "rx_id" if hot_key_test(skew, "rx_id") is None else "refill_id"
     agrees = F.array(*DERIVED_COLUMNS).eqNullSafe(F.array(*DERIVED_COLUMNS.values()))
     return (
-        with_fill_sequence(once.distinct(), "refill_id", skew_of=placeable)
+        with_fill_sequence(without_copies(narrow, key, skew), "refill_id", skew)
         .where(~agrees)
         .select("refill_id", "rx_id", *DERIVED_COLUMNS, *DERIVED_COLUMNS.values())
     )

@@ -6,6 +6,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from lapsewatch.models import matching
@@ -14,7 +16,7 @@ from lapsewatch.operators.skew import TASK_ROWS_SETTING
 from lapsewatch.plans import intake, intake_sql, quality, quality_sql, upkeep
 from lapsewatch.session import session_settings
 from lapsewatch.sources.tables import small_table
-from tests.helpers import assert_matches_sql, write_inputs
+from tests.helpers import arrow_table, assert_matches_sql, write_inputs
 from tests.test_linkage import HISTORY, day
 
 N_FILLS = 12_000
@@ -126,3 +128,28 @@ def test_storing_and_refreshing_features_shuffle_the_fills_once_each(spark, tmp_
     updates = [(n, datetime(2024, 1, 1), "upsert", f"P{n}", 51, 0, 0) for n in range(590)]
     inputs = write_cohort(tmp_path, refills=stored_fills(), patient_updates=updates)
     assert 0 < cost(lambda: upkeep.refresh_feature_table(spark, inputs)).shuffled_rows < 3 * N_FILLS
+
+
+@pytest.fixture(scope="module")
+def one_large_file(tmp_path_factory) -> str:
+    """Inputs whose 1.8 million fills, all older than any window, a single task has to scan."""
+    folder = write_cohort(tmp_path_factory.mktemp("large"))
+    old = arrow_table("refills", [(*fill[:4], day(-200), *fill[5:]) for fill in stored_fills()])
+    fills = pa.concat_tables([old] * 150)
+    ids = pa.array(range(len(fills))).cast(pa.string())
+    pq.write_table(fills.set_column(0, "refill_id", ids), f"{folder}/refills.parquet", row_group_size=len(fills))
+    return folder
+
+
+@pytest.fixture
+def task_mb(spark, one_large_file, cost) -> Callable[[Callable], float]:
+    def measure(job: Callable) -> float:
+        with session_settings(spark, {TASK_ROWS_SETTING: "50000"}):
+            spent = cost(lambda: job(spark, one_large_file).write.save(format="noop", mode="append"))
+        return spent.task_bytes / 1e6
+
+    return measure
+
+
+def test_no_task_of_the_gap_audit_holds_all_that_it_scans(task_mb):
+    assert 0 < task_mb(quality.reported_gap_audit) < 150

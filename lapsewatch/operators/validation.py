@@ -10,7 +10,7 @@ from lapsewatch.functions.numbers import or_zero
 from lapsewatch.functions.rows import first_failure, stacked
 from lapsewatch.functions.text import tidy_class
 from lapsewatch.operators.joins import join_summary, lookup
-from lapsewatch.operators.skew import Skew, hot_key_test, spread
+from lapsewatch.operators.skew import Skew, hot_key_test, spread, without_copies
 from lapsewatch.sources.schemas import REFILLS
 from lapsewatch.sources.workspace import checkpointed
 from lapsewatch.study import DRUG_CLASSES, USUAL_SUPPLIES
@@ -33,8 +33,8 @@ CHECKS = (
 
 
 def distinct_fills(fills: DataFrame) -> DataFrame:
-    """One row per fill. Rows with one id are exact copies, so they collapse before the shuffle."""
-    return fills.select(*REFILLS.names).distinct()
+    """One row per fill of a stored table, in tasks of bounded size. Rows with one id are copies."""
+    return without_copies(fills.select(*REFILLS.names), "refill_id", Skew.of(fills, ["refill_id"]))
 
 
 def with_known_patient(fills: DataFrame, patients: DataFrame, stored: DataFrame) -> DataFrame:

@@ -153,3 +153,7 @@ def task_mb(spark, one_large_file, cost) -> Callable[[Callable], float]:
 
 def test_no_task_of_the_gap_audit_holds_all_that_it_scans(task_mb):
     assert 0 < task_mb(quality.reported_gap_audit) < 150
+
+
+def test_no_task_of_the_merge_holds_all_that_it_scans(task_mb):
+    assert 0 < task_mb(upkeep.merge_refill_changes) < 150

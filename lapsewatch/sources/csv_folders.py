@@ -12,6 +12,9 @@ from lapsewatch.sources.files import replaceable
 # The session setting by which a user vouches that no value of an input table holds a line break.
 SINGLE_LINES_SETTING = "spark.lapsewatch.csvSingleLineRecords"
 
+# A file whose values may hold line breaks is read by a single task, so none gets more rows than this.
+MAX_FILE_ROWS = 250_000
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -27,7 +30,8 @@ _DIALECT = {
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the CSV folder at `path`. Null is written as nothing and empty text as two quotes."""
     target = replaceable(rows.sparkSession, path)
-    rows.write.options(**_DIALECT).csv(target, mode="overwrite", lineSep="\n")
+    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=MAX_FILE_ROWS)
+    writer.csv(target, mode="overwrite", lineSep="\n")
 
 
 def _strictly(

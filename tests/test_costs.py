@@ -15,6 +15,7 @@ from lapsewatch.operators.linkage import best_candidates
 from lapsewatch.operators.skew import TASK_ROWS_SETTING
 from lapsewatch.plans import intake, intake_sql, quality, quality_sql, upkeep
 from lapsewatch.session import session_settings
+from lapsewatch.sources.csv_folders import write_csv
 from lapsewatch.sources.tables import small_table
 from tests.helpers import arrow_table, assert_matches_sql, write_inputs
 from tests.test_linkage import HISTORY, day
@@ -157,3 +158,10 @@ def test_no_task_of_the_gap_audit_holds_all_that_it_scans(task_mb):
 
 def test_no_task_of_the_merge_holds_all_that_it_scans(task_mb):
     assert 0 < task_mb(upkeep.merge_refill_changes) < 150
+
+
+def test_a_large_partition_is_written_as_several_whole_csv_files(spark, tmp_path):
+    write_csv(spark.range(600_000, numPartitions=1), str(tmp_path))
+    files = [path.read_text().splitlines() for path in tmp_path.glob("part-*")]
+    assert sorted(len(lines) - 1 for lines in files) == [100_000, 250_000, 250_000]
+    assert {lines[0] for lines in files} == {"id"}

@@ -165,3 +165,7 @@ def test_a_large_partition_is_written_as_several_whole_csv_files(spark, tmp_path
     files = [path.read_text().splitlines() for path in tmp_path.glob("part-*")]
     assert sorted(len(lines) - 1 for lines in files) == [100_000, 250_000, 250_000]
     assert {lines[0] for lines in files} == {"id"}
+
+
+def test_cleaning_does_not_shuffle_the_fills_by_patient(spark, even_dir, cost):
+    assert 0 < cost(lambda: quality.clean_refills(spark, even_dir)).shuffled_rows < 2.5 * N_FILLS

@@ -16,7 +16,9 @@ from lapsewatch.operators.skew import TASK_ROWS_SETTING
 from lapsewatch.plans import intake, intake_sql, quality, quality_sql, upkeep
 from lapsewatch.session import session_settings
 from lapsewatch.sources.csv_folders import write_csv
-from lapsewatch.sources.tables import small_table
+from lapsewatch.sources.tables import read_table, small_table
+from lapsewatch.streaming.intake import RefillChanges
+from lapsewatch.study import STUDY_END
 from tests.helpers import arrow_table, assert_matches_sql, write_inputs
 from tests.test_linkage import HISTORY, day
 
@@ -169,3 +171,12 @@ def test_a_large_partition_is_written_as_several_whole_csv_files(spark, tmp_path
 
 def test_cleaning_does_not_shuffle_the_fills_by_patient(spark, even_dir, cost):
     assert 0 < cost(lambda: quality.clean_refills(spark, even_dir)).shuffled_rows < 2.5 * N_FILLS
+
+
+def test_no_task_that_seeds_the_change_stream_holds_all_that_it_scans(task_mb, tmp_path):
+    def seeded(spark, inputs):
+        job = RefillChanges(spark, str(tmp_path), read_table(spark, inputs, "refills"), STUDY_END)
+        job.prepare(read_table(spark, inputs, "refill_changes"))
+        return job.result()
+
+    assert 0 < task_mb(seeded) < 150

@@ -7,7 +7,11 @@ from functools import reduce
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassifier
+from pyspark.ml.classification import (
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import ElementwiseProduct, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
@@ -16,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.numbers import is_flagged
-from lapsewatch.models.forest import grow_forest
+from lapsewatch.models.forest import batched_score, grow_forest
 from lapsewatch.models.newton import NewtonSearch, log_loss_sums
 from lapsewatch.models.split import by_label, label_sizes, spread_for_fitting
 from lapsewatch.numerics.splits import MAX_BINS
@@ -35,11 +39,15 @@ _MIN_FOREST_TASK_ROWS = 1_000
 # Each task of `grow_forest` sends counts for every node, which pays only for more rows.
 _MIN_BLOCK_ROWS = 20_000
 
-# The session setting for the rows times trees up to which Spark ML's own trainer is used.
+# The session setting for the rows times trees up to which Spark ML itself trains and scores.
 MAX_ROW_TREES_SETTING = "spark.lapsewatch.maxForestRowTrees"
 MAX_ROW_TREES = 30_000_000
 
 
+def _max_row_trees(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_ROW_TREES_SETTING, str(MAX_ROW_TREES)))
+
+
 def balanced_weight(rows: DataFrame, sizes: Mapping[int, int] | None = None) -> tuple[Column, int]:
     """The row weight under which both labels count the same, and the number of rows.
 
@@ -128,7 +136,7 @@ def fit_forest(
         minInstancesPerNode=settings.leaf_rows,
         maxBins=settings.bins,
     )
-    limit = int(rows.sparkSession.conf.get(MAX_ROW_TREES_SETTING, str(MAX_ROW_TREES)))
+    limit = _max_row_trees(rows.sparkSession)
     if n * settings.trees > limit and settings.depth > 0 and settings.bins <= MAX_BINS:
         train = spread_for_fitting(coarse, n, _MIN_BLOCK_ROWS).drop("patient_id")
         return PipelineModel([assembler, grow_forest(train, forest, [sizes[0], sizes[1]])])
@@ -162,8 +170,17 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
 
 
 def with_scores(rows: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add `score`, the probability of a lapse, and `prediction`."""
-    score = vector_to_array(F.col("probability"))[1]
+    """Add `score`, the probability of a lapse, and `prediction`.
+
+    A forest gives a large table the same scores faster by `batched_score`. Its rows are counted
+    first, so they should be stored, cached or checkpointed.
+    """
+    spark, classifier, score = rows.sparkSession, model.stages[-1], None
+    can_batch = isinstance(classifier, RandomForestClassificationModel) and not rows.isStreaming
+    if can_batch and rows.count() * classifier.getNumTrees > _max_row_trees(spark):
+        score = batched_score(spark, classifier)
+    if score is None:
+        score = vector_to_array(F.col("probability"))[1]
     scored = model.transform(rows).select(*rows.columns, score.alias("score"))
     return scored.withColumn("prediction", is_flagged().cast("int"))
 

@@ -14,12 +14,18 @@ import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import groupby
+from weakref import WeakKeyDictionary
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch.numerics.splits import Path, Split, best_split, bin_edges, binned, gini, node_counts
+from lapsewatch.numerics.trees import Tree, mean_share
 from lapsewatch.session import cached
 from lapsewatch.sources.files import child
 from lapsewatch.sources.workspace import output_folder
@@ -31,6 +37,9 @@ _SAVED_NODE = """treeID int, nodeData struct<id int, prediction double, impurity
     impurityStats array<double>, rawCount long, gain double, leftChild int, rightChild int,
     split struct<featureIndex int, leftCategoriesOrThreshold array<double>, numCategories int>>"""
 
+# The trees of each model that has been scored in batches, for as long as the model is in use.
+_TREES = WeakKeyDictionary()
+
 
 def grow_forest(
     train: DataFrame, forest: RandomForestClassifier, sizes: Sequence[int]
@@ -144,3 +153,40 @@ def _loaded(
     store("treesMetadata", trees, "treeID int, metadata string, weights double")
     store("data", nodes, _SAVED_NODE)
     return RandomForestClassificationModel.load(folder)
+
+
+def batched_score(spark: SparkSession, model: RandomForestClassificationModel) -> Column | None:
+    """The model's own probability of label 1, a batch at a time; None if it splits on categories.
+
+    Spark ML walks all trees for one row after another, which seldom finds a node in the CPU's cache.
+    """
+    if model not in _TREES:
+        _TREES[model] = _trees_of(spark, model)
+    trees, n_inputs = _TREES[model], model.numFeatures
+    if trees is None:
+        return None
+
+    @F.arrow_udf("double")
+    def score(inputs: pa.Array) -> pa.Array:
+        return pa.array(mean_share(trees, inputs.flatten().to_numpy().reshape(-1, n_inputs)))
+
+    return score(vector_to_array(F.col(model.getFeaturesCol())))
+
+
+def _trees_of(spark: SparkSession, model: RandomForestClassificationModel) -> list[Tree] | None:
+    """A model's trees. PySpark does not show their nodes, so they are read from its saved form."""
+    model.save(folder := output_folder(spark, None, "forest"))
+    saved = spark.read.schema(_SAVED_NODE).parquet(child(folder, "data"))
+    flat = saved.select("treeID", "nodeData.*").selectExpr(
+        "treeID AS tree",
+        "id",
+        "split.featureIndex AS `column`",
+        "get(split.leftCategoriesOrThreshold, 0) AS threshold",
+        "split.numCategories AS categories",
+        "array(leftChild, rightChild) AS children",
+        "impurityStats AS weights",
+    )
+    nodes = sorted(flat.collect())
+    if any(node.categories >= 0 for node in nodes):
+        return None
+    return [Tree.of(list(own)) for _, own in groupby(nodes, key=lambda node: node.tree)]

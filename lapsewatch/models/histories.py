@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.days import END, START, day_number
+from lapsewatch.functions.days import END, START, day_number, day_of
 from lapsewatch.functions.numbers import or_zero
 from lapsewatch.operators.coverage import covering_fills, daily_supply, earlier_reach
 from lapsewatch.operators.features import at_each
@@ -44,7 +44,7 @@ def _encoding() -> dict[str, Column]:
         for name, value in of_visit.items():
             inputs[f"visit_{place}_{name}"] = or_zero(F.max(F.when(back == place, value)))
     for memory in MEMORIES:
-        weight = F.pow(memory / 100, back)
+        weight = F.col(f"weight_{memory}")
         for name, value in remembered.items():
             inputs[f"memory_{memory}_{name}"] = F.sum(weight * value) / F.sum(weight)
     return inputs
@@ -59,13 +59,18 @@ def encoded_histories(fills: DataFrame, anchors: Sequence[date]) -> DataFrame:
     keys = ["patient_id", "as_of"]
     visits = daily_supply(covering_fills(fills.where(F.col("fill_date") < max(anchors))))
     visits = visits.withColumn("gap", or_zero(F.col(START) - earlier_reach()))
-    # The visits now lie by patient, so repeating them for each anchor needs no further shuffle.
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc(START))
+    # The visits are numbered for all anchors at once, so their repeats need no shuffle and no sort.
+    newest_first = Window.partitionBy("patient_id").orderBy(F.desc(START))
+    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    days = {f"back_{number}": anchor for number, anchor in enumerate(anchors)}
+    backs = {name: F.count_if(F.col(START) < day_of(day)).over(later) for name, day in days.items()}
+    back = F.coalesce(*(F.when(F.col("as_of") == day, F.col(name)) for name, day in days.items()))
     return (
-        at_each(visits, anchors)
+        at_each(visits.withColumns(backs), anchors)
         .withColumns({bound: F.col(bound) - day_number("as_of") for bound in (START, END)})
         .where(F.col(START) < 0)
-        .withColumn("back", F.row_number().over(newest_first) - 1)
+        .withColumn("back", back)
+        .withColumns({f"weight_{memory}": F.pow(memory / 100, "back") for memory in MEMORIES})
         .groupBy(*keys)
         .agg(*(value.cast("double").alias(name) for name, value in _encoding().items()))
     )

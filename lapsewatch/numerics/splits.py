@@ -17,6 +17,7 @@ Path = tuple[tuple[int, int, int], ...]
 # How often a bootstrap sample holds a row, for each value of 16 random bits: Poisson with mean 1.
 _AT_MOST = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
 _TIMES_DRAWN = np.searchsorted(_AT_MOST, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
+_FIRST_DRAWN = int(np.searchsorted(_TIMES_DRAWN, 1))
 
 
 class Split(NamedTuple):
@@ -61,18 +62,23 @@ def binned(edges: list[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterat
 def node_counts(
     cells: np.ndarray, tried: Mapping[Path, Sequence[int]], bins: int, seed: Sequence[int]
 ) -> np.ndarray:
-    """The rows of the seed's bootstrap sample by node of one tree, `tried` column, bin and label."""
+    """The rows of the seed's bootstrap sample by node of one tree, `tried` column, bin and label.
+
+    A node hands its own rows on to its children, so no test looks at the rest of the block.
+    """
     lots = np.random.default_rng(seed).integers(1 << 16, size=cells.shape[1], dtype=np.uint16)
-    times = _TIMES_DRAWN.take(lots)
-    counts, trail = [], [((), times > 0)]
+    counts, trail = [], [((), np.flatnonzero(lots >= _FIRST_DRAWN), {})]
     for path, columns in tried.items():
         while path[: len(trail) - 1] != trail[-1][0]:
             trail.pop()
         for column, last_bin, side in path[len(trail) - 1 :]:
-            passes = (np.greater if side else np.less_equal)(cells[column], 2 * last_bin + 1)
-            trail.append((path[: len(trail)], trail[-1][1] & passes))
-        rows = np.flatnonzero(trail[-1][1])
-        drawn = times.take(rows).astype(float)
+            _, rows, tests = trail[-1]
+            if (column, last_bin) not in tests:
+                tests[column, last_bin] = cells[column].take(rows) > 2 * last_bin + 1
+            passes = tests[column, last_bin] if side else ~tests[column, last_bin]
+            trail.append((path[: len(trail)], rows.compress(passes), {}))
+        rows = trail[-1][1]
+        drawn = _TIMES_DRAWN.take(lots.take(rows)).astype(float)
         counts += [np.bincount(cells[column].take(rows), drawn, 2 * bins) for column in columns]
     return np.array(counts, np.int64).reshape(len(tried), -1, bins, 2)
 

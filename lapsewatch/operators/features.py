@@ -22,7 +22,7 @@ from lapsewatch.operators.adherence import (
 )
 from lapsewatch.operators.coverage import with_supply
 from lapsewatch.operators.gaps import gap_aggregates
-from lapsewatch.operators.joins import for_cohort
+from lapsewatch.operators.joins import for_cohort, join_snapshots
 from lapsewatch.operators.regimen import (
     extra_classes,
     regimen_counts,
@@ -157,7 +157,7 @@ def with_next_label(
         .select(*keys, ahead.count().alias("days_ahead"))
     )
     label = label_of(or_zero("days_ahead"), windows)
-    return rows.join(days_ahead, keys, "left").withColumn(LABEL, label).drop("days_ahead")
+    return join_snapshots(rows, days_ahead, "left").withColumn(LABEL, label).drop("days_ahead")
 
 
 def warehouse_features(

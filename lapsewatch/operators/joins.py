@@ -1,12 +1,12 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.numbers import or_zero, total
-from lapsewatch.operators.skew import Skew, hot_key_test, shuffle_partitions
+from lapsewatch.operators.skew import Skew, hot_key_test, shuffle_partitions, spread, tasks_for
 
 # The session setting for the measured size up to which a computed table is broadcast.
 MAX_BROADCAST_BYTES_SETTING = "spark.lapsewatch.maxBroadcastBytes"
@@ -92,3 +92,38 @@ def with_group_figures(
 def for_cohort(patients: DataFrame, measures: DataFrame) -> DataFrame:
     """One row per patient, with nulls where there are no measures; strangers' measures drop out."""
     return patients.join(measures, "patient_id", "left")
+
+
+def join_snapshots(rows: DataFrame, measures: DataFrame, how: str = "inner") -> DataFrame:
+    """An inner or left join on `as_of` and `patient_id` that is partitioned by the patient alone.
+
+    Tables that already lie by patient are then not shuffled again, as they would be for both keys.
+    """
+    keys, theirs = ["as_of", "patient_id"], ["_as_of", "_patient_id"]
+    matches = (F.col("patient_id") == F.col("_patient_id")) & (F.datediff("as_of", "_as_of") == 0)
+    renamed = measures.withColumnsRenamed(dict(zip(keys, theirs, strict=True)))
+    joined = rows.join(renamed, matches, how)
+    return joined.select(*keys, *joined.drop(*keys, *theirs).columns)
+
+
+def per_patient(
+    patients: DataFrame, fills: DataFrame, measure: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """`measure(patients, fills)`, for a measure that takes a patient's rows from their own fills.
+
+    A scan task of a large table meets few fills of each patient, so aggregating there builds large
+    maps and saves little. Such a table is `spread` by patient first, and the measure's aggregates,
+    windows and joins need no further shuffle. Only house accounts still combine in the scan.
+    """
+    skew = Skew.of(fills, ["patient_id"])
+    if tasks_for(fills.sparkSession, skew.n_rows) is None:
+        return measure(patients, fills)
+
+    def by_patient(*tables: DataFrame) -> DataFrame:
+        return measure(*(spread(table, skew.n_rows, "patient_id") for table in tables))
+
+    is_hot = hot_key_test(skew, "patient_id")
+    if is_hot is None:
+        return by_patient(patients, fills)
+    hot = measure(patients.where(is_hot), fills.where(is_hot))
+    return by_patient(patients.where(~is_hot), fills.where(~is_hot)).unionByName(hot)

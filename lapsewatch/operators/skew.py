@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The session setting for the number of rows below which a key never counts as hot.
@@ -92,17 +92,20 @@ def hot_key_test(rows: DataFrame | Skew, *keys: str) -> Column | None:
     return (rows if isinstance(rows, Skew) else Skew.of(rows, keys)).tests[keys]
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int | None:
+    """The number of tasks of bounded size that `n_rows` rows need; None if any number will do."""
+    tasks = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+    return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 2 else None
+
+
 def spread(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
     """Shuffle about `n_rows` rows by keys that are not hot, over more tasks the more rows there are.
 
     Aggregates, windows and joins on those keys then share this one shuffle, and the memory that they
     take in a task does not grow with the table.
     """
-    spark = rows.sparkSession
-    tasks = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
-    if tasks <= 2:
-        return rows.repartition(*keys)
-    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+    tasks = tasks_for(rows.sparkSession, n_rows)
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 
 def without_copies(rows: DataFrame, key: str, skew: Skew) -> DataFrame:

@@ -25,6 +25,7 @@ from lapsewatch.models.survival import (
     with_time_to_lapse,
 )
 from lapsewatch.operators.features import at_each, feature_table, forecast_features, with_next_label
+from lapsewatch.operators.joins import join_snapshots, per_patient
 from lapsewatch.plans.features import cohort_features, snapshot_anchors, training_snapshots
 from lapsewatch.session import cached, side_by_side
 from lapsewatch.sources.files import child, exists, write_json
@@ -173,11 +174,14 @@ def sequence_risk_model(
     folder = output_folder(spark, output_dir, "sequence_risk_model")
     patients, fills = read_tables(spark, input_dir, "patients", "refills")
     anchors = snapshot_anchors(as_of)
-    cohort = at_each(patients.select("patient_id", "age", "chronic_flag"), [*anchors, as_of])
-    known = encoded_histories(fills, [*anchors, as_of])
-    histories = cohort.join(known, ["patient_id", "as_of"], "left").fillna(0)
-    inputs = histories.drop("patient_id", "as_of").columns
-    rows = checkpointed(with_next_label(histories, fills, anchors))
+
+    def labelled_histories(members: DataFrame, theirs: DataFrame) -> DataFrame:
+        cohort = at_each(members.select("patient_id", "age", "chronic_flag"), [*anchors, as_of])
+        known = encoded_histories(theirs, [*anchors, as_of])
+        return with_next_label(join_snapshots(cohort, known, "left").fillna(0), theirs, anchors)
+
+    rows = checkpointed(per_patient(patients, fills, labelled_histories))
+    inputs = rows.drop("patient_id", "as_of", LABEL).columns
     model = classifiers.fit_forest(rows.where(F.col("as_of") < anchors[-1]), inputs, seed)
     classifiers.save_model(spark, model, child(folder, "models", "fill_sequence_forest"))
 

@@ -6,6 +6,7 @@ afterwards, one row to one row. A house account with a third of all fills unbala
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from lapsewatch.operators.adherence import (
 )
 from lapsewatch.operators.coverage import with_supply
 from lapsewatch.operators.gaps import gap_aggregates
-from lapsewatch.operators.joins import for_cohort, join_snapshots
+from lapsewatch.operators.joins import for_cohort, join_snapshots, per_patient
 from lapsewatch.operators.regimen import (
     extra_classes,
     regimen_counts,
@@ -123,12 +124,18 @@ def forecast_features(
     The measures see only fills dated before the anchor. The label sees all fills, and covers the
     label window that starts on the anchor.
     """
+    return per_patient(patients, fills, partial(_snapshots, anchors=anchors, windows=windows))
+
+
+def _snapshots(
+    patients: DataFrame, fills: DataFrame, anchors: Sequence[date], windows: Windows
+) -> DataFrame:
     keys = ["as_of", "patient_id"]
     usable = fills.where(is_usable() & (F.col("fill_date") < max(anchors)))
     past = anchored_fills(known_at_each(usable, anchors), F.col("as_of"))
     totals = past.groupBy(*keys).agg(*history_aggregates(windows))
     counts = regimen_counts(known_at_each(regimen_entries(usable), anchors), keys)
-    history = at_each(patients, anchors).join(totals.join(counts, keys), keys, "left")
+    history = join_snapshots(at_each(patients, anchors), join_snapshots(totals, counts), "left")
     labelled = with_next_label(with_measures(history, windows), fills, anchors, windows)
     return labelled.select("as_of", *FEATURES.names).fillna(0)
 

@@ -11,12 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from lapsewatch.models import matching
+from lapsewatch.operators.features import forecast_features
 from lapsewatch.operators.linkage import best_candidates
 from lapsewatch.operators.skew import TASK_ROWS_SETTING
-from lapsewatch.plans import intake, intake_sql, quality, quality_sql, upkeep
+from lapsewatch.plans import features, features_sql, intake, intake_sql, quality, quality_sql, upkeep
 from lapsewatch.session import session_settings
 from lapsewatch.sources.csv_folders import write_csv
-from lapsewatch.sources.tables import read_table, small_table
+from lapsewatch.sources.tables import read_table, read_tables, small_table
 from lapsewatch.streaming.intake import RefillChanges
 from lapsewatch.study import STUDY_END
 from tests.helpers import arrow_table, assert_matches_sql, write_inputs
@@ -180,3 +181,18 @@ def test_no_task_that_seeds_the_change_stream_holds_all_that_it_scans(task_mb, t
         return job.result()
 
     assert 0 < task_mb(seeded) < 150
+
+
+def test_large_snapshots_shuffle_nothing_after_their_scans(spark, even_dir, as_if_large, capsys):
+    with session_settings(spark, {TASK_ROWS_SETTING: "2000"}):
+        tables = read_tables(spark, even_dir, "patients", "refills")
+        forecast_features(*tables, features.snapshot_anchors(STUDY_END)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange ") == plan.count("FileScan") == 4
+
+
+def test_large_snapshots_with_house_accounts_match_their_sql(spark, odd_dir, as_if_large):
+    task_rows = read_table(spark, odd_dir, "refills").count() // 5
+    with session_settings(spark, {TASK_ROWS_SETTING: str(task_rows)}):
+        snapshots = features.training_snapshots(spark, odd_dir)
+    assert_matches_sql(snapshots, odd_dir, features_sql.TRAINING_SNAPSHOTS)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.numbers import is_flagged
 from lapsewatch.models.forest import batched_score, grow_forest
-from lapsewatch.models.newton import NewtonSearch, log_loss_sums
+from lapsewatch.models.newton import NewtonSearch, batched_loss_sums, log_loss_sums
 from lapsewatch.models.split import by_label, label_sizes, spread_for_fitting
 from lapsewatch.numerics.splits import MAX_BINS
 from lapsewatch.session import cached
@@ -39,6 +39,9 @@ _MIN_FOREST_TASK_ROWS = 1_000
 # Each task of `grow_forest` sends counts for every node, which pays only for more rows.
 _MIN_BLOCK_ROWS = 20_000
 
+# The rows that a task of `batched_loss_sums` should have to be worth its start.
+_MIN_BATCHED_ROWS = 150_000
+
 # The session setting for the rows times trees up to which Spark ML itself trains and scores.
 MAX_ROW_TREES_SETTING = "spark.lapsewatch.maxForestRowTrees"
 MAX_ROW_TREES = 30_000_000
@@ -71,6 +74,14 @@ def _regression_model(coefficients: np.ndarray, intercept: float) -> LogisticReg
     return LogisticRegressionModel(java_model)
 
 
+def _loss_sums(rows: DataFrame, n: int, inputs: Sequence[str], point: np.ndarray) -> DataFrame:
+    """The `log_loss_sums` of `n` rows at `point`, in the way that suits their number."""
+    if tasks := n // _MIN_BATCHED_ROWS:
+        return batched_loss_sums(rows.coalesce(tasks), inputs, point)
+    # Exploded, the point is data and not code, so every pass reuses the compiled stage.
+    return log_loss_sums(rows.withColumn("point", F.explode(F.lit([point.tolist()]))), inputs)
+
+
 def fit_logistic(
     rows: DataFrame,
     inputs: Sequence[str] = MODEL_INPUTS,
@@ -96,9 +107,7 @@ def fit_logistic(
         )
         search = NewtonSearch(len(inputs), ridge=1 / loss_weight)
         while not search.done:
-            # Exploded, the point is data and not code, so every pass reuses the compiled stage.
-            trial = standardised.withColumn("point", F.explode(F.lit([search.point.tolist()])))
-            search.advance(log_loss_sums(trial, inputs).collect())
+            search.advance(_loss_sums(standardised, n, inputs, search.point).collect())
 
     scaling = ElementwiseProduct(
         inputCol="centred", outputCol="features", scalingVec=Vectors.dense(factors)

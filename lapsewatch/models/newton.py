@@ -8,11 +8,14 @@ Newton's method does not depend on the scaling and needs about ten.
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from lapsewatch.numerics.log_loss import LOSS_LINES, loss_lines
+
 MAX_PASSES = 1_000
 
 # The search ends with the step that promises to lower the loss by less than the first share, or
@@ -50,6 +53,19 @@ def log_loss_sums(rows: DataFrame, terms: Sequence[str], by: Sequence[str] = ())
     )
 
 
+def batched_loss_sums(rows: DataFrame, terms: Sequence[str], point: np.ndarray) -> DataFrame:
+    """The `log_loss_sums` of all rows at one `point`, by matrix products in each task.
+
+    That costs less for each row but more for each task, so it suits large partitions.
+    """
+    lines = rows.select(*terms, "as_1", "as_0").mapInArrow(partial(loss_lines, point), LOSS_LINES)
+    return lines.groupBy("place").agg(
+        F.sum("loss").alias("loss"),
+        F.sum("gradient").alias("gradient"),
+        F.array(*(F.sum(F.col("hessian")[place]) for place in range(len(point)))).alias("hessian"),
+    )
+
+
 class NewtonSearch:
     """The search for the coefficients, intercept last, with the least penalised log loss.
 

@@ -13,15 +13,16 @@ from lapsewatch.models.calibration import platt_score
 from lapsewatch.models.classifiers import FOREST, LOGISTIC, save_model, with_scores
 from lapsewatch.models.explanations import SavedForest, explained_scores
 from lapsewatch.models.inputs import model_rows
-from lapsewatch.operators.changes import PATIENT_UPDATES, REFILL_CHANGES
+from lapsewatch.operators.changes import PATIENT_UPDATES, REFILL_CHANGES, features_without_copies
 from lapsewatch.operators.features import feature_table, forecast_features
-from lapsewatch.operators.validation import distinct_fills
+from lapsewatch.operators.joins import fits_broadcast
 from lapsewatch.plans.features import snapshot_anchors
 from lapsewatch.plans.risk import cross_validated_calibration
 from lapsewatch.plans.stages import MODEL_FOLDERS, ModelRun
 from lapsewatch.plans.training import run_stages
-from lapsewatch.session import side_by_side
+from lapsewatch.session import cached, side_by_side
 from lapsewatch.sources.files import child, write_json
+from lapsewatch.sources.keyed_table import DELETED
 from lapsewatch.sources.schemas import DOUBLE, INT, TEXT, schema
 from lapsewatch.sources.tables import is_stored, read_tables, small_table, write_table
 from lapsewatch.sources.workspace import checkpointed, output_folder
@@ -98,6 +99,10 @@ def score_new_cohort(
     threshold = 1 / (1 + cost_ratio) if threshold is None else float(threshold)
     run = ModelRun.as_stored(spark, output_folder(spark, output_dir, "model_run"))
     calibration = child(run.folder, "calibration", "cross_validated")
+    windows = run.settings.windows
+    patients, fills, changes, updates = read_tables(
+        spark, input_dir, "patients", "refills", "refill_changes", "patient_updates"
+    )
 
     def models() -> dict:
         if missing := [name for name in MODEL_FOLDERS if not run.has_model(name)]:
@@ -110,14 +115,15 @@ def score_new_cohort(
         return spark.read.parquet(calibration).select("slope", "intercept").first()
 
     def new_cohort() -> DataFrame:
-        patients, fills, changes, updates = read_tables(
-            spark, input_dir, "patients", "refills", "refill_changes", "patient_updates"
-        )
-        patients = PATIENT_UPDATES.applied(patients, PATIENT_UPDATES.winners(updates))
-        fills = REFILL_CHANGES.applied(distinct_fills(fills), REFILL_CHANGES.winners(changes))
-        return checkpointed(feature_table(patients, fills, as_of, run.settings.windows))
-
-    saved, fit, rows = side_by_side(spark, models, platt_fit, new_cohort)
+        cohort = checkpointed(PATIENT_UPDATES.applied(patients, PATIENT_UPDATES.winners(updates)))
+        winners = checkpointed(REFILL_CHANGES.winners(changes))
+        current = REFILL_CHANGES.applied(fills, winners, fits_broadcast(winners.select("refill_id")))
+        stored = fills.unionByName(winners.where(~F.col(DELETED))[fills.columns])
+        return checkpointed(features_without_copies(cohort, current, as_of, windows, stored))
+
+    # The models and the calibration learn from this one table. It is computed only if one is missing.
+    with cached(feature_table(patients, fills, as_of, windows)):
+        saved, fit, rows = side_by_side(spark, models, platt_fit, new_cohort)
     for name, column in ((LOGISTIC, "logistic_score"), (FOREST, "forest_score")):
         rows = with_scores(rows, saved[name]).withColumnRenamed("score", column).drop("prediction")
     calibrated = platt_score(F.col("logistic_score"), *fit)

@@ -108,13 +108,20 @@ def spread(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 
-def without_copies(rows: DataFrame, key: str, skew: Skew) -> DataFrame:
+def without_copies(rows: DataFrame, key: str, skew: Skew, by: str | None = None) -> DataFrame:
     """The distinct rows of a table whose `key`, measured by `skew`, mostly has few rows a value.
 
     A plain `distinct` would first gather a scan task's whole input in memory, to save next to
     nothing. Here only the rows of hot keys collapse before they are `spread`.
+
+    With the column `by`, the same shuffle lays the rows out in ranges of it and then of the key, so
+    that a task holds few of its values, however many rows one of them has.
     """
     is_hot = hot_key_test(skew, key)
     if is_hot is not None:
         rows = rows.where(~is_hot).union(rows.where(is_hot).distinct())
-    return spread(rows, skew.n_rows, key).distinct()
+    if by is None:
+        return spread(rows, skew.n_rows, key).distinct()
+    tasks = tasks_for(rows.sparkSession, skew.n_rows)
+    ranges = rows.repartitionByRange(tasks, by, key) if tasks else rows.repartitionByRange(by, key)
+    return ranges.distinct()

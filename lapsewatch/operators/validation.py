@@ -135,15 +135,19 @@ def fill_fault(first_day: date, last_day: date) -> Column:
 def screened_fills(
     fills: DataFrame, patients: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:
-    """Each fill once, as delivered, with the `reason`, if any, for leaving it out."""
-    linked = with_known_patient(distinct_fills(fills), patients, fills)
-    return linked.select(*REFILLS.names, fill_fault(first_day, last_day).alias("reason"))
+    """Each fill once, as delivered, with the `reason`, if any, for leaving it out.
+
+    The fills lie by their `fill_month`, which is null outside the period. Copies share a month and a
+    reason, so they drop out in that shuffle, and a filter on the reason takes effect before it.
+    """
+    month = F.when(F.col("fill_date").between(first_day, last_day), month_of("fill_date"))
+    judged = with_known_patient(fills, patients, fills).select(
+        *REFILLS.names, fill_fault(first_day, last_day).alias("reason"), month.alias("fill_month")
+    )
+    return without_copies(judged, "refill_id", Skew.of(fills, ["refill_id"]), by="fill_month")
 
 
 def curated(screened: DataFrame) -> DataFrame:
     """The screened fills that are kept, with a tidy class and their month."""
-    return (
-        screened.where(F.col("reason").isNull())
-        .drop("reason")
-        .withColumns({"drug_class": tidy_class(), "fill_month": month_of("fill_date")})
-    )
+    kept = screened.where(F.col("reason").isNull()).drop("reason")
+    return kept.withColumn("drug_class", tidy_class())

@@ -11,7 +11,7 @@ from lapsewatch.functions.days import month_of
 from lapsewatch.operators import validation
 from lapsewatch.operators.sequence import misreported_fills
 from lapsewatch.operators.skew import frequent_keys
-from lapsewatch.session import cached, side_by_side
+from lapsewatch.session import side_by_side
 from lapsewatch.sources.files import child
 from lapsewatch.sources.tables import read_table, read_tables, replace_partitions, write_table
 from lapsewatch.sources.workspace import output_folder
@@ -55,20 +55,17 @@ def clean_refills(
         # The rough range reaches the file scan, which the test of the month cannot.
         nearby = F.col("fill_date").between(min(months), max(months) + timedelta(days=30))
         fills = fills.where(nearby & month_of("fill_date").isin(months))
-    month = F.when(F.col("fill_date").between(first_day, last_day), month_of("fill_date"))
 
     def publish(rows: DataFrame, *names: str) -> DataFrame:
-        # Ranges give each task one or two months to write, however large a month is.
-        by_month = rows.repartitionByRange("fill_month", "refill_id")
-        return replace_partitions(by_month, child(folder, *names), "fill_month", months)
+        return replace_partitions(rows, child(folder, *names), "fill_month", months)
 
-    with cached(validation.screened_fills(fills, patients, first_day, last_day)) as screened:
-        dropped = screened.where(F.col("reason").isNotNull()).withColumn("fill_month", month)
-        kept, _ = side_by_side(
-            spark,
-            partial(publish, validation.curated(screened), "clean_refills"),
-            partial(publish, dropped, "quarantine", "dropped_refills"),
-        )
+    screened = validation.screened_fills(fills, patients, first_day, last_day)
+    dropped = screened.where(F.col("reason").isNotNull())
+    kept, _ = side_by_side(
+        spark,
+        partial(publish, validation.curated(screened), "clean_refills"),
+        partial(publish, dropped, "quarantine", "dropped_refills"),
+    )
     return kept
 
 

@@ -196,3 +196,12 @@ def test_large_snapshots_with_house_accounts_match_their_sql(spark, odd_dir, as_
     with session_settings(spark, {TASK_ROWS_SETTING: str(task_rows)}):
         snapshots = features.training_snapshots(spark, odd_dir)
     assert_matches_sql(snapshots, odd_dir, features_sql.TRAINING_SNAPSHOTS)
+
+
+def test_cleaning_shuffles_each_fill_once(spark, even_dir, cost):
+    assert 0 < cost(lambda: quality.clean_refills(spark, even_dir)).shuffled_rows < 1.5 * N_FILLS
+
+
+def test_cleaning_in_many_tasks_keeps_one_row_of_a_very_frequent_fill(spark, copied_dir, as_if_large):
+    with session_settings(spark, {TASK_ROWS_SETTING: "900"}):
+        assert_matches_sql(quality.clean_refills(spark, copied_dir), copied_dir, quality_sql.CLEAN_REFILLS)

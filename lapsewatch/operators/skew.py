@@ -2,11 +2,14 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.session import session_settings
+
 # The session setting for the number of rows below which a key never counts as hot.
 MIN_HOT_ROWS_SETTING = "spark.lapsewatch.minHotKeyRows"
 MIN_HOT_ROWS = 1_000
@@ -15,6 +18,8 @@ MIN_HOT_ROWS = 1_000
 TASK_ROWS_SETTING = "spark.lapsewatch.rowsPerTask"
 TASK_ROWS = 500_000
 
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 # A frequent-items sketch that tracks k keys overcounts by at most 3 / k of all rows.
 _SKETCH_ERROR = 3
 _MERGE_GROUPS = 256
@@ -98,6 +103,17 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int | None:
     return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 2 else None
 
 
+def sized_shuffles(spark: SparkSession, n_rows: int) -> AbstractContextManager:
+    """Inside the block, shuffles start with enough partitions for `n_rows` rows.
+
+    Adaptive execution merges small partitions, but does not split those that are all too large.
+    Unlike `spread`, this leaves it free to broadcast instead.
+    """
+    usual = spark.conf.get(_FIRST_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    tasks = tasks_for(spark, n_rows) or 0
+    return session_settings(spark, {_FIRST_PARTITIONS: str(tasks)} if tasks > int(usual) else {})
+
+
 def spread(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
     """Shuffle about `n_rows` rows by keys that are not hot, over more tasks the more rows there are.
 

@@ -1,7 +1,7 @@
 """Live intake: the claim feed, and the feed of corrections to stored fills."""
 
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from lapsewatch.functions.numbers import or_zero
 from lapsewatch.operators.adherence import in_possession_window, possession_ratio
 from lapsewatch.operators.changes import REFILL_CHANGES
 from lapsewatch.operators.claims import CLAIM_COLUMNS, claim_fault, with_prescription
+from lapsewatch.operators.skew import sized_shuffles
 from lapsewatch.operators.validation import distinct_fills
 from lapsewatch.session import cached, side_by_side
 from lapsewatch.sources.files import child
@@ -78,6 +79,7 @@ class RefillChanges(StreamJob):
     undoes nothing. A patient's totals are never recomputed: what a changed fill had added is taken
     back, and what it adds now is put in. For that, the fills inside the window are also kept in a
     narrow table. That and the totals are sorted by key, so a batch reads only the ranges it changes.
+    Their sorts and joins get more tasks the more fills there are.
     """
 
     def __init__(
@@ -101,22 +103,28 @@ class RefillChanges(StreamJob):
 
     def prepare(self, nothing: DataFrame) -> None:
         self.fills.create(distinct_fills(self.first_fills))
-        self.counted.create(self.fills.read().where(self.in_window)[_COUNTED])
-        self.possession.create(self._summed(self._shares(self.counted.read(), 1)))
+        with sized_shuffles(self.spark, self._n_first_fills):
+            self.counted.create(self.fills.read().where(self.in_window)[_COUNTED])
+            self.possession.create(self._summed(self._shares(self.counted.read(), 1)))
 
     def store(self, changed: DataFrame, version: int) -> None:
         counts = self.in_window.eqNullSafe(True) & ~F.col(DELETED)
         counted = changed.select(*_COUNTED, (~counts).alias(DELETED))
-        side_by_side(
-            self.spark,
-            partial(self.fills.upsert, changed, version),
-            partial(self.counted.upsert, counted, version),
-            partial(self._adjust_possession, counted, version),
-        )
+        with sized_shuffles(self.spark, self._n_first_fills + changed.count()):
+            side_by_side(
+                self.spark,
+                partial(self.fills.upsert, changed, version),
+                partial(self.counted.upsert, counted, version),
+                partial(self._adjust_possession, counted, version),
+            )
 
     def result(self) -> DataFrame:
         return self.possession.read()
 
+    @cached_property
+    def _n_first_fills(self) -> int:
+        return self.first_fills.count()
+
     def _adjust_possession(self, changed: DataFrame, version: int) -> None:
         replaced = self.counted.read(before=version, keys=changed)
         current = changed.where(~F.col(DELETED))

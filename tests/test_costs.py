@@ -18,6 +18,7 @@ from lapsewatch.plans import features, features_sql, intake, intake_sql, quality
 from lapsewatch.session import session_settings
 from lapsewatch.sources.csv_folders import write_csv
 from lapsewatch.sources.tables import read_table, read_tables, small_table
+from lapsewatch.streaming import jobs, jobs_sql
 from lapsewatch.streaming.intake import RefillChanges
 from lapsewatch.study import STUDY_END
 from tests.helpers import arrow_table, assert_matches_sql, write_inputs
@@ -205,3 +206,22 @@ def test_cleaning_shuffles_each_fill_once(spark, even_dir, cost):
 def test_cleaning_in_many_tasks_keeps_one_row_of_a_very_frequent_fill(spark, copied_dir, as_if_large):
     with session_settings(spark, {TASK_ROWS_SETTING: "900"}):
         assert_matches_sql(quality.clean_refills(spark, copied_dir), copied_dir, quality_sql.CLEAN_REFILLS)
+
+
+def test_the_change_stream_sorts_in_more_tasks_than_the_session_has_partitions(spark, tmp_path):
+    fills = [(*fill[:4], STUDY_END, *fill[5:]) for fill in stored_fills()]
+    changes = [(n, datetime(2024, 1, 1), "delete", *fill) for n, fill in enumerate(fills[::7])]
+    inputs = write_cohort(tmp_path, refills=fills, refill_changes=changes)
+    settings = {
+        TASK_ROWS_SETTING: "2000",
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with session_settings(spark, settings):
+        ratios = jobs.stream_refill_changes(spark, inputs, str(tmp_path / "out"), batches=1)
+    assert_matches_sql(ratios, inputs, jobs_sql.POSSESSION_AFTER_CHANGES)
+    parts = tmp_path.glob("out/refill_changes/counted_fills/v0000000000/part-*")
+    sizes = [pq.read_metadata(part).num_rows for part in parts]
+    assert sum(sizes) == N_FILLS
+    assert max(sizes) < 4_000
